@@ -35,3 +35,11 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder to a path that isn't taken. The source stays."""
+    delete_source = overwrite = False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_resolve(spark, source), *_resolve(spark, target), delete_source, overwrite, spark._jsc.hadoopConfiguration()
+    )

@@ -11,7 +11,9 @@ SEGMENT_WORDS = 256
 
 # White space is Unicode's plus the four ASCII separators. In Java, \v is every vertical white space.
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-_WORD = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
+_NO_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
+_WORD = f"{_NO_SPACE}+"
+_CORE = r"[\p{L}\p{M}\p{N}]"
 _LINE_BREAK = r"[\v\x1c-\x1e]"
 _SPACE_IN_LINE = r"[\p{Zs}\t\x1f]"
 _URL = f"https?://{_WORD}"
@@ -30,9 +32,10 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def word_key(word: ColumnOrName) -> Column:
-    """The form under which a word is listed: lower case, without the punctuation around it."""
-    return F.lower(F.regexp_extract(word, r"[\p{L}\p{M}\p{N}](?:.*[\p{L}\p{M}\p{N}])?", 0))
+def word_keys(text: ColumnOrName) -> Column:
+    """The forms under which a text's words are listed: lower case, without the punctuation around them."""
+    cores = F.regexp_extract_all(text, F.lit(f"{_CORE}(?:{_NO_SPACE}*{_CORE})?"), 0)
+    return F.transform(cores, lambda core: F.lower(core))
 
 
 def contexts(text: ColumnOrName) -> Column:

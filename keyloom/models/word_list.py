@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.functions import arrow
-from keyloom.functions.text import word_key, words
+from keyloom.functions.text import word_keys
 from keyloom.functions.vectors import sum_rows, unit_rows
 from keyloom.models.base import Model, ModelStep
 from keyloom.operators.groups import join_skewed
@@ -115,7 +115,7 @@ class WordListModel(Model):
     def _with_own_entries(self, rows: DataFrame, text: Column) -> DataFrame:
         """Give every row the entries of its own words."""
         rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        needed = rows.select("_row", F.explode(F.array_distinct(F.transform(words(text), word_key))).alias("word"))
+        needed = rows.select("_row", F.explode(F.array_distinct(word_keys(text))).alias("word"))
         entries = join_skewed(needed, self._entries, ["word"]).groupBy("_row")
         entries = entries.agg(F.collect_list(F.struct(*self._entries.columns)).alias("_entries"))
         return rows.join(entries, "_row", "left").drop("_row")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keyloom.config import JobConfig, RowFilter
 from keyloom.functions.keys import parent_folder
 from keyloom.models import Model
+from keyloom.models.snapshots import load_snapshots
 from keyloom.operators import selection
 from keyloom.operators.extraction import corpus_keyphrases, document_keyphrases
 from keyloom.operators.groups import join_skewed
@@ -66,6 +67,14 @@ def keyphrases_from_objects(
     return _build_in_stages(Output(spark, output), documents, object_manifest, job, load_model)
 
 
+def keyphrases_with_pretrained_models(
+    spark: SparkSession, data_dir: str, snapshots: str, output: str | None = None, config: str | None = None
+) -> DataFrame:
+    """Run ``keyphrases_from_objects`` with the neural encoder and tagger that are stored in ``snapshots``."""
+    model = load_snapshots(spark, snapshots, JobConfig().updated(config).settings.language_code)
+    return keyphrases_from_objects(spark, data_dir, output, config, model)
+
+
 def keyphrases_by_folder(
     spark: SparkSession, data_dir: str, output: str | None = None, config: str | None = None, model: Model | None = None
 ) -> DataFrame:

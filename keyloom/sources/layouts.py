@@ -116,6 +116,16 @@ OBJECT_KEYPHRASES = Layout(
 )
 EVENT_LOG = Layout("event_log", SCHEMAS["corpus_events"])
 
+# Learned models.
+TAGGER_ENDINGS = Layout("tagger_endings", "ending string, predicted_tag string, support bigint")
+WORD_VECTORS = Layout("word_vectors", "word string, freq bigint, embedding array<float>")
+WORD_MODEL = Layout("word_model", SCHEMAS["word_model"])
+RERANKER_REPORTS = Layout(
+    "reranker_reports",
+    "model_path string, examples bigint, score_auc double, probability_auc double, run_epoch bigint",
+    "json",
+)
+
 
 def quarantine(source: str, schema: str | None = None) -> Layout:
     """Where the rows of an input table go that cannot be used, each with the ``reason``."""

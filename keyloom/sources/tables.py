@@ -90,7 +90,7 @@ class Table:
                 self._conform(replacing, self._key).distinct().write.parquet(f"{self.folder}/replaced/batch={batch}")
             self._save(rows, batch)
             if self._key and len(live) >= MAX_LIVE_BATCHES:
-                self.compact()
+                self.replace_all(self.read())
         return self.read_batch(label)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
@@ -100,9 +100,10 @@ class Table:
             rows = rows.union(self.read_matching(rows.select(*self._key)))
         return self.write(combine(rows), label)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one batch. Of older batches only the success marks are read again."""
-        self._save(self.read(), self._next_batch(_SNAPSHOT))
+    def replace_all(self, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table. Of older batches only the success marks are ever read again."""
+        self._save(rows, self._next_batch(_SNAPSHOT))
+        return self.read()
 
     def _batches(self, pattern: str) -> list[str]:
         paths = filesystem.glob(self.spark, f"{self.folder}/{pattern}")
