@@ -59,11 +59,24 @@ def nest(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
 
+def to_strings(texts: pa.Array) -> list[str]:
+    """Several times faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts, dictionary-encoded, and for each the number of its text."""
+    """The words of all texts in order, dictionary-encoded, and how many each text has."""
     words, owners = unnest(pc.utf8_split_whitespace(texts.cast(pa.string())))
     present = pc.binary_length(words).to_numpy() > 0
-    return words.filter(present).dictionary_encode(), owners[present]
+    return words.filter(present).dictionary_encode(), np.bincount(owners[present], minlength=len(texts))
+
+
+def number_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give equal pairs of 32-bit numbers one id. Returns each pair's id, and for each id where it occurs."""
+    encoded = pa.array(first.astype(np.int64) << 32 | second).dictionary_encode()
+    ids, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    examples[ids] = np.arange(len(ids))
+    return ids, examples
 
 
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:

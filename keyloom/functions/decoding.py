@@ -1,43 +1,31 @@
-"""Strict decoding of bytes and JSON: anything that isn't exactly right becomes null."""
+"""Strict decoding of bytes and JSON: anything that isn't exactly right becomes null.
+
+Fields that must be text are declared as variants, because a string field would accept any JSON value.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyloom.functions.common import ColumnOrName, let
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+# An SQL lambda function that accepts the variants which are a JSON string or null.
+IS_TEXT_OR_NULL = "value -> nvl(schema_of_variant(value), 'VOID') IN ('STRING', 'VOID')"
 
 
-def utf8_text(content: Column) -> Column:
+def utf8_text(column: str) -> Column:
     """Bytes as text, or null if they aren't valid UTF-8."""
-    return F.try_validate_utf8(content.cast("string"))
+    return F.expr(f"try_validate_utf8(string({column}))")
 
 
-def parse_json(body: ColumnOrName, schema: str) -> Column:
-    """The value of a complete JSON text that has the declared type, else null.
+def parse_json(column: str, schema: str, result: str = "json") -> Column:
+    """The expression ``result`` of the value ``json`` if a text is complete JSON of the declared type, else null.
 
     ``from_json`` alone keeps the readable half of a broken text and ignores whatever follows the first
     value. Parsing the text as the only element of an envelope brings both faults to light.
     """
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"values array<{schema}>, complete boolean, broken string", _STRICT_JSON)
-    return let(
-        parsed,
-        lambda it: F.when(it.complete & F.isnull(it.broken) & (F.size(it["values"]) == 1), it["values"][0]),
-    )
-
-
-def json_type(value: ColumnOrName) -> Column:
-    """The type of a variant, such as STRING or BIGINT; VOID if it is null or absent."""
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-
-
-def is_text_or_null(value: Column) -> Column:
-    """Whether a variant is a JSON string or null. A field declared as string would accept any value."""
-    return json_type(value).isin("STRING", "VOID")
+    envelope = f"""concat('{{"parts":[', {column}, '],"complete":true}}')"""
+    parsed = f"from_json({envelope}, 'parts array<{schema}>, complete boolean, broken string', {_STRICT})"
+    is_whole = "it.complete AND it.broken IS NULL AND size(it.parts) = 1"
+    return F.expr(f"transform(array({parsed}), it -> if({is_whole}, transform(it.parts, json -> {result})[0], null))[0]")

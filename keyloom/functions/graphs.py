@@ -16,36 +16,33 @@ def average_linkage(distances: np.ndarray, sizes: np.ndarray, limits: np.ndarray
     ``distances`` is a ``(groups, k, k)`` array, which is used up; a group owns its first ``sizes``
     members. A cluster is named by its first member, and among equal means the first names merge first.
     Returns for every member the one that it was merged into, and the limit above which that happens.
+
+    Merging never brings a cluster closer to any other, so each keeps a lower bound on the gap to its
+    nearest neighbour, and only the cluster with the smallest bound is looked at again (Müllner, 2011).
     """
     groups, k = distances.shape[:2]
-    member = np.arange(k)
-    padding = member >= sizes[:, None]
-    totals = distances
-    totals[padding[:, :, None] | padding[:, None, :] | np.eye(k, dtype=bool)] = np.inf
-    counts = np.ones((groups, k))
+    member, totals, counts = np.arange(k), distances, np.ones((groups, k))
+    totals[:, member, member] = np.inf
+    absent = np.where(member < sizes[:, None], 0, np.inf)
+    bounds = totals.min(2, where=absent[:, None, :] == 0, initial=np.inf).round(DECIMALS) + absent
     into, heights, reached = np.tile(member, (groups, 1)), np.full((groups, k), np.inf), np.full(groups, -np.inf)
 
-    means = totals.round(DECIMALS)
-    nearest, gaps = means.argmin(2), means.min(2)
     live = np.arange(groups)
-    while len(live := live[gaps[live].min(1) < limits[live]]):
-        first = gaps[live].argmin(1)
-        kept, gone = np.sort([first, nearest[live, first]], axis=0)
-        reached[live] = np.maximum(reached[live], gaps[live, first])
-        into[live, gone], heights[live, gone] = kept, reached[live]
-
-        merged = totals[live, kept] + totals[live, gone]
-        totals[live, kept] = totals[live, :, kept] = merged
-        totals[live, :, gone] = gaps[live, gone] = np.inf
-        counts[live, kept] += counts[live, gone]
-
-        # Only clusters that were closest to one of the two, or are as close to their union, look again.
-        to_union = (merged / (counts[live] * counts[live, kept, None])).round(DECIMALS)
-        stale = (nearest[live] == kept[:, None]) | (nearest[live] == gone[:, None]) | (to_union <= gaps[live])
-        rows, cluster = np.nonzero((stale | (member == kept[:, None])) & (gaps[live] < limits[live, None]))
-        group = live[rows]
-        means = (totals[group, cluster] / (counts[group] * counts[group, cluster, None])).round(DECIMALS)
-        nearest[group, cluster], gaps[group, cluster] = means.argmin(1), means.min(1)
+    while len(live):
+        first = bounds[live].argmin(1)
+        bound = bounds[live, first]
+        means = (totals[live, first] / (counts[live] * counts[live, first, None])).round(DECIMALS) + absent[live]
+        nearest = means.argmin(1)
+        bounds[live, first] = gap = means[np.arange(len(live)), nearest]
+
+        merges = (gap <= bound) & (bound < limits[live])
+        group, (kept, gone) = live[merges], np.sort([first[merges], nearest[merges]], axis=0)
+        reached[group] = np.maximum(reached[group], gap[merges])
+        into[group, gone], heights[group, gone] = kept, reached[group]
+        totals[group, kept] = totals[group, :, kept] = totals[group, kept] + totals[group, gone]
+        counts[group, kept] += counts[group, gone]
+        absent[group, gone] = bounds[group, gone] = np.inf
+        live = live[bound < limits[live]]
     return into, heights
 
 

@@ -2,60 +2,57 @@
 
 from __future__ import annotations
 
-import operator
 import re
-from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyloom.functions.common import ColumnOrName, let
 from keyloom.functions.text import SPACE
 
 # Marks that must balance, as (opener, closer), and marks that must come in even numbers.
 BRACKET_PAIRS = (("(", ")"), ("[", "]"), ("“", "”"))
 STRAIGHT_QUOTES = ("'", '"')
 
-_ANY_MARK = "[" + re.escape("".join(sum(BRACKET_PAIRS, STRAIGHT_QUOTES))) + "]"
-_ADJACENT_QUOTES = rf"""(?s).(['"]){SPACE}+\1."""
 
+def _any_of(marks: tuple[str, ...]) -> str:
+    """A character class that can stand inside a raw SQL string."""
+    return "[" + re.escape("".join(marks)).replace("'", r"\x27") + "]"
 
-def has_marks(text: ColumnOrName) -> Column:
-    """Whether a text has any bracket or quote. Every part of a text without them is well-formed."""
-    return F.regexp_like(text, F.lit(_ANY_MARK))
 
+_ANY_MARK = _any_of(sum(BRACKET_PAIRS, STRAIGHT_QUOTES))
 
-def is_balanced(phrase: ColumnOrName) -> Column:
-    """Whether, for each kind of bracket, closers never outnumber openers and both end level."""
 
-    def ends_level(opener: str, closer: str) -> Column:
-        def step(depth: Column, mark: Column) -> Column:
-            # A closer at depth 0 makes the depth null for good.
-            return F.when(mark == opener, depth + 1).when(depth > 0, depth - 1)
+def has_marks(column: str) -> Column:
+    """Whether a text has any bracket or quote. Every part of a text without them is well-formed."""
+    return F.expr(f"{column} RLIKE r'{_ANY_MARK}'")
 
-        marks = F.regexp_extract_all(phrase, F.lit(f"[{re.escape(opener + closer)}]"), 0)
-        return F.aggregate(marks, F.lit(0), step).eqNullSafe(0)
 
-    return reduce(operator.and_, (ends_level(*pair) for pair in BRACKET_PAIRS))
+def _balanced(column: str) -> str:
+    # A closer at depth 0 makes the depth null for good.
+    return " AND ".join(
+        f"""(NOT (contains({column}, '{opener}') OR contains({column}, '{closer}')) OR 0 <=> aggregate(
+            regexp_extract_all({column}, r'{_any_of((opener, closer))}', 0),
+            0,
+            (depth, mark) -> CASE WHEN mark = '{opener}' THEN depth + 1 WHEN depth > 0 THEN depth - 1 END
+        ))"""
+        for opener, closer in BRACKET_PAIRS
+    )
 
 
-def is_wellformed(phrase: ColumnOrName) -> Column:
-    """Whether brackets balance, quotes pair up, and the phrase doesn't span two adjacent quotations."""
-    paired = [F.regexp_count(phrase, F.lit(quote)) % 2 == 0 for quote in STRAIGHT_QUOTES]
-    checks = [*paired, is_balanced(phrase), ~F.regexp_like(phrase, F.lit(_ADJACENT_QUOTES))]
-    return F.when(has_marks(phrase), reduce(operator.and_, checks)).otherwise(True)
+def is_balanced(column: str) -> Column:
+    """Whether, for each kind of bracket, closers never outnumber openers and both end level."""
+    return F.expr(_balanced(column))
 
 
-def without_contained(ranked: Column, text_of: Callable[[Column], Column]) -> Column:
-    """A ranked array without the entries whose text occurs inside an earlier entry's text."""
+def is_wellformed(column: str) -> Column:
+    """Whether brackets balance, quotes pair up, and the phrase doesn't span two adjacent quotations."""
+    paired = " AND ".join(f"regexp_count({column}, r'{_any_of((quote,))}') % 2 = 0" for quote in STRAIGHT_QUOTES)
+    adjacent = rf"(?s).({_any_of(STRAIGHT_QUOTES)}){SPACE}+\1."
+    checks = f"{_balanced(column)} AND {paired} AND {column} NOT RLIKE r'{adjacent}'"
+    return F.expr(f"if({column} RLIKE r'{_ANY_MARK}', {checks}, true)")
 
-    def keep(entries: Column) -> Column:
-        return F.filter(
-            entries,
-            lambda entry, index: ~F.exists(
-                F.slice(entries, 1, index), lambda better: F.contains(text_of(better), text_of(entry))
-            ),
-        )
 
-    return let(ranked, keep)
+def without_contained(ranked: str, field: str) -> Column:
+    """A ranked array of structs without the entries whose ``field`` occurs inside an earlier entry's."""
+    is_inside = f"exists(slice(entries, 1, index), better -> contains(better.{field}, entry.{field}))"
+    return F.expr(f"transform(array({ranked}), entries -> filter(entries, (entry, index) -> NOT {is_inside}))[0]")

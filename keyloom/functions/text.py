@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyloom.functions.common import ColumnOrName, let
+from keyloom.functions.common import ColumnOrName
 
 SEGMENT_WORDS = 256
 
 # White space is Unicode's plus the four ASCII separators. In Java, \v is every vertical white space.
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _NO_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
-_WORD = f"{_NO_SPACE}+"
-_CORE = r"[\p{L}\p{M}\p{N}]"
 _LINE_BREAK = r"[\v\x1c-\x1e]"
 _SPACE_IN_LINE = r"[\p{Zs}\t\x1f]"
-_URL = f"https?://{_WORD}"
+_CORE = r"[\p{L}\p{M}\p{N}]"
+_URL = f"https?://{_NO_SPACE}+"
 
 # A full stop that ends a context, with the second stop and the white space that cut it from the next.
 _CONTEXT_END = rf"\.(?:\.?{_SPACE_IN_LINE}+|(?={_LINE_BREAK})|\z)"
@@ -29,7 +28,7 @@ def lines(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The non-empty runs between white space, with their case and punctuation."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(f"{_NO_SPACE}+"), 0)
 
 
 def word_keys(text: ColumnOrName) -> Column:
@@ -38,54 +37,45 @@ def word_keys(text: ColumnOrName) -> Column:
     return F.transform(cores, lambda core: F.lower(core))
 
 
-def contexts(text: ColumnOrName) -> Column:
+def _contexts(column: str) -> str:
+    return rf"""transform(
+        array_remove(split({column}, r'{_LINE_BREAK}|\.{_SPACE_IN_LINE}+'), ''),
+        part -> if(endswith(part, '.'), left(part, length(part) - 1), part)
+    )"""
+
+
+def contexts(column: str) -> Column:
     """The sentence-like units that no phrase may cross, in text order and without their final stop.
 
     A text is cut at line breaks and at full stops followed by white space. A lone stop stays as an
     empty context.
     """
-    fragments = F.array_remove(F.split(text, rf"{_LINE_BREAK}|\.{_SPACE_IN_LINE}+"), "")
-    return F.transform(
-        fragments,
-        lambda part: F.when(part.endswith("."), F.left(part, F.length(part) - 1)).otherwise(part),
-    )
+    return F.expr(_contexts(column))
 
 
 def countable_text(text: ColumnOrName) -> Column:
     """The text with one context per line and without URLs: what words and phrases are counted in.
 
-    It has the same words as ``contexts``, but takes two passes over the text instead of one per context.
+    It cuts where ``contexts`` does, but takes two passes over the text instead of several per context.
     """
     return F.regexp_replace(F.regexp_replace(text, _CONTEXT_END, "\n"), _URL, "")
 
 
-def segments(text: ColumnOrName, limit: int = SEGMENT_WORDS) -> Column:
+def segments(column: str, limit: int = SEGMENT_WORDS) -> Column:
     """The contexts packed greedily into ``struct<segment, word_count>`` of up to ``limit`` words.
 
-    A context is never cut, so a longer one is a segment alone.
+    A context is never cut, so a longer one is a segment alone. The fold moves only numbers: it keeps the
+    spans of contexts found so far, with the open one in front.
     """
-
-    def add_context(spans: Column, size: Column) -> Column:
-        last = F.element_at(spans, -1)
-        grown = _span(last.start, last.contexts + 1, last.words + size)
-        fits = (last.contexts == 0) | (last.words + size <= limit)
-        return F.when(fits, F.array_append(F.slice(spans, 1, F.size(spans) - 1), grown)).otherwise(
-            F.array_append(spans, _span(last.start + last.contexts, F.lit(1), size))
+    spans = f"""aggregate(
+        transform(parts, (part, at) -> struct(at + 1 AS start, 1 AS size, regexp_count(part, r'{_NO_SPACE}+') AS words)),
+        cast(array() AS array<struct<start: int, size: int, words: int>>),
+        (spans, next) -> if(
+            get(spans, 0).words + next.words <= {limit},
+            array(struct(spans[0].start AS start, spans[0].size + 1 AS size, spans[0].words + next.words AS words))
+                || slice(spans, 2, size(spans)),
+            array(next) || spans
         )
-
-    def pack(parts: Column) -> Column:
-        sizes = F.transform(parts, lambda part: F.size(words(part)))
-        spans = F.aggregate(sizes, F.array(_span(F.lit(1), F.lit(0), F.lit(0))), add_context)
-        return F.transform(
-            F.filter(spans, lambda span: span.contexts > 0),
-            lambda span: F.struct(
-                F.concat_ws(". ", F.slice(parts, span.start, span.contexts), F.lit("")).alias("segment"),
-                span.words.alias("word_count"),
-            ),
-        )
-
-    return let(contexts(text), pack)
-
-
-def _span(start: Column, context_count: Column, word_count: Column) -> Column:
-    return F.struct(start.alias("start"), context_count.alias("contexts"), word_count.alias("words"))
+    )"""
+    packed = "struct(concat_ws('. ', slice(parts, span.start, span.size), '') AS segment, span.words AS word_count)"
+    return F.expr(f"transform(array({_contexts(column)}), parts -> transform(reverse({spans}), span -> {packed}))[0]")

@@ -19,12 +19,12 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
-def sum_rows(matrix: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
-    """The sum of each owner's rows. ``owners`` ascends, and owners without rows get zeros."""
-    sums = np.zeros((count, matrix.shape[1]))
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    if len(starts):
-        sums[owners[starts]] = np.add.reduceat(matrix, starts, dtype=np.float64)
+def sum_rows(matrix: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of rows, in double precision. Runs of one size are summed together."""
+    sums, starts = np.zeros((len(sizes), matrix.shape[1])), np.cumsum(sizes) - sizes
+    for size in np.unique(sizes):
+        runs = np.flatnonzero(sizes == size)
+        sums[runs] = matrix.take(starts[runs] + np.arange(size)[:, None], axis=0).sum(0, dtype=np.float64)
     return sums
 
 

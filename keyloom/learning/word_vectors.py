@@ -110,7 +110,7 @@ def train(texts: DataFrame, dimensions: int, window: int, min_count: int) -> Dat
 
     def embed(batch: pa.RecordBatch) -> arrow.Batches:
         for part, row, column, value in _associations(batch, expected):
-            directions = unit_rows(sum_rows(basis[column] * value[:, None], row, len(part)))
+            directions = unit_rows(sum_rows(basis[column] * value[:, None], np.bincount(row, minlength=len(part))))
             lengths = _HALF_LENGTH_SHARE / (_HALF_LENGTH_SHARE + part["freq"].to_numpy() / occurrences)
             vectors = arrow.from_matrix((directions * lengths[:, None]).astype(np.float32))
             yield arrow.batch_with(part, ["word", "freq"], None, embedding=vectors)

@@ -23,7 +23,7 @@ class LoadedModel(Protocol):
     def encode(self, texts: pa.Array) -> np.ndarray:
         """One row per text: its unit vector, or zeros if the model knows nothing about it."""
 
-    def known_words(self, texts: pa.Array) -> pa.Array:
+    def known_words(self, texts: pa.Array) -> np.ndarray:
         """How many words of each text shape its vector."""
 
 

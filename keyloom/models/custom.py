@@ -54,5 +54,5 @@ class CustomModel(Model):
         encoder = self._load_once(None, self._load_encoder)
         return unit_rows(np.asarray(encoder(texts.to_pylist()), np.float64))
 
-    def known_words(self, texts: pa.Array) -> pa.Array:
-        return pa.array(np.bincount(arrow.split_words(texts)[1], minlength=len(texts)), pa.int32())
+    def known_words(self, texts: pa.Array) -> np.ndarray:
+        return arrow.split_words(texts)[1]

@@ -8,6 +8,7 @@ encoder is its token vectors; that of a tagger is its logits for the tags in the
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -33,6 +34,8 @@ class _Network:
         import onnxruntime
         import tokenizers
 
+        # Spark gives a task one core, so neither library may start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.config = json.loads((folder / "config.json").read_text())
         self._tokenizer = tokenizers.Tokenizer.from_file(str(folder / "tokenizer.json"))
         self._tokenizer.no_padding()
@@ -48,7 +51,7 @@ class _Network:
         The windows of one text come in order, because only the last can be shorter than the others.
         """
         by_length = {}
-        for number, first in enumerate(map(self._tokenizer.encode, texts)):
+        for number, first in enumerate(self._tokenizer.encode_batch_fast(texts)):
             for window in (first, *first.overflowing):
                 by_length.setdefault(len(window), []).append((window, number))
         for length in sorted(filter(None, by_length), reverse=True):

@@ -5,11 +5,13 @@ A phrase's tags are its words' tags in order, and its vector is the sum of its w
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,16 +23,16 @@ from keyloom.models.base import Model, ModelStep
 from keyloom.operators.groups import join_skewed
 from keyloom.workspace import materialize
 
-# A larger word list is joined to the rows instead of being broadcast.
-MAX_BROADCAST_BYTES = 128 << 20
+# A word list within both bounds (240 MB of vectors) is broadcast. A larger one is joined to the rows.
+MAX_BROADCAST_WORDS = 200_000
+MAX_BROADCAST_DIMENSIONS = 300
 
 DEFAULT_DIMENSIONS = 32
 UNLISTED_TAG = "NOUN"
 PUNCTUATION_TAG = "PUNCT"
 
 # A word's core runs from its first to its last letter, mark or number.
-_LEADING_PUNCTUATION = r"^[^\pL\pM\pN]+"
-_TRAILING_PUNCTUATION = r"[^\pL\pM\pN]+$"
+_CORE = regex.compile(r"[\p{L}\p{M}\p{N}](?:.*[\p{L}\p{M}\p{N}])?")
 
 
 class Lexicon:
@@ -38,50 +40,62 @@ class Lexicon:
 
     def __init__(self, entries: pa.StructArray, dimensions: int):
         self._words = entries.field("word")
-        # Unlisted words take the extra last row of both arrays.
-        self._tags = pa.concat_arrays([entries.field("pos_tag").cast(pa.string()), pa.array([UNLISTED_TAG])])
+        # Both arrays have two extra rows: for unlisted words, and for words without a core.
+        self._tags = pa.concat_arrays([entries.field("pos_tag").cast(pa.string()), pa.array([UNLISTED_TAG, ""])])
         vectors = entries.field("embedding").flatten().to_numpy().reshape(len(entries), dimensions)
-        self._vectors = np.vstack([vectors, np.zeros((1, dimensions), vectors.dtype)])
+        self._vectors = np.pad(vectors, ((0, 2), (0, 0)))
 
     @cached_property
     def _row_of(self) -> dict[str, int]:
-        return {word: row for row, word in enumerate(self._words.to_pylist())}
+        return {word: row for row, word in enumerate(arrow.to_strings(self._words))}
 
-    def _find(self, distinct_words: pa.Array) -> np.ndarray:
-        cores = distinct_words
-        for punctuation in (_LEADING_PUNCTUATION, _TRAILING_PUNCTUATION):
-            cores = pc.replace_substring_regex(cores, punctuation, "", max_replacements=-1)
+    @cached_property
+    def _code_of(self) -> Callable[[str], int]:
+        """Four times a word's row, plus 2 if punctuation precedes its core and 1 if any follows."""
         row_of, unlisted = self._row_of, len(self._words)
-        rows = [row_of.get(core.lower(), unlisted) for core in cores.to_numpy(zero_copy_only=False)]
-        return np.array(rows, np.int64)
+
+        @lru_cache(maxsize=1 << 18)
+        def code_of(word: str) -> int:
+            if word.isalnum():
+                return 4 * row_of.get(word.lower(), unlisted)
+            if core := _CORE.search(word):
+                return 4 * row_of.get(core[0].lower(), unlisted) + 2 * (core.start() > 0) + (core.end() < len(word))
+            return 4 * (unlisted + 1) + 2
+
+        return code_of
+
+    def _codes(self, distinct_words: pa.Array) -> np.ndarray:
+        return np.fromiter(map(self._code_of, arrow.to_strings(distinct_words)), np.int64, len(distinct_words))
 
     def describe(self, distinct_words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each word's tags, including those of the punctuation around it, and its vector."""
-        rows = self._find(distinct_words)
-        before, after = (
-            pc.if_else(pc.match_substring_regex(distinct_words, punctuation), PUNCTUATION_TAG, "")
-            for punctuation in (_LEADING_PUNCTUATION, _TRAILING_PUNCTUATION)
-        )
-        tags = pc.binary_join_element_wise(before, self._tags.take(rows), after, "")
-        coreless = pc.match_substring_regex(distinct_words, _LEADING_PUNCTUATION + "$")
-        return pc.if_else(coreless, PUNCTUATION_TAG, tags), self._vectors[rows].astype(np.float64)
+        codes = self._codes(distinct_words)
+        before, after = (pc.if_else(codes & flag > 0, PUNCTUATION_TAG, "") for flag in (2, 1))
+        return pc.binary_join_element_wise(before, self._tags.take(codes // 4), after, ""), self._vectors[codes // 4]
 
     def tag(self, phrases: pa.Array, languages: pa.Array) -> pa.Array:
-        found, owners = arrow.split_words(phrases)
-        tags = self.describe(found.dictionary)[0].take(found.indices)
-        return pc.binary_join(arrow.nest(tags, np.bincount(owners, minlength=len(phrases))), "")
+        found, sizes = arrow.split_words(phrases)
+        return pc.binary_join(arrow.nest(self.describe(found.dictionary)[0].take(found.indices), sizes), "")
 
     def encode(self, texts: pa.Array) -> np.ndarray:
-        rows, owners = self._rows_by_text(texts)
-        return unit_rows(sum_rows(self._vectors[rows], owners, len(texts)))
+        rows, sizes = self._rows(texts)
+        return unit_rows(sum_rows(self._vectors.take(rows, axis=0), sizes))
+
+    def known_words(self, texts: pa.Array) -> np.ndarray:
+        rows, sizes = self._rows(texts)
+        return sum_rows(rows[:, None] < len(self._words), sizes)[:, 0]
 
-    def known_words(self, texts: pa.Array) -> pa.Array:
-        rows, owners = self._rows_by_text(texts)
-        return pa.array(np.bincount(owners[rows < len(self._words)], minlength=len(texts)), pa.int32())
+    def pool(self, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """How many of each list's tokens are listed exactly as they are, and the mean of their vectors."""
+        found, sizes, unlisted = tokens.flatten().dictionary_encode(), arrow.list_sizes(tokens), len(self._words)
+        rows = pa.array([self._row_of.get(token) for token in arrow.to_strings(found.dictionary)], pa.int64())
+        rows = rows.take(found.indices).fill_null(unlisted).to_numpy()
+        active = sum_rows(rows[:, None] < unlisted, sizes)
+        return active[:, 0].astype(np.int32), sum_rows(self._vectors.take(rows, axis=0), sizes) / np.maximum(active, 1)
 
-    def _rows_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found, owners = arrow.split_words(texts)
-        return self._find(found.dictionary)[found.indices.to_numpy()], owners
+    def _rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found, sizes = arrow.split_words(texts)
+        return (self._codes(found.dictionary) // 4)[found.indices.to_numpy()], sizes
 
 
 class WordListModel(Model):
@@ -92,30 +106,42 @@ class WordListModel(Model):
 
     def __init__(self, entries: DataFrame):
         self._entries = entries.select("word", "pos_tag", "embedding")
-        size, dimensions = self._entries.selectExpr(
-            "sum(octet_length(word) + octet_length(pos_tag) + 8 * size(embedding))", "max(size(embedding))"
-        ).first()
-        self.dimensions = dimensions or DEFAULT_DIMENSIONS
-        self._shared = None
-        if (size or 0) <= MAX_BROADCAST_BYTES:
-            table = self._entries.toArrow()
-            listed = pa.StructArray.from_arrays([c.combine_chunks() for c in table], table.column_names)
-            self._shared = entries.sparkSession.sparkContext.broadcast(Lexicon(listed, self.dimensions))
+        bounded = self._entries.withColumn("embedding", F.slice("embedding", 1, MAX_BROADCAST_DIMENSIONS + 1))
+        table = bounded.limit(MAX_BROADCAST_WORDS + 1).toArrow()
+        self._dimensions, self._shared = len(table["embedding"][0]) if len(table) else DEFAULT_DIMENSIONS, None
+        if len(table) <= MAX_BROADCAST_WORDS and self._dimensions <= MAX_BROADCAST_DIMENSIONS:
+            listed = pa.StructArray.from_arrays([column.combine_chunks() for column in table], table.column_names)
+            self._shared = entries.sparkSession.sparkContext.broadcast(Lexicon(listed, self._dimensions))
+        else:
+            self._dimensions = len(self._entries.first().embedding)
 
     def map_batches(self, rows: DataFrame, text: Column, step: ModelStep, schema: StructType) -> DataFrame:
-        shared, dimensions = self._shared, self.dimensions
+        return self._map(rows, lambda: word_keys(text), step, schema)
+
+    def mean_pool(self, sequences: DataFrame, kept: list[str]) -> DataFrame:
+        """The mean vector of each row's ``tokens`` as ``pooled``. Tokens that aren't listed as such are masked."""
+
+        def step(batch: pa.RecordBatch, lexicon: Lexicon) -> arrow.Batches:
+            for part in arrow.split_by_weight(batch, arrow.list_sizes(batch["tokens"]), 1 << 16):
+                active, means = lexicon.pool(part["tokens"])
+                yield arrow.batch_with(part, kept, None, active_tokens=active, pooled=arrow.from_matrix(means))
+
+        rows = sequences.selectExpr(*kept, "transform(tokens, token -> lower(token)) AS tokens")
+        schema = arrow.schema_with(rows, kept, "active_tokens int, pooled array<double>")
+        return self._map(rows, lambda: F.col("tokens"), step, schema)
+
+    def _map(self, rows: DataFrame, needed: Callable[[], Column], step: ModelStep, schema: StructType) -> DataFrame:
+        shared, dimensions = self._shared, self._dimensions
         if shared is not None:
             return arrow.map_batches(rows, lambda batch: step(batch, shared.value), schema)
+
+        # Every row fetches the entries of its own words, and a batch's lexicon is made of these.
+        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        asked = rows.select("_row", F.explode(F.array_distinct(needed())).alias("word"))
+        entries = join_skewed(asked, self._entries, ["word"]).groupBy("_row")
+        entries = entries.agg(F.collect_list(F.struct(*self._entries.columns)).alias("_entries"))
         return arrow.map_batches(
-            self._with_own_entries(rows, text),
+            rows.join(entries.hint("merge"), "_row", "left"),
             lambda batch: step(batch, Lexicon(batch["_entries"].flatten(), dimensions)),
             schema,
         )
-
-    def _with_own_entries(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Give every row the entries of its own words."""
-        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        needed = rows.select("_row", F.explode(F.array_distinct(word_keys(text))).alias("word"))
-        entries = join_skewed(needed, self._entries, ["word"]).groupBy("_row")
-        entries = entries.agg(F.collect_list(F.struct(*self._entries.columns)).alias("_entries"))
-        return rows.join(entries, "_row", "left").drop("_row")

@@ -19,10 +19,10 @@ from keyloom.models import Model, WordListModel
 from keyloom.models.word_list import Lexicon
 from keyloom.operators import encoding, ngrams
 from keyloom.operators.groups import join_skewed, spread
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize_as_table
 
 # The model works on about this much text at a time, whatever the size of Spark's Arrow batches.
-_SLICE_BYTES = 256 << 10
+_SLICE_BYTES = 512 << 10
 
 _MEASURES = {"tags": "string", "contribution": "double", "log_word_freq": "double"}
 
@@ -82,14 +82,6 @@ def _compose_from_words(
     return model.map_batches(rows, F.concat_ws(" ", "contexts", "segments"), step, schema)
 
 
-def _extend(prefixes: np.ndarray, additions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give equal pairs of prefix and addition one id. Returns each pair's id and a pair for each id."""
-    encoded = pa.array(prefixes.astype(np.int64) << 32 | additions).dictionary_encode()
-    ids, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
-    examples[ids] = np.arange(len(ids))
-    return ids, examples
-
-
 def _grow_phrases(
     lexicon: Lexicon, contexts: pa.ListArray, centroids: np.ndarray | None, max_length: int, pos_pattern: str
 ) -> Iterator[tuple[np.ndarray, dict]]:
@@ -99,11 +91,11 @@ def _grow_phrases(
     tags can match.
     """
     texts, document_of_context = arrow.unnest(contexts)
-    found, context = arrow.split_words(texts)
-    word, document = found.indices.to_numpy(), document_of_context[context]
+    found, sizes = arrow.split_words(texts)
+    word, document = found.indices.to_numpy(), np.repeat(document_of_context, sizes)
     word_tags, word_vectors = lexicon.describe(found.dictionary)
     tag = word_tags.dictionary_encode().indices.to_numpy()[word]
-    is_last = np.diff(context, append=-1) != 0
+    is_last = np.repeat(np.cumsum(sizes), sizes) == np.arange(len(word)) + 1
 
     # One entry per open window: its last word's position, and ids of its tag string and its phrase.
     end, tag_ids, phrase_ids = np.arange(len(word)), np.zeros(len(word), np.int32), document
@@ -113,7 +105,7 @@ def _grow_phrases(
     for length in range(1, max_length + 1):
         if not len(end):
             return
-        shorter, (tag_ids, examples) = tag_ids, _extend(tag_ids, tag[end])
+        shorter, (tag_ids, examples) = tag_ids, arrow.number_pairs(tag_ids, tag[end])
         tag_strings = pc.binary_join_element_wise(
             tag_strings.take(shorter[examples]), word_tags.take(word[end[examples]]), ""
         )
@@ -121,7 +113,7 @@ def _grow_phrases(
         keep = viable[tag_ids] | (length == 1)
         end, tag_ids, shorter = end[keep], tag_ids[keep], phrase_ids[keep]
 
-        phrase_ids, examples = _extend(shorter, word[end])
+        phrase_ids, examples = arrow.number_pairs(shorter, word[end])
         parent, last, tags = shorter[examples], end[examples], tag_ids[examples]
         occurrences = np.bincount(phrase_ids)
         if length == 1:
@@ -141,8 +133,9 @@ def _grow_phrases(
             "log_word_freq": log_word_freq[wanted],
         }
         if centroids is not None:
-            sums = sums[parent] + word_vectors[word[last]]
-            columns["contribution"] = _cosines(sums[wanted], centroids[owners])
+            sums = sums.take(parent, axis=0)
+            sums += word_vectors.take(word[last], axis=0)
+            columns["contribution"] = _cosines(sums, centroids.take(document[last], axis=0))[wanted]
         yield owners, columns
 
         keep = viable[tag_ids] & ~is_last[end]
@@ -164,7 +157,7 @@ def _ask_once_per_phrase(
     longest = settings.max_length if settings else documents.selectExpr("nvl(max(max_length), 1)").first()[0]
     windows = ngrams.windows(ngrams.countable_contexts(documents, keys + rules), keys + rules, longest)
     windows = windows.where("ngram_len <= max_length").where(F.expr("ngram_len = 1") | is_wellformed("ngram"))
-    counts = materialize(windows.groupBy(*keys, *rules, "ngram_len", "ngram").agg(F.count("*").alias("occurrences")))
+    counts = materialize_as_table(windows.groupBy(*keys, *rules, "ngram_len", "ngram").agg(F.count("*").alias("occurrences")))
 
     answers = encoding.with_tags(counts.select(*question, "ngram_len").distinct(), "ngram", model)
     answers = answers.where("matches_pattern OR ngram_len = 1").drop("ngram_len")

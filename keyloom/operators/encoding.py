@@ -16,9 +16,6 @@ from keyloom.functions import arrow
 from keyloom.functions.text import segments
 from keyloom.functions.vectors import sum_rows
 from keyloom.models import LoadedModel, Model
-from keyloom.models.word_list import DEFAULT_DIMENSIONS
-from keyloom.operators.groups import join_skewed
-from keyloom.workspace import materialize
 
 # Look-arounds, word boundaries and atomic matching can reject a tag string but accept a longer one.
 _DEPENDS_ON_WHAT_FOLLOWS = re.compile(r"\(\?[^:]|\\|[*+?}]\+")
@@ -61,7 +58,7 @@ def with_vectors(rows: DataFrame, column: str, model: Model) -> DataFrame:
 
     def step(batch: pa.RecordBatch, loaded: LoadedModel) -> arrow.Batches:
         known, vectors = loaded.known_words(batch[column]), arrow.from_matrix(loaded.encode(batch[column]))
-        yield arrow.batch_with(batch, kept, None, known_words=known, unit_vector=vectors)
+        yield arrow.batch_with(batch, kept, None, known_words=known.astype(np.int32), unit_vector=vectors)
 
     schema = arrow.schema_with(rows, kept, "known_words int, unit_vector array<double>")
     return model.map_batches(rows, F.col(column), step, schema)
@@ -74,9 +71,8 @@ def segment_texts() -> Column:
 
 def mean_segment_vectors(segment_lists: pa.ListArray, loaded: LoadedModel) -> np.ndarray:
     """One row per document. Its dot product with a unit vector is the mean cosine with the segments."""
-    texts, owners = arrow.unnest(segment_lists)
-    sums = sum_rows(loaded.encode(texts), owners, len(segment_lists))
-    return sums / np.maximum(arrow.list_sizes(segment_lists), 1)[:, None]
+    sizes = arrow.list_sizes(segment_lists)
+    return sum_rows(loaded.encode(segment_lists.flatten()), sizes) / np.maximum(sizes, 1)[:, None]
 
 
 def centroids(documents: DataFrame, keys: list[str], model: Model) -> DataFrame:
@@ -91,18 +87,3 @@ def centroids(documents: DataFrame, keys: list[str], model: Model) -> DataFrame:
 
     schema = arrow.schema_with(documents, keys, "segments int, centroid array<double>")
     return model.map_batches(documents.select(*keys, segment_texts()), F.concat_ws(" ", "segments"), step, schema)
-
-
-def mean_pool(sequences: DataFrame, kept: list[str], word_model: DataFrame) -> DataFrame:
-    """The mean vector of each row's ``tokens`` as ``pooled``; tokens outside the word list are masked."""
-    dimensions = word_model.selectExpr("max(size(embedding))").first()[0] or DEFAULT_DIMENSIONS
-    rows = materialize(sequences.select(F.monotonically_increasing_id().alias("_row"), *kept, "tokens"))
-    tokens = rows.select("_row", *kept, F.explode_outer("tokens").alias("word"))
-    vectors = join_skewed(
-        tokens.withColumn("word", F.lower("word")), word_model.select("word", "embedding"), ["word"], "left"
-    )
-    means = (f"nvl(sum(embedding[{axis}]), 0) / greatest(count(embedding), 1e-8)" for axis in range(dimensions))
-    pooled = vectors.groupBy("_row", *kept).agg(
-        F.expr("int(count(embedding)) AS active_tokens"), F.expr(f"array({', '.join(means)}) AS pooled")
-    )
-    return pooled.drop("_row")

@@ -17,6 +17,9 @@ from keyloom.operators.substrings import find_phrases
 from keyloom.session import ship_package
 from keyloom.workspace import materialize
 
+# The most substring searches that one tag may ask of a single task: about a second's worth.
+MAX_SEARCHES = 30_000_000
+
 # What became of a reference, unless it was the index of the later reference that cut its hit apart.
 _MISSED, _INTACT = -2, -1
 
@@ -58,7 +61,7 @@ def split_entries(keyphrases: DataFrame, references: DataFrame, keys: list[str])
     that hits can be counted without another join.
     """
     ship_package(keyphrases.sparkSession)
-    paired = pair_up(keyphrases, references, keys)
+    paired = pair_up(keyphrases, references, keys, f"count(found) * count(gold) > {MAX_SEARCHES}")
     split = _split_column(F.expr("transform(keyphrases, phrase -> lower(phrase))"), F.col("references"))
     rows = paired.lists.select(*keys, split.entries.alias("entries"), "references")
     rows = rows.select("*", F.posexplode(F.concat("entries", "references")).alias("index", "phrase"))

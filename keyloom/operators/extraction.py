@@ -11,12 +11,12 @@ from keyloom.operators.candidates import candidates
 from keyloom.operators.metrics import manifest_totals
 from keyloom.operators.scoring import score_column, score_ngrams
 from keyloom.operators.selection import select_from_scores
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize_as_table
 
 
 def corpus_scores(manifest: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
     """The scored n-grams of every corpus in a manifest."""
-    return score_ngrams(materialize(manifest_totals(manifest, keys, model, settings)), keys)
+    return score_ngrams(materialize_as_table(manifest_totals(manifest, keys, model, settings)), keys)
 
 
 def corpus_keyphrases(manifest: DataFrame, keys: list[str], model: Model, settings: Settings = Settings()) -> DataFrame:

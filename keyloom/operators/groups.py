@@ -48,9 +48,9 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def large_groups(rows: DataFrame, keys: list[str], limit: int) -> DataFrame | None:
-    """The keys that have more than ``limit`` rows, or None if there are none."""
-    large = rows.groupBy(*keys).count().where(f"count > {limit}").select(*keys)
+def large_groups(rows: DataFrame, keys: list[str], is_large: str) -> DataFrame | None:
+    """The keys whose rows fulfil the aggregate condition ``is_large``, or None if there are none."""
+    large = rows.groupBy(*keys).agg(F.expr(f"{is_large} AS is_large")).where("is_large").drop("is_large")
     return None if large.isEmpty() else materialize(large)
 
 
@@ -69,7 +69,7 @@ def rank_within(
     numbered side by side, each starting from the number of rows in the ranges before it.
     """
     size = size_name or "_size"
-    large = large_groups(rows, keys, MAX_SORTED_ROWS)
+    large = large_groups(rows, keys, f"count(*) > {MAX_SORTED_ROWS}")
     ordinary, oversized = (rows, None) if large is None else split_groups(rows, large)
     window = Window.partitionBy(*keys).orderBy(*order)
     whole_group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from keyloom.operators.groups import large_groups, rank_within, split_groups
 from keyloom.workspace import materialize
 
-# A tag with up to this many keyphrases and references together is evaluated within a single row.
-MAX_PAIRED_ROWS = 4_000
+# The most keyphrases and references that are gathered into a single row.
+MAX_PAIRED_ROWS = 50_000
 
 
 def rank_keyphrases(keyphrases: DataFrame, keys: list[str]) -> DataFrame:
@@ -40,12 +40,12 @@ class Paired:
     large: tuple[DataFrame, DataFrame] | None
 
 
-def pair_up(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> Paired:
-    rows = keyphrases.select(*keys, F.expr("struct(-score AS cost, keyphrase) AS found")).unionByName(
-        references.select(*keys, F.expr("struct(object_key, position, gold_phrase) AS gold")), allowMissingColumns=True
-    )
-    large = None
-    if (groups := large_groups(rows, keys, MAX_PAIRED_ROWS)) is not None:
+def pair_up(keyphrases: DataFrame, references: DataFrame, keys: list[str], is_too_much: str) -> Paired:
+    """``is_too_much`` tells from ``count(found)`` and ``count(gold)`` whether a tag would overwork one task."""
+    found = keyphrases.selectExpr(*keys, "struct(-score AS cost, keyphrase) AS found")
+    gold = references.selectExpr(*keys, "struct(object_key, position, gold_phrase) AS gold")
+    rows, large = found.unionByName(gold, allowMissingColumns=True), None
+    if (groups := large_groups(rows, keys, f"count(*) > {MAX_PAIRED_ROWS} OR {is_too_much}")) is not None:
         rows, oversized = split_groups(rows, groups)
         oversized = materialize(oversized)
         found = oversized.where("found IS NOT NULL").select(*keys, "found.keyphrase", F.expr("-found.cost AS score"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.config import METRICS, SECONDS_BELOW, RowFilter, Settings
-from keyloom.functions.decoding import json_type, parse_json
+from keyloom.functions.decoding import parse_json
 from keyloom.operators.groups import join_skewed
 
 # Every request is repeated this often, so that the objects of a popular prefix meet it in as many tasks.
@@ -22,26 +22,27 @@ _DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 class _Field(NamedTuple):
     column: str
     kind: str
-    default: object
+    default: str
 
 
-# The fields of a request body; all others are ignored.
+# The fields of a request body, with their defaults as SQL. All other fields are ignored.
 _FIELDS = {
-    "CorpusName": _Field("corpus_name", "string", None),
-    "Tag": _Field("tag", "string", None),
-    "SourcePrefix": _Field("source_prefix", "string", ""),
-    "SourceTable": _Field("source_table", "string", ""),
-    "LanguageCode": _Field("language_code", "string", Settings.language_code),
-    "CountryCode": _Field("country_code", "string", RowFilter.country_code),
-    "StartTimestamp": _Field("start_ms", "bigint", RowFilter.start),
-    "EndTimestamp": _Field("end_ms", "bigint", None),
-    "DistanceMetric": _Field("metric", "string", Settings.metric),
-    "TopK": _Field("top_k", "int", Settings.top_k),
-    "DistanceThreshold": _Field("distance_threshold", "double", Settings.distance_threshold),
-    "MaxLength": _Field("max_length", "int", Settings.max_length),
-    "PosPattern": _Field("pos_pattern", "string", Settings.pos_pattern),
+    "CorpusName": _Field("corpus_name", "string", "null"),
+    "Tag": _Field("tag", "string", "corpus_name"),
+    "SourcePrefix": _Field("source_prefix", "string", "''"),
+    "SourceTable": _Field("source_table", "string", "''"),
+    "LanguageCode": _Field("language_code", "string", f"'{Settings.language_code}'"),
+    "CountryCode": _Field("country_code", "string", f"'{RowFilter.country_code}'"),
+    "StartTimestamp": _Field("start_ms", "bigint", f"{RowFilter.start}"),
+    "EndTimestamp": _Field("end_ms", "bigint", "unix_seconds(received_at)"),
+    "DistanceMetric": _Field("metric", "string", f"'{Settings.metric}'"),
+    "TopK": _Field("top_k", "int", f"{Settings.top_k}"),
+    "DistanceThreshold": _Field("distance_threshold", "double", f"{Settings.distance_threshold}"),
+    "MaxLength": _Field("max_length", "int", f"{Settings.max_length}"),
+    "PosPattern": _Field("pos_pattern", "string", "''"),
 }
 
+# The time bounds are compared here as they were given, before they are scaled to milliseconds.
 _FIRST_STATE = f"""CASE
     WHEN misfit OR corpus_name IS NULL OR max_length < 2 OR metric NOT IN {METRICS}
         OR abs(distance_threshold) = double('inf')
@@ -52,12 +53,12 @@ _FIRST_STATE = f"""CASE
 END"""
 
 
-def _typed(name: str, kind: str) -> Column:
+def _typed(name: str, kind: str) -> str:
     """A field's value if it fits its type, else null. Numbers may be quoted."""
-    text = F.col(name).cast("string")
     if kind == "string":
-        return F.when(json_type(name) == "STRING", text)
-    return F.when(text.rlike(_DECIMAL_NUMBER if kind == "double" else _WHOLE_NUMBER), text.try_cast(kind))
+        return f"if(schema_of_variant(body.{name}) = 'STRING', string(body.{name}), null)"
+    form = _DECIMAL_NUMBER if kind == "double" else _WHOLE_NUMBER
+    return f"try_cast(regexp_extract(string(body.{name}), r'{form}', 0) AS {kind})"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -66,24 +67,19 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A request that cannot be understood is REJECTED and has no settings. One that is understood but can
     select or return nothing is FAILED. All others are CREATING.
     """
-    schema = "struct<" + ", ".join(f"{name}: variant" for name in _FIELDS) + ">"
-    given = requests.select("corpus_id", "received_at", F.inline(F.array(parse_json("body", schema))))
-    typed = given.select(
-        "corpus_id",
-        "received_at",
-        F.array(*(json_type(name) for name in _FIELDS)).alias("kinds"),
-        *(_typed(name, field.kind).alias(field.column) for name, field in _FIELDS.items()),
+    receipt, fields = ("corpus_id", "received_at"), _FIELDS.items()
+    body = parse_json("body", "struct<" + ", ".join(f"{name}: variant" for name in _FIELDS) + ">")
+    typed = requests.select(*receipt, body.alias("body")).selectExpr(
+        "*", *(f"{_typed(name, field.kind)} AS {field.column}" for name, field in fields)
     )
-    fields = list(_FIELDS.values())
-    misfit = " OR ".join(f"(kinds[{index}] != 'VOID' AND {field.column} IS NULL)" for index, field in enumerate(fields))
-    defaults = {field.column: F.lit(field.default) for field in fields}
-    defaults.update(tag=F.col("corpus_name"), end_ms=F.unix_seconds("received_at"))
-    filled = typed.withColumns({"misfit": F.expr(misfit), **{name: F.coalesce(name, value) for name, value in defaults.items()}})
-
-    final = {name: name for name in defaults}
-    final.update({name: f"if({name} < {SECONDS_BELOW}, try_multiply({name}, 1000), {name})" for name in ("start_ms", "end_ms")})
-    return filled.withColumn("state", F.expr(_FIRST_STATE)).selectExpr(
-        "corpus_id", "received_at", "state", *(f"if(state = 'REJECTED', null, {value}) AS {name}" for name, value in final.items())
+    misfit = " OR ".join(f"({it.column} IS NULL AND string(body.{name}) IS NOT NULL)" for name, it in fields)
+    filled = typed.selectExpr(
+        *receipt, f"{misfit} AS misfit", *(f"nvl({it.column}, {it.default}) AS {it.column}" for _, it in fields)
+    )
+    final = {field.column: field.column for _, field in fields}
+    final.update({it: f"if({it} < {SECONDS_BELOW}, try_multiply({it}, 1000), {it})" for it in ("start_ms", "end_ms")})
+    return filled.selectExpr("*", f"{_FIRST_STATE} AS state").selectExpr(
+        *receipt, "state", *(f"if(state = 'REJECTED', null, {value}) AS {name}" for name, value in final.items())
     )
 
 

@@ -1,6 +1,6 @@
 """ROUGE-L evaluation: how much of a gold phrase a keyphrase has, token by token and in order.
 
-A tag is judged by as many of its best keyphrases as it has references.
+A tag is measured by as many of its best keyphrases as it has references.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions import arrow
-from keyloom.functions.common import ColumnOrName, let, ratio
+from keyloom.functions.common import ColumnOrName, ratio
 from keyloom.functions.stemming import stem
 from keyloom.operators.groups import deal, join_skewed
 from keyloom.operators.pairing import pair_up
@@ -20,6 +20,9 @@ from keyloom.workspace import materialize
 # Shorter tokens are compared as they are.
 MIN_STEMMED_LENGTH = 4
 
+# A tag is large if its score matrix would keep a single task busy for more than about a second.
+_TOO_MANY_PAIRS = "least(count(found), count(gold)) * count(gold) > 500000"
+
 # In a large tag, phrases of up to this many tokens meet on their subsequences.
 MAX_INDEXED_TOKENS = 10
 
@@ -44,19 +47,12 @@ def _stemmed_tokens(phrases: Column) -> Column:
     return F.arrow_udf(stem_all, "array<array<string>>")(F.transform(phrases, tokens))
 
 
-def common_subsequence(left: Column, right: Column) -> Column:
-    """The length of the longest common subsequence of two token arrays."""
-
-    def next_row(above: Column, token: Column) -> Column:
-        def next_cell(row: Column, other: Column) -> Column:
-            index = F.size(row)
-            best = F.when(token == other, above[index - 1] + 1).otherwise(F.greatest(above[index], row[index - 1]))
-            return F.array_append(row, best)
-
-        return F.aggregate(right, F.expr("array(0)"), next_cell)
-
-    table = F.aggregate(left, F.array_repeat(F.lit(0), F.size(right) + 1), next_row)
-    return F.when(F.arrays_overlap(left, right), F.element_at(table, -1)).otherwise(0)
+def _common_subsequence(left: str, right: str) -> str:
+    """The length of the longest common subsequence of two token arrays, filling its table line by line."""
+    cell = "if(mine = theirs, above[size(line) - 1] + 1, greatest(above[size(line)], element_at(line, -1)))"
+    next_line = f"aggregate({right}, array(0), (line, theirs) -> line || array({cell}))"
+    last_line = f"aggregate({left}, array_repeat(0, size({right}) + 1), (above, mine) -> {next_line})"
+    return f"if(arrays_overlap({left}, {right}), element_at({last_line}, -1), 0)"
 
 
 def _measures() -> list[Column]:
@@ -67,30 +63,30 @@ def _measures() -> list[Column]:
     ]
 
 
-def _judged(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
+def _leading(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
     counts = references.groupBy(*keys).agg(F.count("*").alias("reference_count"))
     return join_skewed(keyphrases, counts, keys).where("phrase_rank <= reference_count")
 
 
-def _judged_lists(lists: DataFrame) -> DataFrame:
+def _leading_lists(lists: DataFrame) -> DataFrame:
     return lists.withColumn("keyphrases", F.slice("keyphrases", 1, F.size("references")))
 
 
 def pair_scores(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
-    """Unstemmed ``lcs``, precision, recall and F of every judged keyphrase with every reference of its tag.
+    """Unstemmed ``lcs``, precision, recall and F of every leading keyphrase with every reference of its tag.
 
     This is the full score matrix, for inspection; ``best_matches`` does without it.
     """
-    paired = pair_up(keyphrases, references, keys)
-    tiles = _judged_lists(paired.lists).selectExpr("*", "1 AS first_rank", "1 AS first_reference")
+    paired = pair_up(keyphrases, references, keys, _TOO_MANY_PAIRS)
+    tiles = _leading_lists(paired.lists).selectExpr("*", "1 AS first_rank", "1 AS first_reference")
     if paired.large is not None:
-        tiles = tiles.unionByName(_tiles(_judged(*paired.large, keys), paired.large[1], keys))
+        tiles = tiles.unionByName(_tiles(_leading(*paired.large, keys), paired.large[1], keys))
     pairs = (
         tiles.withColumns({name: F.transform(name, tokens) for name in ("keyphrases", "references")})
         .select("*", F.posexplode("keyphrases").alias("row", "found"))
         .select("*", F.posexplode("references").alias("column", "gold"))
         .selectExpr("*", "size(found) AS found_size", "size(gold) AS gold_size")
-        .withColumn("lcs", common_subsequence(F.col("found"), F.col("gold")))
+        .withColumn("lcs", F.expr(_common_subsequence("found", "gold")))
     )
     numbers = F.expr("first_rank + `row` AS phrase_rank"), F.expr("first_reference + `column` AS reference_no")
     return pairs.select(*keys, *numbers, "lcs", *_measures())
@@ -115,34 +111,27 @@ def _tiles(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> Dat
     return left.join(right.hint("merge"), place).drop("down", "across")
 
 
-def _match(lcs: Column, found_size: Column, gold_size: Column, reference_no: Column) -> Column:
-    """A struct that orders matches from worst to best. Equal fractions give equal quotients."""
-    return F.struct(
-        ratio(lcs, found_size + gold_size).alias("half_f"),
-        (-reference_no).alias("earliness"),
-        lcs.alias("lcs"),
-        gold_size.alias("gold_size"),
-    )
+def _match(gold_size: str, reference_no: str) -> str:
+    """A struct that orders the matches of ``found`` from worst to best. Equal fractions give equal quotients."""
+    half_f = f"lcs / greatest(size(found) + {gold_size}, 1)"
+    return f"struct({half_f} AS half_f, -({reference_no}) AS earliness, lcs AS lcs, {gold_size} AS gold_size)"
 
 
 def best_matches(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
-    """Every judged keyphrase with its tag's closest reference by stemmed F, the first among equals."""
+    """Every leading keyphrase with its tag's closest reference by stemmed F, the first among equals."""
     ship_package(keyphrases.sparkSession)
-    paired = pair_up(keyphrases, references, keys)
-    lists = _judged_lists(paired.lists).withColumn("gold", _stemmed_tokens(F.col("references")))
+    paired = pair_up(keyphrases, references, keys, _TOO_MANY_PAIRS)
+    lists = _leading_lists(paired.lists).withColumn("gold", _stemmed_tokens(F.col("references")))
     rows = lists.select("*", F.posexplode(_stemmed_tokens(F.col("keyphrases"))).alias("index", "found"))
-
-    def match(gold: Column, index: Column) -> Column:
-        shared = common_subsequence(F.col("found"), gold)
-        return let(shared, lambda lcs: _match(lcs, F.size("found"), F.size(gold), index + 1))
-
-    matched = rows.withColumn("best", F.array_max(F.transform("gold", match))).select(
+    shared = f"transform(gold, tokens -> {_common_subsequence('found', 'tokens')})"
+    best = f"array_max(transform({shared}, (lcs, at) -> {_match('size(gold[at])', 'at + 1')})) AS best"
+    matched = rows.selectExpr("*", best).selectExpr(
         *keys,
-        F.expr("index + 1 AS phrase_rank"),
-        F.expr("keyphrases[index] AS keyphrase"),
-        F.expr("-best.earliness AS reference_no"),
-        F.expr("element_at(`references`, -best.earliness) AS gold_phrase"),
-        F.expr("size(found) AS found_size"),
+        "index + 1 AS phrase_rank",
+        "keyphrases[index] AS keyphrase",
+        "-best.earliness AS reference_no",
+        "element_at(`references`, -best.earliness) AS gold_phrase",
+        "size(found) AS found_size",
         "best.lcs",
         "best.gold_size",
     )
@@ -163,9 +152,9 @@ def _match_by_index(keyphrases: DataFrame, references: DataFrame, keys: list[str
     by it. So each subsequence of a keyphrase meets a single reference. The rare phrases with too many
     subsequences are compared with the distinct phrases that share a token with them.
     """
-    judged = _judged(keyphrases, references, keys)
-    judged = materialize(judged.withColumn("found", _stemmed_tokens(F.array("keyphrase"))[0]))
-    found = judged.select(*keys, "found").where("size(found) > 0").distinct()
+    leading = _leading(keyphrases, references, keys)
+    leading = materialize(leading.withColumn("found", _stemmed_tokens(F.array("keyphrase"))[0]))
+    found = leading.select(*keys, "found").where("size(found) > 0").distinct()
     gold = references.withColumn("gold", _stemmed_tokens(F.array("gold_phrase"))[0]).groupBy(*keys, "gold")
     gold = materialize(gold.agg(F.min("reference_no").alias("reference_no"))).where("size(gold) > 0")
     long_found, long_gold = (F.size(name) > MAX_INDEXED_TOKENS for name in ("found", "gold"))
@@ -180,12 +169,11 @@ def _match_by_index(keyphrases: DataFrame, references: DataFrame, keys: list[str
             right.selectExpr("*", "explode(array_distinct(gold)) AS token"),
             [*keys, "token"],
         ).where("token = array_min(array_intersect(found, gold))")
-        lcs = common_subsequence(F.col("found"), F.col("gold"))
+        lcs = F.expr(_common_subsequence("found", "gold"))
         offers = offers.union(pairs.select(*keys, "found", lcs, F.size("gold"), "reference_no"))
 
-    offer = _match(F.col("lcs"), F.size("found"), F.col("gold_size"), F.col("reference_no"))
-    best = offers.groupBy(*keys, "found").agg(F.max(offer).alias("best"))
-    matched = join_skewed(judged, best, [*keys, "found"], "left").selectExpr(
+    best = offers.groupBy(*keys, "found").agg(F.expr(f"max({_match('gold_size', 'reference_no')}) AS best"))
+    matched = join_skewed(leading, best, [*keys, "found"], "left").selectExpr(
         "*", "nvl(-best.earliness, 1) AS reference_no", "size(found) AS found_size", "best.lcs", "best.gold_size"
     )
     return join_skewed(matched, references, [*keys, "reference_no"])

@@ -126,12 +126,9 @@ def cluster_members(clustered: DataFrame, keys: list[str]) -> DataFrame:
 
 def keyphrase_lists(clustered: DataFrame, keys: list[str]) -> DataFrame:
     """The number of ``clusters``, and as ``keyphrases`` their representatives that lie inside no better one."""
-    representatives = F.expr("filter(phrases, (phrase, index) -> is_representative[index])")
-    return clustered.select(
-        *keys,
-        F.size(representatives).alias("clusters"),
-        without_contained(representatives, lambda phrase: phrase.ngram).alias("keyphrases"),
-    )
+    representatives = "filter(phrases, (phrase, index) -> is_representative[index])"
+    keyphrases = without_contained(representatives, "ngram").alias("keyphrases")
+    return clustered.select(*keys, F.expr(f"size({representatives}) AS clusters"), keyphrases)
 
 
 def select_from_scores(scores: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:

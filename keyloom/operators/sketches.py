@@ -1,7 +1,9 @@
-"""Summaries whose size doesn't depend on the number of distinct items."""
+"""Summaries of word n-grams whose size doesn't depend on how many distinct ones there are."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions import arrow
+from keyloom.functions.text import words
 from keyloom.operators.groups import join_skewed
 from keyloom.session import ship_package
 from keyloom.workspace import materialize
@@ -16,55 +19,74 @@ from keyloom.workspace import materialize
 # A sketch of 2^14 registers has a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# How many items a task gathers before it folds them into its counters.
-BUFFERED_ITEMS = 1 << 19
 
+def distinct_ngrams(contexts: DataFrame, keys: list[str], max_length: int) -> DataFrame:
+    """Per group and ``ngram_len``: the exact number of ``windows`` and a HyperLogLog ``distinct_estimate``.
+
+    No n-gram is spelled out. Each word position is one row, with the hashes of the windows that start there.
+    """
+    lengths = range(1, max_length + 1)
+    hashed = contexts.select(*keys, F.transform(words("context"), lambda word: F.xxhash64(word)).alias("hashes"))
+    window_hashes = (
+        f"if(at + {n} <= size(hashes), xxhash64({', '.join(f'hashes[at + {i}]' for i in range(n))}), null) AS h{n}"
+        for n in lengths
+    )
+    starts = hashed.selectExpr("*", "posexplode_outer(hashes) AS (at, first)").selectExpr(*keys, *window_hashes)
+    summaries = ", ".join(
+        f"struct({n} AS ngram_len, count(h{n}) AS windows, hll_sketch_agg(h{n}, {_REGISTER_BITS}) AS sketch)"
+        for n in lengths
+    )
+    sketched = starts.groupBy(*keys).agg(F.expr(f"array({summaries}) AS by_length"))
+    estimate = "least(greatest(hll_sketch_estimate(sketch), 1), windows) AS distinct_estimate"
+    rows = sketched.selectExpr(*keys, "inline(by_length)").where("windows > 0")
+    return rows.selectExpr(*keys, "ngram_len", "windows", estimate)
 
-def distinct_estimates(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
-    """Per group, the exact ``total`` of rows and a HyperLogLog ``distinct_estimate`` of their items."""
-    hashed = rows.select(*keys, F.xxhash64(item).alias("digest")).groupBy(*keys)
-    sketched = hashed.agg(F.count("*").alias("total"), F.hll_sketch_agg("digest", _REGISTER_BITS).alias("sketch"))
-    estimate = "least(greatest(hll_sketch_estimate(sketch), 1), total) AS distinct_estimate"
-    return sketched.select(*keys, "total", F.expr(estimate))
 
+def _lowered(counts: np.ndarray, capacity: int) -> np.ndarray:
+    """All counts lowered alike, until at most ``capacity`` are positive."""
+    return counts - np.partition(counts, -capacity - 1)[-capacity - 1] if len(counts) > capacity else counts
 
-def _shrink(counts: pa.Table, group: str, capacity: int) -> pa.Table:
-    """Lower all counts of a group alike until at most ``capacity`` of its items are left."""
-    counts = counts.group_by([group, "item"], use_threads=False).aggregate([("count", "sum")])
-    groups, values = counts[group].to_numpy(), counts["count_sum"].to_numpy().copy()
-    is_item = pc.is_valid(counts["item"]).to_numpy()
-    for name in np.unique(groups):
-        members = np.flatnonzero((groups == name) & is_item)
-        if len(members) > capacity:
-            values[members] -= np.partition(values[members], -capacity - 1)[-capacity - 1]
-    return counts.select([group, "item"]).append_column("count", pa.array(values)).filter(values > 0)
 
+def _count_windows(contexts: pa.Array, max_length: int, capacity: int) -> Iterator[tuple[int, int, pa.Table]]:
+    """Per length, the number of windows and their counters. Only surviving n-grams are spelled out."""
+    found, sizes = arrow.split_words(contexts)
+    word, ends = found.indices.to_numpy(), np.repeat(np.cumsum(sizes), sizes)
+    starts, ids = np.arange(len(word)), np.zeros(len(word), np.int32)
+    for length in range(1, min(max_length, sizes.max(initial=0)) + 1):
+        fits = starts + length <= ends[starts]
+        starts = starts[fits]
+        ids, examples = arrow.number_pairs(ids[fits], word[starts + length - 1])
+        counts = _lowered(np.bincount(ids), capacity)
+        positions = starts[examples[counts > 0], None] + np.arange(length)
+        spelled = arrow.nest(found.dictionary.take(word[positions.ravel()]), np.full(len(positions), length))
+        yield length, len(starts), pa.table({"ngram": pc.binary_join(spelled, " "), "count": counts[counts > 0]})
 
-def frequent_items(rows: DataFrame, group: str, item: str, capacity: int) -> DataFrame:
-    """The heavy hitters of a few groups by Misra-Gries summaries: ``estimate``, and the group's ``total``.
 
-    An estimate falls short of the true count by less than total / capacity, and an item is reported if
-    its estimate reaches that much. So every item with twice that count is reported, and none with less
-    than once. Each task sends on at most ``capacity`` counters per group.
+def frequent_ngrams(contexts: DataFrame, max_length: int, capacity: int) -> DataFrame:
+    """The heavy hitters of each ``ngram_len`` by Misra-Gries summaries, with ``freq_estimate`` and ``windows``.
+
+    An estimate falls short of the true count by less than windows / capacity, and an n-gram is reported if
+    its estimate reaches that much. So every n-gram with twice that count is reported, and none with less
+    than once. Each task sends on at most ``capacity`` counters per length.
     """
-    rows = rows.select(group, F.col(item).alias("item"))
 
     def summarize(batches: arrow.Batches) -> arrow.Batches:
-        pending, size = [], 0
+        counters, windows = {}, {}
         for batch in batches:
-            table = pa.table({group: batch[group], "item": batch["item"], "count": np.ones(len(batch), np.int64)})
-            # A row without an item carries the exact number of a group's rows.
-            names, totals = batch[group].value_counts().flatten()
-            pending += [table, pa.table([names, pa.nulls(len(names), batch["item"].type), totals], schema=table.schema)]
-            size += len(batch)
-            if size >= BUFFERED_ITEMS:
-                pending, size = [_shrink(pa.concat_tables(pending), group, capacity)], 0
-        if pending:
-            yield from _shrink(pa.concat_tables(pending), group, capacity).to_batches()
-
-    ship_package(rows.sparkSession)
-    counters = rows.mapInArrow(summarize, arrow.schema_with(rows, [group], "item string, count bigint"))
-    merged = materialize(counters.groupBy(group, "item").agg(F.sum("count").alias("estimate")))
-    totals = merged.where("item IS NULL").select(group, F.expr("estimate AS total"))
-    reported = join_skewed(merged.where("item IS NOT NULL"), totals, [group]).where(f"estimate * {capacity} >= total")
-    return reported.select(group, F.col("item").alias(item), "estimate", "total")
+            for length, seen, fresh in _count_windows(batch["context"], max_length, capacity):
+                both = pa.concat_tables([counters.get(length, fresh.slice(0, 0)), fresh])
+                sums = both.group_by("ngram", use_threads=False).aggregate([("count", "sum")])
+                counts = _lowered(sums["count_sum"].to_numpy(), capacity)
+                counters[length] = pa.table({"ngram": sums["ngram"], "count": counts}).filter(counts > 0)
+                windows[length] = windows.get(length, 0) + seen
+        for length, own in counters.items():
+            # A row without an n-gram carries the exact number of windows.
+            rows = pa.concat_tables([own, pa.table([[None], [windows[length]]], schema=own.schema)])
+            yield from rows.append_column("ngram_len", [np.full(len(rows), length, np.int32)]).to_batches()
+
+    ship_package(contexts.sparkSession)
+    summaries = contexts.select("context").mapInArrow(summarize, "ngram string, count bigint, ngram_len int")
+    merged = materialize(summaries.groupBy("ngram_len", "ngram").agg(F.sum("count").alias("freq_estimate")))
+    totals = merged.where("ngram IS NULL").selectExpr("ngram_len", "freq_estimate AS windows")
+    estimates = join_skewed(merged.where("ngram IS NOT NULL"), totals, ["ngram_len"])
+    return estimates.where(f"freq_estimate * {capacity} >= windows")

@@ -17,7 +17,7 @@ MAX_AUTOMATON_PHRASES = 200_000
 SHARD_BYTES = 16 << 20
 
 # The longest ranked list whose entries are compared within a single row.
-MAX_LIST_ROWS = 1_000
+MAX_LIST_ROWS = 4_000
 
 _PIECE_LENGTH = 256
 
@@ -30,7 +30,7 @@ def find_phrases(texts: DataFrame, phrases: DataFrame, keys: list[str], kept: li
     """
     phrases = materialize(phrases.where("phrase != ''").select(*keys, "phrase").distinct())
     texts = texts.select(*keys, *kept, "text")
-    large = large_groups(phrases, keys, MAX_AUTOMATON_PHRASES)
+    large = large_groups(phrases, keys, f"count(*) > {MAX_AUTOMATON_PHRASES}")
     if large is None:
         return _search_with_automata(texts, phrases, keys, kept)
     ordinary, oversized = zip(split_groups(texts, large), split_groups(phrases, large))
@@ -86,10 +86,10 @@ def _join_on_substrings(texts: DataFrame, phrases: DataFrame, keys: list[str], k
 def drop_contained(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Each group's ``keyphrase`` rows that lie inside no better one, ranked by ``score`` as ``phrase_rank``."""
     rows = rows.select(*keys, "keyphrase", "score")
-    large = large_groups(rows, keys, MAX_LIST_ROWS)
+    large = large_groups(rows, keys, f"count(*) > {MAX_LIST_ROWS}")
     ordinary, oversized = (rows, None) if large is None else split_groups(rows, large)
     lists = ordinary.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(-score, keyphrase, score))) AS ranked"))
-    remaining = without_contained(F.col("ranked"), lambda entry: entry.keyphrase)
+    remaining = without_contained("ranked", "keyphrase")
     result = lists.select(*keys, F.posexplode(remaining).alias("index", "entry"))
     result = result.select(*keys, F.expr("index + 1 AS phrase_rank"), "entry.keyphrase", "entry.score")
     return result if oversized is None else result.unionByName(_drop_contained_by_search(oversized, keys))

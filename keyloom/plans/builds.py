@@ -21,7 +21,7 @@ from keyloom.plans.counting import CORPUS, publish_totals
 from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.tables import Layout, Output
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, materialize_as_table
 
 _OPENED, _CLOSED = ".opened", ".closed"
 
@@ -51,7 +51,7 @@ class Build:
         """Publish the frequency, contribution and score tables of a manifest, and return the scores."""
         if all(map(self.has, (layouts.FREQUENCIES, layouts.CONTRIBUTIONS, layouts.SCORES))):
             return self.tables[layouts.SCORES].read_batch(self.label)
-        totals = materialize(metrics.manifest_totals(manifest, CORPUS, model, settings))
+        totals = materialize_as_table(metrics.manifest_totals(manifest, CORPUS, model, settings))
         return in_parallel(
             self.tables.spark,
             lambda: self.stage(layouts.SCORES, lambda: scoring.score_ngrams(totals, CORPUS)),

@@ -16,7 +16,7 @@ from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model, read_table
 from keyloom.sources.tables import Output
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, materialize_as_table
 
 CORPUS = ["corpus_id"]
 
@@ -170,7 +170,7 @@ def score_phrases(spark: SparkSession, data_dir: str, output: str | None = None)
     marked = join_skewed(scores.where("score IS NOT NULL"), faulty, CORPUS, "left")
     marked = marked.withColumn("corpus_ok", F.isnull("reason")).drop("reason")
     failures = faulty.withColumn("state", F.lit("FAILED"))
-    contents = {layouts.SCORES: marked.where("corpus_ok"), layouts.FAILURES: failures}
+    contents = {layouts.SCORE_LINES: marked.where("corpus_ok"), layouts.FAILURES: failures}
     published, _ = Output(spark, output).publish(contents, replacing=scores)
     return published.withColumn("corpus_ok", F.lit(True)).unionByName(marked.where("NOT corpus_ok"))
 
@@ -191,5 +191,5 @@ def phrase_scores_document_scope(
         F.expr("sum(contribution) FILTER (WHERE counts) AS ngram_contrib"),
         F.expr("sum(occurrences) AS occurrences"),
     )
-    scores = scoring.score_ngrams(materialize(totals), CORPUS, word_freq="occurrences")
+    scores = scoring.score_ngrams(materialize_as_table(totals), CORPUS, word_freq="occurrences")
     return scores.selectExpr("corpus_id AS corpus", "ngram", "ngram_freq", "ngram_contrib", "score")

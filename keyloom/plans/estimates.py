@@ -12,15 +12,14 @@ from keyloom.plans.counting import archived_scores
 from keyloom.sources.inputs import read_table
 
 
-def _source_windows(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
+def _source_contexts(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
     texts = spread(read_table(spark, data_dir, "source_texts")).select(*keys, "text")
-    return ngrams.windows(ngrams.countable_contexts(texts, keys), keys, Settings.max_length)
+    return ngrams.countable_contexts(texts, keys)
 
 
 def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feed's number of distinct n-grams per length, to size a run and choose its maximum length."""
-    estimates = sketches.distinct_estimates(_source_windows(spark, data_dir, ["feed"]), ["feed", "ngram_len"], "ngram")
-    return estimates.withColumnRenamed("total", "windows")
+    return sketches.distinct_ngrams(_source_contexts(spark, data_dir, ["feed"]), ["feed"], Settings.max_length)
 
 
 def approx_frequent_ngrams(spark: SparkSession, data_dir: str, one_in: int = 2000) -> DataFrame:
@@ -28,8 +27,7 @@ def approx_frequent_ngrams(spark: SparkSession, data_dir: str, one_in: int = 200
 
     Estimates are off by less than half that share, and nothing below half of it is reported.
     """
-    frequent = sketches.frequent_items(_source_windows(spark, data_dir, []), "ngram_len", "ngram", 2 * one_in)
-    return frequent.withColumnsRenamed({"estimate": "freq_estimate", "total": "windows"})
+    return sketches.frequent_ngrams(_source_contexts(spark, data_dir, []), Settings.max_length, 2 * one_in)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

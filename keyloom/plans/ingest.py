@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.config import RowFilter, Settings
 from keyloom.functions import text
-from keyloom.functions.common import let
-from keyloom.functions.decoding import is_text_or_null, parse_json, utf8_text
+from keyloom.functions.decoding import IS_TEXT_OR_NULL, parse_json, utf8_text
 from keyloom.functions.keys import file_stem
 from keyloom.functions.tokens import detokenize, restore_brackets
 from keyloom.operators.groups import join_skewed, rank_within
@@ -26,6 +25,13 @@ TREEBANK_DATASET, ESCAPED_DATASET, TITLED_DATASET = "crowd", "indexed", "press"
 KEY_FILE_DATASET, TOPIC_DATASET = "keys", "topics"
 
 _TOPICS = "map<string, struct<documents: map<string, variant>, keyphrases: array<variant>>>"
+_TOPICS_AS_TEXTS = f"""if(
+    forall(map_values(json), topic -> topic IS NOT NULL AND forall(
+        nvl(map_values(topic.documents), array()) || nvl(topic.keyphrases, array()), {IS_TEXT_OR_NULL}
+    )),
+    cast(json AS {_TOPICS.replace("variant", "string")}),
+    null
+)"""
 
 
 def _ingest_tokens(tables: Output, rows: DataFrame, joined: Column) -> DataFrame:
@@ -66,7 +72,7 @@ def ingest_article_datasets(spark: SparkSession, data_dir: str, output: str | No
 def _decoded_files(spark: SparkSession, data_dir: str, folder: str, extension: str) -> DataFrame:
     """The files of one kind, with their stem as ``document_id`` and their ``content`` if it is UTF-8."""
     files = read_table(spark, data_dir, "dataset_files").where(F.col("file_path").startswith(f"{folder}/"))
-    columns = {"document_id": file_stem("file_path", folder, extension), "content": utf8_text(F.col("file_bytes"))}
+    columns = {"document_id": file_stem("file_path", folder, extension), "content": utf8_text("file_bytes")}
     return files.withColumns(columns).where("document_id IS NOT NULL")
 
 
@@ -103,23 +109,13 @@ def ingest_key_files(spark: SparkSession, data_dir: str, output: str | None = No
     return Output(spark, output).publish(contents)[0].drop("dataset")
 
 
-def _well_shaped(topics: Column) -> Column:
-    """The topics of a file as texts, or null if any of them holds something other than text."""
-
-    def is_sound(topic: Column) -> Column:
-        values = F.concat(*(F.coalesce(part, F.array()) for part in (F.map_values(topic.documents), topic.keyphrases)))
-        return topic.isNotNull() & F.forall(values, is_text_or_null)
-
-    return F.when(F.forall(F.map_values(topics), is_sound), topics.cast(_TOPICS.replace("variant", "string")))
-
-
 def ingest_topic_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten the files ``topics/NAME.json`` into single documents and one gold record per topic.
 
     Where files overlap, the one modified last wins.
     """
     files = _decoded_files(spark, data_dir, "topics", "json")
-    files = files.withColumn("content", let(parse_json("content", _TOPICS), _well_shaped))
+    files = files.withColumn("content", parse_json("content", _TOPICS, _TOPICS_AS_TEXTS))
     files = materialize(files.withColumn("file_bytes", F.expr("if(content IS NULL, file_bytes, null)")))
     topics = files.selectExpr("modified_at", "file_path", "posexplode(content) AS (place, topic_id, topic)")
     gold = topics.groupBy("topic_id").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.config import Settings, setting_columns, whole_match
 from keyloom.functions.keys import dataset_of
 from keyloom.functions.phrases import has_marks, is_balanced, is_wellformed
-from keyloom.models import Model
+from keyloom.models import Model, WordListModel
 from keyloom.operators import encoding, ngrams
 from keyloom.operators.candidates import candidates
 from keyloom.operators.groups import spread
@@ -28,7 +28,7 @@ def stored_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_wellformed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which stored keyphrases have balanced brackets and properly paired quotes."""
-    checks = {"is_balanced": ~has_marks("phrase") | is_balanced("phrase"), "is_wellformed": is_wellformed("phrase")}
+    checks = {"is_balanced": is_balanced("phrase"), "is_wellformed": is_wellformed("phrase")}
     return stored_phrases(spark, data_dir).withColumns(checks)
 
 
@@ -56,7 +56,7 @@ def document_centroids(spark: SparkSession, data_dir: str, model: Model | None =
 def masked_mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool each token list into the mean vector of its listed tokens."""
     sequences = spread(read_table(spark, data_dir, "token_rows").where("tokens IS NOT NULL"))
-    return encoding.mean_pool(sequences, ["dataset", "document_id"], read_table(spark, data_dir, "word_model"))
+    return WordListModel(read_table(spark, data_dir, "word_model")).mean_pool(sequences, ["dataset", "document_id"])
 
 
 def find_candidates(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from keyloom.learning import reranker, tagger, word_vectors
 from keyloom.learning.folds import FOLDS, fold_of
 from keyloom.models import Model
 from keyloom.models.word_list import DEFAULT_DIMENSIONS
-from keyloom.operators.groups import join_skewed
+from keyloom.operators.groups import join_skewed, spread
 from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model, read_table
@@ -23,7 +23,8 @@ from keyloom.workspace import materialize
 
 def learn_pos_tagger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn to tag words by their spelling, save that model, and return its cross-validated predictions."""
-    words = read_table(spark, data_dir, "word_model").select("word", fold_of("word").alias("fold"), "pos_tag")
+    words = spread(read_table(spark, data_dir, "word_model"))
+    words = materialize(words.select("word", fold_of("word").alias("fold"), "pos_tag"))
     Output(spark, output)[layouts.TAGGER_ENDINGS].replace_all(tagger.train(words))
     others = words.withColumnRenamed("fold", "own_fold").withColumn("fold", each_of(range(FOLDS)))
     return tagger.predict(words, tagger.train(others.where("fold != own_fold"), ["fold"]), ["fold"])

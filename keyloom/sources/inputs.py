@@ -37,7 +37,7 @@ MAX_BATCH_BYTES = 256 << 30
 
 
 def _decoded_objects(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    content = utf8_text(F.col("file_bytes")).alias(column)
+    content = utf8_text("file_bytes").alias(column)
     return files.read_whole_files(spark, folder).select(F.expr("file_path AS object_key"), content, "modified_at")
 
 

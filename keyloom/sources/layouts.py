@@ -25,7 +25,8 @@ PARTIAL_CONTRIBUTIONS = Layout(
 )
 FREQUENCIES = Layout("frequencies", f"{_NGRAM}, ngram_freq bigint", key=_CORPUS, partition_by=_LENGTH)
 CONTRIBUTIONS = Layout("contributions", f"{_NGRAM}, ngram_contrib double", key=_CORPUS, partition_by=_LENGTH)
-SCORES = Layout("scores", f"{_NGRAM}, ngram_freq bigint, score double", "json", key=_CORPUS, partition_by=_LENGTH)
+SCORES = Layout("scores", f"{_NGRAM}, ngram_freq bigint, score double", key=_CORPUS, partition_by=_LENGTH)
+SCORE_LINES = Layout("score_lines", SCORES.schema, "json", key=_CORPUS, partition_by=_LENGTH)
 MOST_FREQUENT = Layout(
     "most_frequent",
     "corpus_id string, ngram_len int, freq_rank int, ngram string, ngram_freq bigint",

@@ -25,8 +25,9 @@ def stream_word_frequencies(
     """Keep running word frequencies per feed. They live in stream state; each batch upserts those it changed."""
     tables = Output(spark, output)
     frequencies = tables[layouts.WORD_FREQUENCIES]
-    counts = ngrams.word_counts(read_stream(spark, data_dir, "source_texts", max_files), ["feed"])
-    drain(counts, tables, "words", frequencies.write)
+    # A batch is often just a few files, which would leave most cores without text to split.
+    rows = read_stream(spark, data_dir, "source_texts", max_files).repartition(spark.sparkContext.defaultParallelism)
+    drain(ngrams.word_counts(rows, ["feed"]), tables, "words", frequencies.write)
     return frequencies.read()
 
 

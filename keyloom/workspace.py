@@ -44,3 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, for a result that is used twice or iterated on."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize`` for a result that is much larger than its input.
+
+    A checkpoint inherits the size that Spark estimated from the input, and could be broadcast on that
+    ground. A Parquet table is planned by its true size, and is read column by column.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
