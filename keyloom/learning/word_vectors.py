@@ -99,14 +99,14 @@ def train(texts: DataFrame, dimensions: int, window: int, min_count: int) -> Dat
     totals = rows.selectExpr("inline(cells)").groupBy("column").agg(F.sum("count").alias("count")).toArrow()
     expected = np.bincount(totals["column"].to_numpy(), totals["count"].to_numpy(), COLUMNS) ** _SMOOTHING
     expected /= max(expected.sum(), 1)
+    occurrences = rows.selectExpr("sum(freq)").first()[0]
 
     basis = np.random.default_rng(0).standard_normal((COLUMNS, 1 + dimensions + _SPARE_DIMENSIONS))
-    for _ in range(ITERATIONS):
+    for _ in range(ITERATIONS if occurrences else 0):
         basis = np.linalg.svd(_multiply(rows, expected, basis), full_matrices=False)[0]
     # The strongest direction is what all words have in common. Signs are fixed so that reruns agree.
     basis = basis[:, 1 : 1 + dimensions]
     basis = basis * np.sign(basis[np.abs(basis).argmax(0), np.arange(dimensions)])
-    occurrences = rows.selectExpr("sum(freq)").first()[0]
 
     def embed(batch: pa.RecordBatch) -> arrow.Batches:
         for part, row, column, value in _associations(batch, expected):

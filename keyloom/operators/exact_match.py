@@ -87,7 +87,7 @@ def _split_entry_by_entry(keyphrases: DataFrame, references: DataFrame, keys: li
 
     def advance(visits: DataFrame, options: DataFrame, moving: str, staying: str) -> DataFrame:
         later = join_skewed(options, visits.withColumnRenamed(moving, "_past"), by_phrase).where(f"{moving} > _past")
-        return later.groupBy(*by_phrase, staying).agg(F.min(moving).alias(moving))
+        return later.groupBy(*by_phrase, staying, "_past").agg(F.min(moving).alias(moving)).drop("_past")
 
     first_holders = holders.groupBy(*by_phrase).agg(F.min("phrase_rank").alias("phrase_rank"))
     first_turns = turns.groupBy(*by_phrase).agg(F.min("reference_no").alias("reference_no"))

@@ -97,7 +97,8 @@ def _rank_by_ranges(
         F.sum("count").over(group).alias(size),
     )
     place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    numbered = ranges.join(offsets, [*keys, "_range"]).withColumn(name, F.col("_before") + place)
+    # A merge join leaves the rows partitioned by range, which is what the window needs.
+    numbered = ranges.join(offsets.hint("merge"), [*keys, "_range"]).withColumn(name, F.col("_before") + place)
     return numbered.drop("_range", "_before")
 
 

@@ -20,8 +20,9 @@ from keyloom.workspace import materialize
 # Shorter tokens are compared as they are.
 MIN_STEMMED_LENGTH = 4
 
-# A tag is large if its score matrix would keep a single task busy for more than about a second.
-_TOO_MANY_PAIRS = "least(count(found), count(gold)) * count(gold) > 500000"
+# The most pairs that one tag may ask a single task to score: about a second's worth.
+MAX_PAIRS = 500_000
+_TOO_MANY_PAIRS = f"least(count(found), count(gold)) * count(gold) > {MAX_PAIRS}"
 
 # In a large tag, phrases of up to this many tokens meet on their subsequences.
 MAX_INDEXED_TOKENS = 10

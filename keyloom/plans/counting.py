@@ -18,6 +18,18 @@ from keyloom.sources.inputs import read_model, read_table
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize, materialize_as_table
 
+__all__ = [
+    "check_ngram_integrity",
+    "compute_ngram_metrics",
+    "map_ngram_partials",
+    "merge_ngram_partials",
+    "most_frequent_ngrams",
+    "ngram_length_profile",
+    "phrase_scores_document_scope",
+    "reduce_ngram_partials",
+    "score_phrases",
+]
+
 CORPUS = ["corpus_id"]
 
 # The default line between stored data and increment: 2025-04-01 00:00 UTC, in epoch seconds.

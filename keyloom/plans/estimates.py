@@ -11,6 +11,8 @@ from keyloom.operators.groups import spread
 from keyloom.plans.counting import archived_scores
 from keyloom.sources.inputs import read_table
 
+__all__ = ["approx_distinct_ngrams", "approx_frequent_ngrams", "approx_score_quantiles"]
+
 
 def _source_contexts(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
     texts = spread(read_table(spark, data_dir, "source_texts")).select(*keys, "text")

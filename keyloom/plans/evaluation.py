@@ -27,6 +27,22 @@ from keyloom.sources.labels import gold_phrases, unusable_gold, usable_keyphrase
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize
 
+__all__ = [
+    "audit_dataset_store",
+    "best_reference_matches",
+    "candidate_gold_coverage",
+    "corpus_hit_counts",
+    "evaluate_at_cutoffs",
+    "evaluate_exact_match",
+    "evaluate_registered_corpora",
+    "evaluate_rouge_l",
+    "lookup_gold_frequencies",
+    "missed_gold_phrases",
+    "normalize_retrieved_phrases",
+    "read_references",
+    "rouge_l_pairs",
+]
+
 TAG = ["tag"]
 
 

@@ -24,6 +24,8 @@ from keyloom.sources.labels import gold_phrases
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize
 
+__all__ = ["experiment_exact_match", "experiment_rouge_l", "tune_distance_threshold"]
+
 
 def experiment_rouge_l(
     spark: SparkSession, data_dir: str, output: str | None = None, config: str | None = None, model: Model | None = None

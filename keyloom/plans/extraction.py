@@ -27,6 +27,17 @@ from keyloom.sources.inputs import read_model, read_table
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize
 
+__all__ = [
+    "keyphrases_by_folder",
+    "keyphrases_by_locale",
+    "keyphrases_by_month",
+    "keyphrases_from_objects",
+    "keyphrases_from_table",
+    "keyphrases_per_document",
+    "keyphrases_with_pretrained_models",
+    "run_corpus_requests",
+]
+
 # Topics are followed from January to June 2025, unless the config names another range.
 DEFAULT_TREND_CONFIG = JobConfig(rows=RowFilter(start=1735689600, end=1751328000))
 

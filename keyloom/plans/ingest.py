@@ -18,6 +18,15 @@ from keyloom.sources.inputs import read_table
 from keyloom.sources.tables import Layout, Output
 from keyloom.workspace import materialize
 
+__all__ = [
+    "ingest_article_datasets",
+    "ingest_detokenized_dataset",
+    "ingest_document_files",
+    "ingest_key_files",
+    "ingest_token_datasets",
+    "ingest_topic_files",
+]
+
 # Datasets with conventions of their own: Treebank tokens, escaped brackets, and separate title and abstract.
 TREEBANK_DATASET, ESCAPED_DATASET, TITLED_DATASET = "crowd", "indexed", "press"
 

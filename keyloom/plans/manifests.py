@@ -17,6 +17,8 @@ from keyloom.sources.inputs import read_table
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize
 
+__all__ = ["manifest_from_objects", "manifest_from_table", "plan_experiment_corpora", "request_manifests"]
+
 # Jobs over the source table cover February to June 2025, unless their config names another range.
 DEFAULT_TABLE_CONFIG = JobConfig(rows=RowFilter(start=1738368000, end=1751328000000))
 

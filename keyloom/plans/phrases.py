@@ -15,6 +15,18 @@ from keyloom.operators.groups import spread
 from keyloom.operators.manifests import corpus_documents
 from keyloom.sources.inputs import read_model, read_table
 
+__all__ = [
+    "candidate_contributions",
+    "candidate_funnel",
+    "check_wellformed_phrases",
+    "document_centroids",
+    "embed_phrases",
+    "find_candidates",
+    "find_candidates_custom_pattern",
+    "masked_mean_pool",
+    "tag_phrases",
+]
+
 # Noun phrases that may start with a determiner and may hold a conjunction or a preposition.
 WIDE_NOUN_PHRASE_PATTERN = (
     "(DET)?((PROPN|NOUN)+|(PROPN|NOUN)*(ADJ|VERB)+(PROPN|NOUN)+|(PROPN|NOUN|ADJ|VERB)+(CCONJ|ADP(DET)?)(PROPN|NOUN)+)"

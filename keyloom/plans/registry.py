@@ -14,6 +14,14 @@ from keyloom.sources.inputs import read_table
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize
 
+__all__ = [
+    "delete_corpora",
+    "ready_corpora_scan",
+    "register_corpus_requests",
+    "registry_current_state",
+    "retry_failed_corpora",
+]
+
 
 def file_requests(tables: Output, raw: DataFrame, parsed: DataFrame) -> None:
     """Quarantine the rejected requests with their bodies, and store the configs of the others."""

@@ -15,6 +15,8 @@ from keyloom.sources.labels import usable_keyphrases
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize
 
+__all__ = ["compare_keyphrase_runs", "drop_contained_phrases", "read_keyphrases", "upsert_latest_keyphrases"]
+
 _RUN = ["tag", "file_name"]
 
 

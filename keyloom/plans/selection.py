@@ -19,6 +19,17 @@ from keyloom.sources.inputs import read_model
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize
 
+__all__ = [
+    "cluster_pagerank",
+    "cluster_phrases",
+    "cluster_phrases_by_metric",
+    "corpus_phrase_pagerank",
+    "keyphrase_parameter_sweep",
+    "pairwise_phrase_distances",
+    "select_keyphrases",
+    "top_scored_phrases",
+]
+
 # Thresholds that cluster 32-dimensional unit vectors about as tightly as cosine distance 0.30.
 DEFAULT_METRIC_THRESHOLDS = {"euclidean": 0.75, "manhattan": 3.5}
 

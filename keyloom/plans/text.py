@@ -12,6 +12,8 @@ from keyloom.operators.groups import spread
 from keyloom.operators.manifests import corpus_documents
 from keyloom.sources.inputs import read_table
 
+__all__ = ["ngram_window_counts", "pack_segments", "split_contexts", "unigram_frequencies"]
+
 
 def split_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every text object into contexts, the sentence-like units that no phrase may cross."""

@@ -20,6 +20,8 @@ from keyloom.sources.labels import gold_phrases, usable_keyphrases
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize
 
+__all__ = ["learn_keyphrase_reranker", "learn_pos_tagger", "learn_word_model", "learn_word_vectors"]
+
 
 def learn_pos_tagger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn to tag words by their spelling, save that model, and return its cross-validated predictions."""

@@ -127,7 +127,19 @@ RERANKER_REPORTS = Layout(
     "json",
 )
 
+# What identifies the rows of an input that a rerun sets aside again, so that they aren't doubled.
+_QUARANTINE_KEYS = {
+    "text_objects": "object_key",
+    "gold_objects": "object_key",
+    "dataset_files": "file_path",
+    "token_rows": "dataset",
+    "corpus_requests": "corpus_id",
+    "freq_partials": "corpus_id",
+    "contrib_partials": "corpus_id",
+}
+
 
 def quarantine(source: str, schema: str | None = None) -> Layout:
     """Where the rows of an input table go that cannot be used, each with the ``reason``."""
-    return Layout(f"quarantine/{source}", f"{schema or SCHEMAS[source]}, reason string", "json")
+    columns = f"{schema or SCHEMAS[source]}, reason string"
+    return Layout(f"quarantine/{source}", columns, "json", key=(_QUARANTINE_KEYS[source],))

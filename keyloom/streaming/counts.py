@@ -18,6 +18,8 @@ from keyloom.sources.inputs import read_model, read_stream
 from keyloom.sources.tables import Output
 from keyloom.streaming.runner import drain
 
+__all__ = ["stream_daily_candidates", "stream_feed_ngram_metrics", "stream_top_phrases", "stream_word_frequencies"]
+
 
 def stream_word_frequencies(
     spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None

@@ -15,6 +15,8 @@ from keyloom.sources.inputs import read_model, read_stream
 from keyloom.sources.tables import Output, Table
 from keyloom.streaming.runner import drain
 
+__all__ = ["backfill_objects", "stream_document_keyphrases", "stream_upsert_documents"]
+
 
 def _unseen(objects: DataFrame, table: Table) -> DataFrame:
     """The objects that aren't in the table yet, even if they come in another file than the first time."""

@@ -13,6 +13,8 @@ from keyloom.sources.tables import Output
 from keyloom.streaming.runner import drain
 from keyloom.workspace import materialize
 
+__all__ = ["stream_registry_state"]
+
 
 def stream_registry_state(
     spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
