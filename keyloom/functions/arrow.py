@@ -71,6 +71,11 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.filter(present).dictionary_encode(), np.bincount(owners[present], minlength=len(texts))
 
 
+def join_words(vocabulary: pa.Array, word_ids: np.ndarray) -> pa.Array:
+    """The phrase of each row of word ids."""
+    return pc.binary_join_element_wise(*(vocabulary.take(column) for column in word_ids.T), " ")
+
+
 def number_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give equal pairs of 32-bit numbers one id. Returns each pair's id, and for each id where it occurs."""
     encoded = pa.array(first.astype(np.int64) << 32 | second).dictionary_encode()

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
-# An SQL lambda function that accepts the variants which are a JSON string or null.
-IS_TEXT_OR_NULL = "value -> nvl(schema_of_variant(value), 'VOID') IN ('STRING', 'VOID')"
-
 
 def utf8_text(column: str) -> Column:
     """Bytes as text, or null if they aren't valid UTF-8."""
@@ -28,4 +25,5 @@ def parse_json(column: str, schema: str, result: str = "json") -> Column:
     envelope = f"""concat('{{"parts":[', {column}, '],"complete":true}}')"""
     parsed = f"from_json({envelope}, 'parts array<{schema}>, complete boolean, broken string', {_STRICT})"
     is_whole = "it.complete AND it.broken IS NULL AND size(it.parts) = 1"
-    return F.expr(f"transform(array({parsed}), it -> if({is_whole}, transform(it.parts, json -> {result})[0], null))[0]")
+    checked = f"if({is_whole}, transform(it.parts, json -> {result})[0], null)"
+    return F.expr(f"transform(array({parsed}), it -> {checked})[0]")

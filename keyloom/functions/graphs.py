@@ -61,7 +61,8 @@ def pagerank(vectors: np.ndarray, scores: np.ndarray, tolerance: float, max_step
     group stops after the first step whose summed change is below ``tolerance`` per member.
     """
     size = scores.shape[1]
-    weights = np.maximum(similarities(vectors), 0)
+    weights = similarities(vectors)
+    np.maximum(weights, 0, out=weights)
     weights[:, np.arange(size), np.arange(size)] = 0
     outgoing = weights.sum(2)
     isolated = outgoing == 0

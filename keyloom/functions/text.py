@@ -67,8 +67,9 @@ def segments(column: str, limit: int = SEGMENT_WORDS) -> Column:
     A context is never cut, so a longer one is a segment alone. The fold moves only numbers: it keeps the
     spans of contexts found so far, with the open one in front.
     """
+    single = f"struct(index + 1 AS start, 1 AS size, regexp_count(part, r'{_NO_SPACE}+') AS words)"
     spans = f"""aggregate(
-        transform(parts, (part, at) -> struct(at + 1 AS start, 1 AS size, regexp_count(part, r'{_NO_SPACE}+') AS words)),
+        transform(parts, (part, index) -> {single}),
         cast(array() AS array<struct<start: int, size: int, words: int>>),
         (spans, next) -> if(
             get(spans, 0).words + next.words <= {limit},

@@ -13,10 +13,15 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
 
 
+def divisors(matrix: np.ndarray) -> np.ndarray:
+    """The length of each row, and 1 for a zero row."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    return np.where(lengths > 0, lengths, 1)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Every row scaled to length 1; zero rows stay zero."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+    return matrix / divisors(matrix)[:, None]
 
 
 def sum_rows(matrix: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -36,11 +41,12 @@ def similarities(vectors: np.ndarray) -> np.ndarray:
 def distances(vectors: np.ndarray, metric: str) -> np.ndarray:
     """The distances between the unit vectors within each group."""
     if metric == "cosine":
-        return 1.0 - similarities(vectors)
+        cosines = similarities(vectors)
+        return np.subtract(1.0, cosines, out=cosines)
     squared = metric in ("euclidean", "l2")
     term = np.square if squared else np.abs
     total = np.zeros(vectors.shape[:-1] + vectors.shape[-2:-1])
     gap = np.empty_like(total)
     for axis in np.ascontiguousarray(np.moveaxis(vectors, -1, 0)):
         total += term(np.subtract(axis[..., :, None], axis[..., None, :], out=gap), out=gap)
-    return np.sqrt(total) if squared else total
+    return np.sqrt(total, out=total) if squared else total

@@ -14,7 +14,7 @@ from keyloom.config import Settings, setting_columns
 from keyloom.functions import arrow
 from keyloom.functions.phrases import is_wellformed
 from keyloom.functions.text import countable_text, lines
-from keyloom.functions.vectors import dot
+from keyloom.functions.vectors import divisors, dot
 from keyloom.models import Model, WordListModel
 from keyloom.models.word_list import Lexicon
 from keyloom.operators import encoding, ngrams
@@ -24,6 +24,7 @@ from keyloom.workspace import materialize_as_table
 # The model works on about this much text at a time, whatever the size of Spark's Arrow batches.
 _SLICE_BYTES = 512 << 10
 
+_COLUMNS = {"ngram_len": "int", "ngram": "string", "occurrences": "bigint", "matches_pattern": "boolean"}
 _MEASURES = {"tags": "string", "contribution": "double", "log_word_freq": "double"}
 
 
@@ -60,91 +61,96 @@ def _compose_from_words(
     documents: DataFrame, keys: list[str], model: Model, settings: Settings | None, measures: Sequence[str]
 ) -> DataFrame:
     """The plan for a word list: tags and vectors add up word by word, so documents need no shuffle."""
-    rows = documents.select(
-        *keys, lines(countable_text("text")).alias("contexts"), *setting_columns(settings, "max_length", "pos_pattern"),
-        (encoding.segment_texts() if "contribution" in measures else F.expr("array('') AS segments")),
-    )
-    columns = {"ngram_len": "int", "ngram": "string", "occurrences": "bigint", "matches_pattern": "boolean"}
-    columns.update({name: _MEASURES[name] for name in measures})
+    texts = [lines(countable_text("text")).alias("contexts")]
+    if "contribution" in measures:
+        texts.append(encoding.segment_texts())
+    rows = documents.select(*texts, *keys, *setting_columns(settings, "max_length", "pos_pattern"))
+    columns = {**_COLUMNS, **{name: _MEASURES[name] for name in measures}}
 
     def step(batch: pa.RecordBatch, lexicon: Lexicon) -> arrow.Batches:
-        rules = batch.select(["max_length", "pos_pattern"]).to_pandas()
-        for (max_length, pos_pattern), members in rules.groupby(list(rules)).indices.items():
-            alike = batch.take(members)
-            texts, owners = arrow.unnest(alike["contexts"])
-            sizes = np.bincount(owners, pc.binary_length(texts).to_numpy(), len(alike))
-            for part in arrow.split_by_weight(alike, sizes, _SLICE_BYTES):
-                means = encoding.mean_segment_vectors(part["segments"], lexicon) if "contribution" in measures else None
-                for document, found in _grow_phrases(lexicon, part["contexts"], means, max_length, pos_pattern):
-                    yield arrow.batch_with(part, keys, document, **{name: found[name] for name in columns})
+        for part, max_length, pos_pattern in _slices_by_rule(batch):
+            words = _TaggedWords(lexicon, part["contexts"])
+            centroids = encoding.mean_segment_vectors(part["segments"], lexicon) if "contribution" in measures else None
+            for windows in words.windows(max_length, pos_pattern):
+                owners, found = words.distinct_phrases(*windows, centroids)
+                yield arrow.batch_with(part, keys, owners, **{name: found[name] for name in columns})
 
     schema = arrow.schema_with(rows, keys, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    return model.map_batches(rows, F.concat_ws(" ", "contexts", "segments"), step, schema)
-
-
-def _grow_phrases(
-    lexicon: Lexicon, contexts: pa.ListArray, centroids: np.ndarray | None, max_length: int, pos_pattern: str
-) -> Iterator[tuple[np.ndarray, dict]]:
-    """For each length, the documents' distinct words or matching n-grams: their documents and columns.
-
-    All windows grow by one word at a time, and a window is given up as soon as no continuation of its
-    tags can match.
-    """
-    texts, document_of_context = arrow.unnest(contexts)
-    found, sizes = arrow.split_words(texts)
-    word, document = found.indices.to_numpy(), np.repeat(document_of_context, sizes)
-    word_tags, word_vectors = lexicon.describe(found.dictionary)
-    tag = word_tags.dictionary_encode().indices.to_numpy()[word]
-    is_last = np.repeat(np.cumsum(sizes), sizes) == np.arange(len(word)) + 1
-
-    # One entry per open window: its last word's position, and ids of its tag string and its phrase.
-    end, tag_ids, phrase_ids = np.arange(len(word)), np.zeros(len(word), np.int32), document
-    # One entry per tag string, and one per phrase; at first these are the documents' empty phrases.
-    tag_strings = pa.array([""])
-    sums, log_word_freq = np.zeros((len(contexts), word_vectors.shape[1])), np.zeros(len(contexts))
-    for length in range(1, max_length + 1):
-        if not len(end):
-            return
-        shorter, (tag_ids, examples) = tag_ids, arrow.number_pairs(tag_ids, tag[end])
-        tag_strings = pc.binary_join_element_wise(
-            tag_strings.take(shorter[examples]), word_tags.take(word[end[examples]]), ""
-        )
-        matches, viable = np.array([encoding.match_tags(pos_pattern, tags) for tags in tag_strings.to_pylist()]).T
-        keep = viable[tag_ids] | (length == 1)
-        end, tag_ids, shorter = end[keep], tag_ids[keep], phrase_ids[keep]
-
-        phrase_ids, examples = arrow.number_pairs(shorter, word[end])
-        parent, last, tags = shorter[examples], end[examples], tag_ids[examples]
-        occurrences = np.bincount(phrase_ids)
-        if length == 1:
-            ngram, log_count = found.dictionary.take(word[last]), np.log(occurrences)[phrase_ids]
-        else:
-            ngram = pc.binary_join_element_wise(ngram.take(parent), found.dictionary.take(word[last]), " ")
-        log_word_freq = log_word_freq[parent] + log_count[last]
-
-        wanted = np.flatnonzero(matches[tags] | (length == 1))
-        owners = document[last[wanted]]
+    return model.map_batches(rows, F.concat_ws(" ", *rows.columns[: len(texts)]), step, schema)
+
+
+def _slices_by_rule(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int, str]]:
+    """Slices of bounded size whose documents share a maximum length and a pattern."""
+    rules = batch.select(["max_length", "pos_pattern"]).to_pandas()
+    for rule, members in rules.groupby(list(rules)).indices.items():
+        alike = batch.take(members)
+        texts, owners = arrow.unnest(alike["contexts"])
+        sizes = np.bincount(owners, pc.binary_length(texts).to_numpy(), len(alike))
+        for part in arrow.split_by_weight(alike, sizes, _SLICE_BYTES):
+            yield part, *rule
+
+
+class _TaggedWords:
+    """The words of some documents, as arrays with one entry per word position."""
+
+    def __init__(self, lexicon: Lexicon, contexts: pa.ListArray):
+        texts, document_of_context = arrow.unnest(contexts)
+        self._words, sizes = arrow.split_words(texts)
+        self._word_ids = self._words.indices.to_numpy()
+        self._documents = np.repeat(document_of_context, sizes)
+        self._context_ends = np.repeat(np.cumsum(sizes), sizes)
+        tags, self._vector_of_word = lexicon.describe(self._words.dictionary)
+        self._tags = tags.dictionary_encode().take(self._word_ids)
+        self._ids_in_document = arrow.number_pairs(self._documents, self._word_ids)
+        self._log_counts = np.log(np.bincount(self._ids_in_document[0]))[self._ids_in_document[0]]
+
+    def windows(self, max_length: int, pos_pattern: str) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+        """Per length: the word positions of the windows to report, their tags, and whether these match.
+
+        All single words are reported, longer windows only if they match. Windows grow by one word at a
+        time, and one is given up as soon as no continuation of its tags can match.
+        """
+        tag_of_word = self._tags.indices.to_numpy()
+        starts, tag_ids, strings = np.arange(len(tag_of_word)), np.zeros_like(tag_of_word), pa.array([""])
+        for length in range(1, max_length + 1):
+            if not len(starts):
+                return
+            shorter, added = tag_ids, tag_of_word[starts + length - 1]
+            tag_ids, examples = arrow.number_pairs(shorter, added)
+            parts = strings.take(shorter[examples]), self._tags.dictionary.take(added[examples])
+            strings = pc.binary_join_element_wise(*parts, "")
+            verdicts = np.array([encoding.match_tags(pos_pattern, tags) for tags in arrow.to_strings(strings)])
+            matches, viable = verdicts[:, 0][tag_ids], verdicts[:, 1][tag_ids]
+
+            reported = matches | (length == 1)
+            tags = pa.DictionaryArray.from_arrays(tag_ids[reported], strings)
+            yield starts[reported, None] + np.arange(length), tags, matches[reported]
+            grows = viable & (starts + length < self._context_ends[starts])
+            starts, tag_ids = starts[grows], tag_ids[grows]
+
+    def distinct_phrases(
+        self, positions: np.ndarray, tags: pa.Array, matches: np.ndarray, centroids: np.ndarray | None
+    ) -> tuple[np.ndarray, dict]:
+        """Windows of one length, counted within their documents: each phrase's document, and its columns."""
+        length = positions.shape[1]
+        ids, examples = self._ids_in_document
+        ids = ids[positions[:, 0]]
+        for following in positions.T[1:]:
+            ids, examples = arrow.number_pairs(ids, self._word_ids[following])
+        positions = positions[examples]
+        owners, word_ids = self._documents[positions[:, 0]], self._word_ids[positions]
         columns = {
-            "ngram_len": np.full(len(wanted), length, np.int32),
-            "ngram": ngram.take(wanted),
-            "occurrences": occurrences[wanted],
-            "matches_pattern": matches[tags[wanted]],
-            "tags": tag_strings.take(tags[wanted]),
-            "log_word_freq": log_word_freq[wanted],
+            "ngram_len": np.full(len(positions), length, np.int32),
+            "ngram": arrow.join_words(self._words.dictionary, word_ids),
+            "occurrences": np.bincount(ids),
+            "matches_pattern": matches[examples],
+            "tags": tags.take(examples).dictionary_decode(),
+            "log_word_freq": self._log_counts[positions].sum(1),
         }
         if centroids is not None:
-            sums = sums.take(parent, axis=0)
-            sums += word_vectors.take(word[last], axis=0)
-            columns["contribution"] = _cosines(sums, centroids.take(document[last], axis=0))[wanted]
-        yield owners, columns
-
-        keep = viable[tag_ids] & ~is_last[end]
-        end, tag_ids, phrase_ids = end[keep] + 1, tag_ids[keep], phrase_ids[keep]
-
-
-def _cosines(sums: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(np.einsum("ij,ij->i", sums, sums))
-    return np.einsum("ij,ij->i", sums, centroids) / np.where(lengths > 0, lengths, 1)
+            sums = self._vector_of_word.take(word_ids.T, axis=0).sum(0, dtype=np.float64)
+            columns["contribution"] = np.einsum("ij,ij->i", sums, centroids.take(owners, axis=0)) / divisors(sums)
+        return owners, columns
 
 
 def _ask_once_per_phrase(
@@ -157,7 +163,8 @@ def _ask_once_per_phrase(
     longest = settings.max_length if settings else documents.selectExpr("nvl(max(max_length), 1)").first()[0]
     windows = ngrams.windows(ngrams.countable_contexts(documents, keys + rules), keys + rules, longest)
     windows = windows.where("ngram_len <= max_length").where(F.expr("ngram_len = 1") | is_wellformed("ngram"))
-    counts = materialize_as_table(windows.groupBy(*keys, *rules, "ngram_len", "ngram").agg(F.count("*").alias("occurrences")))
+    counts = windows.groupBy(*keys, *rules, "ngram_len", "ngram").agg(F.count("*").alias("occurrences"))
+    counts = materialize_as_table(counts)
 
     answers = encoding.with_tags(counts.select(*question, "ngram_len").distinct(), "ngram", model)
     answers = answers.where("matches_pattern OR ngram_len = 1").drop("ngram_len")

@@ -17,8 +17,9 @@ from keyloom.functions.text import segments
 from keyloom.functions.vectors import sum_rows
 from keyloom.models import LoadedModel, Model
 
-# Look-arounds, word boundaries and atomic matching can reject a tag string but accept a longer one.
-_DEPENDS_ON_WHAT_FOLLOWS = re.compile(r"\(\?[^:]|\\|[*+?}]\+")
+# Partial matching is trusted only with plain patterns: letters, groups, alternatives, anchors and simple repeats.
+# A look-around, for one, can reject a tag string and yet accept a longer one.
+_PLAIN_PATTERN = re.compile(r"(?:[A-Za-z.|^$)]|\((?:\?:|(?![?*]))|(?:[?*+]|\{\d+,?\d*\})(?!\+))*")
 
 
 @lru_cache(maxsize=1 << 18)
@@ -32,7 +33,7 @@ def match_tags(pos_pattern: str, tags: str) -> tuple[bool, bool]:
         return False, False
     if re.match(pattern, tags):
         return True, True
-    return False, bool(_DEPENDS_ON_WHAT_FOLLOWS.search(pattern) or regex.match(pattern, tags, partial=True))
+    return False, not _PLAIN_PATTERN.fullmatch(pattern) or bool(regex.match(pattern, tags, partial=True))
 
 
 def with_tags(rows: DataFrame, column: str, model: Model) -> DataFrame:

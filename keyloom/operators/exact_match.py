@@ -64,8 +64,9 @@ def split_entries(keyphrases: DataFrame, references: DataFrame, keys: list[str])
     paired = pair_up(keyphrases, references, keys, f"count(found) * count(gold) > {MAX_SEARCHES}")
     split = _split_column(F.expr("transform(keyphrases, phrase -> lower(phrase))"), F.col("references"))
     rows = paired.lists.select(*keys, split.entries.alias("entries"), "references")
-    rows = rows.select("*", F.posexplode(F.concat("entries", "references")).alias("index", "phrase"))
-    rows = rows.select(*keys, F.expr("if(index < size(entries), index + 1, null) AS entry_no"), "phrase")
+    rows = rows.selectExpr("*", "size(entries) AS entry_count")
+    rows = rows.selectExpr(*keys, "entry_count", "posexplode(entries || `references`) AS (index, phrase)")
+    rows = rows.selectExpr(*keys, "if(index < entry_count, index + 1, null) AS entry_no", "phrase")
     if paired.large is None:
         return rows
     gold = paired.large[1].select(*keys, F.expr("int(null) AS entry_no"), F.expr("gold_phrase AS phrase"))
@@ -112,7 +113,7 @@ def _split_entry_by_entry(keyphrases: DataFrame, references: DataFrame, keys: li
         visits = following
 
     pieces = entries.join(replayed.select(*keys, "phrase_rank", "split"), [*keys, "phrase_rank"], "left")
-    pieces = pieces.select(*keys, "phrase_rank", F.expr("posexplode(nvl(split.entries, array(text))) AS (piece, phrase)"))
+    pieces = pieces.selectExpr(*keys, "phrase_rank", "posexplode(nvl(split.entries, array(text))) AS (piece, phrase)")
     numbered = rank_within(pieces, keys, ["phrase_rank", "piece"], "entry_no")
     return numbered.select(*keys, F.expr("int(entry_no) AS entry_no"), "phrase")
 

@@ -19,7 +19,7 @@ def corpus_scores(manifest: DataFrame, keys: list[str], model: Model, settings:
     return score_ngrams(materialize_as_table(manifest_totals(manifest, keys, model, settings)), keys)
 
 
-def corpus_keyphrases(manifest: DataFrame, keys: list[str], model: Model, settings: Settings = Settings()) -> DataFrame:
+def corpus_keyphrases(manifest: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
     """One row per corpus of a manifest, with its ranked ``keyphrases`` as ``struct<ngram, score>``."""
     return select_from_scores(corpus_scores(manifest, keys, model, settings), keys, model, settings)
 
@@ -34,6 +34,6 @@ def document_scores(documents: DataFrame, keys: list[str], model: Model, setting
     return found.select(*keys, "ngram_len", "ngram", "ngram_freq", score_column().alias("score"))
 
 
-def document_keyphrases(documents: DataFrame, keys: list[str], model: Model, settings: Settings = Settings()) -> DataFrame:
+def document_keyphrases(documents: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
     """One row of ranked ``keyphrases`` for each document that yields any. ``keys`` identify the documents."""
     return select_from_scores(document_scores(documents, keys, model, settings), keys, model, settings)

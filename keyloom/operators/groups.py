@@ -34,7 +34,9 @@ def deal(rows: DataFrame, keys: list[str]) -> DataFrame:
 
     The fixed number of tasks keeps adaptive execution from merging them into a few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

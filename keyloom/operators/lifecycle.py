@@ -68,6 +68,6 @@ def answer_delete_requests(histories: DataFrame, events: DataFrame) -> DataFrame
         "event.event_id",
         "corpus_id",
         "state_before",
-        "CASE WHEN state_before IS NULL THEN 'NOT_FOUND' WHEN event = deleted THEN 'ACCEPTED' ELSE 'IGNORED' END AS outcome",
+        "if(state_before IS NULL, 'NOT_FOUND', if(event = deleted, 'ACCEPTED', 'IGNORED')) AS outcome",
         "event <=> deleted AND removed IS NOT NULL AS removed",
     )

@@ -21,16 +21,13 @@ def countable_contexts(documents: DataFrame, keys: list[str]) -> DataFrame:
 
 def window_sizes(contexts: DataFrame, keys: list[str], max_length: int) -> DataFrame:
     """One row per context and ``ngram_len`` that fits in it, with its ``words`` and number of ``windows``."""
-    return (
-        contexts.select(*keys, words("context").alias("words"))
-        .selectExpr(
-            "*", f"explode(if(size(words) > 0, sequence(1, least(size(words), {max_length})), null)) AS ngram_len"
-        )
-        .selectExpr("*", "size(words) - ngram_len + 1 AS windows")
-    )
+    lengths = f"explode(if(size(words) > 0, sequence(1, least(size(words), {max_length})), null)) AS ngram_len"
+    sized = contexts.select(*keys, words("context").alias("words")).selectExpr("*", lengths)
+    return sized.selectExpr("*", "size(words) - ngram_len + 1 AS windows")
 
 
 def windows(contexts: DataFrame, keys: list[str], max_length: int) -> DataFrame:
     """One row per run of 1 to ``max_length`` consecutive words of a context: ``ngram_len``, ``ngram``."""
     starts = window_sizes(contexts, keys, max_length).selectExpr("*", "explode(sequence(1, windows)) AS start")
-    return starts.select(*keys, "ngram_len", F.expr("concat_ws(' ', slice(words, start, ngram_len)) AS ngram"))
+    # As a generator's output the text is built once. A plain column would be rebuilt wherever a filter names it.
+    return starts.selectExpr(*keys, "ngram_len", "explode(array(concat_ws(' ', slice(words, start, ngram_len)))) ngram")

@@ -44,7 +44,7 @@ def pair_up(keyphrases: DataFrame, references: DataFrame, keys: list[str], is_to
     """``is_too_much`` tells from ``count(found)`` and ``count(gold)`` whether a tag would overwork one task."""
     found = keyphrases.selectExpr(*keys, "struct(-score AS cost, keyphrase) AS found")
     gold = references.selectExpr(*keys, "struct(object_key, position, gold_phrase) AS gold")
-    rows, large = found.unionByName(gold, allowMissingColumns=True), None
+    rows, large = materialize(found.unionByName(gold, allowMissingColumns=True)), None
     if (groups := large_groups(rows, keys, f"count(*) > {MAX_PAIRED_ROWS} OR {is_too_much}")) is not None:
         rows, oversized = split_groups(rows, groups)
         oversized = materialize(oversized)

@@ -119,7 +119,8 @@ def requested_rows(requests: DataFrame, rows: DataFrame) -> DataFrame:
     source = ["feed", "language_code", "country_code"]
     rows = rows.where("text IS NOT NULL").withColumn("day", F.expr(f"timestamp_ms div {_DAY_MS}"))
     wanted = requests.where("source_prefix = ''").withColumnRenamed("source_table", "feed")
-    days = join_skewed(wanted.select("corpus_id", *source, "start_ms", "end_ms"), rows.select(*source, "day").distinct(), source)
+    calendar = rows.select(*source, "day").distinct()
+    days = join_skewed(wanted.select("corpus_id", *source, "start_ms", "end_ms"), calendar, source)
     days = days.where(f"day BETWEEN start_ms div {_DAY_MS} AND end_ms div {_DAY_MS}")
     selected = join_skewed(rows, days, [*source, "day"]).where("timestamp_ms >= start_ms AND timestamp_ms < end_ms")
     return selected.select("corpus_id", "file_id", "doc_id", "text")

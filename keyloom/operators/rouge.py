@@ -83,9 +83,9 @@ def pair_scores(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -
     if paired.large is not None:
         tiles = tiles.unionByName(_tiles(_leading(*paired.large, keys), paired.large[1], keys))
     pairs = (
-        tiles.withColumns({name: F.transform(name, tokens) for name in ("keyphrases", "references")})
-        .select("*", F.posexplode("keyphrases").alias("row", "found"))
-        .select("*", F.posexplode("references").alias("column", "gold"))
+        tiles.withColumn("references", F.transform("references", tokens))
+        .select("*", F.posexplode(F.transform("keyphrases", tokens)).alias("row", "found"))
+        .select("*", F.posexplode_outer("references").alias("column", "gold"))
         .selectExpr("*", "size(found) AS found_size", "size(gold) AS gold_size")
         .withColumn("lcs", F.expr(_common_subsequence("found", "gold")))
     )
@@ -97,9 +97,9 @@ def _tiles(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> Dat
     """The score matrix of large tags as squares of bounded size, spread over all tasks."""
 
     def strips(rows: DataFrame, number: str, phrase: str, strip: str, first: str, phrases: str) -> DataFrame:
-        return rows.groupBy(*keys, F.expr(f"({number} - 1) div {TILE_SIDE} AS {strip}")).agg(
-            F.min(number).alias(first), F.expr(f"sort_array(collect_list(struct({number}, {phrase}))).{phrase}").alias(phrases)
-        )
+        in_order = F.expr(f"sort_array(collect_list(struct({number}, {phrase}))).{phrase}")
+        by_strip = rows.groupBy(*keys, F.expr(f"({number} - 1) div {TILE_SIDE} AS {strip}"))
+        return by_strip.agg(F.min(number).alias(first), in_order.alias(phrases))
 
     def repeated(own: DataFrame, other: DataFrame, strip: str) -> DataFrame:
         last = other.groupBy(*keys).agg(F.max(strip).alias(strip))
@@ -142,8 +142,9 @@ def best_matches(keyphrases: DataFrame, references: DataFrame, keys: list[str])
 
 
 def _subsequences(column: str) -> Column:
-    pick = f"filter({column}, (token, index) -> bit_get(mask, index) = 1)"
-    return F.expr(f"explode(array_distinct(transform(sequence(1, shiftleft(1, size({column})) - 1), mask -> {pick}))) AS shared")
+    masks = f"sequence(1, shiftleft(1, size({column})) - 1)"
+    picked = f"filter({column}, (token, index) -> bit_get(mask, index) = 1)"
+    return F.expr(f"explode(array_distinct(transform({masks}, mask -> {picked}))) AS shared")
 
 
 def _match_by_index(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:

@@ -146,7 +146,8 @@ def select_as_requested(scores: DataFrame, requests: DataFrame, keys: list[str],
     longest = min(requests.selectExpr("nvl(max(top_k), 1)").first()[0], MAX_CLUSTERED_PHRASES + 1)
     lists = phrase_lists(scores, keys, longest).join(requests, keys)
     lists = lists.withColumn("phrases", F.slice("phrases", 1, "top_k"))
-    return keyphrase_lists(cluster_lists(lists.where(f"size(phrases) <= {MAX_CLUSTERED_PHRASES}"), keys, model, None), keys)
+    lists = lists.where(f"size(phrases) <= {MAX_CLUSTERED_PHRASES}")
+    return keyphrase_lists(cluster_lists(lists, keys, model, None), keys)
 
 
 def select_at_thresholds(lists: DataFrame, keys: list[str], model: Model, percentages: Sequence[int]) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +56,8 @@ def _count_windows(contexts: pa.Array, max_length: int, capacity: int) -> Iterat
         starts = starts[fits]
         ids, examples = arrow.number_pairs(ids[fits], word[starts + length - 1])
         counts = _lowered(np.bincount(ids), capacity)
-        positions = starts[examples[counts > 0], None] + np.arange(length)
-        spelled = arrow.nest(found.dictionary.take(word[positions.ravel()]), np.full(len(positions), length))
-        yield length, len(starts), pa.table({"ngram": pc.binary_join(spelled, " "), "count": counts[counts > 0]})
+        survivors = arrow.join_words(found.dictionary, word[starts[examples[counts > 0], None] + np.arange(length)])
+        yield length, len(starts), pa.table({"ngram": survivors, "count": counts[counts > 0]})
 
 
 def frequent_ngrams(contexts: DataFrame, max_length: int, capacity: int) -> DataFrame:

@@ -14,7 +14,7 @@ from keyloom.workspace import materialize
 
 # The most phrases in one search automaton, and the amount of text that one task runs through it.
 MAX_AUTOMATON_PHRASES = 200_000
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 
 # The longest ranked list whose entries are compared within a single row.
 MAX_LIST_ROWS = 4_000

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.config import RowFilter, Settings
 from keyloom.functions import text
-from keyloom.functions.decoding import IS_TEXT_OR_NULL, parse_json, utf8_text
+from keyloom.functions.decoding import parse_json, utf8_text
 from keyloom.functions.keys import file_stem
 from keyloom.functions.tokens import detokenize, restore_brackets
 from keyloom.operators.groups import join_skewed, rank_within
@@ -36,7 +36,8 @@ KEY_FILE_DATASET, TOPIC_DATASET = "keys", "topics"
 _TOPICS = "map<string, struct<documents: map<string, variant>, keyphrases: array<variant>>>"
 _TOPICS_AS_TEXTS = f"""if(
     forall(map_values(json), topic -> topic IS NOT NULL AND forall(
-        nvl(map_values(topic.documents), array()) || nvl(topic.keyphrases, array()), {IS_TEXT_OR_NULL}
+        nvl(map_values(topic.documents), array()) || nvl(topic.keyphrases, array()),
+        value -> nvl(schema_of_variant(value), 'VOID') IN ('STRING', 'VOID')
     )),
     cast(json AS {_TOPICS.replace("variant", "string")}),
     null

@@ -4,8 +4,8 @@ WITH contributing AS (
     FROM reduce_ngram_partials
     WHERE ngram_contrib IS NOT NULL
 )
-SELECT p.corpus_id, p.ngram_len, p.ngram, word_no, word, if(u.ngram_freq IS NULL, 'word_missing', 'word_rarer') AS problem,
-    p.ngram_freq, u.ngram_freq AS word_freq
+SELECT p.corpus_id, p.ngram_len, p.ngram, word_no, word,
+    if(u.ngram_freq IS NULL, 'word_missing', 'word_rarer') AS problem, p.ngram_freq, u.ngram_freq AS word_freq
 FROM (SELECT *, generate_subscripts(words, 1)::INTEGER AS word_no, unnest(words) AS word FROM contributing) p
 LEFT JOIN reduce_ngram_partials u ON u.corpus_id = p.corpus_id AND u.ngram_len = 1 AND u.ngram = word
 WHERE coalesce(u.ngram_freq, 0) < p.ngram_freq

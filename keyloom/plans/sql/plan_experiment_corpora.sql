@@ -1,5 +1,6 @@
 -- The first thousand runs of each dataset, per document and per folder.
-SELECT dataset, plan_mode, (row_number() OVER (PARTITION BY dataset, plan_mode ORDER BY source_prefix))::INTEGER AS run_no,
+SELECT dataset, plan_mode,
+    (row_number() OVER (PARTITION BY dataset, plan_mode ORDER BY source_prefix))::INTEGER AS run_no,
     corpus AS corpus_name, source_prefix
 FROM (
     SELECT DISTINCT split_part(object_key, '/', 1) AS dataset, corpus, unnest(['document', 'folder']) AS plan_mode,

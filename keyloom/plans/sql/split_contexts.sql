@@ -1,5 +1,6 @@
 -- The sentence-like units of every text object.
-SELECT object_key, generate_subscripts(parts, 1)::INTEGER AS context_no, regexp_replace(unnest(parts), '\.$', '') AS context
+SELECT object_key, generate_subscripts(parts, 1)::INTEGER AS context_no,
+    regexp_replace(unnest(parts), '\.$', '') AS context
 FROM (
     SELECT object_key, [
         part FOR part IN flatten([

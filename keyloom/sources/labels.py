@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.common import is_finite
-from keyloom.functions.decoding import IS_TEXT_OR_NULL, parse_json
+from keyloom.functions.decoding import parse_json
 from keyloom.functions.keys import corpus_name
 from keyloom.sources.inputs import read_table
 
@@ -18,8 +18,9 @@ def usable_keyphrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold objects with ``tag`` (null for other key forms) and ``phrases`` (null if unreadable)."""
-    as_texts = f"if(forall(json.keyphrases, {IS_TEXT_OR_NULL}), cast(json.keyphrases AS array<string>), null)"
-    phrases = parse_json("body", "struct<document_id: string, keyphrases: array<variant>>", as_texts)
+    is_text_list = "schema_of_variant(json.keyphrases) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
+    as_texts = f"if({is_text_list}, cast(json.keyphrases AS array<string>), null)"
+    phrases = parse_json("body", "struct<document_id: string, keyphrases: variant>", as_texts)
     objects = read_table(spark, data_dir, "gold_objects")
     return objects.withColumns({"tag": corpus_name("object_key", "keyphrases"), "phrases": phrases})
 

@@ -8,6 +8,7 @@ _PART = ("corpus_id", "part")
 _LENGTH = ("ngram_len",)
 _NGRAM = "corpus_id string, ngram_len int, ngram string"
 _NGRAM_KEY = ("corpus_id", "ngram_len", "ngram")
+_BY_CORPUS_AND_LENGTH = {"key": _CORPUS, "partition_by": _LENGTH, "sort_by": _CORPUS}
 
 # The stages of a corpus build. Building a corpus again replaces its rows.
 MANIFEST = Layout(
@@ -23,9 +24,9 @@ PARTIAL_FREQUENCIES = Layout(
 PARTIAL_CONTRIBUTIONS = Layout(
     "partial_contributions", f"{_NGRAM}, part bigint, contrib double", "json", key=_PART, partition_by=_LENGTH
 )
-FREQUENCIES = Layout("frequencies", f"{_NGRAM}, ngram_freq bigint", key=_CORPUS, partition_by=_LENGTH)
-CONTRIBUTIONS = Layout("contributions", f"{_NGRAM}, ngram_contrib double", key=_CORPUS, partition_by=_LENGTH)
-SCORES = Layout("scores", f"{_NGRAM}, ngram_freq bigint, score double", key=_CORPUS, partition_by=_LENGTH)
+FREQUENCIES = Layout("frequencies", f"{_NGRAM}, ngram_freq bigint", **_BY_CORPUS_AND_LENGTH)
+CONTRIBUTIONS = Layout("contributions", f"{_NGRAM}, ngram_contrib double", **_BY_CORPUS_AND_LENGTH)
+SCORES = Layout("scores", f"{_NGRAM}, ngram_freq bigint, score double", **_BY_CORPUS_AND_LENGTH)
 SCORE_LINES = Layout("score_lines", SCORES.schema, "json", key=_CORPUS, partition_by=_LENGTH)
 MOST_FREQUENT = Layout(
     "most_frequent",

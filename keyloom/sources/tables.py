@@ -36,6 +36,7 @@ class Layout:
 
     Rows that share a ``key`` are replaced together. With ``lookup_by``, rows go to hash buckets of those
     columns: one value is then found in one folder, without a folder for each of millions of values.
+    ``sort_by`` needs no shuffle, and lets Parquet skip most of every file for a filter on those columns.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Layout:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     lookup_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
 class Table:
@@ -133,6 +135,8 @@ class Table:
             bucket = f"pmod(xxhash64({', '.join(self.layout.lookup_by)}), {buckets}) AS bucket"
             rows = rows.selectExpr("*", f"{buckets} AS buckets", bucket).hint("rebalance", "bucket")
             folders += ["buckets", "bucket"]
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *self.layout.sort_by)
         writer = rows.write.format(self.layout.format).options(**_FORMAT_OPTIONS[self.layout.format])
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(folders).save(f"{self.folder}/batch={batch}")

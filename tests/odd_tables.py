@@ -19,7 +19,7 @@ from keyloom.sources.inputs import SCHEMAS
 NAN, INFINITY = float("nan"), float("inf")
 
 LISTED = {
-    "NOUN": "mill mills wheel cart art water stone river café straße οδος i̇z 測網 void plus minus twin clone don't",
+    "NOUN": "mill mills wheel cart art water stone river café straße οδος i\u0307z 測網 void plus minus twin clone don't",
     "PROPN": "avon leeds",
     "ADJ": "old big wet",
     "VERB": "turns grinding",
@@ -32,10 +32,11 @@ LISTED = {
 }
 ODD_WORDS = (
     "Mill MILL mill, (mill wheel) (old) [7] ]x[ “big stone” \"cart art\" 'a b' \" ' don't ... - 😀 𝒳 unlisted"
-    " relational relate grinds CAFÉ café STRASSE ΟΔΟΣ İz ﻿mill wa​ter nul\x00l back\\slash ｍ"
+    " relational relate grinds CAFÉ cafe\u0301 STRASSE ΟΔΟΣ İz \ufeffmill wa\u200bter nul\x00l back\\slash ｍ"
     " http://a.example/x. seehttps://b.example http:// HTTP://C.EXAMPLE {mill} 100%"
 ).split(" ")
-GAPS = [" "] * 30 + [". "] * 4 + ["\n", "\r\n", ".\n", ".. ", " . ", "\t", "\xa0", " ", "\x1c", "\x1f", ".　", "? "]
+GAPS = [" "] * 30 + [". "] * 4
+GAPS += ["\n", "\r\n", ".\n", ".. ", " . ", "\t", "\xa0", "\u2028", "\x1c", "\x1f", ".\u3000", "? "]
 
 
 def moment(day, second=0):
@@ -120,19 +121,22 @@ class OddTables:
         return ["web-notes-big"] * 5 + ["dossiers-d3", "dossiers-d4", "abstracts-a12", "abstracts-a1", "other-x"]
 
     def gold_objects(self):
+        def phrase():
+            return self._sometimes(self._phrase().lower(), self._phrase(), None, "", " mill ", "a")
+
         def body(size):
-            phrases = [self._sometimes(self._phrase().lower(), self._phrase(), None, "", " mill ", "a") for _ in range(size)]
+            phrases = [phrase() for _ in range(size)]
             return json.dumps({"document_id": self._random.choice([1, "1", None, {"a": []}]), "keyphrases": phrases})
 
-        long_phrase = " ".join(self._words[:13])
+        nested = ["old mill", "mill", "old mill", "l", " ".join(self._words[:13])]
         bodies = [(tag, body(9)) for tag in self._tags()[1:]] + [("dossiers-d5", body(3))]
-        bodies += [("web-notes-big", json.dumps({"keyphrases": ["old mill", "mill", "old mill", "l", long_phrase] * 2}))]
+        bodies += [("web-notes-big", json.dumps({"keyphrases": nested * 2}))]
         broken = [None, "", "null", "[]", '[{"keyphrases": ["a"]}]', '{"keyphrases": ["a"', '{"keyphrases": ["a"]} x']
         broken += ['{"keyphrases": ["a"]}{}', '{"keyphrases": ["a"]},{}', "{'keyphrases': ['a']}", "{}"]
         broken += [json.dumps({"keyphrases": it}) for it in (None, "a", ["a", 1], ["a", ["b"]], [True], {"a": "b"}, [])]
         readable = [' \n{"Keyphrases": 1, "keyphrases": ["caf\\u00e9", "\\ud83d\\ude00", "7"], "broken": 1}\n']
         bodies += [("dossiers-d3", it) for it in broken + readable]
-        keys = ["{0}/keyphrases/id={2}/".format(*tag.rpartition("-")) + f"{n}.json" for n, (tag, _) in enumerate(bodies)]
+        keys = ["{0}/keyphrases/id={2}/{3}.json".format(*tag.rpartition("-"), n) for n, (tag, _) in enumerate(bodies)]
         rows = [(key, text, moment(0)) for key, (_, text) in zip(keys, bodies)]
         return rows + [(key, body(2), moment(0)) for key in ("d/keyphrases/x.json", "d/documents/id=1/x.json")]
 
@@ -145,20 +149,21 @@ class OddTables:
             epoch = self._sometimes(1743465598 + run, 1743465600)
             rows.append((self._random.choice([*self._tags(), "", "feed"]), f"{run}.gz", phrase, score, epoch))
         long_phrases = [("web-notes-big", "0.gz", " ".join(self._words[n : n + 12]), 5.0, 1) for n in (0, 3)]
-        return rows + rows[:12] + long_phrases + [("only-empty", "0.gz", "", 1.0, 1), ("only-null", "0.gz", None, 1.0, 1)]
+        hollow_tags = [("only-empty", "0.gz", "", 1.0, 1), ("only-null", "0.gz", None, 1.0, 1)]
+        return rows + rows[:12] + long_phrases + hollow_tags
 
     def _partials(self, corpus):
         own = random.Random(corpus)
         phrases = [" ".join(own.choices(self._words + ["Mill", "unlisted"], k=own.randint(2, 4))) for _ in range(130)]
         phrases = phrases[: {"large": 130, "small": 12, "faulty": 40}[corpus]]
         words = sorted({word for phrase in phrases for word in phrase.split()})
-        return [(corpus, f"{copy}.gz", len(it.split()), it) for it in words + phrases for copy in range(own.randint(1, 2))]
+        return [(corpus, f"{n}.gz", len(it.split()), it) for it in words + phrases for n in range(own.randint(1, 2))]
 
     def _written(self):
         return moment(90, self._random.randint(-2, 1))
 
     def freq_partials(self):
-        rows = [(*key, self._random.randint(5, 9) if key[2] == 1 else self._random.randint(1, 2)) for key in self._sound()]
+        rows = [(*key, self._random.randint(*((5, 9) if key[2] == 1 else (1, 2)))) for key in self._sound()]
         rows += [(*key, self._sometimes(self._random.randint(1, 4), None, 0, -1)) for key in self._partials("faulty")]
         rows += [("lone", "0.gz", 1, "mill", 2**31 - 1)] * 3 + [("uncontributed", "0.gz", 1, "mill", 1)]
         rows += [("faulty", "0.gz", *key, 1) for key in self._odd_ngrams()]
@@ -175,7 +180,8 @@ class OddTables:
         return self._partials("large") + self._partials("small")
 
     def _odd_ngrams(self):
-        return [(1, None), (0, "mill"), (-1, "mill"), (1, ""), (2, " "), (1, "old mill"), (7, "old\xa0mill"), (3, "mill")]
+        wrong_lengths = [(0, "mill"), (-1, "mill"), (3, "mill"), (1, "old mill"), (7, "old\xa0mill")]
+        return [(1, None), (1, ""), (2, " "), *wrong_lengths]
 
     def token_rows(self):
         pool = "mill Mill old İz -LRB- -RRB- -LSB- -lrb- a-LRB-RRB- `` '' . , ... ( ) $ # % n't 's 'S".split()
@@ -196,12 +202,13 @@ class OddTables:
             return self._sometimes(self._text(6), None, "")
 
         numbers = self._random.sample(range(-50, 500), 40)
-        keywords = [self._sometimes(["a", "a"], None, [], [None]) for _ in numbers]
-        return [(n, self._sometimes("press", "web", "Press"), field(), field(), field(), it) for n, it in zip(numbers, keywords)]
+        articles = [(number, self._sometimes("press", "web", "Press"), field(), field(), field()) for number in numbers]
+        return [(*article, self._sometimes(["a", "a"], None, [], [None])) for article in articles]
 
     def dataset_files(self):
-        contents = [b"", b"\xef\xbb\xbfa b\r\nc\rd\n\r", b"a \xff b", b"\xed\xa0\x80 b", b"\xc0\xaf x", self._text(60).encode()]
-        files = {f"{folder}/v1.{n} x.{end}": it for folder, end in (("docs", "txt"), ("keys", "key")) for n, it in enumerate(contents)}
+        contents = [b"", b"\xef\xbb\xbfa b\r\nc\rd\n\r", b"a \xff b", b"\xed\xa0\x80 b", b"\xc0\xaf x"]
+        contents.append(self._text(60).encode())
+        files = {form % n: it for form in ("docs/v1.%d x.txt", "keys/v1.%d x.key") for n, it in enumerate(contents)}
         files.update(dict.fromkeys(["docs/.txt", "docs/a/b.txt", "keys/a.KEY", "docs/a.txt\n", "topics/.json"], b"a b"))
         topics = [
             {"t1": {"documents": {"a": "first", "b": "kept", "c": None}, "keyphrases": ["old"]}, "t2": {}},
@@ -212,7 +219,8 @@ class OddTables:
         ]
         sound = {"documents": {"a": "never"}}
         shapes = [1, None, [], {"documents": ["a"]}, {"documents": {"a": 1}}, {"keyphrases": "a"}, {"keyphrases": [1]}]
-        texts = [json.dumps(it, indent=n % 2 or None) for n, it in enumerate(topics + [{"t1": sound, "t9": it} for it in shapes])]
+        topics += [{"t1": sound, "t9": shape} for shape in shapes]
+        texts = [json.dumps(content, indent=n % 2 or None) for n, content in enumerate(topics)]
         texts += [json.dumps({"t1": sound})[:-1], json.dumps({"t1": sound}) + "]", json.dumps([{"t1": sound}]), ""]
         files.update({f"topics/{n:02d}.json": text.encode() for n, text in enumerate(texts)})
         files["topics/bytes.json"] = b'{"t1": {"documents": {"a": "\xff"}}}'
@@ -229,13 +237,14 @@ class OddTables:
             *({**big, "DistanceThreshold": it} for it in (0, -1, 2.5, "0,3", "NaN", "1e-1", "1e999")),
             *({**hot, "LanguageCode": it} for it in ("en", "de", "eng", "😀😀", None)),
             *({**hot, "CountryCode": it} for it in ("US", "U")),
-            *({**hot, "StartTimestamp": start, "EndTimestamp": 1751328000} for start in (-1, "1738368000", 1738368000000)),
+            *({**hot, "StartTimestamp": it, "EndTimestamp": 1751328000} for it in (-1, "1738368000", 1738368000000)),
             {**hot, **big, "Tag": "shared", "Category": 1},
             {**hot, "Tag": "shared", "topk": "ignored"},
         ]
         names = ["abstracts-a12", "abstracts-", "dossiers-d3", "web-notes-big", "plain", "", "-x", "Abstracts-a1"]
         bodies = [json.dumps({"CorpusName": self._random.choice(names), **variant}) for variant in variants]
-        bodies += [None, "", "[]", "7", '{"CorpusName": "a"', '{"CorpusName": "a"} x', '{"CorpusName": 5}', json.dumps(big)]
+        bodies += [None, "", "[]", "7", '{"CorpusName": "a"', '{"CorpusName": "a"} x', '{"CorpusName": 5}']
+        bodies.append(json.dumps(big))
         return [(f"c{number}", moment(170 + number % 5, 0.75), body) for number, body in enumerate(bodies)]
 
     def corpus_events(self):

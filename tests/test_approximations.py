@@ -22,7 +22,7 @@ def data(request):
 @pytest.fixture
 def small_cells(monkeypatch):
     monkeypatch.setattr(neighbours, "MIN_CELL_SIZE", 32)
-    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 1000)
+    monkeypatch.setattr(neighbours, "MIN_SHARD_QUERIES", 1000)
 
 
 def source_windows(data):

@@ -68,7 +68,8 @@ def test_rerun_builds_only_new_and_failed_corpora_until_the_config_changes(spark
 def test_served_requests_are_not_built_again(spark, odd_data, expected, tables):
     registry.register_corpus_requests(spark, odd_data, tables.folder)
     for _ in range(2):
-        assert_same_rows(extraction.run_corpus_requests(spark, odd_data, tables.folder), expected("run_corpus_requests"))
+        served = extraction.run_corpus_requests(spark, odd_data, tables.folder)
+        assert_same_rows(served, expected("run_corpus_requests"))
     assert len(tables[layouts.KEYPHRASES].labels()) == 1
     assert tables[layouts.KEYPHRASES].lookup("shared").select("corpus_id").distinct().count() == 2
     states = {row[0]: row[1] for row in expected("register_corpus_requests")}

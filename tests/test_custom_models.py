@@ -41,7 +41,7 @@ def test_same_rows_as_with_the_word_list(spark, odd_data, expected, whole_phrase
     assert_same_rows(jobs()[name](spark, odd_data, model=whole_phrase_model), expected(name))
 
 
-@pytest.mark.parametrize(("language", "wanted"), [("de", ("NOUN", True)), ("fr", ("ADV", False)), ("es", (None, False))])
+@pytest.mark.parametrize("language, wanted", [("de", ("NOUN", True)), ("fr", ("ADV", False)), ("es", (None, False))])
 def test_tagger_is_chosen_by_language(spark, odd_data, language, wanted):
     def load_tagger(tag):
         return lambda phrases: [tag] * len(phrases)

@@ -37,7 +37,7 @@ def evaluate(spark, pieces, *columns):
 
 
 def test_texts_are_cut_as_defined(spark):
-    pieces = ["a", "B", ".", ".", " ", "http://", "https:/", "/", "​", "(", "İ"] * 8 + WHITE_SPACE
+    pieces = ["a", "B", ".", ".", " ", "http://", "https:/", "/", "\u200b", "(", "İ"] * 8 + WHITE_SPACE
     countable = F.transform(text.lines(text.countable_text("text")), text.words)
     columns = text.contexts("text"), countable, text.word_keys("text")
     for value, contexts, counted, keys in evaluate(spark, pieces, *columns):

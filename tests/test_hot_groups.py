@@ -91,7 +91,8 @@ def test_phrases_are_found_across_the_pieces_of_long_texts(spark, tiny_limits):
         ["key"],
         ["number"],
     )
-    assert_same_rows(found, {(key, n, it) for key, n, text in texts for own, it in phrases if own == key and it in text})
+    wanted = {(key, n, phrase) for key, n, text in texts for own, phrase in phrases if own == key and phrase in text}
+    assert_same_rows(found, wanted)
 
 
 def test_request_with_too_many_phrases_to_cluster_fails_alone(spark, odd_data, expected, monkeypatch):
