@@ -142,6 +142,7 @@ class JobConfig:
         require(not values, f"unknown settings: {', '.join(sorted(values))}")
         return result
 
-    def fingerprint(self) -> str:
-        """A short name that is equal for equal configs."""
-        return hashlib.sha256(json.dumps(dataclasses.asdict(self), sort_keys=True).encode()).hexdigest()[:16]
+    def recipe(self, kind: str) -> str:
+        """A short name for building corpora of one kind with this config."""
+        digest = hashlib.sha256(json.dumps(dataclasses.asdict(self), sort_keys=True).encode())
+        return f"{kind}_{digest.hexdigest()[:16]}"

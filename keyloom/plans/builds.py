@@ -17,11 +17,11 @@ from keyloom.functions.common import run_epoch
 from keyloom.models import Model
 from keyloom.operators import metrics, scoring
 from keyloom.operators.groups import join_skewed
-from keyloom.plans.counting import CORPUS, publish_totals
+from keyloom.plans.counting import CORPUS
 from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.tables import Layout, Output
-from keyloom.workspace import materialize, materialize_as_table
+from keyloom.workspace import materialize
 
 _OPENED, _CLOSED = ".opened", ".closed"
 
@@ -39,24 +39,22 @@ class Build:
         """The rows whose ``corpus_id`` belongs to this build."""
         return rows if self.covers_all else join_skewed(rows, self.corpora.select(*CORPUS), CORPUS, "left_semi")
 
-    def has(self, layout: Layout) -> bool:
-        return self.label in self.tables[layout].labels()
-
     def stage(self, layout: Layout, compute: Callable[[], DataFrame]) -> DataFrame:
         """This build's rows of a table, computed and written unless that has been done."""
         table = self.tables[layout]
-        return table.read_batch(self.label) if self.has(layout) else table.write(compute(), self.label, self.corpora)
+        if self.label in table.labels():
+            return table.read_batch(self.label)
+        return table.write(compute(), self.label, self.corpora)
 
     def scores(self, manifest: DataFrame, model: Model, settings: Settings | None) -> DataFrame:
         """Publish the frequency, contribution and score tables of a manifest, and return the scores."""
-        if all(map(self.has, (layouts.FREQUENCIES, layouts.CONTRIBUTIONS, layouts.SCORES))):
-            return self.tables[layouts.SCORES].read_batch(self.label)
-        totals = materialize_as_table(metrics.manifest_totals(manifest, CORPUS, model, settings))
-        return in_parallel(
+        totals = self.stage(layouts.FREQUENCIES, lambda: metrics.manifest_totals(manifest, CORPUS, model, settings))
+        scores, _ = in_parallel(
             self.tables.spark,
             lambda: self.stage(layouts.SCORES, lambda: scoring.score_ngrams(totals, CORPUS)),
-            lambda: publish_totals(self.tables, totals, self.corpora, self.label),
-        )[0]
+            lambda: self.stage(layouts.CONTRIBUTIONS, lambda: totals.dropna(subset="ngram_contrib")),
+        )
+        return scores
 
 
 def build_corpora(

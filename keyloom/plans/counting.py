@@ -52,12 +52,6 @@ def archived_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_ngrams(materialize(_archived_totals(spark, data_dir)), CORPUS)
 
 
-def publish_totals(tables: Output, totals: DataFrame, corpora: DataFrame, label: str | None = None) -> list[DataFrame]:
-    """Replace the rows of ``corpora`` in the frequency and the contribution table. Returns both as read back."""
-    frequencies, contributions = totals.dropna(subset="ngram_freq"), totals.dropna(subset="ngram_contrib")
-    return tables.publish({layouts.FREQUENCIES: frequencies, layouts.CONTRIBUTIONS: contributions}, label, corpora)
-
-
 def map_ngram_partials(
     spark: SparkSession,
     data_dir: str,
@@ -92,8 +86,9 @@ def compute_ngram_metrics(
         lambda: tables[layouts.MANIFEST].write(object_manifest(documents, CORPUS)),
         lambda: read_model(spark, data_dir, model),
     )
-    totals = materialize(metrics.manifest_totals(manifest, CORPUS, model, job.settings))
-    publish_totals(tables, totals, manifest)
+    totals = metrics.manifest_totals(manifest, CORPUS, model, job.settings)
+    totals = tables[layouts.FREQUENCIES].write(totals, replacing=manifest)
+    tables[layouts.CONTRIBUTIONS].write(totals.dropna(subset="ngram_contrib"), replacing=manifest)
     return totals.withColumnRenamed("corpus_id", "corpus")
 
 
@@ -109,10 +104,11 @@ def reduce_ngram_partials(spark: SparkSession, data_dir: str, output: str | None
 
     def publish() -> list[DataFrame]:
         totals = materialize(_archived_totals(spark, data_dir))
-        return publish_totals(tables, totals, totals)
+        counted, contributing = totals.dropna(subset="ngram_freq"), totals.dropna(subset="ngram_contrib")
+        return tables.publish({layouts.FREQUENCIES: counted, layouts.CONTRIBUTIONS: contributing}, replacing=totals)
 
     published, *_ = in_parallel(spark, publish, lambda: quarantine("freq"), lambda: quarantine("contrib"))
-    frequencies, contributions = published
+    frequencies, contributions = published[0].drop("ngram_contrib"), published[1]
     return metrics.add_totals(frequencies.unionByName(contributions, allowMissingColumns=True), CORPUS)
 
 

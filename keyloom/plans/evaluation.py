@@ -35,6 +35,7 @@ __all__ = [
     "evaluate_at_cutoffs",
     "evaluate_exact_match",
     "evaluate_registered_corpora",
+    "evaluate_registered_rouge_l",
     "evaluate_rouge_l",
     "lookup_gold_frequencies",
     "missed_gold_phrases",
@@ -55,6 +56,12 @@ def folder_corpora(spark: SparkSession, data_dir: str, prefix: str = "") -> Data
     return tagged_documents(spark, data_dir, prefix).select("tag").distinct().withColumn("dataset", dataset_of("tag"))
 
 
+def _registered_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``tag`` and ``dataset`` of every name in the registry that has the form DATASET-ID."""
+    names = lifecycle.current_items(read_histories(spark, data_dir)).selectExpr("corpus_name AS tag")
+    return names.where("contains(tag, '-')").distinct().withColumn("dataset", dataset_of("tag"))
+
+
 def _quarantine_gold(tables: Output, data_dir: str) -> None:
     tables[layouts.quarantine("gold_objects")].write(unusable_gold(tables.spark, data_dir))
 
@@ -116,12 +123,11 @@ def evaluate_exact_match(spark: SparkSession, data_dir: str, output: str | None
 
 
 def evaluate_registered_corpora(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Record the same metrics over the corpora that are in the registry."""
-    histories, counts = in_parallel(
-        spark, lambda: read_histories(spark, data_dir), lambda: corpus_hit_counts(spark, data_dir)
+    """Record each dataset's exact-match metrics over its corpora that are in the registry."""
+    corpora, counts = in_parallel(
+        spark, lambda: _registered_corpora(spark, data_dir), lambda: corpus_hit_counts(spark, data_dir)
     )
-    names = lifecycle.current_items(histories).selectExpr("corpus_name AS tag").where("contains(tag, '-')").distinct()
-    results = dataset_metrics(names.withColumn("dataset", dataset_of("tag")), counts)
+    results = dataset_metrics(corpora, counts)
     settings = {"corpora": "registry", "keyphrases": "all stored runs"}
     return publish_metrics(Output(spark, output), results, "registered", settings)
 
@@ -157,6 +163,14 @@ def evaluate_rouge_l(spark: SparkSession, data_dir: str, output: str | None = No
     return rouge.macro_metrics(folder_corpora(spark, data_dir), matches)
 
 
+def evaluate_registered_rouge_l(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the best ROUGE-L matches per dataset, over its corpora that are in the registry."""
+    corpora, matches = in_parallel(
+        spark, lambda: _registered_corpora(spark, data_dir), lambda: best_reference_matches(spark, data_dir)
+    )
+    return rouge.macro_metrics(corpora, matches)
+
+
 def missed_gold_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the gold phrases that stored runs missed, and tell whether the corpus's text has them at all."""
     outcomes = exact_match.phrase_outcomes(usable_keyphrases(spark, data_dir), gold_phrases(spark, data_dir), TAG)

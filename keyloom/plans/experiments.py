@@ -56,7 +56,7 @@ def experiment_exact_match(
         lists = corpus_keyphrases(manifest, CORPUS, read_model(spark, data_dir, model), job.settings)
         return selection.keyphrase_rows(lists, CORPUS).withColumn("tag", F.col("corpus_id"))
 
-    keyphrases = build_corpora(tables, new_corpora(documents), extract, job.fingerprint())
+    keyphrases = build_corpora(tables, new_corpora(documents), extract, job.recipe("experiment"))
     counts = exact_match.hit_counts(keyphrases, gold_phrases(spark, data_dir), TAG)
     results = dataset_metrics(folder_corpora(spark, data_dir, job.source_prefix), counts)
     return publish_metrics(tables, results, "experiment", asdict(job.settings))

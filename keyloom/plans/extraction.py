@@ -14,18 +14,14 @@ from keyloom.models import Model
 from keyloom.models.snapshots import load_snapshots
 from keyloom.operators import selection
 from keyloom.operators.extraction import corpus_keyphrases, document_keyphrases
-from keyloom.operators.groups import join_skewed
 from keyloom.operators.manifests import object_manifest, row_manifest, select_rows
-from keyloom.operators.requests import parse_requests
 from keyloom.plans import manifests
 from keyloom.plans.builds import Build, build_corpora, list_failures
 from keyloom.plans.counting import CORPUS
-from keyloom.plans.registry import file_requests
 from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model, read_table
 from keyloom.sources.tables import Output
-from keyloom.workspace import materialize
 
 __all__ = [
     "keyphrases_by_folder",
@@ -35,7 +31,6 @@ __all__ = [
     "keyphrases_from_table",
     "keyphrases_per_document",
     "keyphrases_with_pretrained_models",
-    "run_corpus_requests",
 ]
 
 # Topics are followed from January to June 2025, unless the config names another range.
@@ -51,6 +46,7 @@ def new_corpora(documents: DataFrame) -> DataFrame:
 
 def _build_in_stages(
     tables: Output,
+    kind: str,
     documents: DataFrame,
     to_manifest: Callable[[DataFrame, list[str]], DataFrame],
     job: JobConfig,
@@ -62,7 +58,7 @@ def _build_in_stages(
         lists = selection.select_from_scores(build.scores(manifest, model, job.settings), CORPUS, model, job.settings)
         return selection.keyphrase_rows(lists, CORPUS).withColumn("tag", F.col("corpus_id"))
 
-    return build_corpora(tables, new_corpora(documents), extract, job.fingerprint()).select("tag", *_KEYPHRASE)
+    return build_corpora(tables, new_corpora(documents), extract, job.recipe(kind)).select("tag", *_KEYPHRASE)
 
 
 def keyphrases_from_objects(
@@ -75,7 +71,7 @@ def keyphrases_from_objects(
     """
     job, load_model = JobConfig().updated(config), partial(read_model, spark, data_dir, model)
     documents = manifests.folder_documents(spark, data_dir, job.source_prefix)
-    return _build_in_stages(Output(spark, output), documents, object_manifest, job, load_model)
+    return _build_in_stages(Output(spark, output), "ids", documents, object_manifest, job, load_model)
 
 
 def keyphrases_with_pretrained_models(
@@ -93,7 +89,7 @@ def keyphrases_by_folder(
     job, load_model = JobConfig().updated(config), partial(read_model, spark, data_dir, model)
     objects = manifests.objects_under(spark, data_dir, job.source_prefix).where("text IS NOT NULL")
     documents = objects.select(parent_folder("object_key").alias("corpus_id"), "object_key", "text")
-    return _build_in_stages(Output(spark, output), documents, object_manifest, job, load_model)
+    return _build_in_stages(Output(spark, output), "folders", documents, object_manifest, job, load_model)
 
 
 def keyphrases_from_table(
@@ -105,7 +101,7 @@ def keyphrases_from_table(
     """
     job, load_model = manifests.DEFAULT_TABLE_CONFIG.updated(config), partial(read_model, spark, data_dir, model)
     documents = manifests.feed_documents(read_table(spark, data_dir, "source_texts"), job)
-    return _build_in_stages(Output(spark, output), documents, row_manifest, job, load_model)
+    return _build_in_stages(Output(spark, output), "feeds", documents, row_manifest, job, load_model)
 
 
 def build_documents(tables: Output, documents: DataFrame, job: JobConfig, model: Model) -> DataFrame:
@@ -116,7 +112,7 @@ def build_documents(tables: Output, documents: DataFrame, job: JobConfig, model:
         return selection.keyphrase_rows(document_keyphrases(build.own(documents), keys, model, job.settings), keys)
 
     corpora = documents.selectExpr("corpus_id", "tag AS corpus_name", "'CREATING' AS state")
-    keyphrases = build_corpora(tables, corpora, extract, job.fingerprint())
+    keyphrases = build_corpora(tables, corpora, extract, job.recipe("documents"))
     list_failures(tables, corpora)
     return keyphrases
 
@@ -158,36 +154,3 @@ def keyphrases_by_locale(
     rows = rows.where("text IS NOT NULL AND length(language_code) = 2 AND length(country_code) IN (0, 2)")
     lists = corpus_keyphrases(row_manifest(rows, keys), keys, read_model(spark, data_dir, model), settings)
     return selection.keyphrase_rows(lists, keys)
-
-
-def run_corpus_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: Model | None = None
-) -> DataFrame:
-    """Serve all corpus requests in one run, each with its own source and settings.
-
-    Settings travel with the rows, so the number of Spark jobs doesn't depend on the number of requests.
-    A request that yields nothing ends as FAILED and leaves the others alone.
-    """
-    tables, raw = Output(spark, output), read_table(spark, data_dir, "corpus_requests")
-    parsed, model = in_parallel(
-        spark, lambda: materialize(parse_requests(raw)), lambda: read_model(spark, data_dir, model)
-    )
-
-    def extract(build: Build) -> DataFrame:
-        wanted = build.own(parsed.where("state = 'CREATING'"))
-        manifest = build.stage(layouts.MANIFEST, lambda: manifests.requested_manifest(spark, data_dir, wanted))
-        rules = wanted.select("corpus_id", "max_length", "pos_pattern", "language_code")
-        scores = build.scores(join_skewed(manifest, rules, CORPUS), model, None)
-        lists = selection.select_as_requested(scores, wanted, CORPUS, model)
-        return selection.keyphrase_rows(lists.join(wanted.select("corpus_id", "tag"), CORPUS), ["corpus_id", "tag"])
-
-    accepted = parsed.where("state != 'REJECTED'").select("corpus_id", "corpus_name", "state")
-    keyphrases, _ = in_parallel(
-        spark,
-        lambda: build_corpora(tables, accepted, extract, "requested", retry_failed=False),
-        lambda: file_requests(tables, raw, parsed),
-    )
-    in_order = F.expr("sort_array(collect_list(struct(phrase_rank, keyphrase))).keyphrase AS phrases")
-    states = tables[layouts.REGISTRY].read().selectExpr("corpus_id", "state AS reached")
-    served = parsed.join(states, CORPUS, "left").join(keyphrases.groupBy(*CORPUS).agg(in_order), CORPUS, "left")
-    return served.selectExpr("corpus_id", "tag", "nvl(reached, state) AS state", "nvl(phrases, array()) AS keyphrases")

@@ -14,7 +14,7 @@ from keyloom.functions.keys import file_stem
 from keyloom.functions.tokens import detokenize, restore_brackets
 from keyloom.operators.groups import join_skewed, rank_within
 from keyloom.sources import layouts
-from keyloom.sources.inputs import read_table
+from keyloom.sources.inputs import SCHEMAS, read_table
 from keyloom.sources.tables import Layout, Output
 from keyloom.workspace import materialize
 
@@ -44,13 +44,14 @@ _TOPICS_AS_TEXTS = f"""if(
 )"""
 
 
-def _ingest_tokens(tables: Output, rows: DataFrame, joined: Column) -> DataFrame:
+def _ingest_tokens(tables: Output, kind: str, rows: DataFrame, joined: Column) -> DataFrame:
     complete = F.expr("document_id IS NOT NULL AND tokens IS NOT NULL")
     unusable = rows.where(~complete).withColumn("reason", F.lit("no id or no token list"))
     documents = rows.where(complete).select(
         "dataset", "document_id", joined.alias("text"), F.expr("nvl(keyphrases, array()) AS keyphrases")
     )
-    tables.publish({layouts.DOCUMENTS: documents, layouts.GOLD: documents, layouts.quarantine("token_rows"): unusable})
+    quarantine = layouts.quarantine(kind, SCHEMAS["token_rows"])
+    tables.publish({layouts.DOCUMENTS: documents, layouts.GOLD: documents, quarantine: unusable})
     return documents
 
 
@@ -59,13 +60,13 @@ def ingest_token_datasets(spark: SparkSession, data_dir: str, output: str | None
     rows = read_table(spark, data_dir, "token_rows").where(F.col("dataset") != TREEBANK_DATASET)
     joined = F.array_join("tokens", " ")
     restored = F.when(F.col("dataset") == ESCAPED_DATASET, restore_brackets(joined)).otherwise(joined)
-    return _ingest_tokens(Output(spark, output), rows, restored)
+    return _ingest_tokens(Output(spark, output), "plain_tokens", rows, restored)
 
 
 def ingest_detokenized_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the dataset of Treebank tokens as natural text."""
     rows = read_table(spark, data_dir, "token_rows").where(F.col("dataset") == TREEBANK_DATASET)
-    return _ingest_tokens(Output(spark, output), rows, detokenize("tokens")).drop("dataset")
+    return _ingest_tokens(Output(spark, output), "treebank_tokens", rows, detokenize("tokens")).drop("dataset")
 
 
 def ingest_article_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,8 +87,9 @@ def _decoded_files(spark: SparkSession, data_dir: str, folder: str, extension: s
     return files.withColumns(columns).where("document_id IS NOT NULL")
 
 
-def _unreadable(files: DataFrame, reason: str = "not UTF-8") -> dict[Layout, DataFrame]:
-    return {layouts.quarantine("dataset_files"): files.where("content IS NULL").withColumn("reason", F.lit(reason))}
+def _unreadable(files: DataFrame, kind: str, reason: str = "not UTF-8") -> dict[Layout, DataFrame]:
+    quarantine = layouts.quarantine(kind, SCHEMAS["dataset_files"])
+    return {quarantine: files.where("content IS NULL").withColumn("reason", F.lit(reason))}
 
 
 def ingest_document_files(
@@ -107,7 +109,7 @@ def ingest_document_files(
             "country_code": F.lit(country_code),
         }
     )
-    return Output(spark, output).publish({layouts.DOCUMENT_RECORDS: records, **_unreadable(files)})[0]
+    return Output(spark, output).publish({layouts.DOCUMENT_RECORDS: records, **_unreadable(files, "document_files")})[0]
 
 
 def ingest_key_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -115,7 +117,7 @@ def ingest_key_files(spark: SparkSession, data_dir: str, output: str | None = No
     files = _decoded_files(spark, data_dir, "keys", "key")
     phrases = F.filter(text.lines("content"), lambda line: F.size(text.words(line)) > 1)
     records = files.withColumns({"dataset": F.lit(KEY_FILE_DATASET), "keyphrases": phrases})
-    contents = {layouts.GOLD: records.where("content IS NOT NULL"), **_unreadable(files)}
+    contents = {layouts.GOLD: records.where("content IS NOT NULL"), **_unreadable(files, "key_files")}
     return Output(spark, output).publish(contents)[0].drop("dataset")
 
 
@@ -136,7 +138,7 @@ def ingest_topic_files(spark: SparkSession, data_dir: str, output: str | None =
     contents = {
         layouts.TOPIC_DOCUMENTS: versions.dropna(subset="text").groupBy("topic_id", "document_name").agg(latest_text),
         layouts.GOLD: gold.selectExpr(f"'{TOPIC_DATASET}' AS dataset", "topic_id AS document_id", "keyphrases"),
-        **_unreadable(files, "not UTF-8, or not complete JSON of topics"),
+        **_unreadable(files, "topic_files", "not UTF-8, or not complete JSON of topics"),
     }
     texts, records, _ = Output(spark, output).publish(contents)
     return join_skewed(texts, records.selectExpr("document_id AS topic_id", "keyphrases"), ["topic_id"])

@@ -86,9 +86,9 @@ def retry_failed_corpora(spark: SparkSession, data_dir: str, output: str | None
     )
     failed = names.select("*", "newest.*").where("outcome = 'FAILED'")
     failed = failed.selectExpr("*", "state = 'FAILED' AS needs_delete")
-    saved = tables[layouts.RETRY_LIST].write(failed, replacing=histories)
+    saved = tables[layouts.RETRY_LIST].write(failed)
     bodies = saved.select("corpus_name", request_body("corpus_name", "source_prefix", "source_table"))
-    tables[layouts.RETRY_REQUESTS].write(bodies, replacing=histories)
+    tables[layouts.RETRY_REQUESTS].write(bodies)
     return saved
 
 

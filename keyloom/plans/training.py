@@ -27,7 +27,7 @@ def learn_pos_tagger(spark: SparkSession, data_dir: str, output: str | None = No
     """Learn to tag words by their spelling, save that model, and return its cross-validated predictions."""
     words = spread(read_table(spark, data_dir, "word_model"))
     words = materialize(words.select("word", fold_of("word").alias("fold"), "pos_tag"))
-    Output(spark, output)[layouts.TAGGER_ENDINGS].replace_all(tagger.train(words))
+    Output(spark, output)[layouts.TAGGER_ENDINGS].write(tagger.train(words))
     others = words.withColumnRenamed("fold", "own_fold").withColumn("fold", each_of(range(FOLDS)))
     return tagger.predict(words, tagger.train(others.where("fold != own_fold"), ["fold"]), ["fold"])
 
@@ -43,7 +43,7 @@ def learn_word_vectors(
     """Train and save a vector for every repeated word of the source rows and text objects."""
     rows, objects = (read_table(spark, data_dir, name).select("text") for name in ("source_texts", "text_objects"))
     vectors = word_vectors.train(rows.union(objects), dimensions, window, min_count)
-    return Output(spark, output)[layouts.WORD_VECTORS].replace_all(vectors)
+    return Output(spark, output)[layouts.WORD_VECTORS].write(vectors)
 
 
 def learn_word_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def learn_word_model(spark: SparkSession, data_dir: str, output: str | None = No
     tables = Output(spark, output)
     vectors = learn_word_vectors(spark, data_dir, tables.folder)
     guesses = tagger.predict(vectors.select("word").join(listed, "word", "left_anti"), tagger.train(listed))
-    return tables[layouts.WORD_MODEL].replace_all(vectors.join(listed.union(guesses), "word"))
+    return tables[layouts.WORD_MODEL].write(vectors.join(listed.union(guesses), "word"))
 
 
 def learn_keyphrase_reranker(

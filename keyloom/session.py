@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tasks that run a model are worth starting for far less than a megabyte.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One extraction generates more classes than the default cache holds, and streams run it batch after batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,7 +8,7 @@ _PART = ("corpus_id", "part")
 _LENGTH = ("ngram_len",)
 _NGRAM = "corpus_id string, ngram_len int, ngram string"
 _NGRAM_KEY = ("corpus_id", "ngram_len", "ngram")
-_BY_CORPUS_AND_LENGTH = {"key": _CORPUS, "partition_by": _LENGTH, "sort_by": _CORPUS}
+_BY_CORPUS_AND_LENGTH = {"key": _CORPUS, "partition_by": _LENGTH, "sort_by": "corpus_id"}
 
 # The stages of a corpus build. Building a corpus again replaces its rows.
 MANIFEST = Layout(
@@ -24,7 +24,8 @@ PARTIAL_FREQUENCIES = Layout(
 PARTIAL_CONTRIBUTIONS = Layout(
     "partial_contributions", f"{_NGRAM}, part bigint, contrib double", "json", key=_PART, partition_by=_LENGTH
 )
-FREQUENCIES = Layout("frequencies", f"{_NGRAM}, ngram_freq bigint", **_BY_CORPUS_AND_LENGTH)
+# The frequency table repeats each n-gram's contribution, which spares scoring a join of the two.
+FREQUENCIES = Layout("frequencies", f"{_NGRAM}, ngram_freq bigint, ngram_contrib double", **_BY_CORPUS_AND_LENGTH)
 CONTRIBUTIONS = Layout("contributions", f"{_NGRAM}, ngram_contrib double", **_BY_CORPUS_AND_LENGTH)
 SCORES = Layout("scores", f"{_NGRAM}, ngram_freq bigint, score double", **_BY_CORPUS_AND_LENGTH)
 SCORE_LINES = Layout("score_lines", SCORES.schema, "json", key=_CORPUS, partition_by=_LENGTH)
@@ -45,7 +46,7 @@ LATEST_KEYPHRASES = Layout(
     "latest_keyphrases", "tag string, keyphrase string, score double, run_epoch bigint, file_name string", key=("tag",)
 )
 
-# The registry. ``recipe`` is the fingerprint of the config that a corpus was built with.
+# The registry. ``recipe`` names the job and the config that a corpus was built with.
 REGISTRY = Layout(
     "registry", "corpus_id string, corpus_name string, state string, changed_at timestamp, recipe string", key=_CORPUS
 )
@@ -62,9 +63,9 @@ RETRY_LIST = Layout(
     "retry_list",
     "corpus_name string, corpus_id string, source_prefix string, source_table string, attempts bigint,"
     " failures bigint, needs_delete boolean",
-    key=("corpus_name",),
+    replaced_whole=True,
 )
-RETRY_REQUESTS = Layout("retry_requests", "corpus_name string, body string", "json", key=("corpus_name",))
+RETRY_REQUESTS = Layout("retry_requests", "corpus_name string, body string", "json", replaced_whole=True)
 PLANNED_REQUESTS = Layout(
     "planned_requests", "dataset string, plan_mode string, run_no int, body string", "json", ("dataset", "plan_mode")
 )
@@ -101,46 +102,40 @@ METRICS = Layout(
 )
 
 # Tables that are kept current increment by increment.
-TOTALS = Layout("totals", f"{_NGRAM}, ngram_freq bigint, ngram_contrib double", key=_NGRAM_KEY)
+TOTALS = Layout("totals", FREQUENCIES.schema, key=_NGRAM_KEY, sort_by="corpus_id")
 MERGED_TOTALS = Layout("merged_totals", f"{TOTALS.schema}, merge_action string, increment string", key=_NGRAM_KEY)
-STREAMED_MANIFEST = Layout("streamed_manifest", "corpus_id string, file_id bigint, doc_id bigint, text string")
-STREAMED_PARTIALS = Layout("streamed_partials", f"{_NGRAM}, part bigint, freq bigint, contrib double", key=_PART)
+STREAMED_MANIFEST = Layout(
+    "streamed_manifest", "corpus_id string, file_id bigint, doc_id bigint, text string", sort_by="file_id"
+)
+STREAMED_PARTIALS = Layout(
+    "streamed_partials", f"{_NGRAM}, part bigint, freq bigint, contrib double", key=_PART, sort_by="corpus_id"
+)
 WORD_FREQUENCIES = Layout("word_frequencies", "feed string, word string, freq bigint", key=("feed", "word"))
 _DAY, _DAY_KEY = "language_code string, epoch_day bigint", ("language_code", "epoch_day")
-DAILY_COUNTS = Layout("daily_counts", f"{_DAY}, ngram string, occurrences bigint", key=(*_DAY_KEY, "ngram"))
+DAILY_COUNTS = Layout(
+    "daily_counts", f"{_DAY}, ngram string, occurrences bigint", key=(*_DAY_KEY, "ngram"), sort_by="epoch_day"
+)
 DAILY_LISTS = Layout("daily_lists", f"{_DAY}, freq_rank int, ngram string, occurrences bigint", key=_DAY_KEY)
-CURRENT_DOCUMENTS = Layout("current_documents", SCHEMAS["source_texts"], key=("doc_id",))
+CURRENT_DOCUMENTS = Layout("current_documents", SCHEMAS["source_texts"], key=("doc_id",), sort_by="doc_id")
 INGESTED_OBJECTS = Layout("ingested_objects", "object_key string, corpus string, text string")
 INGEST_EVENTS = Layout("ingest_events", "object_key string, event string, run_epoch bigint", "json")
 OBJECT_KEYPHRASES = Layout(
     "object_keyphrases",
     "object_key string, state string, keyphrases array<string>, scores array<double>, run_epoch bigint",
 )
-EVENT_LOG = Layout("event_log", SCHEMAS["corpus_events"])
+EVENT_LOG = Layout("event_log", SCHEMAS["corpus_events"], sort_by="corpus_id")
 
 # Learned models.
-TAGGER_ENDINGS = Layout("tagger_endings", "ending string, predicted_tag string, support bigint")
-WORD_VECTORS = Layout("word_vectors", "word string, freq bigint, embedding array<float>")
-WORD_MODEL = Layout("word_model", SCHEMAS["word_model"])
+TAGGER_ENDINGS = Layout("tagger_endings", "ending string, predicted_tag string, support bigint", replaced_whole=True)
+WORD_VECTORS = Layout("word_vectors", "word string, freq bigint, embedding array<float>", replaced_whole=True)
+WORD_MODEL = Layout("word_model", SCHEMAS["word_model"], replaced_whole=True)
 RERANKER_REPORTS = Layout(
     "reranker_reports",
     "model_path string, examples bigint, score_auc double, probability_auc double, run_epoch bigint",
     "json",
 )
 
-# What identifies the rows of an input that a rerun sets aside again, so that they aren't doubled.
-_QUARANTINE_KEYS = {
-    "text_objects": "object_key",
-    "gold_objects": "object_key",
-    "dataset_files": "file_path",
-    "token_rows": "dataset",
-    "corpus_requests": "corpus_id",
-    "freq_partials": "corpus_id",
-    "contrib_partials": "corpus_id",
-}
-
 
-def quarantine(source: str, schema: str | None = None) -> Layout:
-    """Where the rows of an input table go that cannot be used, each with the ``reason``."""
-    columns = f"{schema or SCHEMAS[source]}, reason string"
-    return Layout(f"quarantine/{source}", columns, "json", key=(_QUARANTINE_KEYS[source],))
+def quarantine(name: str, schema: str | None = None) -> Layout:
+    """Where the input rows go that the latest run couldn't use, each with the ``reason``."""
+    return Layout(f"quarantine/{name}", f"{schema or SCHEMAS[name]}, reason string", "json", replaced_whole=True)

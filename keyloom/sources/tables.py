@@ -3,13 +3,16 @@
 Every write goes to a new folder ``batch=NUMBER-LABEL`` and counts once Spark has marked it a success.
 Nothing is overwritten or removed, so a reader sees each write whole or not at all. A label names a unit
 of work: writing the same label again does nothing. Each table takes one writer at a time.
+
+A batch labelled ``snapshot`` holds the whole table. Of the batches before it, only the success marks are
+still needed once the jobs that were running have ended.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +29,9 @@ from keyloom.workspace import new_folder
 # With more batches than this to resolve, a keyed table is rewritten as a single one.
 MAX_LIVE_BATCHES = 64
 
+# How many wanted values are named one by one in a filter.
+MAX_FILTER_VALUES = 200
+
 _SNAPSHOT = "snapshot"
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"compression": "gzip"}}
 
@@ -34,9 +40,11 @@ _FORMAT_OPTIONS = {"parquet": {}, "json": {"compression": "gzip"}}
 class Layout:
     """How a table is stored.
 
-    Rows that share a ``key`` are replaced together. With ``lookup_by``, rows go to hash buckets of those
-    columns: one value is then found in one folder, without a folder for each of millions of values.
-    ``sort_by`` needs no shuffle, and lets Parquet skip most of every file for a filter on those columns.
+    A write replaces the rows that share a ``key`` with it, or all rows if the table is ``replaced_whole``;
+    otherwise it appends. With ``lookup_by``, rows go to hash buckets of those columns: one value is then
+    found in one folder, without a folder for each of millions of values.
+    ``sort_by`` needs no shuffle, and lets Parquet skip most data for a filter on that column. In a table
+    with a key it must be a key column.
     """
 
     name: str
@@ -45,7 +53,8 @@ class Layout:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     lookup_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    sort_by: str | None = None
+    replaced_whole: bool = False
 
 
 class Table:
@@ -68,7 +77,14 @@ class Table:
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with some row of ``wanted`` in all its columns."""
-        return join_skewed(self.read(), wanted.distinct(), wanted.columns, "left_semi").select(*self._columns)
+        rows = self._current(self._skipping_filter(wanted))
+        return join_skewed(rows, wanted.distinct(), wanted.columns, "left_semi").select(*self._columns)
+
+    def read_touched(self, label: str, columns: Sequence[str]) -> DataFrame:
+        """The current rows of the groups, by ``columns``, that the write under a label has touched."""
+        if self.labels() == [label]:
+            return self.read()
+        return self.read_matching(self.read_batch(label).select(*columns))
 
     def lookup(self, *values: object) -> DataFrame:
         """The current rows with these values of the ``lookup_by`` columns."""
@@ -84,6 +100,9 @@ class Table:
 
         The earlier rows of the keys in ``replacing`` go as well, even if no new rows follow them.
         """
+        if self.layout.replaced_whole:
+            self._save(rows, self._next_batch(_SNAPSHOT))
+            return self.read()
         label = label or uuid.uuid4().hex
         require(bool(re.fullmatch(r"[\w.-]+", label)) and label != _SNAPSHOT, f"{label!r} cannot be a label")
         if label not in self.labels():
@@ -92,7 +111,7 @@ class Table:
                 self._conform(replacing, self._key).distinct().write.parquet(f"{self.folder}/replaced/batch={batch}")
             self._save(rows, batch)
             if self._key and len(live) >= MAX_LIVE_BATCHES:
-                self.replace_all(self.read())
+                self._save(self.read(), self._next_batch(_SNAPSHOT))
         return self.read_batch(label)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
@@ -102,10 +121,14 @@ class Table:
             rows = rows.union(self.read_matching(rows.select(*self._key)))
         return self.write(combine(rows), label)
 
-    def replace_all(self, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table. Of older batches only the success marks are ever read again."""
-        self._save(rows, self._next_batch(_SNAPSHOT))
-        return self.read()
+    def _skipping_filter(self, wanted: DataFrame) -> Column:
+        """True for all wanted rows, in a form that spares an increment the scan of unrelated old files."""
+        name = self.layout.sort_by
+        if name not in wanted.columns:
+            return F.lit(True)
+        lowest = [row[0] for row in wanted.select(name).distinct().orderBy(name).head(MAX_FILTER_VALUES)]
+        named = F.col(name).isin(lowest)
+        return named if len(lowest) < MAX_FILTER_VALUES else named | (F.col(name) > lowest[-1])
 
     def _batches(self, pattern: str) -> list[str]:
         paths = filesystem.glob(self.spark, f"{self.folder}/{pattern}")
@@ -136,7 +159,7 @@ class Table:
             rows = rows.selectExpr("*", f"{buckets} AS buckets", bucket).hint("rebalance", "bucket")
             folders += ["buckets", "bucket"]
         if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self.layout.sort_by)
+            rows = rows.sortWithinPartitions(*folders, self.layout.sort_by)
         writer = rows.write.format(self.layout.format).options(**_FORMAT_OPTIONS[self.layout.format])
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(folders).save(f"{self.folder}/batch={batch}")

@@ -29,7 +29,8 @@ def stream_word_frequencies(
     frequencies = tables[layouts.WORD_FREQUENCIES]
     # A batch is often just a few files, which would leave most cores without text to split.
     rows = read_stream(spark, data_dir, "source_texts", max_files).repartition(spark.sparkContext.defaultParallelism)
-    drain(ngrams.word_counts(rows, ["feed"]), tables, "words", frequencies.write)
+    # A repeated batch must run again to commit its state. It carries totals, so writing it twice does no harm.
+    drain(ngrams.word_counts(rows, ["feed"]), tables, "words", lambda totals, _: frequencies.write(totals))
     return frequencies.read()
 
 
@@ -52,8 +53,8 @@ def stream_daily_candidates(
         return found.groupBy(*day, "ngram").agg(F.sum("occurrences").alias("occurrences"))
 
     def update(batch: DataFrame, label: str) -> None:
-        changed = counts.merge(candidates(batch, day, model, Settings()).where("ngram_len > 1"), add_up, label)
-        touched = counts.read_matching(changed.select(*day))
+        counts.merge(candidates(batch, day, model, Settings()).where("ngram_len > 1"), add_up, label)
+        touched = counts.read_touched(label, day)
         lists.write(top_per_group(touched, day, [F.desc("occurrences"), "ngram"], top_k, "freq_rank"), label)
 
     rows = read_stream(spark, data_dir, "source_texts", max_files)
@@ -80,12 +81,13 @@ def stream_feed_ngram_metrics(
     totals = tables[layouts.TOTALS]
 
     def update(batch: DataFrame, label: str) -> None:
-        parts = manifest.write(batch, label).select("corpus_id", "file_id")
-        found = metrics.sightings(row_manifest(manifest.read_matching(parts), CORPUS), CORPUS, model, job.settings)
+        manifest.write(batch, label)
+        parts = row_manifest(manifest.read_touched(label, ["corpus_id", "file_id"]), CORPUS)
+        found = metrics.sightings(parts, CORPUS, model, job.settings)
         # Phrases without weight are stored too: they name the totals that may have lost their last part.
-        touched = partials.write(metrics.part_weights(found, CORPUS), label).select(*totals.layout.key)
-        sums = metrics.add_partials(metrics.weighty(partials.read_matching(touched)), CORPUS)
-        totals.write(sums, label, replacing=touched)
+        recounted = partials.write(metrics.part_weights(found, CORPUS), label)
+        sums = metrics.add_partials(metrics.weighty(partials.read_touched(label, totals.layout.key)), CORPUS)
+        totals.write(sums, label, replacing=recounted)
 
     drain(feed_documents(read_stream(spark, data_dir, "source_texts", max_files), job), tables, "metrics", update)
     return totals.read().withColumnRenamed("corpus_id", "feed")
@@ -107,9 +109,9 @@ def stream_top_phrases(
 
     def update(batch: DataFrame, label: str) -> None:
         sums = batch.withColumnsRenamed({"freq": "ngram_freq", "contrib": "ngram_contrib"})
-        touched = totals.merge(sums, lambda rows: metrics.add_totals(rows, CORPUS), label).select(*CORPUS)
-        scores = scoring.score_ngrams(totals.read_matching(touched), CORPUS).dropna(subset="score")
-        lists.write(selection.top_phrases(scores, CORPUS, top_k), label, replacing=touched)
+        changed = totals.merge(sums, lambda rows: metrics.add_totals(rows, CORPUS), label)
+        scores = scoring.score_ngrams(totals.read_touched(label, CORPUS), CORPUS).dropna(subset="score")
+        lists.write(selection.top_phrases(scores, CORPUS, top_k), label, replacing=changed)
 
     sources = (read_stream(spark, data_dir, name, max_files) for name in ("freq_partials", "contrib_partials"))
     drain(metrics.stack_partials(*sources), tables, "phrases", update)

@@ -31,7 +31,7 @@ def stream_registry_state(
     def update(batch: DataFrame, label: str) -> None:
         touched = log.write(batch, label).select("corpus_id")
         affected = requests.join(touched.distinct(), "corpus_id", "left_semi")
-        merge_into_registry(tables, lifecycle.replay(affected, log.read_matching(touched)), label)
+        merge_into_registry(tables, lifecycle.replay(affected, log.read_touched(label, ["corpus_id"])), label)
 
     unlisted = requests.join(registry.read(), "corpus_id", "left_anti")
     merge_into_registry(tables, lifecycle.replay(unlisted, log.read()))

@@ -1,6 +1,7 @@
 """The expected rows of every job with an exact result. Each public method is named after its job."""
 
 import datetime
+import json
 import re
 from collections import Counter, defaultdict, namedtuple
 from fractions import Fraction
@@ -369,16 +370,24 @@ class Expected:
             yield from ((request.id, key, None, None, text) for key, text in objects)
             yield from ((request.id, None, row["file_id"], row["doc_id"], row["text"]) for row in rows)
 
+    def _serve(self, it):
+        objects, rows = self._requested(it)
+        try:
+            rule = it.max_length, it.pattern or language.NOUN_PHRASE
+            totals = self._words.totals(object_parts(objects) + row_parts(rows), *rule)
+        except re.error:
+            totals = {}
+        phrases = [phrase for phrase, _ in self._select(totals, it.top_k, it.metric, it.threshold)]
+        return it.id, it.tag, "READY" if phrases else it.state.replace("CREATING", "FAILED"), phrases
+
     def run_corpus_requests(self):
-        for it in self._requests:
-            objects, rows = self._requested(it)
-            try:
-                rule = it.max_length, it.pattern or language.NOUN_PHRASE
-                totals = self._words.totals(object_parts(objects) + row_parts(rows), *rule)
-            except re.error:
-                totals = {}
-            phrases = [phrase for phrase, _ in self._select(totals, it.top_k, it.metric, it.threshold)]
-            yield it.id, it.tag, "READY" if phrases else it.state.replace("CREATING", "FAILED"), phrases
+        return map(self._serve, self._requests)
+
+    def rebuild_failed_corpora(self):
+        for name, corpus, prefix, table, *_ in self.retry_failed_corpora():
+            body = json.dumps({"CorpusName": name, "SourcePrefix": prefix, "SourceTable": table})
+            settings = parsing.request({"body": body, "received_at": datetime.datetime.now(datetime.UTC)})
+            yield self._serve(Request(f"{corpus}-retry", *settings))
 
     @cached_property
     def _received(self):
@@ -546,8 +555,11 @@ class Expected:
     def evaluate_exact_match(self):
         return self._exact_match(self._corpora)
 
+    def _registered(self):
+        return {request.name for request, *_ in self._items() if "-" in request.name}
+
     def evaluate_registered_corpora(self):
-        return self._exact_match({request.name for request, *_ in self._items() if "-" in request.name})
+        return self._exact_match(self._registered())
 
     def evaluate_at_cutoffs(self):
         for cutoff in (5, 10, 15, 100):
@@ -576,17 +588,23 @@ class Expected:
     def best_reference_matches(self):
         return [(tag, *row) for tag in self._gold for row in ranking.best_matches(*self._sides(tag))]
 
-    def evaluate_rouge_l(self, lists=None):
+    def _rouge_l(self, tags, lists=None):
         def mean_match(tag):
             return np.mean([row[-3:] for row in ranking.best_matches(*self._sides(tag, lists))] or [(0, 0, 0)], 0)
 
-        datasets = grouped((dataset(tag), mean_match(tag)) for tag in self._corpora)
+        datasets = grouped((dataset(tag), mean_match(tag)) for tag in tags)
         return [(name, len(means), *np.mean(means, 0).tolist()) for name, means in datasets.items()]
 
+    def evaluate_rouge_l(self):
+        return self._rouge_l(self._corpora)
+
+    def evaluate_registered_rouge_l(self):
+        return self._rouge_l(self._registered())
+
     def experiment_rouge_l(self):
         owners = ((corpus, key) for corpus, documents in self._corpora.items() for key, _ in documents)
         pooled = grouped((corpus, phrase) for corpus, key in owners for phrase in self._object_keyphrases[key])
-        return self.evaluate_rouge_l({corpus: ranking.by_score(phrases) for corpus, phrases in pooled.items()})
+        return self._rouge_l(self._corpora, {corpus: ranking.by_score(phrases) for corpus, phrases in pooled.items()})
 
     def missed_gold_phrases(self):
         for tag, documents in self._corpora.items():

@@ -12,7 +12,6 @@ from tests.odd_tables import OddTables, write_tables
 SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.memory": "6g",
 }
 

@@ -9,7 +9,7 @@ import pytest
 from keyloom.cli import jobs
 from keyloom.operators import metrics
 from keyloom.operators.scoring import IntegrityError
-from keyloom.plans import counting, evaluation, extraction, ingest, manifests, registry, runs, selection
+from keyloom.plans import counting, evaluation, extraction, ingest, manifests, registry, runs, selection, serving
 from keyloom.sources import layouts
 from keyloom.sources.tables import Output
 from tests.odd_tables import moment, write_tables
@@ -29,7 +29,7 @@ def test_build_survives_a_stop_in_every_stage(spark, odd_data, expected, tables,
     def run():
         return extraction.keyphrases_from_objects(spark, odd_data, tables.folder)
 
-    for stage in ("registry", "manifest", "contributions", "keyphrases"):
+    for stage in ("registry", "manifest", "frequencies", "contributions", "keyphrases"):
         stop_once(stage)
         with pytest.raises(InterruptedError):
             run()
@@ -46,7 +46,7 @@ def test_build_survives_a_stop_in_every_stage(spark, odd_data, expected, tables,
     states = [(corpus, "READY" if corpus in ready else "FAILED") for corpus in corpora]
     assert_same_rows(tables[layouts.REGISTRY].read().select("corpus_id", "state"), states)
     totals = expected("compute_ngram_metrics")
-    assert_same_rows(tables[layouts.FREQUENCIES].read(), [row[:4] for row in totals])
+    assert_same_rows(tables[layouts.FREQUENCIES].read(), totals)
     assert_same_rows(tables[layouts.CONTRIBUTIONS].read(), [(*row[:3], row[4]) for row in totals if row[4]])
     of_tag = tables[layouts.KEYPHRASES].lookup("web-notes-big").select("tag", "phrase_rank", "keyphrase", "score")
     assert_same_rows(of_tag, [row for row in wanted if row[0] == "web-notes-big"])
@@ -68,7 +68,7 @@ def test_rerun_builds_only_new_and_failed_corpora_until_the_config_changes(spark
 def test_served_requests_are_not_built_again(spark, odd_data, expected, tables):
     registry.register_corpus_requests(spark, odd_data, tables.folder)
     for _ in range(2):
-        served = extraction.run_corpus_requests(spark, odd_data, tables.folder)
+        served = serving.run_corpus_requests(spark, odd_data, tables.folder)
         assert_same_rows(served, expected("run_corpus_requests"))
     assert len(tables[layouts.KEYPHRASES].labels()) == 1
     assert tables[layouts.KEYPHRASES].lookup("shared").select("corpus_id").distinct().count() == 2
@@ -156,5 +156,5 @@ def test_datasets_can_be_loaded_again_and_looked_up(spark, odd_data, expected, t
     loaders = ("ingest_article_datasets", "ingest_token_datasets", "ingest_detokenized_dataset")
     assert tables[layouts.DOCUMENTS].read().count() == sum(len(expected(name)) for name in loaders)
     assert tables[layouts.DOCUMENT_RECORDS].read().count() == len(expected("ingest_document_files"))
-    quarantined = tables[layouts.quarantine("dataset_files")].read().selectExpr("split(file_path, '/')[0] AS folder")
-    assert_same_rows(quarantined.groupBy("folder").count(), [("docs", 3), ("keys", 3), ("topics", 12)])
+    quarantines = [layouts.quarantine(f"{kind}_files", "file_path string") for kind in ("document", "key", "topic")]
+    assert [tables[layout].read().count() for layout in quarantines] == [3, 3, 12]

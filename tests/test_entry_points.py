@@ -38,7 +38,7 @@ def test_config_changes_only_what_it_names():
     config = manifests.DEFAULT_TABLE_CONFIG.updated('{"top_k": 5, "end": 1740000000}')
     assert (config.settings.top_k, config.settings.max_length) == (5, 10)
     assert (config.rows.start_ms, config.rows.end_ms) == (1738368000000, 1740000000000)
-    assert config.fingerprint() == config.updated("{}").fingerprint() != JobConfig().fingerprint()
+    assert config.recipe("feeds") == config.updated("{}").recipe("feeds") != JobConfig().recipe("feeds")
 
 
 def test_invalid_job_parameters_are_refused(spark, odd_data):

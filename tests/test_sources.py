@@ -69,6 +69,16 @@ def test_table_replaces_by_key_and_applies_a_label_once(spark, output, monkeypat
     assert_same_rows(table.lookup(""), [("", 4)])
 
 
+@pytest.mark.parametrize("wanted", [[], [2, 7], [1, 3, 4, 8, 11]])
+def test_skipping_old_files_loses_no_matching_row(spark, output, monkeypatch, wanted):
+    monkeypatch.setattr(tables, "MAX_FILTER_VALUES", 3)
+    table = Table(spark, output, Layout("numbers", "id bigint, version int", key=("id",), sort_by="id"))
+    table.write(spark.range(10).selectExpr("id", "1 AS version"))
+    table.write(spark.range(4, 8).selectExpr("id", "2 AS version"))
+    matching = table.read_matching(spark.createDataFrame([(number,) for number in wanted], "id bigint"))
+    assert_same_rows(matching, [(number, 1 + (4 <= number < 8)) for number in wanted if number < 10])
+
+
 def test_unfinished_write_neither_adds_nor_removes_rows(spark, output, stop_once):
     table, first = Table(spark, output, LAYOUT), spark.createDataFrame([("a", 1)], LAYOUT.schema)
     table.write(first)

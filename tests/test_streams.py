@@ -1,6 +1,7 @@
 """Streams over many batches, with a crash in the middle of one and a restart after more files arrived."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -45,6 +46,11 @@ def test_batches_crashes_and_restarts_change_nothing(spark, tmp_path, odd_rows,
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         run()
     assert_same_rows(run(), expected(name))
+
+    # As if the stream had died after its last write but before it could record the batch as done.
+    [progress] = Path(output, "progress").iterdir()
+    for record in ("2", ".2.crc"):
+        (progress / "commits" / record).unlink()
     assert_same_rows(run(), expected(name))
 
 
