@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="another job parameter"
     )
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--result", help="new folder for the job's result as Parquet; otherwise its start is shown")
     return parser
 
@@ -69,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except TypeError as error:
         parser.error(f"{given.job}: {error}")
 
-    spark = build_session()
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in given.conf))
     try:
         if "model" in options:
             options["model"] = load_snapshots(spark, options["model"])

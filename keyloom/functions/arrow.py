@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom.session import ship_package
@@ -27,6 +28,28 @@ def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Batches], sche
     return rows.mapInArrow(run, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    step: Callable[[pa.RecordBatch, pa.RecordBatch], Batches],
+    schema: StructType,
+) -> DataFrame:
+    """Run a step on the two sides of every key that both tables have. The caller bounds the groups' sizes."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        if not len(left_rows) or not len(right_rows):
+            return arrow_schema.empty_table()
+        sides = (table.combine_chunks().to_batches()[0] for table in (left_rows, right_rows))
+        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in step(*sides)], arrow_schema)
+
+    ship_package(left.sparkSession)
+    # Where both sides derive from one table, fresh column ids keep Spark from mixing them up.
+    left_groups, right_groups = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return left_groups.cogroup(right_groups).applyInArrow(run, schema)
+
+
 def schema_with(rows: DataFrame, kept: list[str], added: str) -> StructType:
     """The schema of some columns of ``rows``, followed by the columns declared in ``added``."""
     return StructType([rows.schema[name] for name in kept] + StructType.fromDDL(added).fields)

@@ -12,6 +12,7 @@ SEGMENT_WORDS = 256
 # White space is Unicode's plus the four ASCII separators. In Java, \v is every vertical white space.
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _NO_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
+ONE_WORD = rf"\A{_NO_SPACE}+\z"
 _LINE_BREAK = r"[\v\x1c-\x1e]"
 _SPACE_IN_LINE = r"[\p{Zs}\t\x1f]"
 _CORE = r"[\p{L}\p{M}\p{N}]"

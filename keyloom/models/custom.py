@@ -47,12 +47,12 @@ class CustomModel(Model):
         for language, load in self._load_taggers.items():
             rows = np.flatnonzero(codes == language)
             if len(rows):
-                tags[rows] = self._load_once(language, load)(phrases.take(rows).to_pylist())
+                tags[rows] = self._load_once(language, load)(arrow.to_strings(phrases.take(rows)))
         return pa.array(tags, pa.string())
 
     def encode(self, texts: pa.Array) -> np.ndarray:
         encoder = self._load_once(None, self._load_encoder)
-        return unit_rows(np.asarray(encoder(texts.to_pylist()), np.float64))
+        return unit_rows(np.asarray(encoder(arrow.to_strings(texts)), np.float64))
 
     def known_words(self, texts: pa.Array) -> np.ndarray:
         return arrow.split_words(texts)[1]

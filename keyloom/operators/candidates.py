@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyloom.config import Settings, setting_columns
 from keyloom.functions import arrow
+from keyloom.functions.patterns import TagPattern, tag_pattern
 from keyloom.functions.phrases import is_wellformed
 from keyloom.functions.text import countable_text, lines
 from keyloom.functions.vectors import divisors, dot
@@ -71,7 +72,7 @@ def _compose_from_words(
         for part, max_length, pos_pattern in _slices_by_rule(batch):
             words = _TaggedWords(lexicon, part["contexts"])
             centroids = encoding.mean_segment_vectors(part["segments"], lexicon) if "contribution" in measures else None
-            for windows in words.windows(max_length, pos_pattern):
+            for windows in words.windows(max_length, tag_pattern(pos_pattern)):
                 owners, found = words.distinct_phrases(*windows, centroids)
                 yield arrow.batch_with(part, keys, owners, **{name: found[name] for name in columns})
 
@@ -104,7 +105,7 @@ class _TaggedWords:
         self._ids_in_document = arrow.number_pairs(self._documents, self._word_ids)
         self._log_counts = np.log(np.bincount(self._ids_in_document[0]))[self._ids_in_document[0]]
 
-    def windows(self, max_length: int, pos_pattern: str) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    def windows(self, max_length: int, pattern: TagPattern) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
         """Per length: the word positions of the windows to report, their tags, and whether these match.
 
         All single words are reported, longer windows only if they match. Windows grow by one word at a
@@ -119,7 +120,7 @@ class _TaggedWords:
             tag_ids, examples = arrow.number_pairs(shorter, added)
             parts = strings.take(shorter[examples]), self._tags.dictionary.take(added[examples])
             strings = pc.binary_join_element_wise(*parts, "")
-            verdicts = np.array([encoding.match_tags(pos_pattern, tags) for tags in arrow.to_strings(strings)])
+            verdicts = np.array([pattern.verdict(tags) for tags in arrow.to_strings(strings)])
             matches, viable = verdicts[:, 0][tag_ids], verdicts[:, 1][tag_ids]
 
             reported = matches | (length == 1)

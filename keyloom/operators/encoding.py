@@ -1,40 +1,18 @@
-"""Tags and vectors for phrases, documents and token lists."""
+"""Tags and vectors for phrases and documents."""
 
 from __future__ import annotations
 
-import re
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.config import NOUN_PHRASE_PATTERN, is_valid_pattern, whole_match
 from keyloom.functions import arrow
+from keyloom.functions.patterns import tag_pattern
 from keyloom.functions.text import segments
 from keyloom.functions.vectors import sum_rows
 from keyloom.models import LoadedModel, Model
 
-# Partial matching is trusted only with plain patterns: letters, groups, alternatives, anchors and simple repeats.
-# A look-around, for one, can reject a tag string and yet accept a longer one.
-_PLAIN_PATTERN = re.compile(r"(?:[A-Za-z.|^$)]|\((?:\?:|(?![?*]))|(?:[?*+]|\{\d+,?\d*\})(?!\+))*")
-
-
-@lru_cache(maxsize=1 << 18)
-def match_tags(pos_pattern: str, tags: str) -> tuple[bool, bool]:
-    """Whether a tag string matches the pattern, and whether it or any longer one can.
-
-    The empty pattern stands for a noun phrase, and an invalid one matches nothing.
-    """
-    pattern = pos_pattern or whole_match(NOUN_PHRASE_PATTERN)
-    if not is_valid_pattern(pattern):
-        return False, False
-    if re.match(pattern, tags):
-        return True, True
-    return False, not _PLAIN_PATTERN.fullmatch(pattern) or bool(regex.match(pattern, tags, partial=True))
-
 
 def with_tags(rows: DataFrame, column: str, model: Model) -> DataFrame:
     """Add the ``tags`` of a phrase column and ``matches_pattern``.
@@ -45,8 +23,8 @@ def with_tags(rows: DataFrame, column: str, model: Model) -> DataFrame:
 
     def step(batch: pa.RecordBatch, loaded: LoadedModel) -> arrow.Batches:
         tags = loaded.tag(batch[column], batch["language_code"])
-        pairs = zip(batch["pos_pattern"].to_pylist(), tags.to_pylist())
-        matches = [found is not None and match_tags(pattern, found)[0] for pattern, found in pairs]
+        pairs = zip(arrow.to_strings(batch["pos_pattern"]), arrow.to_strings(tags))
+        matches = [tag_pattern(pattern).matches(found) for pattern, found in pairs]
         yield arrow.batch_with(batch, kept, None, tags=tags, matches_pattern=matches)
 
     schema = arrow.schema_with(rows, kept, "tags string, matches_pattern boolean")

@@ -147,33 +147,40 @@ def _subsequences(column: str) -> Column:
     return F.expr(f"explode(array_distinct(transform({masks}, mask -> {picked}))) AS shared")
 
 
-def _match_by_index(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
-    """The same matches for large tags, without forming all pairs.
+def _offers_by_subsequence(found: DataFrame, gold: DataFrame, keys: list[str]) -> DataFrame:
+    """Of the references that contain a subsequence, only the shortest, and of those the first, can win by it.
 
-    Of the references that contain a subsequence, only the shortest, and among those the first, can win
-    by it. So each subsequence of a keyphrase meets a single reference. The rare phrases with too many
-    subsequences are compared with the distinct phrases that share a token with them.
+    So each subsequence of a keyphrase meets a single reference, however many share its tokens.
     """
+    index = gold.select("*", _subsequences("gold")).groupBy(*keys, "shared")
+    index = index.agg(F.expr("min(struct(size(gold) AS gold_size, reference_no)) AS winner"))
+    offers = join_skewed(found.select("*", _subsequences("found")), index, [*keys, "shared"])
+    return offers.selectExpr(*keys, "found", "size(shared) AS lcs", "winner.*")
+
+
+def _offers_by_token(found: DataFrame, gold: DataFrame, keys: list[str]) -> DataFrame:
+    """For the rare phrases with too many subsequences: score the distinct phrases that share a token, once."""
+    left = found.selectExpr("*", "explode(array_distinct(found)) AS token")
+    right = gold.selectExpr("*", "explode(array_distinct(gold)) AS token")
+    pairs = join_skewed(left, right, [*keys, "token"]).where("token = array_min(array_intersect(found, gold))")
+    lcs = _common_subsequence("found", "gold")
+    return pairs.selectExpr(*keys, "found", f"{lcs} AS lcs", "size(gold) AS gold_size", "reference_no")
+
+
+def _match_by_index(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
+    """The best matches of large tags, found for their distinct token lists and without forming all pairs."""
     leading = _leading(keyphrases, references, keys)
     leading = materialize(leading.withColumn("found", _stemmed_tokens(F.array("keyphrase"))[0]))
-    found = leading.select(*keys, "found").where("size(found) > 0").distinct()
+    found = deal(leading.select(*keys, "found").where("size(found) > 0").distinct(), [*keys, "found"])
     gold = references.withColumn("gold", _stemmed_tokens(F.array("gold_phrase"))[0]).groupBy(*keys, "gold")
     gold = materialize(gold.agg(F.min("reference_no").alias("reference_no"))).where("size(gold) > 0")
-    long_found, long_gold = (F.size(name) > MAX_INDEXED_TOKENS for name in ("found", "gold"))
-
-    index = gold.where(~long_gold).select("*", _subsequences("gold")).groupBy(*keys, "shared")
-    index = index.agg(F.expr("min(struct(size(gold) AS gold_size, reference_no)) AS winner"))
-    offers = join_skewed(found.where(~long_found).select("*", _subsequences("found")), index, [*keys, "shared"])
-    offers = offers.select(*keys, "found", F.size("shared").alias("lcs"), "winner.*")
-    for left, right in ((found.where(long_found), gold), (found.where(~long_found), gold.where(long_gold))):
-        pairs = join_skewed(
-            left.selectExpr("*", "explode(array_distinct(found)) AS token"),
-            right.selectExpr("*", "explode(array_distinct(gold)) AS token"),
-            [*keys, "token"],
-        ).where("token = array_min(array_intersect(found, gold))")
-        lcs = F.expr(_common_subsequence("found", "gold"))
-        offers = offers.union(pairs.select(*keys, "found", lcs, F.size("gold"), "reference_no"))
 
+    long_found, long_gold = (F.size(name) > MAX_INDEXED_TOKENS for name in ("found", "gold"))
+    offers = (
+        _offers_by_subsequence(found.where(~long_found), gold.where(~long_gold), keys)
+        .union(_offers_by_token(found.where(~long_found), gold.where(long_gold), keys))
+        .union(_offers_by_token(found.where(long_found), gold, keys))
+    )
     best = offers.groupBy(*keys, "found").agg(F.expr(f"max({_match('gold_size', 'reference_no')}) AS best"))
     matched = join_skewed(leading, best, [*keys, "found"], "left").selectExpr(
         "*", "nvl(-best.earliness, 1) AS reference_no", "size(found) AS found_size", "best.lcs", "best.gold_size"

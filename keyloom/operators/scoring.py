@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.common import rounded
-from keyloom.functions.text import words
+from keyloom.functions.text import ONE_WORD, words
 from keyloom.operators.groups import join_skewed
 
 _PROBLEM = """CASE
@@ -34,18 +34,18 @@ def score_column() -> Column:
     return rounded(F.expr(score))
 
 
-def _checked_words(totals: DataFrame, keys: list[str], word_freq: str = "ngram_freq") -> DataFrame:
-    """One row per word of each contributing n-gram; one without a word where there is none to look up."""
+def _checked_words(phrases: DataFrame, totals: DataFrame, keys: list[str], word_freq: str) -> DataFrame:
+    """One row per word of each phrase; one without a word where there is none to look up."""
     vocabulary = totals.where("ngram_len = 1").selectExpr(*keys, "ngram AS word", f"{word_freq} AS word_freq")
     own_words = F.posexplode_outer(F.when(F.isnotnull("ngram_freq"), words("ngram"))).alias("index", "word")
-    parts = totals.where("ngram_contrib IS NOT NULL").select("*", own_words)
-    return join_skewed(parts, vocabulary, [*keys, "word"], "left").withColumn("problem", F.expr(_PROBLEM))
+    looked_up = join_skewed(phrases.select("*", own_words), vocabulary, [*keys, "word"], "left")
+    return looked_up.withColumn("problem", F.expr(_PROBLEM))
 
 
 def integrity_problems(totals: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each reason why a contributing n-gram cannot be scored."""
-    problems = _checked_words(totals, keys).where("problem IS NOT NULL")
-    return problems.selectExpr(
+    checked = _checked_words(totals.dropna(subset="ngram_contrib"), totals, keys, "ngram_freq")
+    return checked.dropna(subset="problem").selectExpr(
         *keys, "ngram_len", "ngram", "nvl(index + 1, 0) AS word_no", "word", "problem", "ngram_freq", "word_freq"
     )
 
@@ -53,10 +53,16 @@ def integrity_problems(totals: DataFrame, keys: list[str]) -> DataFrame:
 def score_ngrams(totals: DataFrame, keys: list[str], word_freq: str = "ngram_freq") -> DataFrame:
     """The totals of every contributing n-gram with its ``score``, which is null for a faulty one.
 
-    Word frequencies come from the column ``word_freq`` of the one-word rows. ``totals`` is read twice,
-    so it should be stored or cheap.
+    Word frequencies come from the column ``word_freq`` of the one-word rows. ``totals`` is read more than
+    once, so it should be stored.
     """
     columns = [*keys, "ngram_len", "ngram", "ngram_freq", "ngram_contrib"]
+    contributing = totals.dropna(subset="ngram_contrib")
+    # A single word has its word frequency in its own row, and stays out of both shuffles.
+    is_word = f"ngram_len = 1 AND ngram RLIKE r'{ONE_WORD}'"
+    singles = contributing.where(is_word)
+    singles = singles.selectExpr(*columns, f"ln({word_freq}) AS log_word_freq", "ngram_freq IS NOT NULL AS sound")
     sums = F.expr("nvl(sum(ln(word_freq)), 0) AS log_word_freq"), F.expr("count(problem) = 0 AS sound")
-    phrases = _checked_words(totals, keys, word_freq).groupBy(*columns).agg(*sums)
-    return phrases.select(*columns, F.when(F.col("sound"), score_column()).alias("score"))
+    checked = _checked_words(contributing.where(f"NOT ({is_word})"), totals, keys, word_freq)
+    scorable = checked.groupBy(*columns).agg(*sums).union(singles)
+    return scorable.select(*columns, F.when(F.col("sound"), score_column()).alias("score"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.arrow import schema_with
+from keyloom.functions import arrow
 from keyloom.functions.phrases import without_contained
 from keyloom.operators.groups import join_skewed, large_groups, rank_within, split_groups
 from keyloom.workspace import materialize
@@ -46,22 +46,17 @@ def _search_with_automata(texts: DataFrame, phrases: DataFrame, keys: list[str],
     texts = join_skewed(texts, shards, keys).withColumn("_shard", F.expr("pmod(xxhash64(_row), _shards)"))
     phrases = join_skewed(phrases, shards, keys).withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
 
-    def search(shard: pa.Table, wanted: pa.Table) -> pa.Table:
+    def search(shard: pa.RecordBatch, wanted: pa.RecordBatch) -> arrow.Batches:
         automaton = ahocorasick.Automaton()
-        for phrase in wanted["phrase"].to_pylist():
-            automaton.add_word(phrase, phrase)
+        for number, phrase in enumerate(arrow.to_strings(wanted["phrase"])):
+            automaton.add_word(phrase, number)
         automaton.make_automaton()
-        rows, found = [], []
-        for row, text in enumerate(shard["text"].to_pylist()):
-            inside = sorted({phrase for _, phrase in automaton.iter(text)})
-            rows += [row] * len(inside)
-            found += inside
-        matched = shard.select(keys + kept).take(pa.array(rows, pa.int64()))
-        return matched.append_column("phrase", pa.array(found, pa.string()))
-
-    # Both sides derive from the same tables; fresh column ids keep the cogroup from mixing them up.
-    sides = [side.toDF(*side.columns).groupBy(*keys, "_shard") for side in (texts, phrases)]
-    return sides[0].cogroup(sides[1]).applyInArrow(search, schema_with(texts, keys + kept, "phrase string"))
+        inside = [{number for _, number in automaton.iter(text)} for text in arrow.to_strings(shard["text"])]
+        numbers, rows = arrow.unnest(pa.array(inside, pa.list_(pa.int32())))
+        yield arrow.batch_with(shard, keys + kept, rows, phrase=wanted["phrase"].take(numbers))
+
+    schema = arrow.schema_with(texts, keys + kept, "phrase string")
+    return arrow.map_cogroups(texts, phrases, [*keys, "_shard"], search, schema)
 
 
 def _join_on_substrings(texts: DataFrame, phrases: DataFrame, keys: list[str], kept: list[str]) -> DataFrame:

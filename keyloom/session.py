@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins skip their sorts where the measured partitions of one side are small enough to hash.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Tasks that run a model are worth starting for far less than a megabyte.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One extraction generates more classes than the default cache holds, and streams run it batch after batch.

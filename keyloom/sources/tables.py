@@ -58,6 +58,8 @@ class Layout:
 
 
 class Table:
+    """One table of an output folder."""
+
     def __init__(self, spark: SparkSession, output: str, layout: Layout):
         self.spark, self.layout, self.folder = spark, layout, f"{output}/{layout.name}"
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(layout.schema)}
@@ -168,8 +170,8 @@ class Table:
         schema = f"{self.layout.schema}, batch string" + (", buckets int, bucket int" if self.layout.lookup_by else "")
         if not batches:
             return self.spark.sql(f"SELECT inline(cast(null AS array<struct<{schema}>>)) LIMIT 0")
-        reader = self.spark.read.format(self.layout.format).schema(schema).option("basePath", self.folder)
-        return reader.load([f"{self.folder}/batch={batch}" for batch in batches])
+        paths = [f"{self.folder}/batch={batch}" for batch in batches]
+        return self.spark.read.load(paths, self.layout.format, schema, basePath=self.folder, mode="FAILFAST")
 
     def _current(self, condition: Column) -> DataFrame:
         live = self._live()

@@ -1,5 +1,6 @@
 """Column functions and array helpers against their definitions, on random input."""
 
+import itertools
 import random
 import sys
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyloom.functions import arrow, graphs, phrases, text, vectors
+from keyloom.functions.patterns import TagPattern
 from keyloom.functions.stemming import stem
 from tests.brute_force import language, ranking
 from tests.support import rows_of
@@ -65,6 +67,18 @@ def test_tasks_split_words_at_the_same_white_space():
     assert arrow.split_words(pa.array(texts))[1].tolist() == [len(value.split()) for value in texts]
 
 
+@pytest.mark.parametrize(
+    "pos_pattern",
+    ["", "^(ADJ)*(NOUN){2,3}$", "(?:ADJ|DET)+?NOUN", "NOUN(?!$)", r"ADJ\B", "(ADJ)?+NOUN", ".*DET$", "(?i)det", "("],
+)
+def test_no_start_of_a_matching_tag_string_is_given_up(pos_pattern):
+    pattern = TagPattern(pos_pattern)
+    for tags in itertools.product(["NOUN", "ADJ", "DET", "PUNCT", "PUNCTNOUN"], repeat=5):
+        verdicts = [pattern.verdict(start) for start in itertools.accumulate(tags)]
+        for length, (matches, _) in enumerate(verdicts):
+            assert not matches or all(viable for _, viable in verdicts[:length])
+
+
 @pytest.mark.parametrize(("word", "wanted"), list(zip(STEMS[::2], STEMS[1::2])))
 def test_stems(word, wanted):
     assert stem(word) == wanted
