@@ -19,12 +19,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def rounded(value: Column) -> Column:
-    """``value`` at nine decimals, without the detour through BigDecimal and without negative zero."""
-    scale = 10.0**DECIMALS
-    return F.rint(value * scale) / scale + 0.0
-
-
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

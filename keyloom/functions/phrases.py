@@ -46,10 +46,15 @@ def is_balanced(column: str) -> Column:
 
 def is_wellformed(column: str) -> Column:
     """Whether brackets balance, quotes pair up, and the phrase doesn't span two adjacent quotations."""
+    return F.expr(wellformed_sql(column))
+
+
+def wellformed_sql(column: str) -> str:
+    """``is_wellformed`` for use inside an SQL lambda function."""
     paired = " AND ".join(f"regexp_count({column}, r'{_any_of((quote,))}') % 2 = 0" for quote in STRAIGHT_QUOTES)
     adjacent = rf"(?s).({_any_of(STRAIGHT_QUOTES)}){SPACE}+\1."
     checks = f"{_balanced(column)} AND {paired} AND {column} NOT RLIKE r'{adjacent}'"
-    return F.expr(f"if({column} RLIKE r'{_ANY_MARK}', {checks}, true)")
+    return f"if({column} RLIKE r'{_ANY_MARK}', {checks}, true)"
 
 
 def without_contained(ranked: str, field: str) -> Column:

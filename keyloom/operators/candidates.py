@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyloom.config import Settings, setting_columns
 from keyloom.functions import arrow
 from keyloom.functions.patterns import TagPattern, tag_pattern
-from keyloom.functions.phrases import is_wellformed
+from keyloom.functions.phrases import is_wellformed, wellformed_sql
 from keyloom.functions.text import countable_text, lines
 from keyloom.functions.vectors import divisors, dot
 from keyloom.models import Model, WordListModel
@@ -25,8 +25,15 @@ from keyloom.workspace import materialize_as_table
 # The model works on about this much text at a time, whatever the size of Spark's Arrow batches.
 _SLICE_BYTES = 512 << 10
 
-_COLUMNS = {"ngram_len": "int", "ngram": "string", "occurrences": "bigint", "matches_pattern": "boolean"}
-_MEASURES = {"tags": "string", "contribution": "double", "log_word_freq": "double"}
+_TYPES = {
+    "ngram_len": "int",
+    "ngram": "string",
+    "occurrences": "bigint",
+    "matches_pattern": "boolean",
+    "tags": "string",
+    "contribution": "double",
+    "log_word_freq": "double",
+}
 
 
 def document_ngrams(
@@ -35,9 +42,8 @@ def document_ngrams(
     """Every distinct word and every distinct candidate in the ``text`` of each document.
 
     Returns ``keys``, ``ngram_len``, ``ngram``, ``occurrences``, ``is_candidate`` and the ``measures``
-    asked for: ``tags``; ``contribution``, a candidate's mean cosine with the document's segments, for
-    which ``keys`` must identify the document; and, from a word list only, ``log_word_freq``, the summed
-    logarithms of its words' counts in the document.
+    asked for: ``tags``, or ``contribution``, a candidate's mean cosine with the document's segments, for
+    which ``keys`` must identify the document.
 
     Without ``settings`` every document carries its own ``max_length``, ``pos_pattern`` and ``language_code``.
     """
@@ -58,37 +64,65 @@ def candidates(
     return document_ngrams(documents, keys, model, settings, measures).where("is_candidate").drop("is_candidate")
 
 
+def contributing_lists(documents: DataFrame, keys: list[str], model: WordListModel, settings: Settings) -> DataFrame:
+    """Every document with the array of its ``candidates`` that have a positive contribution.
+
+    Besides ``ngram_len``, ``ngram``, ``occurrences`` and ``contribution``, each has ``log_word_freq``: the
+    summed logarithms of its words' counts in the document.
+    """
+    rows = _model_input(spread(documents), keys, settings, weighed=True)
+    fields = ["ngram_len", "ngram", "occurrences", "contribution", "log_word_freq"]
+
+    def step(batch: pa.RecordBatch, lexicon: Lexicon) -> arrow.Batches:
+        for part, found in _search(batch, lexicon, weighed=True):
+            found = found.filter(pc.and_(found["matches_pattern"], pc.greater(found["contribution"], 0)))
+            owners = found["document"].to_numpy()
+            entries = found.select(fields).take(np.argsort(owners, kind="stable")).to_struct_array()
+            lists = arrow.nest(entries, np.bincount(owners, minlength=len(part)))
+            yield arrow.batch_with(part, keys, None, candidates=lists)
+
+    schema = arrow.schema_with(rows, keys, f"candidates array<struct<{_declared(fields)}>>")
+    lists = model.map_batches(rows, F.concat_ws(" ", "contexts", "segments"), step, schema)
+    return lists.selectExpr(*keys, f"filter(candidates, it -> {wellformed_sql('it.ngram')}) AS candidates")
+
+
 def _compose_from_words(
     documents: DataFrame, keys: list[str], model: Model, settings: Settings | None, measures: Sequence[str]
 ) -> DataFrame:
     """The plan for a word list: tags and vectors add up word by word, so documents need no shuffle."""
-    texts = [lines(countable_text("text")).alias("contexts")]
-    if "contribution" in measures:
-        texts.append(encoding.segment_texts())
-    rows = documents.select(*texts, *keys, *setting_columns(settings, "max_length", "pos_pattern"))
-    columns = {**_COLUMNS, **{name: _MEASURES[name] for name in measures}}
+    weighed, columns = "contribution" in measures, ["ngram_len", "ngram", "occurrences", "matches_pattern", *measures]
+    rows = _model_input(documents, keys, settings, weighed)
 
     def step(batch: pa.RecordBatch, lexicon: Lexicon) -> arrow.Batches:
-        for part, max_length, pos_pattern in _slices_by_rule(batch):
-            words = _TaggedWords(lexicon, part["contexts"])
-            centroids = encoding.mean_segment_vectors(part["segments"], lexicon) if "contribution" in measures else None
-            for windows in words.windows(max_length, tag_pattern(pos_pattern)):
-                owners, found = words.distinct_phrases(*windows, centroids)
-                yield arrow.batch_with(part, keys, owners, **{name: found[name] for name in columns})
+        for part, found in _search(batch, lexicon, weighed):
+            yield arrow.batch_with(part, keys, found["document"], **{name: found[name] for name in columns})
 
-    schema = arrow.schema_with(rows, keys, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    return model.map_batches(rows, F.concat_ws(" ", *rows.columns[: len(texts)]), step, schema)
+    schema = arrow.schema_with(rows, keys, _declared(columns))
+    return model.map_batches(rows, F.concat_ws(" ", "contexts", "segments"), step, schema)
 
 
-def _slices_by_rule(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int, str]]:
-    """Slices of bounded size whose documents share a maximum length and a pattern."""
+def _declared(columns: list[str]) -> str:
+    return ", ".join(f"{name} {_TYPES[name]}" for name in columns)
+
+
+def _model_input(documents: DataFrame, keys: list[str], settings: Settings | None, weighed: bool) -> DataFrame:
+    contexts = lines(countable_text("text")).alias("contexts")
+    segments = encoding.segment_texts() if weighed else F.expr("cast(array() AS array<string>) AS segments")
+    return documents.select(*keys, contexts, segments, *setting_columns(settings, "max_length", "pos_pattern"))
+
+
+def _search(batch: pa.RecordBatch, lexicon: Lexicon, weighed: bool) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Bounded slices of documents that share their settings, each with the words and phrases found in it."""
     rules = batch.select(["max_length", "pos_pattern"]).to_pandas()
-    for rule, members in rules.groupby(list(rules)).indices.items():
+    for (max_length, pos_pattern), members in rules.groupby(list(rules)).indices.items():
         alike = batch.take(members)
         texts, owners = arrow.unnest(alike["contexts"])
         sizes = np.bincount(owners, pc.binary_length(texts).to_numpy(), len(alike))
         for part in arrow.split_by_weight(alike, sizes, _SLICE_BYTES):
-            yield part, *rule
+            words = _TaggedWords(lexicon, part["contexts"])
+            centroids = encoding.mean_segment_vectors(part["segments"], lexicon) if weighed else None
+            by_length = words.windows(max_length, tag_pattern(pos_pattern))
+            yield part, pa.concat_batches([words.distinct_phrases(*windows, centroids) for windows in by_length])
 
 
 class _TaggedWords:
@@ -114,25 +148,25 @@ class _TaggedWords:
         tag_of_word = self._tags.indices.to_numpy()
         starts, tag_ids, strings = np.arange(len(tag_of_word)), np.zeros_like(tag_of_word), pa.array([""])
         for length in range(1, max_length + 1):
-            if not len(starts):
-                return
             shorter, added = tag_ids, tag_of_word[starts + length - 1]
             tag_ids, examples = arrow.number_pairs(shorter, added)
             parts = strings.take(shorter[examples]), self._tags.dictionary.take(added[examples])
             strings = pc.binary_join_element_wise(*parts, "")
-            verdicts = np.array([pattern.verdict(tags) for tags in arrow.to_strings(strings)])
-            matches, viable = verdicts[:, 0][tag_ids], verdicts[:, 1][tag_ids]
+            verdicts = np.array([pattern.verdict(tags) for tags in arrow.to_strings(strings)], bool)
+            matches, viable = (verdict[tag_ids] for verdict in verdicts.reshape(-1, 2).T)
 
             reported = matches | (length == 1)
             tags = pa.DictionaryArray.from_arrays(tag_ids[reported], strings)
             yield starts[reported, None] + np.arange(length), tags, matches[reported]
             grows = viable & (starts + length < self._context_ends[starts])
             starts, tag_ids = starts[grows], tag_ids[grows]
+            if not len(starts):
+                break
 
     def distinct_phrases(
         self, positions: np.ndarray, tags: pa.Array, matches: np.ndarray, centroids: np.ndarray | None
-    ) -> tuple[np.ndarray, dict]:
-        """Windows of one length, counted within their documents: each phrase's document, and its columns."""
+    ) -> pa.RecordBatch:
+        """Windows of one length, counted within each ``document`` and weighed against its centroid."""
         length = positions.shape[1]
         ids, examples = self._ids_in_document
         ids = ids[positions[:, 0]]
@@ -141,6 +175,7 @@ class _TaggedWords:
         positions = positions[examples]
         owners, word_ids = self._documents[positions[:, 0]], self._word_ids[positions]
         columns = {
+            "document": owners,
             "ngram_len": np.full(len(positions), length, np.int32),
             "ngram": arrow.join_words(self._words.dictionary, word_ids),
             "occurrences": np.bincount(ids),
@@ -151,7 +186,7 @@ class _TaggedWords:
         if centroids is not None:
             sums = self._vector_of_word.take(word_ids.T, axis=0).sum(0, dtype=np.float64)
             columns["contribution"] = np.einsum("ij,ij->i", sums, centroids.take(owners, axis=0)) / divisors(sums)
-        return owners, columns
+        return pa.record_batch(columns)
 
 
 def _ask_once_per_phrase(

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keyloom.config import Settings
 from keyloom.models import Model, WordListModel
-from keyloom.operators.candidates import candidates
+from keyloom.operators.candidates import contributing_lists
 from keyloom.operators.metrics import manifest_totals
-from keyloom.operators.scoring import score_column, score_ngrams
-from keyloom.operators.selection import select_from_scores
+from keyloom.operators.scoring import score_ngrams, score_sql
+from keyloom.operators.selection import cluster_lists, keyphrase_lists, select_from_scores
 from keyloom.workspace import materialize_as_table
 
 
@@ -24,16 +23,19 @@ def corpus_keyphrases(manifest: DataFrame, keys: list[str], model: Model, settin
     return select_from_scores(corpus_scores(manifest, keys, model, settings), keys, model, settings)
 
 
-def document_scores(documents: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
-    """The scored n-grams of every document taken as a corpus of its own."""
-    if not isinstance(model, WordListModel):
-        return corpus_scores(documents.withColumns({"part": F.lit(1), "position": F.lit(1)}), keys, model, settings)
-    # All counts are the document's own, so the scores need no shuffle.
-    found = candidates(documents, keys, model, settings, ["contribution", "log_word_freq"]).where("contribution > 0")
-    found = found.withColumnsRenamed({"occurrences": "ngram_freq", "contribution": "ngram_contrib"})
-    return found.select(*keys, "ngram_len", "ngram", "ngram_freq", score_column().alias("score"))
-
-
 def document_keyphrases(documents: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
-    """One row of ranked ``keyphrases`` for each document that yields any. ``keys`` identify the documents."""
-    return select_from_scores(document_scores(documents, keys, model, settings), keys, model, settings)
+    """The ranked ``keyphrases``, possibly none, of every document taken as a corpus of its own.
+
+    ``keys`` identify the documents. With a word list every step stays within the document's row, so
+    nothing is shuffled.
+    """
+    if not isinstance(model, WordListModel):
+        lists = corpus_keyphrases(documents.selectExpr("*", "1 AS part", "1 AS position"), keys, model, settings)
+        every = documents.select(*keys).join(lists.hint("merge"), keys, "left")
+        return every.selectExpr(*keys, "nvl(keyphrases, array()) AS keyphrases")
+
+    score = score_sql("it.ngram_len", "it.occurrences", "it.contribution", "it.log_word_freq")
+    ranked = f"sort_array(transform(candidates, it -> struct(-({score}) AS cost, it.ngram AS ngram)))"
+    best = f"transform(slice({ranked}, 1, {settings.top_k}), it -> struct(it.ngram AS ngram, -it.cost AS score))"
+    lists = contributing_lists(documents, keys, model, settings).selectExpr(*keys, f"{best} AS phrases")
+    return keyphrase_lists(cluster_lists(lists, keys, model, settings), keys).drop("clusters")

@@ -1,4 +1,7 @@
-"""Corpus requests: their settings, their validity and the documents that they select."""
+"""Corpus requests: their settings, their validity and the documents that they select.
+
+Texts can compress so well that Spark would take a large table for a small one, so they are always merge joined.
+"""
 
 from __future__ import annotations
 
@@ -107,7 +110,7 @@ def requested_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
     )
     salted = wanted.selectExpr("*", f"explode(sequence(0, {PREFIX_SALTS - 1})) AS salt")
     selected = join_skewed(prefixes, salted, ["source_prefix", "salt"]).select("corpus_id", "object_key")
-    return join_skewed(selected, objects, ["object_key"]).select("corpus_id", "object_key", "text")
+    return join_skewed(selected, objects.hint("merge"), ["object_key"]).select("corpus_id", "object_key", "text")
 
 
 def requested_rows(requests: DataFrame, rows: DataFrame) -> DataFrame:
@@ -122,5 +125,6 @@ def requested_rows(requests: DataFrame, rows: DataFrame) -> DataFrame:
     calendar = rows.select(*source, "day").distinct()
     days = join_skewed(wanted.select("corpus_id", *source, "start_ms", "end_ms"), calendar, source)
     days = days.where(f"day BETWEEN start_ms div {_DAY_MS} AND end_ms div {_DAY_MS}")
-    selected = join_skewed(rows, days, [*source, "day"]).where("timestamp_ms >= start_ms AND timestamp_ms < end_ms")
+    selected = join_skewed(rows.hint("merge"), days, [*source, "day"])
+    selected = selected.where("timestamp_ms >= start_ms AND timestamp_ms < end_ms")
     return selected.select("corpus_id", "file_id", "doc_id", "text")

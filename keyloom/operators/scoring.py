@@ -10,10 +10,10 @@ in meaning to the texts that hold it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.common import rounded
+from keyloom.functions.common import DECIMALS
 from keyloom.functions.text import ONE_WORD, words
 from keyloom.operators.groups import join_skewed
 
@@ -28,10 +28,10 @@ class IntegrityError(RuntimeError):
     """A corpus's totals contradict each other, as they do when a partial file was lost."""
 
 
-def score_column() -> Column:
-    """The score from ``ngram_len``, ``ngram_freq``, ``ngram_contrib`` and the summed ``log_word_freq``."""
-    score = "(ln(ngram_len) + 1) * ln(ngram_freq) - log_word_freq / ngram_len + ln(ngram_contrib / ngram_freq)"
-    return rounded(F.expr(score))
+def score_sql(n: str, f: str, c: str, summed_log_u: str) -> str:
+    """The score at nine decimals, without the detour through BigDecimal and without negative zero."""
+    score = f"(ln({n}) + 1) * ln({f}) - {summed_log_u} / {n} + ln({c} / {f})"
+    return f"rint(({score}) * 1e{DECIMALS}) / 1e{DECIMALS} + 0d"
 
 
 def _checked_words(phrases: DataFrame, totals: DataFrame, keys: list[str], word_freq: str) -> DataFrame:
@@ -65,4 +65,5 @@ def score_ngrams(totals: DataFrame, keys: list[str], word_freq: str = "ngram_fre
     sums = F.expr("nvl(sum(ln(word_freq)), 0) AS log_word_freq"), F.expr("count(problem) = 0 AS sound")
     checked = _checked_words(contributing.where(f"NOT ({is_word})"), totals, keys, word_freq)
     scorable = checked.groupBy(*columns).agg(*sums).union(singles)
-    return scorable.select(*columns, F.when(F.col("sound"), score_column()).alias("score"))
+    score = score_sql("ngram_len", "ngram_freq", "ngram_contrib", "log_word_freq")
+    return scorable.selectExpr(*columns, f"if(sound, {score}, null) AS score")

@@ -56,10 +56,10 @@ def _stacks(batch: pa.RecordBatch, loaded: LoadedModel) -> Iterator[_Stack]:
     sizes = arrow.list_sizes(batch["phrases"])
     if sizes.max() > MAX_CLUSTERED_PHRASES:
         raise ValueError(f"cannot compare {sizes.max()} phrases of one corpus; lower top_k to {MAX_CLUSTERED_PHRASES}")
-    waiting = np.argsort(-sizes)
+    waiting, widths = np.argsort(-sizes), np.maximum(sizes, 1)
     while len(waiting):
-        width = sizes[waiting[0]]
-        count = max(1, min(_MATRIX_CELLS // width**2, np.count_nonzero(sizes[waiting] * 2 > width)))
+        width = widths[waiting[0]]
+        count = max(1, min(_MATRIX_CELLS // width**2, np.count_nonzero(widths[waiting] * 2 > width)))
         chosen, waiting = waiting[:count], waiting[count:]
         rows, present = batch.take(chosen), np.arange(width) < sizes[chosen, None]
         phrases = rows["phrases"].flatten()
@@ -158,8 +158,9 @@ def select_at_thresholds(lists: DataFrame, keys: list[str], model: Model, percen
 
 
 def keyphrase_rows(lists: DataFrame, keys: list[str]) -> DataFrame:
-    """Keyphrase lists, which are never empty, as rows of ``phrase_rank``, ``keyphrase`` and ``score``."""
-    rows = lists.select(*keys, F.posexplode_outer("keyphrases").alias("index", "phrase"))
+    """Keyphrase lists as rows of ``phrase_rank``, ``keyphrase`` and ``score``."""
+    # Before an inner explode, Spark would compute every list once more just to see whether it is empty.
+    rows = lists.select(*keys, F.posexplode_outer("keyphrases").alias("index", "phrase")).dropna(subset="index")
     return rows.selectExpr(*keys, "index + 1 AS phrase_rank", "phrase.ngram AS keyphrase", "phrase.score")
 
 

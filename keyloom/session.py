@@ -26,6 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One extraction generates more classes than the default cache holds, and streams run it batch after batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Running word counts never expire, so they are kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

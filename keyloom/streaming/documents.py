@@ -70,17 +70,13 @@ def stream_document_keyphrases(
     results = tables[layouts.OBJECT_KEYPHRASES]
 
     def extract(batch: DataFrame, label: str) -> None:
-        fresh = _unseen(batch, results)
-        lists = document_keyphrases(fresh, ["object_key"], model, job.settings)
-        outcomes = fresh.select("object_key", run_epoch()).join(lists.hint("merge"), "object_key", "left")
-        outcomes = outcomes.selectExpr(
+        outcomes = document_keyphrases(_unseen(batch, results), ["object_key"], model, job.settings).selectExpr(
             "object_key",
-            "if(keyphrases IS NULL, 'FAILED', 'READY') AS state",
-            "nvl(keyphrases.ngram, array()) AS keyphrases",
-            "nvl(keyphrases.score, array()) AS scores",
-            "run_epoch",
+            "if(size(keyphrases) > 0, 'READY', 'FAILED') AS state",
+            "keyphrases.ngram AS keyphrases",
+            "keyphrases.score AS scores",
         )
-        results.write(outcomes, label)
+        results.write(outcomes.select("*", run_epoch()), label)
 
     objects = read_stream(spark, data_dir, "text_objects", max_files)
     drain(objects.where(F.col("object_key").startswith(job.source_prefix)), tables, "keyphrases", extract)

@@ -32,9 +32,9 @@ def whole_phrase_model(odd_rows):
         "candidate_contributions",
         "find_candidates_custom_pattern",
         "keyphrases_by_locale",
-        "keyphrases_per_document",
         "run_corpus_requests",
         "stream_daily_candidates",
+        "stream_document_keyphrases",
     ],
 )
 def test_same_rows_as_with_the_word_list(spark, odd_data, expected, whole_phrase_model, name):

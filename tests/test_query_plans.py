@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.cli import jobs
+from keyloom.config import Settings
 from keyloom.operators import groups
+from keyloom.operators.extraction import document_keyphrases
 from keyloom.plans.manifests import DEFAULT_TABLE_CONFIG, feed_documents
-from keyloom.sources.inputs import read_table
+from keyloom.sources.inputs import read_model, read_table
 
 
 @pytest.fixture
@@ -33,6 +35,12 @@ def test_candidates_of_a_large_input_need_no_shuffle(spark, odd_data, plan_of, m
     assert "Exchange" not in plan and plan.count("MapInArrow") == 1
 
 
+def test_single_documents_become_keyphrases_without_a_shuffle(spark, odd_data, plan_of, monkeypatch):
+    monkeypatch.setattr(groups, "_SPLIT_BYTES", 1)
+    objects, model = read_table(spark, odd_data, "text_objects"), read_model(spark, odd_data)
+    assert "Exchange" not in plan_of(document_keyphrases(objects, ["object_key"], model, Settings()))
+
+
 def test_top_phrases_are_thinned_out_before_their_shuffle(spark, odd_data, plan_of):
     plan = plan_of(jobs()["corpus_phrase_pagerank"](spark, odd_data))
     assert re.search(r"Exchange hashpartitioning\(corpus_id.*\n.*WindowGroupLimit.*1000, Partial", plan)
