@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with scheme and host, so that it means the same to every part of Spark."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme and host."""
     system, location = _resolve(spark, path)

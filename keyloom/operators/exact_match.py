@@ -20,12 +20,15 @@ from keyloom.workspace import materialize
 # The most substring searches that one tag may ask of a single task: about a second's worth.
 MAX_SEARCHES = 30_000_000
 
-# What became of a reference, unless it was the index of the later reference that cut its hit apart.
 _MISSED, _INTACT = -2, -1
 
 
 def _split_around(entries: list[str], references: list[str]) -> dict[str, list]:
-    """Let each reference in turn cut itself out of the first entry that contains it."""
+    """Let each reference in turn cut itself out of the first entry that contains it.
+
+    Besides the new entries, returns each reference's fate: missed, intact, or the turn of the later
+    reference that cut its hit apart. ``owners`` lists for every entry the turns whose hit it is.
+    """
     owners, fates = [[] for _ in entries], [_MISSED] * len(references)
     for turn, phrase in enumerate(references):
         place = next((index for index, entry in enumerate(entries) if phrase in entry), None)
@@ -81,41 +84,49 @@ def _split_entry_by_entry(keyphrases: DataFrame, references: DataFrame, keys: li
     cut away moves on to its next keyphrase, and one whose hit is cut apart later returns with its next
     repeat. A visit depends only on earlier ones, so the visits settle on those of the sequential rule.
     """
-    entries = keyphrases.select(*keys, "phrase_rank", F.lower("keyphrase").alias("text"))
-    turns = references.select(*keys, F.expr("gold_phrase AS phrase"), "reference_no")
-    holders = materialize(find_phrases(entries, turns, keys, ["phrase_rank"]))
     by_phrase = [*keys, "phrase"]
-
-    def advance(visits: DataFrame, options: DataFrame, moving: str, staying: str) -> DataFrame:
-        later = join_skewed(options, visits.withColumnRenamed(moving, "_past"), by_phrase).where(f"{moving} > _past")
-        return later.groupBy(*by_phrase, staying, "_past").agg(F.min(moving).alias(moving)).drop("_past")
-
+    entries = keyphrases.selectExpr(*keys, "phrase_rank", "lower(keyphrase) AS text")
+    turns = references.selectExpr(*keys, "gold_phrase AS phrase", "reference_no")
+    holders = materialize(find_phrases(entries, turns, keys, "phrase_rank"))
     first_holders = holders.groupBy(*by_phrase).agg(F.min("phrase_rank").alias("phrase_rank"))
     first_turns = turns.groupBy(*by_phrase).agg(F.min("reference_no").alias("reference_no"))
+
     visits = first_visits = materialize(first_holders.join(first_turns, by_phrase))
     while True:
-        visited = visits.groupBy(*keys, "phrase_rank")
-        visited = visited.agg(F.expr("sort_array(collect_list(struct(reference_no, phrase))) AS visits"))
-        visited = visited.join(entries, [*keys, "phrase_rank"])
-        replayed = materialize(visited.withColumn("split", _split_column(F.array("text"), F.col("visits.phrase"))))
-        outcomes = replayed.selectExpr("*", "posexplode(split.fates) AS (turn, fate)").select(
-            *keys,
-            "phrase_rank",
-            "fate",
-            F.expr("visits[turn].phrase AS phrase"),
-            F.expr("visits[greatest(turn, fate)].reference_no AS reference_no"),
-        )
-        moved = advance(outcomes.where(f"fate = {_MISSED}"), holders, "phrase_rank", "reference_no")
-        returned = advance(outcomes.where("fate >= 0"), turns, "reference_no", "phrase_rank")
+        split, outcomes = _replay_visits(entries, visits, keys)
+        moved = _advance(outcomes.where(f"fate = {_MISSED}").drop("fate"), holders, by_phrase, "phrase_rank")
+        returned = _advance(outcomes.where("fate >= 0").drop("fate"), turns, by_phrase, "reference_no")
         following = materialize(first_visits.unionByName(moved).unionByName(returned).distinct())
         if following.unionByName(visits).groupBy(*visits.columns).count().where("count = 1").isEmpty():
             break
         visits = following
 
-    pieces = entries.join(replayed.select(*keys, "phrase_rank", "split"), [*keys, "phrase_rank"], "left")
-    pieces = pieces.selectExpr(*keys, "phrase_rank", "posexplode(nvl(split.entries, array(text))) AS (piece, phrase)")
-    numbered = rank_within(pieces, keys, ["phrase_rank", "piece"], "entry_no")
-    return numbered.select(*keys, F.expr("int(entry_no) AS entry_no"), "phrase")
+    pieces = entries.join(split, [*keys, "phrase_rank"], "left")
+    pieces = pieces.selectExpr(*keys, "phrase_rank", "posexplode(nvl(entries, array(text))) AS (piece, phrase)")
+    numbered = rank_within(materialize(pieces), keys, ["phrase_rank", "piece"], "entry_no")
+    return numbered.selectExpr(*keys, "int(entry_no) AS entry_no", "phrase")
+
+
+def _replay_visits(entries: DataFrame, visits: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The pieces of each visited keyphrase, and each visit's ``fate`` with the reference that decided it.
+
+    A keyphrase is visited only by its own substrings, which bounds its list of visits.
+    """
+    entry = [*keys, "phrase_rank"]
+    visited = visits.groupBy(*entry).agg(F.expr("sort_array(collect_list(struct(reference_no, phrase))) AS visits"))
+    replayed = visited.join(entries, entry).withColumn("split", _split_column(F.array("text"), F.col("visits.phrase")))
+    replayed = materialize(replayed)
+    outcomes = replayed.selectExpr("*", "posexplode(split.fates) AS (turn, fate)").selectExpr(
+        *entry, "fate", "visits[turn].phrase AS phrase", "visits[greatest(turn, fate)].reference_no AS reference_no"
+    )
+    return replayed.select(*entry, "split.entries"), outcomes
+
+
+def _advance(visits: DataFrame, options: DataFrame, by_phrase: list[str], column: str) -> DataFrame:
+    """Move ``column`` of every visit on to the next value that its phrase has in ``options``, if any."""
+    visits = visits.withColumnRenamed(column, "_past")
+    later = join_skewed(options, visits, by_phrase).where(f"{column} > _past")
+    return later.groupBy(*visits.columns).agg(F.min(column).alias(column)).drop("_past")
 
 
 def phrase_outcomes(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.common import ColumnOrName
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, materialize_as_table
 
 # The most rows of one group that a single task is given to sort.
 MAX_SORTED_ROWS = 100_000
 
+# What a scan gives one task, and what a compute-heavy task is given when a small input is spread.
 _SPLIT_BYTES = 128 << 20
 _SPREAD_BYTES = 8 << 20
 
@@ -53,7 +54,7 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 def large_groups(rows: DataFrame, keys: list[str], is_large: str) -> DataFrame | None:
     """The keys whose rows fulfil the aggregate condition ``is_large``, or None if there are none."""
     large = rows.groupBy(*keys).agg(F.expr(f"{is_large} AS is_large")).where("is_large").drop("is_large")
-    return None if large.isEmpty() else materialize(large)
+    return None if large.isEmpty() else materialize_as_table(large)
 
 
 def split_groups(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,30 +84,22 @@ def rank_within(
     return ranked.drop("_size")
 
 
-def _rank_by_ranges(
-    rows: DataFrame, keys: list[str], order: list[ColumnOrName], name: str, size: str
-) -> DataFrame:
+def _rank_by_ranges(rows: DataFrame, keys: list[str], order: list[ColumnOrName], name: str, size: str) -> DataFrame:
     # The row id lets a range end among equal rows. Ids and ranges are stored, so retries see the same ones.
     identified = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    ranges = identified.repartitionByRange(*keys, *order, "_row").withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ranges.drop("_row"))
+    ordered = identified.repartitionByRange(*keys, *order, "_row").sortWithinPartitions(*keys, *order)
+    # These new ids count up without gaps within a range, so a rank is an id plus one shift per group and range.
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranges = materialize(ordered.withColumns(places))
+    pieces = ranges.groupBy(*keys, "_range").agg(F.count("*").alias("rows"), F.max("_row").alias("last_row"))
     group = Window.partitionBy(*keys)
-    offsets = ranges.groupBy(*keys, "_range").count()
-    offsets = offsets.select(
-        *keys,
-        "_range",
-        (F.sum("count").over(group.orderBy("_range")) - F.col("count")).alias("_before"),
-        F.sum("count").over(group).alias(size),
-    )
-    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    # A merge join leaves the rows partitioned by range, which is what the window needs.
-    numbered = ranges.join(offsets.hint("merge"), [*keys, "_range"]).withColumn(name, F.col("_before") + place)
-    return numbered.drop("_range", "_before")
+    shift = F.sum("rows").over(group.orderBy("_range")) - F.col("last_row")
+    shifts = pieces.select(*keys, "_range", shift.alias("_shift"), F.sum("rows").over(group).alias(size))
+    numbered = ranges.join(materialize_as_table(shifts), [*keys, "_range"], "left")
+    return numbered.withColumn(name, F.expr("_row + _shift")).drop("_range", "_row", "_shift")
 
 
-def top_per_group(
-    rows: DataFrame, keys: list[str], order: list[ColumnOrName], limit: int, name: str
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: list[str], order: list[ColumnOrName], limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the int column ``name``.
 
     Up to its group limit threshold Spark keeps only each task's own first rows before the shuffle, so

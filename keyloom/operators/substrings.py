@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyloom.functions import arrow
 from keyloom.functions.phrases import without_contained
 from keyloom.operators.groups import join_skewed, large_groups, rank_within, split_groups
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, materialize_as_table
 
 # The most phrases in one search automaton, and the amount of text that one task runs through it.
 MAX_AUTOMATON_PHRASES = 200_000
@@ -22,29 +22,28 @@ MAX_LIST_ROWS = 4_000
 _PIECE_LENGTH = 256
 
 
-def find_phrases(texts: DataFrame, phrases: DataFrame, keys: list[str], kept: list[str]) -> DataFrame:
+def find_phrases(texts: DataFrame, phrases: DataFrame, keys: list[str], text_id: str) -> DataFrame:
     """One row for each row of ``texts`` and each distinct ``phrase`` of its group inside its ``text``.
 
-    Returns ``keys``, the ``kept`` columns of the text's row, and ``phrase``. Empty phrases are ignored.
-    The work grows with the amount of text and the number of matches, not with texts times phrases.
+    Returns ``keys``, the column ``text_id`` that tells a group's texts apart, and ``phrase``. Empty phrases
+    are ignored. The work grows with the amount of text and of matches, not with texts times phrases.
     """
     phrases = materialize(phrases.where("phrase != ''").select(*keys, "phrase").distinct())
-    texts = texts.select(*keys, *kept, "text")
+    texts = texts.where("text != ''").select(*keys, text_id, "text")
     large = large_groups(phrases, keys, f"count(*) > {MAX_AUTOMATON_PHRASES}")
     if large is None:
-        return _search_with_automata(texts, phrases, keys, kept)
+        return _search_with_automata(texts, phrases, keys, text_id)
     ordinary, oversized = zip(split_groups(texts, large), split_groups(phrases, large))
-    return _search_with_automata(*ordinary, keys, kept).unionByName(_join_on_substrings(*oversized, keys, kept))
+    return _search_with_automata(*ordinary, keys, text_id).unionByName(_join_on_substrings(*oversized, keys, text_id))
 
 
-def _search_with_automata(texts: DataFrame, phrases: DataFrame, keys: list[str], kept: list[str]) -> DataFrame:
-    """Cut each group's texts into shards, and give every shard the group's phrases."""
-    texts = materialize(
-        join_skewed(texts, phrases.select(*keys).distinct(), keys).withColumn("_row", F.monotonically_increasing_id())
-    )
-    shards = texts.groupBy(*keys).agg(F.expr(f"sum(octet_length(text) + 16) div {SHARD_BYTES} + 1 AS _shards"))
-    texts = join_skewed(texts, shards, keys).withColumn("_shard", F.expr("pmod(xxhash64(_row), _shards)"))
-    phrases = join_skewed(phrases, shards, keys).withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
+def _search_with_automata(texts: DataFrame, phrases: DataFrame, keys: list[str], text_id: str) -> DataFrame:
+    """Cut the groups with much text into shards, and give every shard its group's phrases."""
+    sizes = texts.groupBy(*keys).agg(F.expr(f"sum(octet_length(text) + 16) div {SHARD_BYTES} AS _extra_shards"))
+    sharded = materialize_as_table(sizes.where("_extra_shards > 0"))
+    texts, phrases = (join_skewed(side, sharded, keys, "left").fillna(0, "_extra_shards") for side in (texts, phrases))
+    texts = texts.selectExpr("*", f"pmod(xxhash64({text_id}), _extra_shards + 1) AS _shard")
+    phrases = phrases.selectExpr("*", "explode(sequence(0, _extra_shards)) AS _shard")
 
     def search(shard: pa.RecordBatch, wanted: pa.RecordBatch) -> arrow.Batches:
         automaton = ahocorasick.Automaton()
@@ -53,16 +52,15 @@ def _search_with_automata(texts: DataFrame, phrases: DataFrame, keys: list[str],
         automaton.make_automaton()
         inside = [{number for _, number in automaton.iter(text)} for text in arrow.to_strings(shard["text"])]
         numbers, rows = arrow.unnest(pa.array(inside, pa.list_(pa.int32())))
-        yield arrow.batch_with(shard, keys + kept, rows, phrase=wanted["phrase"].take(numbers))
+        yield arrow.batch_with(shard, [*keys, text_id], rows, phrase=wanted["phrase"].take(numbers))
 
-    schema = arrow.schema_with(texts, keys + kept, "phrase string")
+    schema = arrow.schema_with(texts, [*keys, text_id], "phrase string")
     return arrow.map_cogroups(texts, phrases, [*keys, "_shard"], search, schema)
 
 
-def _join_on_substrings(texts: DataFrame, phrases: DataFrame, keys: list[str], kept: list[str]) -> DataFrame:
+def _join_on_substrings(texts: DataFrame, phrases: DataFrame, keys: list[str], text_id: str) -> DataFrame:
     """List every substring that is as long as one of the group's phrases, and join on it."""
     lengths = phrases.groupBy(*keys).agg(F.expr("collect_set(length(phrase)) AS lengths"))
-    texts = materialize(texts.where("text != ''").withColumn("_row", F.monotonically_increasing_id()))
     # Taking a substring costs its offset, so long texts are first cut into overlapping pieces.
     pieces = (
         f"explode(transform(sequence(1, length(text), {_PIECE_LENGTH}),"
@@ -73,9 +71,9 @@ def _join_on_substrings(texts: DataFrame, phrases: DataFrame, keys: list[str], k
         .selectExpr("*", pieces)
         .selectExpr("*", "explode(filter(lengths, size -> size <= length(piece))) AS size")
         .selectExpr("*", f"explode(sequence(1, least({_PIECE_LENGTH}, length(piece) - size + 1))) AS start")
-        .select(*keys, *kept, "_row", F.expr("substring(piece, start, size) AS phrase"))
+        .select(*keys, text_id, F.expr("substring(piece, start, size) AS phrase"))
     )
-    return join_skewed(substrings, phrases, [*keys, "phrase"], "left_semi").distinct().drop("_row")
+    return join_skewed(substrings, phrases, [*keys, "phrase"], "left_semi").distinct()
 
 
 def drop_contained(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,7 +93,7 @@ def _drop_contained_by_search(rows: DataFrame, keys: list[str]) -> DataFrame:
     distinct = rows.groupBy(*keys, "keyphrase").agg(F.max("score").alias("score"))
     ranked = materialize(rank_within(distinct, keys, [F.desc("score"), "keyphrase"], "place"))
     inside = find_phrases(
-        ranked.withColumnRenamed("keyphrase", "text"), ranked.withColumnRenamed("keyphrase", "phrase"), keys, ["place"]
+        ranked.withColumnRenamed("keyphrase", "text"), ranked.withColumnRenamed("keyphrase", "phrase"), keys, "place"
     )
     first = inside.groupBy(*keys, F.expr("phrase AS keyphrase")).agg(F.min("place").alias("first_place"))
     remaining = ranked.join(first, [*keys, "keyphrase"], "left").where("place = nvl(first_place, 1)")

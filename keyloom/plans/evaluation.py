@@ -176,8 +176,8 @@ def missed_gold_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = exact_match.phrase_outcomes(usable_keyphrases(spark, data_dir), gold_phrases(spark, data_dir), TAG)
     missed = outcomes.where("retrieved = 0").selectExpr("tag", "phrase AS gold_phrase", "lower(phrase) AS phrase")
     missed = materialize(join_skewed(missed, folder_corpora(spark, data_dir).select(*TAG), TAG))
-    texts = tagged_documents(spark, data_dir).selectExpr("tag", "lower(text) AS text")
-    present = find_phrases(texts, missed, TAG, []).distinct().withColumn("in_text", F.lit(True))
+    texts = tagged_documents(spark, data_dir).withColumn("text", F.lower("text"))
+    present = find_phrases(texts, missed, TAG, "object_key").selectExpr("tag", "phrase", "true AS in_text").distinct()
     return missed.join(present, ["tag", "phrase"], "left").fillna(False, "in_text").drop("phrase")
 
 

@@ -103,6 +103,7 @@ METRICS = Layout(
 
 # Tables that are kept current increment by increment.
 TOTALS = Layout("totals", FREQUENCIES.schema, key=_NGRAM_KEY, sort_by="corpus_id")
+FEED_TOTALS = Layout("feed_totals", FREQUENCIES.schema, key=_NGRAM_KEY, sort_by="corpus_id")
 MERGED_TOTALS = Layout("merged_totals", f"{TOTALS.schema}, merge_action string, increment string", key=_NGRAM_KEY)
 STREAMED_MANIFEST = Layout(
     "streamed_manifest", "corpus_id string, file_id bigint, doc_id bigint, text string", sort_by="file_id"

@@ -78,7 +78,7 @@ def stream_feed_ngram_metrics(
     """
     job, tables, model = DEFAULT_TABLE_CONFIG.updated(config), Output(spark, output), read_model(spark, data_dir, model)
     manifest, partials = tables[layouts.STREAMED_MANIFEST], tables[layouts.STREAMED_PARTIALS]
-    totals = tables[layouts.TOTALS]
+    totals = tables[layouts.FEED_TOTALS]
 
     def update(batch: DataFrame, label: str) -> None:
         manifest.write(batch, label)

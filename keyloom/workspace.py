@@ -7,10 +7,11 @@ import shutil
 import tempfile
 import threading
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             temporary = tempfile.mkdtemp(prefix="keyloom-")
             atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-            folder = Path(temporary).as_uri()
+            folder = f"file:{temporary}"
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return filesystem.qualified(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,10 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize`` for a result that is much larger than its input.
+    """Like ``materialize`` for a result that is much larger or much smaller than its input.
 
-    A checkpoint inherits the size that Spark estimated from the input, and could be broadcast on that
-    ground. A Parquet table is planned by its true size, and is read column by column.
+    A checkpoint inherits the size that Spark estimated from the input. A Parquet table is planned by its
+    true size, so it is broadcast exactly if it is small.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")

@@ -73,7 +73,7 @@ def test_command_line_passes_and_checks_parameters(spark, odd_data, capsys):
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
-    assert workspace.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert workspace.new_folder(spark, "x").startswith("file:" + spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_cluster_without_a_shared_folder_is_refused():

@@ -89,7 +89,7 @@ def test_phrases_are_found_across_the_pieces_of_long_texts(spark, tiny_limits):
         spark.createDataFrame(texts, "key string, number int, text string"),
         spark.createDataFrame(phrases, "key string, phrase string"),
         ["key"],
-        ["number"],
+        "number",
     )
     wanted = {(key, n, phrase) for key, n, text in texts for own, phrase in phrases if own == key and phrase in text}
     assert_same_rows(found, wanted)
