@@ -45,16 +45,20 @@ _FIELDS = {
     "PosPattern": _Field("pos_pattern", "string", "''"),
 }
 
-# The time bounds are compared here as they were given, before they are scaled to milliseconds.
-_FIRST_STATE = f"""CASE
-    WHEN misfit OR corpus_name IS NULL OR max_length < 2 OR metric NOT IN {METRICS}
-        OR abs(distance_threshold) = double('inf')
-        OR try_multiply(least(start_ms, end_ms, 0), 1000) IS NULL THEN 'REJECTED'
-    WHEN start_ms >= end_ms OR length(language_code) != 2 OR length(country_code) NOT IN (0, 2)
-        OR top_k < 1 OR (source_prefix = '' AND source_table = '') THEN 'FAILED'
-    ELSE 'CREATING'
+_REJECTION = f"""CASE
+    WHEN unreadable THEN 'the body is no JSON object'
+    WHEN misfit IS NOT NULL THEN misfit || ' does not fit its type'
+    WHEN corpus_name IS NULL THEN 'CorpusName is missing'
+    WHEN max_length < 2 THEN 'MaxLength is below 2'
+    WHEN metric NOT IN {METRICS} THEN 'DistanceMetric is unknown'
+    WHEN abs(distance_threshold) = double('inf') THEN 'DistanceThreshold is out of range'
+    WHEN try_multiply(least(start_ms, end_ms, 0), 1000) IS NULL THEN 'a timestamp is out of range'
 END"""
 
+# The time bounds are compared here as they were given, before they are scaled to milliseconds.
+_IS_HOPELESS = """start_ms >= end_ms OR length(language_code) != 2 OR length(country_code) NOT IN (0, 2)
+    OR top_k < 1 OR (source_prefix = '' AND source_table = '')"""
+
 
 def _typed(name: str, kind: str) -> str:
     """A field's value if it fits its type, else null. Numbers may be quoted."""
@@ -67,22 +71,28 @@ def _typed(name: str, kind: str) -> str:
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Every raw request with ``received_at``, its first ``state`` and its settings, defaults filled in.
 
-    A request that cannot be understood is REJECTED and has no settings. One that is understood but can
-    select or return nothing is FAILED. All others are CREATING.
+    A request that cannot be understood is REJECTED, with a ``reason`` and no settings. One that is understood
+    but can select or return nothing is FAILED. All others are CREATING.
     """
     receipt, fields = ("corpus_id", "received_at"), _FIELDS.items()
     body = parse_json("body", "struct<" + ", ".join(f"{name}: variant" for name in _FIELDS) + ">")
     typed = requests.select(*receipt, body.alias("body")).selectExpr(
         "*", *(f"{_typed(name, field.kind)} AS {field.column}" for name, field in fields)
     )
-    misfit = " OR ".join(f"({it.column} IS NULL AND string(body.{name}) IS NOT NULL)" for name, it in fields)
+    misfits = (f"WHEN {it.column} IS NULL AND string(body.{name}) IS NOT NULL THEN '{name}'" for name, it in fields)
     filled = typed.selectExpr(
-        *receipt, f"{misfit} AS misfit", *(f"nvl({it.column}, {it.default}) AS {it.column}" for _, it in fields)
+        *receipt,
+        "body IS NULL AS unreadable",
+        f"CASE {' '.join(misfits)} END AS misfit",
+        *(f"nvl({field.column}, {field.default}) AS {field.column}" for _, field in fields),
     )
     final = {field.column: field.column for _, field in fields}
     final.update({it: f"if({it} < {SECONDS_BELOW}, try_multiply({it}, 1000), {it})" for it in ("start_ms", "end_ms")})
-    return filled.selectExpr("*", f"{_FIRST_STATE} AS state").selectExpr(
-        *receipt, "state", *(f"if(state = 'REJECTED', null, {value}) AS {name}" for name, value in final.items())
+    return filled.selectExpr("*", f"{_REJECTION} AS reason").selectExpr(
+        *receipt,
+        "reason",
+        f"CASE WHEN reason IS NOT NULL THEN 'REJECTED' WHEN {_IS_HOPELESS} THEN 'FAILED' ELSE 'CREATING' END AS state",
+        *(f"if(reason IS NULL, {value}, null) AS {name}" for name, value in final.items()),
     )
 
 

@@ -44,7 +44,7 @@ def _checked_words(phrases: DataFrame, totals: DataFrame, keys: list[str], word_
 
 def integrity_problems(totals: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each reason why a contributing n-gram cannot be scored."""
-    checked = _checked_words(totals.dropna(subset="ngram_contrib"), totals, keys, "ngram_freq")
+    checked = _checked_words(totals.where("ngram_contrib IS NOT NULL"), totals, keys, "ngram_freq")
     return checked.dropna(subset="problem").selectExpr(
         *keys, "ngram_len", "ngram", "nvl(index + 1, 0) AS word_no", "word", "problem", "ngram_freq", "word_freq"
     )
@@ -57,7 +57,7 @@ def score_ngrams(totals: DataFrame, keys: list[str], word_freq: str = "ngram_fre
     once, so it should be stored.
     """
     columns = [*keys, "ngram_len", "ngram", "ngram_freq", "ngram_contrib"]
-    contributing = totals.dropna(subset="ngram_contrib")
+    contributing = totals.where("ngram_contrib IS NOT NULL")
     # A single word has its word frequency in its own row, and stays out of both shuffles.
     is_word = f"ngram_len = 1 AND ngram RLIKE r'{ONE_WORD}'"
     singles = contributing.where(is_word)

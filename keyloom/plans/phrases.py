@@ -35,7 +35,8 @@ WIDE_NOUN_PHRASE_PATTERN = (
 
 def stored_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stored keyphrases of all tags, as ``phrase``."""
-    return read_table(spark, data_dir, "stored_keyphrases").selectExpr("keyphrase AS phrase").dropna().distinct()
+    lines = read_table(spark, data_dir, "stored_keyphrases").where("keyphrase IS NOT NULL")
+    return lines.selectExpr("keyphrase AS phrase").distinct()
 
 
 def check_wellformed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

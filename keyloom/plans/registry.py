@@ -25,8 +25,7 @@ __all__ = [
 
 def file_requests(tables: Output, raw: DataFrame, parsed: DataFrame) -> None:
     """Quarantine the rejected requests with their bodies, and store the configs of the others."""
-    rejected = raw.join(parsed.where("state = 'REJECTED'"), "corpus_id", "left_semi")
-    rejected = rejected.withColumn("reason", F.lit("no JSON object, no name or an invalid setting"))
+    rejected = raw.join(parsed.where("state = 'REJECTED'").select("corpus_id", "reason"), "corpus_id")
     accepted = parsed.where("state != 'REJECTED'")
     tables.publish({layouts.quarantine("corpus_requests"): rejected, layouts.CONFIGS: accepted})
 
@@ -56,7 +55,7 @@ def register_corpus_requests(spark: SparkSession, data_dir: str, output: str | N
         lambda: file_requests(tables, raw, parsed),
         lambda: registry.write(items.join(registry.read().where("state != 'CREATING'"), "corpus_id", "left_anti")),
     )
-    return parsed.drop("received_at")
+    return parsed.drop("received_at", "reason")
 
 
 def registry_current_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

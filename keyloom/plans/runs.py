@@ -12,7 +12,7 @@ from keyloom.plans.counting import DEFAULT_CUTOFF
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_table
 from keyloom.sources.labels import usable_keyphrases
-from keyloom.sources.tables import Output
+from keyloom.sources.tables import Output, Table
 from keyloom.workspace import materialize
 
 __all__ = ["compare_keyphrase_runs", "drop_contained_phrases", "read_keyphrases", "upsert_latest_keyphrases"]
@@ -54,10 +54,13 @@ def compare_keyphrase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _newest_runs(lines: DataFrame) -> DataFrame:
-    newest = lines.groupBy("tag").agg(F.expr("max(struct(run_epoch, file_name)) AS run")).select("tag", "run.*")
-    current = join_skewed(lines, newest, newest.columns, "left_semi")
-    return current.groupBy(*newest.columns, "keyphrase").agg(F.max("score").alias("score"))
+def _merge_runs(table: Table, lines: DataFrame) -> None:
+    """Replace the rows of every tag whose newest run is among ``lines``. Other tags aren't rewritten."""
+    run = ["tag", "run_epoch", "file_name"]
+    known = lines.select(*run).union(table.read().select(*run)).groupBy("tag")
+    newest = known.agg(F.expr("max(struct(run_epoch, file_name)) AS run")).select("tag", "run.*")
+    winners = join_skewed(lines, newest, run, "left_semi")
+    table.write(winners.groupBy(*run, "keyphrase").agg(F.max("score").alias("score")))
 
 
 def upsert_latest_keyphrases(
@@ -69,6 +72,6 @@ def upsert_latest_keyphrases(
     """
     table, lines = Output(spark, output)[layouts.LATEST_KEYPHRASES], usable_keyphrases(spark, data_dir)
     if not table.labels():
-        table.write(_newest_runs(lines.where(F.col("run_epoch") < since)))
-    table.merge(lines.where(F.col("run_epoch") >= since), _newest_runs)
+        _merge_runs(table, lines.where(F.col("run_epoch") < since))
+    _merge_runs(table, lines.where(F.col("run_epoch") >= since))
     return table.read()

@@ -24,7 +24,7 @@ from keyloom import filesystem
 from keyloom.config import require
 from keyloom.operators.groups import join_skewed
 from keyloom.session import in_parallel
-from keyloom.workspace import new_folder
+from keyloom.workspace import materialize_as_table, new_folder
 
 # With more batches than this to resolve, a keyed table is rewritten as a single one.
 MAX_LIVE_BATCHES = 64
@@ -117,11 +117,12 @@ class Table:
         return self.read_batch(label)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
-        """Upsert what ``combine`` makes of the new rows together with the stored rows of their keys."""
-        rows = self._conform(rows, self._columns)
-        if self._finished():
-            rows = rows.union(self.read_matching(rows.select(*self._key)))
-        return self.write(combine(rows), label)
+        """Upsert what the associative ``combine`` makes of the new rows and the stored rows of their keys."""
+        rows, done = combine(self._conform(rows, self._columns)), self.labels()
+        if done and label not in done:
+            rows = materialize_as_table(rows)
+            rows = combine(rows.unionByName(self.read_matching(rows.select(*self._key))))
+        return self.write(rows, label)
 
     def _skipping_filter(self, wanted: DataFrame) -> Column:
         """True for all wanted rows, in a form that spares an increment the scan of unrelated old files."""

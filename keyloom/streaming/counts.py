@@ -59,7 +59,8 @@ def stream_daily_candidates(
 
     rows = read_stream(spark, data_dir, "source_texts", max_files)
     epoch_day = "timestamp_ms div 86400000 - int(timestamp_ms % 86400000 < 0) AS epoch_day"
-    drain(rows.selectExpr("language_code", epoch_day, "text").dropna(), tables, "days", update)
+    rows = rows.where("text IS NOT NULL AND timestamp_ms IS NOT NULL AND language_code IS NOT NULL")
+    drain(rows.selectExpr("language_code", epoch_day, "text"), tables, "days", update)
     return lists.read()
 
 

@@ -73,8 +73,9 @@ def test_served_requests_are_not_built_again(spark, odd_data, expected, tables):
     assert len(tables[layouts.KEYPHRASES].labels()) == 1
     assert tables[layouts.KEYPHRASES].lookup("shared").select("corpus_id").distinct().count() == 2
     states = {row[0]: row[1] for row in expected("register_corpus_requests")}
-    rejected = tables[layouts.quarantine("corpus_requests")].read().select("corpus_id")
-    assert_same_rows(rejected, [(corpus,) for corpus in states if states[corpus] == "REJECTED"])
+    rejected = tables[layouts.quarantine("corpus_requests")].read()
+    assert_same_rows(rejected.select("corpus_id"), [(corpus,) for corpus in states if states[corpus] == "REJECTED"])
+    assert rejected.where("contains(body, 'many')").first().reason == "TopK does not fit its type"
     stored = tables[layouts.CONFIGS].read().select("corpus_id")
     assert_same_rows(stored, [(corpus,) for corpus in states if states[corpus] != "REJECTED"])
 
@@ -116,9 +117,11 @@ def test_increments_apply_once_and_in_sequence(spark, odd_data, expected, output
         assert_same_rows(counting.merge_ngram_partials(spark, odd_data, output), expected("merge_ngram_partials"))
 
 
-def test_older_runs_that_come_late_replace_nothing(spark, odd_data, expected, output):
+def test_repeated_runs_and_older_ones_that_come_late_change_nothing(spark, tmp_path, odd_data, expected, output):
+    late = write_tables(tmp_path / "late", stored_keyphrases=[("web-notes-big", "z.gz", "stale", 9.0, 5)])
     runs.upsert_latest_keyphrases(spark, odd_data, output)
-    assert_same_rows(runs.upsert_latest_keyphrases(spark, odd_data, output, 0), expected("upsert_latest_keyphrases"))
+    for data in (odd_data, late):
+        assert_same_rows(runs.upsert_latest_keyphrases(spark, data, output, 0), expected("upsert_latest_keyphrases"))
 
 
 def test_selection_keeps_earlier_runs(spark, odd_data, expected, tables):

@@ -19,7 +19,7 @@ STREAMS = {
     "stream_document_keyphrases": (["text_objects"], "object_keyphrases"),
     "stream_word_frequencies": (["source_texts"], "word_frequencies"),
     "stream_daily_candidates": (["source_texts"], "daily_lists"),
-    "stream_feed_ngram_metrics": (["source_texts"], "totals"),
+    "stream_feed_ngram_metrics": (["source_texts"], "feed_totals"),
     "stream_top_phrases": (["freq_partials", "contrib_partials"], "top_phrases"),
     "stream_registry_state": (["corpus_events"], "event_log"),
 }
