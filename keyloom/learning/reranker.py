@@ -21,6 +21,7 @@ from keyloom.session import in_parallel
 # None of the features looks at gold phrases, so one feature table serves all folds.
 FEATURES = (
     "level",
+    "asinh(score)",
     "level - tag_mean",
     "level - tag_best",
     "ln(tag_phrases)",

@@ -121,7 +121,7 @@ def _search(batch: pa.RecordBatch, lexicon: Lexicon, weighed: bool) -> Iterator[
         for part in arrow.split_by_weight(alike, sizes, _SLICE_BYTES):
             words = _TaggedWords(lexicon, part["contexts"])
             centroids = encoding.mean_segment_vectors(part["segments"], lexicon) if weighed else None
-            by_length = words.windows(max_length, tag_pattern(pos_pattern))
+            by_length = words.windows(int(max_length), tag_pattern(pos_pattern))
             yield part, pa.concat_batches([words.distinct_phrases(*windows, centroids) for windows in by_length])
 
 

@@ -13,6 +13,9 @@ from keyloom.workspace import materialize, materialize_as_table
 # The most rows of one group that a single task is given to sort.
 MAX_SORTED_ROWS = 100_000
 
+# The keys of up to this many large groups are broadcast. More are stored as a table and joined.
+MAX_LISTED_GROUPS = 10_000
+
 # What a scan gives one task, and what a compute-heavy task is given when a small input is spread.
 _SPLIT_BYTES = 128 << 20
 _SPREAD_BYTES = 8 << 20
@@ -54,7 +57,10 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 def large_groups(rows: DataFrame, keys: list[str], is_large: str) -> DataFrame | None:
     """The keys whose rows fulfil the aggregate condition ``is_large``, or None if there are none."""
     large = rows.groupBy(*keys).agg(F.expr(f"{is_large} AS is_large")).where("is_large").drop("is_large")
-    return None if large.isEmpty() else materialize_as_table(large)
+    listed = large.limit(MAX_LISTED_GROUPS + 1).toArrow()
+    if len(listed) > MAX_LISTED_GROUPS:
+        return materialize_as_table(large)
+    return F.broadcast(rows.sparkSession.createDataFrame(listed, large.schema)) if len(listed) else None
 
 
 def split_groups(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -233,7 +233,7 @@ class OddTables:
             *({**big, "DistanceMetric": it, "DistanceThreshold": t} for it, t in (("l1", "3"), ("l2", 0.9), ("L2", 1))),
             *({**big, "PosPattern": it} for it in ("(ADJ)?NOUN", "^(NOUN", "NOUN(?!$)", "(?i)det.*noun$", "x*", 7)),
             *({**big, "TopK": it} for it in (0, 1, "3", None, "many", 2.5, True, 2**31, 2000, " 3", [3])),
-            *({**big, "MaxLength": it} for it in (1, 2, "12")),
+            *({**big, "MaxLength": it} for it in (1, 2, "12", 2**31 - 1)),
             *({**big, "DistanceThreshold": it} for it in (0, -1, 2.5, "0,3", "NaN", "1e-1", "1e999")),
             *({**hot, "LanguageCode": it} for it in ("en", "de", "eng", "😀😀", None)),
             *({**hot, "CountryCode": it} for it in ("US", "U")),

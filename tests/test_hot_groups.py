@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, rows_of
 @pytest.fixture
 def tiny_limits(monkeypatch):
     monkeypatch.setattr(groups, "MAX_SORTED_ROWS", 12)
+    monkeypatch.setattr(groups, "MAX_LISTED_GROUPS", 3)
     monkeypatch.setattr(pairing, "MAX_PAIRED_ROWS", 30)
     monkeypatch.setattr(rouge, "TILE_SIDE", 7)
     monkeypatch.setattr(substrings, "MAX_LIST_ROWS", 5)
