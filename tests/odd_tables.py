@@ -38,6 +38,9 @@ ODD_WORDS = (
 GAPS = [" "] * 30 + [". "] * 4
 GAPS += ["\n", "\r\n", ".\n", ".. ", " . ", "\t", "\xa0", "\u2028", "\x1c", "\x1f", ".\u3000", "? "]
 
+# Requests whose only event isn't left to chance.
+FIXED_OUTCOMES = {"abstracts-x-y": "succeeded", "abstracts--": "succeeded", "worth-a-retry": "failed"}
+
 
 def moment(day, second=0):
     return datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC) + datetime.timedelta(days=day, seconds=second)
@@ -245,10 +248,12 @@ class OddTables:
         bodies = [json.dumps({"CorpusName": self._random.choice(names), **variant}) for variant in variants]
         bodies += [None, "", "[]", "7", '{"CorpusName": "a"', '{"CorpusName": "a"} x', '{"CorpusName": 5}']
         bodies.append(json.dumps(big))
-        return [(f"c{number}", moment(170 + number % 5, 0.75), body) for number, body in enumerate(bodies)]
+        rows = [(f"c{number}", moment(170 + number % 5, 0.75), body) for number, body in enumerate(bodies)]
+        return rows + [(name, moment(175), json.dumps({"CorpusName": name, **hot})) for name in FIXED_OUTCOMES]
 
     def corpus_events(self):
         kinds = ["succeeded", "succeeded", "failed", "delete_requested", "delete_done", "FAILED"]
         corpora = [self._sometimes(f"c{self._random.randrange(64)}", None, "c0", "c1") for _ in range(220)]
         rows = [(n, it, self._random.choice(kinds), moment(self._random.randrange(9))) for n, it in enumerate(corpora)]
+        rows += [(-number, name, kind, moment(0)) for number, (name, kind) in enumerate(FIXED_OUTCOMES.items(), 1)]
         return rows + rows[::7]
