@@ -89,7 +89,8 @@ def to_strings(texts: pa.Array) -> list[str]:
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts in order, dictionary-encoded, and how many each text has."""
-    words, owners = unnest(pc.utf8_split_whitespace(texts.cast(pa.string())))
+    # Arrow's splitter reads past a text that ends in white space, and misses that cut if it finds no valid UTF-8 there.
+    words, owners = unnest(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.cast(pa.string()))))
     present = pc.binary_length(words).to_numpy() > 0
     return words.filter(present).dictionary_encode(), np.bincount(owners[present], minlength=len(texts))
 

@@ -67,6 +67,14 @@ def test_tasks_split_words_at_the_same_white_space():
     assert arrow.split_words(pa.array(texts))[1].tolist() == [len(value.split()) for value in texts]
 
 
+@pytest.mark.parametrize("value", ["old mill ", "mill \u3000 ", " ", "\xa0\x1f"])
+def test_words_do_not_depend_on_the_memory_after_a_text(value):
+    # The invalid bytes stand in for whatever happens to lie behind the last string of an array.
+    offsets, content = np.array([0, len(value.encode())], np.int32), value.encode() + b"\xff" * 4
+    texts = pa.StringArray.from_buffers(1, pa.py_buffer(offsets), pa.py_buffer(content))
+    assert arrow.split_words(texts)[0].to_pylist() == value.split()
+
+
 @pytest.mark.parametrize(
     "pos_pattern",
     ["", "^(ADJ)*(NOUN){2,3}$", "(?:ADJ|DET)+?NOUN", "NOUN(?!$)", r"ADJ\B", "(ADJ)?+NOUN", ".*DET$", "(?i)det", "("],
