@@ -50,7 +50,7 @@ _STRETCHES = "array<struct<before: int, after: int, cost: bigint>>"
 
 @dataclass(frozen=True)
 class RepairCosts:
-    """Whole numbers, so that ties are exact. Giving a role to a turn that has none is free."""
+    """Whole numbers, so that ties are exact. Giving a role to a turn that has none is a relabelling too."""
 
     merge: int = 1
     insert: int = 2
@@ -107,7 +107,7 @@ def turn_moves(role: int, costs: RepairCosts) -> tuple[Move, ...]:
     moves = []
     for state in NEXT_ROLES:
         for given in range(len(ROLES)):
-            relabelling = 0 if role in (given, UNLABELLED) else costs.relabel
+            relabelling = 0 if role == given else costs.relabel
             if given == state:
                 moves.append(Move(state, given, relabelling + costs.merge, merged=True))
             if (between := _roles_between(state, given)) is not None:
