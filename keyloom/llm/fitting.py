@@ -28,6 +28,11 @@ def log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - log_sum_exp(scores)[..., None]
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    # For arrays this small, the threads that BLAS would start cost far more than they save.
+    return (left * right).sum()
+
+
 def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
     """The minimum of a smooth convex function that gives its value and gradient, by limited-memory BFGS."""
     value, gradient = objective(point)
@@ -35,21 +40,21 @@ def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
     for _ in range(steps):
         direction, shares = -gradient, []
         for move, change, curvature in reversed(history):
-            shares.append(np.vdot(move, direction) / curvature)
+            shares.append(_dot(move, direction) / curvature)
             direction -= shares[-1] * change
-        _, change, curvature = history[-1] if history else (None, gradient, np.linalg.norm(gradient))
-        direction *= curvature / max(np.vdot(change, change), 1e-30)
+        _, change, curvature = history[-1] if history else (None, gradient, _dot(gradient, gradient) ** 0.5)
+        direction *= curvature / max(_dot(change, change), 1e-30)
         for move, change, curvature in history:
-            direction += (shares.pop() - np.vdot(change, direction) / curvature) * move
+            direction += (shares.pop() - _dot(change, direction) / curvature) * move
 
-        while (gain := -np.vdot(gradient, direction)) > 1e-7 * max(abs(value), 1):
+        while (gain := -_dot(gradient, direction)) > 1e-7 * max(abs(value), 1):
             new_value, new_gradient = objective(point + direction)
             if new_value <= value - 1e-4 * gain:
                 break
             direction /= 2
         else:
             return point
-        if (curvature := np.vdot(direction, new_gradient - gradient)) > 0:
+        if (curvature := _dot(direction, new_gradient - gradient)) > 0:
             history.append((direction, new_gradient - gradient, curvature))
         point, value, gradient = point + direction, new_value, new_gradient
     return point

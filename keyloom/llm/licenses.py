@@ -145,9 +145,9 @@ class LicenseClassifier:
 
     @staticmethod
     def _calibrate(scores: np.ndarray, truth: np.ndarray) -> np.ndarray:
-        # Platt's targets stop short of certainty, by more for a class with few examples.
+        # Platt's targets leave some doubt, more for a class with few examples. It goes to the closest rivals.
         doubt = (truth / (truth.sum(axis=0) + 2)).sum(axis=1, keepdims=True)
-        targets = truth * (1 - doubt) + (1 - truth) * doubt / (truth.shape[1] - 1)
+        targets = truth * (1 - doubt) + doubt * np.exp(log_softmax(np.where(truth > 0, -np.inf, scores)))
         is_unknown = np.arange(truth.shape[1]) == 0
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
