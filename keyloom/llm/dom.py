@@ -56,6 +56,9 @@ _CUES = {name: 1 << bit for bit, name in enumerate(_CUE_NAMES)}
 # An inline element with one of these cues is judged on its own, apart from the text around it.
 _INLINE_CUES = _CUES["hidden"] | _CUES["advert hint"] | _CUES["notice hint"]
 
+# "comment-body" and "sponsored-content" name no content.
+_OVERRIDING_CUES = _CUES["comment hint"] | _CUES["advert hint"] | _CUES["notice hint"] | _CUES["credit hint"]
+
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that a start tag closes without an end tag, besides a paragraph.
@@ -87,6 +90,8 @@ def _element_cues(name: str, attributes: str) -> int:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     words = " ".join(_NAME_WORD.findall(" ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))))
     cues = sum(_CUES[f"{hint} hint"] for hint, pattern in _HINTS.items() if words and pattern.search(words.lower()))
+    if cues & _OVERRIDING_CUES:
+        cues &= ~_CUES["content hint"]
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         cues |= _CUES["hidden"]
     if name in _ELEMENT_KINDS:
@@ -206,16 +211,24 @@ class Forest:
         link_density = linked / np.maximum(chars, 1)
         prose_share = prose_below / (prose_below[self.roots][self.pages] + 1)
 
-        # An article's paragraphs share one container, whereas every comment or teaser has its own.
+        # An article's paragraphs share one container, whereas every comment or teaser in a thread has its own.
+        is_entry = (blocks >= 2) & (blocks <= 5) & self._has("division", "item", "article")
+        next_block = np.minimum.accumulate(np.where(self.is_block, np.arange(len(own)), len(own) - 1)[::-1])[::-1]
+        is_label = (own < 40) & ~ends_sentence & ~self.inside(self._has("title"))
+        is_entry &= (is_label | (link_density > 0.8))[next_block] & (link_density < 0.8)
+        entries = self._sum_children(is_entry)
+        is_thread = (entries > 1) & (self._sum_children(is_entry * chars) > 0.7 * chars)
         is_container = self._has("page", "article", "main", "division", "cell") & ((blocks > 1) | (prose_share > 0.5))
-        held = self._sum_children(np.where(is_container, 0, prose_below)) * is_container
+        held = self._sum_children(np.where(is_container | self.inside(is_thread), 0, prose_below)) * is_container
         densest = (held > 0) & (held == np.maximum.reduceat(held, self.roots)[self.pages])
         titles = self._has("title") & (prose_below > 0)
         last_title = titles & (self._before(titles) + 1 == self.sum_below(titles)[self.roots][self.pages])
         titled = (self.sum_below(last_title) > 0) & (long_blocks + sentences > 0) & (blocks > 1)
         titled &= self._sum_children(titled) == 0
-        is_entry = (blocks >= 2) & (blocks <= 5) & (sentences < blocks) & self._has("division", "item", "article")
-        entries = self._sum_children(is_entry)
+        # An article comes before the comments on it, however long they are.
+        is_passage = (prose >= 120) & (self._before(titles) == self.sum_below(titles)[self.roots][self.pages])
+        opening = is_container & (self.sum_below(is_passage & (self._before(is_passage) == 0)) > 0)
+        opening &= self.sum_below(opening) == 1
         articles = self._has("article") & (prose_below > 0)
 
         columns = [
@@ -231,8 +244,13 @@ class Forest:
             is_entry & (entries[self.parents] > 1),
             entries > 1,
             self._sum_children(is_entry * chars) > 0.7 * chars,
+            self.inside(is_thread),
+            self.inside(is_furniture),
+            is_container & is_label[next_block],
             densest,
             titled,
+            opening,
+            *self._surroundings(opening),
             *self._surroundings(densest),
             *self._surroundings(last_title),
             *self._surroundings(titled),

@@ -99,10 +99,12 @@ class _Page:
 
     def _comments(self) -> str:
         author = self.draw.choice(["<b>{}</b>", '<a href="/reader">{}</a>', "<h4>{}</h4>", "<div>{}</div>", ""])
-        as_list = self.draw.random() < 0.3
+        as_list, inline = self.draw.random() < 0.3, self.draw.choice([None] * 5 + ["{} {}", "<p>{} {}</p>"])
 
         def comment() -> str:
             inner = author.format(self._words(1, 3)) + self._several(1, 2, lambda: f"<p>{self._prose()}</p>")
+            if inline:
+                inner = inline.format(author.format(self._words(1, 3)), self._prose())
             return f"<li>{inner}</li>" if as_list else self._box("comment", inner)
 
         thread = ("<ol>{}</ol>" if as_list else "{}").format(self._several(1, 5, comment))
@@ -195,7 +197,7 @@ class _Page:
         return "".join(self._maybe(0.6, part) for part in [*parts, self._sidebar, self._comments])
 
 
-def starter_pages(count: int = 800, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 1000, seed: int = 0) -> list[tuple[str, str]]:
     """The ``html`` of each page and its ``main_text``, a block per line."""
     draw, pages = random.Random(seed), []
     for _ in range(count):
