@@ -1,37 +1,114 @@
-"""Average linkage and PageRank on stacks of small dense graphs, one graph per corpus or cluster."""
+"""Average linkage and PageRank on complete graphs, one graph per corpus or cluster.
+
+Small graphs are stacked and worked on together as dense matrices. A larger one is computed a few rows at a time, so
+memory grows with the number of its members and not with its square.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
 
 from keyloom.functions.common import DECIMALS
-from keyloom.functions.vectors import similarities
+from keyloom.functions.vectors import distances, similarities
 
 DAMPING = 0.85
 
+# The most distances or similarities that are held at once.
+MATRIX_CELLS = 1 << 21
+
+
+def _blocks(rows: int, cells_per_row: int) -> Iterator[tuple[int, int]]:
+    step = max(1, MATRIX_CELLS // cells_per_row)
+    return ((start, min(start + step, rows)) for start in range(0, rows, step))
+
+
+class _StoredTotals:
+    """The summed distances between every two clusters of each group, as a matrix."""
+
+    def __init__(self, vectors: np.ndarray, metric: str):
+        self._totals, member = distances(vectors, metric), np.arange(vectors.shape[1])
+        self._totals[:, member, member] = np.inf
+
+    def nearest(self, present: np.ndarray) -> np.ndarray:
+        return self._totals.min(2, where=present[:, None, :], initial=np.inf)
+
+    def rows(self, groups: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+        return self._totals[groups, clusters]
+
+    def merge(self, groups: np.ndarray, kept: np.ndarray, gone: np.ndarray) -> None:
+        totals = self._totals
+        totals[groups, kept] = totals[groups, :, kept] = totals[groups, kept] + totals[groups, gone]
 
-def average_linkage(distances: np.ndarray, sizes: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+class _ComputedTotals:
+    """The same for a single large group, computed from the vectors for one cluster at a time."""
+
+    def __init__(self, vectors: np.ndarray, metric: str):
+        self._vectors, self._metric = np.asfortranarray(vectors[0]), metric
+        self._owners = np.arange(len(self._vectors))
+        # For the clusters that were looked at last: the summed distances from their members to every member.
+        self._recent = {}
+
+    def nearest(self, present: np.ndarray) -> np.ndarray:
+        gaps = np.empty(len(self._owners))
+        for start, end in _blocks(len(gaps), len(gaps)):
+            block = distances(self._vectors[start:end], self._metric, self._vectors)
+            np.fill_diagonal(block[:, start:], np.inf)
+            gaps[start:end] = block.min(1, where=present, initial=np.inf)
+        return gaps[None]
+
+    def rows(self, groups: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+        totals = np.bincount(self._owners, self._reach(clusters[0]), len(self._owners))
+        totals[clusters[0]] = np.inf
+        return totals[None]
+
+    def merge(self, groups: np.ndarray, kept: np.ndarray, gone: np.ndarray) -> None:
+        for into, other in zip(kept, gone):
+            self._recent[into] = self._reach(into) + self._reach(other)
+            self._recent.pop(other)
+            self._owners[self._owners == other] = into
+
+    def _reach(self, cluster: int) -> np.ndarray:
+        if (sums := self._recent.pop(cluster, None)) is None:
+            members = self._vectors[self._owners == cluster]
+            if self._metric == "cosine":
+                sums = len(members) - self._vectors @ members.sum(0)
+            else:
+                blocks = (members[start:end] for start, end in _blocks(len(members), len(self._owners)))
+                sums = sum(distances(block, self._metric, self._vectors).sum(0) for block in blocks)
+        while len(self._recent) * len(sums) > 8 * MATRIX_CELLS:
+            del self._recent[next(iter(self._recent))]
+        self._recent[cluster] = sums
+        return sums
+
+
+def average_linkage(
+    vectors: np.ndarray, metric: str, sizes: np.ndarray, limits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Merge the two closest clusters of each group for as long as their mean distance is below its limit.
 
-    ``distances`` is a ``(groups, k, k)`` array, which is used up; a group owns its first ``sizes``
-    members. A cluster is named by its first member, and among equal means the first names merge first.
+    ``vectors`` is a ``(groups, k, dimensions)`` array; a group owns its first ``sizes`` members. A cluster
+    is named by its first member, and among equal means the first names merge first.
     Returns for every member the one that it was merged into, and the limit above which that happens.
 
     Merging never brings a cluster closer to any other, so each keeps a lower bound on the gap to its
     nearest neighbour, and only the cluster with the smallest bound is looked at again (Müllner, 2011).
     """
-    groups, k = distances.shape[:2]
-    member, totals, counts = np.arange(k), distances, np.ones((groups, k))
-    totals[:, member, member] = np.inf
+    groups, k = vectors.shape[:2]
+    member, counts = np.arange(k), np.ones((groups, k))
+    totals = (_ComputedTotals if groups == 1 and k * k > MATRIX_CELLS else _StoredTotals)(vectors, metric)
     absent = np.where(member < sizes[:, None], 0, np.inf)
-    bounds = totals.min(2, where=absent[:, None, :] == 0, initial=np.inf).round(DECIMALS) + absent
+    bounds = totals.nearest(absent == 0).round(DECIMALS) + absent
     into, heights, reached = np.tile(member, (groups, 1)), np.full((groups, k), np.inf), np.full(groups, -np.inf)
 
     live = np.arange(groups)
     while len(live):
         first = bounds[live].argmin(1)
         bound = bounds[live, first]
-        means = (totals[live, first] / (counts[live] * counts[live, first, None])).round(DECIMALS) + absent[live]
+        means = (totals.rows(live, first) / (counts[live] * counts[live, first, None])).round(DECIMALS) + absent[live]
         nearest = means.argmin(1)
         bounds[live, first] = gap = means[np.arange(len(live)), nearest]
 
@@ -39,7 +116,7 @@ def average_linkage(distances: np.ndarray, sizes: np.ndarray, limits: np.ndarray
         group, (kept, gone) = live[merges], np.sort([first[merges], nearest[merges]], axis=0)
         reached[group] = np.maximum(reached[group], gap[merges])
         into[group, gone], heights[group, gone] = kept, reached[group]
-        totals[group, kept] = totals[group, :, kept] = totals[group, kept] + totals[group, gone]
+        totals.merge(group, kept, gone)
         counts[group, kept] += counts[group, gone]
         absent[group, gone] = bounds[group, gone] = np.inf
         live = live[bound < limits[live]]
@@ -61,18 +138,24 @@ def pagerank(vectors: np.ndarray, scores: np.ndarray, tolerance: float, max_step
     group stops after the first step whose summed change is below ``tolerance`` per member.
     """
     size = scores.shape[1]
-    weights = similarities(vectors)
-    np.maximum(weights, 0, out=weights)
-    weights[:, np.arange(size), np.arange(size)] = 0
-    outgoing = weights.sum(2)
+    blocks = list(_blocks(size, scores.size))
+
+    @lru_cache(maxsize=8)
+    def weights(start: int, end: int) -> np.ndarray:
+        block = similarities(vectors[:, start:end], vectors)
+        block[:, np.arange(end - start), np.arange(start, end)] = 0
+        return np.maximum(block, 0, out=block)
+
+    outgoing = np.hstack([weights(*block).sum(2) for block in blocks])
     isolated = outgoing == 0
-    weights /= np.where(isolated, 1, outgoing)[:, :, None]
     restart = np.exp(scores - scores.max(1, keepdims=True))
     restart /= restart.sum(1, keepdims=True)
 
     ranks, moving = np.full(scores.shape, 1 / size), np.ones(len(scores), bool)
     for _ in range(max_steps):
-        received = (ranks[:, None, :] @ weights)[:, 0] + (ranks * isolated).sum(1, keepdims=True) * restart
+        shares = ranks / np.where(isolated, 1, outgoing)
+        received = sum((shares[:, None, start:end] @ weights(start, end))[:, 0] for start, end in blocks)
+        received += (ranks * isolated).sum(1, keepdims=True) * restart
         updated = np.where(moving[:, None], DAMPING * received + (1 - DAMPING) * restart, ranks)
         moving &= np.abs(updated - ranks).sum(1) >= size * tolerance
         ranks = updated

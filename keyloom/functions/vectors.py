@@ -33,20 +33,21 @@ def sum_rows(matrix: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums
 
 
-def similarities(vectors: np.ndarray) -> np.ndarray:
-    """The dot products within each group of a ``(groups, members, dimensions)`` array."""
-    return vectors @ vectors.swapaxes(-1, -2)
+def similarities(vectors: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
+    """The dot products within each group of a ``(groups, members, dimensions)`` array, or with ``others``."""
+    return vectors @ (vectors if others is None else others).swapaxes(-1, -2)
 
 
-def distances(vectors: np.ndarray, metric: str) -> np.ndarray:
-    """The distances between the unit vectors within each group."""
+def distances(vectors: np.ndarray, metric: str, others: np.ndarray | None = None) -> np.ndarray:
+    """The distances between the unit vectors within each group, or from them to ``others``."""
+    others = vectors if others is None else others
     if metric == "cosine":
-        cosines = similarities(vectors)
+        cosines = similarities(vectors, others)
         return np.subtract(1.0, cosines, out=cosines)
     squared = metric in ("euclidean", "l2")
     term = np.square if squared else np.abs
-    total = np.zeros(vectors.shape[:-1] + vectors.shape[-2:-1])
+    total = np.zeros(vectors.shape[:-1] + others.shape[-2:-1])
     gap = np.empty_like(total)
-    for axis in np.ascontiguousarray(np.moveaxis(vectors, -1, 0)):
-        total += term(np.subtract(axis[..., :, None], axis[..., None, :], out=gap), out=gap)
+    for own, other in zip(*(np.ascontiguousarray(np.moveaxis(side, -1, 0)) for side in (vectors, others))):
+        total += term(np.subtract(own[..., :, None], other[..., None, :], out=gap), out=gap)
     return np.sqrt(total, out=total) if squared else total

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.common import ColumnOrName
@@ -21,16 +21,21 @@ _SPLIT_BYTES = 128 << 20
 _SPREAD_BYTES = 8 << 20
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for a compute-heavy step whose input is too small to give each a split of its own.
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    Larger inputs are left as they are, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= cores * _SPLIT_BYTES:
+
+def fills_all_cores(rows: DataFrame) -> bool:
+    """Whether an input is large enough to give every core a split of its own."""
+    return _estimated_bytes(rows) >= rows.sparkSession.sparkContext.defaultParallelism * _SPLIT_BYTES
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Use all cores for a compute-heavy step on a small input. Larger ones are left as they are, without a shuffle."""
+    if fills_all_cores(rows):
         return rows
-    return rows.repartition(cores * max(1, math.ceil(size / (cores * _SPREAD_BYTES))))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * max(1, math.ceil(_estimated_bytes(rows) / (cores * _SPREAD_BYTES))))
 
 
 def deal(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -54,6 +59,17 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def join_texts(texts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join narrow rows to texts, which stay where they are if the stored ``lookup`` is measured to be small.
+
+    Otherwise it is a merge join: texts can compress so well that Spark would take a large table for a small one.
+    """
+    lookup, settings = materialize_as_table(lookup), texts.sparkSession._jsparkSession.sessionState().conf()
+    if _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
+        return texts.join(F.broadcast(lookup), keys, how)
+    return join_skewed(texts.hint("merge"), lookup, keys, how)
+
+
 def large_groups(rows: DataFrame, keys: list[str], is_large: str) -> DataFrame | None:
     """The keys whose rows fulfil the aggregate condition ``is_large``, or None if there are none."""
     large = rows.groupBy(*keys).agg(F.expr(f"{is_large} AS is_large")).where("is_large").drop("is_large")
@@ -105,13 +121,18 @@ def _rank_by_ranges(rows: DataFrame, keys: list[str], order: list[ColumnOrName],
     return numbered.withColumn(name, F.expr("_row + _shift")).drop("_range", "_row", "_shift")
 
 
+def group_limit(spark: SparkSession) -> int:
+    """The most first rows of a group that Spark picks in each task, before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_per_group(rows: DataFrame, keys: list[str], order: list[ColumnOrName], limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the int column ``name``.
 
     Up to its group limit threshold Spark keeps only each task's own first rows before the shuffle, so
     a hot group arrives thinned out. Higher limits fall back on ranking by ranges.
     """
-    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if limit <= group_limit(rows.sparkSession):
         ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         return ranked.where(F.col(name) <= limit)
     ranked = rank_within(rows, keys, order, name).where(F.col(name) <= limit)

@@ -20,12 +20,8 @@ from keyloom.functions.common import DECIMALS
 from keyloom.functions.phrases import without_contained
 from keyloom.functions.vectors import distances, similarities
 from keyloom.models.base import LoadedModel, Model, ModelStep
-from keyloom.operators.groups import top_per_group
+from keyloom.operators.groups import group_limit, join_skewed, top_per_group
 
-# A corpus's distance matrix must fit in a task's memory; this many phrases take 800 MB.
-MAX_CLUSTERED_PHRASES = 10_000
-
-_MATRIX_CELLS = 1 << 21
 _CLUSTER_TOLERANCE, _CLUSTER_STEPS = 1e-6, 100
 _LIMIT_TOLERANCE, _LIMIT_STEPS = 1e-15, 250
 
@@ -37,10 +33,14 @@ def top_phrases(scores: DataFrame, keys: list[str], top_k: int) -> DataFrame:
     return top_per_group(scores, keys, [F.desc_nulls_first("score"), "ngram", "ngram_len"], top_k, "phrase_rank")
 
 
+def _gathered(best: DataFrame, keys: list[str]) -> DataFrame:
+    in_order = "sort_array(collect_list(struct(phrase_rank, struct(ngram, score) AS phrase))).phrase AS phrases"
+    return best.groupBy(*keys).agg(F.expr(in_order)).where("phrases[0].score IS NOT NULL")
+
+
 def phrase_lists(scores: DataFrame, keys: list[str], top_k: int) -> DataFrame:
     """One row of best ``phrases`` per corpus. A corpus with a faulty n-gram (null score) gets none."""
-    in_order = "sort_array(collect_list(struct(phrase_rank, struct(ngram, score) AS phrase))).phrase AS phrases"
-    return top_phrases(scores, keys, top_k).groupBy(*keys).agg(F.expr(in_order)).where("phrases[0].score IS NOT NULL")
+    return _gathered(top_phrases(scores, keys, top_k), keys)
 
 
 class _Stack(NamedTuple):
@@ -54,12 +54,10 @@ class _Stack(NamedTuple):
 
 def _stacks(batch: pa.RecordBatch, loaded: LoadedModel) -> Iterator[_Stack]:
     sizes = arrow.list_sizes(batch["phrases"])
-    if sizes.max() > MAX_CLUSTERED_PHRASES:
-        raise ValueError(f"cannot compare {sizes.max()} phrases of one corpus; lower top_k to {MAX_CLUSTERED_PHRASES}")
     waiting, widths = np.argsort(-sizes), np.maximum(sizes, 1)
     while len(waiting):
         width = widths[waiting[0]]
-        count = max(1, min(_MATRIX_CELLS // width**2, np.count_nonzero(widths[waiting] * 2 > width)))
+        count = max(1, min(graphs.MATRIX_CELLS // width**2, np.count_nonzero(widths[waiting] * 2 > width)))
         chosen, waiting = waiting[:count], waiting[count:]
         rows, present = batch.take(chosen), np.arange(width) < sizes[chosen, None]
         phrases = rows["phrases"].flatten()
@@ -108,7 +106,7 @@ def cluster_lists(
         for name in sorted(set(metrics)):
             for stack in _stacks(batch.filter(metrics == name), loaded):
                 limits = arrow.to_matrix(stack.rows["_cuts"])
-                tree = graphs.average_linkage(distances(stack.vectors, name), stack.present.sum(1), limits.max(1))
+                tree = graphs.average_linkage(stack.vectors, name, stack.present.sum(1), limits.max(1))
                 for limit in limits.T:
                     members = _describe_clusters(stack, graphs.cut_tree(*tree, limit))
                     yield arrow.batch_with(stack.rows, kept, None, distance_threshold=limit, **members)
@@ -137,16 +135,24 @@ def select_from_scores(scores: DataFrame, keys: list[str], model: Model, setting
     return keyphrase_lists(cluster_lists(lists, keys, model, settings), keys)
 
 
-def select_as_requested(scores: DataFrame, requests: DataFrame, keys: list[str], model: Model) -> DataFrame:
-    """The keyphrase lists under each corpus's own ``top_k``, ``metric`` and ``distance_threshold``.
+def requested_lists(scores: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
+    """Each request with the ``phrases`` of its corpus, as many as its own ``top_k`` says.
 
-    A corpus that would have more phrases than can be clustered gets no list, so that it fails alone.
+    Requests for more phrases than Spark thins out before a shuffle are ranked apart, so they don't slow the others.
     """
-    requests = requests.select(*keys, "top_k", "metric", "distance_threshold")
-    longest = min(requests.selectExpr("nvl(max(top_k), 1)").first()[0], MAX_CLUSTERED_PHRASES + 1)
-    lists = phrase_lists(scores, keys, longest).join(requests, keys)
+    is_long = F.col("top_k") > group_limit(scores.sparkSession)
+    usual, longest = requests.agg(*(F.max(F.when(side, F.col("top_k"))) for side in (~is_long, is_long))).first()
+    lists = phrase_lists(scores, keys, usual or 1).join(requests.where(~is_long), keys)
     lists = lists.withColumn("phrases", F.slice("phrases", 1, "top_k"))
-    lists = lists.where(f"size(phrases) <= {MAX_CLUSTERED_PHRASES}")
+    if longest is None:
+        return lists
+    ranked = top_phrases(join_skewed(scores, requests.where(is_long), keys), keys, longest)
+    return lists.unionByName(_gathered(ranked.where("phrase_rank <= top_k"), requests.columns))
+
+
+def select_as_requested(scores: DataFrame, requests: DataFrame, keys: list[str], model: Model) -> DataFrame:
+    """The keyphrase lists under each corpus's own ``top_k``, ``metric`` and ``distance_threshold``."""
+    lists = requested_lists(scores, requests.select(*keys, "top_k", "metric", "distance_threshold"), keys)
     return keyphrase_lists(cluster_lists(lists, keys, model, None), keys)
 
 
@@ -164,6 +170,15 @@ def keyphrase_rows(lists: DataFrame, keys: list[str]) -> DataFrame:
     return rows.selectExpr(*keys, "index + 1 AS phrase_rank", "phrase.ngram AS keyphrase", "phrase.score")
 
 
+def keyphrase_forms(clustered: DataFrame, keys: list[str]) -> DataFrame:
+    """``phrase_rank`` and ``keyphrase`` once for each ``form``: every phrase of the cluster that it represents."""
+    carried = [*keys, "phrases", "cluster_id"]
+    rows = keyphrase_rows(keyphrase_lists(clustered, carried), carried)
+    rows = rows.withColumn("own", F.expr("cluster_id[array_position(phrases.ngram, keyphrase) - 1]"))
+    forms = "explode_outer(filter(phrases.ngram, (ngram, index) -> cluster_id[index] = own)) AS form"
+    return rows.selectExpr(*keys, "phrase_rank", "keyphrase", forms)
+
+
 def list_pagerank(lists: DataFrame, keys: list[str], model: Model) -> DataFrame:
     """Each phrase's ``pagerank`` in the similarity graph of its whole list, iterated to the limit."""
 
