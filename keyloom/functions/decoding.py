@@ -5,11 +5,16 @@ Fields that must be text are declared as variants, because a string field would
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
+# No input can know this key, so none can end the envelope early and pass for complete.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def utf8_text(column: str) -> Column:
     """Bytes as text, or null if they aren't valid UTF-8."""
@@ -20,10 +25,11 @@ def parse_json(column: str, schema: str, result: str = "json") -> Column:
     """The expression ``result`` of the value ``json`` if a text is complete JSON of the declared type, else null.
 
     ``from_json`` alone keeps the readable half of a broken text and ignores whatever follows the first
-    value. Parsing the text as the only element of an envelope brings both faults to light.
+    value. Parsing the text as the only element of an envelope, which must come out with exactly its own two
+    keys, brings both faults to light.
     """
-    envelope = f"""concat('{{"parts":[', {column}, '],"complete":true}}')"""
-    parsed = f"from_json({envelope}, 'parts array<{schema}>, complete boolean, broken string', {_STRICT})"
-    is_whole = "it.complete AND it.broken IS NULL AND size(it.parts) = 1"
+    envelope = f"""concat('{{"parts":[', {column}, '],"{_SEAL}":true}}')"""
+    parsed = f"from_json({envelope}, 'parts array<{schema}>, {_SEAL} boolean, broken string', {_STRICT})"
+    is_whole = f"it.{_SEAL} AND it.broken IS NULL AND size(it.parts) = 1 AND size(json_object_keys({envelope})) = 2"
     checked = f"if({is_whole}, transform(it.parts, json -> {result})[0], null)"
     return F.expr(f"transform(array({parsed}), it -> {checked})[0]")

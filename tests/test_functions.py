@@ -1,8 +1,11 @@
 """Column functions and array helpers against their definitions, on random input."""
 
 import itertools
+import json
 import random
+import re
 import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +15,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyloom.functions import arrow, graphs, phrases, text, vectors
+from keyloom.functions.decoding import parse_json
 from keyloom.functions.patterns import TagPattern
 from keyloom.functions.stemming import stem
-from tests.brute_force import language, ranking
+from tests.brute_force import language, parsing, ranking
 from tests.support import rows_of
 
 WHITE_SPACE = [character for character in map(chr, range(sys.maxunicode)) if character.isspace()]
@@ -103,13 +107,56 @@ def test_stacked_linkage_cut_at_any_threshold_equals_plain_linkage(point_sets, m
     stacked = np.zeros((len(sizes), sizes.max(), 3))
     for group, points in zip(stacked, point_sets):
         group[: len(points)] = vectors.unit_rows(np.array(points, float))
-    tree = graphs.average_linkage(vectors.distances(stacked, metric), sizes, np.full(len(sizes), 1.5))
+    tree = graphs.average_linkage(stacked, metric, sizes, np.full(len(sizes), 1.5))
     for threshold in (0.0, 0.3, 0.5, 1.0, 1.5):
         for labels, group, size in zip(graphs.cut_tree(*tree, np.full(len(sizes), threshold)), stacked, sizes):
             found = [np.flatnonzero(labels == label).tolist() for label in np.unique(labels[:size])]
             assert found == ranking.clusters(group[:size], metric, threshold)
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(POINTS, st.sampled_from(["cosine", "l1", "l2"]), st.sampled_from([0.3, 0.5, 1.0, 1.5]))
+def test_linkage_and_pagerank_row_by_row_equal_the_plain_ones(points, metric, threshold):
+    group, limit, scores = vectors.unit_rows(np.array(points, float)), np.array([threshold]), -np.arange(len(points))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(graphs, "MATRIX_CELLS", 3)
+        [labels] = graphs.cut_tree(*graphs.average_linkage(group[None], metric, np.array([len(group)]), limit), limit)
+        # Off the grid no two points are exactly orthogonal, where rounding would decide whether they are linked.
+        tilted = vectors.unit_rows(group + [0.011, 0.017, 0.029])
+        [ranks] = graphs.pagerank(tilted[None], scores[None], 1e-6, 100)
+    assert ranks == pytest.approx(ranking.pagerank(tilted, scores))
+    found = [np.flatnonzero(labels == label).tolist() for label in np.unique(labels)]
+    assert found == ranking.clusters(group, metric, threshold)
+
+
+def test_a_long_list_needs_no_square_matrix():
+    group = vectors.unit_rows(np.random.default_rng(0).normal(size=(12_000, 32)))[None]
+    tracemalloc.start()
+    into, _ = graphs.average_linkage(group, "cosine", np.array([12_000]), np.array([0.3]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (into != np.arange(12_000)).any() and peak < 12_000**2
+
+
+def test_only_complete_json_is_parsed(spark):
+    """The texts are made up: sound JSON, corrupted on purpose by cuts, insertions and tails that close brackets."""
+    generator, sound = random.Random(0), json.dumps({"a": "x", "b": [1.5, {"c": None}]})
+    pieces = [*"{}[],:\"'\\ \t\n\x0b0-.e/", '"z":', "[1", "],", '"complete":true}', '"parts":[', "NaN", sound]
+    texts = [sound + '],"z":[1', sound + '],"complete":true}', sound + '],"parts":[' + sound, f" {sound}\n"]
+    for _ in range(20_000):
+        at, extra = generator.choice([len(sound), generator.randrange(len(sound))]), generator.randrange(4)
+        texts.append(sound[:at] + "".join(generator.choices(pieces, k=extra)) + sound[at + generator.randrange(2) :])
+    parsed = spark.createDataFrame(pa.table({"text": texts})).select("*", parse_json("text", "struct<k: int>", "true"))
+    assert [text for text, found in rows_of(parsed) if bool(found) != (parsing.json_object(text) is not None)] == []
+
+
+@pytest.mark.parametrize("pos_pattern", ["([A-Z]+)+ADP$", r"(\w|[^X]|..)*ADP\Z"])
+def test_runaway_patterns_are_matched_in_linear_time(pos_pattern):
+    pattern = TagPattern(pos_pattern)
+    assert [pattern.verdict("NOUN" * 50 + end)[0] for end in ("ADPNOUN", "ADP", "")] == [False, True, False]
+    assert all(pattern.matches(tags) == bool(re.match(pos_pattern, tags)) for tags in ("ADP", "NUMADP", "ADPNUM"))
+
+
 def test_pagerank_is_not_upset_by_extreme_scores():
     ranks = graphs.pagerank(np.eye(3)[None], np.array([[900.0, 900.0, -900.0]]), 1e-12, 100)
     assert ranks[0] == pytest.approx([0.5, 0.5, 0.0])
