@@ -2,19 +2,24 @@
 
 A manifest has the corpus's key columns, ``part``, ``position``, ``text``, and ``object_key`` or ``doc_id``
 as the text's origin. The order matters: a phrase is weighed against the first document of a part that holds it.
+Positions are worked out from keys alone, so that texts aren't sorted just to number them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.config import RowFilter
 from keyloom.functions.keys import corpus_name
-from keyloom.operators.groups import rank_within
+from keyloom.operators.groups import join_skewed, join_texts, rank_within
+from keyloom.workspace import materialize_as_table
 
 OBJECT_PARTS = 4
 
+# A row's position is its doc_id followed by this many bits for its place among the rows with the same id.
+REPEAT_BITS = 12
+
 
 def named_objects(objects: DataFrame) -> DataFrame:
     """Text objects with the ``corpus`` of their id folder, null where the key has another form."""
@@ -32,13 +37,18 @@ def unusable_objects(objects: DataFrame) -> DataFrame:
     return unusable.selectExpr("object_key", "if(corpus IS NULL, 'key is in no id folder', 'no text') AS reason")
 
 
-def object_manifest(documents: DataFrame, keys: list[str]) -> DataFrame:
-    """Order each corpus by ``object_key`` and cut it into four equal parts; the last takes the rest."""
-    ranked = rank_within(documents, keys, ["object_key"], "position", "_documents")
+def object_places(objects: DataFrame, keys: list[str]) -> DataFrame:
+    """Order each corpus's ``object_key`` values and cut them into four equal parts; the last takes the rest."""
+    ranked = rank_within(objects.select(*keys, "object_key"), keys, ["object_key"], "position", "_documents")
     part = f"(position - 1) div nullif(_documents div {OBJECT_PARTS}, 0) + 1"
     return ranked.selectExpr("*", f"least({part}, {OBJECT_PARTS}) AS part", "bigint(null) AS doc_id").drop("_documents")
 
 
+def object_manifest(documents: DataFrame, keys: list[str]) -> DataFrame:
+    """The documents, whose ``object_key`` is unique in their corpus, with their places."""
+    return join_texts(documents, object_places(documents, keys), [*keys, "object_key"])
+
+
 def select_rows(rows: DataFrame, language_code: str, wanted: RowFilter) -> DataFrame:
     """The source rows with a text in one language, time range and country. Works on streams too."""
     rows = rows.where(f"timestamp_ms >= {wanted.start_ms} AND timestamp_ms < {wanted.end_ms} AND text IS NOT NULL")
@@ -47,6 +57,17 @@ def select_rows(rows: DataFrame, language_code: str, wanted: RowFilter) -> DataF
 
 
 def row_manifest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Make each delivered file a part of its corpus, ordered by ``doc_id`` and then ``text``."""
-    ranked = rank_within(rows.withColumnRenamed("file_id", "part"), [*keys, "part"], ["doc_id", "text"], "position")
-    return ranked.selectExpr("*", "string(null) AS object_key")
+    """Make each delivered file a part of its corpus, ordered by ``doc_id`` and then ``text``.
+
+    Only the rows of an id that repeats within a part are ranked, unless an id doesn't fit in a position.
+    """
+    rows = rows.withColumnRenamed("file_id", "part").selectExpr("*", "string(null) AS object_key")
+    same_id = [*keys, "part", "doc_id"]
+    overflows = f"count >= {1 << REPEAT_BITS} OR try_multiply(doc_id, {2 << REPEAT_BITS}L) IS NULL"
+    repeated = materialize_as_table(rows.groupBy(*same_id).count().where(f"count > 1 OR {overflows}"))
+    if not repeated.where(overflows).isEmpty():
+        return rank_within(rows, [*keys, "part"], ["doc_id", "text"], "position")
+    single, tied = (join_skewed(rows, repeated, same_id, how) for how in ("left_anti", "left_semi"))
+    first = F.shiftleft(F.col("doc_id").cast("bigint"), REPEAT_BITS)
+    place = F.row_number().over(Window.partitionBy(*same_id).orderBy("text"))
+    return single.withColumn("position", first).unionByName(tied.withColumn("position", first + place))

@@ -1,10 +1,9 @@
-"""Corpus requests: their settings, their validity and the documents that they select.
-
-Texts can compress so well that Spark would take a large table for a small one, so they are always merge joined.
-"""
+"""Corpus requests: their settings, their validity and the documents that they select."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +11,16 @@ from pyspark.sql import functions as F
 
 from keyloom.config import METRICS, SECONDS_BELOW, RowFilter, Settings
 from keyloom.functions.decoding import parse_json
-from keyloom.operators.groups import join_skewed
+from keyloom.operators.groups import join_skewed, join_texts
+from keyloom.operators.manifests import object_places
+from keyloom.workspace import materialize
 
 # Every request is repeated this often, so that the objects of a popular prefix meet it in as many tasks.
 PREFIX_SALTS = 16
 
+# Up to this many wanted prefixes or feeds are named in a scan's filter. Of more, only the lowest is.
+MAX_NAMED_SOURCES = 64
+
 _DAY_MS = 86_400_000
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -97,19 +101,33 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_body(*columns: str) -> Column:
-    """The JSON body that asks for the settings in the named columns."""
-    fields = (F.col(field.column).alias(name) for name, field in _FIELDS.items() if field.column in columns)
+    """The JSON body that asks for the settings in the named columns, or in all columns of a parsed request."""
+
+    def value(name: str) -> Column:
+        is_bound = name in ("start_ms", "end_ms")
+        return F.expr(f"if({name} < {SECONDS_BELOW}, {name} div 1000, {name})" if is_bound else name)
+
+    fields = (value(it.column).alias(name) for name, it in _FIELDS.items() if it.column in columns or not columns)
     return F.to_json(F.struct(*fields)).alias("body")
 
 
+def _source_filter(wanted: DataFrame, source: str, column: str) -> Column:
+    """True where ``column`` starts with some wanted ``source``, in a form that reaches the scan."""
+    named = [row[0] for row in wanted.select(source).distinct().orderBy(source).head(MAX_NAMED_SOURCES + 1)]
+    if len(named) <= MAX_NAMED_SOURCES:
+        return reduce(or_, map(F.col(column).startswith, named), F.lit(False))
+    return F.col(column) >= named[0]
+
+
 def requested_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
-    """``corpus_id``, ``object_key`` and ``text`` of the objects under each request's ``source_prefix``.
+    """The manifest of the objects under each request's ``source_prefix``.
 
     Each key is cut at the lengths that prefixes have, which makes this an equi-join. Only keys take part
-    in it; a text moves once, however many requests select it.
+    in it and are ranked; a text moves at most once, however many requests select it.
     """
-    objects = objects.where("text IS NOT NULL").select("object_key", "text")
     wanted = requests.where("source_prefix != ''").select("corpus_id", "source_prefix")
+    objects = objects.where(_source_filter(wanted, "source_prefix", "object_key"))
+    objects = objects.where("text IS NOT NULL").select("object_key", "text")
     # There are at most as many distinct lengths as the longest prefix has characters.
     lengths = wanted.selectExpr("sort_array(collect_set(length(source_prefix)))").first()[0]
     cuts = f"filter(cast(array({', '.join(map(str, lengths))}) AS array<int>), size -> size <= length(object_key))"
@@ -119,8 +137,8 @@ def requested_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
         f"explode(transform({cuts}, size -> left(object_key, size))) AS source_prefix",
     )
     salted = wanted.selectExpr("*", f"explode(sequence(0, {PREFIX_SALTS - 1})) AS salt")
-    selected = join_skewed(prefixes, salted, ["source_prefix", "salt"]).select("corpus_id", "object_key")
-    return join_skewed(selected, objects.hint("merge"), ["object_key"]).select("corpus_id", "object_key", "text")
+    selected = materialize(join_skewed(prefixes, salted, ["source_prefix", "salt"]).select("corpus_id", "object_key"))
+    return join_texts(objects, object_places(selected, ["corpus_id"]), ["object_key"])
 
 
 def requested_rows(requests: DataFrame, rows: DataFrame) -> DataFrame:
@@ -130,11 +148,13 @@ def requested_rows(requests: DataFrame, rows: DataFrame) -> DataFrame:
     the calendar, and keeps its rows from being tested against requests for other times.
     """
     source = ["feed", "language_code", "country_code"]
-    rows = rows.where("text IS NOT NULL").withColumn("day", F.expr(f"timestamp_ms div {_DAY_MS}"))
     wanted = requests.where("source_prefix = ''").withColumnRenamed("source_table", "feed")
+    start, end = wanted.selectExpr("nvl(min(start_ms), 0)", "nvl(max(end_ms), 0)").first()
+    rows = rows.where(_source_filter(wanted, "feed", "feed")).where(f"timestamp_ms >= {start} AND timestamp_ms < {end}")
+    rows = rows.withColumn("day", F.expr(f"timestamp_ms div {_DAY_MS}"))
     calendar = rows.select(*source, "day").distinct()
     days = join_skewed(wanted.select("corpus_id", *source, "start_ms", "end_ms"), calendar, source)
     days = days.where(f"day BETWEEN start_ms div {_DAY_MS} AND end_ms div {_DAY_MS}")
-    selected = join_skewed(rows.hint("merge"), days, [*source, "day"])
+    selected = join_texts(rows.where("text IS NOT NULL"), days, [*source, "day"])
     selected = selected.where("timestamp_ms >= start_ms AND timestamp_ms < end_ms")
     return selected.select("corpus_id", "file_id", "doc_id", "text")

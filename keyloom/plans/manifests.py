@@ -15,7 +15,7 @@ from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_table
 from keyloom.sources.tables import Output
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, materialize_as_table
 
 __all__ = ["manifest_from_objects", "manifest_from_table", "plan_experiment_corpora", "request_manifests"]
 
@@ -65,12 +65,11 @@ def requested_manifest(spark: SparkSession, data_dir: str, wanted: DataFrame) ->
     """The manifest of many parsed requests, each with its own source."""
 
     def of_objects() -> DataFrame:
-        selected = requests.requested_objects(wanted, read_table(spark, data_dir, "text_objects"))
-        return manifests.object_manifest(materialize(selected), ["corpus_id"])
+        return requests.requested_objects(wanted, read_table(spark, data_dir, "text_objects"))
 
     def of_rows() -> DataFrame:
         selected = requests.requested_rows(wanted, read_table(spark, data_dir, "source_texts"))
-        return manifests.row_manifest(materialize(selected), ["corpus_id"])
+        return manifests.row_manifest(materialize_as_table(selected), ["corpus_id"])
 
     objects, rows = in_parallel(spark, of_objects, of_rows)
     return objects.unionByName(rows)
