@@ -3,9 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from keyloom.functions import arrow
+from keyloom.functions.vectors import unit_rows
 from keyloom.operators import neighbours
 from keyloom.plans import estimates, similarity
 from tests.brute_force import language
@@ -19,12 +22,6 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def small_cells(monkeypatch):
-    monkeypatch.setattr(neighbours, "MIN_CELL_SIZE", 32)
-    monkeypatch.setattr(neighbours, "MIN_SHARD_QUERIES", 1000)
-
-
 def source_windows(data):
     rows = pq.read_table(f"{data}/source_texts.parquet").to_pylist()
     return [(row["feed"], language.length(ngram), ngram) for row in rows for ngram in language.windows(row["text"])]
@@ -65,7 +62,7 @@ def test_quantiles_are_scores_near_their_place(spark, data):
             assert min(abs(place - share * count) for place in places) <= 0.005 * count + 1
 
 
-def test_nearest_phrases_are_mostly_the_true_ones(spark, data, small_cells):
+def test_nearest_phrases_are_mostly_the_true_ones(spark, data):
     vectors = {phrase: vector for phrase, vector in phrase_vectors(data).items() if vector.any()}
     matrix = np.array(list(vectors.values()))
     found = grouped((row[0], row[1:]) for row in sorted(rows_of(similarity.approx_nearest_phrases(spark, data))))
@@ -80,6 +77,19 @@ def test_nearest_phrases_are_mostly_the_true_ones(spark, data, small_cells):
     assert np.mean(hits) >= 0.93
 
 
+def test_comparisons_per_phrase_stay_flat_as_phrases_grow_fourfold(spark, sample_data):
+    words = arrow.to_matrix(pq.read_table(f"{sample_data}/word_model.parquet")["embedding"].combine_chunks())
+    generator, comparisons = np.random.default_rng(0), []
+    for size in (3000, 12_000):
+        vectors = unit_rows(words[generator.integers(size // 10, size=(size, 2))].sum(1, dtype=float))
+        table = pa.table({"meaning": range(size), "unit_vector": arrow.from_matrix(vectors), "priority": [0.0] * size})
+        _, passes = neighbours.best_partners(spark.createDataFrame(table), lambda similarity, _: similarity, 5, 0.9)
+        cells = [len(cell) for cell in neighbours.split_into_cells(vectors, generator)]
+        assert sum(cells) == size and max(cells) <= neighbours.CELL_ROWS
+        comparisons.append(passes * neighbours.SPLITS_PER_REGION * max(cells))
+    assert comparisons[1] < 1.1 * comparisons[0]
+
+
 def test_many_spellings_of_one_phrase_are_neighbours_and_one_cluster(spark, tmp_path, odd_rows):
     phrases = ["mill" + "!" * count for count in range(40)] + ["wheel"]
     lines = [("tag", "file", phrase, 0.0, 0) for phrase in phrases]
@@ -90,7 +100,7 @@ def test_many_spellings_of_one_phrase_are_neighbours_and_one_cluster(spark, tmp_
     assert set(rows_of(clusters)) == {("mill", 40), ("wheel", 1)}
 
 
-def test_vocabulary_clusters_are_tight_and_apart(spark, data, small_cells):
+def test_vocabulary_clusters_are_tight_and_apart(spark, data):
     vectors, rows = phrase_vectors(data), similarity.cluster_all_keyphrases(spark, data).collect()
     assert sorted(row.phrase for row in rows) == sorted(vectors)
     sizes = Counter(row.representative for row in rows)
