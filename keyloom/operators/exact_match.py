@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from keyloom.functions.common import ratio
+from keyloom.functions.common import let, ratio
+from keyloom.functions.text import SPACE
 from keyloom.operators.groups import join_skewed, rank_within
 from keyloom.operators.pairing import pair_up
 from keyloom.operators.substrings import find_phrases
@@ -57,6 +58,27 @@ def _split_column(entries: Column, references: Column) -> Column:
     return F.arrow_udf(split, kind)(entries, references)
 
 
+def _split_in_row(entries: Column, references: Column) -> Column:
+    """The entries that ``_split_around`` gives, as a fold over the references."""
+
+    def rest(piece: Column) -> Column:
+        trimmed = F.array(F.regexp_replace(piece, rf"\A{SPACE}+|{SPACE}+\z", ""))
+        return F.filter(trimmed, lambda text: ~F.lit(string.punctuation).contains(text))
+
+    def cut(current: Column, phrase: Column) -> Column:
+        def at(place: Column) -> Column:
+            entry = F.element_at(current, place)
+            start = F.position(phrase, entry)
+            before, after = F.left(entry, start - 1), F.substr(entry, start + F.length(phrase))
+            earlier, later = F.slice(current, 1, place - 1), F.slice(current, place + 1, F.size(current))
+            pieces = F.concat(earlier, rest(before), F.array(phrase), rest(after), later)
+            return F.when(place > 0, pieces).otherwise(current)
+
+        return let(F.array_position(F.transform(current, lambda entry: entry.contains(phrase)), True).cast("int"), at)
+
+    return F.aggregate(references, entries.cast("array<string>"), cut)
+
+
 def split_entries(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
     """Each tag's lower-cased keyphrases after all its references have cut themselves out of them.
 
@@ -65,8 +87,8 @@ def split_entries(keyphrases: DataFrame, references: DataFrame, keys: list[str])
     """
     ship_package(keyphrases.sparkSession)
     paired = pair_up(keyphrases, references, keys, f"count(found) * count(gold) > {MAX_SEARCHES}")
-    split = _split_column(F.expr("transform(keyphrases, phrase -> lower(phrase))"), F.col("references"))
-    rows = paired.lists.select(*keys, split.entries.alias("entries"), "references")
+    split = _split_in_row(F.expr("transform(keyphrases, phrase -> lower(phrase))"), F.col("references"))
+    rows = paired.lists.select(*keys, split.alias("entries"), "references")
     rows = rows.selectExpr("*", "size(entries) AS entry_count")
     rows = rows.selectExpr(*keys, "entry_count", "posexplode(entries || `references`) AS (index, phrase)")
     rows = rows.selectExpr(*keys, "if(index < entry_count, index + 1, null) AS entry_no", "phrase")

@@ -24,7 +24,7 @@ MIN_STEMMED_LENGTH = 4
 MAX_PAIRS = 500_000
 _TOO_MANY_PAIRS = f"least(count(found), count(gold)) * count(gold) > {MAX_PAIRS}"
 
-# In a large tag, phrases of up to this many tokens meet on their subsequences.
+# In a large tag, phrases meet on the subsequences of up to this many of their tokens, the commonest ones.
 MAX_INDEXED_TOKENS = 10
 
 # The side of the square of pairs that one row of a large tag expands to.
@@ -152,17 +152,31 @@ def _offers_by_subsequence(found: DataFrame, gold: DataFrame, keys: list[str]) -
 
     So each subsequence of a keyphrase meets a single reference, however many share its tokens.
     """
-    index = gold.select("*", _subsequences("gold")).groupBy(*keys, "shared")
+    index = gold.select("*", _subsequences("common")).groupBy(*keys, "shared")
     index = index.agg(F.expr("min(struct(size(gold) AS gold_size, reference_no)) AS winner"))
-    offers = join_skewed(found.select("*", _subsequences("found")), index, [*keys, "shared"])
+    offers = join_skewed(found.select("*", _subsequences("common")), index, [*keys, "shared"])
     return offers.selectExpr(*keys, "found", "size(shared) AS lcs", "winner.*")
 
 
-def _offers_by_token(found: DataFrame, gold: DataFrame, keys: list[str]) -> DataFrame:
-    """For the rare phrases with too many subsequences: score the distinct phrases that share a token, once."""
-    left = found.selectExpr("*", "explode(array_distinct(found)) AS token")
-    right = gold.selectExpr("*", "explode(array_distinct(gold)) AS token")
-    pairs = join_skewed(left, right, [*keys, "token"]).where("token = array_min(array_intersect(found, gold))")
+def _by_rarity(phrases: DataFrame, column: str, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each phrase's ``common`` tokens, in their order, and the ``rare`` ones that it has beyond those."""
+    is_long = F.size(column) > MAX_INDEXED_TOKENS
+    placed = phrases.where(is_long).select("*", F.posexplode(column).alias("place", "token"))
+    ranked = F.expr("sort_array(collect_list(struct(-count, struct(place, token) AS it))).it AS ranked")
+    long = join_skewed(placed, counts, [*keys, "token"]).groupBy(*phrases.columns).agg(ranked)
+    common, rare = f"slice(ranked, 1, {MAX_INDEXED_TOKENS})", f"slice(ranked, {MAX_INDEXED_TOKENS + 1}, size(ranked))"
+    long = long.selectExpr(*phrases.columns, f"sort_array({common}).token AS common", f"{rare}.token AS rare")
+    return materialize(deal(long.union(phrases.where(~is_long).selectExpr("*", column, "array()")), [*keys, column]))
+
+
+def _offers_by_token(own: DataFrame, others: DataFrame, column: str, keys: list[str]) -> DataFrame:
+    """Score, once, each phrase of ``own`` with the ``others`` whose ``column`` has one of its rare tokens.
+
+    Any other pair has a longest common subsequence among its common tokens, so frequent words never form pairs.
+    """
+    left = own.selectExpr("*", "explode(array_distinct(rare)) AS token")
+    right = others.drop("common", "rare").selectExpr("*", f"explode(array_distinct({column})) AS token")
+    pairs = join_skewed(left, right, [*keys, "token"]).where(f"token = array_min(array_intersect(rare, {column}))")
     lcs = _common_subsequence("found", "gold")
     return pairs.selectExpr(*keys, "found", f"{lcs} AS lcs", "size(gold) AS gold_size", "reference_no")
 
@@ -171,15 +185,17 @@ def _match_by_index(keyphrases: DataFrame, references: DataFrame, keys: list[str
     """The best matches of large tags, found for their distinct token lists and without forming all pairs."""
     leading = _leading(keyphrases, references, keys)
     leading = materialize(leading.withColumn("found", _stemmed_tokens(F.array("keyphrase"))[0]))
-    found = deal(leading.select(*keys, "found").where("size(found) > 0").distinct(), [*keys, "found"])
+    found = leading.select(*keys, "found").where("size(found) > 0").distinct()
     gold = references.withColumn("gold", _stemmed_tokens(F.array("gold_phrase"))[0]).groupBy(*keys, "gold")
     gold = materialize(gold.agg(F.min("reference_no").alias("reference_no"))).where("size(gold) > 0")
 
-    long_found, long_gold = (F.size(name) > MAX_INDEXED_TOKENS for name in ("found", "gold"))
+    used = found.union(gold.select(*keys, "gold")).select(*keys, F.explode("found").alias("token"))
+    counts = used.groupBy(*keys, "token").count()
+    found, gold = _by_rarity(found, "found", counts, keys), _by_rarity(gold, "gold", counts, keys)
     offers = (
-        _offers_by_subsequence(found.where(~long_found), gold.where(~long_gold), keys)
-        .union(_offers_by_token(found.where(~long_found), gold.where(long_gold), keys))
-        .union(_offers_by_token(found.where(long_found), gold, keys))
+        _offers_by_subsequence(found, gold, keys)
+        .union(_offers_by_token(found, gold, "gold", keys))
+        .union(_offers_by_token(gold, found, "found", keys))
     )
     best = offers.groupBy(*keys, "found").agg(F.expr(f"max({_match('gold_size', 'reference_no')}) AS best"))
     matched = join_skewed(leading, best, [*keys, "found"], "left").selectExpr(
