@@ -7,7 +7,7 @@ import importlib
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -36,13 +36,15 @@ def _assignment(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in sorted(jobs().items()))
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in sorted(offered.items()))
     parser = argparse.ArgumentParser(
         "keyloom", epilog="jobs:\n" + "\n".join(summaries), formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=jobs(), metavar="JOB")
-    parser.add_argument("--data", required=True, help="folder with the input tables")
+    parser.add_argument("job", choices=offered, metavar="JOB")
+    parser.add_argument(
+        "--data", action="append", required=True, help="folder with input tables or an earlier output; may be repeated"
+    )
     parser.add_argument("--output", help="folder for the tables that the job publishes; reuse it to resume")
     parser.add_argument("--config", type=Path, help="JSON file with the settings of the extraction")
     parser.add_argument("--snapshots", help="folder with a neural encoder and taggers to use instead of the word list")
@@ -54,10 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default the keyphrase jobs."""
+    offered = offered or jobs()
+    parser = _parser(offered)
     given = parser.parse_args(arguments)
-    job = jobs()[given.job]
+    job = offered[given.job]
     signature = inspect.signature(job)
     options = {
         "output": given.output,
@@ -69,13 +73,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         signature.bind(None, given.data, **options)
     except TypeError as error:
         parser.error(f"{given.job}: {error}")
+    if "output" in signature.parameters and "output" not in options:
+        parser.error(f"{given.job} publishes tables, so it needs --output")
 
     spark = build_session(settings=dict(setting.split("=", 1) for setting in given.conf))
     try:
         if "model" in options:
             options["model"] = load_snapshots(spark, options["model"])
         result = job(spark, given.data, **options)
-    except ConfigError as error:
+    except (ConfigError, FileNotFoundError) as error:
         parser.error(f"{given.job}: {error}")
     if given.result:
         result.write.parquet(given.result)

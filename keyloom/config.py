@@ -10,6 +10,7 @@ import re
 import time
 from dataclasses import dataclass
 
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,10 +33,17 @@ def require(condition: bool, message: str) -> None:
         raise ConfigError(message)
 
 
+def chosen_stages(stages: tuple[str, ...], stage: str | None) -> tuple[str, ...]:
+    """All the stages of a job, or the one that is to run alone."""
+    require(stage in (None, *stages), f"stage must be one of {', '.join(stages)}")
+    return stages if stage is None else (stage,)
+
+
 def is_valid_pattern(pattern: str) -> bool:
     try:
         re.compile(pattern)
-    except (re.error, OverflowError, RecursionError):
+        regex.compile(pattern)
+    except (re.error, regex.error, OverflowError, RecursionError):
         return False
     return True
 
@@ -142,7 +150,7 @@ class JobConfig:
         require(not values, f"unknown settings: {', '.join(sorted(values))}")
         return result
 
-    def recipe(self, kind: str) -> str:
-        """A short name for building corpora of one kind with this config."""
-        digest = hashlib.sha256(json.dumps(dataclasses.asdict(self), sort_keys=True).encode())
+    def recipe(self, kind: str, model_fingerprint: str) -> str:
+        """A short name for building corpora of one kind with this config and a model."""
+        digest = hashlib.sha256(json.dumps([dataclasses.asdict(self), model_fingerprint], sort_keys=True).encode())
         return f"{kind}_{digest.hexdigest()[:16]}"

@@ -33,6 +33,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files below a folder, hidden and empty ones included."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getFileCount()
+
+
+def versions(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of last change of the files that match a glob pattern, sorted."""
+    system, location = _resolve(spark, pattern)
+    found = system.globStatus(location) or ()
+    return sorted((status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found)
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file; it is an error if the path is taken."""
     system, location = _resolve(spark, path)

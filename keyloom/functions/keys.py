@@ -16,6 +16,12 @@ def corpus_name(object_key: ColumnOrName, folder: str = "documents") -> Column:
     return F.when(F.regexp_like(object_key, F.lit(form)), F.regexp_replace(object_key, form, "$1-$2"))
 
 
+def folder_id(document_id: str) -> Column:
+    """An id as an id folder can carry it: unchanged, or else ``_`` and its bytes in hex. No two ids get the same."""
+    is_plain = F.col(document_id).rlike(r"\A[A-Za-z0-9][A-Za-z0-9_]*\z")
+    return F.when(is_plain, F.col(document_id)).otherwise(F.concat(F.lit("_"), F.hex(document_id)))
+
+
 def dataset_of(name: ColumnOrName) -> Column:
     """A corpus name up to its last hyphen."""
     return F.left(name, F.length(name) - F.length(id_of(name)) - 1)

@@ -54,12 +54,16 @@ def contexts(column: str) -> Column:
     return F.expr(_contexts(column))
 
 
+def without_urls(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, _URL, "")
+
+
 def countable_text(text: ColumnOrName) -> Column:
     """The text with one context per line and without URLs: what words and phrases are counted in.
 
     It cuts where ``contexts`` does, but takes two passes over the text instead of several per context.
     """
-    return F.regexp_replace(F.regexp_replace(text, _CONTEXT_END, "\n"), _URL, "")
+    return without_urls(F.regexp_replace(text, _CONTEXT_END, "\n"))
 
 
 def segments(column: str, limit: int = SEGMENT_WORDS) -> Column:

@@ -9,10 +9,17 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom.functions.arrow import Batches
 
+_GUARDED_BYTES = 1 << 20
+
+
+class ModelUnavailableError(RuntimeError):
+    """A model could not be loaded. No text is to blame for that, so it always stops the job."""
+
 
 class LoadedModel(Protocol):
     """A model as one task sees it."""
@@ -33,9 +40,53 @@ ModelStep = Callable[[pa.RecordBatch, LoadedModel], Batches]
 class Model(ABC):
     """A model that can be brought to the tasks of a Spark job."""
 
+    @property
+    @abstractmethod
+    def fingerprint(self) -> str:
+        """Differs between models, so that results are never taken for those of another one."""
+
     @abstractmethod
     def map_batches(self, rows: DataFrame, text: Column, step: ModelStep, schema: StructType) -> DataFrame:
         """Run ``step(batch, loaded_model)`` on every batch of ``rows``.
 
         ``text`` holds, for each row, all the words that the step will ask the model about.
         """
+
+
+class GuardedModel(Model):
+    """A model whose steps get one more column, ``error``, instead of raising.
+
+    A batch that fails is halved until the rows to blame are alone. Each gives a row with the ``error``, the columns
+    that it had already, and nulls.
+    """
+
+    def __init__(self, model: Model):
+        self._model = model
+
+    @property
+    def fingerprint(self) -> str:
+        return self._model.fingerprint
+
+    def map_batches(self, rows: DataFrame, text: Column, step: ModelStep, schema: StructType) -> DataFrame:
+        fields = to_arrow_schema(schema)
+
+        def guarded(batch: pa.RecordBatch, loaded: LoadedModel) -> list[pa.RecordBatch]:
+            try:
+                return [done.append_column("error", pa.nulls(len(done), pa.string())) for done in step(batch, loaded)]
+            except ModelUnavailableError:
+                raise
+            except Exception as error:
+                reason = f"{type(error).__name__}: {error}"
+            if half := len(batch) // 2:
+                return guarded(batch[:half], loaded) + guarded(batch[half:], loaded)
+            known = dict(zip(batch.column_names, batch.columns))
+            columns = {field.name: known.get(field.name, pa.nulls(1, field.type)) for field in fields}
+            return [pa.record_batch({**columns, "error": [reason]})]
+
+        def run(batch: pa.RecordBatch, loaded: LoadedModel) -> Batches:
+            # Results are held back until their slice is through, so slices are small.
+            size = max(1, len(batch) * _GUARDED_BYTES // max(batch.nbytes, 1))
+            for start in range(0, len(batch), size):
+                yield from guarded(batch.slice(start, size), loaded)
+
+        return self._model.map_batches(rows, text, run, StructType([*schema]).add("error", "string"))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from keyloom.functions import arrow
 from keyloom.functions.vectors import unit_rows
-from keyloom.models.base import Model, ModelStep
+from keyloom.models.base import Model, ModelStep, ModelUnavailableError
 
 Encoder = Callable[[list[str]], np.ndarray]
 Tagger = Callable[[list[str]], Sequence[str]]
@@ -26,19 +28,33 @@ class CustomModel(Model):
 
     An encoder turns a list of texts into a matrix with one row each, of any length. A tagger turns a
     list of phrases into their tag strings. Phrases of a language without a tagger are never candidates.
+    ``version`` tells a rerun whether it has the same model; without one, the pickled loaders do.
     """
 
-    def __init__(self, load_encoder: Callable[[], Encoder], load_taggers: Mapping[str, Callable[[], Tagger]]):
+    def __init__(
+        self,
+        load_encoder: Callable[[], Encoder],
+        load_taggers: Mapping[str, Callable[[], Tagger]],
+        version: str | None = None,
+    ):
         self._id = uuid.uuid4().hex
         self._load_encoder = load_encoder
         self._load_taggers = dict(load_taggers)
+        self._version = version or hashlib.sha256(cloudpickle.dumps((load_encoder, self._load_taggers))).hexdigest()
+
+    @property
+    def fingerprint(self) -> str:
+        return self._version
 
     def map_batches(self, rows: DataFrame, text: Column, step: ModelStep, schema: StructType) -> DataFrame:
         return arrow.map_batches(rows, lambda batch: step(batch, self), schema)
 
     def _load_once(self, language: str | None, load: Callable):
         if (self._id, language) not in _loaded:
-            _loaded[self._id, language] = load()
+            try:
+                _loaded[self._id, language] = load()
+            except Exception as error:
+                raise ModelUnavailableError(f"a model could not be loaded: {error}") from error
         return _loaded[self._id, language]
 
     def tag(self, phrases: pa.Array, languages: pa.Array) -> pa.Array:

@@ -110,4 +110,5 @@ def load_snapshots(spark: SparkSession, folder: str, language_code: str | None =
     spark.sparkContext.addFile(pinned, recursive=True)
     name = pinned.rpartition("/")[2]
     taggers = {language: partial(SubwordTagger, f"{name}/tagger-{language}") for language in languages}
-    return CustomModel(partial(SentenceEncoder, f"{name}/encoder"), taggers)
+    version = json.dumps(filesystem.versions(spark, f"{folder}/*/*"))
+    return CustomModel(partial(SentenceEncoder, f"{name}/encoder"), taggers, version)

@@ -115,6 +115,10 @@ class WordListModel(Model):
         else:
             self._dimensions = len(self._entries.first().embedding)
 
+    @cached_property
+    def fingerprint(self) -> str:
+        return str(self._entries.selectExpr("bit_xor(xxhash64(*))").first()[0])
+
     def map_batches(self, rows: DataFrame, text: Column, step: ModelStep, schema: StructType) -> DataFrame:
         return self._map(rows, lambda: word_keys(text), step, schema)
 

@@ -17,6 +17,7 @@ from keyloom.functions.phrases import is_wellformed, wellformed_sql
 from keyloom.functions.text import countable_text, lines
 from keyloom.functions.vectors import divisors, dot
 from keyloom.models import Model, WordListModel
+from keyloom.models.base import GuardedModel
 from keyloom.models.word_list import Lexicon
 from keyloom.operators import encoding, ngrams
 from keyloom.operators.groups import join_skewed, spread
@@ -25,6 +26,9 @@ from keyloom.workspace import materialize_as_table
 # The model works on about this much text at a time, whatever the size of Spark's Arrow batches.
 _SLICE_BYTES = 512 << 10
 
+# The ``ngram_len`` of a row that reports an error, with the message as its ``ngram``.
+ERROR_LENGTH = 0
+
 _TYPES = {
     "ngram_len": "int",
     "ngram": "string",
@@ -37,7 +41,12 @@ _TYPES = {
 
 
 def document_ngrams(
-    documents: DataFrame, keys: list[str], model: Model, settings: Settings | None, measures: Sequence[str] = ()
+    documents: DataFrame,
+    keys: list[str],
+    model: Model,
+    settings: Settings | None,
+    measures: Sequence[str] = (),
+    report_errors: bool = False,
 ) -> DataFrame:
     """Every distinct word and every distinct candidate in the ``text`` of each document.
 
@@ -46,13 +55,20 @@ def document_ngrams(
     which ``keys`` must identify the document.
 
     Without ``settings`` every document carries its own ``max_length``, ``pos_pattern`` and ``language_code``.
+
+    With ``report_errors``, a document on which the model or the pattern raises doesn't stop the job. It gives an
+    n-gram of ``ERROR_LENGTH`` that contributes but has no frequency, which makes its corpus faulty.
     """
     find = _compose_from_words if isinstance(model, WordListModel) else _ask_once_per_phrase
-    found = find(spread(documents), keys, model, settings, measures)
+    found = find(spread(documents), keys, GuardedModel(model) if report_errors else model, settings, measures)
+    if report_errors:
+        report = {"ngram_len": ERROR_LENGTH, "ngram": "error", "occurrences": "null", "matches_pattern": "true"}
+        report.update({"contribution": 1} if "contribution" in measures else {})
+        found = found.withColumns({name: F.expr(f"if(error IS NULL, {name}, {it})") for name, it in report.items()})
     # Each row is tested for its brackets and quotes once: longer ones in the filter, words after it.
     is_word, wellformed = F.expr("ngram_len = 1"), is_wellformed("ngram")
     is_candidate = F.col("matches_pattern") & (~is_word | wellformed)
-    return found.where(is_word | wellformed).select(
+    return found.where(F.expr("ngram_len <= 1") | wellformed).select(
         *keys, "ngram_len", "ngram", "occurrences", is_candidate.alias("is_candidate"), *measures
     )
 
@@ -202,11 +218,17 @@ def _ask_once_per_phrase(
     counts = windows.groupBy(*keys, *rules, "ngram_len", "ngram").agg(F.count("*").alias("occurrences"))
     counts = materialize_as_table(counts)
 
-    answers = encoding.with_tags(counts.select(*question, "ngram_len").distinct(), "ngram", model)
-    answers = answers.where("matches_pattern OR ngram_len = 1").drop("ngram_len")
+    errors = []
+
+    def noting_errors(asked: DataFrame) -> DataFrame:
+        errors.append(name := f"error_{len(errors)}")
+        return asked.withColumn(name, F.expr("error" if "error" in asked.columns else "string(null)")).drop("error")
+
+    answers = noting_errors(encoding.with_tags(counts.select(*question, "ngram_len").distinct(), "ngram", model))
+    answers = answers.where(f"matches_pattern OR ngram_len = 1 OR {errors[0]} IS NOT NULL").drop("ngram_len")
     if "contribution" not in measures:
-        return join_skewed(counts, answers, question)
+        return join_skewed(counts, answers, question).withColumn("error", F.coalesce(*errors))
     # Vectors make both lookups far larger than Spark estimates from their input, so neither is broadcast.
-    found = join_skewed(counts, encoding.with_vectors(answers, "ngram", model).hint("merge"), question)
-    found = join_skewed(found, encoding.centroids(documents, keys, model).hint("merge"), keys)
-    return found.withColumn("contribution", dot("unit_vector", "centroid"))
+    found = join_skewed(counts, noting_errors(encoding.with_vectors(answers, "ngram", model)).hint("merge"), question)
+    found = join_skewed(found, noting_errors(encoding.centroids(documents, keys, model)).hint("merge"), keys)
+    return found.withColumns({"contribution": dot("unit_vector", "centroid"), "error": F.coalesce(*errors)})

@@ -58,11 +58,12 @@ def centroids(documents: DataFrame, keys: list[str], model: Model) -> DataFrame:
     """The number of ``segments`` and their ``centroid``, for each document that has any."""
 
     def step(batch: pa.RecordBatch, loaded: LoadedModel) -> arrow.Batches:
-        batch = batch.filter(arrow.list_sizes(batch["segments"]) > 0)
-        for part in arrow.split_by_weight(batch, arrow.list_sizes(batch["segments"]), 256):
-            counts = arrow.list_sizes(part["segments"]).astype(np.int32)
-            means = arrow.from_matrix(mean_segment_vectors(part["segments"], loaded))
+        batch = batch.filter(arrow.list_sizes(batch["texts"]) > 0)
+        for part in arrow.split_by_weight(batch, arrow.list_sizes(batch["texts"]), 256):
+            counts = arrow.list_sizes(part["texts"]).astype(np.int32)
+            means = arrow.from_matrix(mean_segment_vectors(part["texts"], loaded))
             yield arrow.batch_with(part, keys, None, segments=counts, centroid=means)
 
     schema = arrow.schema_with(documents, keys, "segments int, centroid array<double>")
-    return model.map_batches(documents.select(*keys, segment_texts()), F.concat_ws(" ", "segments"), step, schema)
+    rows = documents.select(*keys, segment_texts().alias("texts"))
+    return model.map_batches(rows, F.concat_ws(" ", "texts"), step, schema)

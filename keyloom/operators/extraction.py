@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from keyloom.config import Settings
 from keyloom.models import Model, WordListModel
 from keyloom.operators.candidates import contributing_lists
-from keyloom.operators.metrics import manifest_totals
+from keyloom.operators.metrics import manifest_totals, reported_errors
 from keyloom.operators.scoring import score_ngrams, score_sql
 from keyloom.operators.selection import cluster_lists, keyphrase_lists, select_from_scores
 from keyloom.workspace import materialize_as_table
@@ -27,15 +27,19 @@ def document_keyphrases(documents: DataFrame, keys: list[str], model: Model, set
     """The ranked ``keyphrases``, possibly none, of every document taken as a corpus of its own.
 
     ``keys`` identify the documents. With a word list every step stays within the document's row, so
-    nothing is shuffled.
+    nothing is shuffled. A document on which another model raises gets no keyphrases, and the ``error``.
     """
     if not isinstance(model, WordListModel):
-        lists = corpus_keyphrases(documents.selectExpr("*", "1 AS part", "1 AS position"), keys, model, settings)
+        manifest = documents.selectExpr("*", "1 AS part", "1 AS position")
+        totals = materialize_as_table(manifest_totals(manifest, keys, model, settings, report_errors=True))
+        lists = select_from_scores(score_ngrams(totals, keys), keys, model, settings)
         every = documents.select(*keys).join(lists.hint("merge"), keys, "left")
-        return every.selectExpr(*keys, "nvl(keyphrases, array()) AS keyphrases")
+        every = every.join(reported_errors(totals, keys), keys, "left")
+        return every.selectExpr(*keys, "nvl(keyphrases, array()) AS keyphrases", "error")
 
     score = score_sql("it.ngram_len", "it.occurrences", "it.contribution", "it.log_word_freq")
     ranked = f"sort_array(transform(candidates, it -> struct(-({score}) AS cost, it.ngram AS ngram)))"
     best = f"transform(slice({ranked}, 1, {settings.top_k}), it -> struct(it.ngram AS ngram, -it.cost AS score))"
     lists = contributing_lists(documents, keys, model, settings).selectExpr(*keys, f"{best} AS phrases")
-    return keyphrase_lists(cluster_lists(lists, keys, model, settings), keys).drop("clusters")
+    lists = keyphrase_lists(cluster_lists(lists, keys, model, settings), keys)
+    return lists.selectExpr(*keys, "keyphrases", "string(null) AS error")

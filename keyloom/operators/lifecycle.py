@@ -16,13 +16,20 @@ _EVENT = "struct(event_time, event_id, kind)"
 
 # The outcome of a request that failed on receipt. Its null time puts it before every real event.
 _FAILED_ON_RECEIPT = "struct(timestamp(null) AS event_time, bigint(null) AS event_id, 'failed' AS kind)"
+_RECORDED_BUILD = """struct(
+    build.ended_at AS event_time, bigint(null) AS event_id, if(build.outcome = 'READY', 'succeeded', 'failed') AS kind
+)"""
 
+# How far along its life a corpus is in the state {}.
+_PROGRESS = "decode({}, 'CREATING', 1, 'READY', 2, 'FAILED', 2, 'DELETED', 3, 'REMOVED', 4, 0)"
 
-def replay(requests: DataFrame, events: DataFrame) -> DataFrame:
+
+def replay(requests: DataFrame, events: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """The parsed requests that weren't rejected, each with its milestones and what they amount to.
 
     Adds the events ``built``, ``deleted`` and ``removed`` (null until reached), the build's ``outcome``
-    (CREATING, READY or FAILED) and ``changed_at``, and brings ``state`` up to date.
+    (CREATING, READY or FAILED) and ``changed_at``, and brings ``state`` up to date. A build that a stored
+    ``registry`` records counts as an event, and its outcome holds whatever other events say.
     """
     items = requests.where("state != 'REJECTED'")
     log = events.selectExpr("corpus_id", f"{_EVENT} AS event")
@@ -33,12 +40,15 @@ def replay(requests: DataFrame, events: DataFrame) -> DataFrame:
 
     endings = log.where("event.kind IN ('succeeded', 'failed')")
     endings = endings.union(items.where("state = 'FAILED'").selectExpr("corpus_id", _FAILED_ON_RECEIPT))
-    built = endings.groupBy("corpus_id").agg(F.min("event").alias("built"))
+    if registry is not None:
+        endings = endings.union(registry.where("build IS NOT NULL").selectExpr("corpus_id", _RECORDED_BUILD))
+    own_kind = F.expr("max(event.kind) FILTER (WHERE event.event_id IS NULL) AS own_kind")
+    built = endings.groupBy("corpus_id").agg(F.min("event").alias("built"), own_kind)
     deleted = first_after(built, "built", "delete_requested", "deleted")
     removed = first_after(deleted, "deleted", "delete_done", "removed")
     for milestones in (built, deleted, removed):
         items = items.join(milestones, "corpus_id", "left")
-    outcome = "CASE built.kind WHEN 'succeeded' THEN 'READY' WHEN 'failed' THEN 'FAILED' ELSE 'CREATING' END"
+    outcome = "decode(nvl(own_kind, built.kind), 'succeeded', 'READY', 'failed', 'FAILED', 'CREATING')"
     return items.withColumns(
         {
             "outcome": F.expr(outcome),
@@ -53,6 +63,16 @@ def current_items(histories: DataFrame) -> DataFrame:
     return histories.where("removed IS NULL")
 
 
+def registry_changes(histories: DataFrame, registry: DataFrame) -> DataFrame:
+    """The items to write so that a stored registry reflects the histories. No item ever goes back in its life."""
+    items = histories.selectExpr(
+        "corpus_id", "corpus_name", "if(removed IS NULL, state, 'REMOVED') AS state", "changed_at"
+    )
+    stored = registry.selectExpr("corpus_id", "recipe", "build", "struct(state, changed_at) AS stored")
+    advances = f"{_PROGRESS.format('state')} >= {_PROGRESS.format('stored.state')}"
+    return items.join(stored, "corpus_id", "left").where(f"{advances} AND NOT struct(state, changed_at) <=> stored")
+
+
 def answer_delete_requests(histories: DataFrame, events: DataFrame) -> DataFrame:
     """For each distinct request to delete: ``state_before``, ``outcome`` and whether it ``removed`` the item."""
     asked = events.where("kind = 'delete_requested'").selectExpr("corpus_id", f"{_EVENT} AS event").distinct()

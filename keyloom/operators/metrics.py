@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from keyloom.config import Settings
 from keyloom.functions.common import is_finite
 from keyloom.models import Model
-from keyloom.operators.candidates import document_ngrams
+from keyloom.operators.candidates import ERROR_LENGTH, document_ngrams
 
 
-def sightings(manifest: DataFrame, keys: list[str], model: Model, settings: Settings | None) -> DataFrame:
+def sightings(
+    manifest: DataFrame, keys: list[str], model: Model, settings: Settings | None, report_errors: bool = False
+) -> DataFrame:
     """Every document's words and candidates, with the ``weight`` that the document gives them."""
-    found = document_ngrams(manifest, [*keys, "part", "position"], model, settings, ["contribution"])
+    found = document_ngrams(manifest, [*keys, "part", "position"], model, settings, ["contribution"], report_errors)
     return found.withColumn("weight", F.expr("if(is_candidate, greatest(contribution, 0), 0)"))
 
 
@@ -50,9 +52,16 @@ def add_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def manifest_totals(manifest: DataFrame, keys: list[str], model: Model, settings: Settings | None) -> DataFrame:
-    """The totals of every corpus in a manifest."""
-    return add_partials(part_partials(sightings(manifest, keys, model, settings), keys), keys)
+def manifest_totals(
+    manifest: DataFrame, keys: list[str], model: Model, settings: Settings | None, report_errors: bool = False
+) -> DataFrame:
+    """The totals of every corpus in a manifest. With ``report_errors`` they include what ``reported_errors`` reads."""
+    return add_partials(part_partials(sightings(manifest, keys, model, settings, report_errors), keys), keys)
+
+
+def reported_errors(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """One ``error`` for each corpus on whose documents the model or the pattern has raised."""
+    return totals.where(F.col("ngram_len") == ERROR_LENGTH).groupBy(*keys).agg(F.min("ngram").alias("error"))
 
 
 def is_usable_partial(value: str) -> Column:
@@ -64,7 +73,6 @@ def is_usable_partial(value: str) -> Column:
 def stack_partials(frequencies: DataFrame, contributions: DataFrame) -> DataFrame:
     """The usable lines of both kinds of partial files as one table. Works on streams too."""
     frequencies, contributions = (
-        lines.where(is_usable_partial(value)).select("corpus_id", "ngram_len", "ngram", "written_at", value)
-        for lines, value in ((frequencies, "freq"), (contributions, "contrib"))
+        lines.where(is_usable_partial(value)) for lines, value in ((frequencies, "freq"), (contributions, "contrib"))
     )
     return frequencies.unionByName(contributions, allowMissingColumns=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +27,9 @@ _PIECE_LENGTH = 256
 def find_phrases(texts: DataFrame, phrases: DataFrame, keys: list[str], text_id: str) -> DataFrame:
     """One row for each row of ``texts`` and each distinct ``phrase`` of its group inside its ``text``.
 
-    Returns ``keys``, the column ``text_id`` that tells a group's texts apart, and ``phrase``. Empty phrases
-    are ignored. The work grows with the amount of text and of matches, not with texts times phrases.
+    Returns ``keys``, the column ``text_id`` that tells a group's texts apart, ``phrase`` and its
+    ``occurrences``, overlapping ones included. Empty phrases are ignored. The work grows with the amount of text
+    and of matches, not with texts times phrases.
     """
     phrases = materialize(phrases.where("phrase != ''").select(*keys, "phrase").distinct())
     texts = texts.where("text != ''").select(*keys, text_id, "text")
@@ -50,11 +53,12 @@ def _search_with_automata(texts: DataFrame, phrases: DataFrame, keys: list[str],
         for number, phrase in enumerate(arrow.to_strings(wanted["phrase"])):
             automaton.add_word(phrase, number)
         automaton.make_automaton()
-        inside = [{number for _, number in automaton.iter(text)} for text in arrow.to_strings(shard["text"])]
-        numbers, rows = arrow.unnest(pa.array(inside, pa.list_(pa.int32())))
-        yield arrow.batch_with(shard, [*keys, text_id], rows, phrase=wanted["phrase"].take(numbers))
+        inside = [Counter(number for _, number in automaton.iter(text)) for text in arrow.to_strings(shard["text"])]
+        numbers, rows = arrow.unnest(pa.array(map(list, inside), pa.list_(pa.int32())))
+        counts = pa.array((count for own in inside for count in own.values()), pa.int64())
+        yield arrow.batch_with(shard, [*keys, text_id], rows, phrase=wanted["phrase"].take(numbers), occurrences=counts)
 
-    schema = arrow.schema_with(texts, [*keys, text_id], "phrase string")
+    schema = arrow.schema_with(texts, [*keys, text_id], "phrase string, occurrences bigint")
     return arrow.map_cogroups(texts, phrases, [*keys, "_shard"], search, schema)
 
 
@@ -73,7 +77,8 @@ def _join_on_substrings(texts: DataFrame, phrases: DataFrame, keys: list[str], t
         .selectExpr("*", f"explode(sequence(1, least({_PIECE_LENGTH}, length(piece) - size + 1))) AS start")
         .select(*keys, text_id, F.expr("substring(piece, start, size) AS phrase"))
     )
-    return join_skewed(substrings, phrases, [*keys, "phrase"], "left_semi").distinct()
+    found = join_skewed(substrings, phrases, [*keys, "phrase"], "left_semi")
+    return found.groupBy(*keys, text_id, "phrase").agg(F.count("*").alias("occurrences"))
 
 
 def drop_contained(rows: DataFrame, keys: list[str]) -> DataFrame:

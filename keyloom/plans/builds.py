@@ -24,6 +24,7 @@ from keyloom.sources.tables import Layout, Output
 from keyloom.workspace import materialize
 
 _OPENED, _CLOSED = ".opened", ".closed"
+_FAILED_AT_ONCE = "if(state = 'FAILED', struct(state, current_timestamp(), 'its settings can yield nothing'), null)"
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,21 @@ class Build:
             return table.read_batch(self.label)
         return table.write(compute(), self.label, self.corpora)
 
+    def note_errors(self, errors: DataFrame) -> None:
+        """Keep the ``error`` of each ``corpus_id`` that a model or pattern has raised on, as its reason to fail."""
+        if not errors.isEmpty():
+            self.tables[layouts.BUILD_ERRORS].write(errors, self.label)
+
     def scores(self, manifest: DataFrame, model: Model, settings: Settings | None) -> DataFrame:
         """Publish the frequency, contribution and score tables of a manifest, and return the scores."""
-        totals = self.stage(layouts.FREQUENCIES, lambda: metrics.manifest_totals(manifest, CORPUS, model, settings))
-        scores, _ = in_parallel(
+        totals = self.stage(
+            layouts.FREQUENCIES, lambda: metrics.manifest_totals(manifest, CORPUS, model, settings, report_errors=True)
+        )
+        scores, *_ = in_parallel(
             self.tables.spark,
             lambda: self.stage(layouts.SCORES, lambda: scoring.score_ngrams(totals, CORPUS)),
             lambda: self.stage(layouts.CONTRIBUTIONS, lambda: totals.dropna(subset="ngram_contrib")),
+            lambda: self.note_errors(metrics.reported_errors(totals, CORPUS)),
         )
         return scores
 
@@ -64,19 +73,23 @@ def build_corpora(
 
     ``corpora`` has ``corpus_id``, ``corpus_name`` and a first ``state``; only those that start as CREATING
     are built. ``extract`` returns a build's keyphrase rows with their ``tag``. A corpus that was built
-    under another ``recipe`` is built again.
+    under another ``recipe`` is built again, but one that was deleted never is.
     """
     registry, keyphrases = tables[layouts.REGISTRY], tables[layouts.KEYPHRASES]
 
-    def record(items: DataFrame, label: str) -> None:
-        registry.write(items.withColumns({"changed_at": F.current_timestamp(), "recipe": F.lit(recipe)}), label)
+    def record(items: DataFrame, label: str, build: str = "null") -> None:
+        changes = {"changed_at": F.current_timestamp(), "recipe": F.lit(recipe), "build": F.expr(build)}
+        registry.write(items.withColumns(changes), label)
 
     def finish(label: str, covers_all: bool) -> None:
         pending = registry.read_batch(label + _OPENED).where("state = 'CREATING'").select("corpus_id", "corpus_name")
         build = Build(tables, label, pending, covers_all)
         written = build.stage(layouts.KEYPHRASES, lambda: extract(build).select("*", run_epoch()))
         ready = written.where("phrase_rank = 1").selectExpr("corpus_id", "'READY' AS state")
-        record(pending.join(ready, "corpus_id", "left").fillna("FAILED", "state"), label + _CLOSED)
+        ended = pending.join(ready, "corpus_id", "left").fillna("FAILED", "state")
+        ended = ended.join(tables[layouts.BUILD_ERRORS].read_batch(label), "corpus_id", "left")
+        reason = "if(state = 'FAILED', nvl(error, 'yields no keyphrase'), null)"
+        record(ended, label + _CLOSED, f"struct(state, current_timestamp(), {reason})")
 
     history = registry.labels()
     started = [label.removesuffix(_OPENED) for label in history if label.endswith(_OPENED)]
@@ -86,16 +99,17 @@ def build_corpora(
     pending = corpora
     if history:
         open_states = ("CREATING", "FAILED") if retry_failed else ("CREATING",)
-        finished = registry.read().where((F.col("recipe") == recipe) & ~F.col("state").isin(*open_states))
+        is_built = (F.col("recipe") == recipe) & ~F.col("state").isin(*open_states)
+        finished = registry.read().where(is_built | F.col("state").isin("DELETED", "REMOVED"))
         pending = materialize(corpora.join(finished, "corpus_id", "left_anti"))
     if not history or not pending.isEmpty():
         label = f"{recipe}-{len(started) + 1}"
-        record(pending, label + _OPENED)
+        record(pending, label + _OPENED, _FAILED_AT_ONCE)
         finish(label, covers_all=not history)
     return keyphrases.read_matching(corpora.select(*CORPUS)) if history else keyphrases.read()
 
 
 def list_failures(tables: Output, corpora: DataFrame) -> None:
-    """Save which of the corpora have yielded no keyphrase."""
+    """Save which of the corpora have failed, and why."""
     failed = tables[layouts.REGISTRY].read().where("state = 'FAILED'")
-    tables[layouts.FAILURES].write(failed.withColumn("reason", F.lit("yields no keyphrase")), replacing=corpora)
+    tables[layouts.FAILURES].write(failed.select("*", "build.reason"), replacing=corpora)

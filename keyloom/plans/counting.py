@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.config import JobConfig, Settings
+from keyloom.functions.common import each_of
 from keyloom.models import Model
 from keyloom.operators import metrics, scoring
 from keyloom.operators.candidates import document_ngrams
 from keyloom.operators.groups import join_skewed, top_per_group
-from keyloom.operators.manifests import object_manifest
+from keyloom.operators.manifests import OBJECT_PARTS, object_manifest
 from keyloom.plans.manifests import folder_documents
 from keyloom.session import in_parallel
 from keyloom.sources import layouts
@@ -52,6 +55,16 @@ def archived_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_ngrams(materialize(_archived_totals(spark, data_dir)), CORPUS)
 
 
+def map_parts(tables: Output, manifest: DataFrame, part: int | None, model: Model, settings: Settings) -> DataFrame:
+    """Publish the partials of one part of a manifest's corpora, or of all, in place of any earlier ones."""
+    parts = range(1, OBJECT_PARTS + 1) if part is None else [part]
+    found = metrics.sightings(manifest.where(F.col("part").isin(*parts)), CORPUS, model, settings)
+    partials = materialize(metrics.part_partials(found, CORPUS))
+    contents = {layouts.PARTIAL_FREQUENCIES: partials, layouts.PARTIAL_CONTRIBUTIONS: partials.dropna(subset="contrib")}
+    tables.publish(contents, replacing=manifest.select("corpus_id", each_of(parts).alias("part")))
+    return partials
+
+
 def map_ngram_partials(
     spark: SparkSession,
     data_dir: str,
@@ -66,12 +79,7 @@ def map_ngram_partials(
     """
     job, tables = JobConfig().updated(config), Output(spark, output)
     manifest = object_manifest(folder_documents(spark, data_dir, job.source_prefix), CORPUS)
-    if part is not None:
-        manifest = manifest.where(F.col("part") == part)
-    found = metrics.sightings(manifest, CORPUS, read_model(spark, data_dir, model), job.settings)
-    partials = materialize(metrics.part_partials(found, CORPUS))
-    contents = {layouts.PARTIAL_FREQUENCIES: partials, layouts.PARTIAL_CONTRIBUTIONS: partials.dropna(subset="contrib")}
-    tables.publish(contents, replacing=manifest)
+    partials = map_parts(tables, manifest, part, read_model(spark, data_dir, model), job.settings)
     return partials.selectExpr("corpus_id AS corpus", "int(part) AS part_no", "ngram_len", "ngram", "freq", "contrib")
 
 
@@ -92,9 +100,9 @@ def compute_ngram_metrics(
     return totals.withColumnRenamed("corpus_id", "corpus")
 
 
-def reduce_ngram_partials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add up the partial files into one total per corpus and n-gram, and quarantine their unusable lines."""
-    tables = Output(spark, output)
+def reduce_partials(tables: Output, data_dir: str, corpora: DataFrame | None = None) -> list[DataFrame]:
+    """Publish frequencies and contributions in place of those of ``corpora``, by default the corpora with partials."""
+    spark = tables.spark
 
     def quarantine(value: str) -> None:
         lines = read_table(spark, data_dir, f"{value}_partials")
@@ -105,40 +113,77 @@ def reduce_ngram_partials(spark: SparkSession, data_dir: str, output: str | None
     def publish() -> list[DataFrame]:
         totals = materialize(_archived_totals(spark, data_dir))
         counted, contributing = totals.dropna(subset="ngram_freq"), totals.dropna(subset="ngram_contrib")
-        return tables.publish({layouts.FREQUENCIES: counted, layouts.CONTRIBUTIONS: contributing}, replacing=totals)
+        contents = {layouts.FREQUENCIES: counted, layouts.CONTRIBUTIONS: contributing}
+        return tables.publish(contents, replacing=totals if corpora is None else corpora)
 
-    published, *_ = in_parallel(spark, publish, lambda: quarantine("freq"), lambda: quarantine("contrib"))
-    frequencies, contributions = published[0].drop("ngram_contrib"), published[1]
-    return metrics.add_totals(frequencies.unionByName(contributions, allowMissingColumns=True), CORPUS)
+    return in_parallel(spark, publish, lambda: quarantine("freq"), lambda: quarantine("contrib"))[0]
+
+
+def reduce_ngram_partials(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add up the partial files into one total per corpus and n-gram, and quarantine their unusable lines."""
+    frequencies, contributions = reduce_partials(Output(spark, output), data_dir)
+    stacked = frequencies.drop("ngram_contrib").unionByName(contributions, allowMissingColumns=True)
+    return metrics.add_totals(stacked, CORPUS)
+
+
+def _unmerged_files(partials: DataFrame, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes that bring the list of merged files up to date, and the corpora that must be added up anew.
+
+    Those have a file that has changed since it was merged, and all their merged files are still there.
+    """
+    file, delivery = ["corpus_id", "file"], ["corpus_id", "file", "delivery"]
+    deliveries = partials.groupBy(*file, "written_at").agg(
+        F.expr("xxhash64(written_at, count(*), sum(hash(ngram, freq, contrib))) AS delivery")
+    )
+    present = materialize(deliveries)
+    known = merged.groupBy(*delivery).agg(F.sum("change").alias("change")).where("change > 0")
+    vanished = known.join(present, delivery, "left_anti")
+    incomplete = known.join(present, file, "left_anti")
+    redone = materialize_as_table(vanished.select(*CORPUS).distinct().join(incomplete, CORPUS, "left_anti"))
+    added = present.join(known, delivery, "left_anti").withColumn("change", F.lit(1))
+    dropped = vanished.join(redone, CORPUS).withColumn("change", F.lit(-1))
+    return materialize_as_table(added.unionByName(dropped, allowMissingColumns=True)), redone
+
+
+def _merge_increment(tables: Output, partials: DataFrame, label: str) -> None:
+    """Add the files that the totals lack. They count as merged only once the totals of the same label are written."""
+    table, files = tables[layouts.MERGED_TOTALS], tables[layouts.MERGED_FILES]
+    key, done = list(table.layout.key), table.labels()
+    partials = partials.withColumn("file", F.xxhash64(F.isnull("freq"), "ngram_len", "file_name"))
+    changes, redone = _unmerged_files(partials, files.read().where(F.col("increment").isin(done)))
+    if done and changes.isEmpty():
+        return
+    files.write(changes.withColumn("increment", F.lit(label)), label)
+
+    new_files = changes.where("change > 0").selectExpr("corpus_id", "file", "written_at", "true AS is_new")
+    lines = join_skewed(partials, new_files, ["corpus_id", "file", "written_at"], "left")
+    lines = join_skewed(lines, redone.withColumn("anew", F.lit(True)), CORPUS, "left").where("is_new OR anew")
+    stored = table.read().selectExpr(*key, "ngram_freq AS old_freq", "ngram_contrib AS old_contrib", "increment")
+    sums = (
+        f"if(anew, ngram_{it}, coalesce(old_{it} + ngram_{it}, old_{it}, ngram_{it})) AS ngram_{it}"
+        for it in ("freq", "contrib")
+    )
+    merged = metrics.add_partials(lines, [*CORPUS, "anew"]).join(stored, key, "left")
+    merged = merged.selectExpr(*key, *sums, "if(increment IS NULL, 'inserted', 'updated') AS merge_action")
+    replaced = None if redone.isEmpty() else join_skewed(stored, redone, CORPUS, "left_semi")
+    table.write(merged.withColumn("increment", F.lit(label)), label, replaced)
 
 
 def merge_ngram_partials(
-    spark: SparkSession, data_dir: str, output: str | None = None, since: int = DEFAULT_CUTOFF, until: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, since: int = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Merge the partial files written from ``since`` up to ``until`` (epoch seconds) into the stored totals.
+    """Merge the partial files that haven't been merged yet into the stored totals, however late they come.
 
-    Older files are reduced only if ``output`` has no totals yet. An increment is known by its start and is
-    applied at most once, so the next one must start where this one ends.
+    If ``output`` has no totals yet, they start from the files written before ``since`` (epoch seconds).
+    ``merge_action`` tells what the latest increment did to each total.
     """
-    table, increment = Output(spark, output)[layouts.MERGED_TOTALS], f"since-{since}"
-    key, partials = list(table.layout.key), _archived_partials(spark, data_dir)
+    tables, partials = Output(spark, output), _archived_partials(spark, data_dir)
+    table = tables[layouts.MERGED_TOTALS]
     if not table.labels():
-        older = metrics.add_partials(partials.where(f"written_at < timestamp_seconds({since})"), CORPUS)
-        table.write(older.selectExpr("*", "'inserted' AS merge_action", "'initial' AS increment"), "initial")
-
-    newer = partials.where(f"written_at >= timestamp_seconds({since})")
-    if until is not None:
-        newer = newer.where(f"written_at < timestamp_seconds({until})")
-    stored = table.read().selectExpr(*key, "ngram_freq AS old_freq", "ngram_contrib AS old_contrib", "increment")
-    changes = metrics.add_partials(newer, CORPUS).join(stored, key, "left")
-    merged = changes.selectExpr(
-        *key,
-        "coalesce(old_freq + ngram_freq, old_freq, ngram_freq) AS ngram_freq",
-        "coalesce(old_contrib + ngram_contrib, old_contrib, ngram_contrib) AS ngram_contrib",
-        "if(increment IS NULL, 'inserted', 'updated') AS merge_action",
-    )
-    table.write(merged.withColumn("increment", F.lit(increment)), increment)
-    action = F.expr(f"if(increment = '{increment}', merge_action, 'unchanged')")
+        _merge_increment(tables, partials.where(f"written_at < timestamp_seconds({since})"), f"initial-{uuid.uuid4()}")
+    _merge_increment(tables, partials, f"increment-{uuid.uuid4()}")
+    latest = [label for label in table.labels() if label.startswith("increment-")][-1:]
+    action = F.when(F.col("increment").isin(latest), F.col("merge_action")).otherwise("unchanged")
     return table.read().withColumn("merge_action", action).drop("increment")
 
 

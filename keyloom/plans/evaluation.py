@@ -24,7 +24,7 @@ from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model
 from keyloom.sources.labels import gold_phrases, unusable_gold, usable_keyphrases
-from keyloom.sources.tables import Output
+from keyloom.sources.tables import Layout, Output
 from keyloom.workspace import materialize
 
 __all__ = [
@@ -37,6 +37,7 @@ __all__ = [
     "evaluate_registered_corpora",
     "evaluate_registered_rouge_l",
     "evaluate_rouge_l",
+    "evaluate_tags",
     "lookup_gold_frequencies",
     "missed_gold_phrases",
     "normalize_retrieved_phrases",
@@ -71,14 +72,35 @@ def dataset_metrics(corpora: DataFrame, counts: DataFrame, variants: Sequence[st
     return exact_match.micro_metrics(corpora.join(counts, [*TAG, *variants], "left"), ["dataset", *variants])
 
 
+def tag_metrics(keyphrases: DataFrame, references: DataFrame) -> DataFrame:
+    """For every tag on either side: the length of both lists, its exact-match counts and its mean ``rouge_l``."""
+    spark = keyphrases.sparkSession
+    keyphrases, references = in_parallel(spark, lambda: materialize(keyphrases), lambda: materialize(references))
+    counts, matches = in_parallel(
+        spark,
+        lambda: exact_match.hit_counts(keyphrases, references, TAG),
+        lambda: rouge.best_matches(keyphrases, references, TAG),
+    )
+    sides = keyphrases.selectExpr("tag", "false AS is_gold").union(references.selectExpr("tag", "true"))
+    sizes = sides.groupBy(*TAG).agg(
+        F.expr("count_if(NOT is_gold) AS keyphrase_count"), F.expr("count_if(is_gold) AS reference_count")
+    )
+    means = matches.groupBy(*TAG).agg(F.avg("f_measure").alias("rouge_l"))
+    return sizes.join(counts, TAG).join(means, TAG, "left").fillna(0.0, "rouge_l")
+
+
 def publish_metrics(
-    tables: Output, results: DataFrame, variant: str | Column, settings: Mapping[str, object]
+    tables: Output,
+    results: DataFrame,
+    variant: str | Column,
+    settings: Mapping[str, object],
+    layout: Layout = layouts.METRICS,
 ) -> DataFrame:
     """Store a JSON record for each row of ``results``, and return the rows without computing them again."""
     results = materialize(results)
     described = F.create_map(*(F.lit(value).cast("string") for setting in settings.items() for value in setting))
     records = results.withColumns({"variant": F.lit(variant), "settings": described, "run_epoch": run_epoch()})
-    tables[layouts.METRICS].write(records)
+    tables[layout].write(records)
     return results
 
 
@@ -171,6 +193,11 @@ def evaluate_registered_rouge_l(spark: SparkSession, data_dir: str) -> DataFrame
     return rouge.macro_metrics(corpora, matches)
 
 
+def evaluate_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each tag's keyphrases by exact match and ROUGE-L, such as those that another job has just written."""
+    return tag_metrics(usable_keyphrases(spark, data_dir), gold_phrases(spark, data_dir))
+
+
 def missed_gold_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the gold phrases that stored runs missed, and tell whether the corpus's text has them at all."""
     outcomes = exact_match.phrase_outcomes(usable_keyphrases(spark, data_dir), gold_phrases(spark, data_dir), TAG)

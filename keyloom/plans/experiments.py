@@ -8,23 +8,42 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyloom.config import JobConfig
-from keyloom.functions.common import each_of
+from keyloom.config import JobConfig, Settings, chosen_stages
+from keyloom.functions.common import each_of, run_epoch
 from keyloom.models import Model
 from keyloom.operators import exact_match, rouge, selection
-from keyloom.operators.extraction import corpus_keyphrases, corpus_scores
+from keyloom.operators.extraction import corpus_keyphrases, corpus_scores, document_keyphrases
 from keyloom.operators.manifests import object_manifest
 from keyloom.plans.builds import Build, build_corpora
 from keyloom.plans.counting import CORPUS
-from keyloom.plans.evaluation import TAG, dataset_metrics, folder_corpora, publish_metrics, tagged_documents
+from keyloom.plans.evaluation import (
+    TAG,
+    dataset_metrics,
+    folder_corpora,
+    publish_metrics,
+    tag_metrics,
+    tagged_documents,
+)
 from keyloom.plans.extraction import build_documents, new_corpora
+from keyloom.plans.ingest import ingest_everything
 from keyloom.plans.manifests import folder_documents
+from keyloom.plans.serving import run_corpus_requests
+from keyloom.session import in_parallel
+from keyloom.sources import layouts, published
 from keyloom.sources.inputs import read_model
-from keyloom.sources.labels import gold_phrases
+from keyloom.sources.labels import gold_phrases, usable_keyphrases
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize
 
-__all__ = ["experiment_exact_match", "experiment_rouge_l", "tune_distance_threshold"]
+__all__ = [
+    "evaluate_served_requests",
+    "experiment_exact_match",
+    "experiment_from_raw_datasets",
+    "experiment_rouge_l",
+    "tune_distance_threshold",
+]
+
+RAW_EXPERIMENT_STAGES = ("ingest", "extract", "evaluate")
 
 
 def experiment_rouge_l(
@@ -49,14 +68,14 @@ def experiment_exact_match(
     Called again with the same ``output``, it extracts only the corpora that failed or weren't finished.
     """
     job, tables = JobConfig().updated(config), Output(spark, output)
-    documents = folder_documents(spark, data_dir, job.source_prefix)
+    documents, model = folder_documents(spark, data_dir, job.source_prefix), read_model(spark, data_dir, model)
 
     def extract(build: Build) -> DataFrame:
         manifest = object_manifest(build.own(documents), CORPUS)
-        lists = corpus_keyphrases(manifest, CORPUS, read_model(spark, data_dir, model), job.settings)
+        lists = corpus_keyphrases(manifest, CORPUS, model, job.settings)
         return selection.keyphrase_rows(lists, CORPUS).withColumn("tag", F.col("corpus_id"))
 
-    keyphrases = build_corpora(tables, new_corpora(documents), extract, job.recipe("experiment"))
+    keyphrases = build_corpora(tables, new_corpora(documents), extract, job.recipe("experiment", model.fingerprint))
     counts = exact_match.hit_counts(keyphrases, gold_phrases(spark, data_dir), TAG)
     results = dataset_metrics(folder_corpora(spark, data_dir, job.source_prefix), counts)
     return publish_metrics(tables, results, "experiment", asdict(job.settings))
@@ -85,3 +104,68 @@ def tune_distance_threshold(
     results = publish_metrics(Output(spark, output), results, F.expr("'threshold-' || threshold_pct"), settings)
     place = F.row_number().over(Window.partitionBy("dataset").orderBy(F.desc("f1"), "threshold_pct"))
     return results.select("dataset", "threshold_pct", "tp", "fp", "fn", "f1", (place == 1).alias("is_best"))
+
+
+def evaluate_served_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: Model | None = None
+) -> DataFrame:
+    """Serve all requests, add each finished corpus to its tag's folder as a run, and judge the tags as read back.
+
+    ``evaluate_tags`` does the judging alone, on the output of any job that writes keyphrases.
+    """
+    tables = Output(spark, output)
+    served = run_corpus_requests(spark, data_dir, tables.folder, model).where("state != 'REJECTED'")
+    published.export_tag_folders(tables)
+    measured = tag_metrics(usable_keyphrases(spark, tables.folder), gold_phrases(spark, data_dir))
+    return served.groupBy(*TAG).agg(F.expr("count_if(state = 'READY') AS runs")).join(measured, TAG, "left").fillna(0)
+
+
+def _extract_loaded(tables: Output, model: Model, settings: Settings) -> None:
+    """Extract a topic's documents together and every other document alone. A tag's new run replaces its old one."""
+    singles, topics, keys = published.single_documents(tables), published.topic_documents(tables), [*TAG, "object_key"]
+    alone, together = in_parallel(
+        tables.spark,
+        lambda: materialize(document_keyphrases(singles, keys, model, settings)),
+        lambda: corpus_keyphrases(object_manifest(topics, TAG), TAG, model, settings),
+    )
+    rows = selection.keyphrase_rows(alone, TAG).union(selection.keyphrase_rows(together, TAG))
+    corpora = singles.union(topics).selectExpr("tag AS corpus_id")
+    errors = alone.dropna(subset="error").selectExpr("tag AS corpus_id", "'FAILED' AS state", "error AS reason")
+    keyphrases = rows.select("*", F.expr("tag AS corpus_id"), run_epoch())
+    tables.publish({layouts.KEYPHRASES: keyphrases, layouts.FAILURES: errors}, replacing=corpora)
+    published.export_tag_folders(tables)
+
+
+def experiment_from_raw_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: str | None = None,
+    stage: str | None = None,
+    model: Model | None = None,
+) -> DataFrame:
+    """Load every labelled dataset, extract keyphrases from what was loaded, and record each dataset's metrics.
+
+    A corpus is an id with at least one document. The stages ``ingest``, ``extract`` and ``evaluate`` hand over
+    through ``output``, and ``stage`` starts one alone. The first two then return only the sizes of the datasets.
+    """
+    settings, tables = JobConfig().updated(config).settings, Output(spark, output)
+    stages = chosen_stages(RAW_EXPERIMENT_STAGES, stage)
+    if "ingest" in stages:
+        ingest_everything(tables, data_dir)
+    tables.require(layouts.DOCUMENTS)
+    if "extract" in stages:
+        _extract_loaded(tables, read_model(spark, data_dir, model), settings)
+    documents = published.single_documents(tables).union(published.topic_documents(tables))
+    corpora, size = documents.groupBy("dataset", *TAG).count(), F.sum("count").alias("documents")
+    if "evaluate" not in stages:
+        return corpora.groupBy("dataset").agg(F.count("*").alias("corpora"), size)
+
+    references = published.gold_lists(tables).select("*", F.posexplode("keyphrases").alias("position", "gold_phrase"))
+    measured = tag_metrics(usable_keyphrases(spark, tables.folder), references.drop("keyphrases"))
+    corpora = materialize(corpora.join(measured, TAG, "left").fillna(0))
+    means = corpora.groupBy("dataset").agg(size, F.avg("rouge_l").alias("rouge_l"))
+    results = exact_match.micro_metrics(corpora, ["dataset"]).join(means, "dataset")
+    results = publish_metrics(tables, results, "raw datasets", asdict(settings), layouts.EXPERIMENT_METRICS)
+    measures = "tp", "fp", "fn", "precision", "recall", "f1", "f2", "rouge_l"
+    return results.select("dataset", "corpora", "documents", *measures)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.config import JobConfig, RowFilter
 from keyloom.functions.keys import parent_folder
-from keyloom.models import Model
+from keyloom.models import Model, WordListModel
 from keyloom.models.snapshots import load_snapshots
 from keyloom.operators import selection
 from keyloom.operators.extraction import corpus_keyphrases, document_keyphrases
@@ -18,10 +17,10 @@ from keyloom.operators.manifests import object_manifest, row_manifest, select_ro
 from keyloom.plans import manifests
 from keyloom.plans.builds import Build, build_corpora, list_failures
 from keyloom.plans.counting import CORPUS
-from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model, read_table
 from keyloom.sources.tables import Output
+from keyloom.workspace import materialize_as_table
 
 __all__ = [
     "keyphrases_by_folder",
@@ -50,15 +49,15 @@ def _build_in_stages(
     documents: DataFrame,
     to_manifest: Callable[[DataFrame, list[str]], DataFrame],
     job: JobConfig,
-    load_model: Callable[[], Model],
+    model: Model,
 ) -> DataFrame:
     def extract(build: Build) -> DataFrame:
-        write_manifest = partial(build.stage, layouts.MANIFEST, lambda: to_manifest(build.own(documents), CORPUS))
-        manifest, model = in_parallel(tables.spark, write_manifest, load_model)
+        manifest = build.stage(layouts.MANIFEST, lambda: to_manifest(build.own(documents), CORPUS))
         lists = selection.select_from_scores(build.scores(manifest, model, job.settings), CORPUS, model, job.settings)
         return selection.keyphrase_rows(lists, CORPUS).withColumn("tag", F.col("corpus_id"))
 
-    return build_corpora(tables, new_corpora(documents), extract, job.recipe(kind)).select("tag", *_KEYPHRASE)
+    keyphrases = build_corpora(tables, new_corpora(documents), extract, job.recipe(kind, model.fingerprint))
+    return keyphrases.select("tag", *_KEYPHRASE)
 
 
 def keyphrases_from_objects(
@@ -69,9 +68,9 @@ def keyphrases_from_objects(
     Publishes the manifest, the frequency, contribution and score tables, the keyphrases and the registry.
     Called again with the same ``output`` and ``config``, it builds only what isn't READY yet.
     """
-    job, load_model = JobConfig().updated(config), partial(read_model, spark, data_dir, model)
+    job, model = JobConfig().updated(config), read_model(spark, data_dir, model)
     documents = manifests.folder_documents(spark, data_dir, job.source_prefix)
-    return _build_in_stages(Output(spark, output), "ids", documents, object_manifest, job, load_model)
+    return _build_in_stages(Output(spark, output), "ids", documents, object_manifest, job, model)
 
 
 def keyphrases_with_pretrained_models(
@@ -86,10 +85,10 @@ def keyphrases_by_folder(
     spark: SparkSession, data_dir: str, output: str | None = None, config: str | None = None, model: Model | None = None
 ) -> DataFrame:
     """Like ``keyphrases_from_objects`` for a store of any layout: each folder that holds objects is a corpus."""
-    job, load_model = JobConfig().updated(config), partial(read_model, spark, data_dir, model)
+    job, model = JobConfig().updated(config), read_model(spark, data_dir, model)
     objects = manifests.objects_under(spark, data_dir, job.source_prefix).where("text IS NOT NULL")
     documents = objects.select(parent_folder("object_key").alias("corpus_id"), "object_key", "text")
-    return _build_in_stages(Output(spark, output), "folders", documents, object_manifest, job, load_model)
+    return _build_in_stages(Output(spark, output), "folders", documents, object_manifest, job, model)
 
 
 def keyphrases_from_table(
@@ -99,9 +98,9 @@ def keyphrases_from_table(
 
     Publishes and restarts like ``keyphrases_from_objects``.
     """
-    job, load_model = manifests.DEFAULT_TABLE_CONFIG.updated(config), partial(read_model, spark, data_dir, model)
+    job, model = manifests.DEFAULT_TABLE_CONFIG.updated(config), read_model(spark, data_dir, model)
     documents = manifests.feed_documents(read_table(spark, data_dir, "source_texts"), job)
-    return _build_in_stages(Output(spark, output), "feeds", documents, row_manifest, job, load_model)
+    return _build_in_stages(Output(spark, output), "feeds", documents, row_manifest, job, model)
 
 
 def build_documents(tables: Output, documents: DataFrame, job: JobConfig, model: Model) -> DataFrame:
@@ -109,10 +108,14 @@ def build_documents(tables: Output, documents: DataFrame, job: JobConfig, model:
     keys = ["corpus_id", "tag"]
 
     def extract(build: Build) -> DataFrame:
-        return selection.keyphrase_rows(document_keyphrases(build.own(documents), keys, model, job.settings), keys)
+        lists = document_keyphrases(build.own(documents), keys, model, job.settings)
+        if not isinstance(model, WordListModel):
+            lists = materialize_as_table(lists)
+            build.note_errors(lists.dropna(subset="error"))
+        return selection.keyphrase_rows(lists, keys)
 
     corpora = documents.selectExpr("corpus_id", "tag AS corpus_name", "'CREATING' AS state")
-    keyphrases = build_corpora(tables, corpora, extract, job.recipe("documents"))
+    keyphrases = build_corpora(tables, corpora, extract, job.recipe("documents", model.fingerprint))
     list_failures(tables, corpora)
     return keyphrases
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from keyloom.functions import text
 from keyloom.functions.decoding import parse_json, utf8_text
 from keyloom.functions.keys import file_stem
 from keyloom.functions.tokens import detokenize, restore_brackets
-from keyloom.operators.groups import join_skewed, rank_within
+from keyloom.operators.groups import join_skewed, join_texts, rank_within
+from keyloom.session import in_parallel
 from keyloom.sources import layouts
-from keyloom.sources.inputs import SCHEMAS, read_table
+from keyloom.sources.inputs import read_table
+from keyloom.sources.published import FILE_DATASET, TOPIC_DATASET
+from keyloom.sources.schemas import SCHEMAS
 from keyloom.sources.tables import Layout, Output
 from keyloom.workspace import materialize
 
@@ -30,9 +34,6 @@ __all__ = [
 # Datasets with conventions of their own: Treebank tokens, escaped brackets, and separate title and abstract.
 TREEBANK_DATASET, ESCAPED_DATASET, TITLED_DATASET = "crowd", "indexed", "press"
 
-# The dataset names under which the gold records of files are stored.
-KEY_FILE_DATASET, TOPIC_DATASET = "keys", "topics"
-
 _TOPICS = "map<string, struct<documents: map<string, variant>, keyphrases: array<variant>>>"
 _TOPICS_AS_TEXTS = f"""if(
     forall(map_values(json), topic -> topic IS NOT NULL AND forall(
@@ -43,41 +44,57 @@ _TOPICS_AS_TEXTS = f"""if(
     null
 )"""
 
+# What a loader has for each table. Its documents come first.
+Contents = dict[Layout, DataFrame]
+
 
-def _ingest_tokens(tables: Output, kind: str, rows: DataFrame, joined: Column) -> DataFrame:
+def _tokens(kind: str, rows: DataFrame, joined: Column) -> Contents:
     complete = F.expr("document_id IS NOT NULL AND tokens IS NOT NULL")
     unusable = rows.where(~complete).withColumn("reason", F.lit("no id or no token list"))
     documents = rows.where(complete).select(
         "dataset", "document_id", joined.alias("text"), F.expr("nvl(keyphrases, array()) AS keyphrases")
     )
     quarantine = layouts.quarantine(kind, SCHEMAS["token_rows"])
-    tables.publish({layouts.DOCUMENTS: documents, layouts.GOLD: documents, quarantine: unusable})
-    return documents
+    return {layouts.DOCUMENTS: documents, layouts.GOLD: documents, quarantine: unusable}
 
 
-def ingest_token_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the datasets that come as plain token lists, restoring escaped parentheses."""
+def _plain_tokens(spark: SparkSession, data_dir: str) -> Contents:
     rows = read_table(spark, data_dir, "token_rows").where(F.col("dataset") != TREEBANK_DATASET)
     joined = F.array_join("tokens", " ")
     restored = F.when(F.col("dataset") == ESCAPED_DATASET, restore_brackets(joined)).otherwise(joined)
-    return _ingest_tokens(Output(spark, output), "plain_tokens", rows, restored)
+    return _tokens("plain_tokens", rows, restored)
+
+
+def ingest_token_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the datasets that come as plain token lists, restoring escaped parentheses."""
+    Output(spark, output).publish(contents := _plain_tokens(spark, data_dir))
+    return contents[layouts.DOCUMENTS]
+
+
+def _treebank_tokens(spark: SparkSession, data_dir: str) -> Contents:
+    rows = read_table(spark, data_dir, "token_rows").where(F.col("dataset") == TREEBANK_DATASET)
+    return _tokens("treebank_tokens", rows, detokenize("tokens"))
 
 
 def ingest_detokenized_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the dataset of Treebank tokens as natural text."""
-    rows = read_table(spark, data_dir, "token_rows").where(F.col("dataset") == TREEBANK_DATASET)
-    return _ingest_tokens(Output(spark, output), "treebank_tokens", rows, detokenize("tokens")).drop("dataset")
+    Output(spark, output).publish(contents := _treebank_tokens(spark, data_dir))
+    return contents[layouts.DOCUMENTS].drop("dataset")
 
 
-def ingest_article_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the datasets without ids: join each article's fields and number the articles in source order."""
+def _articles(spark: SparkSession, data_dir: str) -> Contents:
     fields = read_table(spark, data_dir, "article_rows").fillna("", ["title", "abstract", "full_text"])
     titled = F.when(F.col("dataset") == TITLED_DATASET, F.concat_ws("\n", "title", "abstract", "full_text"))
-    articles = fields.withColumn("text", F.coalesce(titled, "full_text"))
-    articles = articles.selectExpr("dataset", "row_no", "text", "nvl(keywords, array()) AS keyphrases")
-    documents = materialize(rank_within(articles, ["dataset"], ["row_no"], "document_id"))
-    Output(spark, output).publish({layouts.DOCUMENTS: documents, layouts.GOLD: documents})
-    return documents.select("dataset", "document_id", "row_no", "text", "keyphrases")
+    numbers = rank_within(fields.select("dataset", "row_no"), ["dataset"], ["row_no"], "document_id")
+    articles = join_texts(fields.withColumn("text", F.coalesce(titled, "full_text")), numbers, ["dataset", "row_no"])
+    documents = articles.selectExpr("dataset", "document_id", "row_no", "text", "nvl(keywords, array()) AS keyphrases")
+    return {layouts.DOCUMENTS: documents, layouts.GOLD: documents}
+
+
+def ingest_article_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the datasets without ids: join each article's fields and number the articles in source order."""
+    Output(spark, output).publish(contents := _articles(spark, data_dir))
+    return contents[layouts.DOCUMENTS]
 
 
 def _decoded_files(spark: SparkSession, data_dir: str, folder: str, extension: str) -> DataFrame:
@@ -92,14 +109,12 @@ def _unreadable(files: DataFrame, kind: str, reason: str = "not UTF-8") -> dict[
     return {quarantine: files.where("content IS NULL").withColumn("reason", F.lit(reason))}
 
 
-def ingest_document_files(
+def _document_files(
     spark: SparkSession,
     data_dir: str,
-    output: str | None = None,
     language_code: str = Settings.language_code,
     country_code: str = RowFilter.country_code,
-) -> DataFrame:
-    """Turn the files ``docs/STEM.txt`` into document records with load time, language and country."""
+) -> Contents:
     files = _decoded_files(spark, data_dir, "docs", "txt")
     records = files.where("content IS NOT NULL").withColumns(
         {
@@ -109,23 +124,33 @@ def ingest_document_files(
             "country_code": F.lit(country_code),
         }
     )
-    return Output(spark, output).publish({layouts.DOCUMENT_RECORDS: records, **_unreadable(files, "document_files")})[0]
+    return {layouts.DOCUMENT_RECORDS: records, **_unreadable(files, "document_files")}
 
 
-def ingest_key_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn the files ``keys/STEM.key``, one phrase per line, into gold records of their multi-word phrases."""
+def ingest_document_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    language_code: str = Settings.language_code,
+    country_code: str = RowFilter.country_code,
+) -> DataFrame:
+    """Turn the files ``docs/STEM.txt`` into document records with load time, language and country."""
+    return Output(spark, output).publish(_document_files(spark, data_dir, language_code, country_code))[0]
+
+
+def _key_files(spark: SparkSession, data_dir: str) -> Contents:
     files = _decoded_files(spark, data_dir, "keys", "key")
     phrases = F.filter(text.lines("content"), lambda line: F.size(text.words(line)) > 1)
-    records = files.withColumns({"dataset": F.lit(KEY_FILE_DATASET), "keyphrases": phrases})
-    contents = {layouts.GOLD: records.where("content IS NOT NULL"), **_unreadable(files, "key_files")}
-    return Output(spark, output).publish(contents)[0].drop("dataset")
+    records = files.withColumns({"dataset": F.lit(FILE_DATASET), "keyphrases": phrases})
+    return {layouts.GOLD: records.where("content IS NOT NULL"), **_unreadable(files, "key_files")}
 
 
-def ingest_topic_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Flatten the files ``topics/NAME.json`` into single documents and one gold record per topic.
+def ingest_key_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn the files ``keys/STEM.key``, one phrase per line, into gold records of their multi-word phrases."""
+    return Output(spark, output).publish(_key_files(spark, data_dir))[0].drop("dataset")
 
-    Where files overlap, the one modified last wins.
-    """
+
+def _topic_files(spark: SparkSession, data_dir: str) -> Contents:
     files = _decoded_files(spark, data_dir, "topics", "json")
     files = files.withColumn("content", parse_json("content", _TOPICS, _TOPICS_AS_TEXTS))
     files = materialize(files.withColumn("file_bytes", F.expr("if(content IS NULL, file_bytes, null)")))
@@ -135,10 +160,27 @@ def ingest_topic_files(spark: SparkSession, data_dir: str, output: str | None =
     )
     versions = topics.selectExpr("*", "posexplode(topic.documents) AS (entry, document_name, text)")
     latest_text = F.expr("max_by(text, struct(modified_at, file_path, place, entry)) AS text")
-    contents = {
+    return {
         layouts.TOPIC_DOCUMENTS: versions.dropna(subset="text").groupBy("topic_id", "document_name").agg(latest_text),
         layouts.GOLD: gold.selectExpr(f"'{TOPIC_DATASET}' AS dataset", "topic_id AS document_id", "keyphrases"),
         **_unreadable(files, "topic_files", "not UTF-8, or not complete JSON of topics"),
     }
-    texts, records, _ = Output(spark, output).publish(contents)
+
+
+def ingest_topic_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Flatten the files ``topics/NAME.json`` into single documents and one gold record per topic.
+
+    Where files overlap, the one modified last wins.
+    """
+    texts, records, _ = Output(spark, output).publish(_topic_files(spark, data_dir))
     return join_skewed(texts, records.selectExpr("document_id AS topic_id", "keyphrases"), ["topic_id"])
+
+
+def ingest_everything(tables: Output, data_dir: str) -> None:
+    """Load the datasets of every form in one write per table, so that none replaces the rows of another."""
+    loaders, merged = (_plain_tokens, _treebank_tokens, _articles, _document_files, _key_files, _topic_files), {}
+    for contents in in_parallel(tables.spark, *(partial(load, tables.spark, data_dir) for load in loaders)):
+        for layout, rows in contents.items():
+            rows = tables[layout].conform(rows)
+            merged[layout] = merged[layout].union(rows) if layout in merged else rows
+    tables.publish(merged)

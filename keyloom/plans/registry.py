@@ -30,30 +30,36 @@ def file_requests(tables: Output, raw: DataFrame, parsed: DataFrame) -> None:
     tables.publish({layouts.quarantine("corpus_requests"): rejected, layouts.CONFIGS: accepted})
 
 
-def read_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted request with all that has happened to it."""
+def read_histories(spark: SparkSession, data_dir: str, tables: Output | None = None) -> DataFrame:
+    """Every accepted request with all that has happened to it, its build into ``tables`` included."""
     parsed = materialize(parse_requests(read_table(spark, data_dir, "corpus_requests")))
-    return lifecycle.replay(parsed, read_table(spark, data_dir, "corpus_events"))
+    stored = tables and tables[layouts.REGISTRY].read()
+    return lifecycle.replay(parsed, read_table(spark, data_dir, "corpus_events"), stored)
 
 
 def merge_into_registry(tables: Output, histories: DataFrame, label: str | None = None) -> None:
-    """Insert, update or remove the item of each history."""
-    items = lifecycle.current_items(histories).withColumn("recipe", F.lit(None))
-    tables[layouts.REGISTRY].write(items, label, replacing=histories)
+    """Insert, advance or remove the item of each history."""
+    registry = tables[layouts.REGISTRY]
+    registry.write(lifecycle.registry_changes(histories, registry.read()), label)
+
+
+def current_registry(tables: Output) -> DataFrame:
+    """The stored items that haven't been removed."""
+    return tables[layouts.REGISTRY].read().where("state != 'REMOVED'").drop("recipe", "build")
 
 
 def register_corpus_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse and validate raw requests, fill in defaults, and enter the accepted ones in the registry.
 
-    An item that the registry already has keeps the state that it has reached.
+    An item that the registry already has keeps the state that it has reached, and a removed one stays removed.
     """
     tables, raw = Output(spark, output), read_table(spark, data_dir, "corpus_requests")
     parsed, registry = materialize(parse_requests(raw)), tables[layouts.REGISTRY]
-    items = parsed.where("state != 'REJECTED'").selectExpr("*", "received_at AS changed_at", "null AS recipe")
+    items = parsed.where("state != 'REJECTED'").join(registry.read(), "corpus_id", "left_anti")
     in_parallel(
         spark,
         lambda: file_requests(tables, raw, parsed),
-        lambda: registry.write(items.join(registry.read().where("state != 'CREATING'"), "corpus_id", "left_anti")),
+        lambda: registry.write(items.selectExpr("*", "received_at AS changed_at", "null AS recipe", "null AS build")),
     )
     return parsed.drop("received_at", "reason")
 
@@ -61,8 +67,8 @@ def register_corpus_requests(spark: SparkSession, data_dir: str, output: str | N
 def registry_current_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay requests and lifecycle events into the current registry."""
     tables = Output(spark, output)
-    merge_into_registry(tables, read_histories(spark, data_dir))
-    return tables[layouts.REGISTRY].read().drop("recipe")
+    merge_into_registry(tables, read_histories(spark, data_dir, tables))
+    return current_registry(tables)
 
 
 def delete_corpora(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,25 +76,30 @@ def delete_corpora(spark: SparkSession, data_dir: str, output: str | None = None
 
     The registry marks them DELETED until the deletion is done. Their data files stay where they are.
     """
-    histories = materialize(read_histories(spark, data_dir))
-    merge_into_registry(Output(spark, output), histories)
+    tables = Output(spark, output)
+    histories = materialize(read_histories(spark, data_dir, tables))
+    merge_into_registry(tables, histories)
     return lifecycle.answer_delete_requests(histories, read_table(spark, data_dir, "corpus_events"))
 
 
+def save_retry_list(tables: Output, listed: DataFrame) -> DataFrame:
+    """Replace the retry list and its request bodies. The list goes last, so it never names a missing request."""
+    listed = materialize(listed)
+    tables[layouts.RETRY_REQUESTS].write(listed)
+    return tables[layouts.RETRY_LIST].write(listed)
+
+
 def retry_failed_corpora(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the names whose newest build failed, each with a new request for the same source."""
-    tables, histories = Output(spark, output), read_histories(spark, data_dir)
-    names = histories.groupBy("corpus_name").agg(
-        F.expr("max(struct(received_at, corpus_id, source_prefix, source_table, outcome, state)) AS newest"),
+    """Save the names whose newest build failed, each with a new request for the same source and settings."""
+    tables = Output(spark, output)
+    attempts = read_histories(spark, data_dir, tables).select("*", request_body())
+    names = attempts.groupBy("corpus_name").agg(
+        F.expr("max(struct(received_at, corpus_id, source_prefix, source_table, outcome, state, body)) AS newest"),
         F.expr("count(*) AS attempts"),
         F.expr("count_if(outcome = 'FAILED') AS failures"),
     )
     failed = names.select("*", "newest.*").where("outcome = 'FAILED'")
-    failed = failed.selectExpr("*", "state = 'FAILED' AS needs_delete")
-    saved = tables[layouts.RETRY_LIST].write(failed)
-    bodies = saved.select("corpus_name", request_body("corpus_name", "source_prefix", "source_table"))
-    tables[layouts.RETRY_REQUESTS].write(bodies)
-    return saved
+    return save_retry_list(tables, failed.selectExpr("*", "state = 'FAILED' AS needs_delete"))
 
 
 def ready_corpora_scan(spark: SparkSession, data_dir: str, dataset: str = "abstracts") -> DataFrame:

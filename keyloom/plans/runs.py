@@ -55,23 +55,28 @@ def compare_keyphrase_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_runs(table: Table, lines: DataFrame) -> None:
-    """Replace the rows of every tag whose newest run is among ``lines``. Other tags aren't rewritten."""
-    run = ["tag", "run_epoch", "file_name"]
-    known = lines.select(*run).union(table.read().select(*run)).groupBy("tag")
-    newest = known.agg(F.expr("max(struct(run_epoch, file_name)) AS run")).select("tag", "run.*")
-    winners = join_skewed(lines, newest, run, "left_semi")
-    table.write(winners.groupBy(*run, "keyphrase").agg(F.max("score").alias("score")))
+    """Give every tag the newest of its stored run and its runs in ``lines``. Only tags that change are rewritten."""
+    run, stored = ["tag", "run_epoch", "file_name"], table.read()
+    lines = lines.unionByName(stored)
+    newest = lines.groupBy("tag").agg(F.expr("max(struct(run_epoch, file_name)) AS run")).select("tag", "run.*")
+    winners = join_skewed(lines, newest, run, "left_semi").groupBy(*run, "keyphrase").agg(F.max("score").alias("score"))
+    if table.labels():
+        winners = materialize(winners)
+        changed = winners.join(stored, stored.columns, "left_anti").select("tag").distinct()
+        winners = join_skewed(winners, changed, ["tag"], "left_semi")
+    table.write(winners)
 
 
 def upsert_latest_keyphrases(
     spark: SparkSession, data_dir: str, output: str | None = None, since: int = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Keep a table of each tag's newest run, merging in the runs made from ``since`` (epoch seconds) on.
+    """Keep a table of each tag's newest run, whenever and in whichever order the runs arrive.
 
-    Older runs are loaded only if ``output`` has no such table yet.
+    If ``output`` has no such table yet, it starts from the runs made before ``since`` (epoch seconds).
     """
     table, lines = Output(spark, output)[layouts.LATEST_KEYPHRASES], usable_keyphrases(spark, data_dir)
     if not table.labels():
         _merge_runs(table, lines.where(F.col("run_epoch") < since))
-    _merge_runs(table, lines.where(F.col("run_epoch") >= since))
+        lines = lines.where(F.col("run_epoch") >= since)
+    _merge_runs(table, lines)
     return table.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.config import JobConfig
 from keyloom.models import Model
 from keyloom.operators import selection
 from keyloom.operators.groups import join_skewed, spread
@@ -12,7 +13,7 @@ from keyloom.operators.requests import parse_requests
 from keyloom.plans.builds import Build, build_corpora
 from keyloom.plans.counting import CORPUS
 from keyloom.plans.manifests import requested_manifest
-from keyloom.plans.registry import file_requests, retry_failed_corpora
+from keyloom.plans.registry import file_requests, retry_failed_corpora, save_retry_list
 from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model, read_table
@@ -37,15 +38,17 @@ def _serve(tables: Output, data_dir: str, raw: DataFrame, model: Model | None) -
         return selection.keyphrase_rows(lists.join(wanted.select("corpus_id", "tag"), CORPUS), ["corpus_id", "tag"])
 
     accepted = parsed.where("state != 'REJECTED'").select("corpus_id", "corpus_name", "state")
+    recipe = JobConfig().recipe("requested", model.fingerprint)
     keyphrases, _ = in_parallel(
         spark,
-        lambda: build_corpora(tables, accepted, extract, "requested", retry_failed=False),
+        lambda: build_corpora(tables, accepted, extract, recipe, retry_failed=False),
         lambda: file_requests(tables, raw, parsed),
     )
     in_order = F.expr("sort_array(collect_list(struct(phrase_rank, keyphrase))).keyphrase AS phrases")
-    states = tables[layouts.REGISTRY].read().selectExpr("corpus_id", "state AS reached")
+    states = tables[layouts.REGISTRY].read().selectExpr("corpus_id", "replace(state, 'REMOVED', 'DELETED') AS reached")
     served = parsed.join(states, CORPUS, "left").join(keyphrases.groupBy(*CORPUS).agg(in_order), CORPUS, "left")
-    return served.selectExpr("corpus_id", "tag", "nvl(reached, state) AS state", "nvl(phrases, array()) AS keyphrases")
+    listed = "if(reached = 'READY', phrases, array()) AS keyphrases"
+    return served.selectExpr("corpus_id", "tag", "nvl(reached, state) AS state", listed)
 
 
 def run_corpus_requests(
@@ -54,7 +57,8 @@ def run_corpus_requests(
     """Serve all corpus requests in one run, each with its own source and settings.
 
     Settings travel with the rows, so the number of Spark jobs doesn't depend on the number of requests.
-    A request that yields nothing ends as FAILED and leaves the others alone.
+    A request that yields nothing, or on which the model or its pattern raises, ends as FAILED and leaves the
+    others alone. The registry has the reason.
     """
     return _serve(Output(spark, output), data_dir, read_table(spark, data_dir, "corpus_requests"), model)
 
@@ -62,14 +66,22 @@ def run_corpus_requests(
 def rebuild_failed_corpora(
     spark: SparkSession, data_dir: str, output: str | None = None, model: Model | None = None
 ) -> DataFrame:
-    """Build every name on the retry list again, from its old source and with the default settings.
+    """Build every name on the retry list again with its old settings, and keep only what fails again on the list.
 
-    The list saved in ``output`` is used if there is one. A new attempt's id follows from the failed one's,
-    so a restart goes on where the last run stopped.
+    The list saved in ``output`` is used if there is one. A failed corpus is removed from the registry first. A new
+    attempt's id follows from the failed one's, so a restart goes on where the last run stopped.
     """
     tables = Output(spark, output)
-    if not tables[layouts.RETRY_REQUESTS].labels():
+    if not tables[layouts.RETRY_LIST].labels():
         retry_failed_corpora(spark, data_dir, tables.folder)
     listed = tables[layouts.RETRY_LIST].read().join(tables[layouts.RETRY_REQUESTS].read(), "corpus_name")
-    raw = listed.selectExpr("corpus_id || '-retry' AS corpus_id", "current_timestamp() AS received_at", "body")
-    return _serve(tables, data_dir, raw, model)
+    removal = "'REMOVED' AS state", "current_timestamp() AS changed_at", "null AS recipe", "null AS build"
+    tables[layouts.REGISTRY].write(listed.where("needs_delete").selectExpr("*", *removal))
+
+    attempts = listed.withColumn("corpus_id", F.expr("corpus_id || '-retry'"))
+    raw = attempts.selectExpr("corpus_id", "current_timestamp() AS received_at", "body")
+    served = materialize(_serve(tables, data_dir, raw, model))
+    failed = attempts.join(served.where("state = 'FAILED'"), CORPUS, "left_semi")
+    counts = {name: F.col(name) + 1 for name in ("attempts", "failures")}
+    save_retry_list(tables, failed.withColumns({**counts, "needs_delete": F.lit(True)}))
+    return served

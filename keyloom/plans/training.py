@@ -49,13 +49,16 @@ def learn_word_vectors(
 def learn_word_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build a word list for the user's own texts that can take the place of ``word_model``.
 
-    All vectors are learned. Listed words keep their tag, and the others are tagged by their spelling.
+    All vectors are learned. Listed words keep their tag, and the others are tagged by their spelling. A listed
+    word that the texts lack stays listed, with a zero vector.
     """
     listed = read_table(spark, data_dir, "word_model").select("word", "pos_tag")
     tables = Output(spark, output)
     vectors = learn_word_vectors(spark, data_dir, tables.folder)
     guesses = tagger.predict(vectors.select("word").join(listed, "word", "left_anti"), tagger.train(listed))
-    return tables[layouts.WORD_MODEL].write(vectors.join(listed.union(guesses), "word"))
+    entries = listed.union(guesses).join(vectors, "word", "left")
+    embedding = F.coalesce("embedding", F.array_repeat(F.lit(0).cast("float"), DEFAULT_DIMENSIONS))
+    return tables[layouts.WORD_MODEL].write(entries.withColumn("embedding", embedding))
 
 
 def learn_keyphrase_reranker(

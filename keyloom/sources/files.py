@@ -2,40 +2,116 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyloom import filesystem
+from keyloom.functions import arrow
+from keyloom.workspace import materialize_as_table
+
+# A task reads about this much, where opening a file counts as some bytes too.
+_TASK_BYTES = 128 << 20
+_OPENING_BYTES = 64 << 10
+_BATCH_BYTES = 16 << 20
+
+_ENTRY = pa.schema({"file_path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+
+# The tags that can be a folder's name on any file system.
+_PLAIN_TAG = r"\A[A-Za-z0-9][\w.-]{0,199}\z"
+
+
+def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's client for a folder in a Hadoop file system, and the folder's path there."""
+    scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
+    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{host}/")
+    return store, (root.rstrip("/") + path).rstrip("/")
+
+
+def _list_folder(store: fs.FileSystem, root: str, folder: str) -> pa.RecordBatch:
+    """The entries of one folder; those without a size are folders. Hadoop's checksum files aren't entries."""
+    found = store.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
+    checksums = {f".{entry.base_name}.crc" for entry in found}
+    entries = [
+        {"file_path": entry.path[len(root) + 1 :], "size": entry.size, "modified": (entry.mtime_ns or 0) // 1000}
+        for entry in found
+        if entry.base_name not in checksums and entry.type in (fs.FileType.File, fs.FileType.Directory)
+    ]
+    return pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder: its relative ``file_path``, ``file_bytes`` and ``modified_at``.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden. No scan returns empty
-    files, so they are taken from Spark's listing, with the epoch as their time.
+    Spark's own scan passes over empty files and names that start with a dot or an underscore. So tasks list the
+    folders, one level after another, and read the files themselves.
     """
+    uri, cores = filesystem.qualified(spark, folder), spark.sparkContext.defaultParallelism
+    try:
+        _open_store(uri)
+    except (OSError, pa.ArrowException):
+        return _scan_whole_files(spark, folder)
+
+    def list_folders(folders: pa.RecordBatch) -> arrow.Batches:
+        store, root = _open_store(uri)
+        return (_list_folder(store, root, name) for name in arrow.to_strings(folders["file_path"]))
+
+    def read_files(entries: pa.RecordBatch) -> arrow.Batches:
+        store, root = _open_store(uri)
+        for some in arrow.split_by_weight(entries, entries["size"].to_numpy(), _BATCH_BYTES):
+            contents = []
+            for path in arrow.to_strings(some["file_path"]):
+                with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                    contents.append(stream.read())
+            yield some.append_column("file_bytes", pa.array(contents, pa.binary()))
+
+    declared = "file_path string, size bigint, modified bigint"
+    listed = level = spark.sql("SELECT '' AS file_path, bigint(null) AS size, bigint(null) AS modified")
+    while not (folders := level.where("size IS NULL")).isEmpty():
+        level = arrow.map_batches(folders.repartition(cores), list_folders, StructType.fromDDL(declared))
+        listed = listed.union(level := materialize_as_table(level))
+    files = listed.where("size IS NOT NULL")
+    tasks = files.selectExpr(f"nvl(sum(size + {_OPENING_BYTES}), 0) div {_TASK_BYTES}").first()[0]
+    dealt = files.repartition(max(cores, tasks), "file_path")
+    read = arrow.map_batches(dealt, read_files, StructType.fromDDL(f"{declared}, file_bytes binary"))
+    return read.selectExpr("file_path", "file_bytes", "timestamp_micros(modified) AS modified_at")
+
+
+def _scan_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The same through Spark's scan, for a store that only the JVM can open. It refuses to lose a file."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    if hidden := filesystem.count_files(spark, folder) - scan.count():
+        raise OSError(f"{hidden} files in {folder} are empty or have hidden names, and only Spark can open that store")
     root = filesystem.absolute_path(spark, folder).rstrip("/") + "/"
-    encoded = F.replace(F.regexp_replace("uri", r"\A[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+    encoded = F.replace(F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
     relative = F.substr(F.url_decode(encoded), F.lit(len(root) + 1)).alias("file_path")
-
-    filled = scan.selectExpr("_metadata.file_path AS uri", "content AS file_bytes", "modificationTime AS modified_at")
-    filled = filled.select(relative, "file_bytes", "modified_at")
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listing.select(relative).join(filled.select("file_path"), "file_path", "left_anti")
-    return filled.union(empty.selectExpr("file_path", "X''", "timestamp_seconds(0)"))
+    return scan.select(relative, F.expr("content AS file_bytes"), F.expr("modificationTime AS modified_at"))
 
 
 def read_tag_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Keyphrase files laid out as ``tag=TAG/FILE.gz``."""
-    lines = spark.read.schema("keyphrase string, score double, run_epoch bigint, tag string").json(folder)
-    return lines.select("tag", "_metadata.file_name", "keyphrase", "score", "run_epoch")
+    schema = "keyphrase string, score double, run_epoch bigint, full_tag string, tag string"
+    lines = from_tag_folders(spark.read.schema(schema).json(folder).select("*", "_metadata.file_name"))
+    return lines.select("tag", "file_name", "keyphrase", "score", "run_epoch")
+
+
+def for_tag_folders(keyphrases: DataFrame) -> DataFrame:
+    """A tag that can't name a folder is replaced by its hash, and kept in the lines as ``full_tag``."""
+    full_tag = F.when(~F.col("tag").rlike(_PLAIN_TAG), F.col("tag"))
+    return keyphrases.withColumns({"tag": F.coalesce(F.sha2(full_tag, 256), "tag"), "full_tag": full_tag})
+
+
+def from_tag_folders(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("tag", F.coalesce("full_tag", "tag")).drop("full_tag")
 
 
 def write_tag_folders(keyphrases: DataFrame, folder: str) -> None:
-    """Add a run to a ``tag=TAG/FILE.gz`` layout. That takes a folder per tag, so it suits exports only."""
-    lines = keyphrases.select("tag", "keyphrase", "score", "run_epoch").hint("rebalance", "tag")
+    """Add a run to a plain ``tag=TAG/FILE.gz`` layout. That takes a folder per tag, so it suits exports only."""
+    lines = for_tag_folders(keyphrases.select("tag", "keyphrase", "score", "run_epoch")).hint("rebalance", "tag")
     lines.write.partitionBy("tag").json(folder, mode="append", compression="gzip")
 
 

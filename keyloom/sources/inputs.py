@@ -1,36 +1,24 @@
 """The input tables of a data folder, with declared schemas.
 
 Each table is read from ``NAME.parquet``. The tables that stand for files may instead be a folder ``NAME``
-with the files themselves, which is then read into the same columns.
+with the files themselves, which is then read into the same columns. The output folder of an earlier job is a data
+folder too. Wherever a job takes a ``data_dir``, it also takes a list of them, and reads each table from the first
+that has it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom import filesystem
 from keyloom.functions.decoding import utf8_text
 from keyloom.models import Model, WordListModel
-from keyloom.sources import files
-
-SCHEMAS = {
-    "source_texts": "doc_id bigint, feed string, text string, timestamp_ms bigint, language_code string,"
-    " country_code string, file_id bigint, arrived_at timestamp",
-    "text_objects": "object_key string, text string, modified_at timestamp",
-    "gold_objects": "object_key string, body string, modified_at timestamp",
-    "stored_keyphrases": "tag string, file_name string, keyphrase string, score double, run_epoch bigint",
-    "freq_partials": "corpus_id string, file_name string, ngram_len int, ngram string, freq int, written_at timestamp",
-    "contrib_partials": "corpus_id string, file_name string, ngram_len int, ngram string, contrib float,"
-    " written_at timestamp",
-    "token_rows": "document_id string, dataset string, tokens array<string>, keyphrases array<string>",
-    "article_rows": "row_no bigint, dataset string, title string, abstract string, full_text string,"
-    " keywords array<string>",
-    "dataset_files": "file_path string, file_bytes binary, modified_at timestamp",
-    "corpus_requests": "corpus_id string, received_at timestamp, body string",
-    "corpus_events": "event_id bigint, corpus_id string, kind string, event_time timestamp",
-    "word_model": "word string, pos_tag string, embedding array<float>",
-}
+from keyloom.sources import files, published
+from keyloom.sources.schemas import SCHEMAS
+from keyloom.sources.tables import Output
 
 # A long backlog is worked off in stream batches of at most this many bytes.
 MAX_BATCH_BYTES = 256 << 30
@@ -51,18 +39,35 @@ _FOLDER_READERS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = f"{data_dir}/{name}.parquet"
-    if name in _FOLDER_READERS and not filesystem.exists(spark, path):
-        return _FOLDER_READERS[name](spark, f"{data_dir}/{name}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def _folders(data_dir: str | Sequence[str]) -> Sequence[str]:
+    return data_dir if isinstance(data_dir, list | tuple) else [data_dir]
+
+
+def read_table(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame:
+    for folder in _folders(data_dir):
+        if filesystem.exists(spark, f"{folder}/{name}.parquet"):
+            return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+        if (rows := published.as_input(Output(spark, folder), name)) is not None:
+            return rows
+        if name in _FOLDER_READERS and filesystem.exists(spark, f"{folder}/{name}"):
+            return _FOLDER_READERS[name](spark, f"{folder}/{name}")
+    raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+
+
+def parquet_folder(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> str:
+    """The first data folder that has ``NAME.parquet``."""
+    for folder in _folders(data_dir):
+        if filesystem.exists(spark, f"{folder}/{name}.parquet"):
+            return folder
+    raise FileNotFoundError(f"there is no {name}.parquet in {data_dir}")
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files of a table as they arrive, at most ``max_files`` per batch."""
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     # As a glob the path may name a single file as well as a folder.
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{parquet_folder(spark, data_dir, name)}/{{{name}.parquet}}"
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path)
 
 
 def read_model(spark: SparkSession, data_dir: str, own: Model | None = None) -> Model:

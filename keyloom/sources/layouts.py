@@ -1,6 +1,6 @@
 """Every table that the jobs publish."""
 
-from keyloom.sources.inputs import SCHEMAS
+from keyloom.sources.schemas import SCHEMAS
 from keyloom.sources.tables import Layout
 
 _CORPUS = ("corpus_id",)
@@ -28,6 +28,7 @@ PARTIAL_CONTRIBUTIONS = Layout(
 FREQUENCIES = Layout("frequencies", f"{_NGRAM}, ngram_freq bigint, ngram_contrib double", **_BY_CORPUS_AND_LENGTH)
 CONTRIBUTIONS = Layout("contributions", f"{_NGRAM}, ngram_contrib double", **_BY_CORPUS_AND_LENGTH)
 SCORES = Layout("scores", f"{_NGRAM}, ngram_freq bigint, score double", **_BY_CORPUS_AND_LENGTH)
+BUILD_ERRORS = Layout("build_errors", "corpus_id string, error string", "json")
 SCORE_LINES = Layout("score_lines", SCORES.schema, "json", key=_CORPUS, partition_by=_LENGTH)
 MOST_FREQUENT = Layout(
     "most_frequent",
@@ -42,13 +43,26 @@ TOP_PHRASES = Layout("top_phrases", "corpus_id string, phrase_rank int, ngram st
 _KEYPHRASE = "tag string, phrase_rank int, keyphrase string, score double, run_epoch bigint"
 KEYPHRASES = Layout("keyphrases", f"corpus_id string, {_KEYPHRASE}", "json", key=_CORPUS, lookup_by=("tag",))
 KEYPHRASE_RUNS = Layout("keyphrase_runs", _KEYPHRASE, "json", lookup_by=("tag",))
+# The keyphrases of built corpora once more, with a folder for each tag.
+TAG_FOLDERS = Layout("tag_folders", f"{KEYPHRASES.schema}, full_tag string", "json", key=_CORPUS, partition_by=("tag",))
+KEYPHRASE_INDEX = Layout(
+    "keyphrase_index",
+    "tag string, phrase_rank int, keyphrase string, object_key string, occurrences bigint, mentions bigint,"
+    " first_context_no int",
+    key=("tag",),
+    lookup_by=("tag", "keyphrase"),
+)
 LATEST_KEYPHRASES = Layout(
     "latest_keyphrases", "tag string, keyphrase string, score double, run_epoch bigint, file_name string", key=("tag",)
 )
 
-# The registry. ``recipe`` names the job and the config that a corpus was built with.
+# The registry. It remembers removed items in the state REMOVED. For a corpus that was built into the same folder,
+# ``recipe`` names the job, config and model, and ``build`` tells how and when that ended, and why if it failed.
+BUILD_RECORD = "struct<outcome: string, ended_at: timestamp, reason: string>"
 REGISTRY = Layout(
-    "registry", "corpus_id string, corpus_name string, state string, changed_at timestamp, recipe string", key=_CORPUS
+    "registry",
+    f"corpus_id string, corpus_name string, state string, changed_at timestamp, recipe string, build {BUILD_RECORD}",
+    key=_CORPUS,
 )
 CONFIGS = Layout(
     "configs",
@@ -100,31 +114,45 @@ METRICS = Layout(
     "json",
     key=("dataset", "variant"),
 )
+EXPERIMENT_METRICS = Layout("experiment_metrics", f"{METRICS.schema}, rouge_l double", "json", key=METRICS.key)
 
 # Tables that are kept current increment by increment.
-TOTALS = Layout("totals", FREQUENCIES.schema, key=_NGRAM_KEY, sort_by="corpus_id")
-FEED_TOTALS = Layout("feed_totals", FREQUENCIES.schema, key=_NGRAM_KEY, sort_by="corpus_id")
+_BY_CORPUS = {"lookup_by": _CORPUS, "sort_by": "corpus_id"}
+TOTALS = Layout("totals", FREQUENCIES.schema, key=_NGRAM_KEY, **_BY_CORPUS)
+FEED_TOTALS = Layout("feed_totals", FREQUENCIES.schema, key=_NGRAM_KEY, **_BY_CORPUS)
 MERGED_TOTALS = Layout("merged_totals", f"{TOTALS.schema}, merge_action string, increment string", key=_NGRAM_KEY)
+# The delivered files that each increment of the merged totals has taken in (change 1) or given up (change -1).
+MERGED_FILES = Layout(
+    "merged_files", "corpus_id string, file bigint, delivery bigint, change int, increment string", sort_by="corpus_id"
+)
 STREAMED_MANIFEST = Layout(
     "streamed_manifest", "corpus_id string, file_id bigint, doc_id bigint, text string", sort_by="file_id"
 )
 STREAMED_PARTIALS = Layout(
-    "streamed_partials", f"{_NGRAM}, part bigint, freq bigint, contrib double", key=_PART, sort_by="corpus_id"
+    "streamed_partials", f"{_NGRAM}, part bigint, freq bigint, contrib double", key=_PART, **_BY_CORPUS
 )
 WORD_FREQUENCIES = Layout("word_frequencies", "feed string, word string, freq bigint", key=("feed", "word"))
 _DAY, _DAY_KEY = "language_code string, epoch_day bigint", ("language_code", "epoch_day")
 DAILY_COUNTS = Layout(
-    "daily_counts", f"{_DAY}, ngram string, occurrences bigint", key=(*_DAY_KEY, "ngram"), sort_by="epoch_day"
+    "daily_counts",
+    f"{_DAY}, ngram string, occurrences bigint",
+    key=(*_DAY_KEY, "ngram"),
+    lookup_by=_DAY_KEY,
+    sort_by="epoch_day",
 )
 DAILY_LISTS = Layout("daily_lists", f"{_DAY}, freq_rank int, ngram string, occurrences bigint", key=_DAY_KEY)
-CURRENT_DOCUMENTS = Layout("current_documents", SCHEMAS["source_texts"], key=("doc_id",), sort_by="doc_id")
+CURRENT_DOCUMENTS = Layout(
+    "current_documents", SCHEMAS["source_texts"], key=("doc_id",), lookup_by=("doc_id",), sort_by="doc_id"
+)
+_OBJECT = ("object_key",)
 INGESTED_OBJECTS = Layout("ingested_objects", "object_key string, corpus string, text string")
-INGEST_EVENTS = Layout("ingest_events", "object_key string, event string, run_epoch bigint", "json")
+INGEST_EVENTS = Layout("ingest_events", "object_key string, event string, run_epoch bigint", "json", lookup_by=_OBJECT)
 OBJECT_KEYPHRASES = Layout(
     "object_keyphrases",
-    "object_key string, state string, keyphrases array<string>, scores array<double>, run_epoch bigint",
+    "object_key string, state string, reason string, keyphrases array<string>, scores array<double>, run_epoch bigint",
+    lookup_by=_OBJECT,
 )
-EVENT_LOG = Layout("event_log", SCHEMAS["corpus_events"], sort_by="corpus_id")
+EVENT_LOG = Layout("event_log", SCHEMAS["corpus_events"], **_BY_CORPUS)
 
 # Learned models.
 TAGGER_ENDINGS = Layout("tagger_endings", "ending string, predicted_tag string, support bigint", replaced_whole=True)

@@ -4,14 +4,15 @@ Every write goes to a new folder ``batch=NUMBER-LABEL`` and counts once Spark ha
 Nothing is overwritten or removed, so a reader sees each write whole or not at all. A label names a unit
 of work: writing the same label again does nothing. Each table takes one writer at a time.
 
-A batch labelled ``snapshot`` holds the whole table. Of the batches before it, only the success marks are
-still needed once the jobs that were running have ended.
+A batch labelled ``snapshot`` holds the whole table, or the whole of each bucket that it has. What it supersedes
+is no longer read, apart from the success marks.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,9 +27,12 @@ from keyloom.operators.groups import join_skewed
 from keyloom.session import in_parallel
 from keyloom.workspace import materialize_as_table, new_folder
 
-# With more batches than this to resolve, a keyed table is rewritten as a single one.
+# With more batches than this to resolve, a keyed table or one of its buckets is rewritten as a single one.
 MAX_LIVE_BATCHES = 64
 
+# The Spark setting for the number of buckets of a new table, by default one per core. A table keeps its number.
+BUCKETS_SETTING = "spark.keyloom.buckets"
+
 # How many wanted values are named one by one in a filter.
 MAX_FILTER_VALUES = 200
 
@@ -42,7 +46,7 @@ class Layout:
 
     A write replaces the rows that share a ``key`` with it, or all rows if the table is ``replaced_whole``;
     otherwise it appends. With ``lookup_by``, rows go to hash buckets of those columns: one value is then
-    found in one folder, without a folder for each of millions of values.
+    found in one folder, without a folder for each of millions of values, and an increment reads only its buckets.
     ``sort_by`` needs no shuffle, and lets Parquet skip most data for a filter on that column. In a table
     with a key it must be a key column.
     """
@@ -75,11 +79,12 @@ class Table:
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that were written under a label."""
-        return self._load([batch for batch in self._finished() if _label(batch) == label]).select(*self._columns)
+        folders = [f"{self.folder}/batch={batch}" for batch in self._finished() if _label(batch) == label]
+        return self._load(folders).select(*self._columns)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with some row of ``wanted`` in all its columns."""
-        rows = self._current(self._skipping_filter(wanted))
+        rows = self._current(self._skipping_filter(wanted), self._buckets_of(wanted))
         return join_skewed(rows, wanted.distinct(), wanted.columns, "left_semi").select(*self._columns)
 
     def read_touched(self, label: str, columns: Sequence[str]) -> DataFrame:
@@ -108,22 +113,26 @@ class Table:
         label = label or uuid.uuid4().hex
         require(bool(re.fullmatch(r"[\w.-]+", label)) and label != _SNAPSHOT, f"{label!r} cannot be a label")
         if label not in self.labels():
-            live, batch = self._live(), self._next_batch(label)
-            if replacing is not None and live:
-                self._conform(replacing, self._key).distinct().write.parquet(f"{self.folder}/replaced/batch={batch}")
+            earlier, batch = len(self._finished()), self._next_batch(label)
+            if replacing is not None and earlier:
+                self.conform(replacing, self._key).distinct().write.parquet(f"{self.folder}/replaced/batch={batch}")
             self._save(rows, batch)
-            if self._key and len(live) >= MAX_LIVE_BATCHES:
-                self._save(self.read(), self._next_batch(_SNAPSHOT))
+            if self._key and earlier >= MAX_LIVE_BATCHES:
+                self._compact()
         return self.read_batch(label)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
         """Upsert what the associative ``combine`` makes of the new rows and the stored rows of their keys."""
-        rows, done = combine(self._conform(rows, self._columns)), self.labels()
+        rows, done = combine(self.conform(rows)), self.labels()
         if done and label not in done:
             rows = materialize_as_table(rows)
             rows = combine(rows.unionByName(self.read_matching(rows.select(*self._key))))
         return self.write(rows, label)
 
+    def conform(self, rows: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+        """The table's columns of some rows, or the named ones, in the table's types."""
+        return rows.selectExpr(*(f"cast({name} AS {self._types[name]}) AS {name}" for name in names or self._columns))
+
     def _skipping_filter(self, wanted: DataFrame) -> Column:
         """True for all wanted rows, in a form that spares an increment the scan of unrelated old files."""
         name = self.layout.sort_by
@@ -135,15 +144,42 @@ class Table:
 
     def _batches(self, pattern: str) -> list[str]:
         paths = filesystem.glob(self.spark, f"{self.folder}/{pattern}")
-        return [path.removesuffix("/_SUCCESS").rpartition("batch=")[2] for path in paths]
+        return list(map(_batch_of, paths))
 
     def _finished(self) -> list[str]:
         return self._batches("batch=*/_SUCCESS")
 
-    def _live(self) -> list[str]:
-        batches = self._finished()
-        snapshots = [index for index, batch in enumerate(batches) if _label(batch) == _SNAPSHOT]
-        return batches[max(snapshots, default=0) :]
+    def _bucket_count(self) -> int:
+        for batch in self._finished():
+            for path in filesystem.glob(self.spark, f"{self.folder}/batch={batch}/buckets=*"):
+                return int(path.rpartition("=")[2])
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+
+    def _buckets_of(self, wanted: DataFrame) -> list[int] | None:
+        """The buckets that the wanted rows lie in, or None if their columns don't tell."""
+        if not self.layout.lookup_by or not set(self.layout.lookup_by) <= set(wanted.columns):
+            return None
+        values = self.conform(wanted, self.layout.lookup_by)
+        buckets = values.select(F.pmod(F.xxhash64(*values.columns), F.lit(self._bucket_count())))
+        return [row[0] for row in buckets.distinct().collect()]
+
+    def _live(self, buckets: Sequence[int] | None = None) -> dict[int, list[str]]:
+        """For each bucket, its folders from its last snapshot on. A table without buckets counts as one."""
+        finished, folders = self._finished(), defaultdict(list)
+        if not self.layout.lookup_by or (buckets is None and len(finished) < 2):
+            folders[0] = [f"{self.folder}/batch={batch}" for batch in finished]
+        else:
+            names, complete = "*" if buckets is None else "{" + ",".join(map(str, buckets)) + "}", set(finished)
+            for path in filesystem.glob(self.spark, f"{self.folder}/batch=*/buckets=*/bucket={names}"):
+                if _batch_of(path) in complete:
+                    folders[int(path.rpartition("=")[2])].append(path)
+        for paths in folders.values():
+            del paths[: max((at for at, path in enumerate(paths) if _label(_batch_of(path)) == _SNAPSHOT), default=0)]
+        return folders
+
+    def _compact(self) -> None:
+        if crowded := [bucket for bucket, paths in self._live().items() if len(paths) > MAX_LIVE_BATCHES]:
+            self._save(self._current(F.lit(True), crowded), self._next_batch(_SNAPSHOT))
 
     def _next_batch(self, label: str) -> str:
         # Unfinished attempts keep their numbers, so that nothing of theirs is taken for part of a later one.
@@ -151,13 +187,10 @@ class Table:
         number = max((int(batch.partition("-")[0]) for batch in taken), default=0) + 1
         return f"{number:09d}-{label}"
 
-    def _conform(self, rows: DataFrame, names: list[str]) -> DataFrame:
-        return rows.selectExpr(*(f"cast({name} AS {self._types[name]}) AS {name}" for name in names))
-
     def _save(self, rows: DataFrame, batch: str) -> None:
-        rows, folders = self._conform(rows, self._columns), list(self.layout.partition_by)
+        rows, folders = self.conform(rows), list(self.layout.partition_by)
         if self.layout.lookup_by:
-            buckets = self.spark.sparkContext.defaultParallelism
+            buckets = self._bucket_count()
             bucket = f"pmod(xxhash64({', '.join(self.layout.lookup_by)}), {buckets}) AS bucket"
             rows = rows.selectExpr("*", f"{buckets} AS buckets", bucket).hint("rebalance", "bucket")
             folders += ["buckets", "bucket"]
@@ -167,28 +200,35 @@ class Table:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(folders).save(f"{self.folder}/batch={batch}")
 
-    def _load(self, batches: list[str]) -> DataFrame:
+    def _load(self, paths: list[str]) -> DataFrame:
         schema = f"{self.layout.schema}, batch string" + (", buckets int, bucket int" if self.layout.lookup_by else "")
-        if not batches:
+        if not paths:
             return self.spark.sql(f"SELECT inline(cast(null AS array<struct<{schema}>>)) LIMIT 0")
-        paths = [f"{self.folder}/batch={batch}" for batch in batches]
         return self.spark.read.load(paths, self.layout.format, schema, basePath=self.folder, mode="FAILFAST")
 
-    def _current(self, condition: Column) -> DataFrame:
-        live = self._live()
-        rows = self._load(live).where(condition)
-        if self._key and len(live) > 1:
-            # Only the later, usually small batches are searched for keys that replace older rows.
-            newer = self._load(live[1:]).where(condition).select(*self._key, "batch")
-            if listed := [batch for batch in self._batches("replaced/batch=*") if batch in live]:
+    def _current(self, condition: Column, buckets: Sequence[int] | None = None) -> DataFrame:
+        live = [paths for paths in self._live(buckets).values() if paths]
+        rows = self._load([path for paths in live for path in paths]).where(condition)
+        if not self._key or not live:
+            return rows.select(*self._columns)
+        # Only the later, usually small batches are searched for keys that replace older rows.
+        later, oldest = [path for paths in live for path in paths[1:]], min(_batch_of(paths[0]) for paths in live)
+        listed = {batch for batch in self._batches("replaced/batch=*") if batch > oldest} & set(self._finished())
+        if later or listed:
+            newer = self._load(later).where(condition).select(*self._key, "batch")
+            if listed:
                 base = f"{self.folder}/replaced"
                 reader = self.spark.read.schema(newer.schema).option("basePath", base)
-                newer = newer.unionByName(reader.parquet(*(f"{base}/batch={batch}" for batch in listed)))
+                newer = newer.unionByName(reader.parquet(*(f"{base}/batch={batch}" for batch in sorted(listed))))
             newest = newer.groupBy(*self._key).agg(F.max("batch").alias("newest"))
-            rows = join_skewed(rows, newest, self._key, "left").where("newest IS NULL OR batch = newest")
+            rows = join_skewed(rows, newest, self._key, "left").where("newest IS NULL OR batch >= newest")
         return rows.select(*self._columns)
 
 
+def _batch_of(path: str) -> str:
+    return path.rpartition("batch=")[2].partition("/")[0]
+
+
 def _label(batch: str) -> str:
     return batch.partition("-")[2]
 
@@ -202,6 +242,11 @@ class Output:
     def __getitem__(self, layout: Layout) -> Table:
         return Table(self.spark, self.folder, layout)
 
+    def require(self, layout: Layout) -> Table:
+        """A table that an earlier stage must have written."""
+        require(bool(self[layout].labels()), f"{self.folder} has no {layout.name} yet; run the earlier stages first")
+        return self[layout]
+
     def publish(
         self, contents: Mapping[Layout, DataFrame], label: str | None = None, replacing: DataFrame | None = None
     ) -> list[DataFrame]:

@@ -9,12 +9,12 @@ from keyloom.config import Settings
 from keyloom.models import Model
 from keyloom.operators import metrics, ngrams, scoring, selection
 from keyloom.operators.candidates import candidates
-from keyloom.operators.groups import top_per_group
+from keyloom.operators.groups import fills_all_cores, top_per_group
 from keyloom.operators.manifests import row_manifest
 from keyloom.plans.counting import CORPUS
 from keyloom.plans.manifests import DEFAULT_TABLE_CONFIG, feed_documents
 from keyloom.sources import layouts
-from keyloom.sources.inputs import read_model, read_stream
+from keyloom.sources.inputs import read_model, read_stream, read_table
 from keyloom.sources.tables import Output
 from keyloom.streaming.runner import drain
 
@@ -27,8 +27,9 @@ def stream_word_frequencies(
     """Keep running word frequencies per feed. They live in stream state; each batch upserts those it changed."""
     tables = Output(spark, output)
     frequencies = tables[layouts.WORD_FREQUENCIES]
-    # A batch is often just a few files, which would leave most cores without text to split.
-    rows = read_stream(spark, data_dir, "source_texts", max_files).repartition(spark.sparkContext.defaultParallelism)
+    rows = read_stream(spark, data_dir, "source_texts", max_files)
+    if not fills_all_cores(read_table(spark, data_dir, "source_texts")):
+        rows = rows.repartition(spark.sparkContext.defaultParallelism)
     # A repeated batch must run again to commit its state. It carries totals, so writing it twice does no harm.
     drain(ngrams.word_counts(rows, ["feed"]), tables, "words", lambda totals, _: frequencies.write(totals))
     return frequencies.read()

@@ -9,6 +9,7 @@ from keyloom.config import JobConfig
 from keyloom.functions.common import run_epoch
 from keyloom.models import Model
 from keyloom.operators.extraction import document_keyphrases
+from keyloom.operators.groups import join_texts, large_groups, split_groups
 from keyloom.operators.manifests import named_objects
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model, read_stream
@@ -18,9 +19,19 @@ from keyloom.streaming.runner import drain
 __all__ = ["backfill_objects", "stream_document_keyphrases", "stream_upsert_documents"]
 
 
-def _unseen(objects: DataFrame, table: Table) -> DataFrame:
-    """The objects that aren't in the table yet, even if they come in another file than the first time."""
-    return objects.join(table.read().select("object_key"), "object_key", "left_anti")
+def _unseen(objects: DataFrame, seen: Table) -> DataFrame:
+    """One row for each key that isn't in ``seen`` yet, whichever files it comes in: the one modified first.
+
+    Only the buckets of the batch's keys are read, and only the texts of repeated keys are compared.
+    """
+    key = ["object_key"]
+    if seen.labels():
+        objects = join_texts(objects, seen.read_matching(objects.select(*key)).select(*key), key, "left_anti")
+    if (repeated := large_groups(objects, key, "count(*) > 1")) is None:
+        return objects
+    single, several = split_groups(objects, repeated)
+    first = several.groupBy(*key).agg(F.expr("min(struct(modified_at, text)) AS first"))
+    return single.unionByName(first.select(*key, "first.*"))
 
 
 def backfill_objects(
@@ -31,10 +42,9 @@ def backfill_objects(
     ingested, events = tables[layouts.INGESTED_OBJECTS], tables[layouts.INGEST_EVENTS]
 
     def ingest(batch: DataFrame, label: str) -> None:
-        fresh = _unseen(named_objects(batch), ingested)
-        # The events go first: once the objects are written, a repeated batch would find none fresh.
+        # The events, which mark keys as seen, go last: a batch that is repeated must find the same objects fresh.
+        fresh = ingested.write(named_objects(_unseen(batch, events)), label)
         events.write(fresh.select("object_key", F.lit("ingested").alias("event"), run_epoch()), label)
-        ingested.write(fresh, label)
 
     objects = read_stream(spark, data_dir, "text_objects", max_files)
     drain(objects.where(F.col("object_key").startswith(prefix)), tables, "backfill", ingest)
@@ -65,7 +75,10 @@ def stream_document_keyphrases(
     max_files: int | None = None,
     model: Model | None = None,
 ) -> DataFrame:
-    """Extract the keyphrases of each text object as it arrives. One that yields none is marked FAILED."""
+    """Extract the keyphrases of each text object as it arrives.
+
+    One that yields none, or on which a model of your own raises, is marked FAILED with the reason.
+    """
     job, tables, model = JobConfig().updated(config), Output(spark, output), read_model(spark, data_dir, model)
     results = tables[layouts.OBJECT_KEYPHRASES]
 
@@ -73,6 +86,7 @@ def stream_document_keyphrases(
         outcomes = document_keyphrases(_unseen(batch, results), ["object_key"], model, job.settings).selectExpr(
             "object_key",
             "if(size(keyphrases) > 0, 'READY', 'FAILED') AS state",
+            "if(size(keyphrases) > 0, null, nvl(error, 'yields no keyphrase')) AS reason",
             "keyphrases.ngram AS keyphrases",
             "keyphrases.score AS scores",
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators import lifecycle
 from keyloom.operators.requests import parse_requests
-from keyloom.plans.registry import merge_into_registry
+from keyloom.plans.registry import current_registry, merge_into_registry
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_stream, read_table
 from keyloom.sources.tables import Output
@@ -31,10 +31,11 @@ def stream_registry_state(
     def update(batch: DataFrame, label: str) -> None:
         touched = log.write(batch, label).select("corpus_id")
         affected = requests.join(touched.distinct(), "corpus_id", "left_semi")
-        merge_into_registry(tables, lifecycle.replay(affected, log.read_touched(label, ["corpus_id"])), label)
+        histories = lifecycle.replay(affected, log.read_touched(label, ["corpus_id"]), registry.read())
+        merge_into_registry(tables, histories, label)
 
     unlisted = requests.join(registry.read(), "corpus_id", "left_anti")
     merge_into_registry(tables, lifecycle.replay(unlisted, log.read()))
     events = read_stream(spark, data_dir, "corpus_events", max_files).where("corpus_id IS NOT NULL")
     drain(events, tables, "events", update)
-    return registry.read().drop("recipe")
+    return current_registry(tables)

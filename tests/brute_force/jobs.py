@@ -29,6 +29,10 @@ TRANSITIONS = {
 Request = namedtuple(
     "Request", "id state name tag prefix table language country start end metric top_k threshold max_length pattern"
 )
+REQUEST_FIELDS = """
+    CorpusName Tag SourcePrefix SourceTable LanguageCode CountryCode StartTimestamp EndTimestamp DistanceMetric TopK
+    DistanceThreshold MaxLength PosPattern
+""".split()
 
 
 def grouped(pairs):
@@ -370,22 +374,28 @@ class Expected:
             yield from ((request.id, key, None, None, text) for key, text in objects)
             yield from ((request.id, None, row["file_id"], row["doc_id"], row["text"]) for row in rows)
 
-    def _serve(self, it):
+    @cache
+    def _served_phrases(self, it):
         objects, rows = self._requested(it)
         try:
             rule = it.max_length, it.pattern or language.NOUN_PHRASE
             totals = self._words.totals(object_parts(objects) + row_parts(rows), *rule)
         except re.error:
             totals = {}
-        phrases = [phrase for phrase, _ in self._select(totals, it.top_k, it.metric, it.threshold)]
+        return self._select(totals, it.top_k, it.metric, it.threshold)
+
+    def _serve(self, it):
+        phrases = [phrase for phrase, _ in self._served_phrases(it)]
         return it.id, it.tag, "READY" if phrases else it.state.replace("CREATING", "FAILED"), phrases
 
     def run_corpus_requests(self):
         return map(self._serve, self._requests)
 
     def rebuild_failed_corpora(self):
-        for name, corpus, prefix, table, *_ in self.retry_failed_corpora():
-            body = json.dumps({"CorpusName": name, "SourcePrefix": prefix, "SourceTable": table})
+        listed = {corpus for _, corpus, *_ in self.retry_failed_corpora()}
+        for corpus, _, *values in (request for request in self._requests if request.id in listed):
+            values[6:8] = (bound // 1000 if bound < 10**10 else bound for bound in values[6:8])
+            body = json.dumps(dict(zip(REQUEST_FIELDS, values)))
             settings = parsing.request({"body": body, "received_at": datetime.datetime.now(datetime.UTC)})
             yield self._serve(Request(f"{corpus}-retry", *settings))
 
@@ -626,6 +636,66 @@ class Expected:
                 key = length(gold), " ".join(gold.split())
                 yield tag, gold, key[0], self._folder_totals.get(tag, {}).get(key, (None,))[0]
 
+    # Jobs that hand over to each other
+
+    def build_corpora_in_stages(self):
+        partials = Counter(row[0] for row in self.map_ngram_partials())
+        for corpus, documents in self._corpora.items():
+            totals, parts = self._folder_totals[corpus], sum(map(bool, quarters(documents)))
+            sums = sum(it[0] for it in totals.values()), float(sum(it[1] or 0 for it in totals.values()))
+            scored, phrases = len(ranking.check_and_score(totals)[0]), [it for it, _ in self._folder_keyphrases[corpus]]
+            yield corpus, len(documents), parts, partials[corpus], len(totals), *sums, scored, phrases
+
+    @staticmethod
+    def _judged(phrases, references):
+        rouge_l = float(np.mean([row[-1] for row in ranking.best_matches(phrases, references)] or [0]))
+        return len(phrases), len(references), *ranking.hit_counts(phrases, references), rouge_l
+
+    def evaluate_tags(self):
+        return [(tag, *self._judged(*self._sides(tag))) for tag in {*self._stored, *self._gold}]
+
+    def evaluate_served_requests(self):
+        accepted = ((it.tag, self._served_phrases(it)) for it in self._requests if it.state != "REJECTED")
+        for tag, runs in grouped(accepted).items():
+            yield tag, sum(map(bool, runs)), *self._judged(ranking.by_score(sum(runs, [])), self._gold.get(tag, []))
+
+    def experiment_from_raw_datasets(self):
+        labelled = [*self.ingest_token_datasets(), *(("crowd", *row) for row in self.ingest_detokenized_dataset())]
+        labelled += [(name, str(number), text, gold) for name, number, _, text, gold in self.ingest_article_datasets()]
+        singles = [row[:3] for row in labelled] + [("files", *row[:2]) for row in self.ingest_document_files()]
+        topics = grouped((("topics", row[0]), row[1:]) for row in self.ingest_topic_files())
+        units = [(row[:2], [("", row[2])]) for row in singles]
+        units += [(key, [(name + ".txt", text) for name, text, _ in rows]) for key, rows in topics.items()]
+        lists = [(row[:2], row[3]) for row in labelled] + [(key, rows[0][2]) for key, rows in topics.items()]
+        lists = grouped(lists + [(("files", stem), gold) for stem, gold in self.ingest_key_files()])
+        corpora = []
+        for key, own in grouped(units).items():
+            phrases = ranking.by_score(sum(self._extract(dict(enumerate(own)), object_parts).values(), []))
+            references = sum(sorted([*filter(None, gold)] for gold in lists.get(key, [])), [])
+            corpora.append((key[0], (sum(map(len, own)), *self._judged(phrases, references)[2:])))
+        for name, rows in grouped(corpora).items():
+            documents, rouge_l = sum(row[0] for row in rows), sum(row[4] for row in rows) / len(rows)
+            yield name, len(rows), documents, *ranking.micro(row[1:4] for row in rows), rouge_l
+
+    def index_documents_by_keyphrase(self):
+        for tag, rank, keyphrase, _ in self.keyphrases_from_objects():
+            clusters = self._clusters_of(tag)
+            for key, _ in self._corpora[tag]:
+                places = [it for it in self._windows_of(key) if clusters.get(it[0]) == clusters[keyphrase]]
+                if places:
+                    own = sum(form == keyphrase for form, _ in places)
+                    yield tag, rank, keyphrase, key, own, len(places), min(number for _, number in places)
+
+    @cache
+    def _clusters_of(self, tag):
+        best = ranking.best(ranking.check_and_score(self._folder_totals[tag])[0])
+        return {ngram: cluster for _, ngram, cluster, *_ in ranking.members(best, self._words)}
+
+    @cache
+    def _windows_of(self, key):
+        contexts = enumerate(language.contexts(dict(self._objects)[key]), 1)
+        return [(ngram, number) for number, context in contexts for ngram in language.windows(context + ".")]
+
     # Streams
 
     def backfill_objects(self):

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from keyloom.session import build_session
-from keyloom.sources.inputs import SCHEMAS
+from keyloom.sources.schemas import SCHEMAS
 from keyloom.sources.tables import Table
 from tests.brute_force.jobs import Expected
 from tests.odd_tables import OddTables, write_tables
@@ -13,7 +13,8 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # On tables this small, the optimising compiler costs more time than it saves.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

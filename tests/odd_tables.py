@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyloom.sources.inputs import SCHEMAS
+from keyloom.sources.schemas import SCHEMAS
 
 NAN, INFINITY = float("nan"), float("inf")
 

@@ -86,6 +86,50 @@ def test_registry_merges_changes_and_removals(spark, tmp_path, odd_rows, odd_dat
     assert_same_rows(registry.registry_current_state(spark, odd_data, output), expected("registry_current_state"))
 
 
+@pytest.mark.parametrize("order", ["serve replay register serve", "replay register serve replay"])
+def test_registry_jobs_in_any_order_never_revive_or_reset_an_item(spark, tmp_path, odd_rows, tables, order):
+    steps = {"serve": serving.run_corpus_requests, "replay": registry.registry_current_state}
+    histories = {"plain": [], "deleted": ["succeeded", "delete_requested"], "contradicted": ["failed"]}
+    histories["removed"] = [*histories["deleted"], "delete_done"]
+    events = [(name, kind) for name, kinds in histories.items() for kind in kinds]
+    data = write_tables(
+        tmp_path / "data",
+        corpus_requests=[(it, moment(0), json.dumps({"CorpusName": it, "SourcePrefix": "a"})) for it in histories],
+        corpus_events=[(number, *event, moment(number)) for number, event in enumerate(events)],
+        text_objects=[("a", "mill", moment(0))],
+        source_texts=[],
+        word_model=odd_rows["word_model"],
+    )
+    for step in order.split():
+        steps.get(step, registry.register_corpus_requests)(spark, data, tables.folder)
+    states = dict(rows_of(registry.current_registry(tables).select("corpus_id", "state")))
+    assert states == {"plain": "READY", "deleted": "DELETED", "contradicted": "READY"}
+    assert len(tables[layouts.KEYPHRASES].labels()) == 1
+
+
+def test_a_retry_keeps_its_settings_and_leaves_the_list_when_it_succeeds(spark, tmp_path, odd_rows, tables):
+    bodies = {it: {"CorpusName": it, "Tag": "mine", "SourceTable": "feed", "LanguageCode": it} for it in ("de", "fr")}
+    data = write_tables(
+        tmp_path / "data",
+        corpus_requests=[(name, moment(100), json.dumps(body)) for name, body in bodies.items()],
+        corpus_events=[(number, name, "failed", moment(101)) for number, name in enumerate(bodies)],
+        source_texts=[(1, "feed", *it, "", 1, moment(0)) for it in (("straße", 10**12, "de"), ("mill", 10**12, "en"))],
+        text_objects=[],
+        word_model=odd_rows["word_model"],
+    )
+    retried = serving.rebuild_failed_corpora(spark, data, tables.folder)
+    assert_same_rows(retried, [("de-retry", "mine", "READY", ["straße"]), ("fr-retry", "mine", "FAILED", [])])
+    assert_same_rows(tables[layouts.RETRY_LIST].read(), [("fr", "fr-retry", "", "feed", 2, 2, True)])
+    assert_same_rows(registry.current_registry(tables).select("corpus_id"), [("de-retry",), ("fr-retry",)])
+
+
+def test_another_model_builds_again(spark, tmp_path, output):
+    for noun, article in (("mill", "wheel"), ("wheel", "mill")):
+        model = [(noun, "NOUN", [1.0] * 32), (article, "DET", [1.0] * 32)]
+        data = write_tables(tmp_path / noun, word_model=model, text_objects=[("a", "mill. wheel", moment(0))])
+        assert rows_of(extraction.keyphrases_per_document(spark, data, output).select("keyphrase")) == [(noun,)]
+
+
 def test_retry_and_experiment_requests_can_be_submitted(spark, odd_data, expected, output):
     registry.retry_failed_corpora(spark, odd_data, output)
     bodies = [json.loads(line["body"]) for line in json_lines(f"{output}/retry_requests")]
@@ -107,9 +151,9 @@ def test_a_part_can_be_run_again_alone(spark, odd_data, expected, tables):
     assert_same_rows(stored, [row[:5] for row in wanted])
 
 
-def test_increments_apply_once_and_in_sequence(spark, odd_data, expected, output, stop_once):
-    cutoff = counting.DEFAULT_CUTOFF
-    counting.merge_ngram_partials(spark, odd_data, output, since=cutoff - 1, until=cutoff)
+def test_increments_apply_once_even_after_a_stop(spark, tmp_path, odd_rows, odd_data, expected, output, stop_once):
+    older = {it: [row for row in odd_rows[it] if row[-1] < moment(90)] for it in ("freq_partials", "contrib_partials")}
+    counting.merge_ngram_partials(spark, write_tables(tmp_path / "older", **older), output)
     stop_once("merged_totals")
     with pytest.raises(InterruptedError):
         counting.merge_ngram_partials(spark, odd_data, output)
@@ -117,11 +161,27 @@ def test_increments_apply_once_and_in_sequence(spark, odd_data, expected, output
         assert_same_rows(counting.merge_ngram_partials(spark, odd_data, output), expected("merge_ngram_partials"))
 
 
-def test_repeated_runs_and_older_ones_that_come_late_change_nothing(spark, tmp_path, odd_data, expected, output):
+def test_new_late_repeated_and_rewritten_files_are_all_merged(spark, tmp_path, output):
+    def merge(*lines):
+        rows = [("corpus", name, 1, ngram, freq, moment(day)) for name, ngram, freq, day in lines]
+        data = write_tables(tmp_path / str(hash(lines)), freq_partials=rows, contrib_partials=[])
+        return dict(rows_of(counting.merge_ngram_partials(spark, data, output).select("ngram", "ngram_freq")))
+
+    first = ("a", "mill", 1, 0), ("b", "mill", 10, 100)
+    new, late = ("c", "mill", 100, 100), ("d", "cart", 1000, -9)
+    assert merge(*first) == {"mill": 11}
+    assert merge(*first, new, late) == {"mill": 111, "cart": 1000}
+    assert merge(*first, new, new, ("d", "wheel", 5, 120)) == {"mill": 211, "wheel": 5}
+    assert merge(("e", "mill", 1, 130)) == {"mill": 212, "wheel": 5}
+
+
+def test_runs_can_arrive_in_any_order_and_repeatedly(spark, tmp_path, odd_rows, odd_data, expected, output):
+    lines = sorted(odd_rows["stored_keyphrases"], key=lambda line: -line[-1])
+    for number, delivery in enumerate((lines[:30], lines[200:], lines[30:200])):
+        runs.upsert_latest_keyphrases(spark, write_tables(tmp_path / str(number), stored_keyphrases=delivery), output)
     late = write_tables(tmp_path / "late", stored_keyphrases=[("web-notes-big", "z.gz", "stale", 9.0, 5)])
-    runs.upsert_latest_keyphrases(spark, odd_data, output)
-    for data in (odd_data, late):
-        assert_same_rows(runs.upsert_latest_keyphrases(spark, data, output, 0), expected("upsert_latest_keyphrases"))
+    for data in (late, odd_data):
+        assert_same_rows(runs.upsert_latest_keyphrases(spark, data, output), expected("upsert_latest_keyphrases"))
 
 
 def test_selection_keeps_earlier_runs(spark, odd_data, expected, tables):

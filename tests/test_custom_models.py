@@ -1,5 +1,6 @@
 """A user's model goes through another plan than the word list, and must give the same results."""
 
+import json
 from functools import partial
 
 import numpy as np
@@ -9,7 +10,10 @@ import pytest
 from keyloom.cli import jobs
 from keyloom.models import CustomModel
 from keyloom.models.word_list import Lexicon
-from tests.support import assert_same_rows
+from keyloom.sources import layouts
+from keyloom.sources.tables import Output
+from tests.odd_tables import moment, write_tables
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -49,3 +53,59 @@ def test_tagger_is_chosen_by_language(spark, odd_data, language, wanted):
     model = CustomModel(lambda: np.ones, {"de": partial(load_tagger, "NOUN"), "fr": partial(load_tagger, "ADV")})
     tagged = jobs()["tag_phrases"](spark, odd_data, language, model)
     assert_same_rows(tagged.drop("phrase").distinct(), [wanted])
+
+
+@pytest.fixture
+def fragile_data(tmp_path, odd_rows):
+    texts = {"sound": "mill", "untaggable": "mill. wheel", "unencodable": "mill. cart", "long": "mill " * 12}
+    bodies = {name: {"CorpusName": name, "SourcePrefix": name} for name in texts}
+    bodies["long"]["PosPattern"] = "([A-Z]+)+ADP$|NOUN$"
+    bodies["runaway"] = {**bodies["long"], "PosPattern": r"(?:(.)|.|..)*(?<=\d)\1"}
+    return write_tables(
+        tmp_path / "data",
+        text_objects=[(*pair, moment(0)) for pair in texts.items()],
+        corpus_requests=[(name, moment(0), json.dumps(body)) for name, body in bodies.items()],
+        source_texts=[],
+        word_model=odd_rows["word_model"],
+    )
+
+
+@pytest.fixture
+def fragile_model():
+    def failing_on(word, answer):
+        def run(texts):
+            if any(word in text for text in texts):
+                raise ValueError(f"no {word}")
+            return [answer] * len(texts)
+
+        return lambda: run
+
+    return CustomModel(failing_on("cart", [1.0]), {"en": failing_on("wheel", "NOUN")})
+
+
+def failures(spark, output):
+    return dict(rows_of(Output(spark, output)[layouts.REGISTRY].read().select("corpus_id", "build.reason").dropna()))
+
+
+def test_runaway_pattern_fails_its_own_request_at_most(spark, fragile_data, output):
+    served = jobs()["run_corpus_requests"](spark, fragile_data, output).where("corpus_id IN ('sound', 'long')")
+    assert_same_rows(served.select("state", "keyphrases"), [("READY", ["mill"])] * 2)
+    [(corpus, reason)] = failures(spark, output).items()
+    assert corpus == "runaway" and "takes too long" in reason
+
+
+def test_model_that_raises_fails_only_the_texts_to_blame(spark, fragile_data, fragile_model, output):
+    wanted = {"untaggable": "ValueError: no wheel", "unencodable": "ValueError: no cart"}
+    jobs()["run_corpus_requests"](spark, fragile_data, output, fragile_model)
+    assert failures(spark, output) == {**wanted, "runaway": "yields no keyphrase"}
+    streamed = jobs()["stream_document_keyphrases"](spark, fragile_data, output, model=fragile_model)
+    outcomes = [("sound", "READY", ["mill"]), *((key, "FAILED", []) for key in wanted)]
+    assert_same_rows(streamed.where("object_key != 'long'"), outcomes)
+    stored = Output(spark, output)[layouts.OBJECT_KEYPHRASES].read()
+    assert dict(rows_of(stored.select("object_key", "reason").dropna())) == wanted
+
+
+def test_model_that_cannot_be_loaded_stops_the_job(spark, fragile_data):
+    missing = CustomModel(partial(open, "/no/such/model"), {"en": partial(open, "/no/such/model")})
+    with pytest.raises(Exception, match="could not be loaded"):
+        jobs()["keyphrases_per_document"](spark, fragile_data, model=missing)

@@ -38,7 +38,8 @@ def test_config_changes_only_what_it_names():
     config = manifests.DEFAULT_TABLE_CONFIG.updated('{"top_k": 5, "end": 1740000000}')
     assert (config.settings.top_k, config.settings.max_length) == (5, 10)
     assert (config.rows.start_ms, config.rows.end_ms) == (1738368000000, 1740000000000)
-    assert config.recipe("feeds") == config.updated("{}").recipe("feeds") != JobConfig().recipe("feeds")
+    assert config.recipe("feeds", "model") == config.updated("{}").recipe("feeds", "model")
+    assert config.recipe("feeds", "other") != config.recipe("feeds", "model") != JobConfig().recipe("feeds", "model")
 
 
 def test_invalid_job_parameters_are_refused(spark, odd_data):
@@ -70,6 +71,9 @@ def test_command_line_passes_and_checks_parameters(spark, odd_data, capsys):
     with pytest.raises(SystemExit):
         cli.main(["split_contexts", "--data", odd_data, "--set", "top_k=3"])
     assert "top_k" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        cli.main(["keyphrases_from_objects", "--data", odd_data])
+    assert "needs --output" in capsys.readouterr().err
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

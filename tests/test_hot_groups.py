@@ -1,14 +1,17 @@
 """The plans for groups and models that are too large for one task, forced onto small tables."""
 
+import json
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from keyloom.cli import jobs
 from keyloom.models import word_list
-from keyloom.operators import exact_match, groups, pairing, rouge, selection, substrings
+from keyloom.operators import exact_match, groups, pairing, rouge, substrings
 from tests.brute_force import ranking
+from tests.odd_tables import moment, write_tables
 from tests.support import assert_same_rows, rows_of
 
 
@@ -29,6 +32,7 @@ def tiny_limits(monkeypatch):
         "best_reference_matches",
         "corpus_hit_counts",
         "drop_contained_phrases",
+        "index_documents_by_keyphrase",
         "ingest_article_datasets",
         "keyphrases_by_locale",
         "manifest_from_objects",
@@ -81,6 +85,20 @@ def test_entry_by_entry_splitting_settles_on_the_sequential_result(spark, tiny_l
     assert_same_rows(exact_match.split_entries(keyphrases, references, ["tag"]).dropna(), wanted)
 
 
+def test_long_phrases_find_their_best_match_through_rare_or_common_tokens(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(rouge, "MAX_INDEXED_TOKENS", 3)
+    generator = random.Random(3)
+
+    def phrase():
+        return " ".join(f"t{int(generator.paretovariate(0.6)) % 50}" for _ in range(generator.randint(1, 7)))
+
+    found, gold = [(phrase(), -float(rank)) for rank in range(80)], [phrase() for _ in range(80)]
+    keyphrases = spark.createDataFrame(found, "keyphrase string, score double").selectExpr("*", "'hot' AS tag")
+    references = spark.createDataFrame(list(enumerate(gold)), "position int, gold_phrase string")
+    matches = rouge.best_matches(keyphrases, references.selectExpr("*", "'hot' AS tag", "'' AS object_key"), ["tag"])
+    assert_same_rows(matches.drop("tag"), ranking.best_matches(found, gold))
+
+
 def test_phrases_are_found_across_the_pieces_of_long_texts(spark, tiny_limits):
     generator = random.Random(2)
     texts = [(key, n, "".join(generator.choices("ab😀\x00", k=n * 150))) for key in ("few", "many") for n in range(6)]
@@ -96,8 +114,18 @@ def test_phrases_are_found_across_the_pieces_of_long_texts(spark, tiny_limits):
     assert_same_rows(found, wanted)
 
 
-def test_request_with_too_many_phrases_to_cluster_fails_alone(spark, odd_data, expected, monkeypatch):
-    monkeypatch.setattr(selection, "MAX_CLUSTERED_PHRASES", 100)
-    [greedy] = [row[0] for row in expected("register_corpus_requests") if row[11] == 2000]
-    wanted = [(*row[:2], "FAILED", []) if row[0] == greedy else row for row in expected("run_corpus_requests")]
-    assert_same_rows(jobs()["run_corpus_requests"](spark, odd_data), wanted)
+def test_request_for_twelve_thousand_phrases_is_served(spark, tmp_path):
+    """Random vectors are far apart, so only the words that share one on purpose fall into one cluster."""
+    vectors = np.random.default_rng(0).normal(size=(12_100, 32))
+    vectors[:1500] = vectors[0]
+    words = [f"w{number:05d}" for number in range(len(vectors))]
+    body = {"CorpusName": "large", "SourcePrefix": "w", "TopK": 12_000, "DistanceThreshold": 0.01}
+    data = write_tables(
+        tmp_path,
+        word_model=[(word, "NOUN", vector) for word, vector in zip(words, vectors.tolist())],
+        text_objects=[(word, word, moment(0)) for word in words],
+        corpus_requests=[("large", moment(0), json.dumps(body))],
+        source_texts=[],
+    )
+    [served] = jobs()["run_corpus_requests"](spark, data).collect()
+    assert (served.state, served.keyphrases) == ("READY", words[:1] + words[1500:12_000])

@@ -1,6 +1,7 @@
 """Every job with an exact result against its brute-force version, and every job on empty tables."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.brute_force.jobs import EXACT_JOBS
 from tests.support import assert_same_rows
 
 JOBS = {name: job for name, job in jobs().items() if "snapshots" not in inspect.signature(job).parameters}
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -22,5 +24,7 @@ def test_job_agrees_with_brute_force_on_odd_rows(spark, odd_data, expected, name
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_gives_no_rows_for_empty_tables(spark, empty_data, name):
-    assert JOBS[name](spark, empty_data).collect() == []
+def test_job_gives_its_columns_and_no_rows_for_empty_tables(spark, empty_data, name):
+    result = JOBS[name](spark, empty_data)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+    assert result.collect() == []

@@ -56,6 +56,7 @@ def test_word_vectors_bring_the_words_of_a_topic_together(spark, tmp_path, odd_r
     learned = training.learn_word_model(spark, data)
     entries = {row.word: row for row in learned.collect()}
     assert "once" not in entries and not any(entries["alone"].embedding) and entries["the"].pos_tag == "DET"
+    assert entries["slowly"].pos_tag == "ADV" and not any(entries["slowly"].embedding)
     vectors = np.array([entries[word].embedding for words in topics for word in words])
     lengths = np.linalg.norm(vectors, axis=1)
     assert np.linalg.norm(entries["the"].embedding) < lengths.min() / 5

@@ -1,5 +1,6 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import json
 import re
 
 import pytest
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 
 from keyloom.cli import jobs
 from keyloom.config import Settings
-from keyloom.operators import groups
+from keyloom.operators import groups, manifests, requests, selection
 from keyloom.operators.extraction import document_keyphrases
-from keyloom.plans.manifests import DEFAULT_TABLE_CONFIG, feed_documents
+from keyloom.plans.manifests import DEFAULT_TABLE_CONFIG, feed_documents, folder_documents
 from keyloom.sources.inputs import read_model, read_table
+from keyloom.sources.schemas import SCHEMAS
+from keyloom.workspace import materialize
+from tests.odd_tables import moment
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -41,6 +46,43 @@ def test_single_documents_become_keyphrases_without_a_shuffle(spark, odd_data, p
     assert "Exchange" not in plan_of(document_keyphrases(objects, ["object_key"], model, Settings()))
 
 
+def _window_inputs(plan):
+    return re.findall(r"\) Window\nInput \[\d+\]: (.*)", plan)
+
+
+def test_texts_are_ranked_only_where_an_id_repeats(spark, odd_data, plan_of):
+    of_objects = plan_of(manifests.object_manifest(folder_documents(spark, odd_data), ["corpus_id"]), "formatted")
+    assert not _window_inputs(of_objects) and "hashpartitioning" not in of_objects
+    of_rows = plan_of(manifests.row_manifest(read_table(spark, odd_data, "source_texts"), ["feed"]))
+    unique, repeated = of_rows.split("+- Window")
+    assert "hashpartitioning" not in unique and re.search("(?s)hashpartitioning.*LeftSemi", repeated)
+
+
+@pytest.mark.parametrize("lowest", [-3, -(2**63)])
+def test_positions_follow_id_and_text_for_any_id(spark, lowest):
+    wanted = [(lowest, "b"), (lowest, "c"), (lowest + 1, "a"), (5, "a"), (5, "z"), (6, "")]
+    rows = spark.createDataFrame(wanted[::-1], "doc_id bigint, text string").selectExpr("*", "1 feed", "1 file_id")
+    assert rows_of(manifests.row_manifest(rows, ["feed"]).orderBy("position").select("doc_id", "text")) == wanted
+
+
+def test_few_requests_read_only_their_sources_and_shuffle_no_text(spark, odd_data, plan_of):
+    bodies = [{"CorpusName": "a", "SourcePrefix": "dossiers/"}, {"CorpusName": "b", "SourceTable": "hot"}]
+    raw = spark.createDataFrame([("id", moment(9), json.dumps(body)) for body in bodies], SCHEMAS["corpus_requests"])
+    parsed = materialize(requests.parse_requests(raw))
+    for select, table, filters in (
+        (requests.requested_objects, "text_objects", ["StringStartsWith(object_key,dossiers/)"]),
+        (requests.requested_rows, "source_texts", ["StringStartsWith(feed,hot)", "LessThan(timestamp_ms,"]),
+    ):
+        plan = plan_of(select(parsed, read_table(spark, odd_data, table)), "formatted")
+        assert all(pushed in plan for pushed in filters) and "hashpartitioning" not in plan
+
+
+def test_a_long_request_leaves_the_others_their_early_limit(spark, plan_of):
+    scores = spark.range(900).selectExpr("string(id % 2) corpus_id", "1 ngram_len", "string(id) ngram", "id score")
+    asked = spark.createDataFrame([("0", 100), ("1", 12_000)], "corpus_id string, top_k int")
+    assert re.search("WindowGroupLimit.*100, Partial", plan_of(selection.requested_lists(scores, asked, ["corpus_id"])))
+
+
 def test_top_phrases_are_thinned_out_before_their_shuffle(spark, odd_data, plan_of):
     plan = plan_of(jobs()["corpus_phrase_pagerank"](spark, odd_data))
     assert re.search(r"Exchange hashpartitioning\(corpus_id.*\n.*WindowGroupLimit.*1000, Partial", plan)

@@ -2,8 +2,10 @@
 
 import gzip
 import json
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom.plans import counting, ingest, manifests, runs
 from keyloom.sources import files, tables
@@ -20,26 +22,39 @@ def put(path, content):
 
 
 def test_folder_of_text_files(spark, tmp_path):
-    # The third file's bytes are corrupted on purpose.
-    contents = {"id=1/a b+c%20.txt": "é\r\n".encode(), "id=1/sub/empty.txt": b"", "id=2/bad.txt": b"\xff"}
+    # The last file's bytes are corrupted on purpose.
+    contents = {"id=1/a b+c%20.txt": "é\r\n".encode(), "id=1/sub/empty.txt": b"", "id=1/plain.gz": b"not packed"}
+    contents |= {"id=2/_a.txt": b"a", "id=2/.b.txt": b"b", "id=2/_dir/c.txt": b"c", "id=3/bad.txt": b"\xff"}
     for name, content in contents.items():
         put(tmp_path / "my data/text_objects/news/documents" / name, content)
     manifest = manifests.manifest_from_objects(spark, str(tmp_path / "my data"))
-    wanted = [("news-1", 4, f"news/documents/{name}", contents[name].decode()) for name in list(contents)[:2]]
+    wanted = [(f"news-{name[3]}", 4, f"news/documents/{name}", contents[name].decode()) for name in [*contents][:-1]]
     assert_same_rows(manifest, wanted)
 
 
+def test_store_that_only_spark_opens_is_read_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    def refuse(uri):
+        raise OSError(f"no client for {uri}")
+
+    monkeypatch.setattr(files, "_open_store", refuse)
+    put(tmp_path / "sub/a b+.txt", b"a")
+    assert_same_rows(files.read_whole_files(spark, str(tmp_path)).drop("modified_at"), [("sub/a b+.txt", b"a")])
+    put(tmp_path / "_hidden.txt", b"b")
+    with pytest.raises(OSError, match="1 files"):
+        files.read_whole_files(spark, str(tmp_path))
+
+
 def test_folder_of_dataset_files(spark, tmp_path):
-    for name, content in {"docs/a.1.txt": b"x\r\ny", "docs/b.txt": b"", "keys/a.1.key": b"one\ntwo words"}.items():
+    for name, content in {"docs/a.1.txt": b"x\r\ny", "docs/_b.txt": b"", "keys/a.1.key": b"one\ntwo words"}.items():
         put(tmp_path / "dataset_files" / name, content)
     documents = ingest.ingest_document_files(spark, str(tmp_path)).select("document_id", "text")
-    assert_same_rows(documents, [("a.1", "x\ny"), ("b", "")])
+    assert_same_rows(documents, [("a.1", "x\ny"), ("_b", "")])
     assert_same_rows(ingest.ingest_key_files(spark, str(tmp_path)), [("a.1", ["two words"])])
 
 
 def test_tag_folders_read_back_like_the_table(spark, tmp_path, odd_data, expected):
-    files.write_tag_folders(usable_keyphrases(spark, odd_data).where("tag != ''"), f"{tmp_path}/stored_keyphrases")
-    assert_same_rows(runs.read_keyphrases(spark, str(tmp_path)), [row for row in expected("read_keyphrases") if row[0]])
+    files.write_tag_folders(usable_keyphrases(spark, odd_data), f"{tmp_path}/stored_keyphrases")
+    assert_same_rows(runs.read_keyphrases(spark, str(tmp_path)), expected("read_keyphrases"))
     assert runs.read_keyphrases(spark, str(tmp_path), "absent").collect() == []
 
 
@@ -62,7 +77,7 @@ def test_table_replaces_by_key_and_applies_a_label_once(spark, output, monkeypat
     assert_same_rows(table.read(), [("a", 5), ("", 4)])
     assert table.lookup("b").collect() == []
 
-    table.write(rows(("b", 6)))
+    table.write(rows(("a", 5), ("b", 6)))
     assert table.labels()[-1] == "snapshot"
     table.write(rows(("a", 7)), "first")
     assert_same_rows(table.read(), [("a", 5), ("b", 6), ("", 4)])
@@ -79,6 +94,25 @@ def test_skipping_old_files_loses_no_matching_row(spark, output, monkeypatch, wa
     assert_same_rows(matching, [(number, 1 + (4 <= number < 8)) for number in wanted if number < 10])
 
 
+def test_small_batch_reads_and_compacts_only_its_buckets(spark, output, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("size").alias("size"))
+
+    monkeypatch.setattr(tables, "MAX_LIVE_BATCHES", 2)
+    table = Table(spark, output, Layout("counts", "id bigint, size bigint", key=("id",), lookup_by=("id",)))
+    spark.conf.set(tables.BUCKETS_SETTING, "16")
+    table.merge(spark.range(200).selectExpr("id", "1 AS size"), add_up)
+    spark.conf.unset(tables.BUCKETS_SETTING)
+    table.write(table.read().limit(0), replacing=spark.range(100, 200))
+    for _ in range(3):
+        table.merge(spark.range(7, 8).selectExpr("id", "1 AS size"), add_up)
+
+    [snapshot] = Path(table.folder).glob("*-snapshot/buckets=16/bucket=*")
+    read = table.read_matching(spark.range(7, 8)).inputFiles()
+    assert len(read) == 2 and all(f"/{snapshot.name}/" in path for path in read)
+    assert_same_rows(table.read(), [(number, 4 if number == 7 else 1) for number in range(100)])
+
+
 def test_unfinished_write_neither_adds_nor_removes_rows(spark, output, stop_once):
     table, first = Table(spark, output, LAYOUT), spark.createDataFrame([("a", 1)], LAYOUT.schema)
     table.write(first)

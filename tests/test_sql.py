@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from keyloom.cli import jobs
-from keyloom.sources.inputs import SCHEMAS
+from keyloom.sources.schemas import SCHEMAS
 from keyloom.statements import sql_statements
 from tests.support import assert_same_rows
 

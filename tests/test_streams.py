@@ -55,7 +55,7 @@ def test_batches_crashes_and_restarts_change_nothing(spark, tmp_path, odd_rows,
 
 
 def test_object_delivered_again_is_ingested_and_logged_once(spark, tmp_path, output):
-    for number, keys in enumerate((["p/a", "q/b"], ["p/a", "p/c"])):
+    for number, keys in enumerate((["p/a", "q/b"], ["p/a", "p/c", "p/c"])):
         rows = [(key, "text", moment(number)) for key in keys]
         write_table(f"{tmp_path}/text_objects.parquet/{number}.parquet", "text_objects", rows)
         ingested = jobs()["backfill_objects"](spark, str(tmp_path), output, prefix="p/")
