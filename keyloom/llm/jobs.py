@@ -25,6 +25,7 @@ from keyloom.llm.simhash import near_duplicate_groups
 from keyloom.llm.token_counts import count_tokens, unigram_from_sentencepiece
 from keyloom.llm.token_store import read_token_store, write_token_store
 from keyloom.llm.tokenizing import tokenizer_file
+from keyloom.sources.inputs import parquet_folder
 from keyloom.workspace import new_folder
 
 __all__ = [
@@ -49,7 +50,7 @@ MIX_SETTINGS = MixSettings(total_epochs=1.5, max_epochs=2)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{parquet_folder(spark, data_dir, name)}/{name}.parquet")
 
 
 def cyclic_weights(sources: Sequence[str | None]) -> list[int]:

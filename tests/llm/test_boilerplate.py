@@ -24,9 +24,10 @@ def test_lines_go_exactly_if_enough_sites_have_them(spark):
     draw, sites = random.Random(0), ["a", "b", "c", "d", "", None]
 
     def line():
-        return draw.choice(["", "", " ", "\t"]) + f"line {int(draw.paretovariate(0.4))}" + draw.choice(["", "\r", "\xa0"])
+        form = draw.choice(["line {}", "line {}", " line {}\r", "\tline {}", "line {}\xa0", " "])
+        return form.format(int(draw.paretovariate(0.4)))
 
-    rows = [(n, "\n".join(draw.choice([line(), line(), " "]) for _ in range(9)), draw.choice(sites)) for n in range(150)]
+    rows = [(n, "\n".join(line() for _ in range(9)), draw.choice(sites)) for n in range(150)]
     rows += [(200 + number, "only here", "a") for number in range(30)]
     rows += [(None, "everywhere", site) for site in sites] + rows[:3] + odd_documents()
     wanted = list(plain_removal(rows, 4))

@@ -58,7 +58,8 @@ def test_a_prediction_counts_only_if_a_template_confirms_it(spark):
     own = train_license_classifier(spark.createDataFrame(examples, "text string, family string"), max_paragraphs=100)
     rows = frame(spark, [(1, "Shared under the Mill Terms.", ""), (2, "Mill terms were shared under a tree.", "")])
     scanned = scan_licenses(rows, own, {"mill": ["shared under the Mill Terms"]})
-    assert_same_rows(scanned.select("doc_id", "license", "findings.family"), [(1, "mill", ["mill"]), (2, "unknown", ["mill"])])
+    wanted = [(1, "mill", ["mill"]), (2, "unknown", ["mill"])]
+    assert_same_rows(scanned.select("doc_id", "license", "findings.family"), wanted)
 
 
 def test_wrapped_lines_stay_in_their_paragraph():

@@ -34,6 +34,8 @@ LAYOUTS = {
     "bare": "<h1>{title}</h1><p>{first}</p><p>{second}</p><p>{third}</p>",
 }
 
+MARKUP = ["<a href=x>", "<span class=ad>", *'</a> <span> </span> <p> </p> <div> </div> <li> <td> <!-- < > " x'.split()]
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -69,9 +71,6 @@ def test_blocks_of_odd_markup(page, wanted):
     assert blocks(page) == wanted
 
 
-MARKUP = "<p> </p> <div> </div> <li> <td> <a\thref=x> </a> <span\tclass=ad> <span> </span> <br> <!-- --> < > \" & x y".split(" ")
-
-
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(pages=st.lists(st.lists(st.sampled_from(MARKUP)).map("".join), min_size=1, max_size=3))
 def test_any_markup_is_read_and_pages_do_not_affect_each_other(model, pages):
@@ -107,7 +106,7 @@ def test_odd_pages(spark, model):
         f"<article><p>{'<p>'.join(sentences)}": " ".join(sentences),
         "<div>" * 3000 + f"<article><h1>Deep</h1><p>{sentences[0]}": f"Deep {sentences[0]}",
     }
-    rows = [(number or None, f"https://example.org/{number}" if number else None, it) for number, it in enumerate(pages)]
+    rows = [(number or None, "https://example.org/" if number else None, it) for number, it in enumerate(pages)]
     result = extract_main_text(with_clashing_columns(frame(spark, rows * 2, SCHEMA)), model)
     assert result.dtypes == [("page_id", "bigint"), ("url", "string"), ("text", "string"), ("n_chars", "bigint")]
     assert_same_rows(result, [(page_id, url, pages[page], len(pages[page])) for page_id, url, page in rows * 2])

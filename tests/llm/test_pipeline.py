@@ -26,7 +26,8 @@ def write_benchmark(folder):
 @pytest.fixture(scope="module")
 def empty_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("no-documents")
-    for name, schema in {"documents": SCHEMA, "pages": test_main_text.SCHEMA, "conversations": test_chat.SCHEMA}.items():
+    schemas = {"documents": SCHEMA, "pages": test_main_text.SCHEMA, "conversations": test_chat.SCHEMA}
+    for name, schema in schemas.items():
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     write_benchmark(folder)
     return str(folder)

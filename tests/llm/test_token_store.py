@@ -92,7 +92,7 @@ def test_store_reads_back_in_id_order_across_blocks_and_shards(spark, tmp_path,
     stored = sorted(read_token_store(spark, str(folder)).collect(), key=lambda row: row.start)
 
     tokenizer = Tokenizer.from_file(str(path))
-    wanted = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]) for doc_id, text, _ in rows]
+    wanted = [(row[0], tokenizer.encode(row[1] or "", add_special_tokens=False).ids + [end_id]) for row in rows]
     assert_same_rows([(row.doc_id, row.ids) for row in stored], wanted)
     assert [row.doc_id for row in stored] == sorted((row[0] for row in rows), key=lambda it: (it is None, it or 0))
     assert [row.start for row in stored] == [0, *itertools.accumulate(len(row.ids) for row in stored[:-1])]
