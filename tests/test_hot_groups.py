@@ -110,7 +110,12 @@ def test_phrases_are_found_across_the_pieces_of_long_texts(spark, tiny_limits):
         ["key"],
         "number",
     )
-    wanted = {(key, n, phrase) for key, n, text in texts for own, phrase in phrases if own == key and phrase in text}
+    wanted = {
+        (key, n, phrase, sum(text.startswith(phrase, at) for at in range(len(text))))
+        for key, n, text in texts
+        for own, phrase in phrases
+        if own == key and phrase in text
+    }
     assert_same_rows(found, wanted)
 
 
