@@ -128,7 +128,7 @@ _MENTIONS = [
     "Critics of {} say that it is hard to understand.",
 ]
 _PROSE = [
-    "She renewed her driver's license last week.",
+    "She renewed her hunting license last week.",
     "The pub is licensed to sell wine under the new act.",
     "He studied at MIT under a well-known professor.",
     "The Apache helicopter was released from service.",
