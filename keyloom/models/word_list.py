@@ -5,6 +5,7 @@ A phrase's tags are its words' tags in order, and its vector is the sum of its w
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import cached_property, lru_cache
 
@@ -64,6 +65,12 @@ class Lexicon:
 
         return code_of
 
+    def digest(self) -> str:
+        """The same for equal lists, whatever the order of their entries."""
+        order = pc.sort_indices(self._words).to_numpy()
+        names = [arrow.to_strings(column.take(order)) for column in (self._words, self._tags)]
+        return hashlib.sha256(repr(names).encode() + self._vectors[order].tobytes()).hexdigest()
+
     def _codes(self, distinct_words: pa.Array) -> np.ndarray:
         return np.fromiter(map(self._code_of, arrow.to_strings(distinct_words)), np.int64, len(distinct_words))
 
@@ -117,6 +124,8 @@ class WordListModel(Model):
 
     @cached_property
     def fingerprint(self) -> str:
+        if self._shared is not None:
+            return self._shared.value.digest()
         return str(self._entries.selectExpr("bit_xor(xxhash64(*))").first()[0])
 
     def map_batches(self, rows: DataFrame, text: Column, step: ModelStep, schema: StructType) -> DataFrame:

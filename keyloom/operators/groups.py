@@ -60,12 +60,12 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 
 
 def join_texts(texts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join narrow rows to texts, which stay where they are if the stored ``lookup`` is measured to be small.
+    """Join narrow rows to texts, which stay where they are if ``lookup`` is small, or measures so once stored.
 
     Otherwise it is a merge join: texts can compress so well that Spark would take a large table for a small one.
     """
-    lookup, settings = materialize_as_table(lookup), texts.sparkSession._jsparkSession.sessionState().conf()
-    if _estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
+    limit = texts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _estimated_bytes(lookup) <= limit or _estimated_bytes(lookup := materialize_as_table(lookup)) <= limit:
         return texts.join(F.broadcast(lookup), keys, how)
     return join_skewed(texts.hint("merge"), lookup, keys, how)
 
