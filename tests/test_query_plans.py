@@ -46,13 +46,10 @@ def test_single_documents_become_keyphrases_without_a_shuffle(spark, odd_data, p
     assert "Exchange" not in plan_of(document_keyphrases(objects, ["object_key"], model, Settings()))
 
 
-def _window_inputs(plan):
-    return re.findall(r"\) Window\nInput \[\d+\]: (.*)", plan)
-
-
 def test_texts_are_ranked_only_where_an_id_repeats(spark, odd_data, plan_of):
     of_objects = plan_of(manifests.object_manifest(folder_documents(spark, odd_data), ["corpus_id"]), "formatted")
-    assert not _window_inputs(of_objects) and "hashpartitioning" not in of_objects
+    moved = re.findall(r"\) (?:Window|Exchange)\nInput \[\d+\]: (.*)", of_objects)
+    assert moved and not any("text#" in columns for columns in moved)
     of_rows = plan_of(manifests.row_manifest(read_table(spark, odd_data, "source_texts"), ["feed"]))
     unique, repeated = of_rows.split("+- Window")
     assert "hashpartitioning" not in unique and re.search("(?s)hashpartitioning.*LeftSemi", repeated)
