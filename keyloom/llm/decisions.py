@@ -19,23 +19,14 @@ def row_key(documents: DataFrame) -> Column:
     return F.struct("doc_id", content.alias("content")).alias("key")
 
 
-def keyed_rows(documents: DataFrame) -> DataFrame:
-    """Each document as ``key`` and ``row``. Inside the struct, its columns can't clash with working columns."""
-    return documents.select(row_key(documents), F.struct("*").alias("row"))
-
-
-def without_keys(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose key isn't in ``rejected``, unchanged."""
-    keys = materialize_as_table(rejected.select("key").distinct())
-    return join_skewed(keyed_rows(documents), keys, ["key"], "left_anti").select("row.*")
-
-
 def chosen_rows(documents: DataFrame, choices: DataFrame) -> DataFrame:
     """Each row of ``choices`` once, with its document as ``row``.
 
     ``choices`` has a unique ``key``, and in ``occurrences`` the number of documents with that key.
     """
-    choices, rows = materialize_as_table(choices), keyed_rows(documents)
+    # Inside the struct, a document's columns can't clash with working columns.
+    rows = documents.select(row_key(documents), F.struct("*").alias("row"))
+    choices = materialize_as_table(choices)
     chosen = join_skewed(rows, choices.where("occurrences = 1"), ["key"])
     repeated = choices.where("occurrences > 1")
     if repeated.isEmpty():

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.common import ColumnOrName, let
 from keyloom.llm.batches import use_all_cores
-from keyloom.llm.decisions import row_key, without_keys
 from keyloom.llm.words import WORD_PATTERN
 from keyloom.operators.groups import join_skewed
 from keyloom.workspace import materialize_as_table
@@ -132,10 +131,10 @@ def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) ->
     return hosts.withColumns({"host_failure_rate": F.round(rate, 9), "host_rejected": above_limit & above_prior})
 
 
-def _judged(documents: DataFrame, identity: Column, host: ColumnOrName, rules: QualityRules) -> DataFrame:
+def _outcomes(documents: DataFrame, carried: Column, host: ColumnOrName, rules: QualityRules) -> DataFrame:
     host = (F.col(host) if isinstance(host, str) else host).cast("string").alias("host")
     # As a generator's output, the measures are computed once however many columns are taken from them.
-    measured = use_all_cores(documents).select(identity, host, F.inline(F.array(text_measures("text"))))
+    measured = use_all_cores(documents).select(carried, host, F.inline(F.array(text_measures("text"))))
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     suspect = (
@@ -143,9 +142,7 @@ def _judged(documents: DataFrame, identity: Column, host: ColumnOrName, rules: Q
         | (F.col("n_dup_lines") > rules.max_dup_lines)
         | (F.col("word_chars") > rules.max_mean_word_length * words)
     )
-    outcomes = materialize_as_table(measured).withColumns({"base_failed": base_failed, "failed": base_failed | suspect})
-    judged = join_skewed(outcomes, host_verdicts(outcomes, rules), ["host"], "left")
-    return judged.withColumn("kept", F.expr("NOT base_failed AND host_rejected IS NOT TRUE"))
+    return measured.withColumns({"base_failed": base_failed, "failed": base_failed | suspect})
 
 
 def judge_quality(
@@ -162,12 +159,21 @@ def judge_quality(
     document with a null host is judged alone and has no rate. A value exactly at a limit passes. Repeated rows each
     count and each give a row, as do null ids. Other columns are ignored, and no rows give no rows.
     """
-    judged = _judged(documents, F.col("doc_id"), host, rules)
-    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "host_failure_rate")
+    outcomes = materialize_as_table(_outcomes(documents, F.col("doc_id"), host, rules))
+    judged = join_skewed(outcomes, host_verdicts(outcomes, rules), ["host"], "left")
+    kept = F.expr("NOT base_failed AND host_rejected IS NOT TRUE AS kept")
+    return judged.select("doc_id", *MEASURES, "base_failed", kept, "host_failure_rate")
 
 
 def drop_low_quality(
     documents: DataFrame, host: ColumnOrName = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, repeated ones included, with all their columns, whatever their names."""
-    return without_keys(documents, _judged(documents, row_key(documents), host, rules).where("NOT kept"))
+    """The rows that ``judge_quality`` keeps, repeated ones included, with all their columns, whatever their names.
+
+    Rows that pass the base rules are stored as they are measured. They then meet only the list of rejected hosts,
+    not a list of documents, so their text isn't shuffled unless that list is too long to broadcast.
+    """
+    outcomes = _outcomes(documents, F.struct("*").alias("row"), host, rules)
+    stored = materialize_as_table(outcomes.selectExpr("host", "failed", "if(base_failed, null, row) AS row"))
+    rejected = materialize_as_table(host_verdicts(stored, rules).where("host_rejected").select("host"))
+    return join_skewed(stored.where("row IS NOT NULL"), rejected, ["host"], "left_anti").select("row.*")
