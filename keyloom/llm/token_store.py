@@ -27,7 +27,6 @@ from keyloom.llm.tokenizing import DocumentEncoder, pack, unpack
 from keyloom.workspace import materialize_as_table
 
 BLOCK_TOKENS = 1 << 21
-SHARD_TOKENS = 1 << 25
 
 _BLOCKS = "shard int, offset bigint, tokens bigint, doc_ids array<bigint>, lengths array<bigint>, frame binary"
 _FREQUENCIES = "token_id bigint, frequency bigint"
@@ -67,10 +66,12 @@ def write_token_store(
     tokenizer_path: str | Path,
     end_id: int,
     block_tokens: int = BLOCK_TOKENS,
-    shard_tokens: int = SHARD_TOKENS,
+    shard_tokens: int | None = None,
 ) -> None:
     """Encode the ``text`` of every row, append ``end_id``, and write the ids to a new store in ``doc_id`` order.
 
+    A shard has about ``shard_tokens`` ids, by default as many bytes of them as the session lets a task scan.
+
     A null or empty text is the end id alone. A text longer than a block makes its block longer. Repeated rows and
     ids are all stored, next to each other and ordered by a hash of their tokens; null ids come last. Other columns
     are ignored, and no rows give an empty store. An existing store is never overwritten.
@@ -100,6 +101,8 @@ def write_token_store(
             yield pa.record_batch({**place, **index, "frame": [encode_block(block_ids, table)]})
             offset += len(block_ids)
 
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    shard_tokens = shard_tokens or math.ceil(task_bytes / id_type.itemsize)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(tokens / block_tokens))
     order = [F.col("doc_id").asc_nulls_last(), "content", "row"]
     shards = staged.repartitionByRange(max(1, busy_cores, math.ceil(tokens / shard_tokens)), *order)
