@@ -32,6 +32,17 @@ BLOCK_ELEMENTS = {
     "cell": "td th",
 }
 
+# The ARIA landmark roles, each with the element that it stands for.
+LANDMARK_ROLES = {
+    "article": "article",
+    "banner": "header",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    "main": "main",
+    "navigation": "nav",
+    "search": "form",
+}
+
 # Words in class, id and role attributes that tell what an element is for. Long ones also count as prefixes.
 ATTRIBUTE_HINTS = {
     "content": "article body content entry main post prose story text",
@@ -95,7 +106,7 @@ def _element_cues(name: str, attributes: str) -> int:
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         cues |= _CUES["hidden"]
     if name in _ELEMENT_KINDS:
-        return cues | _CUES[_ELEMENT_KINDS[name]]
+        return cues | _CUES[_ELEMENT_KINDS[LANDMARK_ROLES.get(values.get("role"), name)]]
     return cues if cues & _INLINE_CUES and name not in ("html", "body") else 0
 
 
@@ -204,7 +215,8 @@ class Forest:
         own = np.fromiter(map(len, self.texts), np.float64)
         ends_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
         is_notice = np.array(["©" in text[:40] for text in self.texts])
-        is_furniture = self._has("navigation", "footer", "aside", "hidden", "comment hint", "notice hint")
+        is_furniture = self._has("navigation", "footer", "aside", "comment hint") | (self.cues & _INLINE_CUES != 0)
+        is_suspect = is_furniture | self._has(*(f"{hint} hint" for hint in ATTRIBUTE_HINTS if hint != "content"))
         prose = np.where(self.inside(is_furniture), 0, own - self.linked)
         counted = np.column_stack([own, self.linked, self.is_block, prose, ends_sentence, is_notice, own >= 80])
         chars, linked, blocks, prose_below, sentences, notices, long_blocks = self.sum_below(counted).T
@@ -221,7 +233,11 @@ class Forest:
         is_container = self._has("page", "article", "main", "division", "cell") & ((blocks > 1) | (prose_share > 0.5))
         held = self._sum_children(np.where(is_container | self.inside(is_thread), 0, prose_below)) * is_container
         densest = (held > 0) & (held == np.maximum.reduceat(held, self.roots)[self.pages])
-        titles = self._has("title") & (prose_below > 0)
+        # A site's name is followed by links or a slogan, an article's title by prose.
+        starts_prose = (prose_share > 0.3)[self.parents] & (next_block == next_block[self.parents])
+        titles = self._has("title") & (prose_below > 0) & ((link_density < 0.3)[self.parents] | starts_prose)
+        headings = self._has("heading") & starts_prose & (self.sum_below(titles)[self.roots][self.pages] == 0)
+        titles |= headings & (self._before(headings) == 0)
         last_title = titles & (self._before(titles) + 1 == self.sum_below(titles)[self.roots][self.pages])
         titled = (self.sum_below(last_title) > 0) & (long_blocks + sentences > 0) & (blocks > 1)
         titled &= self._sum_children(titled) == 0
@@ -246,6 +262,11 @@ class Forest:
             self._sum_children(is_entry * chars) > 0.7 * chars,
             self.inside(is_thread),
             self.inside(is_furniture),
+            is_suspect,
+            self.inside(is_suspect & (self.sum_below(densest | last_title) == 0)),
+            (self._sum_children(last_title) > 0)[self.parents] & (self._before(last_title) > 0),
+            self._has("article", "main", "content hint") & (prose_share > 0.9),
+            is_suspect & (self.sum_below(densest | last_title) == 0),
             is_container & is_label[next_block],
             densest,
             titled,

@@ -20,8 +20,10 @@ def labelled_sample(rows: DataFrame, columns: list[str], limit: int) -> list[tup
 
 def log_sum_exp(scores: np.ndarray) -> np.ndarray:
     """The logarithm of the summed exponentials along the last axis."""
-    highest = scores.max(axis=-1)
-    return highest + np.log(np.exp(scores - highest[..., None]).sum(axis=-1))
+    # The axis is short, and numpy reduces much faster across whole slices than along it.
+    slices = np.ascontiguousarray(np.moveaxis(scores, -1, 0))
+    highest = slices.max(axis=0)
+    return highest + np.log(np.exp(slices - highest).sum(axis=0))
 
 
 def log_softmax(scores: np.ndarray) -> np.ndarray:

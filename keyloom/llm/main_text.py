@@ -22,7 +22,10 @@ from keyloom.llm.dom import Forest
 from keyloom.llm.fitting import labelled_sample
 from keyloom.llm.tree_crf import TreeCRF, fit_tree_crf
 
-STATES = WRAPPER, CONTENT, BOILERPLATE = range(3)
+WRAPPER, CONTENT, BOILERPLATE = range(3)
+
+# The log potentials that aren't learned, by parent's state and own state: all below boilerplate is boilerplate.
+_FIXED_POTENTIALS = np.array([[np.nan, np.nan, np.nan], [-np.inf, np.nan, np.nan], [-np.inf, -np.inf, 0]])
 
 MAX_TRAINING_PAGES = 1000
 
@@ -48,7 +51,7 @@ def fit_page_model(examples: Sequence[tuple[str, str]]) -> TreeCRF:
     pages, main_texts = zip(*examples)
     forest = Forest(pages)
     states = _labelled_states(forest, main_texts)
-    return fit_tree_crf(forest.features(), forest.parents, forest.levels, states, len(STATES))
+    return fit_tree_crf(forest.features(), forest.parents, forest.levels, states, _FIXED_POTENTIALS)
 
 
 def train_page_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> TreeCRF:

@@ -28,6 +28,9 @@ PARTS = {
     "footer": ("footer", ["footer", "site-footer", "bottom", "legal"]),
 }
 
+# The parts that may also stand in the middle of an article.
+INSERTS = ["advert", "advert", "header", "notice", "share", "sidebar", "signup"]
+
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wa ze an er in on".split()
 
 
@@ -38,6 +41,9 @@ class _Page:
         self.draw, self.blocks = draw, []
         self.semantic, self.named = draw.choice([(True, True), (True, False), (False, True), (False, False)])
         self.paragraph = draw.choice(["p"] * 5 + ["div"])
+        # Evidence adds up over a node's children, so the model must see articles and threads of every length.
+        self.most_passages, self.most_comments = draw.choice([1, 3, 6, 12, 40]), draw.choice([2, 4, 4, 6, 24])
+        self.variety = draw.choice([0, 1, 1]) * min(1, 6 / self.most_passages)
 
     def _maybe(self, chance: float, write: Callable[[], str]) -> str:
         return write() if self.draw.random() < chance else ""
@@ -60,7 +66,8 @@ class _Page:
         element = element if self.semantic and self.draw.random() < 0.85 else "div"
         is_named = self.draw.random() < (0.9 if self.named else 0.1)
         name = self.draw.choice(classes) if is_named else f"c{self.draw.randrange(99)}"
-        return f'<{element} class="{name}">{inner}</{element}>'
+        attribute = self.draw.choice(["class", "class", "id"])
+        return f'<{element} {attribute}="{name}">{inner}</{element}>'
 
     def _maybe_boxed(self, chance: float, part: str, inner: str) -> str:
         return self._box(part, inner) if self.draw.random() < chance else inner
@@ -99,15 +106,16 @@ class _Page:
 
     def _comments(self) -> str:
         author = self.draw.choice(["<b>{}</b>", '<a href="/reader">{}</a>', "<h4>{}</h4>", "<div>{}</div>", ""])
-        as_list, inline = self.draw.random() < 0.3, self.draw.choice([None] * 5 + ["{} {}", "<p>{} {}</p>"])
+        element = self.draw.choice([None] * 5 + ["li", "li", "blockquote"])
+        inline = self.draw.choice([None] * 4 + ["{} {}", "<p>{} {}</p>"])
 
         def comment() -> str:
             inner = author.format(self._words(1, 3)) + self._several(1, 2, lambda: f"<p>{self._prose()}</p>")
             if inline:
                 inner = inline.format(author.format(self._words(1, 3)), self._prose())
-            return f"<li>{inner}</li>" if as_list else self._box("comment", inner)
+            return f"<{element}>{inner}</{element}>" if element else self._box("comment", inner)
 
-        thread = ("<ol>{}</ol>" if as_list else "{}").format(self._several(1, 5, comment))
+        thread = ("<ol>{}</ol>" if element == "li" else "{}").format(self._several(1, self.most_comments, comment))
         return self._box("comments", self._caption() + thread + self._maybe(0.3, self._form))
 
     def _content(self, element: str, text: str) -> str:
@@ -120,14 +128,13 @@ class _Page:
 
     def _interruption(self) -> str:
         """Something inside an article that isn't part of it, and that its markup or its links give away."""
-        text = self._line(self._prose(40))
-        forms = [
-            f'<div class="{self.draw.choice(PARTS["advert"][1] + PARTS["notice"][1])}">{text}</div>',
+        text, name = self._line(self._prose(40)), self.draw.choice(PARTS[self.draw.choice(INSERTS)][1])
+        forms = [f'<div class="{name}">{text}</div>', f'<p class="{name}">{self._prose(40)}</p>'] * 3
+        forms += [
             f'<span class="ad">{self._prose(20)}</span>',
             f"<div hidden>{text}</div>",
             f'<p style="display: none">{self._prose()}</p>',
             f"<aside>{text}</aside>",
-            f'<div class="{self.draw.choice(PARTS["sidebar"][1] + PARTS["signup"][1])}">{text}</div>',
             self._box("share", self._links()),
             self._box("sidebar", self._caption() + self._links(8)),
             self._box("advert", self._link(12)),
@@ -147,11 +154,15 @@ class _Page:
             lambda: f"<figure><img>{self._content('figcaption', self._prose(20))}</figure>",
             lambda: f"<table>{self._several(1, 2, row)}</table>",
         ]
-        extra = self._maybe(0.3, self.draw.choice(others))
-        return extra + self._content(self.paragraph, self._prose()) + self._maybe(0.15, self._interruption)
+        extra = self._maybe(0.4 * self.variety, self.draw.choice(others))
+        paragraph = self._content(self.paragraph, self._prose())
+        return extra + paragraph + self._maybe(0.25 * self.variety, self._interruption)
+
+    def _wrapped_passage(self) -> str:
+        return f"<div>{self._maybe_boxed(0.6, 'body', self._passage())}</div>"
 
     def _article(self) -> str:
-        title = self.draw.choice(["h1"] * 6 + ["h2"])
+        title = self.draw.choice(["h1"] * 3 + ["h2"])
         heading = self._maybe(0.85, lambda: self._content(title, self._words(1, 12) + self._maybe(0.3, lambda: ".")))
         if self.named and self.draw.random() < 0.4:
             heading += self._box("credit", self._words(1, 4) + self._maybe(0.5, self._link))
@@ -161,10 +172,16 @@ class _Page:
             body = self._maybe_boxed(0.5, "body", self._content("", self._prose(400)))
         elif layout < 0.25:
             body = self._several(2, 3, lambda: self._box("body", self._several(1, 3, self._passage)))
+        elif layout < 0.35:
+            body = self._several(1, self.most_passages, self._wrapped_passage)
+        elif layout < 0.39:
+            body = f"<ol>{self._several(1, self.most_passages, lambda: self._content('li', self._prose()))}</ol>"
         else:
-            body = self._maybe_boxed(0.3, "body", self._several(1, self.draw.choice([1, 4, 9]), self._passage))
+            body = self._maybe_boxed(0.3, "body", self._several(1, self.most_passages, self._passage))
         if self.draw.random() < 0.1:
             return heading + self._box("article", body)
+        if self.named and self.draw.random() < 0.15:
+            return heading + body
         return self._box("article", heading + body + self._maybe(0.15 * self.named, self._comments))
 
     def write(self) -> str:
@@ -172,11 +189,14 @@ class _Page:
         column += self._maybe(0.2, self._sidebar) + self._maybe(0.2, self._advert) + self._maybe(0.5, self._comments)
         columns = [self._maybe_boxed(0.5, "main", column), self._maybe(0.6, self._sidebar)]
         self.draw.shuffle(columns)
-        if not self.semantic and self.draw.random() < 0.25:
-            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
+        if not self.semantic and self.draw.random() < 0.3:
+            columns.append(self._maybe(0.6, lambda: f"{self._prose(40)}<br>{self._several(0, 4, self._link)}"))
+            top_row = self._maybe(0.5, lambda: f"<tr><td>{self._prose(20)}</td></tr>")
+            middle = f"<table>{top_row}<tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         else:
             middle = self._maybe_boxed(0.4, "wrapper", "".join(columns))
-        name = self.draw.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"]).format(self._maybe(0.5, self._link) or "Site")
+        name = self.draw.choice(["<h1>{}</h1>", "<h1>{}</h1>", "<div>{}</div>", "{}"])
+        name = name.format(self._maybe(0.3, self._link) or self._words(1, 3))
         masthead = name + self._maybe(0.4, lambda: f"<p>{self._prose(20)}</p>") + self._maybe(0.5, self._menu)
         legal = self._line(self._maybe(0.6, lambda: "&copy; ") + self._prose(40)) + self._maybe(0.5, self._links)
         top = self._maybe(0.25, self._notice) + self._maybe(0.7, lambda: self._box("header", masthead))

@@ -10,11 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from keyloom.llm.fitting import minimize
+from keyloom.llm.fitting import log_sum_exp, minimize
 
 # A root is treated as the child of a node in this state.
 ABOVE_ROOT = 0
 
+# About the variance of a node's state under a fitted model. It only steers the search.
+_TYPICAL_DOUBT = 0.01
+
 
 def pass_messages(
     potentials: np.ndarray, parents: np.ndarray, levels: list[np.ndarray]
@@ -26,10 +29,8 @@ def pass_messages(
     below, given_parent = np.zeros(potentials.shape[:2]), np.empty(potentials.shape)
     for depth, level in reversed(list(enumerate(levels))):
         scores = potentials[level] + below[level, None, :]
-        highest = np.maximum.reduce(list(np.moveaxis(scores, 2, 0)))
-        weights = np.exp(scores - highest[:, :, None])
-        totals = np.einsum("npo->np", weights)
-        given_parent[level], upward = weights / totals[:, :, None], highest + np.log(totals)
+        upward = log_sum_exp(scores)
+        given_parent[level] = np.exp(scores - upward[:, :, None])
         if depth:
             np.add.at(below, parents[level], upward)
 
@@ -44,13 +45,17 @@ def pass_messages(
 
 @dataclass(frozen=True)
 class TreeCRF:
-    """``weights[feature, parent's state, own state]``; a last parent's state holds what counts under any parent."""
+    """``weights[feature, parent's state, own state]``; a last parent's state holds what counts under any parent.
+
+    ``fixed[parent's state, own state]`` is NaN where the potential is learned, and otherwise its constant value.
+    """
 
     weights: np.ndarray
+    fixed: np.ndarray
 
     def potentials(self, features: np.ndarray) -> np.ndarray:
-        combined = self.weights[:, :-1] + self.weights[:, -1:]
-        return np.tensordot(features, combined.astype(features.dtype), 1)
+        learned = (self.weights[:, :-1] + self.weights[:, -1:]) * np.isnan(self.fixed)
+        return np.tensordot(features, learned.astype(features.dtype), 1) + np.where(np.isnan(self.fixed), 0, self.fixed)
 
     def marginals(self, features: np.ndarray, parents: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
         """The probability of each state at each node."""
@@ -62,21 +67,35 @@ def fit_tree_crf(
     parents: np.ndarray,
     levels: list[np.ndarray],
     states: np.ndarray,
-    state_count: int,
+    fixed: np.ndarray,
     penalty: float = 1.0,
-    steps: int = 60,
+    steps: int = 50,
+    restraint: float = 0.05,
 ) -> TreeCRF:
-    """The weights under which the labelled ``states`` are most likely, with an L2 penalty."""
+    """The weights under which the labelled ``states`` are most likely, with an L2 penalty.
+
+    What children say about their parent adds up, and could outweigh everything in a tree that is wider than those
+    seen in training. ``restraint`` keeps it small, by penalising potentials that are far from normalised.
+    """
     features, parent_states = features.astype(np.float64), states[parents]
     parent_states[levels[0]] = ABOVE_ROOT
     observed = np.arange(len(states)), parent_states, states
+    # Features overlap heavily. Searching in whitened coordinates reaches the same weights in far fewer steps.
+    variances, axes = np.linalg.eigh(_TYPICAL_DOUBT * features.T @ features)
+    whitening = axes / np.sqrt(variances + penalty)
 
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        potentials = TreeCRF(weights).potentials(features)
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = np.tensordot(whitening, point, 1)
+        potentials = TreeCRF(weights, fixed).potentials(features)
         errors, log_partitions = pass_messages(potentials, parents, levels)
         errors[observed] -= 1
-        slopes = np.tensordot(features, errors, (0, 0))
-        loss = log_partitions.sum() - potentials[observed].sum() + penalty / 2 * np.sum(weights**2)
-        return loss, np.concatenate([slopes, slopes.sum(axis=1, keepdims=True)], axis=1) + penalty * weights
-
-    return TreeCRF(minimize(objective, np.zeros((features.shape[1], state_count + 1, state_count)), steps))
+        excess = log_sum_exp(potentials)[:, :, None]
+        errors += restraint * excess * np.exp(potentials - excess)
+        slopes = np.tensordot(features, errors, (0, 0)) * np.isnan(fixed)
+        slopes = np.concatenate([slopes, slopes.sum(axis=1, keepdims=True)], axis=1) + penalty * weights
+        loss = log_partitions.sum() - potentials[observed].sum()
+        loss += (penalty * np.sum(weights**2) + restraint * np.sum(excess**2)) / 2
+        return loss, np.tensordot(whitening.T, slopes, 1)
+
+    start = np.zeros((features.shape[1], len(fixed) + 1, len(fixed)))
+    return TreeCRF(np.tensordot(whitening, minimize(objective, start, steps), 1), fixed)

@@ -87,6 +87,15 @@ def test_hand_written_layouts(model, layout, words):
     assert main_texts(pa.array([page]), model).to_pylist() == [" ".join(parts.values())]
 
 
+@pytest.mark.parametrize("layout", ["semantic", "nameless", "bare"])
+@pytest.mark.parametrize("count", [30, 400])
+def test_articles_far_longer_than_any_in_training(model, layout, count):
+    paragraphs = [prose(number, 5 + number % 40) + "." for number in range(count)]
+    parts = {"title": "The old mill", "first": "</p><p>".join(paragraphs), "second": "Yes.", "third": "The end."}
+    page = LAYOUTS[layout].format(**parts, links="<a href=/>Home</a>", other="Hello.", long=prose(4, 120) + ".")
+    assert main_texts(pa.array([page]), model).to_pylist() == [" ".join(parts.values()).replace("</p><p>", " ")]
+
+
 def test_held_out_accuracy(model):
     pages, labels = zip(*starter_pages(300, seed=1))
     hits = found = wanted = 0
