@@ -81,9 +81,9 @@ def write_token_store(
     ids = map_texts(spark, "text", encoder, "binary").alias("ids")
     encoded = use_all_cores(documents).select(F.col("doc_id").cast("bigint"), ids)
     # The row number lets a shard end among equal rows.
-    staged = materialize_as_table(
-        encoded.withColumns({"content": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
-    )
+    numbered = encoded.withColumns({"content": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
+    # Ids seldom repeat in long runs, so only a codec with entropy coding shrinks them.
+    staged = materialize_as_table(numbered, compression="zstd")
 
     def count_ids(batch: pa.RecordBatch) -> np.ndarray:
         blocks = _cut_blocks([batch], BLOCK_TOKENS)
