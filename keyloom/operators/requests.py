@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyloom.config import METRICS, SECONDS_BELOW, RowFilter, Settings
@@ -18,7 +19,7 @@ from keyloom.workspace import materialize
 # Every request is repeated this often, so that the objects of a popular prefix meet it in as many tasks.
 PREFIX_SALTS = 16
 
-# Up to this many wanted prefixes or feeds are named in a scan's filter. Of more, only the lowest is.
+# The prefixes, or the feeds and times, of up to this many requests become a filter that reaches the scan.
 MAX_NAMED_SOURCES = 64
 
 _DAY_MS = 86_400_000
@@ -111,12 +112,13 @@ def request_body(*columns: str) -> Column:
     return F.to_json(F.struct(*fields)).alias("body")
 
 
-def _source_filter(wanted: DataFrame, source: str, column: str) -> Column:
-    """True where ``column`` starts with some wanted ``source``, in a form that reaches the scan."""
-    named = [row[0] for row in wanted.select(source).distinct().orderBy(source).head(MAX_NAMED_SOURCES + 1)]
-    if len(named) <= MAX_NAMED_SOURCES:
-        return reduce(or_, map(F.col(column).startswith, named), F.lit(False))
-    return F.col(column) >= named[0]
+def _if_few(sources: DataFrame) -> list[Row] | None:
+    named = sources.head(MAX_NAMED_SOURCES + 1)
+    return named if len(named) <= MAX_NAMED_SOURCES else None
+
+
+def _any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
 
 
 def requested_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
@@ -126,10 +128,13 @@ def requested_objects(requests: DataFrame, objects: DataFrame) -> DataFrame:
     in it and are ranked; a text moves at most once, however many requests select it.
     """
     wanted = requests.where("source_prefix != ''").select("corpus_id", "source_prefix")
-    objects = objects.where(_source_filter(wanted, "source_prefix", "object_key"))
     objects = objects.where("text IS NOT NULL").select("object_key", "text")
-    # There are at most as many distinct lengths as the longest prefix has characters.
-    lengths = wanted.selectExpr("sort_array(collect_set(length(source_prefix)))").first()[0]
+    if (named := _if_few(wanted.select("source_prefix"))) is not None:
+        objects = objects.where(_any_of(F.col("object_key").startswith(prefix) for (prefix,) in named))
+        lengths = sorted({len(prefix) for (prefix,) in named})
+    else:
+        # There are at most as many distinct lengths as the longest prefix has characters.
+        lengths = wanted.selectExpr("sort_array(collect_set(length(source_prefix)))").first()[0]
     cuts = f"filter(cast(array({', '.join(map(str, lengths))}) AS array<int>), size -> size <= length(object_key))"
     prefixes = objects.selectExpr(
         "object_key",
@@ -149,8 +154,9 @@ def requested_rows(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """
     source = ["feed", "language_code", "country_code"]
     wanted = requests.where("source_prefix = ''").withColumnRenamed("source_table", "feed")
-    start, end = wanted.selectExpr("nvl(min(start_ms), 0)", "nvl(max(end_ms), 0)").first()
-    rows = rows.where(_source_filter(wanted, "feed", "feed")).where(f"timestamp_ms >= {start} AND timestamp_ms < {end}")
+    if (named := _if_few(wanted.select("feed", "start_ms", "end_ms"))) is not None:
+        time = F.col("timestamp_ms")
+        rows = rows.where(_any_of((F.col("feed") == feed) & time.between(start, end) for feed, start, end in named))
     rows = rows.withColumn("day", F.expr(f"timestamp_ms div {_DAY_MS}"))
     calendar = rows.select(*source, "day").distinct()
     days = join_skewed(wanted.select("corpus_id", *source, "start_ms", "end_ms"), calendar, source)

@@ -68,7 +68,7 @@ def test_few_requests_read_only_their_sources_and_shuffle_no_text(spark, odd_dat
     parsed = materialize(requests.parse_requests(raw))
     for select, table, filters in (
         (requests.requested_objects, "text_objects", ["StringStartsWith(object_key,dossiers/)"]),
-        (requests.requested_rows, "source_texts", ["StringStartsWith(feed,hot)", "LessThan(timestamp_ms,"]),
+        (requests.requested_rows, "source_texts", ["EqualTo(feed,hot)", "LessThanOrEqual(timestamp_ms,"]),
     ):
         plan = plan_of(select(parsed, read_table(spark, odd_data, table)), "formatted")
         assert all(pushed in plan for pushed in filters) and "hashpartitioning" not in plan
