@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 
@@ -116,18 +117,18 @@ def _decode(text: str) -> str:
 
 
 def parse_page(page: str, nodes: list[tuple]) -> None:
-    """Append ``(parent, depth, cues, text, linked characters)`` for each node of a page, in page order.
+    """Append ``(parent, cues, text, linked characters)`` for each node of a page, in page order.
 
     As in a browser, any input gives a tree: stray end tags are ignored and open elements end with their parents.
     """
     stack, open_names = [("", len(nodes))], Counter()
-    nodes.append((len(nodes), 0, _CUES["page"], "", 0))
+    nodes.append((len(nodes), _CUES["page"], "", 0))
     pieces, linked, link_depth = [], 0, 0
 
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            nodes.append((stack[-1][1], len(stack), _CUES["text"], text, min(linked, len(text))))
+            nodes.append((stack[-1][1], _CUES["text"], text, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
@@ -161,7 +162,7 @@ def parse_page(page: str, nodes: list[tuple]) -> None:
                 end_block()
             while name in _ELEMENT_KINDS and (stack[-1][0] == "p" or stack[-1][0] in _IMPLIED_ENDS.get(name, ())):
                 close()
-            nodes.append((stack[-1][1], len(stack), cues, "", 0))
+            nodes.append((stack[-1][1], cues, "", 0))
             stack.append((name, len(nodes) - 1))
             open_names[name] += 1
     end_block()
@@ -174,8 +175,15 @@ class Forest:
         nodes = []
         for page in pages:
             parse_page(page, nodes)
-        parents, depths, cues, self.texts, linked = zip(*nodes)
-        self.parents, depths, self.cues, self.linked = map(np.array, (parents, depths, cues, linked))
+        parents, cues, texts, linked = zip(*nodes)
+        parents, cues, linked = map(np.array, (parents, cues, linked))
+        # An only child that is just like its parent is merged into it, so that mere nesting casts no doubt on a text.
+        kept = (np.bincount(parents)[parents] > 1) | (cues != cues[parents]) | (cues == _CUES["page"])
+        self.parents = (np.cumsum(kept) - 1)[parents[kept]]
+        self.cues, self.linked, self.texts = cues[kept], linked[kept], list(compress(texts, kept))
+        depths, ancestors = (~self._has("page")).astype(np.int64), self.parents
+        while depths[ancestors].any():
+            depths, ancestors = depths + depths[ancestors], ancestors[ancestors]
         self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
         self.roots, self.pages, self.is_block = self.levels[0], np.cumsum(depths == 0) - 1, self._has("text")
 
