@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from keyloom.operators.manifests import object_manifest, row_manifest, select_ro
 from keyloom.plans import manifests
 from keyloom.plans.builds import Build, build_corpora, list_failures
 from keyloom.plans.counting import CORPUS
+from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model, read_table
 from keyloom.sources.tables import Output
@@ -49,10 +51,16 @@ def _build_in_stages(
     documents: DataFrame,
     to_manifest: Callable[[DataFrame, list[str]], DataFrame],
     job: JobConfig,
-    model: Model,
+    load_model: Callable[[], Model],
 ) -> DataFrame:
+    # A first build takes all documents, so they can be numbered while the model loads.
+    is_first = not tables[layouts.REGISTRY].labels()
+    model, whole = in_parallel(tables.spark, load_model, lambda: to_manifest(documents, CORPUS) if is_first else None)
+
     def extract(build: Build) -> DataFrame:
-        manifest = build.stage(layouts.MANIFEST, lambda: to_manifest(build.own(documents), CORPUS))
+        manifest = build.stage(
+            layouts.MANIFEST, lambda: whole if is_first else to_manifest(build.own(documents), CORPUS)
+        )
         lists = selection.select_from_scores(build.scores(manifest, model, job.settings), CORPUS, model, job.settings)
         return selection.keyphrase_rows(lists, CORPUS).withColumn("tag", F.col("corpus_id"))
 
@@ -68,9 +76,9 @@ def keyphrases_from_objects(
     Publishes the manifest, the frequency, contribution and score tables, the keyphrases and the registry.
     Called again with the same ``output`` and ``config``, it builds only what isn't READY yet.
     """
-    job, model = JobConfig().updated(config), read_model(spark, data_dir, model)
+    job, load_model = JobConfig().updated(config), partial(read_model, spark, data_dir, model)
     documents = manifests.folder_documents(spark, data_dir, job.source_prefix)
-    return _build_in_stages(Output(spark, output), "ids", documents, object_manifest, job, model)
+    return _build_in_stages(Output(spark, output), "ids", documents, object_manifest, job, load_model)
 
 
 def keyphrases_with_pretrained_models(
@@ -85,10 +93,10 @@ def keyphrases_by_folder(
     spark: SparkSession, data_dir: str, output: str | None = None, config: str | None = None, model: Model | None = None
 ) -> DataFrame:
     """Like ``keyphrases_from_objects`` for a store of any layout: each folder that holds objects is a corpus."""
-    job, model = JobConfig().updated(config), read_model(spark, data_dir, model)
+    job, load_model = JobConfig().updated(config), partial(read_model, spark, data_dir, model)
     objects = manifests.objects_under(spark, data_dir, job.source_prefix).where("text IS NOT NULL")
     documents = objects.select(parent_folder("object_key").alias("corpus_id"), "object_key", "text")
-    return _build_in_stages(Output(spark, output), "folders", documents, object_manifest, job, model)
+    return _build_in_stages(Output(spark, output), "folders", documents, object_manifest, job, load_model)
 
 
 def keyphrases_from_table(
@@ -98,9 +106,9 @@ def keyphrases_from_table(
 
     Publishes and restarts like ``keyphrases_from_objects``.
     """
-    job, model = manifests.DEFAULT_TABLE_CONFIG.updated(config), read_model(spark, data_dir, model)
+    job, load_model = manifests.DEFAULT_TABLE_CONFIG.updated(config), partial(read_model, spark, data_dir, model)
     documents = manifests.feed_documents(read_table(spark, data_dir, "source_texts"), job)
-    return _build_in_stages(Output(spark, output), "feeds", documents, row_manifest, job, model)
+    return _build_in_stages(Output(spark, output), "feeds", documents, row_manifest, job, load_model)
 
 
 def build_documents(tables: Output, documents: DataFrame, job: JobConfig, model: Model) -> DataFrame:
