@@ -16,6 +16,8 @@ SETTINGS = {
     # On tables this small, the optimising compiler costs more time than it saves.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The recovery tests lose shuffle output far more often than a cluster would.
+    "spark.stage.maxConsecutiveAttempts": "50",
 }
 
 
