@@ -11,16 +11,17 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.batches import expand_ranges, map_texts, offsets_of, use_all_cores
 from keyloom.llm.words import WordMemo
+from keyloom.operators.groups import join_skewed
 from keyloom.workspace import materialize_as_table
 
 # A benchmark is broadcast in groups of about this much text, and the documents are searched once for each group.
@@ -177,20 +178,35 @@ class ItemMatcher:
 
 
 def _with_matches(rows: DataFrame, text: str, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The rows with the unsorted ``matches`` of the column ``text``."""
+    """The rows with the unsorted ``matches`` of the column ``text``.
+
+    A benchmark of several groups takes one scan for each, so that no worker holds two. A scan stores only its matches,
+    once for all copies of a text, and these are joined back at the end.
+    """
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("bigint"), "text").distinct()
-    groups = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / GROUP_BYTES)
-    rows = rows.withColumn("matches", F.array().cast(_MATCHES))
-    for group in range(groups):
+    groups = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / GROUP_BYTES)
+
+    def matches_in(group: int) -> Column:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()
-        found = map_texts(rows.sparkSession, text, ItemMatcher(some, rules), _MATCHES)
-        # Storing the rows between two groups keeps a worker from holding more than one.
-        rows = (materialize_as_table(rows) if group else rows).withColumn("matches", F.concat("matches", found))
-    return rows
+        return map_texts(rows.sparkSession, text, ItemMatcher(some, rules), _MATCHES)
+
+    if groups == 1:
+        return rows.withColumn("matches", matches_in(0))
+
+    digest = F.unhex(F.sha2(text, 256))
+
+    def hits_in(group: int) -> DataFrame:
+        hits = rows.withColumn("match", F.explode(matches_in(group)))
+        return materialize_as_table(hits.select(digest.alias("digest"), "match").distinct())
+
+    by_text = reduce(DataFrame.union, map(hits_in, range(groups))).groupBy("digest")
+    found = materialize_as_table(by_text.agg(F.collect_set("match").alias("matches")))
+    joined = join_skewed(rows.withColumn("digest", digest), found, ["digest"], "left")
+    return joined.withColumn("matches", F.coalesce("matches", F.array())).drop("digest")
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """``doc_id``, ``contaminated`` and ``matches`` for every row with ``doc_id`` and ``text``, without a shuffle.
+    """``doc_id``, ``contaminated`` and ``matches`` for every row with ``doc_id`` and ``text``; no text is shuffled.
 
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared as sequences of ``normalized_words``. A match names
     the item, its word edit ``distance`` to the document's closest passage, and that passage (``first_word`` from 0,

@@ -73,6 +73,19 @@ def test_planted_items_are_found_and_the_rest_is_left(spark, monkeypatch, group_
     assert_same_rows(kept, [row for row in rows if not matches.get(row[1])])
 
 
+def test_a_benchmark_of_many_groups_stores_only_the_matches_of_distinct_texts(spark, monkeypatch):
+    store, stored = decontamination.materialize_as_table, []
+    monkeypatch.setattr(decontamination, "GROUP_BYTES", 400)
+    monkeypatch.setattr(decontamination, "materialize_as_table", lambda rows: stored.append(store(rows)) or stored[-1])
+    items = [(number, prose(f"item {number}", 30)) for number in range(6)]
+    clean = [(number, prose(number, 50), "web") for number in range(40)]
+    copies = [(100 + number, f"{items[0][1]} {items[5][1]}", "web") for number in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    assert_same_rows(own_columns(decontamination.drop_contaminated(documents(spark, clean + copies), benchmark)), clean)
+    *scans, found = (table.count() for table in stored)
+    assert len(scans) > 2 and (sum(scans), found) == (2, 1)
+
+
 @pytest.mark.parametrize("items", [[], [(1, "?")]])
 def test_a_benchmark_without_words_leaves_everything(spark, items):
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
