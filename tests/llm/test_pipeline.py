@@ -15,6 +15,8 @@ from keyloom.llm import jobs
 from keyloom.llm.tokenizing import tokenizer_file
 from tests.llm import test_chat, test_main_text
 from tests.llm.corpus import SCHEMA, documents, odd_documents, own_columns, prose
+from tests.losses import SEVERAL_WAVES, losing_shuffles
+from tests.support import assert_same_rows
 
 ITEM = prose("item", 30)
 
@@ -65,3 +67,12 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
         wanted[doc_id, len(ids), zlib.crc32(ids)] += 1
     assert Counter((row.doc_id, row.n_tokens, row.ids_crc32) for row in stored) == wanted
     assert [row.start for row in stored] == [0, *itertools.accumulate(row.n_tokens for row in stored[:-1])]
+
+
+def test_lost_shuffles_change_no_token_and_no_place(spark, sample_data, configure):
+    undisturbed = corpus_pipeline.run(spark, sample_data).toArrow()
+    configure(SEVERAL_WAVES)
+    with losing_shuffles(spark):
+        disturbed = corpus_pipeline.run(spark, sample_data).toArrow()
+    assert len(undisturbed) > 0
+    assert_same_rows(disturbed, undisturbed)
