@@ -7,16 +7,14 @@ import string
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from keyloom.functions.common import let, ratio
 from keyloom.functions.text import SPACE
-from keyloom.operators.groups import join_skewed, rank_within
+from keyloom.operators.groups import join_skewed, rank_within, split_groups
 from keyloom.operators.pairing import pair_up
 from keyloom.operators.substrings import find_phrases
 from keyloom.session import ship_package
-from keyloom.workspace import materialize
+from keyloom.workspace import materialize, materialize_as_table
 
 # The most substring searches that one tag may ask of a single task: about a second's worth.
 MAX_SEARCHES = 30_000_000
@@ -24,13 +22,13 @@ MAX_SEARCHES = 30_000_000
 _MISSED, _INTACT = -2, -1
 
 
-def _split_around(entries: list[str], references: list[str]) -> dict[str, list]:
-    """Let each reference in turn cut itself out of the first entry that contains it.
+def _fates(text: str, references: list[str]) -> list[int]:
+    """What becomes of each reference as they cut themselves out of one keyphrase in turn.
 
-    Besides the new entries, returns each reference's fate: missed, intact, or the turn of the later
-    reference that cut its hit apart. ``owners`` lists for every entry the turns whose hit it is.
+    A fate is missed, intact, or the turn of the later reference that cut the hit apart. ``owners`` lists for every
+    piece the turns whose hit it is.
     """
-    owners, fates = [[] for _ in entries], [_MISSED] * len(references)
+    entries, owners, fates = [text], [[]], [_MISSED] * len(references)
     for turn, phrase in enumerate(references):
         place = next((index for index, entry in enumerate(entries) if phrase in entry), None)
         if place is None:
@@ -45,21 +43,15 @@ def _split_around(entries: list[str], references: list[str]) -> dict[str, list]:
         before, after = ([] if rest in string.punctuation else [rest] for rest in rests)
         entries[place : place + 1] = [*before, phrase, *after]
         owners[place : place + 1] = [*([] for _ in before), [turn], *([] for _ in after)]
-    return {"entries": entries, "fates": fates}
+    return fates
 
 
-def _split_column(entries: Column, references: Column) -> Column:
-    kind = DataType.fromDDL("entries array<string>, fates array<int>")
-    arrow_kind = to_arrow_type(kind)
-
-    def split(lists: pa.Array, gold: pa.Array) -> pa.Array:
-        return pa.array(list(map(_split_around, lists.to_pylist(), gold.to_pylist())), arrow_kind)
-
-    return F.arrow_udf(split, kind)(entries, references)
+def _fates_of_batch(texts: pa.Array, references: pa.Array) -> pa.Array:
+    return pa.array(list(map(_fates, texts.to_pylist(), references.to_pylist())), pa.list_(pa.int32()))
 
 
 def _split_in_row(entries: Column, references: Column) -> Column:
-    """The entries that ``_split_around`` gives, as a fold over the references."""
+    """Let each reference in turn cut itself out of the first entry that contains it."""
 
     def rest(piece: Column) -> Column:
         trimmed = F.array(F.regexp_replace(piece, rf"\A{SPACE}+|{SPACE}+\z", ""))
@@ -105,43 +97,51 @@ def _split_entry_by_entry(keyphrases: DataFrame, references: DataFrame, keys: li
     and it visits them in rank order. Each keyphrase replays its own visits. A phrase that finds itself
     cut away moves on to its next keyphrase, and one whose hit is cut apart later returns with its next
     repeat. A visit depends only on earlier ones, so the visits settle on those of the sequential rule.
+    After the first step, only the keyphrases whose visits have changed are replayed.
     """
-    by_phrase = [*keys, "phrase"]
+    by_phrase, entry = [*keys, "phrase"], [*keys, "phrase_rank"]
     entries = keyphrases.selectExpr(*keys, "phrase_rank", "lower(keyphrase) AS text")
     turns = references.selectExpr(*keys, "gold_phrase AS phrase", "reference_no")
     holders = materialize(find_phrases(entries, turns, keys, "phrase_rank"))
     first_holders = holders.groupBy(*by_phrase).agg(F.min("phrase_rank").alias("phrase_rank"))
     first_turns = turns.groupBy(*by_phrase).agg(F.min("reference_no").alias("reference_no"))
+    first_visits = materialize_as_table(first_holders.join(first_turns, by_phrase))
 
-    visits = first_visits = materialize(first_holders.join(first_turns, by_phrase))
-    while True:
-        split, outcomes = _replay_visits(entries, visits, keys)
+    def following(visits: DataFrame) -> DataFrame:
+        """The visits that some lead to, each with the keyphrase that sent it on as its ``origin``."""
+        outcomes = _replay_visits(entries, visits, entry).withColumn("origin", F.col("phrase_rank"))
         moved = _advance(outcomes.where(f"fate = {_MISSED}").drop("fate"), holders, by_phrase, "phrase_rank")
         returned = _advance(outcomes.where("fate >= 0").drop("fate"), turns, by_phrase, "reference_no")
-        following = materialize(first_visits.unionByName(moved).unionByName(returned).distinct())
-        if following.unionByName(visits).groupBy(*visits.columns).count().where("count = 1").isEmpty():
-            break
-        visits = following
-
-    pieces = entries.join(split, [*keys, "phrase_rank"], "left")
-    pieces = pieces.selectExpr(*keys, "phrase_rank", "posexplode(nvl(entries, array(text))) AS (piece, phrase)")
+        return materialize_as_table(moved.unionByName(returned).distinct())
+
+    later = changes = following(first_visits)
+    while not changes.isEmpty():
+        touched = changes.select(*entry).distinct()
+        renewed = following(join_skewed(first_visits.unionByName(later.drop("origin")), touched, entry, "left_semi"))
+        standing, outdated = split_groups(later, touched.withColumnRenamed("phrase_rank", "origin"))
+        changes = materialize_as_table(outdated.unionByName(renewed).groupBy(*later.columns).count().where("count = 1"))
+        later = materialize_as_table(standing.unionByName(renewed))
+
+    visited = entries.join(_visit_lists(first_visits.unionByName(later.drop("origin")), entry), entry, "left")
+    split = _split_in_row(F.array("text"), F.coalesce("visits.phrase", F.array()))
+    pieces = visited.select(*entry, F.posexplode(split).alias("piece", "phrase"))
     numbered = rank_within(materialize(pieces), keys, ["phrase_rank", "piece"], "entry_no")
     return numbered.selectExpr(*keys, "int(entry_no) AS entry_no", "phrase")
 
 
-def _replay_visits(entries: DataFrame, visits: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The pieces of each visited keyphrase, and each visit's ``fate`` with the reference that decided it.
+def _visit_lists(visits: DataFrame, entry: list[str]) -> DataFrame:
+    """Each keyphrase's distinct ``visits`` in turn. Only its own substrings visit it, which bounds the list."""
+    return visits.groupBy(*entry).agg(F.expr("sort_array(collect_set(struct(reference_no, phrase))) AS visits"))
 
-    A keyphrase is visited only by its own substrings, which bounds its list of visits.
-    """
-    entry = [*keys, "phrase_rank"]
-    visited = visits.groupBy(*entry).agg(F.expr("sort_array(collect_list(struct(reference_no, phrase))) AS visits"))
-    replayed = visited.join(entries, entry).withColumn("split", _split_column(F.array("text"), F.col("visits.phrase")))
-    replayed = materialize(replayed)
-    outcomes = replayed.selectExpr("*", "posexplode(split.fates) AS (turn, fate)").selectExpr(
+
+def _replay_visits(entries: DataFrame, visits: DataFrame, entry: list[str]) -> DataFrame:
+    """The ``fate`` of each visit that doesn't end as an intact hit, with the reference that decided it."""
+    fates = F.arrow_udf(_fates_of_batch, "array<int>")("text", "visits.phrase")
+    replayed = _visit_lists(visits, entry).join(entries, entry).select("*", F.posexplode(fates).alias("turn", "fate"))
+    outcomes = replayed.where(f"fate != {_INTACT}").selectExpr(
         *entry, "fate", "visits[turn].phrase AS phrase", "visits[greatest(turn, fate)].reference_no AS reference_no"
     )
-    return replayed.select(*entry, "split.entries"), outcomes
+    return materialize_as_table(outcomes)
 
 
 def _advance(visits: DataFrame, options: DataFrame, by_phrase: list[str], column: str) -> DataFrame:
