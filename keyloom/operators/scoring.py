@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.common import DECIMALS
 from keyloom.functions.text import ONE_WORD, words
-from keyloom.operators.groups import join_skewed
+from keyloom.operators.groups import fills_all_cores, join_skewed
+from keyloom.workspace import materialize_as_table
 
 _PROBLEM = """CASE
     WHEN ngram_freq IS NULL THEN 'no_frequency'
@@ -42,6 +43,20 @@ def _checked_words(phrases: DataFrame, totals: DataFrame, keys: list[str], word_
     return looked_up.withColumn("problem", F.expr(_PROBLEM))
 
 
+def _with_word_sums(phrases: DataFrame, totals: DataFrame, keys: list[str], word_freq: str) -> DataFrame:
+    """The phrases with ``log_word_freq``, summed over their words, and with whether they are ``sound``.
+
+    Large inputs are worth another pass, after which each word carries only its phrase's number through the lookup.
+    """
+    sums = F.expr("nvl(sum(ln(word_freq)), 0) AS log_word_freq"), F.expr("count(problem) = 0 AS sound")
+    if not fills_all_cores(totals):
+        return _checked_words(phrases, totals, keys, word_freq).groupBy(*phrases.columns).agg(*sums)
+    # The numbers are stored, so retries see the same ones.
+    numbered = materialize_as_table(phrases.withColumn("_row", F.monotonically_increasing_id()))
+    summed = _checked_words(numbered, totals, keys, word_freq).groupBy("_row").agg(*sums)
+    return numbered.join(summed, "_row").drop("_row")
+
+
 def integrity_problems(totals: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each reason why a contributing n-gram cannot be scored."""
     checked = _checked_words(totals.where("ngram_contrib IS NOT NULL"), totals, keys, "ngram_freq")
@@ -62,8 +77,7 @@ def score_ngrams(totals: DataFrame, keys: list[str], word_freq: str = "ngram_fre
     is_word = f"ngram_len = 1 AND ngram RLIKE r'{ONE_WORD}'"
     singles = contributing.where(is_word)
     singles = singles.selectExpr(*columns, f"ln({word_freq}) AS log_word_freq", "ngram_freq IS NOT NULL AS sound")
-    sums = F.expr("nvl(sum(ln(word_freq)), 0) AS log_word_freq"), F.expr("count(problem) = 0 AS sound")
-    checked = _checked_words(contributing.where(f"NOT ({is_word})"), totals, keys, word_freq)
-    scorable = checked.groupBy(*columns).agg(*sums).union(singles)
+    phrases = contributing.where(f"NOT ({is_word})").select(*columns)
+    scorable = _with_word_sums(phrases, totals, keys, word_freq).union(singles)
     score = score_sql("ngram_len", "ngram_freq", "ngram_contrib", "log_word_freq")
     return scorable.selectExpr(*columns, f"if(sound, {score}, null) AS score")

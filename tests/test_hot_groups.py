@@ -54,6 +54,12 @@ def test_word_list_too_large_to_broadcast_is_joined(spark, odd_data, expected, m
     assert_same_rows(jobs()[name](spark, odd_data), expected(name))
 
 
+@pytest.mark.parametrize("name", ["score_phrases", "phrase_scores_document_scope", "select_keyphrases"])
+def test_scoring_by_phrase_numbers_gives_the_same_rows(spark, odd_data, expected, monkeypatch, name):
+    monkeypatch.setattr(groups, "_SPLIT_BYTES", 1)
+    assert_same_rows(jobs()[name](spark, odd_data), expected(name))
+
+
 def test_ranking_spreads_even_identical_rows_over_tasks(spark, tiny_limits, configure):
     configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(900).selectExpr("if(id < 800, 'hot', string(id % 20)) AS key", "if(id < 700, 0, id) AS value")
@@ -85,6 +91,24 @@ def test_entry_by_entry_splitting_settles_on_the_sequential_result(spark, tiny_l
     assert_same_rows(exact_match.split_entries(keyphrases, references, ["tag"]).dropna(), wanted)
 
 
+def test_only_keyphrases_whose_visits_changed_are_replayed(spark, tiny_limits, monkeypatch):
+    """The first gold phrase cuts the second out of the best keyphrase, so that one alone moves on."""
+    replay, replayed, calm = exact_match._replay_visits, [], [f"calm{number:02d}" for number in range(40)]
+
+    def counted(entries, visits, entry):
+        replayed.append(visits.count())
+        return replay(entries, visits, entry)
+
+    monkeypatch.setattr(exact_match, "_replay_visits", counted)
+    found = [(phrase, -float(rank)) for rank, phrase in enumerate(["old mill wheel", "a mill wheel", *calm])]
+    gold = ["old mill", "mill wheel", *calm]
+    keyphrases = spark.createDataFrame(found, "keyphrase string, score double").selectExpr("*", "'hot' AS tag")
+    references = spark.createDataFrame(list(enumerate(gold)), "position int, gold_phrase string")
+    split = exact_match.split_entries(keyphrases, references.selectExpr("*", "'hot' tag", "'' object_key"), ["tag"])
+    assert_same_rows(split.dropna().drop("tag"), list(enumerate(ranking.split_entries(found, gold), 1)))
+    assert replayed == [42, 1]
+
+
 def test_long_phrases_find_their_best_match_through_rare_or_common_tokens(spark, tiny_limits, monkeypatch):
     monkeypatch.setattr(rouge, "MAX_INDEXED_TOKENS", 3)
     generator = random.Random(3)
