@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from keyloom.config import Settings
@@ -13,14 +15,18 @@ from keyloom.operators.selection import cluster_lists, keyphrase_lists, select_f
 from keyloom.workspace import materialize_as_table
 
 
-def corpus_scores(manifest: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
-    """The scored n-grams of every corpus in a manifest."""
-    return score_ngrams(materialize_as_table(manifest_totals(manifest, keys, model, settings)), keys)
+def corpus_scores(
+    manifest: DataFrame, keys: list[str], model: Model, settings: Settings, parts: Sequence[int] | None = None
+) -> DataFrame:
+    """The scored n-grams of every corpus in a manifest. ``manifest_totals`` explains ``parts``."""
+    return score_ngrams(materialize_as_table(manifest_totals(manifest, keys, model, settings, parts)), keys)
 
 
-def corpus_keyphrases(manifest: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
+def corpus_keyphrases(
+    manifest: DataFrame, keys: list[str], model: Model, settings: Settings, parts: Sequence[int] | None = None
+) -> DataFrame:
     """One row per corpus of a manifest, with its ranked ``keyphrases`` as ``struct<ngram, score>``."""
-    return select_from_scores(corpus_scores(manifest, keys, model, settings), keys, model, settings)
+    return select_from_scores(corpus_scores(manifest, keys, model, settings, parts), keys, model, settings)
 
 
 def document_keyphrases(documents: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
@@ -31,7 +37,7 @@ def document_keyphrases(documents: DataFrame, keys: list[str], model: Model, set
     """
     if not isinstance(model, WordListModel):
         manifest = documents.selectExpr("*", "1 AS part", "1 AS position")
-        totals = materialize_as_table(manifest_totals(manifest, keys, model, settings, report_errors=True))
+        totals = materialize_as_table(manifest_totals(manifest, keys, model, settings, parts=[1], report_errors=True))
         lists = select_from_scores(score_ngrams(totals, keys), keys, model, settings)
         every = documents.select(*keys).join(lists.hint("merge"), keys, "left")
         every = every.join(reported_errors(totals, keys), keys, "left")

@@ -15,7 +15,7 @@ from keyloom.functions.keys import corpus_name
 from keyloom.operators.groups import join_skewed, join_texts, rank_within
 from keyloom.workspace import materialize_as_table
 
-OBJECT_PARTS = 4
+OBJECT_PARTS = (1, 2, 3, 4)
 
 # A row's position is its doc_id followed by this many bits for its place among the rows with the same id.
 REPEAT_BITS = 12
@@ -40,8 +40,9 @@ def unusable_objects(objects: DataFrame) -> DataFrame:
 def object_places(objects: DataFrame, keys: list[str]) -> DataFrame:
     """Order each corpus's ``object_key`` values and cut them into four equal parts; the last takes the rest."""
     ranked = rank_within(objects.select(*keys, "object_key"), keys, ["object_key"], "position", "_documents")
-    part = f"(position - 1) div nullif(_documents div {OBJECT_PARTS}, 0) + 1"
-    return ranked.selectExpr("*", f"least({part}, {OBJECT_PARTS}) AS part", "bigint(null) AS doc_id").drop("_documents")
+    parts = len(OBJECT_PARTS)
+    part = f"least((position - 1) div nullif(_documents div {parts}, 0) + 1, {parts}) AS part"
+    return ranked.selectExpr("*", part, "bigint(null) AS doc_id").drop("_documents")
 
 
 def object_manifest(documents: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +54,31 @@ def add_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _totals_side_by_side(found: DataFrame, keys: list[str], parts: Sequence[int]) -> DataFrame:
+    """The sums of ``part_partials`` in a single aggregation, in which each part has columns of its own."""
+    measures = {"freq": "sum(occurrences)", "weight": "min_by(weight, position)"}
+    columns = [f"nvl({measures[name]} FILTER (WHERE part = {n}), 0) AS {name}_{n}" for n in parts for name in measures]
+    by_part = found.groupBy(*keys, "ngram_len", "ngram").agg(*map(F.expr, columns))
+    freq = " + ".join(f"if(ngram_len = 1 OR weight_{n} > 0, freq_{n}, 0)" for n in parts)
+    contrib = " + ".join(f"weight_{n}" for n in parts)
+    sums = f"{freq} AS ngram_freq", f"nullif({contrib}, 0) AS ngram_contrib"
+    return by_part.selectExpr(*keys, "ngram_len", "ngram", *sums).where("ngram_len = 1 OR ngram_contrib IS NOT NULL")
+
+
 def manifest_totals(
-    manifest: DataFrame, keys: list[str], model: Model, settings: Settings | None, report_errors: bool = False
+    manifest: DataFrame,
+    keys: list[str],
+    model: Model,
+    settings: Settings | None,
+    parts: Sequence[int] | None = None,
+    report_errors: bool = False,
 ) -> DataFrame:
-    """The totals of every corpus in a manifest. With ``report_errors`` they include what ``reported_errors`` reads."""
-    return add_partials(part_partials(sightings(manifest, keys, model, settings, report_errors), keys), keys)
+    """The totals of every corpus in a manifest. With ``report_errors`` they include what ``reported_errors`` reads.
+
+    If all corpora have the same few ``parts``, naming them saves one of the two shuffles of all n-grams.
+    """
+    found = sightings(manifest, keys, model, settings, report_errors)
+    return _totals_side_by_side(found, keys, parts) if parts else add_partials(part_partials(found, keys), keys)
 
 
 def reported_errors(totals: DataFrame, keys: list[str]) -> DataFrame:

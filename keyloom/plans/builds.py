@@ -6,7 +6,7 @@ in between carry its label, so a restart skips the stages that were finished and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,10 +52,13 @@ class Build:
         if not errors.isEmpty():
             self.tables[layouts.BUILD_ERRORS].write(errors, self.label)
 
-    def scores(self, manifest: DataFrame, model: Model, settings: Settings | None) -> DataFrame:
+    def scores(
+        self, manifest: DataFrame, model: Model, settings: Settings | None, parts: Sequence[int] | None = None
+    ) -> DataFrame:
         """Publish the frequency, contribution and score tables of a manifest, and return the scores."""
         totals = self.stage(
-            layouts.FREQUENCIES, lambda: metrics.manifest_totals(manifest, CORPUS, model, settings, report_errors=True)
+            layouts.FREQUENCIES,
+            lambda: metrics.manifest_totals(manifest, CORPUS, model, settings, parts, report_errors=True),
         )
         scores, *_ = in_parallel(
             self.tables.spark,

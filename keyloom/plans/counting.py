@@ -57,7 +57,7 @@ def archived_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_parts(tables: Output, manifest: DataFrame, part: int | None, model: Model, settings: Settings) -> DataFrame:
     """Publish the partials of one part of a manifest's corpora, or of all, in place of any earlier ones."""
-    parts = range(1, OBJECT_PARTS + 1) if part is None else [part]
+    parts = OBJECT_PARTS if part is None else [part]
     found = metrics.sightings(manifest.where(F.col("part").isin(*parts)), CORPUS, model, settings)
     partials = materialize(metrics.part_partials(found, CORPUS))
     contents = {layouts.PARTIAL_FREQUENCIES: partials, layouts.PARTIAL_CONTRIBUTIONS: partials.dropna(subset="contrib")}
@@ -94,7 +94,7 @@ def compute_ngram_metrics(
         lambda: tables[layouts.MANIFEST].write(object_manifest(documents, CORPUS)),
         lambda: read_model(spark, data_dir, model),
     )
-    totals = metrics.manifest_totals(manifest, CORPUS, model, job.settings)
+    totals = metrics.manifest_totals(manifest, CORPUS, model, job.settings, OBJECT_PARTS)
     totals = tables[layouts.FREQUENCIES].write(totals, replacing=manifest)
     tables[layouts.CONTRIBUTIONS].write(totals.dropna(subset="ngram_contrib"), replacing=manifest)
     return totals.withColumnRenamed("corpus_id", "corpus")

@@ -13,7 +13,7 @@ from keyloom.functions.common import each_of, run_epoch
 from keyloom.models import Model
 from keyloom.operators import exact_match, rouge, selection
 from keyloom.operators.extraction import corpus_keyphrases, corpus_scores, document_keyphrases
-from keyloom.operators.manifests import object_manifest
+from keyloom.operators.manifests import OBJECT_PARTS, object_manifest
 from keyloom.plans.builds import Build, build_corpora
 from keyloom.plans.counting import CORPUS
 from keyloom.plans.evaluation import (
@@ -72,7 +72,7 @@ def experiment_exact_match(
 
     def extract(build: Build) -> DataFrame:
         manifest = object_manifest(build.own(documents), CORPUS)
-        lists = corpus_keyphrases(manifest, CORPUS, model, job.settings)
+        lists = corpus_keyphrases(manifest, CORPUS, model, job.settings, OBJECT_PARTS)
         return selection.keyphrase_rows(lists, CORPUS).withColumn("tag", F.col("corpus_id"))
 
     keyphrases = build_corpora(tables, new_corpora(documents), extract, job.recipe("experiment", model.fingerprint))
@@ -92,7 +92,8 @@ def tune_distance_threshold(
     """Find each dataset's best cosine threshold by exact-match F1. Counting and linkage are done only once."""
     job, model, keys = JobConfig().updated(config), read_model(spark, data_dir, model), [*TAG, "threshold_pct"]
     manifest = object_manifest(tagged_documents(spark, data_dir, job.source_prefix), TAG)
-    lists = selection.phrase_lists(corpus_scores(manifest, TAG, model, job.settings), TAG, job.settings.top_k)
+    scores = corpus_scores(manifest, TAG, model, job.settings, OBJECT_PARTS)
+    lists = selection.phrase_lists(scores, TAG, job.settings.top_k)
     lists = materialize(selection.select_at_thresholds(lists, TAG, model, threshold_pcts))
     references, corpora = (
         rows.withColumn("threshold_pct", each_of(threshold_pcts))
@@ -126,7 +127,7 @@ def _extract_loaded(tables: Output, model: Model, settings: Settings) -> None:
     alone, together = in_parallel(
         tables.spark,
         lambda: materialize(document_keyphrases(singles, keys, model, settings)),
-        lambda: corpus_keyphrases(object_manifest(topics, TAG), TAG, model, settings),
+        lambda: corpus_keyphrases(object_manifest(topics, TAG), TAG, model, settings, OBJECT_PARTS),
     )
     rows = selection.keyphrase_rows(alone, TAG).union(selection.keyphrase_rows(together, TAG))
     corpora = singles.union(topics).selectExpr("tag AS corpus_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +14,7 @@ from keyloom.models import Model, WordListModel
 from keyloom.models.snapshots import load_snapshots
 from keyloom.operators import selection
 from keyloom.operators.extraction import corpus_keyphrases, document_keyphrases
-from keyloom.operators.manifests import object_manifest, row_manifest, select_rows
+from keyloom.operators.manifests import OBJECT_PARTS, object_manifest, row_manifest, select_rows
 from keyloom.plans import manifests
 from keyloom.plans.builds import Build, build_corpora, list_failures
 from keyloom.plans.counting import CORPUS
@@ -52,6 +52,7 @@ def _build_in_stages(
     to_manifest: Callable[[DataFrame, list[str]], DataFrame],
     job: JobConfig,
     load_model: Callable[[], Model],
+    parts: Sequence[int] | None = None,
 ) -> DataFrame:
     # A first build takes all documents, so they can be numbered while the model loads.
     is_first = not tables[layouts.REGISTRY].labels()
@@ -61,7 +62,8 @@ def _build_in_stages(
         manifest = build.stage(
             layouts.MANIFEST, lambda: whole if is_first else to_manifest(build.own(documents), CORPUS)
         )
-        lists = selection.select_from_scores(build.scores(manifest, model, job.settings), CORPUS, model, job.settings)
+        scores = build.scores(manifest, model, job.settings, parts)
+        lists = selection.select_from_scores(scores, CORPUS, model, job.settings)
         return selection.keyphrase_rows(lists, CORPUS).withColumn("tag", F.col("corpus_id"))
 
     keyphrases = build_corpora(tables, new_corpora(documents), extract, job.recipe(kind, model.fingerprint))
@@ -78,7 +80,7 @@ def keyphrases_from_objects(
     """
     job, load_model = JobConfig().updated(config), partial(read_model, spark, data_dir, model)
     documents = manifests.folder_documents(spark, data_dir, job.source_prefix)
-    return _build_in_stages(Output(spark, output), "ids", documents, object_manifest, job, load_model)
+    return _build_in_stages(Output(spark, output), "ids", documents, object_manifest, job, load_model, OBJECT_PARTS)
 
 
 def keyphrases_with_pretrained_models(
@@ -96,7 +98,7 @@ def keyphrases_by_folder(
     job, load_model = JobConfig().updated(config), partial(read_model, spark, data_dir, model)
     objects = manifests.objects_under(spark, data_dir, job.source_prefix).where("text IS NOT NULL")
     documents = objects.select(parent_folder("object_key").alias("corpus_id"), "object_key", "text")
-    return _build_in_stages(Output(spark, output), "folders", documents, object_manifest, job, load_model)
+    return _build_in_stages(Output(spark, output), "folders", documents, object_manifest, job, load_model, OBJECT_PARTS)
 
 
 def keyphrases_from_table(

@@ -11,7 +11,7 @@ from keyloom.models import Model
 from keyloom.operators import selection
 from keyloom.operators.extraction import corpus_scores
 from keyloom.operators.groups import join_skewed, spread
-from keyloom.operators.manifests import object_manifest
+from keyloom.operators.manifests import OBJECT_PARTS, object_manifest
 from keyloom.operators.substrings import find_phrases
 from keyloom.plans.evaluation import TAG, tagged_documents
 from keyloom.sources import layouts
@@ -32,7 +32,7 @@ def index_documents_by_keyphrase(
     """
     job, model = JobConfig().updated(config), read_model(spark, data_dir, model)
     documents = tagged_documents(spark, data_dir, job.source_prefix)
-    scores = corpus_scores(object_manifest(documents, TAG), TAG, model, job.settings)
+    scores = corpus_scores(object_manifest(documents, TAG), TAG, model, job.settings, OBJECT_PARTS)
     lists = selection.phrase_lists(scores, TAG, job.settings.top_k)
     forms = selection.keyphrase_forms(selection.cluster_lists(lists, TAG, model, job.settings), TAG)
 

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from keyloom.cli import jobs
 from keyloom.config import Settings
-from keyloom.operators import groups, manifests, requests, selection
+from keyloom.operators import groups, manifests, metrics, requests, selection
 from keyloom.operators.extraction import document_keyphrases
+from keyloom.plans.counting import archived_scores
 from keyloom.plans.manifests import DEFAULT_TABLE_CONFIG, feed_documents, folder_documents
 from keyloom.sources.inputs import read_model, read_table
 from keyloom.sources.schemas import SCHEMAS
 from keyloom.workspace import materialize
 from tests.odd_tables import moment
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -46,6 +47,22 @@ def test_single_documents_become_keyphrases_without_a_shuffle(spark, odd_data, p
     assert "Exchange" not in plan_of(document_keyphrases(objects, ["object_key"], model, Settings()))
 
 
+def test_totals_of_fixed_parts_take_one_shuffle_and_equal_those_of_any_parts(spark, odd_data, plan_of):
+    manifest = materialize(manifests.object_manifest(folder_documents(spark, odd_data), ["corpus_id"]))
+    arguments = manifest, ["corpus_id"], read_model(spark, odd_data), Settings()
+    fixed, general = metrics.manifest_totals(*arguments, manifests.OBJECT_PARTS), metrics.manifest_totals(*arguments)
+    assert [plan_of(totals).count("hashpartitioning") for totals in (fixed, general)] == [1, 2]
+    assert_same_rows(fixed, general)
+
+
+def test_words_of_a_large_input_are_looked_up_without_their_phrases(spark, odd_data, plan_of, monkeypatch, configure):
+    monkeypatch.setattr(groups, "_SPLIT_BYTES", 1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(archived_scores(spark, odd_data), "formatted"))
+    [with_phrases] = [columns for columns in moved if "ngram#" in columns]
+    assert "word#" not in with_phrases and any("word#" in columns for columns in moved)
+
+
 def test_texts_are_ranked_only_where_an_id_repeats(spark, odd_data, plan_of):
     of_objects = plan_of(manifests.object_manifest(folder_documents(spark, odd_data), ["corpus_id"]), "formatted")
     moved = re.findall(r"\) (?:Window|Exchange)\nInput \[\d+\]: (.*)", of_objects)
