@@ -107,6 +107,7 @@ GRANTS = ["under {}", "under the terms of {}", "License: {}", "{} licensed", "su
 _SUBJECTS = ["", "", "This work is", "This software is", "The code is", "Text is", "Content on this site is", "It is"]
 _VERBS = ["licensed", "licensed", "released", "distributed", "available", "published", "provided", "made available"]
 _TAILS = [".", ".", "", " License.", " or later.", "; see the LICENSE file for details.", " unless noted otherwise."]
+_HEADINGS = ["{}", "The {}", "# {}", "{} 2.0", "{} Version 3"]
 _OWNERS = ["Copyright (c) 2019 Example Ltd.", "© 2008-2024 The Authors.", "Copyright 2021 Example, Inc."]
 _OTHER_LICENSES = [
     "Eclipse Public License",
@@ -159,6 +160,11 @@ def notice_templates() -> dict[str, list[str]]:
     }
 
 
+def license_titles() -> dict[str, list[str]]:
+    """The full names of each family. A paragraph that says nothing else heads the text of that licence."""
+    return {label: [name for name in family.names if name.endswith("License")] for label, family in FAMILIES.items()}
+
+
 def _notice(family: Family, draw: random.Random) -> str:
     form = draw.random()
     if family.passages and (form < 0.2 or not family.names):
@@ -189,7 +195,8 @@ def starter_paragraphs(per_family: int = 200, seed: int = 0) -> list[tuple[str,
     others = Family(_OTHER_LICENSES, ["1.0", "1.1", "2.0", "3"], ["EPL-2.0", "Zlib", "BSL-1.0", "OFL-1.1"], [])
     names = [name for family in FAMILIES.values() for name in family.names]
     words = " ".join(names + _PROSE).replace("-", " ").split()
-    paragraphs = []
+    titled = [*license_titles().items(), (UNKNOWN, [*_OTHER_LICENSES, "License"])]
+    paragraphs = [(form.format(title), label) for label, titles in titled for title in titles for form in _HEADINGS]
     for _ in range(per_family):
         paragraphs += [(in_context(_notice(family, draw), True), label) for label, family in FAMILIES.items()]
         mentions = [draw.choice(_MENTIONS).format(draw.choice(names)) for _ in range(2)]

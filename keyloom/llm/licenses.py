@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.arrow import list_sizes, nest
 from keyloom.llm.batches import map_texts, offsets_of, sum_runs, use_all_cores
 from keyloom.llm.fitting import labelled_sample, log_softmax, minimize
-from keyloom.llm.license_notices import RESERVED, UNKNOWN, notice_templates
+from keyloom.llm.license_notices import RESERVED, UNKNOWN, license_titles, notice_templates
 from keyloom.llm.words import WordMemo
 
 MAX_TRAINING_PARAGRAPHS = 20_000
@@ -49,12 +49,20 @@ _FINDINGS = "array<struct<start: bigint, length: bigint, family: string, probabi
 _TERM = re.compile(r"[^\W_]+")
 _ARTICLES = {"a", "an", "the"}
 
+# The terms that tell the editions of a licence apart.
+_MONTHS = "january|february|march|april|may|june|july|august|september|october|november|december"
+_VERSION_TERM = re.compile(rf"version|v?\d+|{_MONTHS}")
+
 
 def terms(text: str) -> list[str]:
     """The lower-case runs of letters and digits, without articles and in one spelling of "license"."""
     return [term for term in _TERM.findall(text.lower().replace("licenc", "licens")) if term not in _ARTICLES]
 
 
+def _without_versions(words: Sequence[str]) -> tuple[str, ...]:
+    return tuple(word for word in words if not _VERSION_TERM.fullmatch(word))
+
+
 def split_paragraphs(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The paragraphs of all texts, and how many each has. Every line ends one, unless it breaks off in mid-sentence."""
     lines = pc.split_pattern(texts, "\n")
@@ -172,11 +180,18 @@ class LicenseScanner:
             family: [pairs for text in templates.get(family, ()) if (pairs := set(pairwise(terms(text))))]
             for family in classifier.families
         }
+        self.titles = {_without_versions(terms(name)): it for it, names in license_titles().items() for name in names}
 
     def similarity(self, paragraph: str, family: str) -> float:
-        """The largest share of a template's word pairs that the paragraph has, with or without its version numbers."""
+        """The largest share of a template's word pairs that the paragraph has, with or without its version numbers.
+
+        A paragraph that is nothing but a title of the family has them all.
+        """
         words = terms(paragraph)
-        pairs = {*pairwise(words), *pairwise(word for word in words if not re.fullmatch(r"version|v?\d+", word))}
+        unversioned = _without_versions(words)
+        if self.titles.get(unversioned) == family:
+            return 1.0
+        pairs = {*pairwise(words), *pairwise(unversioned)}
         return max((len(template & pairs) / len(template) for template in self.templates[family]), default=0.0)
 
     def __call__(self, texts: pa.StringArray) -> pa.Array:
@@ -202,8 +217,9 @@ def scan_licenses(
     """``doc_id``, ``license``, ``families`` and ``findings`` for every row with ``text``, without a shuffle.
 
     ``findings`` lists each prediction with its paragraph (``start`` from 0 and ``length`` in code points), so those
-    that no template confirms can be reviewed. ``families`` are the confirmed ones, sorted. ``license`` is the most
-    probable of them, the earlier one on a tie; a bare reservation of rights counts only if no licence is granted.
+    that no template confirms can be reviewed. ``families`` are the confirmed ones, sorted. ``license`` is the first
+    of them in the text, because licences go on to name others and to list those of bundled works; within a paragraph
+    it is the most probable. A bare reservation of rights counts only if no licence is granted.
 
     Every paragraph of a text of any length is classified. Without a confirmed family, as for a null or empty text,
     ``license`` is ``unknown``. Repeated rows and null ids each give a row. Other columns are ignored, and no rows
@@ -215,7 +231,7 @@ def scan_licenses(
     ranks = F.transform(
         confirmed,
         lambda finding: F.struct(
-            finding["family"] == RESERVED, -finding["probability"], finding["start"], finding["family"].alias("family")
+            finding["family"] == RESERVED, finding["start"], -finding["probability"], finding["family"].alias("family")
         ),
     )
     scanned = use_all_cores(documents).select("doc_id", findings)

@@ -20,6 +20,11 @@ NOTICES = {
     "Reused under CC BY 2.0": "CC-BY",
     "© 2031 Mill Press. ALL RIGHTS RESERVED": "all-rights-reserved",
     "Copyright 2031 Mill Press. All rights reserved.\nReleased under the ISC License.": "ISC",
+    "      Apache License\n   Version 2.0, January 2004": "Apache",
+    "GNU GENERAL PUBLIC LICENSE\n\nLibraries may be released under the GNU Lesser General Public License.": "GPL",
+    "BSD 3-Clause License\n\nThe bundled parser is licensed under the terms of the MIT License.": "BSD",
+    "Eclipse Public License": "unknown",
+    "## License": "unknown",
     "This plug-in is licensed under the Frobnitz Community License 7.": "unknown",
     "My fishing license expired while I was studying at MIT.": "unknown",
     "A talk on why the GPL matters.": "unknown",
