@@ -52,18 +52,37 @@ ATTRIBUTE_HINTS = {
     "aside": "aside complementary more popular rail recommend related side sidebar teaser trending widget",
     "notice": "alert announce consent cookie dialog disclaimer gdpr modal notice notification overlay paywall popup",
     "advert": "ad ads adsbygoogle adslot advert promo sponsor",
-    "comment": "comment discussion disqus feedback replies reply respon",
+    "comment": "comment discussion disqus feedback replies reply respond response",
     "action": "form login newsletter search share sharing signup social subscri",
     "credit": "author byline date meta tags user",
 }
 
+# What pages call an advert and the readers' comments, in a block that says nothing else but a number.
+TEXT_LABELS = {
+    "advert": ["advertisement", "sponsored", "sponsored content", "anzeige", "publicité", "publicidad"],
+    "comment": [
+        "comments",
+        "reader comments",
+        "replies",
+        "leave a comment",
+        "leave a reply",
+        "kommentare",
+        "commentaires",
+        "comentarios",
+    ],
+}
+
+# Elements whose content a browser doesn't show as text.
+UNSHOWN_ELEMENTS = "script style title textarea noscript noframes template svg iframe video audio canvas"
+
 _ELEMENT_KINDS = {name: kind for kind, names in BLOCK_ELEMENTS.items() for name in names.split()}
 _HINTS = {
-    hint: re.compile("|".join(rf"\b{word}" + r"\b" * (len(word) < 6) for word in words.split()))
+    hint: re.compile("|".join(rf"\b{word}" + (r"\b" if len(word) < 6 else "(?!ary)") for word in words.split()))
     for hint, words in ATTRIBUTE_HINTS.items()
 }
-_CUE_NAMES = ["page", "text", "hidden", *BLOCK_ELEMENTS, *(f"{hint} hint" for hint in ATTRIBUTE_HINTS)]
+_CUE_NAMES = ["page", "text", "lead link", "hidden", *BLOCK_ELEMENTS, *(f"{hint} hint" for hint in ATTRIBUTE_HINTS)]
 _CUES = {name: 1 << bit for bit, name in enumerate(_CUE_NAMES)}
+_LABEL_CUES = {label: _CUES[f"{hint} hint"] for hint, labels in TEXT_LABELS.items() for label in labels}
 
 # An inline element with one of these cues is judged on its own, apart from the text around it.
 _INLINE_CUES = _CUES["hidden"] | _CUES["advert hint"] | _CUES["notice hint"]
@@ -86,12 +105,14 @@ _IMPLIED_ENDS = {
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|(script|style|title|textarea|noscript|template|svg|iframe)(?![\w:-]){_ATTRIBUTES}(?<!/)>.*?(?:</\1[^>]*+>|\Z)"
+    rf"|({'|'.join(UNSHOWN_ELEMENTS.split())})(?![\w:-]){_ATTRIBUTES}(?<!/)>.*?(?:</\1[^>]*+>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-sidebar", "tag-adverts" and "comments-open" tell an element's state or topic, not what it is.
+_STATE_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled)(?!\S))")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -100,7 +121,8 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 def _element_cues(name: str, attributes: str) -> int:
     """The cues of a start tag as bits; 0 for an element that leaves its text to the block around it."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    words = " ".join(_NAME_WORD.findall(" ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))))
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    words = " ".join(_NAME_WORD.findall(_STATE_NAME.sub("", names)))
     cues = sum(_CUES[f"{hint} hint"] for hint, pattern in _HINTS.items() if words and pattern.search(words.lower()))
     if cues & _OVERRIDING_CUES:
         cues &= ~_CUES["content hint"]
@@ -123,12 +145,13 @@ def parse_page(page: str, nodes: list[tuple]) -> None:
     """
     stack, open_names = [("", len(nodes))], Counter()
     nodes.append((len(nodes), _CUES["page"], "", 0))
-    pieces, linked, link_depth = [], 0, 0
+    pieces, linked, link_depth, lead = [], 0, 0, 0
 
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            nodes.append((stack[-1][1], _CUES["text"], text, min(linked, len(text))))
+            label = _LABEL_CUES.get(text.strip("0123456789 ():-").lower(), 0) if len(text) < 40 else 0
+            nodes.append((stack[-1][1], _CUES["text"] | lead | label, text, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
@@ -142,7 +165,9 @@ def parse_page(page: str, nodes: list[tuple]) -> None:
 
     parts = iter([*_MARKUP.split(page), None, None, None, None])
     for text, _, is_end, name, attributes in zip(parts, parts, parts, parts, parts):
-        if text:
+        if text and (pieces or not text.isspace()):
+            if not pieces:
+                lead = _CUES["lead link"] if link_depth else 0
             pieces.append(_decode(text))
             linked += len(text) if link_depth else 0
         if not name:
@@ -151,7 +176,8 @@ def parse_page(page: str, nodes: list[tuple]) -> None:
         if name == "a":
             link_depth = 0 if is_end or "href" not in attributes.lower() else len(stack)
         if name in _VOID_ELEMENTS:
-            pieces.append(" " if name in ("br", "hr") else "")
+            if pieces and name in ("br", "hr"):
+                pieces.append(" ")
         elif is_end:
             if pieces and (open_names[name] or name in _ELEMENT_KINDS):
                 end_block()
@@ -186,6 +212,16 @@ class Forest:
             depths, ancestors = depths + depths[ancestors], ancestors[ancestors]
         self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
         self.roots, self.pages, self.is_block = self.levels[0], np.cumsum(depths == 0) - 1, self._has("text")
+        self._mark_comment_sections()
+
+    def _mark_comment_sections(self) -> None:
+        """Move the label of a heading such as "3 Comments" to the heading and its siblings, up to the next heading."""
+        labels = self.is_block & self._has("comment hint")
+        labelled = self._has("heading") & (self._sum_children(labels) > 0)
+        siblings = np.argsort(self.parents, kind="stable")
+        opens = self._has("title", "heading")[siblings] | (np.diff(self.parents[siblings], prepend=-1) != 0)
+        self.cues[labels] &= ~_CUES["comment hint"]
+        self.cues[siblings[labelled[siblings[opens]][np.cumsum(opens) - 1]]] |= _CUES["comment hint"]
 
     def sum_below(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over its subtree."""
@@ -224,20 +260,29 @@ class Forest:
         ends_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in self.texts])
         is_notice = np.array(["©" in text[:40] for text in self.texts])
         is_furniture = self._has("navigation", "footer", "aside", "comment hint") | (self.cues & _INLINE_CUES != 0)
+        chars, blocks = self.sum_below(own), self.sum_below(self.is_block)
+        # Whatever its name, an element around most of a page is no advert or notice.
+        wraps_page = (blocks > 3) & (2 * chars > chars[self.roots][self.pages])
+        is_furniture &= ~(self._has("advert hint", "notice hint") & wraps_page)
         is_suspect = is_furniture | self._has(*(f"{hint} hint" for hint in ATTRIBUTE_HINTS if hint != "content"))
         prose = np.where(self.inside(is_furniture), 0, own - self.linked)
-        counted = np.column_stack([own, self.linked, self.is_block, prose, ends_sentence, is_notice, own >= 80])
-        chars, linked, blocks, prose_below, sentences, notices, long_blocks = self.sum_below(counted).T
+        counted = np.column_stack([self.linked, prose, ends_sentence, is_notice, own >= 80])
+        linked, prose_below, sentences, notices, long_blocks = self.sum_below(counted).T
         link_density = linked / np.maximum(chars, 1)
         prose_share = prose_below / (prose_below[self.roots][self.pages] + 1)
 
         # An article's paragraphs share one container, whereas every comment or teaser in a thread has its own.
-        is_entry = (blocks >= 2) & (blocks <= 5) & self._has("division", "item", "article")
+        is_entry = (blocks > 0) & (blocks <= 5) & self._has("division", "item", "article", "quotation")
         next_block = np.minimum.accumulate(np.where(self.is_block, np.arange(len(own)), len(own) - 1)[::-1])[::-1]
         is_label = (own < 40) & ~ends_sentence & ~self.inside(self._has("title"))
-        is_entry &= (is_label | (link_density > 0.8))[next_block] & (link_density < 0.8)
+        is_entry &= (self._has("lead link")[next_block] | is_label[next_block] & (blocks > 1)) & (link_density < 0.8)
         entries = self._sum_children(is_entry)
         is_thread = (entries > 1) & (self._sum_children(is_entry * chars) > 0.7 * chars)
+        # A few entries that are named comments give the others away, unless an article shares their container.
+        is_shared = self.sum_below(self._has("title")) + self._sum_children(self._has("paragraph", "content hint")) > 0
+        has_comments = (self._sum_children(self._has("comment hint")) > 2) & ~is_shared
+        is_thread |= has_comments
+        mostly_thread = self.sum_below(self.inside(is_thread) * own) > 0.8 * chars
         is_container = self._has("page", "article", "main", "division", "cell") & ((blocks > 1) | (prose_share > 0.5))
         held = self._sum_children(np.where(is_container | self.inside(is_thread), 0, prose_below)) * is_container
         densest = (held > 0) & (held == np.maximum.reduceat(held, self.roots)[self.pages])
@@ -267,10 +312,18 @@ class Forest:
             is_entry,
             is_entry & (entries[self.parents] > 1),
             entries > 1,
+            entries > 4,
+            has_comments,
+            mostly_thread,
+            mostly_thread & ~self.inside(titled) & (self.sum_below(titled) == 0),
+            mostly_thread & (self._before(prose * ends_sentence * ~self.inside(is_thread) >= 80) > 0),
+            mostly_thread & self.inside(self._has("heading"))[next_block],
             self._sum_children(is_entry * chars) > 0.7 * chars,
             self.inside(is_thread),
             self.inside(is_furniture),
             is_suspect,
+            is_furniture,
+            self.sum_below(self.inside(is_furniture) * own) > 0.8 * chars,
             self.inside(is_suspect & (self.sum_below(densest | last_title) == 0)),
             (self._sum_children(last_title) > 0)[self.parents] & (self._before(last_title) > 0),
             self._has("article", "main", "content hint") & (prose_share > 0.9),

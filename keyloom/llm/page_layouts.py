@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 # For each part of a page: its semantic element, and typical class names.
 PARTS = {
-    "wrapper": ("div", ["page", "container", "wrapper", "row", "site-content", "layout has-sidebar"]),
+    "wrapper": ("div", ["page", "container", "wrapper", "row", "site-content", "content-sidebar-wrap", "ad-margins"]),
     "main": ("main", ["main", "content", "primary", "column"]),
     "article": ("article", ["post", "article", "story", "entry", "content"]),
     "body": ("section", ["entry-content", "article-body", "text", "prose"]),
@@ -43,6 +43,7 @@ class _Page:
         self.paragraph = draw.choice(["p"] * 5 + ["div"])
         # Evidence adds up over a node's children, so the model must see articles and threads of every length.
         self.most_passages, self.most_comments = draw.choice([1, 3, 6, 12, 40]), draw.choice([2, 4, 4, 6, 24])
+        self.most_words = draw.choice([12, 90, 90, 90, 90, 90])
         self.variety = draw.choice([0, 1, 1]) * min(1, 6 / self.most_passages)
 
     def _maybe(self, chance: float, write: Callable[[], str]) -> str:
@@ -104,7 +105,7 @@ class _Page:
         widgets = [lambda: self._links(8), lambda: f"<p>{self._prose(60)}</p>", lambda: self._several(2, 3, teaser)]
         return self._box("sidebar", self._several(1, 2, lambda: self._caption() + self.draw.choice(widgets)()))
 
-    def _comments(self) -> str:
+    def _thread(self) -> str:
         author = self.draw.choice(["<b>{}</b>", '<a href="/reader">{}</a>', "<h4>{}</h4>", "<div>{}</div>", ""])
         element = self.draw.choice([None] * 5 + ["li", "li", "blockquote"])
         inline = self.draw.choice([None] * 4 + ["{} {}", "<p>{} {}</p>"])
@@ -115,14 +116,16 @@ class _Page:
                 inner = inline.format(author.format(self._words(1, 3)), self._prose())
             return f"<{element}>{inner}</{element}>" if element else self._box("comment", inner)
 
-        thread = ("<ol>{}</ol>" if element == "li" else "{}").format(self._several(1, self.most_comments, comment))
-        return self._box("comments", self._caption() + thread + self._maybe(0.3, self._form))
+        return ("<ol>{}</ol>" if element == "li" else "{}").format(self._several(1, self.most_comments, comment))
+
+    def _comments(self) -> str:
+        return self._box("comments", self._caption() + self._thread() + self._maybe(0.3, self._form))
 
-    def _content(self, element: str, text: str) -> str:
+    def _content(self, element: str, text: str, lead_link: bool = False) -> str:
         self.blocks.append(text)
         words = text.split()
-        if len(words) > 5 and self.draw.random() < 0.3:
-            at = self.draw.randrange(len(words) - 2)
+        if len(words) > 5 and (lead_link or self.draw.random() < 0.3):
+            at = 0 if lead_link else self.draw.randrange(len(words) - 2)
             words[at : at + 2] = [f'<a href="/source">{words[at]}', f"{words[at + 1]}</a>"]
         return f"<{element}>{' '.join(words)}</{element}>" if element else " ".join(words)
 
@@ -139,6 +142,7 @@ class _Page:
             self._box("sidebar", self._caption() + self._links(8)),
             self._box("advert", self._link(12)),
             self._form(),
+            self._line("Advertisement"),
         ]
         return self.draw.choice(forms)
 
@@ -151,11 +155,12 @@ class _Page:
             lambda: self._content("pre", self._prose()),
             lambda: f"<blockquote>{self._content(self.draw.choice(['p', '']), self._prose())}</blockquote>",
             lambda: f"<ul>{self._several(1, 4, lambda: self._content('li', self._prose(30)))}</ul>",
+            lambda: f"<ul>{self._several(2, 7, lambda: self._content('li', self._words(8, 25), True))}</ul>",
             lambda: f"<figure><img>{self._content('figcaption', self._prose(20))}</figure>",
             lambda: f"<table>{self._several(1, 2, row)}</table>",
         ]
         extra = self._maybe(0.4 * self.variety, self.draw.choice(others))
-        paragraph = self._content(self.paragraph, self._prose())
+        paragraph = self._content(self.paragraph, self._prose(self.most_words))
         return extra + paragraph + self._maybe(0.25 * self.variety, self._interruption)
 
     def _wrapped_passage(self) -> str:
@@ -178,6 +183,7 @@ class _Page:
             body = f"<ol>{self._several(1, self.most_passages, lambda: self._content('li', self._prose()))}</ol>"
         else:
             body = self._maybe_boxed(0.3, "body", self._several(1, self.most_passages, self._passage))
+        body += self._maybe(0.06, lambda: f"<h3>Comments</h3>{self._thread()}")
         if self.draw.random() < 0.1:
             return heading + self._box("article", body)
         if self.named and self.draw.random() < 0.15:
@@ -217,7 +223,7 @@ class _Page:
         return "".join(self._maybe(0.6, part) for part in [*parts, self._sidebar, self._comments])
 
 
-def starter_pages(count: int = 1000, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 2000, seed: int = 0) -> list[tuple[str, str]]:
     """The ``html`` of each page and its ``main_text``, a block per line."""
     draw, pages = random.Random(seed), []
     for _ in range(count):

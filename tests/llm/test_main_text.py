@@ -31,6 +31,12 @@ LAYOUTS = {
         <p>{long}</p></div></div></div><div class="x5"><h3>More</h3>{links}</div><div>&copy; {other}</div>""",
     "table": """<table><tr><td colspan=2>{links}<tr><td>{links}<td><h1>{title}</h1>{first}<br><br>{second}<br>{third}
         <tr><td colspan=2>&copy; {other}</table>""",
+    "misleading names": """<div class="page responsive has-sidebar with-ads"><nav>{links}</nav>
+        <div class="commentary tag-advertising comments-open"><h1>{title}</h1><p>{first}</p><p>{second}</p>
+        <p>{third}</p></div><aside>{other}</aside></div>""",
+    "labels only": """<div>{links}</div><div><h1>{title}</h1><p>{first}</p><div>ADVERTISEMENT</div><p>{second}</p>
+        <video><source src=a.mp4>{other}</video><p>{third}</p><h3>2 Comments</h3><div><b>Ann</b> {other}</div>
+        <div><b>Bo</b> {long}</div></div>""",
     "bare": "<h1>{title}</h1><p>{first}</p><p>{second}</p><p>{third}</p>",
 }
 
@@ -96,6 +102,12 @@ def test_articles_far_longer_than_any_in_training(model, layout, count):
     assert main_texts(pa.array([page]), model).to_pylist() == [" ".join(parts.values()).replace("</p><p>", " ")]
 
 
+def test_a_section_on_comments_ends_at_the_next_heading(model):
+    first, last = prose(1, 60) + ".", prose(2, 60) + "."
+    page = f"<article><h1>Mills</h1><p>{first}<h2>Comments (1)</h2><p>Nice!<h2>Wheels</h2><p>{last}</article>"
+    assert main_texts(pa.array([page]), model).to_pylist() == [f"Mills {first} Wheels {last}"]
+
+
 def test_held_out_accuracy(model):
     pages, labels = zip(*starter_pages(300, seed=1))
     hits = found = wanted = 0
