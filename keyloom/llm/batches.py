@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,17 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
+def valid_text(column: str) -> Column:
+    """The column as text, with null as the empty text and invalid UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+
+def slices_of(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.StringArray]:
+    """Consecutive whole texts, about ``slice_bytes`` of them at a time."""
+    slices = split_by_weight(pa.record_batch({"text": texts}), pc.binary_length(texts).to_numpy(), slice_bytes)
+    return (piece["text"].cast(pa.string()) for piece in slices)
+
+
 def map_texts(
     spark: SparkSession,
     column: str,
@@ -45,11 +56,27 @@ def map_texts(
     arrow_type = to_arrow_type(kind)
 
     def run(texts: pa.Array) -> pa.Array:
-        slices = split_by_weight(pa.record_batch({"text": texts}), pc.binary_length(texts).to_numpy(), slice_bytes)
-        results = [shared.value(piece["text"].cast(pa.string())).cast(arrow_type) for piece in slices]
+        results = [shared.value(piece).cast(arrow_type) for piece in slices_of(texts, slice_bytes)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return F.arrow_udf(run, kind)(F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))))
+    return F.arrow_udf(run, kind)(valid_text(column))
+
+
+def stream_values(
+    spark: SparkSession, values: Column, step: Callable[[pa.Array], Iterator[pa.Array]], result_type: str
+) -> Column:
+    """A column whose values ``step`` yields in portions of its own choice, for results far larger than their input.
+
+    Spark runs such a step on another one's column in the same worker, so what lies between them is never held whole.
+    """
+    ship_package(spark)
+    shared, kind = spark.sparkContext.broadcast(step), DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(kind)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (portion.cast(arrow_type) for batch in batches for portion in shared.value(batch))
+
+    return F.arrow_udf(run, kind)(values)
 
 
 def sum_counters(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
@@ -68,6 +95,19 @@ def sum_counters(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray],
     return counters
 
 
+def bytes_of(values: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values without a copy, and where each value starts, followed by where the last one ends."""
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def values_of(content: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The inverse of ``bytes_of``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from keyloom.functions.arrow import list_sizes, nest, to_strings
 from keyloom.llm.batches import offsets_of
-from keyloom.llm.words import WordMemo
+from keyloom.llm.words import WordMemo, join_lists, split_before_spaces
 
 # Steps of a tokenizer file that never look across white space, and steps that cut at all white space and drop it.
 _WORD_LOCAL_NORMALIZERS = [
@@ -59,6 +60,41 @@ def encodes_word_by_word(definition: dict) -> bool:
     )
 
 
+def encodes_from_space_to_space(definition: dict) -> bool:
+    """Whether the ids of a text are sure to be those of the parts that ``split_before_spaces`` cuts it into."""
+    splitter = definition["pre_tokenizer"] or {}
+    return (
+        definition["normalizer"] is None
+        and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
+        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not definition["model"].get("dropout")
+    )
+
+
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer for use in a task, without padding or truncation."""
+    # Spark runs a task on every core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
+def id_lists(encode: Callable[[list[str]], list[list[int]]], texts: list[str], id_type: np.dtype) -> pa.ListArray:
+    """The ids of many short texts, which ``encode`` is given a few at a time."""
+    ids, sizes = [np.empty(0, id_type)], []
+    for start in range(0, len(texts), _WORDS_PER_CALL):
+        lists = encode(texts[start : start + _WORDS_PER_CALL])
+        ids.append(np.fromiter(chain.from_iterable(lists), id_type))
+        sizes.extend(map(len, lists))
+    return nest(np.concatenate(ids), sizes)
+
+
+def plain_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class DocumentEncoder:
     """Encodes whole texts, without padding, truncation or special tokens, and appends ``end_id`` to each.
 
@@ -72,35 +108,40 @@ class DocumentEncoder:
         self.id_count = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
         self._list_type = pa.list_(pa.from_numpy_dtype(self.id_type))
-        self._by_word = encodes_word_by_word(json.loads(self.definition))
+        steps = json.loads(self.definition)
+        self._by_word, self._by_spaced_word = encodes_word_by_word(steps), encodes_from_space_to_space(steps)
 
     def __call__(self, texts: pa.StringArray) -> pa.BinaryArray:
         """The ids of each text, packed as ``id_type``."""
-        lists = self._memo.joined_lists(texts) if self._by_word else self._encode_each(to_strings(texts))
+        return pack(*self.encode(texts))
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in order, and how many each text has."""
+        if self._by_spaced_word:
+            words, counts = split_before_spaces(texts)
+            lists = join_lists(self._memo.values(words), counts)
+        else:
+            lists = self._memo.joined_lists(texts) if self._by_word else self._encode_each(to_strings(texts))
         sizes = list_sizes(lists)
-        ids = np.insert(lists.flatten().to_numpy(), np.cumsum(sizes), self.end_id)
-        return pack(ids, sizes + 1)
+        return np.insert(lists.flatten().to_numpy(), np.cumsum(sizes), self.end_id), sizes + 1
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark runs a task on every core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        return tokenizer
+        return load_tokenizer(self.definition)
 
     @cached_property
     def _memo(self) -> WordMemo:
         return WordMemo(self._encode_words, self._list_type)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return plain_ids(self._tokenizer, [text])[0]
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         return pa.array([np.array(self._ids(text), self.id_type) for text in texts], self._list_type)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
+        if self._by_spaced_word:
+            return id_lists(partial(plain_ids, self._tokenizer), words, self.id_type)
         separator = self._ids(_SEPARATOR)
         if len(separator) != 1:
             return self._encode_each(words)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from keyloom.functions.arrow import list_sizes, to_strings
-from keyloom.llm.batches import offsets_of, sum_runs
+from keyloom.llm.batches import bytes_of, offsets_of, sum_runs, values_of
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -24,6 +24,28 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return words if present.all() else words.filter(present), sum_runs(present, list_sizes(pieces))
 
 
+def split_before_spaces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """Like ``split_words``, but nothing is dropped: texts are cut before each space that follows a visible character.
+
+    No cut leaves a space alone. None follows U+0080 to U+00BF or U+1000 to U+3FFF, which hold all white space beyond
+    ASCII, and the sign U+2581 that stands for a space in some vocabularies.
+    """
+    content, offsets = bytes_of(texts)
+    cuts = np.append(content == 0x20, False)
+    cuts[1:] &= content > 0x20
+    cuts[2:] &= content[:-1] != 0xC2
+    cuts[3:] &= (content[:-2] < 0xE1) | (content[:-2] > 0xE3)
+    cuts[offsets[1:] - 1] = False
+    cuts[offsets] = True
+    places = np.flatnonzero(cuts)
+    return values_of(content, places, pa.string()), np.diff(np.searchsorted(places, offsets))
+
+
+def join_lists(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of lists, each concatenated into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(counts)), lists.values)
+
+
 def count_words(texts: pa.StringArray) -> pa.Array:
     return pa.array(split_words(texts)[1])
 
@@ -46,8 +68,7 @@ class WordMemo:
     def joined_lists(self, texts: pa.StringArray) -> pa.ListArray:
         """For a function that gives a list per word: the lists of each text's words, concatenated."""
         words, counts = split_words(texts)
-        lists = self.values(words)
-        return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(counts)), lists.values)
+        return join_lists(self.values(words), counts)
 
     def _of_distinct(self, words: pa.StringArray) -> pa.Array:
         # Looking the memo up in the batch, not the batch in the memo, keeps the hash table small.
