@@ -12,13 +12,16 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.llm.alignment import Aligner, align_tokens, describe_alignments
 from keyloom.llm.boilerplate import remove_boilerplate_lines
+from keyloom.llm.byte_tokens import byte_tokenizer
 from keyloom.llm.chat import format_chats
 from keyloom.llm.decontamination import find_contamination
 from keyloom.llm.license_notices import starter_paragraphs
 from keyloom.llm.licenses import LicenseClassifier, scan_licenses, train_license_classifier
 from keyloom.llm.main_text import extract_main_text, fit_page_model, train_page_model
 from keyloom.llm.mixing import MixSettings, plan_mix
+from keyloom.llm.packing import cut_documents, join_sequences, place_pieces
 from keyloom.llm.page_layouts import starter_pages
 from keyloom.llm.quality import judge_quality
 from keyloom.llm.simhash import near_duplicate_groups
@@ -26,7 +29,7 @@ from keyloom.llm.token_counts import count_tokens, unigram_from_sentencepiece
 from keyloom.llm.token_store import read_token_store, write_token_store
 from keyloom.llm.tokenizing import tokenizer_file
 from keyloom.sources.inputs import parquet_folder
-from keyloom.workspace import new_folder
+from keyloom.workspace import materialize_as_table, new_folder
 
 __all__ = [
     "benchmark_contamination",
@@ -36,14 +39,19 @@ __all__ = [
     "documents_without_boilerplate",
     "formatted_chats",
     "near_duplicates",
+    "packed_pieces",
     "page_main_texts",
     "source_mix",
     "stored_token_ids",
+    "tokenizer_alignments",
 ]
 
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
 
 WEIGHT_CYCLE = (3, 1, 2)
 MIX_SETTINGS = MixSettings(total_epochs=1.5, max_epochs=2)
@@ -122,3 +130,30 @@ def page_main_texts(spark: SparkSession, data_dir: str, labelled: str | None = N
     """Each page's article, by a model trained on the ``labelled`` Parquet table or the starter pages."""
     model = train_page_model(spark.read.parquet(labelled)) if labelled else fit_page_model(starter_pages())
     return extract_main_text(read_input(spark, data_dir, "pages"), model)
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their pairings are in the corpus."""
+    aligner = Aligner(*(byte_tokenizer(tokenizer_file(name, tokenizer_dir)) for name in ALIGNED_TOKENIZERS))
+    return describe_alignments(align_tokens(read_input(spark, data_dir, "documents"), aligner), aligner)
+
+
+def packed_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    sequences: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Pack all documents into training sequences; give each piece's place and checksum.
+
+    If ``sequences`` names a new folder, the sequences themselves are written there as Parquet.
+    """
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = cut_documents(read_input(spark, data_dir, "documents"), tokenizer, END_OF_DOCUMENT_ID, capacity)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if not sequences:
+        return place_pieces(pieces.drop("ids"), capacity)
+    placed = materialize_as_table(place_pieces(pieces, capacity), compression="zstd")
+    join_sequences(placed).write.parquet(sequences, compression="zstd")
+    return placed.drop("ids")
