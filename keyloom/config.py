@@ -10,7 +10,6 @@ import re
 import time
 from dataclasses import dataclass
 
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,8 +41,7 @@ def chosen_stages(stages: tuple[str, ...], stage: str | None) -> tuple[str, ...]
 def is_valid_pattern(pattern: str) -> bool:
     try:
         re.compile(pattern)
-        regex.compile(pattern)
-    except (re.error, regex.error, OverflowError, RecursionError):
+    except (re.error, ValueError, OverflowError, RecursionError):
         return False
     return True
 

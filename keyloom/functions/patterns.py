@@ -2,67 +2,45 @@
 
 from __future__ import annotations
 
-import re
+from contextlib import suppress
 from functools import lru_cache
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import regex
-
 from keyloom.config import NOUN_PHRASE_PATTERN, is_valid_pattern, whole_match
+from keyloom.functions.automata import Automaton, Backtracking, Graph, OutOfSteps, Verdict
 
-# Plain patterns: letters, their classes, groups, alternatives, anchors and simple repeats. Only these mean the same to
-# RE2 and can be trusted with partial matching. A look-around, for one, can reject a tag string yet accept a longer one.
-_PLAIN = re.compile(
-    r"(?:[A-Za-z.|^$)]|\\[wSZ]|\[\^?[A-Za-z-]+\]|\((?:\?:|(?![?*]))|(?:[?*+]|\{\d+,?\d*\})(?!\+))*+", re.ASCII
-)
-
-_MATCHES_NOTHING = "$."
-
-# The seconds that backtracking may spend on one tag string: at first, and once the pattern has run away.
-FIRST_TIME_LIMIT, LATER_TIME_LIMIT = 0.5, 0.01
+_MATCHES_NOTHING = "(?!)"
 
 
 class TagPattern:
     """A ``pos_pattern`` setting. The empty one stands for a noun phrase, and an invalid one matches nothing.
 
-    If backtracking runs away, a plain pattern is from then on matched in linear time by RE2, with the same
-    results. Any other pattern raises ``TimeoutError`` for that tag string.
+    Verdicts are those of ``re.match``. An automaton gives them in linear time, also for look-aheads. Back-references,
+    conditionals, look-behinds and atomic groups take backtracking, which raises ``OutOfSteps`` for a tag string that
+    needs too many steps. Steps are counted, not timed, so the pattern and the tag string alone decide the outcome.
     """
 
     def __init__(self, pos_pattern: str):
-        pattern = pos_pattern or whole_match(NOUN_PHRASE_PATTERN)
-        self._pattern = pattern if is_valid_pattern(pattern) else _MATCHES_NOTHING
-        self._compiled, self._is_plain = regex.compile(self._pattern), bool(_PLAIN.fullmatch(self._pattern))
-        self._ran_away = False
-        self.verdict = lru_cache(maxsize=1 << 16)(self._verdict)
+        self._pattern = pos_pattern or whole_match(NOUN_PHRASE_PATTERN)
+        self._graph = Graph(self._pattern if is_valid_pattern(self._pattern) else _MATCHES_NOTHING)
+        self._automaton = Automaton(self._graph) if self._graph.kinds <= Automaton.KINDS else None
+        self._decide = lru_cache(maxsize=1 << 16)(self._decide)
+
+    def _decide(self, tags: str) -> Verdict | None:
+        if self._automaton:
+            with suppress(OutOfSteps):
+                return self._automaton.verdict(tags)
+        with suppress(OutOfSteps):
+            return Backtracking(self._graph, tags).verdict()
+        return None
+
+    def verdict(self, tags: str) -> Verdict:
+        """Whether a tag string matches, and whether it or any longer one can."""
+        if (found := self._decide(tags)) is None:
+            raise OutOfSteps(f"the tag pattern {self._pattern!r} takes too many steps to match")
+        return found
 
     def matches(self, tags: str | None) -> bool:
-        if tags is None:
-            return False
-        if (found := self._backtrack(tags, partial=False)) is not None:
-            return found
-        if self._is_plain:
-            linear = "^(?:" + self._pattern.replace(r"\Z", r"\z") + ")"
-            return pc.match_substring_regex(pa.scalar(tags), linear).as_py()
-        raise TimeoutError(f"the tag pattern {self._pattern!r} takes too long to match")
-
-    def _backtrack(self, tags: str, partial: bool) -> bool | None:
-        """Whether the pattern matches, or None if backtracking can't tell in time."""
-        if self._ran_away and self._is_plain:
-            return None
-        try:
-            limit = LATER_TIME_LIMIT if self._ran_away else FIRST_TIME_LIMIT
-            return self._compiled.match(tags, partial=partial, timeout=limit) is not None
-        except TimeoutError:
-            self._ran_away = True
-            return None
-
-    def _verdict(self, tags: str) -> tuple[bool, bool]:
-        """Whether a tag string matches, and whether it or any longer one can."""
-        if self.matches(tags):
-            return True, True
-        return False, not self._is_plain or self._backtrack(tags, partial=True) is not False
+        return tags is not None and self.verdict(tags)[0]
 
 
 @lru_cache(maxsize=64)

@@ -57,7 +57,7 @@ class GuardedModel(Model):
     """A model whose steps get one more column, ``error``, instead of raising.
 
     A batch that fails is halved until the rows to blame are alone. Each gives a row with the ``error``, the columns
-    that it had already, and nulls.
+    that it had already, and nulls. A lack of memory is no row's fault: it ends the task, so that Spark retries it.
     """
 
     def __init__(self, model: Model):
@@ -73,7 +73,7 @@ class GuardedModel(Model):
         def guarded(batch: pa.RecordBatch, loaded: LoadedModel) -> list[pa.RecordBatch]:
             try:
                 return [done.append_column("error", pa.nulls(len(done), pa.string())) for done in step(batch, loaded)]
-            except ModelUnavailableError:
+            except (ModelUnavailableError, MemoryError):
                 raise
             except Exception as error:
                 reason = f"{type(error).__name__}: {error}"

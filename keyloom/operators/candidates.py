@@ -84,7 +84,8 @@ def contributing_lists(documents: DataFrame, keys: list[str], model: WordListMod
     """Every document with the array of its ``candidates`` that have a positive contribution.
 
     Besides ``ngram_len``, ``ngram``, ``occurrences`` and ``contribution``, each has ``log_word_freq``: the
-    summed logarithms of its words' counts in the document.
+    summed logarithms of its words' counts in the document. A document on which the pattern raises has no
+    candidates, and the ``error``.
     """
     rows = _model_input(spread(documents), keys, settings, weighed=True)
     fields = ["ngram_len", "ngram", "occurrences", "contribution", "log_word_freq"]
@@ -98,8 +99,9 @@ def contributing_lists(documents: DataFrame, keys: list[str], model: WordListMod
             yield arrow.batch_with(part, keys, None, candidates=lists)
 
     schema = arrow.schema_with(rows, keys, f"candidates array<struct<{_declared(fields)}>>")
-    lists = model.map_batches(rows, F.concat_ws(" ", "contexts", "segments"), step, schema)
-    return lists.selectExpr(*keys, f"filter(candidates, it -> {wellformed_sql('it.ngram')}) AS candidates")
+    lists = GuardedModel(model).map_batches(rows, F.concat_ws(" ", "contexts", "segments"), step, schema)
+    wellformed = f"filter(nvl(candidates, array()), it -> {wellformed_sql('it.ngram')}) AS candidates"
+    return lists.selectExpr(*keys, wellformed, "error")
 
 
 def _compose_from_words(

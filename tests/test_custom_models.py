@@ -60,7 +60,7 @@ def fragile_data(tmp_path, odd_rows):
     texts = {"sound": "mill", "untaggable": "mill. wheel", "unencodable": "mill. cart", "long": "mill " * 12}
     bodies = {name: {"CorpusName": name, "SourcePrefix": name} for name in texts}
     bodies["long"]["PosPattern"] = "([A-Z]+)+ADP$|NOUN$"
-    bodies["runaway"] = {**bodies["long"], "PosPattern": r"(?:(.)|.|..)*(?<=\d)\1"}
+    bodies["runaway"] = {**bodies["long"], "PosPattern": r"(?:(.+)|(.+)|(.+))*(?<=\d)\1\2\3"}
     return write_tables(
         tmp_path / "data",
         text_objects=[(*pair, moment(0)) for pair in texts.items()],
@@ -91,7 +91,7 @@ def test_runaway_pattern_fails_its_own_request_at_most(spark, fragile_data, outp
     served = jobs()["run_corpus_requests"](spark, fragile_data, output).where("corpus_id IN ('sound', 'long')")
     assert_same_rows(served.select("state", "keyphrases"), [("READY", ["mill"])] * 2)
     [(corpus, reason)] = failures(spark, output).items()
-    assert corpus == "runaway" and "takes too long" in reason
+    assert corpus == "runaway" and "too many steps" in reason
 
 
 def test_model_that_raises_fails_only_the_texts_to_blame(spark, fragile_data, fragile_model, output):
