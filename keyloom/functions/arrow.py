@@ -28,6 +28,20 @@ def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Batches], sche
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: list[str], step: Callable[[pa.RecordBatch], Batches], schema: StructType
+) -> DataFrame:
+    """Run a step on the rows of every key. The caller bounds the groups' sizes."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        batches = step(group.combine_chunks().to_batches()[0])
+        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in batches], arrow_schema)
+
+    ship_package(rows.sparkSession)
+    return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,

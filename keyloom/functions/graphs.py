@@ -28,8 +28,8 @@ def _blocks(rows: int, cells_per_row: int) -> Iterator[tuple[int, int]]:
 class _StoredTotals:
     """The summed distances between every two clusters of each group, as a matrix."""
 
-    def __init__(self, vectors: np.ndarray, metric: str):
-        self._totals, member = distances(vectors, metric), np.arange(vectors.shape[1])
+    def __init__(self, totals: np.ndarray):
+        self._totals, member = totals, np.arange(totals.shape[1])
         self._totals[:, member, member] = np.inf
 
     def nearest(self, present: np.ndarray) -> np.ndarray:
@@ -93,15 +93,32 @@ def average_linkage(
     ``vectors`` is a ``(groups, k, dimensions)`` array; a group owns its first ``sizes`` members. A cluster
     is named by its first member, and among equal means the first names merge first.
     Returns for every member the one that it was merged into, and the limit above which that happens.
+    """
+    groups, k = vectors.shape[:2]
+    is_large = groups == 1 and k * k > MATRIX_CELLS
+    totals = _ComputedTotals(vectors, metric) if is_large else _StoredTotals(distances(vectors, metric))
+    return _merge_closest(totals, np.ones((groups, k)), sizes, limits)
+
+
+def continue_linkage(totals: np.ndarray, counts: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """``average_linkage`` of one group from clusters of ``counts`` members on. It uses up their summed distances."""
+    for row in range(1, len(totals)):
+        totals[row, :row] = totals[:row, row]
+    sizes, limits = np.array([len(counts)]), np.array([limit])
+    return _merge_closest(_StoredTotals(totals[None]), counts[None].astype(float), sizes, limits)
+
+
+def _merge_closest(
+    totals: _StoredTotals | _ComputedTotals, counts: np.ndarray, sizes: np.ndarray, limits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The merges of all groups, one of each at a time.
 
     Merging never brings a cluster closer to any other, so each keeps a lower bound on the gap to its
     nearest neighbour, and only the cluster with the smallest bound is looked at again (Müllner, 2011).
     """
-    groups, k = vectors.shape[:2]
-    member, counts = np.arange(k), np.ones((groups, k))
-    totals = (_ComputedTotals if groups == 1 and k * k > MATRIX_CELLS else _StoredTotals)(vectors, metric)
+    (groups, k), member = counts.shape, np.arange(counts.shape[1])
     absent = np.where(member < sizes[:, None], 0, np.inf)
-    bounds = totals.nearest(absent == 0).round(DECIMALS) + absent
+    bounds = (totals.nearest(absent == 0) / (counts * counts.max())).round(DECIMALS) + absent
     into, heights, reached = np.tile(member, (groups, 1)), np.full((groups, k), np.inf), np.full(groups, -np.inf)
 
     live = np.arange(groups)
@@ -123,6 +140,14 @@ def average_linkage(
     return into, heights
 
 
+def branch_sizes(into: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each member's own count plus those of all that were merged into it, directly or not."""
+    sizes, groups = counts.copy(), np.arange(len(into))
+    for member in range(into.shape[1] - 1, 0, -1):
+        sizes[groups, into[:, member]] += sizes[:, member] * (into[:, member] != member)
+    return sizes
+
+
 def cut_tree(into: np.ndarray, heights: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Every member's cluster when merging stops at ``limits``, at most those given to the linkage."""
     labels = np.where(heights < limits[:, None], into, np.arange(into.shape[1]))

@@ -64,6 +64,20 @@ def clusters(vectors, metric="cosine", threshold=0.30):
     return [np.flatnonzero(owner == first).tolist() for first in np.unique(owner)]
 
 
+def merges(vectors, metric="cosine", threshold=np.inf):
+    """For each retired member: its parent, their mean distance and its size. Every step averages all pairs anew."""
+    between, groups, found = distance_matrix(vectors, metric), {index: [index] for index in range(len(vectors))}, {}
+    while len(groups) > 1:
+        shares = np.array([np.isin(range(len(vectors)), own) / len(own) for own in groups.values()])
+        means = np.where(np.tri(len(groups), dtype=bool), np.inf, (shares @ between @ shares.T).round(9))
+        if means.min() >= threshold:
+            break
+        low, high = (list(groups)[index] for index in np.unravel_index(means.argmin(), means.shape))
+        found[high] = low, float(means.min()), len(groups[high])
+        groups[low] += groups.pop(high)
+    return found
+
+
 def walk(vectors, scores):
     restart = np.exp(scores) / np.exp(scores).sum()
     links = np.maximum(vectors @ vectors.T, 0) * (1 - np.eye(len(vectors)))
