@@ -24,8 +24,7 @@ DEFAULT_TABLE_CONFIG = JobConfig(rows=RowFilter(start=1738368000, end=1751328000
 
 
 def objects_under(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
-    objects = read_table(spark, data_dir, "text_objects")
-    return objects.where(F.col("object_key").startswith(prefix)) if prefix else objects
+    return read_table(spark, data_dir, "text_objects", prefix)
 
 
 def folder_documents(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:

@@ -2,83 +2,101 @@
 
 from __future__ import annotations
 
-import re
+import uuid
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom import filesystem
 from keyloom.functions import arrow
+from keyloom.sources.stores import Entry, open_store
 from keyloom.workspace import materialize_as_table
 
+# The most names on a page of a listing, and by default the most files in a batch of a stream.
+PAGE_FILES = 10_000
+MAX_BATCH_FILES = 10_000_000
+
 # A task reads about this much, where opening a file counts as some bytes too.
 _TASK_BYTES = 128 << 20
 _OPENING_BYTES = 64 << 10
 _BATCH_BYTES = 16 << 20
 
-_ENTRY = pa.schema({"file_path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+_LISTED = "file_path string, size bigint, modified bigint"
 
 # The tags that can be a folder's name on any file system.
 _PLAIN_TAG = r"\A[A-Za-z0-9][\w.-]{0,199}\z"
 
 
-def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's client for a folder in a Hadoop file system, and the folder's path there."""
-    scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
-    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{host}/")
-    return store, (root.rstrip("/") + path).rstrip("/")
+def list_files(spark: SparkSession, uri: str, prefix: str = "") -> DataFrame:
+    """The relative ``file_path``, ``size`` and time ``modified`` of the files below a folder that have a path prefix.
+
+    Spark's own listing passes over names that start with a dot or an underscore, and ends on the driver. Here tasks
+    list page by page, and what one leaves open is shared out by key range.
+    """
 
+    def list_shares(starts: pa.RecordBatch) -> arrow.Batches:
+        store = open_store(uri)
+        entries = (entry for start in starts.to_pylist() for entry in store.list_share(Entry(**start), prefix))
+        while page := list(islice(entries, PAGE_FILES)):
+            yield pa.record_batch(list(zip(*page)), to_arrow_schema(schema))
 
-def _list_folder(store: fs.FileSystem, root: str, folder: str) -> pa.RecordBatch:
-    """The entries of one folder; those without a size are folders. Hadoop's checksum files aren't entries."""
-    found = store.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
-    checksums = {f".{entry.base_name}.crc" for entry in found}
-    entries = [
-        {"file_path": entry.path[len(root) + 1 :], "size": entry.size, "modified": (entry.mtime_ns or 0) // 1000}
-        for entry in found
-        if entry.base_name not in checksums and entry.type in (fs.FileType.File, fs.FileType.Directory)
-    ]
-    return pa.RecordBatch.from_pylist(entries, _ENTRY)
+    schema, cores = StructType.fromDDL(f"{_LISTED}, until string"), spark.sparkContext.defaultParallelism
+    listed = starts = spark.sql("SELECT '' file_path, bigint(null) size, bigint(null) modified, string(null) until")
+    while True:
+        listed = listed.union(found := materialize_as_table(arrow.map_batches(starts, list_shares, schema)))
+        if not (waiting := found.where("size IS NULL").count()):
+            return listed.dropna(subset="size").drop("until")
+        starts = found.where("size IS NULL").repartitionByRange(min(waiting, 4 * cores), "file_path")
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder: its relative ``file_path``, ``file_bytes`` and ``modified_at``.
+def _read_listed(entries: DataFrame, uri: str, tasks: int) -> DataFrame:
+    """The listed files with their bytes. One that was deleted since gives no row."""
 
-    Spark's own scan passes over empty files and names that start with a dot or an underscore. So tasks list the
-    folders, one level after another, and read the files themselves.
-    """
-    uri, cores = filesystem.qualified(spark, folder), spark.sparkContext.defaultParallelism
+    def read_files(listed: pa.RecordBatch) -> arrow.Batches:
+        store = open_store(uri)
+        for some in arrow.split_by_weight(listed, listed["size"].to_numpy(), _BATCH_BYTES):
+            contents = pa.array(map(store.read, arrow.to_strings(some["file_path"])), pa.binary())
+            yield some.append_column("file_bytes", contents).drop_null()
+
+    schema = StructType.fromDDL(f"{_LISTED}, file_bytes binary")
+    read = arrow.map_batches(entries.repartition(tasks, "file_path"), read_files, schema)
+    return read.selectExpr("file_path", "file_bytes", "timestamp_micros(modified) AS modified_at")
+
+
+def read_whole_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """``file_path``, ``file_bytes`` and ``modified_at`` of the files below a folder that have a path prefix."""
+    uri = filesystem.qualified(spark, folder)
     try:
-        _open_store(uri)
+        open_store(uri)
     except (OSError, pa.ArrowException):
-        return _scan_whole_files(spark, folder)
-
-    def list_folders(folders: pa.RecordBatch) -> arrow.Batches:
-        store, root = _open_store(uri)
-        return (_list_folder(store, root, name) for name in arrow.to_strings(folders["file_path"]))
-
-    def read_files(entries: pa.RecordBatch) -> arrow.Batches:
-        store, root = _open_store(uri)
-        for some in arrow.split_by_weight(entries, entries["size"].to_numpy(), _BATCH_BYTES):
-            contents = []
-            for path in arrow.to_strings(some["file_path"]):
-                with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                    contents.append(stream.read())
-            yield some.append_column("file_bytes", pa.array(contents, pa.binary()))
-
-    declared = "file_path string, size bigint, modified bigint"
-    listed = level = spark.sql("SELECT '' AS file_path, bigint(null) AS size, bigint(null) AS modified")
-    while not (folders := level.where("size IS NULL")).isEmpty():
-        level = arrow.map_batches(folders.repartition(cores), list_folders, StructType.fromDDL(declared))
-        listed = listed.union(level := materialize_as_table(level))
-    files = listed.where("size IS NOT NULL")
+        return _scan_whole_files(spark, folder).where(F.col("file_path").startswith(prefix))
+    files = list_files(spark, uri, prefix)
     tasks = files.selectExpr(f"nvl(sum(size + {_OPENING_BYTES}), 0) div {_TASK_BYTES}").first()[0]
-    dealt = files.repartition(max(cores, tasks), "file_path")
-    read = arrow.map_batches(dealt, read_files, StructType.fromDDL(f"{declared}, file_bytes binary"))
-    return read.selectExpr("file_path", "file_bytes", "timestamp_micros(modified) AS modified_at")
+    return _read_listed(files, uri, max(spark.sparkContext.defaultParallelism, tasks))
+
+
+def stream_whole_files(
+    spark: SparkSession, folder: str, journal: str, prefix: str = "", max_files: int | None = None
+) -> DataFrame:
+    """The same rows as a stream of at most ``max_files`` per batch, in which every version of a file comes once.
+
+    Each call lists the folder, and adds the names that are new or changed to the ``journal`` as pages. The stream reads
+    these pages, so its checkpoint holds how far it has got in the listing, and the driver tracks pages, not files.
+    """
+    uri, pages = filesystem.qualified(spark, folder), f"{journal}/*"
+    new = list_files(spark, uri, prefix)
+    if filesystem.glob(spark, pages):
+        new = materialize_as_table(new.join(spark.read.schema(_LISTED).parquet(pages), new.columns, "left_anti"))
+    batch_files = max_files or MAX_BATCH_FILES
+    page_files = min(PAGE_FILES, batch_files)
+    if not new.isEmpty():
+        new.hint("rebalance").write.option("maxRecordsPerFile", page_files).parquet(f"{journal}/{uuid.uuid4().hex}")
+    listed = spark.readStream.schema(_LISTED).option("maxFilesPerTrigger", batch_files // page_files).parquet(pages)
+    return _read_listed(listed, uri, spark.sparkContext.defaultParallelism)
 
 
 def _scan_whole_files(spark: SparkSession, folder: str) -> DataFrame:

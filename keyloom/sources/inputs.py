@@ -8,6 +8,7 @@ that has it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,17 @@ from keyloom.sources.tables import Output
 # A long backlog is worked off in stream batches of at most this many bytes.
 MAX_BATCH_BYTES = 256 << 30
 
+# The tables whose rows are whole files, with the columns for a file's path and for its content.
+WHOLE_FILES = {
+    "text_objects": ("object_key", "text"),
+    "gold_objects": ("object_key", "body"),
+    "dataset_files": ("file_path", "file_bytes"),
+}
 
-def _decoded_objects(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    content = utf8_text("file_bytes").alias(column)
-    return files.read_whole_files(spark, folder).select(F.expr("file_path AS object_key"), content, "modified_at")
-
+# The columns that name one version of a stored file.
+SOURCE = ["source", "stored_at"]
 
-_FOLDER_READERS = {
-    "text_objects": lambda spark, folder: _decoded_objects(spark, folder, "text"),
-    "gold_objects": lambda spark, folder: _decoded_objects(spark, folder, "body"),
-    "dataset_files": files.read_whole_files,
+_LINE_READERS = {
     "stored_keyphrases": files.read_tag_folders,
     "freq_partials": lambda spark, folder: files.read_length_folders(spark, folder, "freq", "bigint"),
     "contrib_partials": lambda spark, folder: files.read_length_folders(spark, folder, "contrib", "double"),
@@ -43,17 +45,58 @@ def _folders(data_dir: str | Sequence[str]) -> Sequence[str]:
     return data_dir if isinstance(data_dir, list | tuple) else [data_dir]
 
 
-def read_table(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame:
+def files_as_table(whole_files: DataFrame, name: str) -> DataFrame:
+    """Whole files in the columns of one of the ``WHOLE_FILES`` tables."""
+    path, content = WHOLE_FILES[name]
+    value = F.col("file_bytes") if content == "file_bytes" else utf8_text("file_bytes")
+    return whole_files.select(F.col("file_path").alias(path), value.alias(content), "modified_at")
+
+
+def _locate(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> str | DataFrame:
+    """The path of a table's Parquet data or plain files, or else its rows as an earlier job has published them."""
     for folder in _folders(data_dir):
         if filesystem.exists(spark, f"{folder}/{name}.parquet"):
-            return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+            return f"{folder}/{name}.parquet"
         if (rows := published.as_input(Output(spark, folder), name)) is not None:
             return rows
-        if name in _FOLDER_READERS and filesystem.exists(spark, f"{folder}/{name}"):
-            return _FOLDER_READERS[name](spark, f"{folder}/{name}")
+        if name in WHOLE_FILES | _LINE_READERS and filesystem.exists(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
     raise FileNotFoundError(f"there is no table {name} in {data_dir}")
 
 
+def read_table(spark: SparkSession, data_dir: str | Sequence[str], name: str, prefix: str = "") -> DataFrame:
+    """A table's rows. Of whole files only those with a path ``prefix`` are listed and read."""
+    if isinstance(place := _locate(spark, data_dir, name), DataFrame):
+        rows = place
+    elif place.endswith(".parquet"):
+        rows = spark.read.schema(SCHEMAS[name]).parquet(place)
+    elif name in WHOLE_FILES:
+        rows = files_as_table(files.read_whole_files(spark, place, prefix), name)
+    else:
+        rows = _LINE_READERS[name](spark, place)
+    return rows.where(F.col(WHOLE_FILES[name][0]).startswith(prefix)) if prefix else rows
+
+
+def read_with_sources(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """The stored files of a table of lines, found without opening them, and its rows. Both have the ``SOURCE`` columns.
+
+    What an earlier job has published counts as one file that is new each time.
+    """
+    if isinstance(place := _locate(spark, data_dir, name), DataFrame):
+        stored, source = spark.range(1), [f"xxhash64('{uuid.uuid4()}') AS source", "timestamp_seconds(0) AS stored_at"]
+    else:
+        stored = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(place)
+        version = "xxhash64(_metadata.file_path, _metadata.file_size) AS source"
+        source = [version, "_metadata.file_modification_time AS stored_at"]
+    return stored.selectExpr(*source), read_table(spark, data_dir, name).selectExpr("*", *source)
+
+
+def plain_folder(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> str | None:
+    """The folder with a table's plain files, or None if the table is stored in another way."""
+    place = _locate(spark, data_dir, name)
+    return place if isinstance(place, str) and not place.endswith(".parquet") else None
+
+
 def parquet_folder(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> str:
     """The first data folder that has ``NAME.parquet``."""
     for folder in _folders(data_dir):

@@ -9,31 +9,15 @@ from keyloom.config import JobConfig
 from keyloom.functions.common import run_epoch
 from keyloom.models import Model
 from keyloom.operators.extraction import document_keyphrases
-from keyloom.operators.groups import join_texts, large_groups, split_groups
 from keyloom.operators.manifests import named_objects
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model, read_stream
-from keyloom.sources.tables import Output, Table
-from keyloom.streaming.runner import drain
+from keyloom.sources.tables import Output
+from keyloom.streaming.runner import drain, drain_store, unseen
 
 __all__ = ["backfill_objects", "stream_document_keyphrases", "stream_upsert_documents"]
 
 
-def _unseen(objects: DataFrame, seen: Table) -> DataFrame:
-    """One row for each key that isn't in ``seen`` yet, whichever files it comes in: the one modified first.
-
-    Only the buckets of the batch's keys are read, and only the texts of repeated keys are compared.
-    """
-    key = ["object_key"]
-    if seen.labels():
-        objects = join_texts(objects, seen.read_matching(objects.select(*key)).select(*key), key, "left_anti")
-    if (repeated := large_groups(objects, key, "count(*) > 1")) is None:
-        return objects
-    single, several = split_groups(objects, repeated)
-    first = several.groupBy(*key).agg(F.expr("min(struct(modified_at, text)) AS first"))
-    return single.unionByName(first.select(*key, "first.*"))
-
-
 def backfill_objects(
     spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = "", max_files: int | None = None
 ) -> DataFrame:
@@ -43,11 +27,10 @@ def backfill_objects(
 
     def ingest(batch: DataFrame, label: str) -> None:
         # The events, which mark keys as seen, go last: a batch that is repeated must find the same objects fresh.
-        fresh = ingested.write(named_objects(_unseen(batch, events)), label)
+        fresh = ingested.write(named_objects(unseen(batch, events, "object_key")), label)
         events.write(fresh.select("object_key", F.lit("ingested").alias("event"), run_epoch()), label)
 
-    objects = read_stream(spark, data_dir, "text_objects", max_files)
-    drain(objects.where(F.col("object_key").startswith(prefix)), tables, "backfill", ingest)
+    drain_store(tables, data_dir, "text_objects", "backfill", ingest, prefix, max_files)
     return ingested.read()
 
 
@@ -77,13 +60,14 @@ def stream_document_keyphrases(
 ) -> DataFrame:
     """Extract the keyphrases of each text object as it arrives.
 
-    One that yields none, or on which a model of your own raises, is marked FAILED with the reason.
+    One that yields none, or on which the model or the tag pattern raises, is marked FAILED with the reason.
     """
     job, tables, model = JobConfig().updated(config), Output(spark, output), read_model(spark, data_dir, model)
     results = tables[layouts.OBJECT_KEYPHRASES]
 
     def extract(batch: DataFrame, label: str) -> None:
-        outcomes = document_keyphrases(_unseen(batch, results), ["object_key"], model, job.settings).selectExpr(
+        fresh = unseen(batch, results, "object_key")
+        outcomes = document_keyphrases(fresh, ["object_key"], model, job.settings).selectExpr(
             "object_key",
             "if(size(keyphrases) > 0, 'READY', 'FAILED') AS state",
             "if(size(keyphrases) > 0, null, nvl(error, 'yields no keyphrase')) AS reason",
@@ -92,6 +76,5 @@ def stream_document_keyphrases(
         )
         results.write(outcomes.select("*", run_epoch()), label)
 
-    objects = read_stream(spark, data_dir, "text_objects", max_files)
-    drain(objects.where(F.col("object_key").startswith(job.source_prefix)), tables, "keyphrases", extract)
+    drain_store(tables, data_dir, "text_objects", "keyphrases", extract, job.source_prefix, max_files)
     return results.read().select("object_key", "state", "keyphrases")

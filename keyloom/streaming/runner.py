@@ -5,11 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from keyloom.sources.tables import Output
+from keyloom.operators.groups import join_texts, large_groups, split_groups
+from keyloom.sources import inputs
+from keyloom.sources.files import stream_whole_files
+from keyloom.sources.tables import Output, Table
+from keyloom.workspace import materialize_as_table
 
+Handler = Callable[[DataFrame, str], object]
 
-def drain(stream: DataFrame, tables: Output, name: str, handle: Callable[[DataFrame, str], object]) -> None:
+
+def drain(stream: DataFrame, tables: Output, name: str, handle: Handler) -> None:
     """Call ``handle(batch, label)`` for every batch that hasn't been handled yet.
 
     A batch that was cut short comes again with the same rows and the same label. A handler that writes
@@ -18,3 +25,32 @@ def drain(stream: DataFrame, tables: Output, name: str, handle: Callable[[DataFr
     writer = stream.writeStream.outputMode("update").trigger(availableNow=True)
     writer = writer.option("checkpointLocation", f"{tables.folder}/progress/{name}")
     writer.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}")).start().awaitTermination()
+
+
+def drain_store(
+    tables: Output, data_dir: str, table: str, name: str, handle: Handler, prefix: str, max_files: int | None
+) -> None:
+    """``drain`` the objects under a path prefix, whether they are rows of a table or the plain files themselves."""
+    spark, key = tables.spark, inputs.WHOLE_FILES[table][0]
+    if (folder := inputs.plain_folder(spark, data_dir, table)) is None:
+        rows = inputs.read_stream(spark, data_dir, table, max_files)
+        drain(rows.where(F.col(key).startswith(prefix)), tables, name, handle)
+        return
+    files = stream_whole_files(spark, folder, f"{tables.folder}/listings/{name}", prefix, max_files)
+    # A handler may scan its batch several times, and each scan would open every file again.
+    rows, name = inputs.files_as_table(files, table), f"{name}_files"
+    drain(rows, tables, name, lambda batch, label: handle(materialize_as_table(batch), label))
+
+
+def unseen(objects: DataFrame, seen: Table, key: str) -> DataFrame:
+    """One row for each ``key`` that isn't in ``seen`` yet, whichever files it comes in: the one modified first.
+
+    Only the buckets of the batch's keys are read, and only the contents of repeated keys are compared.
+    """
+    if seen.labels():
+        objects = join_texts(objects, seen.read_matching(objects.select(key)).select(key), [key], "left_anti")
+    if (repeated := large_groups(objects, [key], "count(*) > 1")) is None:
+        return objects
+    single, several = split_groups(objects, repeated)
+    first = F.min(F.struct("modified_at", *objects.drop(key, "modified_at").columns))
+    return single.unionByName(several.groupBy(key).agg(first.alias("first")).select(key, "first.*"))

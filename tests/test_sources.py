@@ -36,7 +36,7 @@ def test_store_that_only_spark_opens_is_read_whole_or_not_at_all(spark, tmp_path
     def refuse(uri):
         raise OSError(f"no client for {uri}")
 
-    monkeypatch.setattr(files, "_open_store", refuse)
+    monkeypatch.setattr(files, "open_store", refuse)
     put(tmp_path / "sub/a b+.txt", b"a")
     assert_same_rows(files.read_whole_files(spark, str(tmp_path)).drop("modified_at"), [("sub/a b+.txt", b"a")])
     put(tmp_path / "_hidden.txt", b"b")
