@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,13 @@ _TOPICS_AS_TEXTS = f"""if(
     null
 )"""
 
+# The kinds of dataset files, each with its folder and extension.
+FILE_KINDS = {"document": ("docs", "txt"), "keys": ("keys", "key"), "topics": ("topics", "json")}
+_UNREADABLE = """CASE
+    WHEN kind = 'topics' AND topics IS NULL THEN 'not UTF-8, or not complete JSON of topics'
+    WHEN kind != 'other' AND content IS NULL THEN 'not UTF-8'
+END"""
+
 # What a loader has for each table. Its documents come first.
 Contents = dict[Layout, DataFrame]
 
@@ -97,34 +105,65 @@ def ingest_article_datasets(spark: SparkSession, data_dir: str, output: str | No
     return contents[layouts.DOCUMENTS]
 
 
-def _decoded_files(spark: SparkSession, data_dir: str, folder: str, extension: str) -> DataFrame:
-    """The files of one kind, with their stem as ``document_id`` and their ``content`` if it is UTF-8."""
-    files = read_table(spark, data_dir, "dataset_files").where(F.col("file_path").startswith(f"{folder}/"))
-    columns = {"document_id": file_stem("file_path", folder, extension), "content": utf8_text("file_bytes")}
-    return files.withColumns(columns).where("document_id IS NOT NULL")
-
-
-def _unreadable(files: DataFrame, kind: str, reason: str = "not UTF-8") -> dict[Layout, DataFrame]:
-    quarantine = layouts.quarantine(kind, SCHEMAS["dataset_files"])
-    return {quarantine: files.where("content IS NULL").withColumn("reason", F.lit(reason))}
-
+def parse_files(files: DataFrame) -> DataFrame:
+    """Dataset files with their ``kind``, ``size_bytes``, their stem as ``document_id``, and what they hold.
 
-def _document_files(
-    spark: SparkSession,
-    data_dir: str,
-    language_code: str = Settings.language_code,
-    country_code: str = RowFilter.country_code,
-) -> Contents:
-    files = _decoded_files(spark, data_dir, "docs", "txt")
-    records = files.where("content IS NOT NULL").withColumns(
+    That is the ``text`` of a document, the ``keyphrases`` of a key file, or a map of ``topics``. An unreadable file has
+    a ``reason`` instead, and is the only one to keep its bytes.
+    """
+    stems = {kind: file_stem("file_path", *form) for kind, form in FILE_KINDS.items()}
+    kind = F.coalesce(*(F.when(stem.isNotNull(), kind) for kind, stem in stems.items()), F.lit("other"))
+    named = files.withColumns({"kind": kind, "document_id": F.coalesce(*stems.values())})
+    named = named.withColumns({"size_bytes": F.length("file_bytes").cast("bigint"), "content": utf8_text("file_bytes")})
+    phrases = F.filter(text.lines("content"), lambda line: F.size(text.words(line)) > 1)
+    parsed = named.withColumns(
         {
-            "text": F.regexp_replace("content", "\r\n?", "\n"),
-            "timestamp_ms": F.lit(time.time_ns() // 1_000_000),
-            "language_code": F.lit(language_code),
-            "country_code": F.lit(country_code),
+            "text": F.when(F.col("kind") == "document", F.regexp_replace("content", "\r\n?", "\n")),
+            "keyphrases": F.when((F.col("kind") == "keys") & F.isnotnull("content"), phrases),
+            "topics": F.when(F.col("kind") == "topics", parse_json("content", _TOPICS, _TOPICS_AS_TEXTS)),
         }
     )
-    return {layouts.DOCUMENT_RECORDS: records, **_unreadable(files, "document_files")}
+    judged = parsed.withColumn("reason", F.expr(_UNREADABLE)).drop("content")
+    return judged.withColumn("file_bytes", F.expr("nvl2(reason, file_bytes, null)"))
+
+
+def document_records(
+    files: DataFrame, language_code: str = Settings.language_code, country_code: str = RowFilter.country_code
+) -> Contents:
+    stamps = {"timestamp_ms": time.time_ns() // 1_000_000, "language_code": language_code, "country_code": country_code}
+    stamped = files.withColumns({name: F.lit(value) for name, value in stamps.items()})
+    return {layouts.DOCUMENT_RECORDS: stamped.where("kind = 'document' AND reason IS NULL")}
+
+
+def key_records(files: DataFrame) -> Contents:
+    return {layouts.GOLD: files.where("kind = 'keys' AND reason IS NULL").withColumn("dataset", F.lit(FILE_DATASET))}
+
+
+def topic_records(files: DataFrame) -> Contents:
+    """The latest text of each document and gold list of each topic, with the ``version`` of the file that has it."""
+    version = "struct(modified_at, file_path) AS version"
+    topics, newest = files.selectExpr(version, "posexplode(topics) AS (place, topic_id, topic)"), F.max("version")
+    latest_list = F.expr("max_by(nvl(topic.keyphrases, array()), struct(version, place)) AS keyphrases")
+    gold = topics.groupBy(F.expr("topic_id AS document_id")).agg(latest_list, newest.alias("version"))
+    texts = topics.selectExpr("*", "posexplode(topic.documents) AS (entry, document_name, text)").dropna(subset="text")
+    latest_text = F.expr("max_by(text, struct(version, place, entry)) AS text")
+    return {
+        layouts.TOPIC_DOCUMENTS: texts.groupBy("topic_id", "document_name").agg(latest_text, newest.alias("version")),
+        layouts.GOLD: gold.withColumn("dataset", F.lit(TOPIC_DATASET)),
+    }
+
+
+def _files_of(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return parse_files(read_table(spark, data_dir, "dataset_files", prefix=f"{FILE_KINDS[kind][0]}/"))
+
+
+def _unreadable(files: DataFrame, name: str) -> Contents:
+    return {layouts.quarantine(name, SCHEMAS["dataset_files"]): files.dropna(subset="reason")}
+
+
+def _document_files(spark: SparkSession, data_dir: str, *language_and_country: str) -> Contents:
+    files = _files_of(spark, data_dir, "document")
+    return document_records(files, *language_and_country) | _unreadable(files, "document_files")
 
 
 def ingest_document_files(
@@ -139,10 +178,8 @@ def ingest_document_files(
 
 
 def _key_files(spark: SparkSession, data_dir: str) -> Contents:
-    files = _decoded_files(spark, data_dir, "keys", "key")
-    phrases = F.filter(text.lines("content"), lambda line: F.size(text.words(line)) > 1)
-    records = files.withColumns({"dataset": F.lit(FILE_DATASET), "keyphrases": phrases})
-    return {layouts.GOLD: records.where("content IS NOT NULL"), **_unreadable(files, "key_files")}
+    files = _files_of(spark, data_dir, "keys")
+    return key_records(files) | _unreadable(files, "key_files")
 
 
 def ingest_key_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -151,20 +188,8 @@ def ingest_key_files(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def _topic_files(spark: SparkSession, data_dir: str) -> Contents:
-    files = _decoded_files(spark, data_dir, "topics", "json")
-    files = files.withColumn("content", parse_json("content", _TOPICS, _TOPICS_AS_TEXTS))
-    files = materialize(files.withColumn("file_bytes", F.expr("if(content IS NULL, file_bytes, null)")))
-    topics = files.selectExpr("modified_at", "file_path", "posexplode(content) AS (place, topic_id, topic)")
-    gold = topics.groupBy("topic_id").agg(
-        F.expr("max_by(nvl(topic.keyphrases, array()), struct(modified_at, file_path, place)) AS keyphrases")
-    )
-    versions = topics.selectExpr("*", "posexplode(topic.documents) AS (entry, document_name, text)")
-    latest_text = F.expr("max_by(text, struct(modified_at, file_path, place, entry)) AS text")
-    return {
-        layouts.TOPIC_DOCUMENTS: versions.dropna(subset="text").groupBy("topic_id", "document_name").agg(latest_text),
-        layouts.GOLD: gold.selectExpr(f"'{TOPIC_DATASET}' AS dataset", "topic_id AS document_id", "keyphrases"),
-        **_unreadable(files, "topic_files", "not UTF-8, or not complete JSON of topics"),
-    }
+    files = materialize(_files_of(spark, data_dir, "topics"))
+    return topic_records(files) | _unreadable(files, "topic_files")
 
 
 def ingest_topic_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -176,11 +201,16 @@ def ingest_topic_files(spark: SparkSession, data_dir: str, output: str | None =
     return join_skewed(texts, records.selectExpr("document_id AS topic_id", "keyphrases"), ["topic_id"])
 
 
+def publish_together(tables: Output, loads: Iterable[Contents], label: str | None = None) -> None:
+    """Publish what several loaders have in one write per table, so that none replaces the rows of another."""
+    merged = {}
+    for layout, rows in (pair for contents in loads for pair in contents.items()):
+        rows = tables[layout].conform(rows)
+        merged[layout] = merged[layout].union(rows) if layout in merged else rows
+    tables.publish(merged, label)
+
+
 def ingest_everything(tables: Output, data_dir: str) -> None:
-    """Load the datasets of every form in one write per table, so that none replaces the rows of another."""
-    loaders, merged = (_plain_tokens, _treebank_tokens, _articles, _document_files, _key_files, _topic_files), {}
-    for contents in in_parallel(tables.spark, *(partial(load, tables.spark, data_dir) for load in loaders)):
-        for layout, rows in contents.items():
-            rows = tables[layout].conform(rows)
-            merged[layout] = merged[layout].union(rows) if layout in merged else rows
-    tables.publish(merged)
+    """Load the datasets of every form."""
+    loaders = _plain_tokens, _treebank_tokens, _articles, _document_files, _key_files, _topic_files
+    publish_together(tables, in_parallel(tables.spark, *(partial(load, tables.spark, data_dir) for load in loaders)))

@@ -38,6 +38,14 @@ MOST_FREQUENT = Layout(
     partition_by=_LENGTH,
 )
 TOP_PHRASES = Layout("top_phrases", "corpus_id string, phrase_rank int, ngram string, score double", "json", _CORPUS)
+PHRASE_TREES = Layout(
+    "phrase_trees",
+    "corpus_id string, phrase_rank int, ngram string, parent_rank int, merge_distance double, branch_size int,"
+    " preferred_term string",
+    key=_CORPUS,
+    lookup_by=_CORPUS,
+    sort_by="corpus_id",
+)
 
 # Keyphrases: of built corpora, which may share a tag; of every run ever made; and of each tag's newest run.
 _KEYPHRASE = "tag string, phrase_rank int, keyphrase string, score double, run_epoch bigint"
@@ -120,10 +128,18 @@ EXPERIMENT_METRICS = Layout("experiment_metrics", f"{METRICS.schema}, rouge_l do
 _BY_CORPUS = {"lookup_by": _CORPUS, "sort_by": "corpus_id"}
 TOTALS = Layout("totals", FREQUENCIES.schema, key=_NGRAM_KEY, **_BY_CORPUS)
 FEED_TOTALS = Layout("feed_totals", FREQUENCIES.schema, key=_NGRAM_KEY, **_BY_CORPUS)
-MERGED_TOTALS = Layout("merged_totals", f"{TOTALS.schema}, merge_action string, increment string", key=_NGRAM_KEY)
-# The delivered files that each increment of the merged totals has taken in (change 1) or given up (change -1).
-MERGED_FILES = Layout(
-    "merged_files", "corpus_id string, file bigint, delivery bigint, change int, increment string", sort_by="corpus_id"
+MERGED_TOTALS = Layout(
+    "merged_totals", f"{TOTALS.schema}, merge_action string, increment string", key=_NGRAM_KEY, **_BY_CORPUS
+)
+# The deliveries that each increment of the merged totals has taken in (change 1) or retracted (change -1), what each of
+# them added, and which of their lines every stored file holds.
+_DELIVERY = "file bigint, delivery bigint, added_by string"
+MERGED_FILES = Layout("merged_files", f"corpus_id string, {_DELIVERY}, change int, increment string")
+MERGED_LEDGER = Layout("merged_ledger", f"{TOTALS.schema}, {_DELIVERY}", **_BY_CORPUS)
+PARTIAL_SOURCES = Layout(
+    "partial_sources",
+    "source bigint, stored_at timestamp, corpus_id string, file bigint, written_at timestamp, lines bigint,"
+    " checksum bigint",
 )
 STREAMED_MANIFEST = Layout(
     "streamed_manifest", "corpus_id string, file_id bigint, doc_id bigint, text string", sort_by="file_id"
@@ -152,6 +168,24 @@ OBJECT_KEYPHRASES = Layout(
     "object_key string, state string, reason string, keyphrases array<string>, scores array<double>, run_epoch bigint",
     lookup_by=_OBJECT,
 )
+OBJECT_DIGESTS = Layout("object_digests", "corpus_id string, object_key string, digest binary", key=_CORPUS)
+REFRESHES = Layout(
+    "refreshes",
+    "corpus_id string, action string, added bigint, removed bigint, overwritten bigint, old_keyphrases array<string>",
+)
+REPLAYED_FILES = Layout(
+    "replayed_files",
+    "file_path string, size_bytes bigint, kind string, ingested boolean, texts array<string>, keyphrases array<string>",
+    lookup_by=("file_path",),
+)
+UNREADABLE_FILES = Layout("quarantine/replayed_files", f"{SCHEMAS['dataset_files']}, reason string", "json")
+# The file that each text and gold list of a topic was last taken from.
+TOPIC_VERSIONS = Layout(
+    "topic_versions",
+    "record string, version struct<modified_at: timestamp, file_path: string>",
+    key=("record",),
+    lookup_by=("record",),
+)
 EVENT_LOG = Layout("event_log", SCHEMAS["corpus_events"], **_BY_CORPUS)
 
 # Learned models.
