@@ -14,6 +14,7 @@ from keyloom.operators import metrics, scoring
 from keyloom.operators.candidates import document_ngrams
 from keyloom.operators.groups import join_skewed, top_per_group
 from keyloom.operators.manifests import OBJECT_PARTS, object_manifest
+from keyloom.plans import ledger
 from keyloom.plans.manifests import folder_documents
 from keyloom.session import in_parallel
 from keyloom.sources import layouts
@@ -42,12 +43,9 @@ DEFAULT_CUTOFF = 1743465600
 DEFAULT_EXPORT_LIMIT = 2**24 // Settings.max_length
 
 
-def _archived_partials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.stack_partials(*(read_table(spark, data_dir, f"{kind}_partials") for kind in ("freq", "contrib")))
-
-
 def _archived_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.add_partials(_archived_partials(spark, data_dir), CORPUS)
+    lines = (read_table(spark, data_dir, f"{kind}_partials") for kind in ("freq", "contrib"))
+    return metrics.add_partials(metrics.stack_partials(*lines), CORPUS)
 
 
 def archived_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,62 +124,21 @@ def reduce_ngram_partials(spark: SparkSession, data_dir: str, output: str | None
     return metrics.add_totals(stacked, CORPUS)
 
 
-def _unmerged_files(partials: DataFrame, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The changes that bring the list of merged files up to date, and the corpora that must be added up anew.
-
-    Those have a file that has changed since it was merged, and all their merged files are still there.
-    """
-    file, delivery = ["corpus_id", "file"], ["corpus_id", "file", "delivery"]
-    deliveries = partials.groupBy(*file, "written_at").agg(
-        F.expr("xxhash64(written_at, count(*), sum(hash(ngram, freq, contrib))) AS delivery")
-    )
-    present = materialize(deliveries)
-    known = merged.groupBy(*delivery).agg(F.sum("change").alias("change")).where("change > 0")
-    vanished = known.join(present, delivery, "left_anti")
-    incomplete = known.join(present, file, "left_anti")
-    redone = materialize_as_table(vanished.select(*CORPUS).distinct().join(incomplete, CORPUS, "left_anti"))
-    added = present.join(known, delivery, "left_anti").withColumn("change", F.lit(1))
-    dropped = vanished.join(redone, CORPUS).withColumn("change", F.lit(-1))
-    return materialize_as_table(added.unionByName(dropped, allowMissingColumns=True)), redone
-
-
-def _merge_increment(tables: Output, partials: DataFrame, label: str) -> None:
-    """Add the files that the totals lack. They count as merged only once the totals of the same label are written."""
-    table, files = tables[layouts.MERGED_TOTALS], tables[layouts.MERGED_FILES]
-    key, done = list(table.layout.key), table.labels()
-    partials = partials.withColumn("file", F.xxhash64(F.isnull("freq"), "ngram_len", "file_name"))
-    changes, redone = _unmerged_files(partials, files.read().where(F.col("increment").isin(done)))
-    if done and changes.isEmpty():
-        return
-    files.write(changes.withColumn("increment", F.lit(label)), label)
-
-    new_files = changes.where("change > 0").selectExpr("corpus_id", "file", "written_at", "true AS is_new")
-    lines = join_skewed(partials, new_files, ["corpus_id", "file", "written_at"], "left")
-    lines = join_skewed(lines, redone.withColumn("anew", F.lit(True)), CORPUS, "left").where("is_new OR anew")
-    stored = table.read().selectExpr(*key, "ngram_freq AS old_freq", "ngram_contrib AS old_contrib", "increment")
-    sums = (
-        f"if(anew, ngram_{it}, coalesce(old_{it} + ngram_{it}, old_{it}, ngram_{it})) AS ngram_{it}"
-        for it in ("freq", "contrib")
-    )
-    merged = metrics.add_partials(lines, [*CORPUS, "anew"]).join(stored, key, "left")
-    merged = merged.selectExpr(*key, *sums, "if(increment IS NULL, 'inserted', 'updated') AS merge_action")
-    replaced = None if redone.isEmpty() else join_skewed(stored, redone, CORPUS, "left_semi")
-    table.write(merged.withColumn("increment", F.lit(label)), label, replaced)
-
-
 def merge_ngram_partials(
     spark: SparkSession, data_dir: str, output: str | None = None, since: int = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Merge the partial files that haven't been merged yet into the stored totals, however late they come.
 
+    A corrected file takes the place of its earlier version, and an archived one keeps counting.
     If ``output`` has no totals yet, they start from the files written before ``since`` (epoch seconds).
     ``merge_action`` tells what the latest increment did to each total.
     """
-    tables, partials = Output(spark, output), _archived_partials(spark, data_dir)
-    table = tables[layouts.MERGED_TOTALS]
+    tables = Output(spark, output)
+    table, files = tables[layouts.MERGED_TOTALS], ledger.PartialFiles(tables, data_dir)
     if not table.labels():
-        _merge_increment(tables, partials.where(f"written_at < timestamp_seconds({since})"), f"initial-{uuid.uuid4()}")
-    _merge_increment(tables, partials, f"increment-{uuid.uuid4()}")
+        earlier = files.deliveries.where(f"written_at < timestamp_seconds({since})")
+        ledger.merge_increment(tables, files, earlier, f"initial-{uuid.uuid4()}")
+    ledger.merge_increment(tables, files, files.deliveries, f"increment-{uuid.uuid4()}")
     latest = [label for label in table.labels() if label.startswith("increment-")][-1:]
     action = F.when(F.col("increment").isin(latest), F.col("merge_action")).otherwise("unchanged")
     return table.read().withColumn("merge_action", action).drop("increment")
