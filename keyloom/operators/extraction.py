@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from keyloom.config import Settings
 from keyloom.models import Model, WordListModel
+from keyloom.operators.best_phrases import BestPhrases
 from keyloom.operators.candidates import contributing_lists
 from keyloom.operators.metrics import manifest_totals, reported_errors
 from keyloom.operators.scoring import score_ngrams, score_sql
@@ -25,15 +26,16 @@ def corpus_scores(
 def corpus_keyphrases(
     manifest: DataFrame, keys: list[str], model: Model, settings: Settings, parts: Sequence[int] | None = None
 ) -> DataFrame:
-    """One row per corpus of a manifest, with its ranked ``keyphrases`` as ``struct<ngram, score>``."""
-    return select_from_scores(corpus_scores(manifest, keys, model, settings, parts), keys, model, settings)
+    """``phrase_rank``, ``keyphrase`` and ``score`` of the keyphrases of every corpus in a manifest."""
+    scores = corpus_scores(manifest, keys, model, settings, parts)
+    return BestPhrases.of(scores, keys, settings.top_k).keyphrases(model, settings)
 
 
 def document_keyphrases(documents: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
     """The ranked ``keyphrases``, possibly none, of every document taken as a corpus of its own.
 
     ``keys`` identify the documents. With a word list every step stays within the document's row, so
-    nothing is shuffled. A document on which another model raises gets no keyphrases, and the ``error``.
+    nothing is shuffled. A document on which the model or the pattern raises gets no keyphrases, and the ``error``.
     """
     if not isinstance(model, WordListModel):
         manifest = documents.selectExpr("*", "1 AS part", "1 AS position")
@@ -46,6 +48,6 @@ def document_keyphrases(documents: DataFrame, keys: list[str], model: Model, set
     score = score_sql("it.ngram_len", "it.occurrences", "it.contribution", "it.log_word_freq")
     ranked = f"sort_array(transform(candidates, it -> struct(-({score}) AS cost, it.ngram AS ngram)))"
     best = f"transform(slice({ranked}, 1, {settings.top_k}), it -> struct(it.ngram AS ngram, -it.cost AS score))"
-    lists = contributing_lists(documents, keys, model, settings).selectExpr(*keys, f"{best} AS phrases")
-    lists = keyphrase_lists(cluster_lists(lists, keys, model, settings), keys)
-    return lists.selectExpr(*keys, "keyphrases", "string(null) AS error")
+    kept = [*keys, "error"]
+    lists = contributing_lists(documents, keys, model, settings).selectExpr(*kept, f"{best} AS phrases")
+    return keyphrase_lists(cluster_lists(lists, kept, model, settings), kept).select(*keys, "keyphrases", "error")

@@ -1,7 +1,8 @@
 """From scored n-grams to keyphrases: the best phrases, their clusters and one representative of each.
 
 However large a corpus is, only its ``top_k`` best phrases reach this stage. They travel as one row with
-the ranked array ``phrases`` of ``struct<ngram, score>``, and many such rows are clustered per batch.
+the ranked array ``phrases`` of ``struct<ngram, score>``, and many such rows are clustered per batch. Lists that
+are too long for that are set apart by ``best_phrases``.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from keyloom.functions.common import DECIMALS
 from keyloom.functions.phrases import without_contained
 from keyloom.functions.vectors import distances, similarities
 from keyloom.models.base import LoadedModel, Model, ModelStep
-from keyloom.operators.groups import group_limit, join_skewed, top_per_group
+from keyloom.operators.groups import top_per_group
 
-_CLUSTER_TOLERANCE, _CLUSTER_STEPS = 1e-6, 100
+CLUSTER_TOLERANCE, CLUSTER_STEPS = 1e-6, 100
 _LIMIT_TOLERANCE, _LIMIT_STEPS = 1e-15, 250
 
 _MEMBER_COLUMNS = {"cluster_id": "int", "cluster_size": "int", "pagerank": "double", "is_representative": "boolean"}
@@ -33,14 +34,15 @@ def top_phrases(scores: DataFrame, keys: list[str], top_k: int) -> DataFrame:
     return top_per_group(scores, keys, [F.desc_nulls_first("score"), "ngram", "ngram_len"], top_k, "phrase_rank")
 
 
-def _gathered(best: DataFrame, keys: list[str]) -> DataFrame:
+def gathered(best: DataFrame, keys: list[str]) -> DataFrame:
+    """Ranked rows as one list of ``phrases`` for each sound corpus."""
     in_order = "sort_array(collect_list(struct(phrase_rank, struct(ngram, score) AS phrase))).phrase AS phrases"
     return best.groupBy(*keys).agg(F.expr(in_order)).where("phrases[0].score IS NOT NULL")
 
 
 def phrase_lists(scores: DataFrame, keys: list[str], top_k: int) -> DataFrame:
     """One row of best ``phrases`` per corpus. A corpus with a faulty n-gram (null score) gets none."""
-    return _gathered(top_phrases(scores, keys, top_k), keys)
+    return gathered(top_phrases(scores, keys, top_k), keys)
 
 
 class _Stack(NamedTuple):
@@ -81,7 +83,7 @@ def _describe_clusters(stack: _Stack, labels: np.ndarray) -> dict[str, pa.Array]
     ranks, leads = np.ones(len(clusters)), np.ones(len(clusters), bool)
     for size in np.unique(sizes[sizes > 1]):
         members = by_cluster[sizes[by_cluster] == size].reshape(-1, size)
-        ranks[members] = graphs.pagerank(vectors[members], scores[members], _CLUSTER_TOLERANCE, _CLUSTER_STEPS)
+        ranks[members] = graphs.pagerank(vectors[members], scores[members], CLUSTER_TOLERANCE, CLUSTER_STEPS)
         leads[members] = np.arange(size) == ranks[members].round(DECIMALS).argmax(1)[:, None]
     columns = zip(_MEMBER_COLUMNS, (labels.ravel().astype(np.int32) + 1, sizes.astype(np.int32), ranks, leads))
     return {name: arrow.nest(values[stack.present.ravel()], stack.present.sum(1)) for name, values in columns}
@@ -135,27 +137,6 @@ def select_from_scores(scores: DataFrame, keys: list[str], model: Model, setting
     return keyphrase_lists(cluster_lists(lists, keys, model, settings), keys)
 
 
-def requested_lists(scores: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
-    """Each request with the ``phrases`` of its corpus, as many as its own ``top_k`` says.
-
-    Requests for more phrases than Spark thins out before a shuffle are ranked apart, so they don't slow the others.
-    """
-    is_long = F.col("top_k") > group_limit(scores.sparkSession)
-    usual, longest = requests.agg(*(F.max(F.when(side, F.col("top_k"))) for side in (~is_long, is_long))).first()
-    lists = phrase_lists(scores, keys, usual or 1).join(requests.where(~is_long), keys)
-    lists = lists.withColumn("phrases", F.slice("phrases", 1, "top_k"))
-    if longest is None:
-        return lists
-    ranked = top_phrases(join_skewed(scores, requests.where(is_long), keys), keys, longest)
-    return lists.unionByName(_gathered(ranked.where("phrase_rank <= top_k"), requests.columns))
-
-
-def select_as_requested(scores: DataFrame, requests: DataFrame, keys: list[str], model: Model) -> DataFrame:
-    """The keyphrase lists under each corpus's own ``top_k``, ``metric`` and ``distance_threshold``."""
-    lists = requested_lists(scores, requests.select(*keys, "top_k", "metric", "distance_threshold"), keys)
-    return keyphrase_lists(cluster_lists(lists, keys, model, None), keys)
-
-
 def select_at_thresholds(lists: DataFrame, keys: list[str], model: Model, percentages: Sequence[int]) -> DataFrame:
     """The keyphrase lists under several cosine thresholds, which ``threshold_pct`` tells apart."""
     clustered = cluster_lists(lists, keys, model, Settings(), [percentage / 100 for percentage in percentages])
@@ -179,6 +160,51 @@ def keyphrase_forms(clustered: DataFrame, keys: list[str]) -> DataFrame:
     return rows.selectExpr(*keys, "phrase_rank", "keyphrase", forms)
 
 
+def pagerank_within(phrases: DataFrame, keys: list[str], model: Model) -> DataFrame:
+    """``phrase_rank`` and ``pagerank`` of phrases whose ``keys`` name a cluster that is small enough for a row."""
+
+    def step(batch: pa.RecordBatch, loaded: LoadedModel) -> arrow.Batches:
+        for stack in _stacks(batch, loaded):
+            labels = np.where(stack.present, 0, np.arange(stack.present.shape[1]))
+            members, owners = arrow.unnest(stack.rows["phrases"])
+            ranks = _describe_clusters(stack, labels)["pagerank"]
+            columns = {"phrase_rank": members.field("phrase_rank"), "pagerank": ranks.flatten()}
+            yield arrow.batch_with(stack.rows, keys, owners, **columns)
+
+    in_order = F.expr("sort_array(collect_list(struct(phrase_rank, ngram, score))) AS phrases")
+    return _map_lists(phrases.groupBy(*keys).agg(in_order), model, step, keys, ["phrase_rank int", "pagerank double"])
+
+
+def list_trees(lists: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
+    """Merge each list until one cluster remains, and give a row per phrase.
+
+    Besides ``phrase_rank`` and ``ngram`` it has the ``parent_rank`` that it was merged into, the ``merge_distance``,
+    its ``branch_size`` until then, and as ``preferred_term`` the representative of its cluster at the set threshold.
+    """
+
+    def step(batch: pa.RecordBatch, loaded: LoadedModel) -> arrow.Batches:
+        for stack in _stacks(batch, loaded):
+            present, unlimited = stack.present, np.full(len(stack.rows), np.inf)
+            owners, index = np.nonzero(present)
+            into, heights = graphs.average_linkage(stack.vectors, settings.metric, present.sum(1), unlimited)
+            labels = graphs.cut_tree(into, heights, np.full(len(into), settings.distance_threshold))
+            leaders = np.flatnonzero(_describe_clusters(stack, labels)["is_representative"].flatten())
+            leader_of, ngrams = np.zeros(present.shape, int), stack.rows["phrases"].flatten().field("ngram")
+            leader_of[owners[leaders], labels[present][leaders]] = leaders
+            columns = {
+                "phrase_rank": index.astype(np.int32) + 1,
+                "ngram": ngrams,
+                "parent_rank": pa.array(into[present] + 1, pa.int32(), mask=index == 0),
+                "merge_distance": pa.array(heights[present] + 0, mask=index == 0),
+                "branch_size": graphs.branch_sizes(into, present.astype(np.int32))[present],
+                "preferred_term": ngrams.take(leader_of[owners, labels[present]]),
+            }
+            yield arrow.batch_with(stack.rows, keys, owners, **columns)
+
+    added = "phrase_rank int, ngram string, parent_rank int, merge_distance double, branch_size int"
+    return _map_lists(lists, model, step, keys, [added, "preferred_term string"])
+
+
 def list_pagerank(lists: DataFrame, keys: list[str], model: Model) -> DataFrame:
     """Each phrase's ``pagerank`` in the similarity graph of its whole list, iterated to the limit."""
 

@@ -12,6 +12,7 @@ from keyloom.config import JobConfig, Settings, chosen_stages
 from keyloom.functions.common import each_of, run_epoch
 from keyloom.models import Model
 from keyloom.operators import exact_match, rouge, selection
+from keyloom.operators.best_phrases import BestPhrases
 from keyloom.operators.extraction import corpus_keyphrases, corpus_scores, document_keyphrases
 from keyloom.operators.manifests import OBJECT_PARTS, object_manifest
 from keyloom.plans.builds import Build, build_corpora
@@ -72,8 +73,8 @@ def experiment_exact_match(
 
     def extract(build: Build) -> DataFrame:
         manifest = object_manifest(build.own(documents), CORPUS)
-        lists = corpus_keyphrases(manifest, CORPUS, model, job.settings, OBJECT_PARTS)
-        return selection.keyphrase_rows(lists, CORPUS).withColumn("tag", F.col("corpus_id"))
+        keyphrases = corpus_keyphrases(manifest, CORPUS, model, job.settings, OBJECT_PARTS)
+        return keyphrases.withColumn("tag", F.col("corpus_id"))
 
     keyphrases = build_corpora(tables, new_corpora(documents), extract, job.recipe("experiment", model.fingerprint))
     counts = exact_match.hit_counts(keyphrases, gold_phrases(spark, data_dir), TAG)
@@ -93,13 +94,12 @@ def tune_distance_threshold(
     job, model, keys = JobConfig().updated(config), read_model(spark, data_dir, model), [*TAG, "threshold_pct"]
     manifest = object_manifest(tagged_documents(spark, data_dir, job.source_prefix), TAG)
     scores = corpus_scores(manifest, TAG, model, job.settings, OBJECT_PARTS)
-    lists = selection.phrase_lists(scores, TAG, job.settings.top_k)
-    lists = materialize(selection.select_at_thresholds(lists, TAG, model, threshold_pcts))
+    keyphrases = materialize(BestPhrases.of(scores, TAG, job.settings.top_k).keyphrases_at(model, threshold_pcts))
     references, corpora = (
         rows.withColumn("threshold_pct", each_of(threshold_pcts))
         for rows in (gold_phrases(spark, data_dir), folder_corpora(spark, data_dir, job.source_prefix))
     )
-    counts = exact_match.hit_counts(selection.keyphrase_rows(lists, keys), references, keys)
+    counts = exact_match.hit_counts(keyphrases, references, keys)
     results = dataset_metrics(corpora, counts, ["threshold_pct"])
     settings = {**asdict(job.settings), "metric": "cosine", "distance_threshold": F.expr("threshold_pct / 100")}
     results = publish_metrics(Output(spark, output), results, F.expr("'threshold-' || threshold_pct"), settings)
@@ -129,7 +129,7 @@ def _extract_loaded(tables: Output, model: Model, settings: Settings) -> None:
         lambda: materialize(document_keyphrases(singles, keys, model, settings)),
         lambda: corpus_keyphrases(object_manifest(topics, TAG), TAG, model, settings, OBJECT_PARTS),
     )
-    rows = selection.keyphrase_rows(alone, TAG).union(selection.keyphrase_rows(together, TAG))
+    rows = selection.keyphrase_rows(alone, TAG).union(together)
     corpora = singles.union(topics).selectExpr("tag AS corpus_id")
     errors = alone.dropna(subset="error").selectExpr("tag AS corpus_id", "'FAILED' AS state", "error AS reason")
     keyphrases = rows.select("*", F.expr("tag AS corpus_id"), run_epoch())

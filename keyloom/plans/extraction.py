@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyloom.config import JobConfig, RowFilter
+from keyloom.config import JobConfig, RowFilter, Settings
 from keyloom.functions.keys import parent_folder
 from keyloom.models import Model, WordListModel
 from keyloom.models.snapshots import load_snapshots
 from keyloom.operators import selection
+from keyloom.operators.best_phrases import BestPhrases
 from keyloom.operators.extraction import corpus_keyphrases, document_keyphrases
 from keyloom.operators.manifests import OBJECT_PARTS, object_manifest, row_manifest, select_rows
 from keyloom.plans import manifests
@@ -37,6 +38,9 @@ __all__ = [
 # Topics are followed from January to June 2025, unless the config names another range.
 DEFAULT_TREND_CONFIG = JobConfig(rows=RowFilter(start=1735689600, end=1751328000))
 
+# How the registry's recipes name corpora that are id folders.
+ID_FOLDERS = "ids"
+
 _KEYPHRASE = ["phrase_rank", "keyphrase", "score"]
 
 
@@ -45,6 +49,12 @@ def new_corpora(documents: DataFrame) -> DataFrame:
     return documents.select("corpus_id").distinct().selectExpr("*", "corpus_id AS corpus_name", "'CREATING' AS state")
 
 
+def tagged_keyphrases(scores: DataFrame, model: Model, settings: Settings) -> DataFrame:
+    """The keyphrases of scored corpora, each with its own id as ``tag``."""
+    keyphrases = BestPhrases.of(scores, CORPUS, settings.top_k).keyphrases(model, settings)
+    return keyphrases.withColumn("tag", F.col("corpus_id"))
+
+
 def _build_in_stages(
     tables: Output,
     kind: str,
@@ -63,8 +73,7 @@ def _build_in_stages(
             layouts.MANIFEST, lambda: whole if is_first else to_manifest(build.own(documents), CORPUS)
         )
         scores = build.scores(manifest, model, job.settings, parts)
-        lists = selection.select_from_scores(scores, CORPUS, model, job.settings)
-        return selection.keyphrase_rows(lists, CORPUS).withColumn("tag", F.col("corpus_id"))
+        return tagged_keyphrases(scores, model, job.settings)
 
     keyphrases = build_corpora(tables, new_corpora(documents), extract, job.recipe(kind, model.fingerprint))
     return keyphrases.select("tag", *_KEYPHRASE)
@@ -79,8 +88,8 @@ def keyphrases_from_objects(
     Called again with the same ``output`` and ``config``, it builds only what isn't READY yet.
     """
     job, load_model = JobConfig().updated(config), partial(read_model, spark, data_dir, model)
-    documents = manifests.folder_documents(spark, data_dir, job.source_prefix)
-    return _build_in_stages(Output(spark, output), "ids", documents, object_manifest, job, load_model, OBJECT_PARTS)
+    tables, documents = Output(spark, output), manifests.folder_documents(spark, data_dir, job.source_prefix)
+    return _build_in_stages(tables, ID_FOLDERS, documents, object_manifest, job, load_model, OBJECT_PARTS)
 
 
 def keyphrases_with_pretrained_models(
@@ -119,7 +128,7 @@ def build_documents(tables: Output, documents: DataFrame, job: JobConfig, model:
 
     def extract(build: Build) -> DataFrame:
         lists = document_keyphrases(build.own(documents), keys, model, job.settings)
-        if not isinstance(model, WordListModel):
+        if job.settings.pos_pattern or not isinstance(model, WordListModel):
             lists = materialize_as_table(lists)
             build.note_errors(lists.dropna(subset="error"))
         return selection.keyphrase_rows(lists, keys)
@@ -149,13 +158,10 @@ def keyphrases_by_month(
     rows = select_rows(read_table(spark, data_dir, "source_texts"), job.settings.language_code, job.rows)
     month = "trunc(date_from_unix_date(int(floor(timestamp_ms / 86400000))), 'month') AS month_start"
     manifest = row_manifest(rows.selectExpr("feed", month, "file_id", "doc_id", "text"), keys)
-    lists = corpus_keyphrases(manifest, keys, read_model(spark, data_dir, model), job.settings)
-    # A feed has one row per month here, so this window is small.
-    months = Window.partitionBy("feed").orderBy("month_start")
-    lists = lists.withColumn("previous", F.lag(F.expr("struct(month_start, keyphrases.ngram AS ngram)")).over(months))
-    seen = "previous.month_start <=> add_months(month_start, -1) AND array_contains(previous.ngram, keyphrase)"
-    phrases = selection.keyphrase_rows(lists, [*keys, "previous"])
-    return phrases.selectExpr(*keys, *_KEYPHRASE, f"NOT ({seen}) AS is_new")
+    phrases = corpus_keyphrases(manifest, keys, read_model(spark, data_dir, model), job.settings)
+    # A feed has a keyphrase once a month at most, so this window is small.
+    last_seen = F.lag("month_start").over(Window.partitionBy("feed", "keyphrase").orderBy("month_start"))
+    return phrases.withColumn("is_new", ~last_seen.eqNullSafe(F.add_months("month_start", -1)))
 
 
 def keyphrases_by_locale(
@@ -165,5 +171,4 @@ def keyphrases_by_locale(
     settings, keys = JobConfig().updated(config).settings, ["language_code", "country_code"]
     rows = read_table(spark, data_dir, "source_texts").select(*keys, "file_id", "doc_id", "text")
     rows = rows.where("text IS NOT NULL AND length(language_code) = 2 AND length(country_code) IN (0, 2)")
-    lists = corpus_keyphrases(row_manifest(rows, keys), keys, read_model(spark, data_dir, model), settings)
-    return selection.keyphrase_rows(lists, keys)
+    return corpus_keyphrases(row_manifest(rows, keys), keys, read_model(spark, data_dir, model), settings)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.config import JobConfig
 from keyloom.functions import text
 from keyloom.models import Model
-from keyloom.operators import selection
+from keyloom.operators.best_phrases import BestPhrases
 from keyloom.operators.extraction import corpus_scores
 from keyloom.operators.groups import join_skewed, spread
 from keyloom.operators.manifests import OBJECT_PARTS, object_manifest
@@ -33,8 +33,7 @@ def index_documents_by_keyphrase(
     job, model = JobConfig().updated(config), read_model(spark, data_dir, model)
     documents = tagged_documents(spark, data_dir, job.source_prefix)
     scores = corpus_scores(object_manifest(documents, TAG), TAG, model, job.settings, OBJECT_PARTS)
-    lists = selection.phrase_lists(scores, TAG, job.settings.top_k)
-    forms = selection.keyphrase_forms(selection.cluster_lists(lists, TAG, model, job.settings), TAG)
+    forms = BestPhrases.of(scores, TAG, job.settings.top_k).forms(model, job.settings)
 
     # With one blank around every word, a phrase is found only as whole words.
     forms = materialize_as_table(forms.selectExpr("*", "' ' || form || ' ' AS phrase"))

@@ -11,13 +11,13 @@ from keyloom.config import JobConfig, Settings
 from keyloom.functions.common import each_of, run_epoch
 from keyloom.models import Model
 from keyloom.operators import selection
+from keyloom.operators.best_phrases import BestPhrases
 from keyloom.operators.groups import deal
 from keyloom.plans.counting import CORPUS, archived_scores
 from keyloom.session import in_parallel
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model
 from keyloom.sources.tables import Output
-from keyloom.workspace import materialize
 
 __all__ = [
     "cluster_pagerank",
@@ -34,13 +34,19 @@ __all__ = [
 DEFAULT_METRIC_THRESHOLDS = {"euclidean": 0.75, "manhattan": 3.5}
 
 
-def _best_lists(
-    spark: SparkSession, data_dir: str, top_k: int, model: Model | None, sound_corpora_only: bool = False
-) -> tuple[DataFrame, Model]:
-    scores, model = in_parallel(
-        spark, lambda: archived_scores(spark, data_dir), lambda: read_model(spark, data_dir, model)
-    )
-    return selection.phrase_lists(scores if sound_corpora_only else scores.dropna(subset="score"), CORPUS, top_k), model
+def _scores_and_model(spark: SparkSession, data_dir: str, model: Model | None) -> list:
+    return in_parallel(spark, lambda: archived_scores(spark, data_dir), lambda: read_model(spark, data_dir, model))
+
+
+def _best_lists(spark: SparkSession, data_dir: str, model: Model | None) -> tuple[DataFrame, Model]:
+    scores, model = _scores_and_model(spark, data_dir, model)
+    return selection.phrase_lists(scores.dropna(subset="score"), CORPUS, Settings.top_k), model
+
+
+def archived_phrases(spark: SparkSession, data_dir: str, top_k: int, model: Model | None) -> tuple[BestPhrases, Model]:
+    """The best scored phrases of the corpora in the partial files, sound or not, and the model to use on them."""
+    scores, model = _scores_and_model(spark, data_dir, model)
+    return BestPhrases.of(scores.dropna(subset="score"), CORPUS, top_k), model
 
 
 def top_scored_phrases(spark: SparkSession, data_dir: str, top_k: int = Settings.top_k) -> DataFrame:
@@ -51,14 +57,14 @@ def top_scored_phrases(spark: SparkSession, data_dir: str, top_k: int = Settings
 
 def pairwise_phrase_distances(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """Show the similarity and all distances among each corpus's 100 best phrases: at most 4950 rows each."""
-    lists, model = _best_lists(spark, data_dir, Settings.top_k, model)
+    lists, model = _best_lists(spark, data_dir, model)
     return selection.list_distances(deal(lists, CORPUS), CORPUS, model)
 
 
 def _members(spark: SparkSession, data_dir: str, config: str | None, model: Model | None) -> DataFrame:
     settings = JobConfig().updated(config).settings
-    lists, model = _best_lists(spark, data_dir, settings.top_k, model)
-    return selection.cluster_members(selection.cluster_lists(lists, CORPUS, model, settings), CORPUS)
+    best, model = archived_phrases(spark, data_dir, settings.top_k, model)
+    return best.members(model, settings)
 
 
 def cluster_phrases(
@@ -82,7 +88,7 @@ def cluster_phrases_by_metric(
     keys, pairs = [*CORPUS, "metric"], (thresholds or DEFAULT_METRIC_THRESHOLDS).items()
     variants = [Settings(metric=metric, distance_threshold=threshold) for metric, threshold in pairs]
     by_metric = F.create_map(*(F.lit(value) for it in variants for value in (it.metric, it.distance_threshold)))
-    lists, model = _best_lists(spark, data_dir, Settings.top_k, model)
+    lists, model = _best_lists(spark, data_dir, model)
     lists = deal(lists.select("*", F.explode(by_metric).alias("metric", "distance_threshold")), keys)
     clustered = selection.cluster_lists(lists, keys, model, None)
     members = "filter(phrases.ngram, (ngram, index) -> cluster_id[index] = id) AS members"
@@ -94,8 +100,8 @@ def corpus_phrase_pagerank(
     spark: SparkSession, data_dir: str, top_k: int = 1000, model: Model | None = None
 ) -> DataFrame:
     """Rank each corpus's best phrases by their centrality in its whole similarity graph."""
-    lists, model = _best_lists(spark, data_dir, top_k, model)
-    return selection.list_pagerank(deal(lists, CORPUS), CORPUS, model)
+    best, model = archived_phrases(spark, data_dir, top_k, model)
+    return best.centralities(model)
 
 
 def select_keyphrases(
@@ -107,15 +113,10 @@ def select_keyphrases(
     representatives that lie inside a better one are dropped.
     """
     settings, tables = JobConfig().updated(config).settings, Output(spark, output)
-    lists, model = _best_lists(spark, data_dir, settings.top_k, model, sound_corpora_only=True)
-    lists = materialize(lists)
-    best = lists.selectExpr("corpus_id", "posexplode(phrases) AS (index, phrase)")
-    best = best.selectExpr("corpus_id", "index + 1 AS phrase_rank", "phrase.*")
-    chosen = selection.keyphrase_lists(selection.cluster_lists(lists, CORPUS, model, settings), CORPUS)
-    run = selection.keyphrase_rows(chosen, CORPUS).withColumnRenamed("corpus_id", "tag").select("*", run_epoch())
-    written, _ = in_parallel(
-        spark, lambda: tables[layouts.KEYPHRASE_RUNS].write(run), lambda: tables[layouts.TOP_PHRASES].write(best)
-    )
+    scores, model = _scores_and_model(spark, data_dir, model)
+    best = BestPhrases.of(scores, CORPUS, settings.top_k).materialized()
+    run = best.keyphrases(model, settings).withColumnRenamed("corpus_id", "tag").select("*", run_epoch())
+    written, _ = tables.publish({layouts.KEYPHRASE_RUNS: run, layouts.TOP_PHRASES: best.rows()})
     return written.selectExpr("tag AS corpus_id", "phrase_rank", "keyphrase", "score")
 
 
@@ -127,8 +128,8 @@ def keyphrase_parameter_sweep(
     model: Model | None = None,
 ) -> DataFrame:
     """Select keyphrases under several ``top_k`` and cosine thresholds, scoring only once."""
-    lists, model = _best_lists(spark, data_dir, max(top_ks), model, sound_corpora_only=True)
-    keys = [*CORPUS, "top_k"]
+    scores, model = _scores_and_model(spark, data_dir, model)
+    lists, keys = selection.phrase_lists(scores, CORPUS, max(top_ks)), [*CORPUS, "top_k"]
     lists = lists.withColumn("top_k", each_of(top_ks)).withColumn("phrases", F.slice("phrases", 1, "top_k"))
     chosen = selection.select_at_thresholds(deal(lists, keys), keys, model, threshold_pcts)
     return chosen.withColumn("keyphrases", F.col("keyphrases.ngram"))

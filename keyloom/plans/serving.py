@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyloom.config import JobConfig
 from keyloom.models import Model
-from keyloom.operators import selection
+from keyloom.operators.best_phrases import BestPhrases
 from keyloom.operators.groups import join_skewed, spread
 from keyloom.operators.requests import parse_requests
 from keyloom.plans.builds import Build, build_corpora
@@ -34,8 +34,8 @@ def _serve(tables: Output, data_dir: str, raw: DataFrame, model: Model | None) -
         manifest = build.stage(layouts.MANIFEST, lambda: requested_manifest(spark, data_dir, wanted))
         rules = wanted.select("corpus_id", "max_length", "pos_pattern", "language_code")
         scores = build.scores(join_skewed(spread(manifest), rules, CORPUS), model, None)
-        lists = selection.select_as_requested(scores, wanted, CORPUS, model)
-        return selection.keyphrase_rows(lists.join(wanted.select("corpus_id", "tag"), CORPUS), ["corpus_id", "tag"])
+        keyphrases = BestPhrases.requested(scores, wanted, CORPUS).keyphrases(model, None)
+        return keyphrases.join(wanted.select("corpus_id", "tag"), CORPUS)
 
     accepted = parsed.where("state != 'REJECTED'").select("corpus_id", "corpus_name", "state")
     recipe = JobConfig().recipe("requested", model.fingerprint)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from keyloom.config import JobConfig, chosen_stages
 from keyloom.functions.common import run_epoch
 from keyloom.models import Model
-from keyloom.operators import scoring, selection
+from keyloom.operators import scoring
 from keyloom.plans.counting import CORPUS, map_parts, reduce_partials
+from keyloom.plans.extraction import tagged_keyphrases
 from keyloom.plans.manifests import manifest_from_objects
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model
@@ -67,7 +68,6 @@ def build_corpora_in_stages(
         scores = scoring.score_ngrams(tables.require(layouts.FREQUENCIES).read(), CORPUS)
         tables[layouts.SCORES].write(scores, replacing=manifest)
     if "select" in stages:
-        lists = selection.select_from_scores(tables.require(layouts.SCORES).read(), CORPUS, model, job.settings)
-        keyphrases = selection.keyphrase_rows(lists, CORPUS).select("*", F.expr("corpus_id AS tag"), run_epoch())
-        tables[layouts.KEYPHRASES].write(keyphrases, replacing=manifest)
+        keyphrases = tagged_keyphrases(tables.require(layouts.SCORES).read(), model, job.settings)
+        tables[layouts.KEYPHRASES].write(keyphrases.select("*", run_epoch()), replacing=manifest)
     return _report(tables)
