@@ -68,6 +68,30 @@ class Build:
         )
         return scores
 
+    def finish(self, extract: Callable[[], DataFrame], removed: DataFrame | None = None) -> None:
+        """Publish the keyphrases, mark each corpus READY or FAILED, and take the ``removed`` ones off the registry."""
+        written = self.stage(layouts.KEYPHRASES, lambda: extract().select("*", run_epoch()))
+        registry, errors = self.tables[layouts.REGISTRY], self.tables[layouts.BUILD_ERRORS].read_batch(self.label)
+        pending = registry.read_batch(self.label + _OPENED).where("state = 'CREATING'").drop("state")
+        ready = written.where("phrase_rank = 1").selectExpr("corpus_id", "'READY' AS state")
+        ended = pending.join(ready, "corpus_id", "left").fillna("FAILED", "state").join(errors, "corpus_id", "left")
+        reason = "if(state = 'FAILED', nvl(error, 'yields no keyphrase'), null)"
+        record = F.expr(f"struct(state, current_timestamp(), {reason})")
+        changes = {"changed_at": F.current_timestamp(), "build": record}
+        registry.write(ended.withColumns(changes), self.label + _CLOSED, removed)
+
+
+def open_build(tables: Output, corpora: DataFrame, label: str, recipe: str) -> None:
+    """Enter corpora (``corpus_id``, ``corpus_name``, ``state``) in the registry as those of a new build."""
+    changes = {"changed_at": F.current_timestamp(), "recipe": F.lit(recipe), "build": F.expr(_FAILED_AT_ONCE)}
+    tables[layouts.REGISTRY].write(corpora.withColumns(changes), label + _OPENED)
+
+
+def unfinished_build(tables: Output) -> str | None:
+    """The label of a build that was opened, if nothing has happened in the registry since."""
+    label = tables[layouts.REGISTRY].last_label() or ""
+    return label.removesuffix(_OPENED) if label.endswith(_OPENED) else None
+
 
 def build_corpora(
     tables: Output, corpora: DataFrame, extract: Callable[[Build], DataFrame], recipe: str, retry_failed: bool = True
@@ -80,19 +104,10 @@ def build_corpora(
     """
     registry, keyphrases = tables[layouts.REGISTRY], tables[layouts.KEYPHRASES]
 
-    def record(items: DataFrame, label: str, build: str = "null") -> None:
-        changes = {"changed_at": F.current_timestamp(), "recipe": F.lit(recipe), "build": F.expr(build)}
-        registry.write(items.withColumns(changes), label)
-
     def finish(label: str, covers_all: bool) -> None:
         pending = registry.read_batch(label + _OPENED).where("state = 'CREATING'").select("corpus_id", "corpus_name")
         build = Build(tables, label, pending, covers_all)
-        written = build.stage(layouts.KEYPHRASES, lambda: extract(build).select("*", run_epoch()))
-        ready = written.where("phrase_rank = 1").selectExpr("corpus_id", "'READY' AS state")
-        ended = pending.join(ready, "corpus_id", "left").fillna("FAILED", "state")
-        ended = ended.join(tables[layouts.BUILD_ERRORS].read_batch(label), "corpus_id", "left")
-        reason = "if(state = 'FAILED', nvl(error, 'yields no keyphrase'), null)"
-        record(ended, label + _CLOSED, f"struct(state, current_timestamp(), {reason})")
+        build.finish(lambda: extract(build))
 
     history = registry.labels()
     started = [label.removesuffix(_OPENED) for label in history if label.endswith(_OPENED)]
@@ -107,7 +122,7 @@ def build_corpora(
         pending = materialize(corpora.join(finished, "corpus_id", "left_anti"))
     if not history or not pending.isEmpty():
         label = f"{recipe}-{len(started) + 1}"
-        record(pending, label + _OPENED, _FAILED_AT_ONCE)
+        open_build(tables, pending, label, recipe)
         finish(label, covers_all=not history)
     return keyphrases.read_matching(corpora.select(*CORPUS)) if history else keyphrases.read()
 

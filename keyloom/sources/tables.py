@@ -73,6 +73,10 @@ class Table:
         """The labels of all finished writes, oldest first."""
         return [_label(batch) for batch in self._finished()]
 
+    def last_label(self) -> str | None:
+        """The label of the last finished write that changed any rows."""
+        return next((label for label in reversed(self.labels()) if label != _SNAPSHOT), None)
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._current(F.lit(True))

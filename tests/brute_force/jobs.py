@@ -292,6 +292,18 @@ class Expected:
             ranked[corpus] = zip(ngrams, ranking.stationary(self._vectors(phrases), scores))
         return numbered(ranked)
 
+    def build_phrase_hierarchy(self):
+        for corpus, phrases in self._best(None).items():
+            merges, members = ranking.merges(self._vectors(phrases)), list(ranking.members(phrases, self._words))
+            terms = {cluster: ngram for _, ngram, cluster, *_, leads in members if leads}
+            for rank, ngram, cluster, *_ in members:
+                place = (merges[rank - 1][0] + 1, *merges[rank - 1][1:]) if rank > 1 else (None, None, len(phrases))
+                yield corpus, rank, ngram, *place, terms[cluster]
+
+    def cut_phrase_hierarchy(self):
+        lists = self._best(None).items()
+        return [(corpus, *row[:4]) for corpus, own in lists for row in ranking.members(own, self._words, threshold=0.5)]
+
     def _sound(self):
         return {corpus: scores for corpus, (scores, problems) in self._checked.items() if scores and not problems}
 
@@ -324,6 +336,10 @@ class Expected:
     def keyphrases_from_objects(self):
         return numbered(self._folder_keyphrases)
 
+    def refresh_changed_corpora(self):
+        lists = {corpus: [phrase for phrase, _ in found] for corpus, found in self._folder_keyphrases.items()}
+        return [(name, "created", len(own), 0, 0, [], lists.get(name, [])) for name, own in self._corpora.items()]
+
     def keyphrases_by_folder(self):
         folders = grouped((key[: key.rfind("/") + 1], (key, text)) for key, text in self._objects if text is not None)
         return numbered(self._extract(folders, object_parts))
@@ -494,6 +510,21 @@ class Expected:
                 texts.update({(topic_id, name): text for name, text in documents if text is not None})
         return [(*key, text, gold[key[0]]) for key, text in texts.items()]
 
+    def replay_file_store(self):
+        texts, keys = dict(row[:2] for row in self.ingest_document_files()), dict(self.ingest_key_files())
+        for path, content in ((row["file_path"], row["file_bytes"]) for row in self._table("dataset_files")):
+            taken = "other", False, [], []
+            if stem := re.fullmatch(r"docs/([^/]+)\.txt", path):
+                taken = "document", stem[1] in texts, [texts[stem[1]]] if stem[1] in texts else [], []
+            elif stem := re.fullmatch(r"keys/([^/]+)\.key", path):
+                taken = "keys", stem[1] in keys, [], keys.get(stem[1], [])
+            elif re.fullmatch(r"topics/[^/]+\.json", path):
+                topics = [topic for _, topic in sorted((parsing.topics(content) or {}).items())]
+                own = [text for topic in topics for _, text in sorted((topic.get("documents") or {}).items())]
+                gold = [phrase for topic in topics for phrase in topic.get("keyphrases") or []]
+                taken = "topics", parsing.topics(content) is not None, [text for text in own if text is not None], gold
+            yield path, len(content), *taken
+
     # Stored runs and evaluation
 
     @cached_property
@@ -522,6 +553,17 @@ class Expected:
     def read_keyphrases(self):
         return numbered(self._stored)
 
+    def rank_keyphrases_across_corpora(self):
+        runs = grouped(((row["tag"], row["file_name"]), (row["keyphrase"], row["score"])) for row in self._lines)
+        phrases = sorted({row["keyphrase"] for row in self._lines})
+        scores = np.array([[dict(sorted(run)).get(phrase, -np.inf) for phrase in phrases] for run in runs.values()])
+        held, vectors = np.isfinite(scores).astype(int), np.array([self._words.vector(phrase) for phrase in phrases])
+        restart = np.exp(scores - scores.max()).sum(0) / np.exp(scores - scores.max()).sum()
+        links = np.maximum(vectors @ vectors.T, 0) * (held.T @ held) * (1 - np.eye(len(phrases)))
+        moves = np.array([row / row.sum() if row.any() else restart for row in links])
+        ranks = np.linalg.solve(np.eye(len(phrases)) - 0.85 * moves.T, 0.15 * restart)
+        return list(zip(phrases, held.sum(0).tolist(), ranks.tolist()))
+
     def read_references(self):
         return numbered(self._gold)
 
