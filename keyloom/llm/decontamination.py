@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, also where some of their words were changed.
 
-An item with an error budget of ``k`` is cut into ``k + 1`` pieces. As ``k`` edits can't touch them all, every passage
-within the budget holds one piece exactly. Only the surroundings of such hits are aligned with the item.
+From an item with an error budget of ``k``, ``k + 1`` pieces are cut that don't overlap. As ``k`` edits can't touch them
+all, every passage within the budget holds one piece exactly. Only the surroundings of such hits are aligned with the
+item. Any such pieces will do, so rare ones are chosen: a stem that many items share is not looked for by itself.
 """
 
 from __future__ import annotations
@@ -9,17 +10,19 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import expand_ranges, map_texts, offsets_of, use_all_cores
+from keyloom.llm.batches import expand_ranges, map_texts, offsets_of, sum_runs, use_all_cores
 from keyloom.llm.words import WordMemo
 from keyloom.operators.groups import join_skewed
 from keyloom.workspace import materialize_as_table
@@ -37,6 +40,11 @@ _WORD = regex.compile(rf"[{_UNSPACED}]|[[\p{{L}}\p{{N}}\p{{M}}]--[{_UNSPACED}]]+
 _UNLISTED = 0
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
+_LONGEST_PIECE = 6
+_BISECTIONS = 12
+
+# About this many piece hits, or words around them, are held at a time.
+CHUNK_SIZE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -45,8 +53,8 @@ class MatchRules:
 
     # The error budget: how many words may be replaced, added or left out per 100 words of the item, rounded down.
     max_error_percent: int = 25
-    # A shorter item is a commonplace, and counts only if it is all that a document says.
-    min_item_words: int = 5
+    # A shorter item is taken for a commonplace, and counts only if it is all that a document says.
+    min_item_words: int = 1
 
     def __post_init__(self):
         if not 0 <= self.max_error_percent < 100:
@@ -60,7 +68,7 @@ def normalized_words(text: str) -> list[str]:
     return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
 
 
-def edit_distances(pattern: list[int], text: list[int]) -> list[int]:
+def edit_distances(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> list[int]:
     """For each place in ``text``, the edit distance from ``pattern`` to the closest passage that ends there.
 
     Myers' bit-parallel algorithm (1999): a column of the distance matrix is kept as the bit vectors of the rows where
@@ -81,32 +89,89 @@ def edit_distances(pattern: list[int], text: list[int]) -> list[int]:
     return distances
 
 
-def _hash_runs(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    hashes = np.zeros(len(starts), np.uint64)
-    for step in range(length):
-        hashes = (hashes + symbols[step:][starts]) * _HASH_FACTOR
-    return hashes
+def _hash_runs(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that a piece can have: the starts of the runs of so many listed words, and their hashes."""
+    symbols, starts = np.append(symbols, np.uint32(_UNLISTED)), np.flatnonzero(symbols != _UNLISTED)
+    hashes = symbols[starts] * _HASH_FACTOR
+    for length in range(1, _LONGEST_PIECE):
+        yield starts, hashes
+        following = symbols[length:][starts]
+        going_on = np.flatnonzero(following != _UNLISTED)
+        starts, hashes = starts[going_on], (hashes[going_on] + following[going_on]) * _HASH_FACTOR
+    yield starts, hashes
+
+
+def _log_frequencies(symbols: np.ndarray) -> Iterator[np.ndarray]:
+    """Per length, how common each run of words is: by its repeats in the benchmark, and by chance from its words."""
+    chances = np.cumsum(np.append(0, np.log(np.bincount(symbols)[symbols] / len(symbols))))
+    for length, (starts, hashes) in enumerate(_hash_runs(symbols), 1):
+        _, runs, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        yield np.log((counts[runs] - 1) / len(symbols) + np.exp(chances[starts + length] - chances[starts]))
+
+
+def choose_pieces(symbols: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of ``counts`` separate pieces in each item, such that its commonest one is as rare as can be.
+
+    Under a bound on frequency, most pieces fit if each ends as early as it can. Bisection finds each item's bound.
+    """
+    frequencies, offsets, firsts = list(_log_frequencies(symbols)), offsets_of(lengths), offsets_of(counts)
+    base = _LONGEST_PIECE + 1
+
+    def earliest_pieces(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bounds, best = np.repeat(bounds, lengths), np.full(len(symbols) + 2, (len(symbols) + 1) * base)
+        for length in range(_LONGEST_PIECE, 0, -1):
+            starts = np.flatnonzero(frequencies[length - 1] <= bounds[: len(frequencies[length - 1])])
+            best[starts] = (starts + length) * base + length
+        best, pieces = np.minimum.accumulate(best[::-1])[::-1], np.empty(firsts[-1], np.int64)
+        numbers, lasts, places = firsts[:-1], firsts[1:] - 1, offsets[:-1]
+        while len(numbers):
+            pieces[numbers], more = best[places], numbers < lasts
+            numbers, lasts, places = numbers[more] + 1, lasts[more], best[places[more]] // base
+        return np.divmod(pieces, base)
+
+    too_low, enough = np.full(len(lengths), -_LONGEST_PIECE * np.log(len(symbols) + 1)), np.ones(len(lengths))
+    for _ in range(_BISECTIONS):
+        middle = (too_low + enough) / 2
+        fits = earliest_pieces(middle)[0][firsts[1:] - 1] <= offsets[1:]
+        too_low, enough = np.where(fits, too_low, middle), np.where(fits, middle, enough)
+    ends, sizes = earliest_pieces(enough)
+    return ends - sizes, sizes
+
+
+def _chunks(sizes: np.ndarray) -> Iterator[slice]:
+    firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // CHUNK_SIZE, prepend=-1))
+    return (slice(*bounds) for bounds in pairwise([*firsts, len(sizes)]))
 
 
 class _PieceIndex:
-    """The pieces of one length, by their hash. A collision only costs an alignment."""
+    """Pieces by their hash. A collision only costs an alignment."""
 
-    def __init__(self, hashes: np.ndarray, items: np.ndarray, places: np.ndarray):
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        hashes = np.empty(len(starts), np.uint64)
+        for length, (_, runs) in enumerate(_hash_runs(symbols), 1):
+            hashes[sizes == length] = runs[starts[sizes == length]]
         order = np.argsort(hashes)
-        self.hashes, self.items, self.places = hashes[order], items[order], places[order]
+        self._hashes, self._starts, self._lengths = hashes[order], starts[order], set(sizes.tolist())
 
     @cached_property
     def _filter(self) -> np.ndarray:
         present = np.zeros(1 << _FILTER_BITS, bool)
-        present[self.hashes >> (64 - _FILTER_BITS)] = True
+        present[self._hashes >> (64 - _FILTER_BITS)] = True
         return present
 
-    def hits(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For every piece among the hashed runs: where it is, its item, and its place in the item."""
-        possible = self._filter[hashes >> (64 - _FILTER_BITS)]
-        firsts, ends = (np.searchsorted(self.hashes, hashes[possible], side) for side in ("left", "right"))
-        pieces = expand_ranges(firsts, ends - firsts)
-        return np.stack([np.repeat(starts[possible], ends - firsts), self.items[pieces], self.places[pieces]])
+    def hits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where in the words a piece occurs and where it starts in the benchmark, a bounded number at a time."""
+        places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for length, (starts, runs) in enumerate(_hash_runs(symbols), 1):
+            if length in self._lengths:
+                possible = np.flatnonzero(self._filter[(runs >> (64 - _FILTER_BITS)).view(np.int64)])
+                places.append(starts[possible])
+                hashes.append(runs[possible])
+        order = np.argsort(places := np.concatenate(places), kind="stable")
+        places, hashes = places[order], np.concatenate(hashes)[order]
+        firsts, ends = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
+        for some in _chunks(counts := ends - firsts):
+            yield np.repeat(places[some], counts[some]), self._starts[expand_ranges(firsts[some], counts[some])]
 
 
 class ItemMatcher:
@@ -123,15 +188,7 @@ class ItemMatcher:
         self.symbols = np.array([symbol for wording in ids_by_wording for symbol in wording], np.uint32)
         self.lengths = np.array([len(wording) for wording in ids_by_wording], np.int64)
         self.offsets, self.budgets = offsets_of(self.lengths), self.lengths * rules.max_error_percent // 100
-
-        owners = np.repeat(np.arange(len(self.lengths)), self.budgets + 1)
-        numbers = expand_ranges(0, self.budgets + 1)
-        starts, ends = ((numbers + step) * self.lengths[owners] // (self.budgets[owners] + 1) for step in (0, 1))
-        self.pieces = {}
-        for length in np.unique(ends - starts).tolist():
-            chosen = ends - starts == length
-            hashes = _hash_runs(self.symbols, self.offsets[owners[chosen]] + starts[chosen], length)
-            self.pieces[length] = _PieceIndex(hashes, owners[chosen], starts[chosen])
+        self.pieces = _PieceIndex(self.symbols, *choose_pieces(self.symbols, self.lengths, self.budgets + 1))
 
     @cached_property
     def _memo(self) -> WordMemo:
@@ -147,34 +204,50 @@ class ItemMatcher:
         for text, item, start, end in self._regions(symbols, bounds):
             pattern, region = self.symbols[self.offsets[item] : self.offsets[item + 1]], symbols[start:end]
             distances = edit_distances(pattern.tolist(), region.tolist())
-            if (distance := min(distances)) < closest.get((text, item), [self.budgets[item] + 1])[0]:
+            if (distance := min(distances)) <= self.budgets[item]:
                 last = distances.index(distance)
-                size = edit_distances(pattern[::-1].tolist(), region[last::-1].tolist()).index(distance) + 1
-                closest[text, item] = distance, len(pattern), start + last + 1 - size - bounds[text], size
+                backwards = region[last::-1][: len(pattern) + distance].tolist()
+                size = edit_distances(pattern[::-1].tolist(), backwards).index(distance) + 1
+                found = distance, start + last + 1, size
+                closest[text, item] = min(found, closest.get((text, item), found))
         matches = [[] for _ in range(len(texts))]
-        for (text, item), match in closest.items():
+        for (text, item), (distance, end, size) in closest.items():
+            match = distance, self.lengths[item], end - size - bounds[text], size
             matches[text] += [(item_id, *match) for item_id in self.item_ids[item]]
         return pa.array(matches, pa.list_(pa.struct(dict.fromkeys(_MATCH_FIELDS, pa.int64()))))
 
     def _regions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
-        """Text, item, start and end of the stretches in which piece hits allow a match; overlapping ones are one."""
-        unlisted, hits = offsets_of(symbols == _UNLISTED), [np.empty((3, 0), np.int64)]
-        for length, index in self.pieces.items():
-            starts = np.flatnonzero(unlisted[length:] == unlisted[:-length])
-            hits.append(index.hits(_hash_runs(symbols, starts, length), starts))
-        found, items, places = np.concatenate(hits, axis=1)
-        texts = np.searchsorted(bounds, found, "right") - 1
-        lengths, budgets = self.lengths[items], self.budgets[items]
+        """Text, item, start and end of the stretches that have a piece of the item and enough of its other words."""
+        for found, origins in self.pieces.hits(symbols):
+            _, items, starts, ends = regions = self._surroundings(found, origins, bounds)
+            for some in _chunks(ends - starts + self.lengths[items]):
+                yield from regions[:, some][:, self._has_enough_words(symbols, *regions[1:, some])].T.tolist()
+
+    def _surroundings(self, found: np.ndarray, origins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The stretches in which piece hits allow a match; overlapping ones are one."""
+        texts, items = np.searchsorted(bounds, found, "right") - 1, np.searchsorted(self.offsets, origins, "right") - 1
+        places, lengths, budgets = origins - self.offsets[items], self.lengths[items], self.budgets[items]
         starts = np.maximum(found - places - budgets, bounds[texts])
         ends = np.minimum(found - places + lengths + budgets, bounds[texts + 1])
         counts = (lengths >= self.rules.min_item_words) | (lengths == np.diff(bounds)[texts])
         regions = np.stack([texts, items, starts, ends])[:, counts]
-        if regions.size:
-            texts, items, starts, ends = regions[:, np.lexsort(regions[::-1])]
-            continues = (np.diff(texts) == 0) & (np.diff(items) == 0) & (starts[1:] <= ends[:-1])
-            firsts = np.flatnonzero(np.append(True, ~continues))
-            merged = texts[firsts], items[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)
-            yield from zip(*map(memoryview, merged))
+        if not regions.size:
+            return regions
+        texts, items, starts, ends = regions[:, np.lexsort(regions[::-1])]
+        continues = (np.diff(texts) == 0) & (np.diff(items) == 0) & (starts[1:] <= ends[:-1])
+        firsts = np.flatnonzero(np.append(True, ~continues))
+        return np.stack([texts[firsts], items[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)])
+
+    def _has_enough_words(self, symbols: np.ndarray, *regions: np.ndarray) -> np.ndarray:
+        """Every word of an item that its stretch lacks altogether takes an edit."""
+
+        def words_by_stretch(words: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+            return pa.array(np.repeat(np.arange(len(sizes)), sizes) << 32 | words[expand_ranges(firsts, sizes)])
+
+        items, starts, ends = regions
+        wanted = words_by_stretch(self.symbols, self.offsets[items], self.lengths[items])
+        present = pc.is_in(wanted, words_by_stretch(symbols, starts, ends - starts)).to_numpy(zero_copy_only=False)
+        return sum_runs(~present, self.lengths[items]) <= self.budgets[items]
 
 
 def _with_matches(rows: DataFrame, text: str, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -212,9 +285,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rules: MatchR
     the item, its word edit ``distance`` to the document's closest passage, and that passage (``first_word`` from 0,
     ``n_words``). Of equally close passages the one that ends first counts, at its shortest.
 
-    Texts of any length are searched in full. A null or wordless text or item matches nothing, so an empty benchmark
-    leaves all documents clean. Repeated items count once per id, and repeated documents each give a row; null ids
-    are carried along. Other columns are ignored, and no documents give no rows.
+    Texts of any length are searched in full, for items of any length unless ``rules`` sets a floor. A null or wordless
+    text or item matches nothing, so an empty benchmark leaves all documents clean. Repeated items count once per id,
+    and repeated documents each give a row; null ids are carried along. Other columns are ignored, and no documents
+    give no rows.
     """
     found = _with_matches(use_all_cores(documents).select("doc_id", "text"), "text", benchmark, rules)
     return found.selectExpr(

@@ -1,6 +1,7 @@
 """Matches against the full edit distance matrix of every item with every document."""
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -12,6 +13,8 @@ from keyloom.llm.decontamination import ItemMatcher, MatchRules, edit_distances,
 from tests.llm.corpus import documents, odd_documents, own_columns, prose
 from tests.support import assert_same_rows
 
+STEM = "which of the following"
+
 
 def plain_distances(pattern, text, free_start=True):
     column, distances = list(range(len(pattern) + 1)), []
@@ -29,10 +32,13 @@ def test_bit_parallel_distances_equal_the_matrix(motif, repeats, text):
     assert edit_distances(motif * repeats, text) == plain_distances(motif * repeats, text)
 
 
-@pytest.mark.parametrize("percent", [0, 25, 45])
-def test_pieces_lose_no_match_and_spans_are_the_matches(percent):
+@pytest.mark.parametrize("chunk_size", [1 << 18, 20])
+@pytest.mark.parametrize("percent", [0, 25, 45, 99])
+def test_pieces_lose_no_match_and_spans_are_the_matches(monkeypatch, percent, chunk_size):
+    monkeypatch.setattr(decontamination, "CHUNK_SIZE", chunk_size)
     draw = random.Random(percent)
-    items = [draw.choices("abc", k=draw.randint(5, 14)) for _ in range(15)]
+    items = [draw.choices("abc", k=draw.randint(1, 14)) for _ in range(15)]
+    items += [[*"abcab", *draw.choices("abce", k=draw.randint(1, 9))] for _ in range(10)]
     texts = [draw.choices("aabbccd", k=draw.randrange(70)) for _ in range(60)]
     matcher = ItemMatcher(list(enumerate(map(" ".join, items))), MatchRules(percent))
     for text, matches in zip(texts, matcher(pa.array(map(" ".join, texts))).to_pylist()):
@@ -42,6 +48,37 @@ def test_pieces_lose_no_match_and_spans_are_the_matches(percent):
         for match in matches:
             passage = text[match["first_word"] :][: match["n_words"]]
             assert plain_distances(items[match["item_id"]], passage, free_start=False)[-1] == match["distance"]
+            first_end = plain_distances(items[match["item_id"]], text).index(match["distance"]) + 1
+            assert match["first_word"] + match["n_words"] == first_end
+
+
+@pytest.fixture(scope="module")
+def shared_stem():
+    items = [(number, f"{STEM} {prose(number, 8 + number % 20)}") for number in range(2000)]
+    return items, ItemMatcher(items, MatchRules())
+
+
+def test_a_stem_that_many_items_share_causes_no_alignment(shared_stem, monkeypatch):
+    (items, matcher), aligned = shared_stem, []
+    monkeypatch.setattr(decontamination, "edit_distances", lambda *pair: aligned.append(pair) or edit_distances(*pair))
+    texts = [f"{prose(f'before {number}', 30)} {STEM} {prose(f'after {number}', 30)}" for number in range(200)]
+    found = matcher(pa.array([*texts, items[7][1]])).to_pylist()
+    assert [match["item_id"] for matches in found for match in matches] == [7] and len(aligned) == 2
+
+
+def test_a_long_text_that_repeats_a_stem_and_a_whole_item_needs_bounded_memory(shared_stem):
+    items, matcher = shared_stem
+    tracemalloc.start()
+    [matches] = matcher(pa.array([f"{STEM} " * 220_000 + f"{items[0][1]} " * 3000])).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [tuple(match.values()) for match in matches] == [(0, 0, 12, 880_000, 12)] and peak < 100e6
+
+
+@pytest.mark.parametrize(("rules", "wanted"), [(MatchRules(), [1, 1]), (MatchRules(min_item_words=5), [0, 1])])
+def test_short_items_count_unless_a_floor_is_set(rules, wanted):
+    found = ItemMatcher([(0, "Who built the mill?")], rules)(pa.array(["Ask who built the mill", "who built the mill"]))
+    assert list(map(len, found)) == wanted
 
 
 def test_words_ignore_case_punctuation_and_missing_spaces():
@@ -62,7 +99,7 @@ def test_planted_items_are_found_and_the_rest_is_left(spark, monkeypatch, group_
         100: (f"{prose(0, 30_000)} {question.upper().replace(' ', '!!\n')}", [(1, 0, 40, 30_000, 40)]),
         101: (f"{answer}. {edited(10)}", [(None, 0, 20, 0, 20), (1, 10, 40, 20, 40)]),
         102: (edited(11), []),
-        103: ("These two words are a commonplace.", []),
+        103: ("These two words are quoted.", [(5, 0, 2, 1, 2)]),
     }
     rows = [(doc_id, text, "web") for doc_id, (text, _) in planted.items()] * 2 + odd_documents()
     matches = {text: own for text, own in planted.values()} | {"Two WORDS": [(5, 0, 2, 0, 2)]}
