@@ -16,9 +16,27 @@ class Family(NamedTuple):
     passages: list[str]
 
 
-def _creative_commons(code: str, *terms: str) -> Family:
-    names = [f"CC {code}", f"Creative Commons {code}", *(f"Creative Commons {wording}" for wording in terms)]
-    return Family(names, ["2.0", "2.5", "3.0", "3.0 Unported", "4.0", "4.0 International"], [f"CC-{code}-4.0"], [])
+# The Creative Commons conditions by their codes: in present and in older English, in German, French and Spanish.
+CONDITIONS = {
+    "BY": ["Attribution", "Attribution", "Namensnennung", "Attribution", "Atribución"],
+    "NC": ["NonCommercial", "Non-Commercial", "Nicht kommerziell", "Pas d'Utilisation Commerciale", "NoComercial"],
+    "ND": ["NoDerivatives", "No Derivative Works", "Keine Bearbeitungen", "Pas de Modification", "SinDerivadas"],
+    "SA": [
+        "ShareAlike",
+        "Share Alike",
+        "Weitergabe unter gleichen Bedingungen",
+        "Partage dans les Mêmes Conditions",
+        "CompartirIgual",
+    ],
+}
+
+
+def _creative_commons(*codes: str) -> Family:
+    spelled = dict.fromkeys("-".join(words) for code in codes for words in zip(*map(CONDITIONS.get, code.split("-"))))
+    names = [f"CC {code}" for code in codes] * 3 + [f"Creative Commons {wording}" for wording in [*codes, *spelled]]
+    versions = ["2.0", "2.5", "3.0", "3.0 Unported", "4.0", "4.0 International"]
+    deeds = [f"creativecommons.org/licenses/{code.lower()}/4.0/" for code in codes]
+    return Family(names, versions, [f"CC-{code}-4.0" for code in codes], deeds)
 
 
 # Names, versions and SPDX identifiers of each family, and sentences that only its licence text has.
@@ -53,19 +71,19 @@ FAMILIES = {
     "GPL": Family(
         ["GNU General Public License", "General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"],
         ["2", "3", "2.0", "3.0"],
-        ["GPL-2.0-only", "GPL-3.0-or-later"],
+        ["GPL-2.0", "GPL-2.0-only", "GPL-3.0-or-later"],
         ["you can redistribute it and/or modify it under the terms of the GNU General Public License"],
     ),
     "LGPL": Family(
         ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL", "LGPLv3"],
         ["2.1", "3", "3.0"],
-        ["LGPL-2.1-only", "LGPL-3.0-or-later"],
+        ["LGPL-2.1", "LGPL-2.1-only", "LGPL-3.0-or-later"],
         ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
     ),
     "AGPL": Family(
         ["GNU Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3"],
         ["3", "3.0"],
-        ["AGPL-3.0-only", "AGPL-3.0-or-later"],
+        ["AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"],
         ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"],
     ),
     "GFDL": Family(["GNU Free Documentation License", "GFDL"], ["1.2", "1.3"], ["GFDL-1.3-only"], []),
@@ -75,22 +93,20 @@ FAMILIES = {
         ["MPL-2.0"],
         ["This Source Code Form is subject to the terms of the Mozilla Public License"],
     ),
-    "CC-BY": _creative_commons("BY", "Attribution"),
-    "CC-BY-SA": _creative_commons("BY-SA", "Attribution-ShareAlike", "Attribution-Share Alike"),
-    "CC-BY-ND": _creative_commons("BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
-    "CC-BY-NC": _creative_commons(
-        "BY-NC",
-        "BY-NC-SA",
-        "BY-NC-ND",
-        "Attribution-NonCommercial",
-        "Attribution-NonCommercial-ShareAlike",
-        "Attribution-NonCommercial-NoDerivatives",
-    ),
+    "CC-BY": _creative_commons("BY"),
+    "CC-BY-SA": _creative_commons("BY-SA"),
+    "CC-BY-ND": _creative_commons("BY-ND"),
+    "CC-BY-NC": _creative_commons("BY-NC", "BY-NC-SA", "BY-NC-ND"),
     "public-domain": Family(
         ["CC0", "Creative Commons Zero", "Unlicense"],
         ["1.0", "1.0 Universal"],
         ["CC0-1.0", "Unlicense"],
-        ["released into the public domain", "dedicated to the public domain", "This work is in the public domain."],
+        [
+            "released into the public domain",
+            "dedicated to the public domain",
+            "This work is in the public domain.",
+            "creativecommons.org/publicdomain/zero/1.0/",
+        ],
     ),
     RESERVED: Family(
         [],
@@ -102,8 +118,30 @@ FAMILIES = {
 
 # How a notice ties a work to the licence {}.
 GRANTS = ["under {}", "under the terms of {}", "License: {}", "{} licensed", "subject to {}"]
+FOREIGN_GRANTS = {
+    "de": ["unter {}", "unter der Lizenz {}", "unter den Bedingungen der {}"],
+    "fr": ["sous {}", "sous licence {}", "selon les termes de la licence {}"],
+    "es": ["bajo {}", "bajo la licencia {}", "bajo los términos de la {}"],
+}
 
 # The remaining lists are made-up wording that varies the training paragraphs.
+_FOREIGN_SENTENCES = {
+    "de": ["Dieses Werk steht {}.", "Der Text ist {} verfügbar.", "Lizenziert {}.", "Veröffentlicht {}"],
+    "fr": ["Cette œuvre est mise à disposition {}.", "Le texte est disponible {}.", "Publié {}"],
+    "es": ["Esta obra está {}.", "El texto está disponible {}.", "Publicado {}"],
+}
+_DENIED_GRANTS = [
+    "This work is not licensed under {}.",
+    "The images are not available under {}.",
+    "The software is no longer distributed under {}.",
+    "It was never released under {}.",
+    "Unlike the original, which is released under {}, this edition is proprietary.",
+    "Unlike projects published under {}, ours is closed.",
+    "Dieses Werk steht nicht unter {}.",
+    "Ce texte n'est pas sous licence {}.",
+    "Esta obra no está bajo la licencia {}.",
+]
+_ADDRESS_STARTS = ["", "https://", "http://", "See https://", "To view a copy of this license, visit http://"]
 _SUBJECTS = ["", "", "This work is", "This software is", "The code is", "Text is", "Content on this site is", "It is"]
 _VERBS = ["licensed", "licensed", "released", "distributed", "available", "published", "provided", "made available"]
 _TAILS = [".", ".", "", " License.", " or later.", "; see the LICENSE file for details.", " unless noted otherwise."]
@@ -153,7 +191,7 @@ _PROSE = [
 def notice_templates() -> dict[str, list[str]]:
     """The wordings of each family, one of which a paragraph must follow for a prediction to be confirmed."""
     return {
-        label: [grant.format(name) for name in family.names for grant in GRANTS]
+        label: [grant.format(name) for name in family.names for grant in sum(FOREIGN_GRANTS.values(), GRANTS)]
         + [f"SPDX-License-Identifier: {identifier}" for identifier in family.spdx_ids]
         + family.passages
         for label, family in FAMILIES.items()
@@ -168,19 +206,23 @@ def license_titles() -> dict[str, list[str]]:
 def _notice(family: Family, draw: random.Random) -> str:
     form = draw.random()
     if family.passages and (form < 0.2 or not family.names):
-        return draw.choice(family.passages)
+        passage = draw.choice(family.passages)
+        return draw.choice(_ADDRESS_STARTS) + passage if ".org/" in passage else passage
     if family.spdx_ids and form > 0.9:
         return f"SPDX-License-Identifier: {draw.choice(family.spdx_ids)}"
     name = draw.choice(family.names)
     if family.versions and draw.random() < 0.7:
         name += draw.choice([" ", " ", ", version ", " v"]) + draw.choice(family.versions)
+    if form > 0.7:
+        language = draw.choice(list(FOREIGN_GRANTS))
+        return draw.choice(_FOREIGN_SENTENCES[language]).format(draw.choice(FOREIGN_GRANTS[language]).format(name))
     grant = draw.choice([GRANTS[0]] * 3 + GRANTS).format(name)
     lead = f"{draw.choice(_SUBJECTS)} {draw.choice(_VERBS)} " if grant.startswith(("under", "subject")) else ""
     return (lead + grant + draw.choice(_TAILS)).strip()
 
 
-def starter_paragraphs(per_family: int = 200, seed: int = 0) -> list[tuple[str, str]]:
-    """Text and family of varied notices, and as ``unknown`` other licences, mere mentions and look-alike prose."""
+def starter_paragraphs(per_family: int = 300, seed: int = 0) -> list[tuple[str, str]]:
+    """Text and family of varied notices, and as ``unknown`` other licences, denials, mentions and similar prose."""
     draw = random.Random(seed)
 
     def in_context(core: str, may_reserve_rights: bool) -> str:
@@ -202,6 +244,8 @@ def starter_paragraphs(per_family: int = 200, seed: int = 0) -> list[tuple[str,
         mentions = [draw.choice(_MENTIONS).format(draw.choice(names)) for _ in range(2)]
         # In ordinary text the words of notices turn up too, but scattered among others.
         scattered = [" other ".join(draw.sample(words, draw.randrange(most))) for most in (3, 8, 20)]
-        unknowns = [_notice(others, draw), *mentions, draw.choice(_PROSE), *scattered]
+        denied, reserved = draw.choice(_DENIED_GRANTS).format(draw.choice(names)), _notice(FAMILIES[RESERVED], draw)
+        paragraphs.append((f"{denied} {reserved}", RESERVED))
+        unknowns = [_notice(others, draw), denied, *mentions, draw.choice(_PROSE), *scattered]
         paragraphs += [(in_context(text, False), UNKNOWN) for text in unknowns]
     return paragraphs

@@ -6,7 +6,6 @@ calibrated on held-out paragraphs. A prediction counts only once the paragraph f
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -22,18 +21,17 @@ from pyspark.sql import functions as F
 from keyloom.functions.arrow import list_sizes, nest
 from keyloom.llm.batches import map_texts, offsets_of, sum_runs, use_all_cores
 from keyloom.llm.fitting import labelled_sample, log_softmax, minimize
-from keyloom.llm.license_notices import RESERVED, UNKNOWN, license_titles, notice_templates
+from keyloom.llm.license_notices import RESERVED, UNKNOWN, notice_templates
+from keyloom.llm.license_templates import Templates, terms
 from keyloom.llm.words import WordMemo
 
+# Every n-gram that two of these share is a feature, so this bounds the broadcast model too.
 MAX_TRAINING_PARAGRAPHS = 20_000
 
-# The commonest n-grams of the training paragraphs are the features. This bounds the broadcast model.
-MAX_FEATURES = 50_000
-
 # Two families can both reach this, as in a dual licence.
 MIN_PROBABILITY = 0.3
 
-# The share of a template's word pairs that a paragraph must have.
+# A passage may differ from a template in one of eight terms.
 MIN_SIMILARITY = 0.75
 
 _HELD_OUT_ONE_IN = 5
@@ -46,21 +44,6 @@ _FINDING = {
     "similarity": pa.float64(),
 }
 _FINDINGS = "array<struct<start: bigint, length: bigint, family: string, probability: double, similarity: double>>"
-_TERM = re.compile(r"[^\W_]+")
-_ARTICLES = {"a", "an", "the"}
-
-# The terms that tell the editions of a licence apart.
-_MONTHS = "january|february|march|april|may|june|july|august|september|october|november|december"
-_VERSION_TERM = re.compile(rf"version|v?\d+|{_MONTHS}")
-
-
-def terms(text: str) -> list[str]:
-    """The lower-case runs of letters and digits, without articles and in one spelling of "license"."""
-    return [term for term in _TERM.findall(text.lower().replace("licenc", "licens")) if term not in _ARTICLES]
-
-
-def _without_versions(words: Sequence[str]) -> tuple[str, ...]:
-    return tuple(word for word in words if not _VERSION_TERM.fullmatch(word))
 
 
 def split_paragraphs(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
@@ -85,7 +68,7 @@ class NgramFeatures:
         counts = Counter()
         for words in map(terms, paragraphs):
             counts.update(dict.fromkeys([*zip(words), *pairwise(words)], 1))
-        ngrams = [ngram for ngram, count in counts.most_common(MAX_FEATURES) if count > 1]
+        ngrams = [ngram for ngram, count in counts.items() if count > 1]
         self.words = {word: number for number, word in enumerate(sorted(set().union(*ngrams)))}
         pairs = (self.words[ngram[0]] * len(self.words) + self.words[ngram[1]] for ngram in ngrams if len(ngram) == 2)
         self.pairs = pa.array(sorted(pairs), pa.int64())
@@ -176,23 +159,7 @@ class LicenseScanner:
 
     def __init__(self, classifier: LicenseClassifier, templates: Mapping[str, Sequence[str]], min_probability: float):
         self.classifier, self.min_probability = classifier, min_probability
-        self.templates = {
-            family: [pairs for text in templates.get(family, ()) if (pairs := set(pairwise(terms(text))))]
-            for family in classifier.families
-        }
-        self.titles = {_without_versions(terms(name)): it for it, names in license_titles().items() for name in names}
-
-    def similarity(self, paragraph: str, family: str) -> float:
-        """The largest share of a template's word pairs that the paragraph has, with or without its version numbers.
-
-        A paragraph that is nothing but a title of the family has them all.
-        """
-        words = terms(paragraph)
-        unversioned = _without_versions(words)
-        if self.titles.get(unversioned) == family:
-            return 1.0
-        pairs = {*pairwise(words), *pairwise(unversioned)}
-        return max((len(template & pairs) / len(template) for template in self.templates[family]), default=0.0)
+        self.templates = {family: Templates(family, templates.get(family, ())) for family in classifier.families}
 
     def __call__(self, texts: pa.StringArray) -> pa.Array:
         paragraphs, counts = split_paragraphs(texts)
@@ -202,7 +169,7 @@ class LicenseScanner:
         probabilities, findings = self.classifier.probabilities(paragraphs)[:, 1:], [[] for _ in range(len(texts))]
         for row, column in zip(*np.nonzero(probabilities >= self.min_probability)):
             family, probability = self.classifier.families[column + 1], round(probabilities[row, column], 4)
-            similarity = self.similarity(paragraphs[row].as_py(), family)
+            similarity = self.templates[family].similarity(paragraphs[row].as_py())
             findings[owners[row]].append((starts[row], lengths[row], family, probability, similarity))
         return pa.array(findings, pa.list_(pa.struct(_FINDING)))
 
@@ -219,7 +186,8 @@ def scan_licenses(
     ``findings`` lists each prediction with its paragraph (``start`` from 0 and ``length`` in code points), so those
     that no template confirms can be reviewed. ``families`` are the confirmed ones, sorted. ``license`` is the first
     of them in the text, because licences go on to name others and to list those of bundled works; within a paragraph
-    it is the most probable. A bare reservation of rights counts only if no licence is granted.
+    it is the most probable, and of equally probable ones the first by name. A bare reservation of rights counts only
+    if no licence is granted.
 
     Every paragraph of a text of any length is classified. Without a confirmed family, as for a null or empty text,
     ``license`` is ``unknown``. Repeated rows and null ids each give a row. Other columns are ignored, and no rows

@@ -1,12 +1,19 @@
 """Held-out accuracy and calibration of the classifier, and whole scans. All notices are made up for the tests."""
 
+import copy
+import re
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from keyloom.llm.license_notices import starter_paragraphs
-from keyloom.llm.licenses import LicenseClassifier, scan_licenses, split_paragraphs, train_license_classifier
+from keyloom.llm import licenses
+from keyloom.llm.license_notices import RESERVED, notice_templates, starter_paragraphs
+from keyloom.llm.license_templates import Templates, comparable_terms, is_plain_grant, sentences, terms
+from keyloom.llm.licenses import LicenseClassifier, NgramFeatures, scan_licenses, split_paragraphs
 from tests.llm.corpus import documents, frame, odd_documents, prose
+from tests.llm.test_decontamination import plain_distances
 from tests.support import assert_same_rows
 
 NOTICES = {
@@ -29,6 +36,49 @@ NOTICES = {
     "My fishing license expired while I was studying at MIT.": "unknown",
     "A talk on why the GPL matters.": "unknown",
     "Wir gehen mit dem Hund.": "unknown",
+    "Licensed under Creative Commons Attribution-Non-Commercial 4.0.": "CC-BY-NC",
+    "This work is licensed under a Creative Commons Attribution-No Derivative Works 3.0 License.": "CC-BY-ND",
+    "This code is not licensed under the MIT License.": "unknown",
+    "Unlike Linux, which is released under the GPL, our product is proprietary. All rights reserved.": RESERVED,
+    "Dieses Werk steht unter der Lizenz CC BY-SA 4.0.": "CC-BY-SA",
+    "https://creativecommons.org/licenses/by-nc/4.0/": "CC-BY-NC",
+}
+
+# Written by hand, and never used to tune the classifier or the templates.
+HELD_OUT = {
+    "You may reuse these lecture notes under CC BY 4.0 as long as you name the author.": "CC-BY",
+    "Map tiles are offered under a Creative Commons Attribution 3.0 licence.": "CC-BY",
+    "Our wiki's articles fall under the Creative Commons Attribution Share-Alike licence.": "CC-BY-SA",
+    "Foto: A. Müller, Lizenz: CC BY-SA 3.0 DE": "CC-BY-SA",
+    "Les contenus de ce blog sont placés sous licence CC BY-NC-ND 2.0 FR.": "CC-BY-NC",
+    "Este artículo se distribuye bajo una Licencia Creative Commons Atribución-NoComercial 4.0.": "CC-BY-NC",
+    "Recipes here are shared under Creative Commons Attribution, Non Commercial, Share Alike terms.": "CC-BY-NC",
+    "Republish this story for free under CC-BY-ND.": "CC-BY-ND",
+    "Alle Beiträge stehen unter Creative Commons Namensnennung - Keine Bearbeitungen 4.0.": "CC-BY-ND",
+    "Details: http://creativecommons.org/licenses/by-sa/2.5/deed.en": "CC-BY-SA",
+    "The gem is available as open source under the terms of the MIT License.": "MIT",
+    "Tiny, fast and MIT licensed.": "MIT",
+    "Le code source est diffusé sous licence MIT.": "MIT",
+    "Samples on this page are licensed under the Apache 2.0 License.": "Apache",
+    "License: Apache-2.0": "Apache",
+    "This theme, like its parent, is licensed under the GPL.": "GPL",
+    "Das Programm wird unter der GNU General Public License weitergegeben.": "GPL",
+    "/* SPDX-License-Identifier: GPL-2.0+ */": "GPL",
+    "The bindings may be linked under the LGPL, version 2.1 or newer.": "LGPL",
+    "The server is free software under the GNU Affero General Public License.": "AGPL",
+    "This package is distributed under the 3-clause BSD license.": "BSD",
+    "Copying of this manual is permitted under the GNU Free Documentation License.": "GFDL",
+    "The add-on is covered by the Mozilla Public License.": "MPL",
+    "I hereby place this snippet in the public domain.": "public-domain",
+    "The dataset is published under CC0.": "public-domain",
+    "(c) 1999 Millstone Records, all rights reserved worldwide.": RESERVED,
+    "© Éditions du Moulin. Tous droits réservés pour tous pays.": RESERVED,
+    "The logo isn't available under CC BY 4.0.": "unknown",
+    "Should I choose the MIT License or the GPL for my first project?": "unknown",
+    "Fonts are provided under the SIL Open Font License.": "unknown",
+    "Shared under a Creative Commons licence.": "unknown",
+    "Drivers under 18 need a provisional licence.": "unknown",
+    "The court ruled that the GPL is enforceable.": "unknown",
 }
 
 
@@ -57,10 +107,62 @@ def test_notices_are_found_anywhere_and_other_text_is_unknown(spark, classifier)
     assert [finding[:2] for finding in by_id[102].findings] == [(len(filler), len(list(NOTICES)[2]))]
 
 
+def test_hand_written_paragraphs_are_mostly_right_and_never_given_a_wrong_licence(spark, classifier):
+    scanned = scan_licenses(frame(spark, [(*row, "") for row in enumerate(HELD_OUT)]), classifier).collect()
+    found, families = np.array([row.license for row in sorted(scanned)]), np.array(list(HELD_OUT.values()))
+    assert np.mean(found == families) > 0.85 and set(found[found != families]) <= {"unknown"}
+    probabilities = classifier.probabilities(pa.array(list(HELD_OUT)))
+    accuracy = np.mean(np.array(classifier.families)[probabilities.argmax(axis=1)] == families)
+    assert probabilities.max(axis=1).mean() == pytest.approx(accuracy, abs=0.1)
+
+
+def plain_findings(text, classifier, templates):
+    """A dense feature vector per paragraph, and the full distance matrix of every template with every sentence."""
+    words, size = classifier.features.words, len(classifier.features.words)
+    pairs, start = classifier.features.pairs.to_numpy(), 0
+    for paragraph in re.split(r"(?<![a-z,])(?<![a-z,]\r)\n", text):
+        known = [words.get(term) for term in terms(paragraph)]
+        own_pairs = [first * size + second for first, second in pairwise(known) if None not in (first, second)]
+        features = np.array([*(number in known for number in range(size)), *np.isin(pairs, own_pairs), 1])
+        odds = np.exp(features @ classifier.weights)
+        for family, probability in list(zip(classifier.families, odds / odds.sum()))[1:]:
+            if probability >= licenses.MIN_PROBABILITY:
+                own = Templates(family, templates[family])
+                scores = [
+                    1 - 2 * distance / len(wording)
+                    for sentence in sentences(paragraph)
+                    for wording in own.wordings
+                    for end, distance in enumerate(plain_distances(wording, sentence), 1)
+                    if is_plain_grant(sentence, max(0, end - len(wording)), end, own.terms)
+                ]
+                similarity = max([float(comparable_terms(paragraph) in own.titles), *scores])
+                yield start, len(paragraph), family, round(float(probability), 4), similarity
+        start += len(paragraph) + 1
+
+
+def test_whole_scan_equals_a_dense_plain_one(spark, classifier):
+    texts = [f"{prose(first, 20)} é.\n{first}\r\n{second}" for first, second in pairwise([*NOTICES, *HELD_OUT])]
+    scanned = scan_licenses(frame(spark, [(*row, "") for row in enumerate(texts)]), classifier)
+    found = enumerate(plain_findings(text, classifier, notice_templates()) for text in texts)
+    assert_same_rows(scanned.selectExpr("doc_id", "inline(findings)"), [(n, *it) for n, own in found for it in own])
+
+
+def test_of_equally_probable_families_the_first_by_name_is_the_licence(spark, classifier):
+    undecided = copy.copy(classifier)
+    undecided.weights = np.zeros_like(classifier.weights)
+    rows = frame(spark, [(1, "Released under the MIT License or under the Apache License.", "")])
+    assert scan_licenses(rows, undecided, min_probability=0.01).first()[1:3] == ("Apache", ["Apache", "MIT"])
+
+
+def test_every_repeated_ngram_is_a_feature():
+    assert NgramFeatures([" ".join(f"w{number}" for number in range(40_000))] * 2).size == 79_999
+
+
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark):
     examples = [(f"Shared under the Mill Terms {prose(n, 3)}", "mill") for n in range(60)]
     examples += [(prose(n, 9), "unknown") for n in range(60)] + [(None, "mill"), ("text", None)]
-    own = train_license_classifier(spark.createDataFrame(examples, "text string, family string"), max_paragraphs=100)
+    labelled = spark.createDataFrame(examples, "text string, family string")
+    own = licenses.train_license_classifier(labelled, max_paragraphs=100)
     rows = frame(spark, [(1, "Shared under the Mill Terms.", ""), (2, "Mill terms were shared under a tree.", "")])
     scanned = scan_licenses(rows, own, {"mill": ["shared under the Mill Terms"]})
     wanted = [(1, "mill", ["mill"]), (2, "unknown", ["mill"])]
