@@ -50,7 +50,7 @@ ATTRIBUTE_HINTS = {
     "navigation": "breadcrumb crumbs links menu nav navbar navigation pager pagination skip toc toolbar",
     "frame": "banner bottom brand contentinfo copyright foot footer head header legal logo masthead top topbar",
     "aside": "aside complementary more popular rail recommend related side sidebar teaser trending widget",
-    "notice": "alert announce consent cookie dialog disclaimer gdpr modal notice notification overlay paywall popup",
+    "notice": "alert announce consent cookie dialog disclaimer gdpr modal notice notification overlay popup",
     "advert": "ad ads adsbygoogle adslot advert promo sponsor",
     "comment": "comment discussion disqus feedback replies reply respond response",
     "action": "form login newsletter search share sharing signup social subscri",
@@ -80,8 +80,10 @@ _HINTS = {
     hint: re.compile("|".join(rf"\b{word}" + (r"\b" if len(word) < 6 else "(?!ary)") for word in words.split()))
     for hint, words in ATTRIBUTE_HINTS.items()
 }
-_CUE_NAMES = ["page", "text", "lead link", "hidden", *BLOCK_ELEMENTS, *(f"{hint} hint" for hint in ATTRIBUTE_HINTS)]
+_HINT_NAMES = [f"{hint} hint" for hint in ATTRIBUTE_HINTS]
+_CUE_NAMES = ["page", "text", "lead link", "hidden", "hinted by id", "chapter", *BLOCK_ELEMENTS, *_HINT_NAMES]
 _CUES = {name: 1 << bit for bit, name in enumerate(_CUE_NAMES)}
+_SUSPECT_CUES = sum(_CUES[name] for name in _HINT_NAMES if name != "content hint")
 _LABEL_CUES = {label: _CUES[f"{hint} hint"] for hint, labels in TEXT_LABELS.items() for label in labels}
 
 # An inline element with one of these cues is judged on its own, apart from the text around it.
@@ -104,7 +106,7 @@ _IMPLIED_ENDS = {
 # Markup that shows nothing (comments, declarations, scripts and the like with all their content), or else a tag.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?"
     rf"|({'|'.join(UNSHOWN_ELEMENTS.split())})(?![\w:-]){_ATTRIBUTES}(?<!/)>.*?(?:</\1[^>]*+>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -117,19 +119,31 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+
+
+def _hint_cues(names: str) -> int:
+    words = " ".join(_NAME_WORD.findall(_STATE_NAME.sub("", names))).lower()
+    return sum(_CUES[f"{hint} hint"] for hint, pattern in _HINTS.items() if words and pattern.search(words))
+
+
 @lru_cache(maxsize=1 << 14)
 def _element_cues(name: str, attributes: str) -> int:
     """The cues of a start tag as bits; 0 for an element that leaves its text to the block around it."""
-    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    words = " ".join(_NAME_WORD.findall(_STATE_NAME.sub("", names)))
-    cues = sum(_CUES[f"{hint} hint"] for hint, pattern in _HINTS.items() if words and pattern.search(words.lower()))
+    values = _values(attributes)
+    # The name of a custom element, such as "site-footer", says what a class would.
+    own_hints = _hint_cues(name) & _SUSPECT_CUES if "-" in name else 0
+    by_kind = own_hints | _hint_cues(" ".join(values.get(key, "") for key in ("class", "role", "itemprop")))
+    cues = by_kind | _hint_cues(values.get("id", ""))
+    if cues & _SUSPECT_CUES and not by_kind & _SUSPECT_CUES:
+        cues |= _CUES["hinted by id"]
     if cues & _OVERRIDING_CUES:
         cues &= ~_CUES["content hint"]
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         cues |= _CUES["hidden"]
-    if name in _ELEMENT_KINDS:
-        return cues | _CUES[_ELEMENT_KINDS[LANDMARK_ROLES.get(values.get("role"), name)]]
+    if name in _ELEMENT_KINDS or own_hints:
+        return cues | _CUES[_ELEMENT_KINDS.get(LANDMARK_ROLES.get(values.get("role"), name), "division")]
     return cues if cues & _INLINE_CUES and name not in ("html", "body") else 0
 
 
@@ -212,8 +226,26 @@ class Forest:
             depths, ancestors = depths + depths[ancestors], ancestors[ancestors]
         self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
         self.roots, self.pages, self.is_block = self.levels[0], np.cumsum(depths == 0) - 1, self._has("text")
+        numbers = np.where(self.is_block, np.arange(len(depths)), len(depths) - 1)
+        self._next_block = np.minimum.accumulate(numbers[::-1])[::-1]
+        self._mark_chapters()
         self._mark_comment_sections()
 
+    def _mark_chapters(self) -> None:
+        """Take the hints from ids such as "related-work", which were made from a heading and tell only a topic.
+
+        That is so if the element opens with a heading that has the hinting word too, or if it is a run of paragraphs
+        under a heading within an article. The model learns what to make of such a chapter.
+        """
+        suspects = self._has("hinted by id") & self.inside(self._has("heading"))[self._next_block]
+        is_run = (self._sum_children(self._has("paragraph")) > 0) & (self._sum_children(self._has("heading")) > 0)
+        is_run &= self.inside(self._has("article"))
+        for node in np.flatnonzero(suspects & (self.sum_below(self.is_block) > 0)):
+            hints = self.cues[node] & _SUSPECT_CUES
+            is_repeated = hints & _hint_cues(self.texts[self._next_block[node]])
+            if is_repeated or (is_run[node] and hints != _CUES["comment hint"]):
+                self.cues[node] ^= hints | _CUES["hinted by id"] | _CUES["chapter"]
+
     def _mark_comment_sections(self) -> None:
         """Move the label of a heading such as "3 Comments" to the heading and its siblings, up to the next heading."""
         labels = self.is_block & self._has("comment hint")
@@ -264,7 +296,7 @@ class Forest:
         # Whatever its name, an element around most of a page is no advert or notice.
         wraps_page = (blocks > 3) & (2 * chars > chars[self.roots][self.pages])
         is_furniture &= ~(self._has("advert hint", "notice hint") & wraps_page)
-        is_suspect = is_furniture | self._has(*(f"{hint} hint" for hint in ATTRIBUTE_HINTS if hint != "content"))
+        is_suspect = is_furniture | (self.cues & _SUSPECT_CUES != 0)
         prose = np.where(self.inside(is_furniture), 0, own - self.linked)
         counted = np.column_stack([self.linked, prose, ends_sentence, is_notice, own >= 80])
         linked, prose_below, sentences, notices, long_blocks = self.sum_below(counted).T
@@ -273,8 +305,12 @@ class Forest:
 
         # An article's paragraphs share one container, whereas every comment or teaser in a thread has its own.
         is_entry = (blocks > 0) & (blocks <= 5) & self._has("division", "item", "article", "quotation")
-        next_block = np.minimum.accumulate(np.where(self.is_block, np.arange(len(own)), len(own) - 1)[::-1])[::-1]
-        is_label = (own < 40) & ~ends_sentence & ~self.inside(self._has("title"))
+        is_label, next_block = (own < 40) & ~ends_sentence & ~self.inside(self._has("title")), self._next_block
+        # Sections open with a heading of their own, and go on with paragraphs.
+        is_section = (self._sum_children(self._has("heading")) > 0) & (self._sum_children(self._has("paragraph")) > 0)
+        is_section &= self.inside(self._has("article", "content hint")) & ~self.inside(is_furniture)
+        is_section &= (self._sum_children(self._has("title", "header", "paragraph")) > 0)[self.parents]
+        is_entry &= ~is_section
         is_entry &= (self._has("lead link")[next_block] | is_label[next_block] & (blocks > 1)) & (link_density < 0.8)
         entries = self._sum_children(is_entry)
         is_thread = (entries > 1) & (self._sum_children(is_entry * chars) > 0.7 * chars)
@@ -282,6 +318,10 @@ class Forest:
         is_shared = self.sum_below(self._has("title")) + self._sum_children(self._has("paragraph", "content hint")) > 0
         has_comments = (self._sum_children(self._has("comment hint")) > 2) & ~is_shared
         is_thread |= has_comments
+        # However short the entries are, a box with nothing else but a heading or a form is their thread.
+        is_box = (entries > 1) & (self._sum_children((blocks > 0) & ~is_entry & ~self._has("heading", "form")) == 0)
+        is_signed_box = is_box & (self._sum_children(is_entry & (blocks > 1)) > 1)
+        is_thread |= is_box
         mostly_thread = self.sum_below(self.inside(is_thread) * own) > 0.8 * chars
         is_container = self._has("page", "article", "main", "division", "cell") & ((blocks > 1) | (prose_share > 0.5))
         held = self._sum_children(np.where(is_container | self.inside(is_thread), 0, prose_below)) * is_container
@@ -309,6 +349,11 @@ class Forest:
             *(prose_share > limit for limit in (0.1, 0.3, 0.6, 0.9)),
             *(count / np.maximum(blocks, 1) for count in (sentences, notices, long_blocks)),
             self.sum_below(self._has("control")) > 0,
+            is_signed_box,
+            is_signed_box & (self._sum_children(self._has("heading")) > 0),
+            is_section,
+            is_section & ~is_suspect & (link_density < 0.3),
+            self.inside(articles & (chars == prose_below[self.roots][self.pages]) & (blocks < 3)),
             is_entry,
             is_entry & (entries[self.parents] > 1),
             entries > 1,

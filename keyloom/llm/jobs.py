@@ -19,10 +19,9 @@ from keyloom.llm.chat import format_chats
 from keyloom.llm.decontamination import find_contamination
 from keyloom.llm.license_notices import starter_paragraphs
 from keyloom.llm.licenses import LicenseClassifier, scan_licenses, train_license_classifier
-from keyloom.llm.main_text import extract_main_text, fit_page_model, train_page_model
+from keyloom.llm.main_text import extract_main_text, starter_model, train_page_model
 from keyloom.llm.mixing import MixSettings, plan_mix
 from keyloom.llm.packing import cut_documents, join_sequences, place_pieces
-from keyloom.llm.page_layouts import starter_pages
 from keyloom.llm.quality import judge_quality
 from keyloom.llm.simhash import near_duplicate_groups
 from keyloom.llm.token_counts import count_tokens, unigram_from_sentencepiece
@@ -128,7 +127,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_texts(spark: SparkSession, data_dir: str, labelled: str | None = None) -> DataFrame:
     """Each page's article, by a model trained on the ``labelled`` Parquet table or the starter pages."""
-    model = train_page_model(spark.read.parquet(labelled)) if labelled else fit_page_model(starter_pages())
+    model = train_page_model(spark.read.parquet(labelled)) if labelled else starter_model()
     return extract_main_text(read_input(spark, data_dir, "pages"), model)
 
 

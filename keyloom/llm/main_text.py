@@ -6,8 +6,10 @@ parent's, a one-word paragraph stays with its article and a long reader comment
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import partial
+from importlib.resources import files
 from itertools import compress
 
 import numpy as np
@@ -59,6 +61,20 @@ def train_page_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -
     return fit_page_model(labelled_sample(labelled, ["html", "main_text"], max_pages))
 
 
+def page_model_to_json(model: TreeCRF) -> str:
+    """The weights, with a line for each feature."""
+    return "[\n" + ",\n".join(map(json.dumps, model.weights.round(4).tolist())) + "\n]\n"
+
+
+def page_model_from_json(text: str) -> TreeCRF:
+    return TreeCRF(np.array(json.loads(text)), _FIXED_POTENTIALS)
+
+
+def starter_model() -> TreeCRF:
+    """What ``fit_page_model(starter_pages())`` gives. It is stored with the package, so that no job fits it again."""
+    return page_model_from_json(files(__package__).joinpath("page_model.json").read_text("utf-8"))
+
+
 def main_texts(pages: pa.StringArray, model: TreeCRF, min_probability: float = 0.5) -> pa.Array:
     """For each page, its blocks whose marginal probability of being content is above the minimum."""
     forest = Forest(to_strings(pages))

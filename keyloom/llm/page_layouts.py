@@ -31,6 +31,9 @@ PARTS = {
 # The parts that may also stand in the middle of an article.
 INSERTS = ["advert", "advert", "header", "notice", "share", "sidebar", "signup"]
 
+# Headings of an article's sections that, made into ids, look like the names of other parts of a page.
+TOPICS = ["Discussion", "Related work", "The response", "Cookie recipes", "Search", "Legal status", "Side effects"]
+
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wa ze an er in on".split()
 
 
@@ -43,7 +46,7 @@ class _Page:
         self.paragraph = draw.choice(["p"] * 5 + ["div"])
         # Evidence adds up over a node's children, so the model must see articles and threads of every length.
         self.most_passages, self.most_comments = draw.choice([1, 3, 6, 12, 40]), draw.choice([2, 4, 4, 6, 24])
-        self.most_words = draw.choice([12, 90, 90, 90, 90, 90])
+        self.most_words = draw.choice([12, 90, 90, 90, 90, 400])
         self.variety = draw.choice([0, 1, 1]) * min(1, 6 / self.most_passages)
 
     def _maybe(self, chance: float, write: Callable[[], str]) -> str:
@@ -119,6 +122,8 @@ class _Page:
         return ("<ol>{}</ol>" if element == "li" else "{}").format(self._several(1, self.most_comments, comment))
 
     def _comments(self) -> str:
+        if self.named and self.draw.random() < 0.1:
+            return f'<div id="discussion"><h2>Discussion</h2>{self._thread()}</div>'
         return self._box("comments", self._caption() + self._thread() + self._maybe(0.3, self._form))
 
     def _content(self, element: str, text: str, lead_link: bool = False) -> str:
@@ -166,7 +171,14 @@ class _Page:
     def _wrapped_passage(self) -> str:
         return f"<div>{self._maybe_boxed(0.6, 'body', self._passage())}</div>"
 
+    def _section(self) -> str:
+        topic = self._maybe(0.5, lambda: self.draw.choice(TOPICS)) or self._words(1, 4)
+        element, slug = "section" if self.semantic else "div", topic.lower().replace(" ", "-")
+        return f'<{element} id="{slug}">{self._content("h2", topic)}{self._several(1, 3, self._passage)}</{element}>'
+
     def _article(self) -> str:
+        if self.semantic and self.draw.random() < 0.04:
+            return f"<article>{self._content('p', self._words(1, 3))}</article>"
         title = self.draw.choice(["h1"] * 3 + ["h2"])
         heading = self._maybe(0.85, lambda: self._content(title, self._words(1, 12) + self._maybe(0.3, lambda: ".")))
         if self.named and self.draw.random() < 0.4:
@@ -181,6 +193,8 @@ class _Page:
             body = self._several(1, self.most_passages, self._wrapped_passage)
         elif layout < 0.39:
             body = f"<ol>{self._several(1, self.most_passages, lambda: self._content('li', self._prose()))}</ol>"
+        elif layout < 0.52:
+            body = self._several(0, 2, self._passage) + self._several(1, 4, self._section)
         else:
             body = self._maybe_boxed(0.3, "body", self._several(1, self.most_passages, self._passage))
         body += self._maybe(0.06, lambda: f"<h3>Comments</h3>{self._thread()}")
@@ -188,7 +202,7 @@ class _Page:
             return heading + self._box("article", body)
         if self.named and self.draw.random() < 0.15:
             return heading + body
-        return self._box("article", heading + body + self._maybe(0.15 * self.named, self._comments))
+        return self._box("article", heading + body + self._maybe(0.15, self._comments))
 
     def write(self) -> str:
         column = self._maybe(0.2, self._menu) + self._maybe(0.4, self._advert) + self._article()

@@ -1,6 +1,7 @@
 """Inference against enumerating all labellings, and extraction from unseen pages that are made up for the tests."""
 
 import itertools
+from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyloom.llm.dom import Forest
-from keyloom.llm.main_text import extract_main_text, fit_page_model, main_texts, train_page_model
+from keyloom.llm.dom import Forest, parse_page
+from keyloom.llm.main_text import (
+    CONTENT,
+    extract_main_text,
+    fit_page_model,
+    main_texts,
+    starter_model,
+    train_page_model,
+)
 from keyloom.llm.page_layouts import starter_pages
 from keyloom.llm.tree_crf import pass_messages
 from tests.llm.corpus import frame, prose, with_clashing_columns
@@ -40,12 +48,43 @@ LAYOUTS = {
     "bare": "<h1>{title}</h1><p>{first}</p><p>{second}</p><p>{third}</p>",
 }
 
+SITE_LAYOUTS = {
+    "manual": """<div class="wy-grid"><nav class="wy-nav-side">{links}</nav><section class="wy-nav-content-wrap">
+        <div role="navigation">{links}</div><div role="main" class="document"><div class="section" id="the-old-mill">
+        <h1>{title}</h1><p>{first}</p><div class="highlight"><pre>{second}</pre></div><p>{third}</p></div></div>
+        <footer><hr><div role="contentinfo"><p>&copy; {other}</p></div></footer></section></div>""",
+    "wiki": """<div id="page-base"></div><div id="content"><div id="siteNotice">{other}</div><h1 id="firstHeading">
+        {title}</h1><div id="bodyContent"><div class="parser-output"><p>{first}</p><div id="toc">{links}</div>
+        <p>{second}</p><p>{third}</p></div><div id="catlinks">{links}</div></div></div><div id="panel">{links}</div>""",
+    "utility classes": """<div class="flex h-16">{links}</div><div class="mx-auto max-w-2xl"><h1 class="text-3xl">
+        {title}</h1><div class="mt-4"><p>{first}</p><p>{second}</p><p>{third}</p></div></div>
+        <div class="border-t py-8"><p class="text-sm">&copy; {other}</p>{links}</div>""",
+    "blog": """<div id="outer"><div class="Header"><h1>Mill Diary</h1><p>{other}</p></div><div class="hentry post">
+        <h3 class="post-title">{title}</h3><div class="post-body">{first}<br><br>{second}<br><br>{third}</div>
+        <div class="post-footer">Posted by <a href=/me>Ann</a></div></div><div class="comments"><h4>1 comment:</h4>
+        <dl><dt>Bo said...</dt><dd><p>{long}</p></dd></dl></div></div>""",
+    "newspaper": """<a href="#m">Skip</a><header>{links}</header><main id="m"><article><h1>{title}</h1>
+        <div data-block="text"><p>{first}</p></div><div data-block="links"><h2>More on this</h2>{links}</div>
+        <div data-block="text"><p>{second}</p></div><div data-block="text"><p>{third}</p></div></article>
+        <aside><h2>Most read</h2>{links}</aside></main><div role="dialog"><p>{long}</p><button>OK</button></div>""",
+    "letter": """<center><table width=600><tr><td><a href=/web>View in browser</a></td></tr><tr><td><h2>{title}</h2>
+        <p>{first}</p><p>{second}</p><p>{third}</p></td></tr><tr><td><font size=1>{other}
+        <a href=/stop>Unsubscribe</a></font></td></tr></table></center>""",
+    "grid": """<div class="navbar">{links}</div><div class="container"><div class="row"><div class="col-md-8">
+        <h1>{title}</h1><p class="lead">{first}</p><hr><p>{second}</p><blockquote>{third}</blockquote></div>
+        <div class="col-md-4"><div class="card"><h5>About</h5><p>{other}</p></div><div class="card"><h5>Archive</h5>
+        {links}</div></div></div></div>""",
+    "custom elements": """<app-root><site-header><nav>{links}</nav></site-header><page-view><main><h1>{title}</h1>
+        <rich-text><p>{first}</p><p>{second}</p><p>{third}</p></rich-text></main></page-view>
+        <site-footer><p>{other}</p>{links}</site-footer></app-root>""",
+}
+
 MARKUP = ["<a href=x>", "<span class=ad>", *'</a> <span> </span> <p> </p> <div> </div> <li> <td> <!-- < > " x'.split()]
 
 
 @pytest.fixture(scope="module")
 def model():
-    return fit_page_model(starter_pages())
+    return starter_model()
 
 
 def blocks(page):
@@ -70,6 +109,7 @@ def test_messages_give_the_marginals_of_all_labellings():
         ("&lt;p&gt; &amp;amp; &#233;&#x1F600; 1 < 2 &nope;", ["<p> &amp; é😀 1 < 2 &nope;"]),
         ('<!DOCTYPE html><title>t</title><script>"</p><p>x"</script>a<!-- <p>b -->c<style>p{}</STYLE >', ["ac"]),
         ("</div>a<svg/>b<script>never closed", ["ab"]),
+        ("a<!-->b<!--->c<!-- d --!>e<!-- -> f", ["abce"]),
         ("&#" + "9" * 5000 + "; <p class=", ["�"]),
     ],
 )
@@ -77,6 +117,51 @@ def test_blocks_of_odd_markup(page, wanted):
     assert blocks(page) == wanted
 
 
+class PlainBlocks(HTMLParser):
+    """Each block of text with the number of block elements around it, by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.found, self.depth = [["", 0]], 0
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attributes, step=1):
+        if tag in BLOCK_TAGS:
+            self.depth += step
+            self.found.append(["", self.depth])
+        elif tag == "br":
+            self.handle_data(" ")
+
+    def handle_endtag(self, tag):
+        self.handle_starttag(tag, [], -1)
+
+    def handle_data(self, data):
+        self.found[-1][0] += "" if self.cdata_elem else data
+
+
+BLOCK_TAGS = ["div", "section", "article", "blockquote", "ul", "h2"]
+LEAVES = ["word", " ", "\n\t", "é", "1 < 2", "a > b", "&amp;", "&lt;p&gt;", "&#233;", "&nbsp;", "<br>", "<BR/>"]
+LEAVES += ["<img alt='a > b'>", "<!-- <div>x -->", "<script>'<div>' < 1</script>", "<style>a>b{}</style>", "<?x y?>"]
+ELEMENTS = st.sampled_from([*BLOCK_TAGS, "DIV", "b", "span", "a"])
+ATTRIBUTES = st.sampled_from(["", " ", " href=/x", ' title="</div>"', " data-a='\"' lang = en", "\nitemscope"])
+PAGES = st.recursive(
+    st.sampled_from(LEAVES),
+    lambda inner: st.lists(inner).map("".join) | st.builds("<{0}{1}>{2}</{0}>".format, ELEMENTS, ATTRIBUTES, inner),
+)
+
+
+@settings(max_examples=400, deadline=None, derandomize=True, database=None)
+@given(PAGES)
+def test_parser_agrees_with_the_standard_library(page):
+    nodes, depths = [], [-1]
+    parse_page(page, nodes)
+    for parent, *_ in nodes[1:]:
+        depths.append(depths[parent] + 1)
+    wanted = [(" ".join(text.split()), depth) for text, depth in PlainBlocks(page).found if text.strip()]
+    assert [(node[2], depth) for node, depth in zip(nodes, depths) if node[2]] == wanted
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(pages=st.lists(st.lists(st.sampled_from(MARKUP)).map("".join), min_size=1, max_size=3))
 def test_any_markup_is_read_and_pages_do_not_affect_each_other(model, pages):
@@ -108,6 +193,52 @@ def test_a_section_on_comments_ends_at_the_next_heading(model):
     assert main_texts(pa.array([page]), model).to_pylist() == [f"Mills {first} Wheels {last}"]
 
 
+@pytest.mark.parametrize("words", [12, 60])
+@pytest.mark.parametrize(
+    ("part", "wanted"),
+    [
+        ('<section id="discussion"><h2>Discussion</h2><p>{0}</p></section>', "Discussion {0}"),
+        ('<section id="related-work"><h2>2 Related work</h2><p>{0}</p><p>{0}</p></section>', "2 Related work {0} {0}"),
+        ('<section id="government-response"><h2>Government response</h2><p>{0}</section>', "Government response {0}"),
+        ('<section id="cookie-dough"><h2>The dough</h2><p>{0}</p></section>', "The dough {0}"),
+        ('<h2 id="social-media">Social media</h2><p>{0}</p>', "Social media {0}"),
+        ('<p class="paywall">{0}</p>', "{0}"),
+        ("<div><h3>What readers say</h3><div><b>Ann</b><p>{0}</p></div><div><b>Bo</b><p>Nice.</p></div></div>", ""),
+        ('<section id="comments"><h2>Comments</h2><p>{0}</p></section>', ""),
+        ('<section id="comments"><h2>Your thoughts</h2><p>{0}</p></section>', ""),
+        ('<div id="related"><h2>Related</h2><ul><li><a href=/a>A mill</a><li><a href=/b>A wheel</a></ul></div>', ""),
+    ],
+)
+def test_parts_of_an_article_are_judged_by_more_than_their_names(model, part, wanted, words):
+    first, text = prose(1, 50) + ".", prose(2, words) + "."
+    page = f"<nav><a href=/>Home</a></nav><article><h1>Mills</h1><p>{first}</p>{part.format(text)}</article>"
+    assert main_texts(pa.array([page]), model).to_pylist() == [f"Mills {first} {wanted.format(text)}".strip()]
+
+
+def test_a_block_exactly_at_the_minimum_is_left_out(model):
+    forest = Forest([page := "<article><p>Closed</p></article>"])
+    probability = model.marginals(forest.features(), forest.parents, forest.levels)[-1, CONTENT]
+    minimums = 0.5, np.nextafter(probability, 0), probability
+    found = [main_texts(pa.array([page]), model, minimum)[0].as_py() for minimum in minimums]
+    assert found == ["Closed", "Closed", ""]
+
+
+def test_stored_model_is_the_one_that_the_starter_pages_give(model):
+    forest = Forest(page for page, _ in starter_pages(50, seed=2))
+    tree = forest.features(), forest.parents, forest.levels
+    assert np.abs(fit_page_model(starter_pages()).marginals(*tree) - model.marginals(*tree)).mean() < 0.002
+
+
+def test_most_layouts_of_common_site_generators_come_out_exactly(model):
+    exact = []
+    for layout, words in itertools.product(SITE_LAYOUTS.values(), (15, 60, 300)):
+        parts = {"title": "The old mill", **{name: prose(name, words) + "." for name in ("first", "second", "third")}}
+        links = "".join(f'<li><a href="/{number}">{prose(number, 2)}</a></li>' for number in range(4))
+        page = layout.format(**parts, links=f"<ul>{links}</ul>", other=prose(3, 14) + ".", long=prose(4, 70) + ".")
+        exact.append(main_texts(pa.array([page]), model)[0].as_py() == " ".join(parts.values()))
+    assert np.mean(exact) >= 0.75, exact
+
+
 def test_held_out_accuracy(model):
     pages, labels = zip(*starter_pages(300, seed=1))
     hits = found = wanted = 0
