@@ -8,10 +8,10 @@ quotas with the blocks that follow a seeded first one, so no word is repeated be
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.functions.arrow import Batches, map_batches, schema_with
-from keyloom.llm.batches import map_texts, offsets_of, use_all_cores
+from keyloom.llm.batches import expand_ranges, map_texts, offsets_of, use_all_cores
 from keyloom.llm.decisions import chosen_rows, row_key
 from keyloom.llm.words import WORD_PATTERN, count_words
 from keyloom.operators.groups import join_skewed
@@ -32,6 +32,9 @@ MAX_SOURCES = 1_000_000
 # Weights by source, where a source that isn't named weighs 0; or a function that weighs the sorted list of all sources.
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
+# The order in which mixed passages are trained on.
+MIX_ORDER = ("shard", "draw")
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -63,20 +66,23 @@ def capped_targets(weights: np.ndarray, caps: np.ndarray, budget: float) -> np.n
 
 def sainte_lague(votes: np.ndarray, seats: int, caps: np.ndarray) -> np.ndarray:
     """Give each seat to the highest ``votes / (2 * held + 1)`` below its cap; a tie goes to the earlier party."""
-    # So many seats are won for certain, which leaves only a few per party to hand out singly.
-    certain = np.floor(votes / (votes.sum() or 1) * (seats - len(votes) / 2) - 0.5)
-    held = np.clip(certain, 0, caps).astype(np.int64)
+    caps = np.where(votes > 0, caps, 0)
+    if seats >= caps.sum():
+        return caps
 
-    def claim(party: int) -> tuple[float, int]:
-        return -votes[party] / (2 * held[party] + 1), party
+    def seats_at(seats_per_vote: float) -> np.ndarray:
+        return np.minimum(np.floor(votes * seats_per_vote + 0.5), caps).astype(np.int64)
 
-    claims = sorted(map(claim, np.flatnonzero((votes > 0) & (held < caps))))
-    for _ in range(min(seats, caps[votes > 0].sum()) - held.sum()):
-        _, party = heapq.heappop(claims)
-        held[party] += 1
-        if held[party] < caps[party]:
-            heapq.heappush(claims, claim(party))
-    return held
+    # Bisection finds all but the last seat or two of each party, and the quotients themselves then decide on these.
+    low, high = 0.25 / votes.max(), (seats + 1) / votes[votes > 0].min()
+    while (seats_at(high) - seats_at(low)).max() > 1:
+        middle = math.sqrt(low * high)
+        low, high = (middle, high) if seats_at(middle).sum() <= seats else (low, middle)
+    held = np.maximum(seats_at(low) - 1, 0)
+    contested = np.minimum(seats_at(high) + 1, caps) - held
+    parties = np.repeat(np.arange(len(votes)), contested)
+    claims = np.argsort(-votes[parties] / (2 * expand_ranges(held, contested) + 1), kind="stable")
+    return held + np.bincount(parties[claims[: seats - held.sum()]], minlength=len(votes))
 
 
 class Apportionment:
@@ -106,8 +112,9 @@ class Apportionment:
 
     def quotas(self, shards: pa.RecordBatch) -> Batches:
         """The stretch of each source's ring that fills its quota, for some shards."""
+        ring_places = lru_cache(maxsize=1)(self.ring_places)
         for shard in shards["id"].to_pylist():
-            starts, ends = self.ring_places(shard), self.ring_places(shard + 1)
+            starts, ends = ring_places(shard), ring_places(shard + 1)
             served = np.flatnonzero(ends > starts)
             places = {"quota_start": starts[served], "quota_end": ends[served]}
             yield pa.record_batch({"shard": np.full(len(served), shard), "source_no": served, **places})
@@ -223,11 +230,16 @@ def mix_documents(documents: DataFrame, weights: Weights, settings: MixSettings
 
 
 def mix_passages(documents: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> DataFrame:
-    """The mix to the word: ``shard``, ``doc_id``, ``source`` and ``text`` for every span of ``plan_mix``."""
+    """The mix to the word: ``shard``, ``doc_id``, ``source`` and ``text`` for every span of ``plan_mix``.
+
+    ``draw`` is a seeded place within the shard, so that ``MIX_ORDER`` interleaves the sources and parts any repeats.
+    """
     mixed = materialize_as_table(_mix(documents, weights, settings).select("key", "spans"))
     counts = F.count("*").alias("occurrences"), F.sum(F.size("spans")).alias("passages")
     rows = chosen_rows(documents, mixed.groupBy("key").agg(*counts).where("passages > 0"))
-    spans = join_skewed(mixed.select("key", F.inline("spans")), rows, ["key"])
+    spans = mixed.select("key", F.posexplode("spans").alias("span_no", "span")).select("key", "span_no", "span.*")
+    spans = join_skewed(spans, rows, ["key"])
     words = F.regexp_extract_all("row.text", F.lit(WORD_PATTERN + r"\s*"), 0)
     text = F.array_join(F.slice(words, F.expr("int(first_word) + 1"), F.expr("int(n_words)")), "")
-    return spans.select("shard", "row.doc_id", "row.source", text.alias("text"))
+    draw = F.xxhash64(F.lit(settings.seed), "key", "span_no").alias("draw")
+    return spans.select("shard", draw, "row.doc_id", "row.source", text.alias("text"))

@@ -1,4 +1,4 @@
-"""A corpus as one compressed stream of token ids, in ascending ``doc_id`` order.
+"""A corpus as one compressed stream of token ids, in ascending ``doc_id`` order or in any other.
 
 A store is a folder of three Parquet tables, so that Spark's commit protocol covers every file:
 
@@ -10,7 +10,7 @@ A store is a folder of three Parquet tables, so that Spark's commit protocol cov
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -67,9 +67,11 @@ def write_token_store(
     end_id: int,
     block_tokens: int = BLOCK_TOKENS,
     shard_tokens: int | None = None,
+    order_by: Sequence[str] = (),
 ) -> None:
-    """Encode the ``text`` of every row, append ``end_id``, and write the ids to a new store in ``doc_id`` order.
+    """Encode the ``text`` of every row, append ``end_id``, and write the ids to a new store.
 
+    Rows are ordered by the columns ``order_by``, such as the ``MIX_ORDER`` of mixed passages, and then by ``doc_id``.
     A shard has about ``shard_tokens`` ids, by default as many bytes of them as the session lets a task scan.
 
     A null or empty text is the end id alone. A text longer than a block makes its block longer. Repeated rows and
@@ -79,7 +81,9 @@ def write_token_store(
     spark, encoder = documents.sparkSession, DocumentEncoder(tokenizer_path, end_id)
     id_type, id_count = encoder.id_type, encoder.id_count
     ids = map_texts(spark, "text", encoder, "binary").alias("ids")
-    encoded = use_all_cores(documents).select(F.col("doc_id").cast("bigint"), ids)
+    places = {f"place_{number}": F.col(name) for number, name in enumerate(order_by)}
+    columns = F.col("doc_id").cast("bigint"), ids, *(column.alias(name) for name, column in places.items())
+    encoded = use_all_cores(documents).select(*columns)
     # The row number lets a shard end among equal rows.
     numbered = encoded.withColumns({"content": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
     # Ids seldom repeat in long runs, so only a codec with entropy coding shrinks them.
@@ -104,7 +108,7 @@ def write_token_store(
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     shard_tokens = shard_tokens or math.ceil(task_bytes / id_type.itemsize)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(tokens / block_tokens))
-    order = [F.col("doc_id").asc_nulls_last(), "content", "row"]
+    order = [*places, F.col("doc_id").asc_nulls_last(), "content", "row"]
     shards = staged.repartitionByRange(max(1, busy_cores, math.ceil(tokens / shard_tokens)), *order)
     ordered = shards.sortWithinPartitions(*order).select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
     frequencies = pa.table({"token_id": np.arange(id_count), "frequency": table.frequencies.astype(np.int64)})
