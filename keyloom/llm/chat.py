@@ -252,8 +252,11 @@ def format_chats(
     """Repair and render the conversations in rows with ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``part_no``, ``text``, ``n_turns``, ``n_merged``, ``n_relabelled``, ``n_inserted``,
-    ``repair_cost`` and ``assistant_spans`` (code points of ``text`` to train on). A conversation is one row with
-    ``part_no`` 0, unless it has more than ``part_turns`` turns: then its parts, joined in order, are its text.
+    ``repair_cost``, ``assistant_spans`` (code points of ``text`` to train on) and ``n_parts``. A conversation is one
+    row, unless it has more than ``part_turns`` turns: then its ``n_parts`` parts, joined in order, are its text.
+
+    Of equally cheap repairs, the first turn at which they differ decides: keeping its role wins, then inserting fewer
+    messages before it, then the role user, assistant and system in this order.
 
     No turn is ever dropped or shortened, so repeated rows are repeated turns. A null text is empty. A null or
     unheard-of role gets whichever role costs least. Turns are ordered by ``turn``, null last, then by role (system,
@@ -272,14 +275,16 @@ def format_chats(
 
     in_order = F.sort_array(F.collect_list("turn")).alias("turns")
     parts = _whole(short_rows.groupBy("conversation").agg(F.lit(0).cast("bigint").alias("part_no"), in_order))
+    parts = parts.withColumn("n_parts", F.lit(1).cast("bigint"))
     if long_rows is not None:
-        numbered = rank_within(long_rows, ["conversation"], ["turn"], "place")
+        numbered = rank_within(long_rows, ["conversation"], ["turn"], "place", "size")
         part_no = F.expr(f"(place - 1) div {part_turns} AS part_no")
-        cut = materialize_as_table(numbered.groupBy("conversation", part_no).agg(in_order))
+        n_parts = F.expr(f"(size - 1) div {part_turns} + 1 AS n_parts")
+        cut = materialize_as_table(numbered.groupBy("conversation", part_no, n_parts).agg(in_order))
         summary = _per_row(lambda roles: _summarize([turn_moves(role, costs) for role in roles]), _STRETCHES)
         borders = _border_states(cut.withColumn("summary", summary("turns.role")), costs, part_turns)
         parts = parts.unionByName(cut.join(materialize_as_table(borders), ["conversation", "part_no"]))
 
     rendered = _per_row(partial(_render, template, costs), _RENDERED)("turns.role", "turns.text", "before", "after")
-    chats = parts.select("conversation.conv_id", "part_no", rendered.alias("chat"))
-    return chats.select("conv_id", "part_no", "chat.*")
+    chats = parts.select("conversation.conv_id", "part_no", rendered.alias("chat"), "n_parts")
+    return chats.select("conv_id", "part_no", "chat.*", "n_parts")

@@ -57,10 +57,17 @@ def test_parts_of_long_conversations_add_up_to_the_same_repair(spark):
     for whole in format_chats(rows, BRIEF).collect():
         own = parts[whole.conv_id]
         assert [part.part_no for part in own] == list(range(-(-whole.n_turns // 3)))
+        assert {part.n_parts for part in own} == {len(own)} and whole.n_parts == 1
         assert "".join(part.text for part in own) == whole.text
         assert tuple(map(sum, zip(*(part[3:8] for part in own)))) == whole[3:8]
 
 
+def test_equally_cheap_repairs_keep_roles_first_and_then_insert_less(spark):
+    orders, costs = ["uua", "uu", "?"], RepairCosts(merge=1, insert=1, relabel=2)
+    chats = sorted(format_chats(conversations(spark, orders), BRIEF, costs).collect())
+    assert [chat.text for chat in chats] == ["[u:0+1][a:2]", "[u:0+1][a:]", "[u:0][a:]"]
+
+
 def test_odd_turns(spark):
     rows = [(1, 0, " Human", "hi")] * 2 + [(1, 7, "GPT", None), (2, None, "user", "last"), (2, 5, "tool", "first")]
     rows += [(3, 0, "assistant", "b"), (3, 0, "assistant", "a"), (3, 0, "user", "z"), (None, None, None, None)]

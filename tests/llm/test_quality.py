@@ -2,12 +2,14 @@
 
 import random
 import re
+import statistics
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from keyloom.llm import quality
+from tests.brute_force.jobs import grouped
 from tests.llm.corpus import documents, frame, odd_documents, own_columns, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -47,6 +49,37 @@ def test_hosts_are_rejected_on_evidence_not_on_a_few_failures(spark):
     assert_same_rows(own_columns(quality.drop_low_quality(documents(spark, rows))), wanted)
 
 
+def plain_verdicts(rows):
+    """``doc_id``, whether it is kept, and its host's shrunk failure rate."""
+
+    def fails(text):
+        words, characters, symbols, repeated_lines, _, base_failed = plain_measures(text)
+        return base_failed or 10 * symbols > words or repeated_lines > 5 or characters > 15 * words
+
+    hosts = grouped((host, fails(text)) for _, text, host in rows if host is not None)
+    rates, noise = list(map(statistics.fmean, hosts.values())), statistics.fmean(1 / len(it) for it in hosts.values())
+    mean = statistics.fmean(rates)
+    correlation = (statistics.variance(rates) / (mean * (1 - mean)) - noise) / (1 - noise)
+    strength = min(max(1 / correlation - 1, 2), 1000)
+    for doc_id, text, host in rows:
+        alpha, beta = (hosts.get(host, []).count(it) + strength * share for it, share in ((1, mean), (0, 1 - mean)))
+        rate, deviation = alpha / (alpha + beta), (alpha * beta / (alpha + beta + 1)) ** 0.5 / (alpha + beta)
+        rejected = host is not None and rate > 0.5 and rate - deviation > mean
+        yield doc_id, not plain_measures(text)[-1] and not rejected, None if host is None else rate
+
+
+def test_verdicts_equal_the_plain_posterior_on_random_hosts(spark):
+    draw = random.Random(1)
+    flawed = ["too short", prose(0, 30) + " ####", prose(0, 30) + "\nx" * 7, prose(0, 30) + "long" * 99]
+    hosts = [(f"site{number}", draw.betavariate(1, 2)) for number in range(80)]
+    pages = [(host, draw.random() < rate) for host, rate in hosts for _ in range(draw.choice([1, 3, 8, 25]))]
+    rows = [(100 + n, draw.choice(flawed) if bad else prose(n, 25), host) for n, (host, bad) in enumerate(pages)]
+    wanted = list(plain_verdicts(rows := rows + odd_documents()))
+    assert any(not kept and not plain_measures(row[1])[-1] for row, (_, kept, _) in zip(rows, wanted))
+    judged = quality.judge_quality(documents(spark, rows))
+    assert_same_rows(judged.select("doc_id", "kept", "host_failure_rate"), wanted)
+
+
 def test_prior_recovers_the_distribution_that_rates_were_drawn_from(spark):
     generator = np.random.default_rng(0)
     sizes = generator.integers(1, 60, 4000)
