@@ -7,14 +7,17 @@ treated as the operator of each stage describes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom import filesystem
 from keyloom.llm.decontamination import drop_contaminated
 from keyloom.llm.jobs import MIX_SETTINGS, cyclic_weights, read_input, store_and_verify
 from keyloom.llm.mixing import mix_documents
 from keyloom.llm.quality import drop_low_quality
 from keyloom.llm.simhash import drop_near_duplicates
-from keyloom.workspace import materialize_as_table
+from keyloom.workspace import new_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, cyclic_weights, MIX_SETTINGS)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
     """Store every row's token ids, repeats included; give ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
-    return store_and_verify(docs)
+    return store_and_verify(docs, store)
 
 
 STAGES = [
@@ -51,9 +54,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written and read again.
+
+    Results go to ``STAGE/ATTEMPT/rows`` in ``output``, by default a new part of the shared folder, and the token ids to
+    ``store`` beside the last of them. Given the same ``output`` again, a run goes on after its last finished stage.
+    """
+    docs, output = read_input(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        finished, attempt = f"{output}/{name}/*/finished", f"{output}/{name}/{uuid.uuid4().hex}"
+        if not filesystem.glob(spark, finished):
+            places = {"store": f"{attempt}/store"} if stage is write_token_ids else {}
+            stage(spark, docs, sf_dir, **places).write.parquet(f"{attempt}/rows")
+            filesystem.write_new_file(spark, f"{attempt}/finished", b"")
+        docs = spark.read.parquet(filesystem.glob(spark, finished)[0].removesuffix("finished") + "rows")
     return docs

@@ -3,6 +3,7 @@
 import itertools
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from keyloom.llm import jobs
+from keyloom.llm.token_store import read_token_store
 from keyloom.llm.tokenizing import tokenizer_file
 from tests.llm import test_chat, test_main_text
 from tests.llm.corpus import SCHEMA, documents, odd_documents, own_columns, prose
@@ -69,6 +71,26 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert [row.start for row in stored] == [0, *itertools.accumulate(row.n_tokens for row in stored[:-1])]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, output, monkeypatch):
+    rows = [(number, prose(number, 60), f"site{number % 3}") for number in range(30)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    write_benchmark(tmp_path)
+
+    def store_and_stop(*given):
+        jobs.store_and_verify(*given)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "store_and_verify", store_and_stop)
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    for operator in ("drop_low_quality", "drop_near_duplicates", "drop_contaminated", "mix_documents"):
+        monkeypatch.delattr(corpus_pipeline, operator)
+    places = corpus_pipeline.run(spark, str(tmp_path), output).select("doc_id", "start")
+    [finished] = Path(output).glob("token_id_output/*/finished")
+    assert places.count() > 30
+    assert_same_rows(read_token_store(spark, str(finished.with_name("store"))).drop("ids"), places)
+
+
 def test_lost_shuffles_change_no_token_and_no_place(spark, sample_data, configure):
     undisturbed = corpus_pipeline.run(spark, sample_data).toArrow()
     configure(SEVERAL_WAVES)
