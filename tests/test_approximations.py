@@ -11,6 +11,7 @@ from keyloom.functions import arrow
 from keyloom.functions.vectors import unit_rows
 from keyloom.operators import neighbours
 from keyloom.plans import estimates, similarity
+from keyloom.workspace import materialize_as_table
 from tests.brute_force import language
 from tests.brute_force.jobs import Expected, grouped
 from tests.odd_tables import write_tables
@@ -77,17 +78,45 @@ def test_nearest_phrases_are_mostly_the_true_ones(spark, data):
     assert np.mean(hits) >= 0.93
 
 
-def test_comparisons_per_phrase_stay_flat_as_phrases_grow_fourfold(spark, sample_data):
+def nodes_of(spark, vectors):
+    table = pa.table({"meaning": range(len(vectors)), "unit_vector": arrow.from_matrix(vectors)})
+    return materialize_as_table(spark.createDataFrame(table).selectExpr("*", "0d AS priority"))
+
+
+def true_recall(links, vectors):
+    """By brute force, on other nodes than those that the search has measured itself."""
+    bars = np.sort(vectors[:300] @ vectors.T)[:, -6]
+    found = rows_of(links.where("meaning < 300").select("meaning", "partner").distinct())
+    return sum(vectors[own] @ vectors[other] >= bars[own] - 1e-6 for own, other in found if own != other) / 1500
+
+
+def test_counted_comparisons_per_phrase_stay_flat_as_phrases_grow_sixteenfold(spark, sample_data, monkeypatch):
+    """So few seeds are enough for the small set only, and the descent must make up for that in the large one."""
+    monkeypatch.setattr(neighbours, "SEED_PASSES", 2)
     words = arrow.to_matrix(pq.read_table(f"{sample_data}/word_model.parquet")["embedding"].combine_chunks())
     generator, comparisons = np.random.default_rng(0), []
-    for size in (3000, 12_000):
+    for size in (2000, 32_000):
         vectors = unit_rows(words[generator.integers(size // 10, size=(size, 2))].sum(1, dtype=float))
-        table = pa.table({"meaning": range(size), "unit_vector": arrow.from_matrix(vectors), "priority": [0.0] * size})
-        _, passes = neighbours.best_partners(spark.createDataFrame(table), lambda similarity, _: similarity, 5, 0.9)
-        cells = [len(cell) for cell in neighbours.split_into_cells(vectors, generator)]
-        assert sum(cells) == size and max(cells) <= neighbours.CELL_ROWS
-        comparisons.append(passes * neighbours.SPLITS_PER_REGION * max(cells))
-    assert comparisons[1] < 1.1 * comparisons[0]
+        counter = spark.sparkContext.accumulator(0)
+
+        def counted(similarity, _, counter=counter):
+            counter.add(similarity.size)
+            return similarity
+
+        assert true_recall(neighbours.best_partners(nodes_of(spark, vectors), counted, 5, 0.92).links, vectors) >= 0.9
+        comparisons.append(counter.value / size)
+    assert comparisons[0] < comparisons[1] < 1.3 * comparisons[0]
+
+
+def test_a_stalled_descent_is_seeded_again_and_never_ends_below_its_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SEED_PASSES", 1)
+    monkeypatch.setattr(neighbours, "_MIN_GAIN", 0.6)
+    nodes = nodes_of(spark, vectors := unit_rows(np.random.default_rng(1).normal(size=(3000, 48))))
+    found = neighbours.best_partners(nodes, lambda similarity, _: similarity, 5, 0.93)
+    assert found.recall >= 0.93 and true_recall(found.links, vectors) >= 0.9
+    monkeypatch.setattr(neighbours, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="recall of only"):
+        neighbours.best_partners(nodes, lambda similarity, _: similarity, 5, 0.93)
 
 
 def test_many_spellings_of_one_phrase_are_neighbours_and_one_cluster(spark, tmp_path, odd_rows):
