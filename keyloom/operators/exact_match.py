@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.common import let, ratio
 from keyloom.functions.text import SPACE
-from keyloom.operators.groups import join_skewed, rank_within, split_groups
+from keyloom.operators.groups import advance_to_next, join_skewed, rank_within, split_groups
 from keyloom.operators.pairing import pair_up
 from keyloom.operators.substrings import find_phrases
 from keyloom.session import ship_package
@@ -110,8 +110,8 @@ def _split_entry_by_entry(keyphrases: DataFrame, references: DataFrame, keys: li
     def following(visits: DataFrame) -> DataFrame:
         """The visits that some lead to, each with the keyphrase that sent it on as its ``origin``."""
         outcomes = _replay_visits(entries, visits, entry).withColumn("origin", F.col("phrase_rank"))
-        moved = _advance(outcomes.where(f"fate = {_MISSED}").drop("fate"), holders, by_phrase, "phrase_rank")
-        returned = _advance(outcomes.where("fate >= 0").drop("fate"), turns, by_phrase, "reference_no")
+        moved = advance_to_next(outcomes.where(f"fate = {_MISSED}").drop("fate"), holders, by_phrase, "phrase_rank")
+        returned = advance_to_next(outcomes.where("fate >= 0").drop("fate"), turns, by_phrase, "reference_no")
         return materialize_as_table(moved.unionByName(returned).distinct())
 
     later = changes = following(first_visits)
@@ -144,13 +144,6 @@ def _replay_visits(entries: DataFrame, visits: DataFrame, entry: list[str]) -> D
     return materialize_as_table(outcomes)
 
 
-def _advance(visits: DataFrame, options: DataFrame, by_phrase: list[str], column: str) -> DataFrame:
-    """Move ``column`` of every visit on to the next value that its phrase has in ``options``, if any."""
-    visits = visits.withColumnRenamed(column, "_past")
-    later = join_skewed(options, visits, by_phrase).where(f"{column} > _past")
-    return later.groupBy(*visits.columns).agg(F.min(column).alias(column)).drop("_past")
-
-
 def phrase_outcomes(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
     """Per tag and distinct ``phrase``: how often it was ``retrieved`` after splitting, and ``is_gold``."""
     rows = split_entries(keyphrases, references, keys).groupBy(*keys, "phrase")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.common import ColumnOrName
@@ -70,6 +70,27 @@ def join_texts(texts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return join_skewed(texts.hint("merge"), lookup, keys, how)
 
 
+def advance_to_next(rows: DataFrame, options: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """An as-of join: move the int ``column`` of each row on to the next higher value that its key has in ``options``.
+
+    Rows without one are dropped. The values of both sides are swept once from the top, span by span, so the work is
+    linear and no task gets more of a key than a span's values or one row for each span.
+    """
+    values = rows.selectExpr(*keys, column, "null AS _offer").union(options.select(*keys, column, column))
+    values = values.groupBy(*keys, column).agg(F.max("_offer").alias("_offer"))
+    values, span = values.withColumn("_span", F.floor(F.col(column) / MAX_SORTED_ROWS)), [*keys, "_span"]
+
+    def lowest_above(group: list[str], order: str) -> Column:
+        above = Window.partitionBy(*group).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.min("_offer").over(above)
+
+    spans = values.groupBy(*span).agg(F.min("_offer").alias("_offer"))
+    beyond = spans.select(*span, lowest_above(keys, "_span").alias("_beyond"))
+    swept = values.withColumn("_within", lowest_above(span, column)).join(beyond, span)
+    following = swept.selectExpr(*keys, column, "nvl(_within, _beyond) AS _next").dropna(subset="_next")
+    return join_skewed(rows, following, [*keys, column]).withColumn(column, F.col("_next")).drop("_next")
+
+
 def large_groups(rows: DataFrame, keys: list[str], is_large: str) -> DataFrame | None:
     """The keys whose rows fulfil the aggregate condition ``is_large``, or None if there are none."""
     large = rows.groupBy(*keys).agg(F.expr(f"{is_large} AS is_large")).where("is_large").drop("is_large")

@@ -10,6 +10,9 @@ in meaning to the texts that hold it.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from keyloom.functions.text import ONE_WORD, words
 from keyloom.operators.groups import fills_all_cores, join_skewed
 from keyloom.workspace import materialize_as_table
 
+FREQUENT_WORD_BYTES = 64 << 20
+
 _PROBLEM = """CASE
     WHEN ngram_freq IS NULL THEN 'no_frequency'
     WHEN word IS NOT NULL AND word_freq IS NULL THEN 'word_missing'
@@ -35,11 +40,28 @@ def score_sql(n: str, f: str, c: str, summed_log_u: str) -> str:
     return f"rint(({score}) * 1e{DECIMALS}) / 1e{DECIMALS} + 0d"
 
 
+def _frequent_words(vocabulary: DataFrame) -> DataFrame:
+    """The most frequent entries of a vocabulary, as many as measure less than ``FREQUENT_WORD_BYTES``."""
+    level, size = F.expr("floor(4 * log2(word_freq))"), F.octet_length(F.concat_ws("", *vocabulary.columns)) + 64
+    levels = sorted(vocabulary.groupBy(level.alias("level")).agg(F.sum(size)).dropna().collect(), reverse=True)
+    fitting = bisect_right(list(accumulate(total for _, total in levels)), FREQUENT_WORD_BYTES)
+    return F.broadcast(vocabulary.where(level >= levels[fitting - 1].level if fitting else F.lit(False)))
+
+
 def _checked_words(phrases: DataFrame, totals: DataFrame, keys: list[str], word_freq: str) -> DataFrame:
-    """One row per word of each phrase; one without a word where there is none to look up."""
+    """One row per word of each phrase; one without a word where there is none to look up.
+
+    A few words make up most of all phrases. In a large input those are looked up in place, and only the rest move.
+    """
     vocabulary = totals.where("ngram_len = 1").selectExpr(*keys, "ngram AS word", f"{word_freq} AS word_freq")
     own_words = F.posexplode_outer(F.when(F.isnotnull("ngram_freq"), words("ngram"))).alias("index", "word")
-    looked_up = join_skewed(phrases.select("*", own_words), vocabulary, [*keys, "word"], "left")
+    asked, by_word = phrases.select("*", own_words), [*keys, "word"]
+    if fills_all_cores(totals):
+        frequent = _frequent_words(vocabulary)
+        rare = join_skewed(asked.join(frequent, by_word, "left_anti"), vocabulary, by_word, "left")
+        looked_up = rare.unionByName(asked.join(frequent, by_word))
+    else:
+        looked_up = join_skewed(asked, vocabulary, by_word, "left")
     return looked_up.withColumn("problem", F.expr(_PROBLEM))
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.cli import jobs
+from keyloom.functions import arrow
 from keyloom.models import word_list
-from keyloom.operators import exact_match, groups, pairing, rouge, substrings
+from keyloom.operators import exact_match, groups, pairing, rouge, scoring, substrings
 from tests.brute_force import ranking
 from tests.odd_tables import moment, write_tables
 from tests.support import assert_same_rows, rows_of
@@ -54,9 +55,12 @@ def test_word_list_too_large_to_broadcast_is_joined(spark, odd_data, expected, m
     assert_same_rows(jobs()[name](spark, odd_data), expected(name))
 
 
-@pytest.mark.parametrize("name", ["score_phrases", "phrase_scores_document_scope", "select_keyphrases"])
+@pytest.mark.parametrize(
+    "name", ["check_ngram_integrity", "score_phrases", "phrase_scores_document_scope", "select_keyphrases"]
+)
 def test_scoring_by_phrase_numbers_gives_the_same_rows(spark, odd_data, expected, monkeypatch, name):
     monkeypatch.setattr(groups, "_SPLIT_BYTES", 1)
+    monkeypatch.setattr(scoring, "FREQUENT_WORD_BYTES", 2000)
     assert_same_rows(jobs()[name](spark, odd_data), expected(name))
 
 
@@ -70,6 +74,20 @@ def test_ranking_spreads_even_identical_rows_over_tasks(spark, tiny_limits, conf
     assert len({task for _, _, task, value in hot if value == 0}) > 2
 
 
+def test_as_of_join_finds_the_next_value_without_pairing_rows_and_options(spark, tiny_limits):
+    generator = random.Random(0)
+    sizes = {"hot": 400, "sparse": 3}.items()
+    asked, offered = ([(key, generator.randrange(-50, 300)) for key, n in sizes for _ in range(n)] for _ in range(2))
+    rows = spark.createDataFrame([(*it, n) for n, it in enumerate([*asked, ("lone", 1)])], "key string, at int, n int")
+    moved = groups.advance_to_next(rows, spark.createDataFrame(offered, "key string, at int"), ["key"], "at")
+    later = [[option for option in offered if option[0] == key and option[1] > at] for key, at in asked]
+    assert_same_rows(moved, [(*min(options), number) for number, options in enumerate(later) if options])
+
+    many = spark.range(200_000).selectExpr("'hot' AS key", "id AS at")
+    moved = groups.advance_to_next(many.selectExpr("*", "at AS was"), many, ["key"], "at")
+    assert moved.where("at = was + 1").count() == 199_999
+
+
 def _letters(generator, longest):
     return "".join(generator.choices("ab ,", weights=[4, 4, 2, 1], k=generator.randint(1, longest)))
 
@@ -143,7 +161,7 @@ def test_phrases_are_found_across_the_pieces_of_long_texts(spark, tiny_limits):
     assert_same_rows(found, wanted)
 
 
-def test_request_for_twelve_thousand_phrases_is_served(spark, tmp_path):
+def test_request_for_twelve_thousand_phrases_is_served_by_several_tasks(spark, tmp_path, monkeypatch):
     """Random vectors are far apart, so only the words that share one on purpose fall into one cluster."""
     vectors = np.random.default_rng(0).normal(size=(12_100, 32))
     vectors[:1500] = vectors[0]
@@ -156,5 +174,8 @@ def test_request_for_twelve_thousand_phrases_is_served(spark, tmp_path):
         corpus_requests=[("large", moment(0), json.dumps(body))],
         source_texts=[],
     )
+    map_groups, tasks = arrow.map_groups, []
+    monkeypatch.setattr(arrow, "map_groups", lambda rows, *others: tasks.append(rows) or map_groups(rows, *others))
     [served] = jobs()["run_corpus_requests"](spark, data).collect()
+    assert tasks[0].select(F.spark_partition_id()).distinct().count() > 1
     assert (served.state, served.keyphrases) == ("READY", words[:1] + words[1500:12_000])
