@@ -14,11 +14,18 @@ from keyloom.operators.manifests import row_manifest
 from keyloom.plans.counting import CORPUS
 from keyloom.plans.manifests import DEFAULT_TABLE_CONFIG, feed_documents
 from keyloom.sources import layouts
+from keyloom.sources.bucketed import BucketedTotals
 from keyloom.sources.inputs import read_model, read_stream, read_table
 from keyloom.sources.tables import Output
 from keyloom.streaming.runner import drain
 
-__all__ = ["stream_daily_candidates", "stream_feed_ngram_metrics", "stream_top_phrases", "stream_word_frequencies"]
+__all__ = [
+    "stream_daily_candidates",
+    "stream_feed_ngram_metrics",
+    "stream_ngram_totals",
+    "stream_top_phrases",
+    "stream_word_frequencies",
+]
 
 
 def stream_word_frequencies(
@@ -95,6 +102,25 @@ def stream_feed_ngram_metrics(
     return totals.read().withColumnRenamed("corpus_id", "feed")
 
 
+def _arriving_partials(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+    sources = (read_stream(spark, data_dir, name, max_files) for name in ("freq_partials", "contrib_partials"))
+    return metrics.stack_partials(*sources)
+
+
+def stream_ngram_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Add arriving partial files to a bucketed table of totals, which later joins by n-gram read without a shuffle."""
+    tables = Output(spark, output)
+    totals = BucketedTotals(spark, f"{tables.folder}/bucketed_totals")
+
+    def add(batch: DataFrame, label: str) -> None:
+        totals.merge(metrics.add_partials(batch, CORPUS), version=int(label.rpartition("-")[2]))
+
+    drain(_arriving_partials(spark, data_dir, max_files), tables, "totals", add)
+    return totals.read()
+
+
 def stream_top_phrases(
     spark: SparkSession,
     data_dir: str,
@@ -115,6 +141,5 @@ def stream_top_phrases(
         scores = scoring.score_ngrams(totals.read_touched(label, CORPUS), CORPUS).dropna(subset="score")
         lists.write(selection.top_phrases(scores, CORPUS, top_k), label, replacing=changed)
 
-    sources = (read_stream(spark, data_dir, name, max_files) for name in ("freq_partials", "contrib_partials"))
-    drain(metrics.stack_partials(*sources), tables, "phrases", update)
+    drain(_arriving_partials(spark, data_dir, max_files), tables, "phrases", update)
     return lists.read()

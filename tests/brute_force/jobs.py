@@ -240,6 +240,8 @@ class Expected:
     def reduce_ngram_partials(self):
         return self._flat(self._archive)
 
+    stream_ngram_totals = reduce_ngram_partials
+
     def merge_ngram_partials(self):
         is_new = grouped((key, line[2].timestamp() >= CUTOFF) for key, line in self._partials())
         for row in self.reduce_ngram_partials():

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from keyloom.cli import jobs
 from keyloom.config import Settings
-from keyloom.operators import groups, manifests, metrics, requests, selection
+from keyloom.operators import groups, manifests, metrics, requests, scoring
+from keyloom.operators.best_phrases import BestPhrases
 from keyloom.operators.extraction import document_keyphrases
 from keyloom.plans.counting import archived_scores
 from keyloom.plans.manifests import DEFAULT_TABLE_CONFIG, feed_documents, folder_documents
+from keyloom.sources.bucketed import BucketedTotals
 from keyloom.sources.inputs import read_model, read_table
 from keyloom.sources.schemas import SCHEMAS
 from keyloom.workspace import materialize
@@ -63,6 +65,42 @@ def test_words_of_a_large_input_are_looked_up_without_their_phrases(spark, odd_d
     assert "word#" not in with_phrases and any("word#" in columns for columns in moved)
 
 
+def shuffled_rows(node):
+    """The rows that the exchanges of an executed plan have written."""
+    children, written = node.children(), node.metrics().get("shuffleRecordsWritten")
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+
+
+def test_frequent_words_are_looked_up_without_a_shuffle(spark, sample_data, monkeypatch, configure):
+    monkeypatch.setattr(groups, "_SPLIT_BYTES", 1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    results, moved = [], []
+    for budget in (0, 100_000):
+        monkeypatch.setattr(scoring, "FREQUENT_WORD_BYTES", budget)
+        results.append((scores := archived_scores(spark, sample_data)).collect())
+        moved.append(shuffled_rows(scores._jdf.queryExecution().executedPlan()))
+    assert_same_rows(*results)
+    assert moved[1] < 0.9 * moved[0]
+
+
+def test_bucketed_totals_are_merged_without_moving_the_stored_side(spark, output, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(500).selectExpr("string(id % 7) corpus_id", "int(id % 3) ngram_len", "string(id) ngram")
+    increment = rows.selectExpr("*", "1L AS ngram_freq", "double(null) AS ngram_contrib")
+    totals = BucketedTotals(spark, f"{output}/it's")
+    totals.merge(increment, 0)
+    # A new session's catalog is empty, and may come with other settings.
+    for table in spark.catalog.listTables(pattern="keyloom_totals_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    configure({"spark.sql.shuffle.partitions": "5"})
+    totals.merge(increment, 1)
+    stored_side, added_side = plan_of(totals.plus(increment)).split("Bucketed: true")
+    assert "Exchange" not in stored_side and added_side.count("Exchange") == 1
+    assert len(totals.read().inputFiles()) == 3
+    assert_same_rows(totals.plus(increment), increment.withColumn("ngram_freq", F.lit(3)))
+
+
 def test_texts_are_ranked_only_where_an_id_repeats(spark, odd_data, plan_of):
     of_objects = plan_of(manifests.object_manifest(folder_documents(spark, odd_data), ["corpus_id"]), "formatted")
     moved = re.findall(r"\) (?:Window|Exchange)\nInput \[\d+\]: (.*)", of_objects)
@@ -94,7 +132,8 @@ def test_few_requests_read_only_their_sources_and_shuffle_no_text(spark, odd_dat
 def test_a_long_request_leaves_the_others_their_early_limit(spark, plan_of):
     scores = spark.range(900).selectExpr("string(id % 2) corpus_id", "1 ngram_len", "string(id) ngram", "id score")
     asked = spark.createDataFrame([("0", 100), ("1", 12_000)], "corpus_id string, top_k int")
-    assert re.search("WindowGroupLimit.*100, Partial", plan_of(selection.requested_lists(scores, asked, ["corpus_id"])))
+    best = BestPhrases.requested(scores, asked.selectExpr("*", "'l1' metric", "1d distance_threshold"), ["corpus_id"])
+    assert re.search("WindowGroupLimit.*100, Partial", plan_of(best.lists))
 
 
 def test_top_phrases_are_thinned_out_before_their_shuffle(spark, odd_data, plan_of):

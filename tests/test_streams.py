@@ -1,5 +1,6 @@
 """Streams over many batches, with a crash in the middle of one and a restart after more files arrived."""
 
+import itertools
 import random
 from pathlib import Path
 
@@ -54,6 +55,17 @@ def test_batches_crashes_and_restarts_change_nothing(spark, tmp_path, odd_rows,
     assert_same_rows(run(), expected(name))
 
 
+def test_bucketed_totals_take_each_batch_once_after_a_crash(spark, tmp_path, odd_rows, expected, output):
+    for table, number in itertools.product(("freq_partials", "contrib_partials"), range(2)):
+        write_table(f"{tmp_path}/{table}.parquet/{number}.parquet", table, odd_rows[table][number::2])
+    jobs()["stream_ngram_totals"](spark, str(tmp_path), output, max_files=1)
+    for was_written in (True, False):
+        lost = [] if was_written else list(Path(output).glob("bucketed_totals/*1-*/_SUCCESS"))
+        for record in [*lost, *(Path(output, "progress/totals/commits", name) for name in ("1", ".1.crc"))]:
+            record.unlink()
+        assert_same_rows(jobs()["stream_ngram_totals"](spark, str(tmp_path), output), expected("stream_ngram_totals"))
+
+
 def test_object_delivered_again_is_ingested_and_logged_once(spark, tmp_path, output):
     for number, keys in enumerate((["p/a", "q/b"], ["p/a", "p/c", "p/c"])):
         rows = [(key, "text", moment(number)) for key in keys]
