@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,7 +27,7 @@ from keyloom.operators.groups import join_skewed
 from keyloom.session import in_parallel
 from keyloom.workspace import materialize_as_table, new_folder
 
-# With more batches than this to resolve, a keyed table or one of its buckets is rewritten as a single one.
+# With more batches than this to resolve, a keyed table or a bucket of any table is rewritten as a single one.
 MAX_LIVE_BATCHES = 64
 
 # The Spark setting for the number of buckets of a new table, by default one per core. A table keeps its number.
@@ -121,7 +121,7 @@ class Table:
             if replacing is not None and earlier:
                 self.conform(replacing, self._key).distinct().write.parquet(f"{self.folder}/replaced/batch={batch}")
             self._save(rows, batch)
-            if self._key and earlier >= MAX_LIVE_BATCHES:
+            if (self._key or self.layout.lookup_by) and earlier >= MAX_LIVE_BATCHES:
                 self._compact()
         return self.read_batch(label)
 
@@ -173,12 +173,18 @@ class Table:
         if not self.layout.lookup_by or (buckets is None and len(finished) < 2):
             folders[0] = [f"{self.folder}/batch={batch}" for batch in finished]
         else:
-            names, complete = "*" if buckets is None else "{" + ",".join(map(str, buckets)) + "}", set(finished)
-            for path in filesystem.glob(self.spark, f"{self.folder}/batch=*/buckets=*/bucket={names}"):
-                if _batch_of(path) in complete:
-                    folders[int(path.rpartition("=")[2])].append(path)
+            # History is listed backwards from snapshot to snapshot, and only for the buckets that none has covered yet.
+            wanted = set(range(self._bucket_count()) if buckets is None else buckets)
+            while finished and wanted:
+                start = _last_snapshot(finished)
+                pattern = f"batch={_any_of(finished[start:])}/buckets=*/bucket={_any_of(wanted)}"
+                for path in reversed(filesystem.glob(self.spark, f"{self.folder}/{pattern}")):
+                    folders[bucket := int(path.rpartition("=")[2])].insert(0, path)
+                    if _label(_batch_of(path)) == _SNAPSHOT:
+                        wanted.remove(bucket)
+                del finished[start:]
         for paths in folders.values():
-            del paths[: max((at for at, path in enumerate(paths) if _label(_batch_of(path)) == _SNAPSHOT), default=0)]
+            del paths[: _last_snapshot(map(_batch_of, paths))]
         return folders
 
     def _compact(self) -> None:
@@ -237,6 +243,14 @@ def _label(batch: str) -> str:
     return batch.partition("-")[2]
 
 
+def _last_snapshot(batches: Iterable[str]) -> int:
+    return max((at for at, batch in enumerate(batches) if _label(batch) == _SNAPSHOT), default=0)
+
+
+def _any_of(names: Iterable[object]) -> str:
+    return "{" + ",".join(map(str, names)) + "}"
+
+
 class Output:
     """The folder that a job publishes its tables in: the given one, or a new one in the shared workspace."""
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from keyloom import filesystem
 from keyloom.plans import counting, ingest, manifests, runs
 from keyloom.sources import files, tables
 from keyloom.sources.labels import usable_keyphrases
@@ -113,6 +114,16 @@ def test_small_batch_reads_and_compacts_only_its_buckets(spark, output, monkeypa
     assert_same_rows(table.read(), [(number, 4 if number == 7 else 1) for number in range(100)])
 
 
+def test_a_log_lists_no_bucket_folder_from_before_its_last_snapshot(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_BATCHES", 2)
+    table, glob, listed = Table(spark, output, Layout("log", "id bigint", lookup_by=("id",))), filesystem.glob, []
+    for start in range(0, 300, 50):
+        table.write(spark.range(start, start + 50))
+    monkeypatch.setattr(filesystem, "glob", lambda *given: listed.extend(found := glob(*given)) or found)
+    assert_same_rows(table.read(), spark.range(300))
+    assert len({path.partition("/buckets=")[0] for path in listed if "/bucket=" in path}) == 2
+
+
 def test_unfinished_write_neither_adds_nor_removes_rows(spark, output, stop_once):
     table, first = Table(spark, output, LAYOUT), spark.createDataFrame([("a", 1)], LAYOUT.schema)
     table.write(first)
