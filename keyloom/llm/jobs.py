@@ -1,7 +1,8 @@
 """The training-data operators as jobs on a data folder, with the settings that a corpus is prepared with.
 
 The folder holds ``documents.parquet`` (doc_id, text, source), ``benchmark.parquet`` (item_id, text), ``pages.parquet``
-(page_id, url, html) and ``conversations.parquet`` (conv_id, turn, role, text).
+(page_id, url, html), ``conversations.parquet`` (conv_id, turn, role, text) and ``embeddings.parquet`` (vec_id,
+embedding, label).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from keyloom.llm.boilerplate import remove_boilerplate_lines
 from keyloom.llm.byte_tokens import byte_tokenizer
 from keyloom.llm.chat import format_chats
 from keyloom.llm.decontamination import find_contamination
+from keyloom.llm.hard_negatives import mine_hard_negatives
 from keyloom.llm.license_notices import starter_paragraphs
 from keyloom.llm.licenses import LicenseClassifier, scan_licenses, train_license_classifier
 from keyloom.llm.main_text import extract_main_text, starter_model, train_page_model
@@ -37,6 +39,7 @@ __all__ = [
     "document_token_counts",
     "documents_without_boilerplate",
     "formatted_chats",
+    "hard_negative_triples",
     "near_duplicates",
     "packed_pieces",
     "page_main_texts",
@@ -137,6 +140,11 @@ def tokenizer_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return describe_alignments(align_tokens(read_input(spark, data_dir, "documents"), aligner), aligner)
 
 
+def hard_negative_triples(spark: SparkSession, data_dir: str, anchors: str = "true") -> DataFrame:
+    """Positives and hard negatives for every embedding, or for those that the SQL condition ``anchors`` picks."""
+    return mine_hard_negatives(read_input(spark, data_dir, "embeddings"), F.expr(anchors))
+
+
 def packed_pieces(
     spark: SparkSession,
     data_dir: str,

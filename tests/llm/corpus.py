@@ -18,7 +18,8 @@ CLASHING_NAMES = """
 _SYLLABLES = "ka lo mi ne su ta vi ro é ß".split()
 
 # Texts made of what tokenizers treat specially: kinds of white space, contractions, special tokens and rare characters.
-_TRICKY_PARTS = [*"   \n\r\t\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\x00'.,7é測😀\ufffd", "the", "ing", "'s", "  ", "xxx"]
+_TRICKY_PARTS = [*"   \n\r\t\x0b\x1c\x85\xa0   　\x00'.,7é測😀�"]
+_TRICKY_PARTS += ["the", "ing", "'s", "  ", "xxx"]
 _RARE_PARTS = st.sampled_from(["<|endoftext|>", "<s>", "<0x41>", "▁"]) | st.characters(codec="utf-8")
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_TRICKY_PARTS)).map("".join) | _RARE_PARTS, max_size=6).map("".join)
 

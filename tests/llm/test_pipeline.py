@@ -15,7 +15,7 @@ import corpus_pipeline
 from keyloom.llm import jobs
 from keyloom.llm.token_store import read_token_store
 from keyloom.llm.tokenizing import tokenizer_file
-from tests.llm import test_chat, test_main_text
+from tests.llm import test_chat, test_hard_negatives, test_main_text
 from tests.llm.corpus import SCHEMA, documents, odd_documents, own_columns, prose
 from tests.losses import SEVERAL_WAVES, losing_shuffles
 from tests.support import assert_same_rows
@@ -31,7 +31,7 @@ def write_benchmark(folder):
 def empty_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("no-documents")
     schemas = {"documents": SCHEMA, "pages": test_main_text.SCHEMA, "conversations": test_chat.SCHEMA}
-    for name, schema in schemas.items():
+    for name, schema in (schemas | {"embeddings": test_hard_negatives.SCHEMA}).items():
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     write_benchmark(folder)
     return str(folder)
