@@ -36,6 +36,9 @@ _WHITE_SPACE_DROPPERS = [
 _SEPARATOR = "\x01"
 _WORDS_PER_CALL = 256
 
+# Byte-level tokenizers part letters from punctuation, so a word needn't be encoded again with each of these after it.
+_MARKS = ".,"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -66,7 +69,7 @@ def encodes_from_space_to_space(definition: dict) -> bool:
     return (
         definition["normalizer"] is None
         and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any({" ", *_MARKS} & set(it["content"]) or it["rstrip"] for it in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
 
@@ -118,7 +121,7 @@ class DocumentEncoder:
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each text has."""
         if self._by_spaced_word:
-            words, counts = split_before_spaces(texts)
+            words, counts = split_before_spaces(texts, _MARKS)
             lists = join_lists(self._memo.values(words), counts)
         else:
             lists = self._memo.joined_lists(texts) if self._by_word else self._encode_each(to_strings(texts))

@@ -24,17 +24,20 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return words if present.all() else words.filter(present), sum_runs(present, list_sizes(pieces))
 
 
-def split_before_spaces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+def split_before_spaces(texts: pa.StringArray, marks: str = "") -> tuple[pa.StringArray, np.ndarray]:
     """Like ``split_words``, but nothing is dropped: texts are cut before each space that follows a visible character.
 
     No cut leaves a space alone. None follows U+0080 to U+00BF or U+1000 to U+3FFF, which hold all white space beyond
-    ASCII, and the sign U+2581 that stands for a space in some vocabularies.
+    ASCII, and the sign U+2581 that stands for a space in some vocabularies. Texts are also cut where one of the ASCII
+    ``marks`` follows a letter from a to z.
     """
     content, offsets = bytes_of(texts)
     cuts = np.append(content == 0x20, False)
     cuts[1:] &= content > 0x20
     cuts[2:] &= content[:-1] != 0xC2
     cuts[3:] &= (content[:-2] < 0xE1) | (content[:-2] > 0xE3)
+    for mark in marks:
+        cuts[1:-1] |= (content[1:] == ord(mark)) & (content[:-1] >= ord("a")) & (content[:-1] <= ord("z"))
     cuts[offsets[1:] - 1] = False
     cuts[offsets] = True
     places = np.flatnonzero(cuts)
