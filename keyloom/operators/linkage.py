@@ -31,6 +31,9 @@ MAX_LOCAL_POINTS = 4096
 BLOCK_POINTS = 16_384
 SHARD_POINTS = 512
 
+# So few clusters are merged in one task however many points they have: tiles add up the matrix of their means.
+MAX_LAST_CLUSTERS = 1024
+
 _MERGE = "member int, parent int, distance double, branch_size bigint"
 _PAIR = "low int, low_size bigint, high int, high_size bigint, mean double"
 
@@ -60,8 +63,10 @@ class _Clusters:
             yield slice(first, last), means
 
 
-def _closest_pairs(left: _Clusters, right: _Clusters, metric: str, limit: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows, columns and means of a tile's pairs that may be some cluster's closest. No pair comes twice.
+def _closest_pairs(
+    left: _Clusters, right: _Clusters, metric: str, limit: float, every_pair: bool = False
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, columns and means of a tile's pairs that may be some cluster's closest, or of all. No pair comes twice.
 
     A mean with a split cluster is only complete with other tiles, so all of those are passed on.
     """
@@ -69,7 +74,7 @@ def _closest_pairs(left: _Clusters, right: _Clusters, metric: str, limit: float)
     row_best, column_best = np.empty(len(left.ids), int), np.zeros(len(right.ids), int)
     for own, means in left.means(right, metric):
         is_pair = left.ids[own, None] < right.ids if left is right else left.ids[own, None] != right.ids
-        rows, columns = np.nonzero(is_pair & (left.is_split[own, None] | right.is_split))
+        rows, columns = np.nonzero(is_pair & (left.is_split[own, None] | right.is_split | every_pair))
         yield rows + own.start, columns, means[rows, columns]
 
         is_pair[rows, columns] = False
@@ -87,8 +92,8 @@ def _rules(points: pa.RecordBatch) -> tuple[str, float]:
     return points["metric"][0].as_py(), points["distance_threshold"][0].as_py()
 
 
-def _tile_pairs(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Deal each group's points into its number of ``blocks``, and search every two blocks once."""
+def _tile_pairs(points: DataFrame, keys: list[str], every_pair: bool = False) -> DataFrame:
+    """Deal each group's points into its ``blocks``, search every two of them once, and add up each pair's ``mean``."""
     shard = f"if(metric = 'cosine', 0, pmod(xxhash64(point), ceil(size / {SHARD_POINTS})))"
     dealt = points.selectExpr("*", f"pmod(xxhash64(cluster, {shard}), blocks) AS block")
     copies = dealt.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
@@ -100,7 +105,7 @@ def _tile_pairs(points: DataFrame, keys: list[str]) -> DataFrame:
         if len(sides) == 1 and blocks[0] != tile["other"][0].as_py():
             return
         left, right = sides[0], sides[-1]
-        for rows, columns, means in _closest_pairs(left, right, *_rules(tile)):
+        for rows, columns, means in _closest_pairs(left, right, *_rules(tile), every_pair):
             ids = np.stack([left.ids[rows], right.ids[columns]])
             sizes = np.stack([left.sizes[rows], right.sizes[columns]])
             ids, sizes = np.sort(ids, axis=0), np.take_along_axis(sizes, ids.argsort(0), 0)
@@ -108,13 +113,13 @@ def _tile_pairs(points: DataFrame, keys: list[str]) -> DataFrame:
             yield arrow.batch_with(tile, keys, np.zeros_like(rows), **ends, mean=means)
 
     tile_keys = [*keys, "tile"]
-    return arrow.map_groups(deal(tiles, tile_keys), tile_keys, search, arrow.schema_with(points, keys, _PAIR))
+    parts = arrow.map_groups(deal(tiles, tile_keys), tile_keys, search, arrow.schema_with(points, keys, _PAIR))
+    return parts.groupBy(*parts.drop("mean").columns).agg(F.sum("mean").alias("mean"))
 
 
 def _nearest_neighbours(points: DataFrame, keys: list[str]) -> DataFrame:
     """Each ``cluster`` that isn't final, with its ``nearest`` one, and their ``joint_size`` if the two are to merge."""
-    gap = F.expr(f"rint(sum(mean) * 1e{DECIMALS}) / 1e{DECIMALS} + 0d AS gap")
-    pairs = _tile_pairs(points, keys).groupBy(*keys, "low", "low_size", "high", "high_size").agg(gap)
+    pairs = _tile_pairs(points, keys).withColumn("gap", F.expr(f"rint(mean * 1e{DECIMALS}) / 1e{DECIMALS} + 0d"))
     both_ways = "stack(2, low, low_size, high, high, high_size, low) AS (cluster, size, nearest)"
     options = pairs.where("gap < distance_threshold").selectExpr(*keys, "gap", both_ways)
     best = options.groupBy(*keys, "cluster", "size").agg(F.expr("min(struct(gap, nearest)) AS best"))
@@ -139,31 +144,55 @@ def _merged_points(points: DataFrame, neighbours: DataFrame, keys: list[str]) ->
     return parts.withColumn("vector", F.expr(f"if(size(parts) = 1, parts[0].vector, {mean})")).drop("parts")
 
 
-def _merge_locally(points: DataFrame, keys: list[str]) -> DataFrame:
+def _finish(
+    group: pa.RecordBatch, keys: list[str], ids: np.ndarray, sizes: np.ndarray, means: np.ndarray
+) -> arrow.Batches:
+    """The remaining merges of a group, from the upper half of the matrix of its clusters' means, which is used up."""
+    means *= sizes
+    means *= sizes[:, None]
+    into, heights = graphs.continue_linkage(means, sizes, limit := _rules(group)[1])
+    gone, branches = np.flatnonzero(heights[0] < limit), graphs.branch_sizes(into, sizes[None])
+    merges = {"member": ids[gone], "parent": ids[into[0, gone]], "distance": heights[0, gone] + 0}
+    yield arrow.batch_with(group, keys, np.zeros_like(gone), **merges, branch_size=branches[0, gone])
+
+
+def _merge_few_points(points: DataFrame, keys: list[str]) -> DataFrame:
     def merge(group: pa.RecordBatch) -> arrow.Batches:
-        clusters, (metric, limit) = _Clusters(group), _rules(group)
-        totals = np.empty((len(clusters.ids),) * 2)
-        for own, means in clusters.means(clusters, metric):
-            totals[own] = means * np.outer(clusters.sizes[own], clusters.sizes)
-        into, heights = graphs.continue_linkage(totals, clusters.sizes, limit)
-        gone, branches = np.flatnonzero(heights[0] < limit), graphs.branch_sizes(into, clusters.sizes[None])
-        merges = {"member": clusters.ids[gone], "parent": clusters.ids[into[0, gone]], "distance": heights[0, gone] + 0}
-        yield arrow.batch_with(group, keys, np.zeros_like(gone), **merges, branch_size=branches[0, gone])
+        clusters = _Clusters(group)
+        matrix = np.empty((len(clusters.ids),) * 2)
+        for own, means in clusters.means(clusters, _rules(group)[0]):
+            matrix[own] = means
+        return _finish(group, keys, clusters.ids, clusters.sizes, matrix)
 
     return arrow.map_groups(deal(points, keys), keys, merge, arrow.schema_with(points, keys, _MERGE))
 
 
+def _merge_few_clusters(points: DataFrame, keys: list[str]) -> DataFrame:
+    def merge(pairs: pa.RecordBatch) -> arrow.Batches:
+        ids, places = np.unique([pairs["low"], pairs["high"]], return_inverse=True)
+        sizes, matrix, places = np.empty(len(ids), np.int64), np.zeros((len(ids),) * 2), places.reshape(2, -1)
+        sizes[places], matrix[*places] = [pairs["low_size"], pairs["high_size"]], pairs["mean"]
+        return _finish(pairs, keys, ids, sizes, matrix)
+
+    pairs = _tile_pairs(points, keys, every_pair=True)
+    return arrow.map_groups(deal(pairs, keys), keys, merge, arrow.schema_with(points, keys, _MERGE))
+
+
 def _merge_points(points: DataFrame, keys: list[str]) -> DataFrame:
     busy_blocks = math.ceil(math.sqrt(2 * points.sparkSession.sparkContext.defaultParallelism))
-    blocks = f"greatest(ceil(count / {BLOCK_POINTS}), least(ceil(4 * count / {MAX_LOCAL_POINTS}), {busy_blocks}))"
+    blocks = f"greatest(ceil(points / {BLOCK_POINTS}), least(ceil(4 * points / {MAX_LOCAL_POINTS}), {busy_blocks}))"
+    counts = "count(*) AS points", f"count_if(point = cluster) <= {MAX_LAST_CLUSTERS} AS ends"
     merges, few = [], []
     while True:
-        sizes = points.groupBy(*keys).count().where(f"count > {MAX_LOCAL_POINTS}")
-        large = materialize_as_table(sizes.selectExpr(*keys, f"{blocks} AS blocks"))
+        sizes = points.groupBy(*keys).agg(*map(F.expr, counts)).where(f"points > {MAX_LOCAL_POINTS}")
+        large = materialize_as_table(sizes.selectExpr(*keys, "ends", f"{blocks} AS blocks"))
         few.append(join_skewed(points, large, keys, "left_anti"))
-        if large.isEmpty():
-            return reduce(DataFrame.union, merges, _merge_locally(reduce(DataFrame.unionByName, few), keys))
-        neighbours = materialize_as_table(_nearest_neighbours(join_skewed(points, large, keys), keys))
+        ending, going_on = large.selectExpr("count_if(ends)", "count_if(NOT ends)").first()
+        if ending:
+            merges.append(_merge_few_clusters(join_skewed(points, large.where("ends"), keys), keys))
+        if not going_on:
+            return reduce(DataFrame.union, merges, _merge_few_points(reduce(DataFrame.unionByName, few), keys))
+        neighbours = materialize_as_table(_nearest_neighbours(join_skewed(points, large.where("NOT ends"), keys), keys))
         retired = neighbours.where("joint_size IS NOT NULL AND nearest < cluster")
         merges.append(retired.select(*keys, "cluster", "nearest", "gap", "size"))
         points = materialize_as_table(_merged_points(points, neighbours, keys))

@@ -19,6 +19,7 @@ from tests.support import assert_same_rows, rows_of
 @pytest.fixture
 def tiny_blocks(monkeypatch):
     monkeypatch.setattr(linkage, "MAX_LOCAL_POINTS", 6)
+    monkeypatch.setattr(linkage, "MAX_LAST_CLUSTERS", 4)
     monkeypatch.setattr(linkage, "BLOCK_POINTS", 7)
     monkeypatch.setattr(linkage, "SHARD_POINTS", 2)
     monkeypatch.setattr(walks, "BLOCK_NODES", 8)
@@ -67,6 +68,7 @@ def test_a_tile_gives_the_same_pairs_a_few_rows_at_a_time(monkeypatch, metric):
 def test_one_long_list_is_spread_over_many_tasks(spark, monkeypatch, configure):
     configure({"spark.sql.shuffle.partitions": "8"})
     monkeypatch.setattr(linkage, "MAX_LOCAL_POINTS", 500)
+    monkeypatch.setattr(linkage, "MAX_LAST_CLUSTERS", 30)
     monkeypatch.setattr(linkage, "BLOCK_POINTS", 200)
     map_groups, tiles = arrow.map_groups, []
 
