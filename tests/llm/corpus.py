@@ -18,7 +18,7 @@ CLASHING_NAMES = """
 _SYLLABLES = "ka lo mi ne su ta vi ro é ß".split()
 
 # Texts made of what tokenizers treat specially: kinds of white space, contractions, special tokens and rare characters.
-_TRICKY_PARTS = [*"   \n\r\t\x0b\x1c\x85\xa0   　\x00'.,7é測😀�"]
+_TRICKY_PARTS = [*"   \n\r\t\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\x00'.,7é測😀\ufffd"]
 _TRICKY_PARTS += ["the", "ing", "'s", "  ", "xxx"]
 _RARE_PARTS = st.sampled_from(["<|endoftext|>", "<s>", "<0x41>", "▁"]) | st.characters(codec="utf-8")
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_TRICKY_PARTS)).map("".join) | _RARE_PARTS, max_size=6).map("".join)
@@ -35,7 +35,7 @@ def prose(seed, words):
 
 def odd_documents():
     """Nulls in every column, empty, blank and very long texts, strange characters, repeated ids and repeated rows."""
-    texts = [None, "", " \t\r\n\x0b\x0c", "One", "Two WORDS", "ÉCOLE İ three", "a\xa0b c\x1fd\x85e f g h "]
+    texts = [None, "", " \t\r\n\x0b\x0c", "One", "Two WORDS", "ÉCOLE İ three", "a\xa0b\u2028c\x1fd\x85e f g h "]
     texts += ["nul\x00l 😀 é ́x 測試 \x01 it's <|endoftext|> ▁x", "x" * 5000, prose("long", 30_000)]
     rows = [(number, text, "odd") for number, text in enumerate(texts, -3)]
     rows += [(None, prose(1, 40), "odd"), (None, prose(2, 40), None), (None, None, None), (2**62, prose(3, 40), None)]
