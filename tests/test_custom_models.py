@@ -2,13 +2,16 @@
 
 import json
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
 from keyloom.cli import jobs
 from keyloom.models import CustomModel
+from keyloom.models.base import GuardedModel
 from keyloom.models.word_list import Lexicon
 from keyloom.sources import layouts
 from keyloom.sources.tables import Output
@@ -105,6 +108,15 @@ def test_model_that_raises_fails_only_the_texts_to_blame(spark, fragile_data, fr
     assert dict(rows_of(stored.select("object_key", "reason").dropna())) == wanted
 
 
+def test_lack_of_memory_ends_the_task_instead_of_failing_a_text():
+    def step(batch, loaded):
+        raise MemoryError
+
+    in_place = SimpleNamespace(map_batches=lambda batch, text, run, schema: list(run(batch, None)))
+    with pytest.raises(MemoryError):
+        GuardedModel(in_place).map_batches(pa.record_batch({"text": ["mill"]}), None, step, StructType())
+
+
 def test_model_that_cannot_be_loaded_stops_the_job(spark, fragile_data):
     missing = CustomModel(partial(open, "/no/such/model"), {"en": partial(open, "/no/such/model")})
     with pytest.raises(Exception, match="could not be loaded"):
