@@ -27,6 +27,9 @@ _BATCH_BYTES = 16 << 20
 
 _LISTED = "file_path string, size bigint, modified bigint"
 
+# Spark's file stream passes over files that are older than its newest by this much, and by default that is a week.
+_ANY_AGE = "365000d"
+
 # The tags that can be a folder's name on any file system.
 _PLAIN_TAG = r"\A[A-Za-z0-9][\w.-]{0,199}\z"
 
@@ -67,13 +70,19 @@ def _read_listed(entries: DataFrame, uri: str, tasks: int) -> DataFrame:
     return read.selectExpr("file_path", "file_bytes", "timestamp_micros(modified) AS modified_at")
 
 
-def read_whole_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """``file_path``, ``file_bytes`` and ``modified_at`` of the files below a folder that have a path prefix."""
-    uri = filesystem.qualified(spark, folder)
+def _tasks_can_open(uri: str) -> bool:
     try:
         open_store(uri)
     except (OSError, pa.ArrowException):
-        return _scan_whole_files(spark, folder).where(F.col("file_path").startswith(prefix))
+        return False
+    return True
+
+
+def read_whole_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """``file_path``, ``file_bytes`` and ``modified_at`` of the files below a folder that have a path prefix."""
+    uri = filesystem.qualified(spark, folder)
+    if not _tasks_can_open(uri):
+        return _scanned_files(_complete_scan(spark, folder), folder, prefix)
     files = list_files(spark, uri, prefix)
     tasks = files.selectExpr(f"nvl(sum(size + {_OPENING_BYTES}), 0) div {_TASK_BYTES}").first()[0]
     return _read_listed(files, uri, max(spark.sparkContext.defaultParallelism, tasks))
@@ -86,12 +95,17 @@ def stream_whole_files(
 
     Each call lists the folder, and adds the names that are new or changed to the ``journal`` as pages. The stream reads
     these pages, so its checkpoint holds how far it has got in the listing, and the driver tracks pages, not files.
+
+    A store that only the JVM can open is streamed by Spark's own source, which takes the first version of each file.
     """
-    uri, pages = filesystem.qualified(spark, folder), f"{journal}/*"
+    uri, pages, batch_files = filesystem.qualified(spark, folder), f"{journal}/*", max_files or MAX_BATCH_FILES
+    if not _tasks_can_open(uri):
+        options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": batch_files, "maxFileAge": _ANY_AGE}
+        scan = spark.readStream.load(folder, "binaryFile", _complete_scan(spark, folder).schema, **options)
+        return _scanned_files(scan, folder, prefix)
     new = list_files(spark, uri, prefix)
     if filesystem.glob(spark, pages):
         new = materialize_as_table(new.join(spark.read.schema(_LISTED).parquet(pages), new.columns, "left_anti"))
-    batch_files = max_files or MAX_BATCH_FILES
     page_files = min(PAGE_FILES, batch_files)
     if not new.isEmpty():
         new.hint("rebalance").write.option("maxRecordsPerFile", page_files).parquet(f"{journal}/{uuid.uuid4().hex}")
@@ -99,15 +113,20 @@ def stream_whole_files(
     return _read_listed(listed, uri, spark.sparkContext.defaultParallelism)
 
 
-def _scan_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The same through Spark's scan, for a store that only the JVM can open. It refuses to lose a file."""
+def _complete_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's own scan, for a store that only the JVM can open. It refuses to lose a file."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     if hidden := filesystem.count_files(spark, folder) - scan.count():
         raise OSError(f"{hidden} files in {folder} are empty or have hidden names, and only Spark can open that store")
-    root = filesystem.absolute_path(spark, folder).rstrip("/") + "/"
+    return scan
+
+
+def _scanned_files(scan: DataFrame, folder: str, prefix: str) -> DataFrame:
+    root = filesystem.absolute_path(scan.sparkSession, folder).rstrip("/") + "/"
     encoded = F.replace(F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
     relative = F.substr(F.url_decode(encoded), F.lit(len(root) + 1)).alias("file_path")
-    return scan.select(relative, F.expr("content AS file_bytes"), F.expr("modificationTime AS modified_at"))
+    files = scan.select(relative, F.expr("content AS file_bytes"), F.expr("modificationTime AS modified_at"))
+    return files.where(F.col("file_path").startswith(prefix))
 
 
 def read_tag_folders(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,3 +163,25 @@ def test_file_that_vanishes_after_the_listing_is_taken_when_it_is_back(spark, tm
         assert run() == [("p/stays",)]
     put(tmp_path / "text_objects", "p/vanishes", modified_at=moment(0) - datetime.timedelta(days=400))
     assert sorted(run()) == [("p/stays",), ("p/vanishes",)]
+
+
+def test_store_that_only_the_jvm_opens_is_streamed_across_restarts(spark, tmp_path, output, stop_once):
+    mount = f"mount{random.getrandbits(32)}"
+    put(tmp_path / "data/text_objects", "other/x", b"x")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", f"file:{tmp_path}/data")
+    long_ago = moment(0) - datetime.timedelta(days=400)
+    objects = [("p/a b+%41", "mill", moment(9)), ("p/b", "cart", moment(8)), ("p/late/c", "river", long_ago)]
+
+    def run_on(delivered):
+        for key, text, modified_at in delivered:
+            put(tmp_path / "data/text_objects", key, text.encode(), modified_at)
+        return jobs()["backfill_objects"](spark, f"viewfs://{mount}/data", output, prefix="p/", max_files=2)
+
+    run_on(objects[:2])
+    stop_once("ingest_events")
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        run_on(objects[2:])
+    table = write_tables(tmp_path / "table", text_objects=objects)
+    assert_same_rows(run_on([]), jobs()["backfill_objects"](spark, table))
+    with pytest.raises(OSError, match="hidden names"):
+        run_on([("p/_hidden", "wheel", moment(10))])
