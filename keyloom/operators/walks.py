@@ -24,7 +24,7 @@ from keyloom.workspace import materialize_as_table
 
 BLOCK_NODES = 1000
 
-# Chebyshev's method gains a factor of 1.8 per step, so only a tolerance that rounding forbids takes this many.
+# Conjugate gradients gain a factor of 1.8 or more per step, so only a tolerance that rounding forbids takes this many.
 _MAX_LIMIT_STEPS = 100
 
 
@@ -101,7 +101,8 @@ def _with_restarts(graph: SimilarityGraph, nodes: DataFrame) -> DataFrame:
     return materialize_as_table(degrees)
 
 
-_PER_WEIGHT = "if(degree > 0, pagerank / degree, 0)"
+def _per_weight(value: str) -> str:
+    return f"if(degree > 0, ({value}) / degree, 0)"
 
 
 def power_iteration(graph: SimilarityGraph, nodes: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
@@ -119,7 +120,7 @@ def power_iteration(graph: SimilarityGraph, nodes: DataFrame, tolerance: float,
             break
         result = result.union(join_skewed(ranks, moving, ["group"], "left_anti").select(*result.columns))
         updated = F.expr(f"{DAMPING}d * (received + stranded * restart) + {1 - DAMPING}d * restart")
-        stepped = graph.spread(join_skewed(ranks, moving, ["group"]), _PER_WEIGHT)
+        stepped = graph.spread(join_skewed(ranks, moving, ["group"]), _per_weight("pagerank"))
         stepped = stepped.withColumns({"pagerank": updated, "change": F.abs(updated - F.col("pagerank"))})
         ranks = materialize_as_table(stepped.drop("stranded", "received"))
     return result.union(ranks.select(*result.columns))
@@ -129,21 +130,32 @@ def stationary_ranks(graph: SimilarityGraph, nodes: DataFrame, tolerance: float
     """The limit of ``power_iteration``, with errors that add up to less than ``tolerance`` over all nodes.
 
     Nodes without links only scale the limit, so they are left out of the walk and each group is scaled to 1 at the end.
-    As links are symmetric, the walk's eigenvalues are real. Chebyshev's semi-iteration then needs about a quarter of
-    the steps, and no sums over all nodes between them.
+    As links are symmetric, the limit solves a system that is positive definite when products are divided by degrees.
+    Conjugate gradients solve it, in the form whose sums all come from one pass (Chronopoulos and Gear, 1989). So a step
+    is a single write, and the sums are observed on its way. The ``residual`` stays true whatever their values are.
     """
-    start = F.expr(f"if(degree > 0, restart / {1 - DAMPING}d, restart)")
-    ranks = _with_restarts(graph, nodes).drop("size").withColumns({"pagerank": start, "previous": start})
-    plain, boost = F.expr(f"{DAMPING}d * received + restart"), 1.0
-    for step in range(_MAX_LIMIT_STEPS):
-        residual = F.coalesce(F.sum(F.abs(plain - F.col("pagerank"))), F.lit(0.0)).alias("residual")
-        stepped = graph.spread(ranks, _PER_WEIGHT).observe(progress := Observation(), residual)
-        boosted = boost * plain + (1 - boost) * F.col("previous")
-        ranks = materialize_as_table(stepped.withColumns({"pagerank": boosted, "previous": F.col("pagerank")}))
-        # This bounds the error of the plain step, and scaling a total of at least 1 can no more than double it.
-        if 2 * progress.get["residual"] * DAMPING / (1 - DAMPING) < tolerance:
+    linked = F.expr("if(degree > 0, restart, 0)")
+    start = {"pagerank": F.col("restart") - linked, "residual": linked, "direction": F.lit(0.0), "effect": F.lit(0.0)}
+    ranks, image = _with_restarts(graph, nodes).withColumns(start), f"residual - {DAMPING}d * received"
+    terms = {
+        "square": _per_weight("residual * residual"),
+        "curvature": _per_weight(f"residual * ({image})"),
+        "rest": f"abs({DAMPING}d * received)",
+    }
+    sums = [F.expr(f"nvl(sum({term}), 0d) AS {name}") for name, term in terms.items()]
+    last_square, length = float("inf"), 1.0
+    for _ in range(_MAX_LIMIT_STEPS):
+        stepped = graph.spread(ranks.select("group", "node", "degree", *start), _per_weight("residual"))
+        stepped = materialize_as_table(stepped.observe(progress := Observation(), *sums))
+        square, curvature, rest = map(progress.get.get, terms)
+        # This bounds the error after two plain steps, and scaling a total of at least 1 can no more than double it.
+        if 2 * rest * DAMPING / (1 - DAMPING) < tolerance:
             break
-        boost = 1 / (1 - DAMPING**2 * (boost if step else 2) / 4)
-    ranks = ranks.withColumn("pagerank", F.greatest(plain, "restart"))
+        turn, last_square = square / last_square, square
+        length = square / (curvature - turn * square / length)
+        direction, effect = F.col("residual") + turn * F.col("direction"), F.expr(image) + turn * F.col("effect")
+        moved = F.col("pagerank") + length * direction, F.col("residual") - length * effect, direction, effect
+        ranks = stepped.withColumns(dict(zip(start, moved)))
+    ranks = stepped.withColumn("pagerank", F.expr(f"greatest(pagerank + residual + {DAMPING}d * received, 0)"))
     totals = ranks.groupBy("group").agg(F.sum("pagerank").alias("total"))
     return join_skewed(ranks, totals, ["group"]).selectExpr("node", "pagerank / total AS pagerank")
