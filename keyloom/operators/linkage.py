@@ -4,8 +4,10 @@ Merging two clusters never brings them closer to a third. So two that are each o
 merged sooner or later, and all such pairs can be merged at once (Sumengen et al., 2021). For the same reason a cluster
 with no neighbour below the threshold is final, and leaves the search.
 
-Each round compares the remaining clusters in tiles of bounded size, which pass on only their closest pairs. A group's
-last few clusters are merged in one task, where a step costs no Spark job.
+Each round compares the remaining clusters in tiles of bounded size, which pass on only their closest pairs. A cluster
+whose nearest neighbour hasn't merged keeps it as ``known``; the others are open. Two clusters that both know their
+neighbour aren't compared again, so a round with few merges is cheap. A group's last few clusters are merged in one
+task, where a step costs no Spark job.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ MAX_LAST_CLUSTERS = 1024
 
 _MERGE = "member int, parent int, distance double, branch_size bigint"
 _PAIR = "low int, low_size bigint, high int, high_size bigint, mean double"
+_KNOWN = "struct<nearest int, nearest_size bigint, gap double>"
 
 
 class _Clusters:
@@ -93,10 +96,15 @@ def _rules(points: pa.RecordBatch) -> tuple[str, float]:
 
 
 def _tile_pairs(points: DataFrame, keys: list[str], every_pair: bool = False) -> DataFrame:
-    """Deal each group's points into its ``blocks``, search every two of them once, and add up each pair's ``mean``."""
+    """Deal each group's points into its ``blocks``, search every two of them once, and add up each pair's ``mean``.
+
+    Open clusters fill the first ``open_blocks``. Any later blocks are searched only together with these.
+    """
     shard = f"if(metric = 'cosine', 0, pmod(xxhash64(point), ceil(size / {SHARD_POINTS})))"
-    dealt = points.selectExpr("*", f"pmod(xxhash64(cluster, {shard}), blocks) AS block")
-    copies = dealt.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+    lot, is_open = f"xxhash64(cluster, {shard})", "known IS NULL OR open_blocks = blocks"
+    block = f"if({is_open}, pmod({lot}, open_blocks), open_blocks + pmod({lot}, blocks - open_blocks))"
+    partners = "sequence(0, if(block < open_blocks, blocks, open_blocks) - 1)"
+    copies = points.selectExpr("*", f"{block} AS block").drop("known").selectExpr("*", f"explode({partners}) AS other")
     tiles = copies.withColumn("tile", F.expr("least(block, other) * blocks + greatest(block, other)"))
 
     def search(tile: pa.RecordBatch) -> arrow.Batches:
@@ -120,8 +128,9 @@ def _tile_pairs(points: DataFrame, keys: list[str], every_pair: bool = False) ->
 def _nearest_neighbours(points: DataFrame, keys: list[str]) -> DataFrame:
     """Each ``cluster`` that isn't final, with its ``nearest`` one, and their ``joint_size`` if the two are to merge."""
     pairs = _tile_pairs(points, keys).withColumn("gap", F.expr(f"rint(mean * 1e{DECIMALS}) / 1e{DECIMALS} + 0d"))
+    known = points.where("point = cluster AND known IS NOT NULL").select(*keys, "cluster", "size", "known.*")
     both_ways = "stack(2, low, low_size, high, high, high_size, low) AS (cluster, size, nearest)"
-    options = pairs.where("gap < distance_threshold").selectExpr(*keys, "gap", both_ways)
+    options = pairs.drop("mean").union(known).where("gap < distance_threshold").selectExpr(*keys, "gap", both_ways)
     best = options.groupBy(*keys, "cluster", "size").agg(F.expr("min(struct(gap, nearest)) AS best"))
     pair = Window.partitionBy(*keys, F.least("cluster", "nearest"), F.greatest("cluster", "nearest"))
     joint_size = F.when(F.count("*").over(pair) == 2, F.sum("size").over(pair))
@@ -130,15 +139,18 @@ def _nearest_neighbours(points: DataFrame, keys: list[str]) -> DataFrame:
 
 def _merged_points(points: DataFrame, neighbours: DataFrame, keys: list[str]) -> DataFrame:
     """The points of the next round. Mean cosine distances follow from mean vectors, so one point is enough there."""
+    unchanged = neighbours.where("joint_size IS NULL").selectExpr(*keys, "cluster AS nearest", "size AS nearest_size")
+    neighbours = join_skewed(neighbours, unchanged, [*keys, "nearest"], "left")
     merged = "nvl2(joint_size, least(cluster, nearest), cluster)"
     moved = join_skewed(points.drop("size"), neighbours, [*keys, "cluster"]).selectExpr(
         *keys,
         f"{merged} AS cluster",
         f"if(metric = 'cosine', {merged}, point) AS point",
         "nvl(joint_size, size) AS size",
+        "nvl2(nearest_size, struct(nearest, nearest_size, gap), null) AS known",
         "struct(weight, vector) AS part",
     )
-    parts = moved.groupBy(*keys, "cluster", "point", "size")
+    parts = moved.groupBy(*keys, "cluster", "point", "size", "known")
     parts = parts.agg(F.sum("part.weight").alias("weight"), F.collect_list("part").alias("parts"))
     mean = "zip_with(parts[0].vector, parts[1].vector, (a, b) -> (a * parts[0].weight + b * parts[1].weight) / weight)"
     return parts.withColumn("vector", F.expr(f"if(size(parts) = 1, parts[0].vector, {mean})")).drop("parts")
@@ -181,12 +193,16 @@ def _merge_few_clusters(points: DataFrame, keys: list[str]) -> DataFrame:
 def _merge_points(points: DataFrame, keys: list[str]) -> DataFrame:
     busy_blocks = math.ceil(math.sqrt(2 * points.sparkSession.sparkContext.defaultParallelism))
     blocks = f"greatest(ceil(points / {BLOCK_POINTS}), least(ceil(4 * points / {MAX_LOCAL_POINTS}), {busy_blocks}))"
-    counts = "count(*) AS points", f"count_if(point = cluster) <= {MAX_LAST_CLUSTERS} AS ends"
+    counts = "count(*) AS points", f"count_if(point = cluster) <= {MAX_LAST_CLUSTERS} AS ends", "count(known) AS known"
+    # The matrix of a group's last clusters needs all their means.
+    known_share = "if(ends, 0, known / points)"
+    open_blocks = f"ceil({blocks} * (1 - {known_share}))"
+    layout = f"{open_blocks} AS open_blocks", f"{open_blocks} + ceil({blocks} * {known_share}) AS blocks"
     merges, few = [], []
     while True:
         sizes = points.groupBy(*keys).agg(*map(F.expr, counts)).where(f"points > {MAX_LOCAL_POINTS}")
-        large = materialize_as_table(sizes.selectExpr(*keys, "ends", f"{blocks} AS blocks"))
-        few.append(join_skewed(points, large, keys, "left_anti"))
+        large = materialize_as_table(sizes.selectExpr(*keys, "ends", *layout))
+        few.append(join_skewed(points.drop("known"), large, keys, "left_anti"))
         ending, going_on = large.selectExpr("count_if(ends)", "count_if(NOT ends)").first()
         if ending:
             merges.append(_merge_few_clusters(join_skewed(points, large.where("ends"), keys), keys))
@@ -215,7 +231,8 @@ def merge_tree(members: DataFrame, keys: list[str]) -> DataFrame:
     members = materialize_as_table(members.where("between_copies < distance_threshold"))
     firsts = "min(member) AS cluster", "count(*) AS weight", "min_by(vector, member) AS vector"
     points = materialize_as_table(members.groupBy(*group, "shape").agg(*map(F.expr, firsts)))
-    merges = _merge_points(points.selectExpr("*", "cluster AS point", "weight AS size").drop("shape"), group)
+    alone = points.selectExpr("*", "cluster AS point", "weight AS size", f"cast(null AS {_KNOWN}) AS known")
+    merges = _merge_points(alone.drop("shape"), group)
 
     leaders = points.drop("vector").join(merges.withColumnRenamed("member", "cluster"), [*group, "cluster"], "left")
     tree = join_skewed(members, leaders, [*group, "shape"]).selectExpr(
