@@ -46,6 +46,25 @@ class BestPhrases:
             return cls(keys, selection.phrase_lists(scores, keys, top_k))
         return cls._split(selection.top_phrases(materialize_as_table(scores), keys, top_k), keys, keys)
 
+    @classmethod
+    def at_sizes(cls, scores: DataFrame, keys: list[str], top_ks: Sequence[int]) -> BestPhrases:
+        """A list for each of several sizes, which the further key ``top_k`` tells apart, from one ranking."""
+        sized, longest = [*keys, "top_k"], max(top_ks)
+        if longest <= MAX_LIST_PHRASES:
+            lists = selection.phrase_lists(scores, keys, longest).withColumn("top_k", each_of(top_ks))
+            return cls(sized, deal(lists.withColumn("phrases", F.slice("phrases", 1, "top_k")), sized))
+        ranked = selection.top_phrases(materialize_as_table(scores), keys, longest).withColumn("top_k", each_of(top_ks))
+        return cls._split(ranked.where("phrase_rank <= top_k"), sized, sized)
+
+    @classmethod
+    def listed(cls, lists: DataFrame, keys: list[str], top_k: int) -> BestPhrases:
+        """From rows that have their at most ``top_k`` ranked ``phrases`` already. Only long ones are taken apart."""
+        if top_k <= MAX_LIST_PHRASES:
+            return cls(keys, lists)
+        lists, is_long = materialize_as_table(lists), F.size("phrases") > MAX_LIST_PHRASES
+        long_rows = cls(keys, lists.where(is_long)).rows()
+        return cls(keys, lists.where(~is_long), None if long_rows.isEmpty() else long_rows)
+
     @classmethod
     def requested(cls, scores: DataFrame, requests: DataFrame, keys: list[str]) -> BestPhrases:
         """As many phrases as each request's ``top_k`` says, with its ``metric`` and ``distance_threshold``.
@@ -101,19 +120,23 @@ class BestPhrases:
         ordinary = selection.keyphrase_rows(selection.keyphrase_lists(clustered, keys), keys)
         return self._and_long(ordinary, lambda rows: _keyphrases(_members(rows, keys, model, settings), keys))
 
+    def keyphrase_lists(self, model: Model, settings: Settings) -> DataFrame:
+        """The same as one row of ``keyphrases`` per list, with the number of its ``clusters``."""
+        keys = self.keys
+        ordinary = selection.keyphrase_lists(selection.cluster_lists(self.lists, keys, model, settings), keys)
+        return self._and_long(ordinary, lambda rows: _keyphrase_lists(_members(rows, keys, model, settings), keys))
+
     def keyphrases_at(self, model: Model, percentages: Sequence[int]) -> DataFrame:
         """The keyphrases under several cosine thresholds, which ``threshold_pct`` tells apart, from one linkage."""
-        keys = [*self.keys, "threshold_pct"]
-
-        def of_long_rows(rows: DataFrame) -> DataFrame:
-            phrases = _encoded(rows, self.keys, model, Settings(distance_threshold=max(percentages) / 100))
-            sides = phrases, linkage.merge_tree(phrases, self.keys)
-            phrases, merges = (side.withColumn("threshold_pct", each_of(percentages)) for side in sides)
-            members = _ranked_clusters(phrases, merges.where("distance < threshold_pct / 100"), keys, model)
-            return _keyphrases(members, keys)
+        keys, cut = self.keys, [*self.keys, "threshold_pct"]
+        ordinary = selection.keyphrase_rows(selection.select_at_thresholds(self.lists, keys, model, percentages), cut)
+        return self._and_long(ordinary, lambda rows: _keyphrases(_members_at(rows, keys, model, percentages), cut))
 
-        lists = selection.select_at_thresholds(self.lists, self.keys, model, percentages)
-        return self._and_long(selection.keyphrase_rows(lists, keys), of_long_rows)
+    def keyphrase_lists_at(self, model: Model, percentages: Sequence[int]) -> DataFrame:
+        """The same as one row of ``keyphrases`` per list and threshold, with the number of its ``clusters``."""
+        keys, cut = self.keys, [*self.keys, "threshold_pct"]
+        ordinary = selection.select_at_thresholds(self.lists, keys, model, percentages)
+        return self._and_long(ordinary, lambda rows: _keyphrase_lists(_members_at(rows, keys, model, percentages), cut))
 
     def forms(self, model: Model, settings: Settings) -> DataFrame:
         """``phrase_rank`` and ``keyphrase`` once for each ``form``: every phrase of the cluster that it represents."""
@@ -198,6 +221,19 @@ def _members(rows: DataFrame, keys: list[str], model: Model, settings: Settings
     return _ranked_clusters(phrases, linkage.merge_tree(phrases, keys), keys, model)
 
 
+def _members_at(rows: DataFrame, keys: list[str], model: Model, percentages: Sequence[int]) -> DataFrame:
+    phrases = _encoded(rows, keys, model, Settings(distance_threshold=max(percentages) / 100))
+    sides = phrases, linkage.merge_tree(phrases, keys)
+    phrases, merges = (side.withColumn("threshold_pct", each_of(percentages)) for side in sides)
+    return _ranked_clusters(phrases, merges.where("distance < threshold_pct / 100"), [*keys, "threshold_pct"], model)
+
+
 def _keyphrases(members: DataFrame, keys: list[str]) -> DataFrame:
     representatives = members.where("is_representative").selectExpr(*keys, "ngram AS keyphrase", "score")
     return drop_contained(materialize_as_table(representatives), keys)
+
+
+def _keyphrase_lists(members: DataFrame, keys: list[str]) -> DataFrame:
+    chosen = selection.gathered(_keyphrases(members, keys).withColumnRenamed("keyphrase", "ngram"), keys)
+    clusters = members.groupBy(*keys).agg(F.expr("int(count_if(is_representative)) AS clusters"))
+    return chosen.withColumnRenamed("phrases", "keyphrases").join(clusters, keys)

@@ -12,7 +12,6 @@ from keyloom.operators.best_phrases import BestPhrases
 from keyloom.operators.candidates import contributing_lists
 from keyloom.operators.metrics import manifest_totals, reported_errors
 from keyloom.operators.scoring import score_ngrams, score_sql
-from keyloom.operators.selection import cluster_lists, keyphrase_lists, select_from_scores
 from keyloom.workspace import materialize_as_table
 
 
@@ -34,13 +33,14 @@ def corpus_keyphrases(
 def document_keyphrases(documents: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
     """The ranked ``keyphrases``, possibly none, of every document taken as a corpus of its own.
 
-    ``keys`` identify the documents. With a word list every step stays within the document's row, so
-    nothing is shuffled. A document on which the model or the pattern raises gets no keyphrases, and the ``error``.
+    ``keys`` identify the documents. With a word list every step stays within the document's row, so nothing is
+    shuffled, except the phrases of a list that is too long for one task. A document on which the model or the pattern
+    raises gets no keyphrases, and the ``error``.
     """
     if not isinstance(model, WordListModel):
         manifest = documents.selectExpr("*", "1 AS part", "1 AS position")
         totals = materialize_as_table(manifest_totals(manifest, keys, model, settings, parts=[1], report_errors=True))
-        lists = select_from_scores(score_ngrams(totals, keys), keys, model, settings)
+        lists = BestPhrases.of(score_ngrams(totals, keys), keys, settings.top_k).keyphrase_lists(model, settings)
         every = documents.select(*keys).join(lists.hint("merge"), keys, "left")
         every = every.join(reported_errors(totals, keys), keys, "left")
         return every.selectExpr(*keys, "nvl(keyphrases, array()) AS keyphrases", "error")
@@ -48,6 +48,7 @@ def document_keyphrases(documents: DataFrame, keys: list[str], model: Model, set
     score = score_sql("it.ngram_len", "it.occurrences", "it.contribution", "it.log_word_freq")
     ranked = f"sort_array(transform(candidates, it -> struct(-({score}) AS cost, it.ngram AS ngram)))"
     best = f"transform(slice({ranked}, 1, {settings.top_k}), it -> struct(it.ngram AS ngram, -it.cost AS score))"
-    kept = [*keys, "error"]
-    lists = contributing_lists(documents, keys, model, settings).selectExpr(*kept, f"{best} AS phrases")
-    return keyphrase_lists(cluster_lists(lists, kept, model, settings), kept).select(*keys, "keyphrases", "error")
+    # The error travels as a key, and keys are never null.
+    lists = contributing_lists(documents, keys, model, settings).fillna("", "error")
+    lists = BestPhrases.listed(lists.selectExpr(*keys, "error", f"{best} AS phrases"), [*keys, "error"], settings.top_k)
+    return lists.keyphrase_lists(model, settings).selectExpr(*keys, "keyphrases", "nullif(error, '') AS error")

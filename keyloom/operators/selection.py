@@ -131,12 +131,6 @@ def keyphrase_lists(clustered: DataFrame, keys: list[str]) -> DataFrame:
     return clustered.select(*keys, F.expr(f"size({representatives}) AS clusters"), keyphrases)
 
 
-def select_from_scores(scores: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
-    """The keyphrase list of every corpus that has scores and no faulty n-gram."""
-    lists = phrase_lists(scores, keys, settings.top_k)
-    return keyphrase_lists(cluster_lists(lists, keys, model, settings), keys)
-
-
 def select_at_thresholds(lists: DataFrame, keys: list[str], model: Model, percentages: Sequence[int]) -> DataFrame:
     """The keyphrase lists under several cosine thresholds, which ``threshold_pct`` tells apart."""
     clustered = cluster_lists(lists, keys, model, Settings(), [percentage / 100 for percentage in percentages])

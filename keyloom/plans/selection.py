@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.config import JobConfig, Settings
-from keyloom.functions.common import each_of, run_epoch
+from keyloom.functions.common import run_epoch
 from keyloom.models import Model
 from keyloom.operators import selection
 from keyloom.operators.best_phrases import BestPhrases
@@ -129,7 +129,5 @@ def keyphrase_parameter_sweep(
 ) -> DataFrame:
     """Select keyphrases under several ``top_k`` and cosine thresholds, scoring only once."""
     scores, model = _scores_and_model(spark, data_dir, model)
-    lists, keys = selection.phrase_lists(scores, CORPUS, max(top_ks)), [*CORPUS, "top_k"]
-    lists = lists.withColumn("top_k", each_of(top_ks)).withColumn("phrases", F.slice("phrases", 1, "top_k"))
-    chosen = selection.select_at_thresholds(deal(lists, keys), keys, model, threshold_pcts)
+    chosen = BestPhrases.at_sizes(scores, CORPUS, top_ks).keyphrase_lists_at(model, threshold_pcts)
     return chosen.withColumn("keyphrases", F.col("keyphrases.ngram"))

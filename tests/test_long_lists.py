@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.cli import jobs
+from keyloom.config import Settings
 from keyloom.functions import arrow, graphs
 from keyloom.functions.vectors import unit_rows
 from keyloom.operators import best_phrases, linkage, walks
+from keyloom.operators.extraction import document_keyphrases
 from keyloom.plans import thesaurus
+from keyloom.sources.inputs import read_model, read_table
 from tests.brute_force import ranking
 from tests.support import assert_same_rows, rows_of
 
@@ -87,6 +90,28 @@ def test_one_long_list_is_spread_over_many_tasks(spark, monkeypatch, configure):
     assert max(tile[-1] for tile in tiles) <= 500 and len({tile[-2] for tile in tiles}) >= 5
 
 
+def test_a_round_compares_only_what_the_last_merges_have_changed(spark, monkeypatch):
+    """Along an arc with ever wider gaps, only the first two points are each other's nearest."""
+    monkeypatch.setattr(linkage, "MAX_LOCAL_POINTS", 297)
+    monkeypatch.setattr(linkage, "MAX_LAST_CLUSTERS", 2)
+    monkeypatch.setattr(linkage, "BLOCK_POINTS", 50)
+    map_groups, compared = arrow.map_groups, []
+
+    def watched(rows, keys, *others):
+        if "tile" in keys:
+            pairs = F.expr("count_if(block <= other) * count_if(block >= other) AS pairs")
+            compared.append(rows.groupBy(*keys).agg(pairs).agg(F.sum("pairs")).first()[0])
+        return map_groups(rows, keys, *others)
+
+    monkeypatch.setattr(arrow, "map_groups", watched)
+    angles = np.cumsum(np.linspace(0.005, 0.015, 300))
+    points = np.column_stack([np.cos(angles), np.sin(angles)])
+    tree = linkage.merge_tree(members_of(spark, [(points, "cosine", np.inf)]), ["list"])
+    [into], [heights] = graphs.average_linkage(points[None], "cosine", np.array([300]), np.array([np.inf]))
+    assert_same_rows(tree.drop("list", "branch_size"), zip(range(1, 300), into[1:].tolist(), heights[1:].tolist()))
+    assert len(compared) > 1 and max(compared[1:]) < compared[0] / 20
+
+
 def nodes_of(spark, groups):
     rows = [
         (key, key, 1000 * key + index, *node)
@@ -110,6 +135,19 @@ def test_walk_in_blocks_equals_the_dense_one_and_stops_each_group_by_itself(spar
         assert [ranks[1000 * key + index] for index in range(len(scores))] == pytest.approx(dense, abs=1e-12)
 
 
+def test_limit_of_the_walk_takes_few_steps_even_with_faint_and_missing_links(spark, tiny_blocks, monkeypatch):
+    draw = np.random.default_rng(4)
+    groups = [(unit_rows(draw.normal(1, 1, (40, 4))), draw.normal(size=40)), (np.eye(4), np.array([9.0, 9, 0, -900]))]
+    groups += [(unit_rows(np.array([[1, 0, 0, 0], [1, 1e-15, 0, 0], [0, 1.0, 0, 0]])), np.array([0.0, -3, 1]))]
+    spread, steps = walks.SimilarityGraph.spread, []
+    monkeypatch.setattr(walks.SimilarityGraph, "spread", lambda *given: steps.append(1) or spread(*given))
+    with walks.SimilarityGraph(nodes := nodes_of(spark, groups)) as graph:
+        ranks = sorted(rows_of(walks.stationary_ranks(graph, nodes)))
+    dense = np.concatenate([graphs.pagerank(vectors[None], scores[None], 1e-15, 250)[0] for vectors, scores in groups])
+    assert np.abs([rank for _, rank in ranks] - dense).sum() < 1e-9
+    assert len(steps) <= 16
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -117,6 +155,7 @@ def test_walk_in_blocks_equals_the_dense_one_and_stops_each_group_by_itself(spar
         "cluster_pagerank",
         "corpus_phrase_pagerank",
         "index_documents_by_keyphrase",
+        "keyphrase_parameter_sweep",
         "run_corpus_requests",
         "select_keyphrases",
         "tune_distance_threshold",
@@ -131,6 +170,14 @@ def test_jobs_give_the_same_rows_when_their_lists_count_as_long(spark, odd_data,
     assert long_lists
 
 
+def test_single_documents_give_the_same_keyphrases_when_their_lists_count_as_long(spark, odd_data, monkeypatch):
+    given = read_table(spark, odd_data, "text_objects"), ["object_key"], read_model(spark, odd_data), Settings()
+    within_rows = rows_of(document_keyphrases(*given))
+    monkeypatch.setattr(best_phrases, "MAX_LIST_PHRASES", 5)
+    assert {len(keyphrases) > 5 for _, keyphrases, _ in within_rows} == {False, True}
+    assert_same_rows(document_keyphrases(*given), within_rows)
+
+
 def test_stored_tree_gives_the_clusters_of_any_threshold(spark, odd_data, output, tmp_path):
     thesaurus.build_phrase_hierarchy(spark, odd_data, output)
     for threshold in (0.0, 0.3, 1.0):
