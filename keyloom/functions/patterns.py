@@ -14,8 +14,8 @@ _MATCHES_NOTHING = "(?!)"
 class TagPattern:
     """A ``pos_pattern`` setting. The empty one stands for a noun phrase, and an invalid one matches nothing.
 
-    Verdicts are those of ``re.match``. An automaton gives them in linear time, also for look-aheads. Back-references,
-    conditionals, look-behinds and atomic groups take backtracking, which raises ``OutOfSteps`` for a tag string that
+    Verdicts are those of ``re.match``. An automaton gives them in linear time, also for look-arounds. Back-references,
+    conditionals and atomic groups take backtracking, which raises ``OutOfSteps`` for a tag string that
     needs too many steps. Steps are counted, not timed, so the pattern and the tag string alone decide the outcome.
     """
 

@@ -27,6 +27,7 @@ TEXTS += ["".join(letters) for size in range(1, 4) for letters in itertools.prod
 ATOMS = ["A", "B", "A", "B", "AB", "", ".", "[^A]", r"\w", r"\n", "^", "$", r"\b", r"\B", r"\A", r"\Z"]
 REGULAR = ["({})", "(?={})", "(?!{})", "(?i:{})", "(?ms:{})"]
 REGULAR += [f"(?:{{}}){count}" for count in ("*", "+", "?", "*?", "+?", "{{2}}", "{{1,3}}", "{{0,2}}?", "{{2,}}")]
+BEHIND = ["(?<=A){}", "{}(?<!AB)", r"{}(?<=\b.)", "{}(?<!^A)", "{}(?<=(?<!B)A|-)", "(?<=.(?={}))", "(?<!(?!{})..)"]
 BEYOND = ["(?>{})", "(?:{})*+", "(?:{})?+", "(?:{}){{2,}}+", "(?<=A){}", "{}(?<!AB)"]
 BEYOND += [r"{}\1", r"(?i:\1){}", "(?(1){}|B)"]
 
@@ -54,6 +55,14 @@ def test_automaton_agrees_with_re(pattern):
     assert_verdicts_equal_re(pattern, Automaton(graph).verdict)
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.sampled_from(["", ".", "..", ".*"]), patterns(REGULAR + 2 * BEHIND))
+def test_automaton_agrees_with_re_on_look_behinds(start, rest):
+    graph = Graph(pattern := start + rest)
+    assert graph.kinds <= Automaton.KINDS
+    assert_verdicts_equal_re(pattern, Automaton(graph).verdict)
+
+
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(st.sampled_from(["(.)", "(A)?", "(.*)", "(A|AB)*?", "(?:(A)|B)+", "(?=(.?.))"]), patterns(REGULAR + BEYOND))
 def test_backtracking_agrees_with_re(group, rest):
@@ -69,6 +78,13 @@ def test_look_aheads_need_no_backtracking(monkeypatch):
     assert pattern.verdict("DETNOUN") == (False, False)
 
 
+def test_look_behinds_need_no_backtracking(monkeypatch):
+    monkeypatch.setattr(automata, "BACKTRACKING_STEPS", 0)
+    pattern = TagPattern("(ADJ|NOUN|(?<=NOUN)ADP)+(?<!ADP)$")
+    tag_strings = "ADJADPNOUN", "NOUNADP" * 5000, "NOUNADP" * 5000 + "NOUN"
+    assert [pattern.matches(tags) for tags in tag_strings] == [False, False, True]
+
+
 def test_forgetting_transitions_changes_no_verdict(monkeypatch):
     monkeypatch.setattr(automata, "_REMEMBERED_STEPS", 10)
     assert_verdicts_equal_re(pattern := "(?!.*BB)(A|B)*A..$", TagPattern(pattern).verdict)
