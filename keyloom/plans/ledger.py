@@ -7,7 +7,7 @@ whole file is gone was archived, and keeps counting. An increment counts once th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators import metrics
@@ -17,11 +17,25 @@ from keyloom.sources.inputs import SOURCE, read_with_sources
 from keyloom.sources.tables import Output
 from keyloom.workspace import materialize_as_table
 
+# A scan is told at most this many spans of time in which its files were stored. More times make the spans longer.
+MAX_TIME_SPANS = 1000
+
 _CORPUS, _NGRAM = ["corpus_id"], ["corpus_id", "ngram_len", "ngram"]
 _FILE, _DELIVERY = ["corpus_id", "file"], ["corpus_id", "file", "delivery"]
 _ENTRY = [*_DELIVERY, "added_by"]
 
 
+def _stored_with(wanted: DataFrame) -> Column:
+    """A condition on ``stored_at`` that the wanted files meet. Spark tests it on the listing, before opening a file."""
+    times = materialize_as_table(wanted.selectExpr("unix_micros(stored_at) AS time").distinct())
+    for shift in range(0, 64, 7):
+        spans = times.select(F.shiftright("time", shift)).distinct().take(MAX_TIME_SPANS + 1)
+        if len(spans) <= MAX_TIME_SPANS:
+            break
+    listed = ", ".join(str(span) for (span,) in spans)
+    return F.expr(f"shiftright(unix_micros(stored_at), {shift}) IN ({listed})") if spans else F.lit(False)
+
+
 class PartialFiles:
     """The ``deliveries`` in a data folder. What a stored file holds is remembered, so it is opened only while new."""
 
@@ -40,10 +54,9 @@ class PartialFiles:
         self.deliveries = materialize_as_table(self._contents.groupBy(*_FILE, "written_at").agg(delivery))
 
     def _lines_of(self, wanted: DataFrame) -> DataFrame:
-        """The lines that agree with rows of ``SOURCE`` and more. Files stored before all of these aren't opened."""
-        earliest = wanted.agg(F.unix_micros(F.min("stored_at"))).first()[0]
-        recent = self._lines.where(F.col("stored_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-        return join_skewed(recent, wanted, [name for name in wanted.columns if name in recent.columns])
+        """The lines that agree with rows of ``SOURCE`` and more. Files stored at other times aren't opened."""
+        lines = self._lines.where(_stored_with(wanted))
+        return join_skewed(lines, wanted, [name for name in wanted.columns if name in lines.columns])
 
     def sums(self, deliveries: DataFrame) -> DataFrame:
         """What each of some deliveries adds to each n-gram."""

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from keyloom.operators import metrics
+from keyloom.plans import ledger
 from keyloom.plans.counting import merge_ngram_partials
 from keyloom.plans.extraction import keyphrases_from_objects
 from keyloom.plans.refresh import refresh_changed_corpora
@@ -35,8 +36,11 @@ def test_corrected_file_is_retracted_even_if_others_are_archived(spark, tmp_path
     assert merge([("c", "mill", 200)]) == {"mill": (211, None), "typo": (1, None), "cart": (None, 1.0)}
 
 
+@pytest.mark.parametrize("new_day", [100, -100], ids=["on time", "late"])
 @pytest.mark.parametrize("as_lines", [False, True])
-def test_increment_opens_no_old_file_and_reads_only_its_corpora(spark, tmp_path, output, monkeypatch, as_lines):
+def test_increment_opens_no_old_file_and_reads_only_its_corpora(
+    spark, tmp_path, output, monkeypatch, as_lines, new_day
+):
     def deliver(name, corpora, day):
         if as_lines:
             lines = "".join(json.dumps({"corpus_id": corpus, "ngram": "mill", "freq": 1}) + "\n" for corpus in corpora)
@@ -53,7 +57,7 @@ def test_increment_opens_no_old_file_and_reads_only_its_corpora(spark, tmp_path,
     # The old file is corrupted on purpose, in a way that a listing can't see.
     old.write_bytes(bytes(old.stat().st_size))
     os.utime(old, (moment(0).timestamp(),) * 2)
-    deliver("new", ["corpus7"], 100)
+    deliver("new", ["corpus7"], new_day)
     save, read = Table._save, {}
     monkeypatch.setattr(Table, "_save", lambda *it: read.update({it[0].layout: it[1].inputFiles()}) or save(*it))
 
@@ -63,6 +67,15 @@ def test_increment_opens_no_old_file_and_reads_only_its_corpora(spark, tmp_path,
     assert len(buckets) == 1 < len(list(Path(output).glob("merged_totals/*initial*/buckets=*/bucket=*")))
 
 
+def test_many_times_of_storage_are_covered_by_longer_spans(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_TIME_SPANS", 4)
+    files = spark.range(5000).selectExpr("id", "timestamp_seconds(id) AS stored_at")
+    wanted = files.where("id < 50 OR id >= 4950")
+    opened = set(rows_of(files.where(ledger._stored_with(wanted))))
+    assert set(rows_of(wanted)) <= opened and len(opened) < 1000
+    assert files.where(ledger._stored_with(wanted.limit(0))).isEmpty()
+
+
 OLD = {"same/a": "old mill", "edited/a": "cart", "edited/b": "art", "shrunk/a": "wheel", "shrunk/b": "river"}
 OLD |= {"gone/a": "river", "blank/a": "", "moved/a": "mill", "emptied/a": "mill"}
 NEW = {"same/a": "old mill", "edited/a": "wheel", "edited/b": "art", "edited/c": "art", "shrunk/a": "wheel"}
