@@ -26,6 +26,9 @@ from keyloom.workspace import materialize_as_table
 # A block of anchors or of rows has about this many vector components at most.
 BLOCK_COMPONENTS = 1 << 22
 
+# Vectors are copied to many tiles, so they travel in the first of these types whose bits hold all components.
+_NARROW_TYPES = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
+
 _BAND = ["anchor_row", "anchor_id", "positive_no", "positive_id", "positive_score"]
 _HITS = StructType([StructField(name, LongType()) for name in [*_BAND, "score", "id"]])
 
@@ -72,14 +75,17 @@ class _Tiling:
     """Searches of stored rows by their anchors, in tiles of one block of each."""
 
     def __init__(self, rows: DataFrame):
-        sizes = rows.selectExpr("count(*)", "count_if(is_anchor)", "greatest(max(size(vector)), 1)").first()
+        measures = "count(*)", "count_if(is_anchor)", "greatest(max(size(vector)), 1)"
+        *sizes, widest = rows.selectExpr(*measures, "max(greatest(array_max(vector), ~array_min(vector)))").first()
         self._rows, self._dimensions = rows.drop("is_anchor"), sizes[2]
+        self._component = next(kind for kind, bits in _NARROW_TYPES.items() if (widest or 0).bit_length() <= bits)
         row_blocks, anchor_blocks = (max(1, math.ceil(count * sizes[2] / BLOCK_COMPONENTS)) for count in sizes[:2])
         busy_cores = math.ceil(2 * rows.sparkSession.sparkContext.defaultParallelism / anchor_blocks)
         self._blocks = {"anchor_block": anchor_blocks, "row_block": max(row_blocks, busy_cores)}
 
     def _tiled(self, side: DataFrame, own: str, other: str) -> DataFrame:
-        dealt = side.withColumn(own, F.expr(f"pmod(xxhash64(row), {self._blocks[own]})"))
+        narrow = side.withColumn("vector", F.col("vector").cast(f"array<{self._component}>"))
+        dealt = narrow.withColumn(own, F.expr(f"pmod(xxhash64(row), {self._blocks[own]})"))
         tiled = dealt.withColumn(other, F.expr(f"explode(sequence(0L, {self._blocks[other] - 1}))"))
         return tiled.repartition(math.prod(self._blocks.values()), *self._blocks)
 

@@ -96,6 +96,8 @@ def _best_of_bands(
     firsts, (low, high) = offsets_of(counts)[:-1], bands.T.copy()
     best, ceilings = np.empty((3, 0), np.int64), np.maximum.reduceat(high, firsts)
     for rows in index:
+        if same_label and not np.isin(rows.labels, anchors.labels).any():
+            continue
         floors = np.minimum.reduceat(low, firsts)
         allowed = ((anchors.labels[:, None] == rows.labels) == same_label) & (anchors.ids[:, None] != rows.ids)
         pairs = surviving_pairs(anchors, rows, np.flatnonzero(allowed), floors, ceilings)
@@ -106,7 +108,7 @@ def _best_of_bands(
         hits = np.repeat(hits, counts[owners[hits]])
         found = np.stack([band, scores[hits], rows.ids[others[hits]]])
         best = np.hstack([best, found[:, (found[1] >= low[band]) & (found[1] <= high[band])]])
-        # Rows come by ascending id and the sort is stable, so a later row needs a higher score to displace one.
+        # An anchor meets its rows by ascending id and the sort is stable, so only a higher score displaces one.
         best = best[:, np.lexsort((-best[1], best[0]))]
         places = np.arange(1, best.shape[1] + 1) - np.searchsorted(best[0], best[0])
         low[best[0, places == limit]] = best[1, places == limit] + 1
@@ -126,13 +128,14 @@ def search_bands(
 
     ``anchors`` and ``rows`` are ids, label numbers and vectors. Each anchor owns ``counts`` consecutive ``bands`` of a
     lowest and a highest score, at least one. It is compared with the rows of other ids that have its label, or with
-    those that don't.
+    those that don't. In the first case both sides are put in order of label, so that most of their blocks never meet.
     """
-    by_id = np.argsort(rows[0], kind="stable")
-    index, firsts, found = blocks_of(*(column[by_id] for column in rows), _ROW_STEP), offsets_of(counts), []
+    anchor_order, row_order = (np.lexsort((ids, labels * same_label)) for ids, labels, _ in (anchors, rows))
+    index, firsts, found = blocks_of(*(column[row_order] for column in rows), _ROW_STEP), offsets_of(counts), []
     for start in range(0, len(counts), _ANCHOR_STEP):
-        own = slice(start, start + _ANCHOR_STEP)
-        block, own_bands = Block.of(*(column[own] for column in anchors)), bands[firsts[start] :][: counts[own].sum()]
-        found.append(_best_of_bands(block, counts[own], own_bands, index, same_label, limit))
-        found[-1][0] += firsts[start]
-    return np.hstack(found)
+        own = anchor_order[start : start + _ANCHOR_STEP]
+        block, own_bands = Block.of(*(column[own] for column in anchors)), expand_ranges(firsts[own], counts[own])
+        best = _best_of_bands(block, counts[own], bands[own_bands], index, same_label, limit)
+        found.append(np.vstack([own_bands[best[0]], best[1:]]))
+    hits = np.hstack(found)
+    return hits[:, np.argsort(hits[0], kind="stable")]

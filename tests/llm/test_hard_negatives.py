@@ -71,7 +71,8 @@ def test_each_level_rules_out_more_pairs():
     assert 20_000 > left[0] > left[1] > left[2] >= 400
 
 
-def test_search_over_many_blocks_breaks_ties_by_id():
+@pytest.mark.parametrize("same_label", [False, True])
+def test_search_over_many_blocks_breaks_ties_by_id(same_label):
     draw = np.random.default_rng(1)
     ids, labels, vectors = rows = draw.permutation(3000), draw.integers(0, 2, 3000), draw.integers(-2, 3, (3000, 6))
     counts = draw.integers(1, 4, 150)
@@ -79,10 +80,20 @@ def test_search_over_many_blocks_breaks_ties_by_id():
     wanted = []
     for band, (owner, (low, high)) in enumerate(zip(owners, bands)):
         scores = vectors @ vectors[owner]
-        inside = (labels != labels[owner]) & (scores >= low) & (scores <= high)
+        rivals = ((labels == labels[owner]) == same_label) & (ids != ids[owner])
+        inside = rivals & (scores >= low) & (scores <= high)
         wanted += [[band, -cost, number] for cost, number in sorted(zip(-scores[inside], ids[inside]))[:3]]
     anchors = tuple(column[:150] for column in rows)
-    assert segment_search.search_bands(anchors, counts, bands, rows, False, 3).T.tolist() == wanted
+    assert segment_search.search_bands(anchors, counts, bands, rows, same_label, 3).T.tolist() == wanted
+
+
+def test_positives_are_sought_only_in_blocks_with_their_label(monkeypatch):
+    draw, prune, searched = np.random.default_rng(2), segment_search.surviving_pairs, []
+    monkeypatch.setattr(segment_search, "surviving_pairs", lambda *given: searched.append(1) or prune(*given))
+    rows = np.arange(10_240), np.arange(10_240) % 10, draw.integers(-9, 10, (10_240, 4))
+    anchors, bands = tuple(column[:1280] for column in rows), np.tile([-999, 999], (1280, 1))
+    assert segment_search.search_bands(anchors, np.ones(1280, int), bands, rows, True, 2).shape == (3, 2560)
+    assert len(searched) == 10
 
 
 def test_scores_that_may_overflow_are_refused():
@@ -105,6 +116,14 @@ def test_triples_agree_with_all_pairs(spark, monkeypatch, rules, components):
     assert_same_rows(mine_hard_negatives(table, F.col("vec_id") % 3 == 0, rules), wanted)
 
 
+@pytest.mark.parametrize("extremes", [(-128, 127), (-129, 1), (-1, 1 << 15)])
+def test_components_at_the_edge_of_a_narrow_type_keep_their_values(spark, extremes):
+    draw, rules = random.Random(1), MiningSettings(scale=1, min_percent=0, max_percent=100)
+    rows = [(number, [float(draw.choice([*extremes, 0])) for _ in range(5)], draw.choice("ab")) for number in range(30)]
+    triples = mine_hard_negatives(frame(spark, rows, SCHEMA), F.col("vec_id") % 3 == 0, rules)
+    assert_same_rows(triples, plain_triples(rows, rules))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0], "a"), (2, [1.0], "a")], [(3, [1.0], "a"), (4, [1.0], "b")]])
 def test_no_rows_anchors_or_positives_give_no_triples(spark, rows):
     assert mine_hard_negatives(frame(spark, rows, SCHEMA), F.col("vec_id") % 3 == 0).collect() == []
