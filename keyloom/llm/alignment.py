@@ -17,8 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from keyloom.functions.arrow import list_sizes, nest, split_by_weight, to_strings
+from keyloom.functions.arrow import list_sizes, map_batches, nest, number_pairs, split_by_weight, to_strings
 from keyloom.llm import batches
 from keyloom.llm.batches import bytes_of, expand_ranges, offsets_of, sum_runs, values_of
 from keyloom.llm.byte_tokens import ByteTokenizer
@@ -165,10 +166,21 @@ def alignment_groups(alignments: DataFrame) -> DataFrame:
     return alignments.select("doc_id", F.inline_outer(groups)).dropna(subset="group_no")
 
 
+def _count_links(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    a_ids, b_ids, a_ends, b_ends, _ = batch["alignment"].flatten()
+    a_last, b_last = (ids[ends - 1] for ids, ends in map(_flat_groups, (a_ids, b_ids), (a_ends, b_ends)))
+    pairs, examples = number_pairs(a_last, b_last)
+    yield pa.record_batch({"a_id": a_last[examples], "b_id": b_last[examples], "count": np.bincount(pairs)})
+
+
 def link_counts(alignments: DataFrame) -> DataFrame:
-    """How often each ``a_id`` is linked with each ``b_id``, as ``count``: a translation table for the vocabularies."""
-    last_ids = (f"element_at({side}_ids, -1) AS {side}_id" for side in "ab")
-    return alignment_groups(alignments).selectExpr(*last_ids).groupBy("a_id", "b_id").count()
+    """How often each ``a_id`` is linked with each ``b_id``, as ``count``: a translation table for the vocabularies.
+
+    Links are counted batch by batch and never become rows. Alignments without tokens add nothing.
+    """
+    schema = StructType.fromDDL("a_id int, b_id int, count bigint")
+    partials = map_batches(alignments.select("alignment"), _count_links, schema)
+    return partials.groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
 
 
 def _endings(longer: list[bytes], shorter: list[bytes]) -> list[tuple[int, int]]:

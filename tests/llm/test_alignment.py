@@ -120,3 +120,4 @@ def test_groups_links_and_digests_on_odd_rows(spark, aligner):
 def test_table_without_any_token(spark, aligner):
     found = alignment.align_tokens(documents(spark, [(1, None, None), (2, "", None), (3, "a▁b", None)]), aligner)
     assert_same_rows(alignment.describe_alignments(found, aligner), [(it, 0, 0, 0, 0, 0, 0, "") for it in (1, 2, 3)])
+    assert alignment.link_counts(found).collect() == []
