@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from keyloom.plans import experiments
 from keyloom.sources import files, layouts, published
 from keyloom.sources.labels import usable_keyphrases
 from keyloom.sources.tables import Output
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows
 
 SHOWN = ["tag", "keyphrase", "score"]
@@ -66,3 +68,15 @@ def test_tag_folders_in_a_store_that_only_the_jvm_opens(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", f"file:{tmp_path}")
     built = export(spark, folder := f"viewfs://{mount}/data/output", ["mill", "a b"])
     assert_same_rows(usable_keyphrases(spark, folder).select(*SHOWN), built)
+
+
+def test_experiment_on_many_documents_starts_no_task_for_each(spark, tmp_path, odd_rows):
+    papers = [(f"p{number}", "papers", ["mill"], ["mill"]) for number in range(100)]
+    tables = {"token_rows": papers, "article_rows": [], "dataset_files": [], "word_model": odd_rows["word_model"]}
+    data = write_tables(tmp_path, **tables)
+
+    def experiment():
+        result = experiments.experiment_from_raw_datasets(spark, data)
+        assert_same_rows(result, [("papers", 100, 100, 100, 0, 0, 1.0, 1.0, 1.0, 1.0, 1.0)])
+
+    assert most_tasks(spark, experiment) < 50
