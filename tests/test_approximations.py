@@ -139,3 +139,20 @@ def test_vocabulary_clusters_are_tight_and_apart(spark, data):
         assert row.phrase == row.representative or vectors[row.phrase] @ vectors[row.representative] > 0.7
     leaders = np.array([vectors[phrase] for phrase in sizes])
     assert np.mean(((leaders @ leaders.T) > 0.7).sum(1) > 1) < 0.1
+
+
+def test_dense_phrases_are_clustered_by_sweeps_before_any_search(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SWEEP_PHRASES", 600)
+    search, searched = neighbours.best_partners, []
+    monkeypatch.setattr(neighbours, "best_partners", lambda *given: searched.append(given[0].count()) or search(*given))
+    vectors, leaders = unit_rows(np.random.default_rng(2).normal(size=(6000, 12))), []
+    columns = {"phrase": list(map(str, range(6000))), "weight": range(6000, 0, -1)}
+    rows = spark.createDataFrame(pa.table({**columns, "unit_vector": arrow.from_matrix(vectors)}))
+    found = neighbours.leader_clusters(rows, 0.3, 0.96).selectExpr("int(phrase)", "int(representative)", "similarity")
+    members, representatives, values = map(np.array, zip(*sorted(rows_of(found))))
+    for number, vector in enumerate(vectors):
+        if not (vectors[leaders] @ vector > 0.7).any():
+            leaders.append(number)
+    assert members.tolist() == list(range(6000)) and sorted(set(representatives)) == leaders
+    assert values == pytest.approx((vectors * vectors[representatives]).sum(1), abs=1e-9)
+    assert (representatives <= members).all() and values.min() > 0.7 and max(searched) <= 600
