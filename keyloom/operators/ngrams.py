@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions import arrow
 from keyloom.functions.text import countable_text, lines, words
+from keyloom.operators.groups import by_group_size, gather, spread
+
+# A corpus with at most this much text is counted in one task: its texts are shuffled, and not its many more n-grams.
+MAX_GATHERED_BYTES = 2 << 20
+TEXT_BYTES = "sum(nvl(octet_length(text), 0) + 32)"
+
+# About the text that is counted at once, and the windows that are spelled out at once.
+_SLICE_BYTES = 512 << 10
+_SPELLED_WINDOWS = 50_000
 
 
 def word_counts(documents: DataFrame, keys: list[str]) -> DataFrame:
@@ -31,3 +44,49 @@ def windows(contexts: DataFrame, keys: list[str], max_length: int) -> DataFrame:
     starts = window_sizes(contexts, keys, max_length).selectExpr("*", "explode(sequence(1, windows)) AS start")
     # As a generator's output the text is built once. A plain column would be rebuilt wherever a filter names it.
     return starts.selectExpr(*keys, "ngram_len", "explode(array(concat_ws(' ', slice(words, start, ngram_len)))) ngram")
+
+
+def window_counts(documents: DataFrame, keys: list[str], max_length: int) -> DataFrame:
+    """``ngram_len``, ``ngram`` and ``freq`` of the distinct windows in the ``text`` of each group of documents."""
+
+    def of_any(rows: DataFrame) -> DataFrame:
+        found = windows(countable_contexts(spread(rows), keys), keys, max_length)
+        return found.groupBy(*keys, "ngram_len", "ngram").agg(F.count("*").alias("freq"))
+
+    def count(batch: pa.RecordBatch) -> arrow.Batches:
+        contexts, owners = arrow.unnest(batch["contexts"])
+        sizes = np.bincount(owners, pc.binary_length(contexts).to_numpy(), len(batch))
+        for part in arrow.split_by_weight(batch, sizes, _SLICE_BYTES):
+            yield from _count_windows(part, keys, max_length)
+
+    def of_small(rows: DataFrame) -> DataFrame:
+        texts = gather(rows.select(*keys, "text"), keys, F.col("text"), "texts")
+        contexts = F.flatten(F.transform("texts", lambda text: lines(countable_text(text)))).alias("contexts")
+        schema = arrow.schema_with(rows, keys, "ngram_len int, ngram string, freq bigint")
+        return arrow.map_batches(texts.select(*keys, contexts), count, schema)
+
+    return by_group_size(documents, keys, TEXT_BYTES, MAX_GATHERED_BYTES, of_small, of_any)
+
+
+def _count_windows(groups: pa.RecordBatch, keys: list[str], max_length: int) -> arrow.Batches:
+    """The counts in each row's ``contexts``. A window's id comes from that of its start and its last word."""
+    contexts, owners = arrow.unnest(groups["contexts"])
+    found, sizes = arrow.split_words(contexts)
+    word_ids, owners, ends = found.indices.to_numpy(), np.repeat(owners, sizes), np.repeat(np.cumsum(sizes), sizes)
+    starts, ids, counted = np.arange(len(word_ids)), owners, []
+    for length in range(1, min(max_length, sizes.max(initial=0)) + 1):
+        fits = starts + length <= ends[starts]
+        starts = starts[fits]
+        ids, examples = arrow.number_pairs(ids[fits], word_ids[starts + length - 1])
+        counted.append(np.stack([starts[examples], np.full(len(examples), length), np.bincount(ids)]))
+    if not counted:
+        return
+    # Windows that begin at the same word follow each other, so they compress well wherever they are written.
+    counted = np.hstack(counted)
+    order = np.argsort(counted[0], kind="stable")
+    for first in range(0, len(order), _SPELLED_WINDOWS):
+        starts, lengths, freq = counted[:, order[first : first + _SPELLED_WINDOWS]]
+        places = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        spelled = pc.binary_join(arrow.nest(found.dictionary.take(word_ids[places]), lengths), " ")
+        columns = {"ngram_len": lengths.astype(np.int32), "ngram": spelled, "freq": freq}
+        yield arrow.batch_with(groups, keys, owners[starts], **columns)

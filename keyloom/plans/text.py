@@ -36,6 +36,4 @@ def unigram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_window_counts(spark: SparkSession, data_dir: str, max_length: int = Settings.max_length) -> DataFrame:
     """Count all word n-grams of every id folder, before any filter."""
-    documents = spread(corpus_documents(read_table(spark, data_dir, "text_objects")))
-    windows = ngrams.windows(ngrams.countable_contexts(documents, ["corpus"]), ["corpus"], max_length)
-    return windows.groupBy("corpus", "ngram_len", "ngram").agg(F.count("*").alias("freq"))
+    return ngrams.window_counts(corpus_documents(read_table(spark, data_dir, "text_objects")), ["corpus"], max_length)
