@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions import arrow, graphs
 from keyloom.functions.common import DECIMALS
-from keyloom.functions.vectors import distances
+from keyloom.functions.vectors import distances, single_precision_margin
 from keyloom.operators.groups import deal, join_skewed
 from keyloom.workspace import materialize_as_table
 
@@ -36,11 +36,22 @@ SHARD_POINTS = 512
 # So few clusters are merged in one task however many points they have: tiles add up the matrix of their means.
 MAX_LAST_CLUSTERS = 1024
 
+# The side of the squares that a tile is screened in, which fit in a processor's cache.
+_SCREEN_SIDE = 512
+
 _MERGE = "member int, parent int, distance double, branch_size bigint"
 _PAIR = "low int, low_size bigint, high int, high_size bigint, mean double"
 _KNOWN = "struct<nearest int, nearest_size bigint, gap double>"
 
 
+def _contenders(values: np.ndarray, bars: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    """Raise each row's bar to within a margin of its highest value, and give the rows and columns that reach it."""
+    np.maximum(bars, (highest := values.max(1)) - margin, out=bars)
+    reaching = np.flatnonzero(highest >= bars)
+    rows, columns = np.divmod(np.flatnonzero(values[reaching] >= bars[reaching, None]), values.shape[1])
+    return reaching[rows], columns
+
+
 class _Clusters:
     """The points of one block by ascending cluster. A cluster ``is_split`` if it has more points in other blocks."""
 
@@ -50,8 +61,34 @@ class _Clusters:
         weights, sizes = points["weight"].to_numpy(), points["size"].to_numpy()
         self.sizes, self._shares = sizes[self._starts], weights / sizes
         self.is_split = np.add.reduceat(weights, self._starts) < self.sizes
+        self.are_points = bool((self._shares == 1).all())
         self._vectors = np.asfortranarray(arrow.to_matrix(points["vector"]))
 
+    def close_cosines(self, others: _Clusters) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, columns and cosine distances of some pairs of points, among them the closest of each row and column.
+
+        Single precision rules out nearly all pairs, with a margin for its errors. The rest are measured in full.
+        """
+        mine, theirs = np.ascontiguousarray(self._vectors), np.ascontiguousarray(others._vectors)
+        rough_mine, rough_theirs = mine.astype(np.float32), theirs.astype(np.float32)
+        row_bars, column_bars = (np.full(len(side), -2, np.float32) for side in (mine, theirs))
+        margin = single_precision_margin(mine)
+        for top in range(0, len(mine), _SCREEN_SIDE):
+            own, found = slice(top, top + _SCREEN_SIDE), []
+            for start in range(top if self is others else 0, len(theirs), _SCREEN_SIDE):
+                other = slice(start, start + _SCREEN_SIDE)
+                rough = rough_mine[own] @ rough_theirs[other].T
+                if self is others and start == top:
+                    rough[np.tri(len(rough), dtype=bool)] = -np.inf
+                of_rows = _contenders(rough, row_bars[own], margin)
+                rows, columns = np.hstack([of_rows, _contenders(rough.T, column_bars[other], margin)[::-1]])
+                if len(rows) > 4 * _SCREEN_SIDE:
+                    cosines = (mine[own] @ theirs[other].T)[rows, columns]
+                else:
+                    cosines = np.einsum("ij,ij->i", mine[own][rows], theirs[other][columns])
+                found.append((rows + top, columns + start, 1 - cosines))
+            yield tuple(map(np.concatenate, zip(*found)))
+
     def means(self, others: _Clusters, metric: str) -> Iterator[tuple[slice, np.ndarray]]:
         """Some of these clusters at a time, and what the points at hand add to their mean distances from ``others``."""
         bounds, step = np.append(self._starts, len(self._shares)), -(-graphs.MATRIX_CELLS // len(others._shares))
@@ -66,6 +103,14 @@ class _Clusters:
             yield slice(first, last), means
 
 
+def _keep_closest(best: np.ndarray, lowest: np.ndarray, own: np.ndarray, others: np.ndarray, gaps: np.ndarray) -> None:
+    """Bring the ``best`` partners and their ``lowest`` gaps up to date with more pairs. Among equals the first wins."""
+    best[own[gaps < lowest[own]]] = np.iinfo(best.dtype).max
+    np.minimum.at(lowest, own, gaps)
+    wins = gaps == lowest[own]
+    np.minimum.at(best, own[wins], others[wins])
+
+
 def _closest_pairs(
     left: _Clusters, right: _Clusters, metric: str, limit: float, every_pair: bool = False
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -73,18 +118,23 @@ def _closest_pairs(
 
     A mean with a split cluster is only complete with other tiles, so all of those are passed on.
     """
-    row_gaps, column_gaps = np.empty(len(left.ids)), np.full(len(right.ids), np.inf)
-    row_best, column_best = np.empty(len(left.ids), int), np.zeros(len(right.ids), int)
-    for own, means in left.means(right, metric):
-        is_pair = left.ids[own, None] < right.ids if left is right else left.ids[own, None] != right.ids
-        rows, columns = np.nonzero(is_pair & (left.is_split[own, None] | right.is_split | every_pair))
-        yield rows + own.start, columns, means[rows, columns]
-
-        is_pair[rows, columns] = False
-        gaps = np.where(is_pair, means.round(DECIMALS), np.inf)
-        row_best[own], row_gaps[own], lowest = gaps.argmin(1), gaps.min(1), gaps.min(0)
-        closer = lowest < column_gaps
-        column_best[closer], column_gaps[closer] = own.start + gaps[:, closer].argmin(0), lowest[closer]
+    row_gaps, column_gaps = np.full(len(left.ids), np.inf), np.full(len(right.ids), np.inf)
+    row_best, column_best = np.zeros(len(left.ids), int), np.zeros(len(right.ids), int)
+    if metric == "cosine" and left.are_points and right.are_points and not every_pair:
+        for rows, columns, means in left.close_cosines(right):
+            _keep_closest(row_best, row_gaps, rows, columns, gaps := means.round(DECIMALS))
+            _keep_closest(column_best, column_gaps, columns, rows, gaps)
+    else:
+        for own, means in left.means(right, metric):
+            is_pair = left.ids[own, None] < right.ids if left is right else left.ids[own, None] != right.ids
+            rows, columns = np.nonzero(is_pair & (left.is_split[own, None] | right.is_split | every_pair))
+            yield rows + own.start, columns, means[rows, columns]
+
+            is_pair[rows, columns] = False
+            gaps = np.where(is_pair, means.round(DECIMALS), np.inf)
+            row_best[own], row_gaps[own], lowest = gaps.argmin(1), gaps.min(1), gaps.min(0)
+            closer = lowest < column_gaps
+            column_best[closer], column_gaps[closer] = own.start + gaps[:, closer].argmin(0), lowest[closer]
     rows = np.flatnonzero(row_gaps < limit)
     columns = np.flatnonzero((column_gaps < limit) & (row_best[column_best] != np.arange(len(right.ids))))
     yield rows, row_best[rows], row_gaps[rows]

@@ -68,6 +68,30 @@ def test_a_tile_gives_the_same_pairs_a_few_rows_at_a_time(monkeypatch, metric):
     assert_same_rows(pairs(), at_once)
 
 
+@pytest.mark.parametrize("side", [7, 64])
+@pytest.mark.parametrize("noise", [0, 1e-8, 1])
+def test_a_screened_tile_measures_few_pairs_and_gives_those_of_the_full_matrix(monkeypatch, side, noise):
+    monkeypatch.setattr(linkage, "_SCREEN_SIDE", side)
+    draw = np.random.default_rng(5)
+
+    def block(ids):
+        vectors = unit_rows(draw.integers(-1, 2, (len(ids), 5)) + noise * draw.normal(size=(len(ids), 5)))
+        vectors[:9] = 0
+        columns = {"cluster": ids, "point": ids, "weight": [1] * len(ids), "size": [1] * len(ids)}
+        return linkage._Clusters(pa.record_batch({**columns, "vector": arrow.from_matrix(vectors)}))
+
+    def pairs(*tile):
+        return [pair for part in linkage._closest_pairs(*tile, "cosine", 9) for pair in zip(*map(list, part))]
+
+    left = block(range(0, 600, 2))
+    for right in (left, block(range(1, 500, 2))):
+        assert sum(len(rows) for rows, *_ in left.close_cosines(right)) < len(left.ids) * len(right.ids) / 5
+        screened = pairs(left, right)
+        with monkeypatch.context() as patch:
+            patch.setattr(left, "are_points", False)
+            assert screened == pairs(left, right)
+
+
 def test_one_long_list_is_spread_over_many_tasks(spark, monkeypatch, configure):
     configure({"spark.sql.shuffle.partitions": "8"})
     monkeypatch.setattr(linkage, "MAX_LOCAL_POINTS", 500)
