@@ -14,13 +14,13 @@ from keyloom.config import Settings, setting_columns
 from keyloom.functions import arrow
 from keyloom.functions.patterns import TagPattern, tag_pattern
 from keyloom.functions.phrases import is_wellformed, wellformed_sql
-from keyloom.functions.text import countable_text, lines
+from keyloom.functions.text import countable_text, lines, segments_sql
 from keyloom.functions.vectors import divisors, dot
 from keyloom.models import Model, WordListModel
 from keyloom.models.base import GuardedModel
 from keyloom.models.word_list import Lexicon
 from keyloom.operators import encoding, ngrams
-from keyloom.operators.groups import join_skewed, spread
+from keyloom.operators.groups import gather, join_skewed, spread
 from keyloom.workspace import materialize_as_table
 
 # The model works on about this much text at a time, whatever the size of Spark's Arrow batches.
@@ -104,6 +104,68 @@ def contributing_lists(documents: DataFrame, keys: list[str], model: WordListMod
     return lists.selectExpr(*keys, wellformed, "error")
 
 
+def gathered_totals(
+    manifest: DataFrame, keys: list[str], model: WordListModel, settings: Settings | None, report_errors: bool
+) -> DataFrame:
+    """``metrics.manifest_totals`` for corpora that are small enough for a row each. Only their texts are shuffled."""
+    document = F.struct("part", "position", "text", *setting_columns(settings, "max_length", "pos_pattern"))
+    corpora = gather(manifest.select(*keys, document.alias("document")), keys, F.col("document"), "documents")
+    rows = corpora.select(
+        *keys,
+        *(f"documents.{name}" for name in ("max_length", "pos_pattern")),
+        F.col("documents.part").alias("parts"),
+        F.transform("documents.text", lambda text: lines(countable_text(text))).alias("contexts"),
+        F.expr(f"transform(documents.text, text -> {segments_sql('text')}.segment) AS segments"),
+    )
+
+    def step(batch: pa.RecordBatch, lexicon: Lexicon) -> arrow.Batches:
+        contexts, owners = arrow.unnest(batch["contexts"])
+        for some in arrow.split_by_weight(batch, np.bincount(owners, _text_sizes(contexts), len(batch)), _SLICE_BYTES):
+            yield _add_up_corpora(some, keys, lexicon)
+
+    schema = arrow.schema_with(rows, keys, "ngram_len int, ngram string, ngram_freq bigint, ngram_contrib double")
+    text = F.expr("concat_ws(' ', flatten(array_compact(contexts || segments)))")
+    totals = (GuardedModel(model) if report_errors else model).map_batches(rows, text, step, schema)
+    # Brackets and quotes depend on the n-gram alone, so they are tested after adding up.
+    is_word, wellformed = F.expr("ngram_len = 1"), is_wellformed("ngram")
+    totals = totals.where(F.expr("nvl(ngram_len, 1) = 1") | wellformed)
+    totals = totals.withColumn("ngram_contrib", F.when(~is_word | wellformed, F.col("ngram_contrib")))
+    if not report_errors:
+        return totals
+    report = {"ngram_len": ERROR_LENGTH, "ngram": "error", "ngram_freq": "null", "ngram_contrib": 1}
+    return totals.selectExpr(*keys, *(f"if(error IS NULL, {name}, {it}) AS {name}" for name, it in report.items()))
+
+
+def _add_up_corpora(corpora: pa.RecordBatch, keys: list[str], lexicon: Lexicon) -> pa.RecordBatch:
+    """The totals of corpora whose documents are ordered by part and position."""
+    parts, corpus_of = arrow.unnest(corpora["parts"])
+    part_of, _ = arrow.number_pairs(corpus_of, parts.dictionary_encode("encode").indices.to_numpy())
+    columns = {name: corpora[name].flatten() for name in ("contexts", "segments", "max_length", "pos_pattern")}
+    searched = _search(pa.record_batch({"number": np.arange(len(parts)), **columns}), lexicon, weighed=True)
+    kept = ["ngram_len", "ngram", "occurrences", "matches_pattern", "contribution"]
+    found = pa.concat_batches(
+        [arrow.batch_with(own, kept, None, number=some["number"].take(own["document"])) for some, own in searched]
+    )
+    documents, ngram_ids = found["number"].to_numpy(), found["ngram"].dictionary_encode().indices.to_numpy()
+
+    in_part, examples = arrow.number_pairs(part_of[documents], ngram_ids)
+    earliest = documents[examples]
+    np.minimum.at(earliest, in_part, documents)
+    firsts = np.flatnonzero(documents == earliest[in_part])
+    weights = np.maximum(pc.if_else(found["matches_pattern"], found["contribution"], 0.0).to_numpy(), 0)
+    firsts = firsts[(weights[firsts] > 0) | (found["ngram_len"].to_numpy()[firsts] == 1)]
+    freq = np.bincount(in_part, found["occurrences"].to_numpy())[in_part[firsts]]
+
+    in_corpus, examples = arrow.number_pairs(corpus_of[documents[firsts]], ngram_ids[firsts])
+    shown, contrib = firsts[examples], np.bincount(in_corpus, weights[firsts])
+    totals = {
+        **{name: found[name].take(shown) for name in ("ngram_len", "ngram")},
+        "ngram_freq": np.bincount(in_corpus, freq).astype(np.int64),
+        "ngram_contrib": pa.array(contrib, pa.float64(), mask=contrib == 0),
+    }
+    return arrow.batch_with(corpora, keys, corpus_of[documents[shown]], **totals)
+
+
 def _compose_from_words(
     documents: DataFrame, keys: list[str], model: Model, settings: Settings | None, measures: Sequence[str]
 ) -> DataFrame:
@@ -129,14 +191,17 @@ def _model_input(documents: DataFrame, keys: list[str], settings: Settings | Non
     return documents.select(*keys, contexts, segments, *setting_columns(settings, "max_length", "pos_pattern"))
 
 
+def _text_sizes(contexts: pa.ListArray) -> np.ndarray:
+    texts, owners = arrow.unnest(contexts)
+    return np.bincount(owners, pc.binary_length(texts).to_numpy(), len(contexts))
+
+
 def _search(batch: pa.RecordBatch, lexicon: Lexicon, weighed: bool) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
     """Bounded slices of documents that share their settings, each with the words and phrases found in it."""
     rules = batch.select(["max_length", "pos_pattern"]).to_pandas()
     for (max_length, pos_pattern), members in rules.groupby(list(rules)).indices.items():
         alike = batch.take(members)
-        texts, owners = arrow.unnest(alike["contexts"])
-        sizes = np.bincount(owners, pc.binary_length(texts).to_numpy(), len(alike))
-        for part in arrow.split_by_weight(alike, sizes, _SLICE_BYTES):
+        for part in arrow.split_by_weight(alike, _text_sizes(alike["contexts"]), _SLICE_BYTES):
             words = _TaggedWords(lexicon, part["contexts"])
             centroids = encoding.mean_segment_vectors(part["segments"], lexicon) if weighed else None
             by_length = words.windows(int(max_length), tag_pattern(pos_pattern))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from keyloom.config import Settings
 from keyloom.functions.common import is_finite
-from keyloom.models import Model
-from keyloom.operators.candidates import ERROR_LENGTH, document_ngrams
+from keyloom.models import Model, WordListModel
+from keyloom.operators import ngrams
+from keyloom.operators.candidates import ERROR_LENGTH, document_ngrams, gathered_totals
+from keyloom.operators.groups import by_group_size
 
 
 def sightings(
@@ -75,10 +77,20 @@ def manifest_totals(
 ) -> DataFrame:
     """The totals of every corpus in a manifest. With ``report_errors`` they include what ``reported_errors`` reads.
 
-    If all corpora have the same few ``parts``, naming them saves one of the two shuffles of all n-grams.
+    With a word list, small corpora are added up inside tasks. The n-grams of all others are shuffled twice, or once if
+    all corpora have the same few ``parts`` and these are named.
     """
-    found = sightings(manifest, keys, model, settings, report_errors)
-    return _totals_side_by_side(found, keys, parts) if parts else add_partials(part_partials(found, keys), keys)
+
+    def of_any(rows: DataFrame) -> DataFrame:
+        found = sightings(rows, keys, model, settings, report_errors)
+        return _totals_side_by_side(found, keys, parts) if parts else add_partials(part_partials(found, keys), keys)
+
+    def of_small(rows: DataFrame) -> DataFrame:
+        return gathered_totals(rows, keys, model, settings, report_errors)
+
+    if not isinstance(model, WordListModel):
+        return of_any(manifest)
+    return by_group_size(manifest, keys, ngrams.TEXT_BYTES, ngrams.MAX_GATHERED_BYTES, of_small, of_any)
 
 
 def reported_errors(totals: DataFrame, keys: list[str]) -> DataFrame:

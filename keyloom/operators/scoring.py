@@ -13,16 +13,23 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions import arrow
 from keyloom.functions.common import DECIMALS
 from keyloom.functions.text import ONE_WORD, words
-from keyloom.operators.groups import fills_all_cores, join_skewed
+from keyloom.operators.groups import by_group_size, fills_all_cores, join_skewed
 from keyloom.workspace import materialize_as_table
 
 FREQUENT_WORD_BYTES = 64 << 20
 
+# A corpus with at most this many n-grams looks its words up inside one task, so no row per word is shuffled.
+MAX_GATHERED_NGRAMS = 200_000
+
 _PROBLEM = """CASE
     WHEN ngram_freq IS NULL THEN 'no_frequency'
     WHEN word IS NOT NULL AND word_freq IS NULL THEN 'word_missing'
@@ -79,6 +86,26 @@ def _with_word_sums(phrases: DataFrame, totals: DataFrame, keys: list[str], word
     return numbered.join(summed, "_row").drop("_row")
 
 
+def _word_sums_in_task(totals: pa.RecordBatch, corpora: np.ndarray) -> arrow.Batches:
+    """``_with_word_sums`` for a batch of whole corpora, whose rows tell their ``word_freq`` and ``is_phrase``."""
+    is_phrase = totals["is_phrase"].to_numpy(zero_copy_only=False)
+    phrases = totals.filter(is_phrase).drop_columns(["word_freq", "is_phrase"])
+    asked, sizes = arrow.split_words(phrases["ngram"])
+    owners = np.repeat(np.arange(len(phrases)), sizes)
+    word_ids = pc.index_in(totals["ngram"], asked.dictionary).fill_null(-1).to_numpy()
+    listed = (word_ids >= 0) & totals["word_freq"].is_valid().to_numpy(zero_copy_only=False)
+    entries = pa.array(corpora[listed] << 32 | word_ids[listed])
+    places = pc.index_in(corpora[is_phrase][owners] << 32 | asked.indices.to_numpy(), entries)
+    word_freq = totals["word_freq"].filter(listed).take(places)
+    faults = pc.less(word_freq, phrases["ngram_freq"].take(owners)).fill_null(True).to_numpy(zero_copy_only=False)
+    logs = np.log(np.maximum(word_freq.fill_null(1).to_numpy(), 1))
+    sums = {
+        "log_word_freq": np.bincount(owners, logs, len(phrases)).astype(float),
+        "sound": pc.and_(phrases["ngram_freq"].is_valid(), np.bincount(owners[faults], minlength=len(phrases)) == 0),
+    }
+    yield arrow.batch_with(phrases, phrases.column_names, None, **sums)
+
+
 def integrity_problems(totals: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each reason why a contributing n-gram cannot be scored."""
     checked = _checked_words(totals.where("ngram_contrib IS NOT NULL"), totals, keys, "ngram_freq")
@@ -99,7 +126,18 @@ def score_ngrams(totals: DataFrame, keys: list[str], word_freq: str = "ngram_fre
     is_word = f"ngram_len = 1 AND ngram RLIKE r'{ONE_WORD}'"
     singles = contributing.where(is_word)
     singles = singles.selectExpr(*columns, f"ln({word_freq}) AS log_word_freq", "ngram_freq IS NOT NULL AS sound")
-    phrases = contributing.where(f"NOT ({is_word})").select(*columns)
-    scorable = _with_word_sums(phrases, totals, keys, word_freq).union(singles)
+    is_phrase = f"ngram_contrib IS NOT NULL AND NOT ({is_word})"
+
+    def of_any(rows: DataFrame) -> DataFrame:
+        return _with_word_sums(rows.where(is_phrase).select(*columns), rows, keys, word_freq)
+
+    def of_small(rows: DataFrame) -> DataFrame:
+        is_listed = " AND ".join(["ngram_len = 1", *(f"{name} IS NOT NULL" for name in (*keys, "ngram"))])
+        roles = f"if({is_listed}, bigint({word_freq}), null) AS word_freq", f"({is_phrase}) IS TRUE AS is_phrase"
+        needed = rows.selectExpr(*columns, *roles).where("is_phrase OR word_freq IS NOT NULL")
+        schema = arrow.schema_with(rows, columns, "log_word_freq double, sound boolean")
+        return arrow.map_small_groups(needed, keys, _word_sums_in_task, schema)
+
+    scorable = by_group_size(totals, keys, "count(*)", MAX_GATHERED_NGRAMS, of_small, of_any).union(singles)
     score = score_sql("ngram_len", "ngram_freq", "ngram_contrib", "log_word_freq")
     return scorable.selectExpr(*columns, f"if(sound, {score}, null) AS score")

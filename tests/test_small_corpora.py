@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.cli import jobs
-from keyloom.operators import ngrams
+from keyloom.config import Settings
+from keyloom.models import word_list
+from keyloom.operators import manifests, metrics, ngrams, scoring
 from keyloom.plans.manifests import folder_documents
-from tests.support import assert_same_rows
+from keyloom.sources import layouts
+from keyloom.sources.inputs import read_model
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -26,6 +30,13 @@ def largest_corpus(spark, odd_data):
     return max(size for _, size in sizes.collect())
 
 
+@pytest.fixture
+def mixed_sizes(monkeypatch, largest_corpus):
+    """Limits under which some corpora count as small and some as large."""
+    monkeypatch.setattr(ngrams, "MAX_GATHERED_BYTES", largest_corpus // 4)
+    monkeypatch.setattr(scoring, "MAX_GATHERED_NGRAMS", 150)
+
+
 @pytest.mark.parametrize("all_fit", [True, False])
 def test_only_large_corpora_shuffle_their_windows(
     spark, odd_data, expected, monkeypatch, shuffled_columns, largest_corpus, all_fit
@@ -34,3 +45,50 @@ def test_only_large_corpora_shuffle_their_windows(
     counts = jobs()["ngram_window_counts"](spark, odd_data)
     assert any("ngram#" in columns for columns in shuffled_columns(counts)) != all_fit
     assert_same_rows(counts, expected("ngram_window_counts"))
+
+
+@pytest.mark.parametrize("broadcast_words", [1, 200_000])
+def test_small_corpora_are_added_up_without_shuffling_ngrams(
+    spark, odd_data, monkeypatch, shuffled_columns, largest_corpus, broadcast_words
+):
+    monkeypatch.setattr(word_list, "MAX_BROADCAST_WORDS", broadcast_words)
+    documents = folder_documents(spark, odd_data).select("corpus_id", "object_key", "text")
+    odd = spark.createDataFrame([("no", "a", None), ("half", "b", None), ("half", "c", "mill")], documents.schema)
+    manifest = manifests.object_manifest(documents.union(odd), ["corpus_id"])
+    arguments = manifest, ["corpus_id"], read_model(spark, odd_data), Settings()
+    shuffled = rows_of(metrics.manifest_totals(*arguments))
+    monkeypatch.setattr(ngrams, "MAX_GATHERED_BYTES", largest_corpus)
+    totals = metrics.manifest_totals(*arguments)
+    assert not any("ngram#" in columns for columns in shuffled_columns(totals))
+    assert_same_rows(totals, shuffled)
+
+
+def test_a_pattern_that_raises_fails_only_its_own_small_corpus(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(ngrams, "MAX_GATHERED_BYTES", 100)
+    rows = [("bad", 1, 1, "mill " * 10, 10, r"(.*)(.*)(.*)(.*)(.*)\1\2\3\4\5x"), ("good", 1, 1, "mill", 10, "")]
+    schema = "corpus_id string, part int, position int, text string, max_length int, pos_pattern string"
+    given = spark.createDataFrame(rows, schema), ["corpus_id"], read_model(spark, odd_data), None
+    bad, good = sorted(rows_of(metrics.manifest_totals(*given, report_errors=True)))
+    assert bad[:2] == ("bad", 0) and "too many steps" in bad[2] and bad[3:] == (None, 1.0)
+    assert good == ("good", 1, "mill", 1, pytest.approx(1))
+
+
+@pytest.mark.parametrize("batch_rows", [1, 5, 10_000])
+def test_small_corpora_are_scored_without_shuffling_words(spark, monkeypatch, configure, shuffled_columns, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    listed = [(1, "a", 2**40, 0.5), (1, "b", 3, None), (1, "c", None, 0.1), (1, None, 1, 0.1), (1, "a  b", 1, 0.2)]
+    phrases = [(2, it, freq, 0.3) for it, freq in [("a b", 3), ("b a", 4), ("a c", 1), ("a d", 1), ("a a", None)]]
+    phrases += [(2, " ", 1, 0.3), (2, None, 1, 0.3), (3, "b\u00a0b\x1fa", 2, 0.3)]
+    rows = [(corpus, *row) for corpus in ("x", "y", None) for row in listed + phrases]
+    rows += [("no words", *row) for row in phrases] + [("only words", *listed[0]), ("y", 1, "d", 7, None)]
+    totals = spark.createDataFrame(rows, layouts.FREQUENCIES.schema)
+    joined = rows_of(scoring.score_ngrams(totals, ["corpus_id"]))
+    monkeypatch.setattr(scoring, "MAX_GATHERED_NGRAMS", 20)
+    scores = scoring.score_ngrams(totals, ["corpus_id"])
+    [moved] = shuffled_columns(scores)
+    assert "word#" not in moved
+    assert_same_rows(scores, joined)
+
+
+def test_requests_for_corpora_of_mixed_sizes(spark, odd_data, expected, mixed_sizes):
+    assert_same_rows(jobs()["run_corpus_requests"](spark, odd_data), expected("run_corpus_requests"))
