@@ -4,16 +4,22 @@ A graph is made of cliques, in which every two nodes are linked with the positiv
 may be in many cliques, and the weights of its links then add up. Cliques are cut into blocks of bounded size. A step of
 the walk computes the links between two blocks from their vectors, uses them and forgets them, so what is stored grows
 with the number of nodes and not with its square. Every step's result is written to the shared folder.
+
+The many steps to a walk's limit move no row per node. For them, the pairs of blocks (tiles) are cached in parts, nodes
+lie in buckets, and a part and a bucket exchange one array of values, in the order of the nodes that they share.
 """
 
 from __future__ import annotations
 
+import math
+from functools import cached_property, reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +30,18 @@ from keyloom.workspace import materialize_as_table
 
 BLOCK_NODES = 1000
 
+# About the vector components in one part, and the parts for each bucket.
+PART_CELLS = 1 << 20
+_PARTS_PER_BUCKET = 4
+
+_SENT = "part int, bucket int, values array<double>"
+_SUMS = ("square", "curvature", "rest")
+
+# The arrays of a bucket that stay, and those that every step changes. They travel as bytes, which Spark only copies.
+_FIXED = {"nodes": np.int64, "degree": float, "parts": np.int32, "part_sizes": np.int32, "slots": np.int32}
+_CHANGING = dict.fromkeys(("residual", "effect", "received"), float)
+_ARRAYS = _FIXED | _CHANGING
+
 # Conjugate gradients gain a factor of 1.8 or more per step, so only a tolerance that rounding forbids takes this many.
 _MAX_LIMIT_STEPS = 100
 
@@ -68,8 +86,62 @@ class SimilarityGraph:
 
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
+        if "_tiles" in vars(self):
+            self._tiles.unpersist()
+
+    @cached_property
+    def _parts(self) -> int:
+        return self._stored.selectExpr("nvl(sum(size(vectors) * (2 * blocks - 1)), 0)").first()[0] // PART_CELLS + 1
+
+    @property
+    def buckets(self) -> int:
+        """A node's bucket is its remainder by this number."""
+        return math.ceil(self._parts / _PARTS_PER_BUCKET)
+
+    def deal_by(self, rows: DataFrame, key: str) -> DataFrame:
+        """Hand out rows by ``part`` or ``bucket``, always to the same tasks."""
+        most = 4 * rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(min(self._parts if key == "part" else self.buckets, most), key)
+
+    @cached_property
+    def _tiles(self) -> DataFrame:
+        alone = "cast(null AS array<bigint>) AS sender_nodes", "cast(null AS array<double>) AS senders"
+        tiles = self._stored.selectExpr("block", "block AS other", "nodes", "vectors", *alone)
+        if self._is_cut:
+            cut, others = self._stored.where("blocks > 1"), "explode(array_remove(sequence(0, blocks - 1), block_no))"
+            sides = "block AS other", "nodes AS sender_nodes", "vectors AS senders"
+            sent = deal(cut.selectExpr("clique", f"{others} AS block_no", *sides), target := ["clique", "block_no"])
+            tiles = tiles.union(sent.join(cut.hint("merge"), target).select(*tiles.columns))
+        tiles = tiles.selectExpr("*", f"int(pmod(xxhash64(block, other), {self._parts})) AS part")
+        return self.deal_by(tiles, "part").sortWithinPartitions("part").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def spread(self, sent: DataFrame | None) -> DataFrame:
+        """For the ``values`` that each ``bucket`` has sent to each ``part``, those that its nodes receive from there.
 
-    def spread(self, nodes: DataFrame, value: str) -> DataFrame:
+        Without ``sent`` every node sends 1, and the answers also list their ``nodes``.
+        """
+        buckets, schema = self.buckets, StructType.fromDDL(f"{_SENT}, nodes array<bigint>")
+
+        def answer(tiles: pa.RecordBatch, arrived: pa.RecordBatch | None = None) -> arrow.Batches:
+            senders = pc.coalesce(tiles["sender_nodes"], tiles["nodes"].cast(tiles["sender_nodes"].type))
+            receivers = tiles["nodes"].flatten()
+            nodes, places = np.unique(np.concatenate([receivers, senders.flatten()]), return_inverse=True)
+            order, values = np.argsort(nodes % buckets, kind="stable"), np.ones(len(nodes))
+            if arrived is not None:
+                values[order] = arrived.sort_by("bucket")["values"].flatten()
+            amounts = arrow.nest(values[places[len(receivers) :]], arrow.list_sizes(senders))
+            [handed] = _hand_over(tiles.append_column("values", amounts))
+            sums = np.bincount(places[: len(receivers)], handed["received"], len(nodes))
+            targets, sizes = np.unique(nodes % buckets, return_counts=True)
+            listed = arrow.nest(nodes[order], sizes) if arrived is None else arrow.nest(nodes[:0], 0 * sizes)
+            columns = {"bucket": targets, "values": arrow.nest(sums[order], sizes), "nodes": listed}
+            yield arrow.batch_with(tiles, ["part"], np.zeros_like(targets), **columns)
+
+        if sent is None:
+            return arrow.map_groups(self._tiles, ["part"], answer, schema)
+        return arrow.map_cogroups(self._tiles, self.deal_by(sent, "part"), ["part"], answer, schema)
+
+    def with_received(self, nodes: DataFrame, value: str) -> DataFrame:
         """The nodes with what each has ``received``: the SQL ``value`` of its neighbours, times their links' weights.
 
         Of every clique, ``nodes`` must have all nodes or none.
@@ -91,14 +163,13 @@ class SimilarityGraph:
         return parts.groupBy("node").agg(*own, F.sum("received").alias("received"))
 
 
-def _with_restarts(graph: SimilarityGraph, nodes: DataFrame) -> DataFrame:
-    """Add the summed weights of each node's links as ``degree``, its ``restart`` share, and its group's ``size``."""
+def _with_restarts(nodes: DataFrame) -> DataFrame:
+    """Each node with its ``restart`` share and its group's ``size``."""
     highest = nodes.groupBy("group").agg(F.max("score").alias("highest"))
     weighed = join_skewed(nodes, highest, ["group"]).selectExpr("group", "node", "exp(score - highest) AS weight")
     totals = weighed.groupBy("group").agg(F.sum("weight").alias("total"), F.count("*").alias("size"))
     shares = join_skewed(weighed, totals, ["group"]).selectExpr("group", "node", "size", "weight / total AS restart")
-    degrees = graph.spread(materialize_as_table(shares), "1d").withColumnRenamed("received", "degree")
-    return materialize_as_table(degrees)
+    return materialize_as_table(shares)
 
 
 def _per_weight(value: str) -> str:
@@ -111,7 +182,8 @@ def power_iteration(graph: SimilarityGraph, nodes: DataFrame, tolerance: float,
     No clique reaches beyond a group. Each group has a walk of its own that starts from equal shares, restarts in
     proportion to ``exp(score)``, and stops after the first step whose summed change is below ``tolerance`` per node.
     """
-    ranks = _with_restarts(graph, nodes).withColumns({"pagerank": 1 / F.col("size"), "change": F.lit(float("inf"))})
+    degrees = graph.with_received(_with_restarts(nodes), "1d").withColumnRenamed("received", "degree")
+    ranks = materialize_as_table(degrees).withColumns({"pagerank": 1 / F.col("size"), "change": F.lit(float("inf"))})
     sums = "sum(if(degree > 0, 0, pagerank)) AS stranded", f"sum(change) >= count(*) * {tolerance}d AS moves"
     result = ranks.select("node", "pagerank").limit(0)
     for _ in range(max_steps):
@@ -120,42 +192,109 @@ def power_iteration(graph: SimilarityGraph, nodes: DataFrame, tolerance: float,
             break
         result = result.union(join_skewed(ranks, moving, ["group"], "left_anti").select(*result.columns))
         updated = F.expr(f"{DAMPING}d * (received + stranded * restart) + {1 - DAMPING}d * restart")
-        stepped = graph.spread(join_skewed(ranks, moving, ["group"]), _per_weight("pagerank"))
+        stepped = graph.with_received(join_skewed(ranks, moving, ["group"]), _per_weight("pagerank"))
         stepped = stepped.withColumns({"pagerank": updated, "change": F.abs(updated - F.col("pagerank"))})
         ranks = materialize_as_table(stepped.drop("stranded", "received"))
     return result.union(ranks.select(*result.columns))
 
 
+def _packed(bucket: pa.RecordBatch, **values: np.ndarray | float) -> pa.RecordBatch:
+    cells = {name: [np.asarray(it, _ARRAYS[name]).tobytes() if name in _ARRAYS else it] for name, it in values.items()}
+    return arrow.batch_with(bucket[:1], ["bucket"], None, **cells)
+
+
+def _unpacked(bucket: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [np.frombuffer(bucket[name][0].as_py(), _ARRAYS[name]) for name in names]
+
+
+def _first_state(graph: SimilarityGraph, shares: DataFrame) -> DataFrame:
+    """A row of arrays for each bucket with links. ``slots`` lists, part by part, the places of the nodes it shares."""
+
+    def start(own: pa.RecordBatch, answers: pa.RecordBatch) -> arrow.Batches:
+        own, answers = own.sort_by("node"), answers.sort_by("part")
+        nodes, restart, zeros = own["node"].to_numpy(), own["restart"].fill_null(0).to_numpy(), np.zeros(len(own))
+        slots = np.searchsorted(nodes, answers["nodes"].flatten())
+        degree = np.bincount(slots, answers["values"].flatten(), len(nodes))
+        fixed = nodes, degree, answers["part"], arrow.list_sizes(answers["nodes"]), slots
+        yield _packed(own, **dict(zip(_ARRAYS, (*fixed, np.where(degree > 0, restart, 0), zeros, zeros))))
+
+    placed = shares.selectExpr("node", "restart", f"int(pmod(node, {graph.buckets})) AS bucket")
+    schema = arrow.schema_with(placed, ["bucket"], ", ".join(f"{name} binary" for name in _ARRAYS))
+    sides = (graph.deal_by(side, "bucket") for side in (placed, graph.spread(None)))
+    return materialize_as_table(arrow.map_cogroups(*sides, ["bucket"], start, schema))
+
+
+def _next_state(graph: SimilarityGraph, fixed: DataFrame, state: DataFrame, turn: float, length: float) -> DataFrame:
+    """Move all buckets, let them receive the new residuals, and add their terms of the sums."""
+
+    def moved(bucket: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        degree, residual, effect, received = _unpacked(bucket, "degree", *_CHANGING)
+        effect = residual - DAMPING * received + turn * effect
+        residual = residual - length * effect
+        return residual, effect, residual / np.where(degree > 0, degree, np.inf)
+
+    def send(buckets: pa.RecordBatch) -> arrow.Batches:
+        for bucket in (buckets.slice(row, 1) for row in range(len(buckets))):
+            (parts, sizes, slots), (*_, share) = _unpacked(bucket, "parts", "part_sizes", "slots"), moved(bucket)
+            values = arrow.nest(share[slots], sizes)
+            yield pa.record_batch({"part": parts, "bucket": bucket["bucket"].take(0 * parts), "values": values})
+
+    def receive(bucket: pa.RecordBatch, answers: pa.RecordBatch) -> arrow.Batches:
+        (residual, effect, share), [slots] = moved(bucket), _unpacked(bucket, "slots")
+        received = np.bincount(slots, answers.sort_by("part")["values"].flatten(), len(share))
+        sums = share @ residual, share @ (residual - DAMPING * received), DAMPING * np.abs(received).sum()
+        yield _packed(bucket, residual=residual, effect=effect, received=received, **dict(zip(_SUMS, sums)))
+
+    state = state.select("bucket", *_CHANGING)
+    buckets = fixed.hint("merge").join(graph.deal_by(state, "bucket"), "bucket").drop("nodes")
+    answers = graph.deal_by(graph.spread(arrow.map_batches(buckets, send, StructType.fromDDL(_SENT))), "bucket")
+    schema = arrow.schema_with(state, state.columns, ", ".join(f"{name} double" for name in _SUMS))
+    return materialize_as_table(arrow.map_cogroups(buckets, answers, ["bucket"], receive, schema))
+
+
+def _solve(graph: SimilarityGraph, fixed: DataFrame, state: DataFrame, tolerance: float) -> DataFrame:
+    """Rows of ``bucket``, ``residual`` and ``factor``, whose products add up to the unscaled limit.
+
+    Every direction is a sum of multiples of the residuals so far, so only their factors are carried along.
+    """
+    last_square, turn, length, terms, direction, factors = float("inf"), 0.0, 0.0, [], np.zeros(0), np.zeros(0)
+    for step in range(1, _MAX_LIMIT_STEPS + 1):
+        state = _next_state(graph, fixed, state, turn, length)
+        terms.append(state.select("bucket", "residual"))
+        square, curvature, rest = (math.fsum(own.to_numpy()) for own in state.select(*_SUMS).toArrow().columns)
+        # This bounds the error after two plain steps, and scaling a total of at least 1 can no more than double it.
+        if 2 * rest * DAMPING / (1 - DAMPING) < tolerance or step == _MAX_LIMIT_STEPS:
+            break
+        turn, last_square = square / last_square, square
+        length = square / (curvature - (turn * square / length if turn else 0))
+        direction = np.append(turn * direction, 1)
+        factors = np.append(factors, 0) + length * direction
+    weighted = zip([*terms, state.select("bucket", "received")], [*factors.tolist(), 1.0, DAMPING], strict=True)
+    return reduce(DataFrame.union, (term.withColumn("factor", F.lit(factor)) for term, factor in weighted))
+
+
 def stationary_ranks(graph: SimilarityGraph, nodes: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """The limit of ``power_iteration``, with errors that add up to less than ``tolerance`` over all nodes.
 
     Nodes without links only scale the limit, so they are left out of the walk and each group is scaled to 1 at the end.
     As links are symmetric, the limit solves a system that is positive definite when products are divided by degrees.
     Conjugate gradients solve it, in the form whose sums all come from one pass (Chronopoulos and Gear, 1989). So a step
-    is a single write, and the sums are observed on its way. The ``residual`` stays true whatever their values are.
+    is a single write, which also holds the terms of the sums. The ``residual`` stays true whatever their values are.
     """
-    linked = F.expr("if(degree > 0, restart, 0)")
-    start = {"pagerank": F.col("restart") - linked, "residual": linked, "direction": F.lit(0.0), "effect": F.lit(0.0)}
-    ranks, image = _with_restarts(graph, nodes).withColumns(start), f"residual - {DAMPING}d * received"
-    terms = {
-        "square": _per_weight("residual * residual"),
-        "curvature": _per_weight(f"residual * ({image})"),
-        "rest": f"abs({DAMPING}d * received)",
-    }
-    sums = [F.expr(f"nvl(sum({term}), 0d) AS {name}") for name, term in terms.items()]
-    last_square, length = float("inf"), 1.0
-    for _ in range(_MAX_LIMIT_STEPS):
-        stepped = graph.spread(ranks.select("group", "node", "degree", *start), _per_weight("residual"))
-        stepped = materialize_as_table(stepped.observe(progress := Observation(), *sums))
-        square, curvature, rest = map(progress.get.get, terms)
-        # This bounds the error after two plain steps, and scaling a total of at least 1 can no more than double it.
-        if 2 * rest * DAMPING / (1 - DAMPING) < tolerance:
-            break
-        turn, last_square = square / last_square, square
-        length = square / (curvature - turn * square / length)
-        direction, effect = F.col("residual") + turn * F.col("direction"), F.expr(image) + turn * F.col("effect")
-        moved = F.col("pagerank") + length * direction, F.col("residual") - length * effect, direction, effect
-        ranks = stepped.withColumns(dict(zip(start, moved)))
-    ranks = stepped.withColumn("pagerank", F.expr(f"greatest(pagerank + residual + {DAMPING}d * received, 0)"))
+
+    def add_up(bucket: pa.RecordBatch, terms: pa.RecordBatch) -> arrow.Batches:
+        (own, degree), terms = _unpacked(bucket, "nodes", "degree"), terms.sort_by("factor")
+        total = sum(it.as_py() * _unpacked(terms[row:], "residual")[0] for row, it in enumerate(terms["factor"]))
+        yield pa.record_batch({"node": own, "solved": total}).filter(degree > 0)
+
+    first = _first_state(graph, shares := _with_restarts(nodes))
+    fixed = graph.deal_by(first.select("bucket", *_FIXED), "bucket").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        terms = graph.deal_by(_solve(graph, fixed, first, tolerance), "bucket")
+        solved = arrow.map_cogroups(fixed, terms, ["bucket"], add_up, StructType.fromDDL("node bigint, solved double"))
+        ranks = shares.join(solved.hint("merge"), "node", "left")
+        ranks = materialize_as_table(ranks.selectExpr("group", "node", "greatest(nvl(solved, restart), 0) AS pagerank"))
+    finally:
+        fixed.unpersist()
     totals = ranks.groupBy("group").agg(F.sum("pagerank").alias("total"))
     return join_skewed(ranks, totals, ["group"]).selectExpr("node", "pagerank / total AS pagerank")

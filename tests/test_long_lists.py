@@ -172,6 +172,20 @@ def test_limit_of_the_walk_takes_few_steps_even_with_faint_and_missing_links(spa
     assert len(steps) <= 16
 
 
+def test_steps_to_the_limit_move_arrays_and_no_row_per_node(spark, monkeypatch):
+    monkeypatch.setattr(walks, "BLOCK_NODES", 100)
+    monkeypatch.setattr(walks, "PART_CELLS", 700)
+    draw = np.random.default_rng(6)
+    groups = [(unit_rows(draw.normal(1, 1, (size, 4))), draw.normal(size=size)) for size in (300, 90, 50, 2, 1)]
+    spread, answers = walks.SimilarityGraph.spread, []
+    monkeypatch.setattr(walks.SimilarityGraph, "spread", lambda *given: answers.append(spread(*given)) or answers[-1])
+    with walks.SimilarityGraph(nodes := nodes_of(spark, groups)) as graph:
+        ranks = sorted(rows_of(walks.stationary_ranks(graph, nodes)))
+        assert graph.buckets == 3 and 3 < answers[-1].count() <= 30
+    dense = np.concatenate([graphs.pagerank(vectors[None], scores[None], 1e-15, 250)[0] for vectors, scores in groups])
+    assert np.abs([rank for _, rank in ranks] - dense).sum() < 1e-9
+
+
 @pytest.mark.parametrize(
     "name",
     [
