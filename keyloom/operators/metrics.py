@@ -93,6 +93,13 @@ def manifest_totals(
     return by_group_size(manifest, keys, ngrams.TEXT_BYTES, ngrams.MAX_GATHERED_BYTES, of_small, of_any)
 
 
+def manifest_partials(manifest: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:
+    """The ``part_partials`` of a manifest: the totals of each part taken as a corpus of its own."""
+    alone = manifest.withColumns({"_part": F.col("part"), "part": F.lit(1)})
+    totals = manifest_totals(alone, [*keys, "_part"], model, settings, parts=[1])
+    return totals.withColumnsRenamed({"_part": "part", "ngram_freq": "freq", "ngram_contrib": "contrib"})
+
+
 def reported_errors(totals: DataFrame, keys: list[str]) -> DataFrame:
     """One ``error`` for each corpus on whose documents the model or the pattern has raised."""
     return totals.where(F.col("ngram_len") == ERROR_LENGTH).groupBy(*keys).agg(F.min("ngram").alias("error"))

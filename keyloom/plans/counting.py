@@ -56,8 +56,8 @@ def archived_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_parts(tables: Output, manifest: DataFrame, part: int | None, model: Model, settings: Settings) -> DataFrame:
     """Publish the partials of one part of a manifest's corpora, or of all, in place of any earlier ones."""
     parts = OBJECT_PARTS if part is None else [part]
-    found = metrics.sightings(manifest.where(F.col("part").isin(*parts)), CORPUS, model, settings)
-    partials = materialize(metrics.part_partials(found, CORPUS))
+    chosen = manifest.where(F.col("part").isin(*parts))
+    partials = materialize(metrics.manifest_partials(chosen, CORPUS, model, settings))
     contents = {layouts.PARTIAL_FREQUENCIES: partials, layouts.PARTIAL_CONTRIBUTIONS: partials.dropna(subset="contrib")}
     tables.publish(contents, replacing=manifest.select("corpus_id", each_of(parts).alias("part")))
     return partials

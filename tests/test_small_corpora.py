@@ -92,3 +92,10 @@ def test_small_corpora_are_scored_without_shuffling_words(spark, monkeypatch, co
 
 def test_requests_for_corpora_of_mixed_sizes(spark, odd_data, expected, mixed_sizes):
     assert_same_rows(jobs()["run_corpus_requests"](spark, odd_data), expected("run_corpus_requests"))
+
+
+def test_stages_map_small_parts_inside_tasks(spark, odd_data, expected, mixed_sizes, monkeypatch):
+    add_up, gathered = metrics.gathered_totals, []
+    monkeypatch.setattr(metrics, "gathered_totals", lambda *given: gathered.append(given[0].count()) or add_up(*given))
+    assert_same_rows(jobs()["build_corpora_in_stages"](spark, odd_data), expected("build_corpora_in_stages"))
+    assert 0 < sum(gathered) <= folder_documents(spark, odd_data).count()
