@@ -198,10 +198,11 @@ def _text_sizes(contexts: pa.ListArray) -> np.ndarray:
 
 def _search(batch: pa.RecordBatch, lexicon: Lexicon, weighed: bool) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
     """Bounded slices of documents that share their settings, each with the words and phrases found in it."""
-    rules = batch.select(["max_length", "pos_pattern"]).to_pandas()
+    rules, sizes = batch.select(["max_length", "pos_pattern"]).to_pandas(), _text_sizes(batch["contexts"])
     for (max_length, pos_pattern), members in rules.groupby(list(rules)).indices.items():
-        alike = batch.take(members)
-        for part in arrow.split_by_weight(alike, _text_sizes(alike["contexts"]), _SLICE_BYTES):
+        # Only the slice at hand is copied, as a batch can be a hundred times larger.
+        for chosen in arrow.split_by_weight(pa.record_batch({"row": members}), sizes[members], _SLICE_BYTES):
+            part = batch.take(chosen["row"])
             words = _TaggedWords(lexicon, part["contexts"])
             centroids = encoding.mean_segment_vectors(part["segments"], lexicon) if weighed else None
             by_length = words.windows(int(max_length), tag_pattern(pos_pattern))
