@@ -9,6 +9,7 @@ import pytest
 
 from keyloom.functions import arrow
 from keyloom.functions.vectors import unit_rows
+from keyloom.models import WordListModel
 from keyloom.operators import neighbours
 from keyloom.plans import estimates, similarity
 from keyloom.workspace import materialize_as_table
@@ -156,3 +157,13 @@ def test_dense_phrases_are_clustered_by_sweeps_before_any_search(spark, monkeypa
     assert members.tolist() == list(range(6000)) and sorted(set(representatives)) == leaders
     assert values == pytest.approx((vectors * vectors[representatives]).sum(1), abs=1e-9)
     assert (representatives <= members).all() and values.min() > 0.7 and max(searched) <= 600
+
+
+def test_the_search_moves_phrases_in_place_of_vectors_and_finds_the_same(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(neighbours, "SEED_PASSES", 1)
+    step, carried = neighbours._introductions, set()
+    monkeypatch.setattr(neighbours, "_introductions", lambda *given: carried.update(given[0].columns) or step(*given))
+    from_phrases = rows_of(similarity.approx_nearest_phrases(spark, sample_data))
+    assert carried == {"meaning", "phrase", "priority"}
+    monkeypatch.setattr(WordListModel, "quick_encoder", lambda _: None)
+    assert_same_rows(similarity.approx_nearest_phrases(spark, sample_data), from_phrases)
