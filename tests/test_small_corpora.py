@@ -99,3 +99,8 @@ def test_stages_map_small_parts_inside_tasks(spark, odd_data, expected, mixed_si
     monkeypatch.setattr(metrics, "gathered_totals", lambda *given: gathered.append(given[0].count()) or add_up(*given))
     assert_same_rows(jobs()["build_corpora_in_stages"](spark, odd_data), expected("build_corpora_in_stages"))
     assert 0 < sum(gathered) <= folder_documents(spark, odd_data).count()
+
+
+def test_trees_of_corpora_of_mixed_sizes(spark, odd_data, expected, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_GATHERED_NGRAMS", 50)
+    assert_same_rows(jobs()["build_phrase_hierarchy"](spark, odd_data), expected("build_phrase_hierarchy"))
