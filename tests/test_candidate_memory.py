@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from keyloom.models.word_list import Lexicon
 from keyloom.operators import candidates
+from tests.support import rows_of
 
 
 def test_the_search_never_copies_a_whole_batch():
@@ -14,3 +15,11 @@ def test_the_search_never_copies_a_whole_batch():
     batch, before = pa.record_batch({"contexts": texts, "segments": texts, **rules}), pa.total_allocated_bytes()
     held = [(len(part), pa.total_allocated_bytes() - before) for part, _ in candidates._search(batch, lexicon, True)]
     assert sum(rows for rows, _ in held) == 5000 and max(size for _, size in held) < batch.nbytes / 5
+
+
+def test_adding_up_a_corpus_keeps_only_its_totals():
+    lexicon = Lexicon(pa.array([{"word": "mill", "pos_tag": "NOUN", "embedding": [1.0, 0.0]}]), 2)
+    document = {"contexts": ["mill mill"], "segments": ["mill mill"], "parts": 1, "max_length": 10, "pos_pattern": ""}
+    corpus = pa.record_batch({"corpus": ["a"], **{name: [[value] * 5000] for name, value in document.items()}})
+    totals = candidates._add_up_corpora(corpus, ["corpus"], lexicon)
+    assert rows_of(totals) == [("a", 1, "mill", 10_000, 1.0), ("a", 2, "mill mill", 5000, 1.0)]
