@@ -104,3 +104,7 @@ def test_stages_map_small_parts_inside_tasks(spark, odd_data, expected, mixed_si
 def test_trees_of_corpora_of_mixed_sizes(spark, odd_data, expected, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_GATHERED_NGRAMS", 50)
     assert_same_rows(jobs()["build_phrase_hierarchy"](spark, odd_data), expected("build_phrase_hierarchy"))
+
+
+def test_refresh_of_corpora_of_mixed_sizes(spark, odd_data, expected, mixed_sizes):
+    assert_same_rows(jobs()["refresh_changed_corpora"](spark, odd_data), expected("refresh_changed_corpora"))
