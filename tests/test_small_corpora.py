@@ -108,3 +108,7 @@ def test_trees_of_corpora_of_mixed_sizes(spark, odd_data, expected, monkeypatch)
 
 def test_refresh_of_corpora_of_mixed_sizes(spark, odd_data, expected, mixed_sizes):
     assert_same_rows(jobs()["refresh_changed_corpora"](spark, odd_data), expected("refresh_changed_corpora"))
+
+
+def test_index_of_corpora_of_mixed_sizes(spark, odd_data, expected, mixed_sizes):
+    assert_same_rows(jobs()["index_documents_by_keyphrase"](spark, odd_data), expected("index_documents_by_keyphrase"))
