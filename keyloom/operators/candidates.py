@@ -105,9 +105,17 @@ def contributing_lists(documents: DataFrame, keys: list[str], model: WordListMod
 
 
 def gathered_totals(
-    manifest: DataFrame, keys: list[str], model: WordListModel, settings: Settings | None, report_errors: bool
+    manifest: DataFrame,
+    keys: list[str],
+    model: WordListModel,
+    settings: Settings | None,
+    report_errors: bool = False,
+    word_sums: bool = False,
 ) -> DataFrame:
-    """``metrics.manifest_totals`` for corpora that are small enough for a row each. Only their texts are shuffled."""
+    """``metrics.manifest_totals`` for corpora that are small enough for a row each. Only their texts are shuffled.
+
+    ``word_sums`` adds ``log_word_freq``: the summed logarithms of the frequencies of an n-gram's words in its corpus.
+    """
     document = F.struct("part", "position", "text", *setting_columns(settings, "max_length", "pos_pattern"))
     corpora = gather(manifest.select(*keys, document.alias("document")), keys, F.col("document"), "documents")
     rows = corpora.select(
@@ -121,22 +129,36 @@ def gathered_totals(
     def step(batch: pa.RecordBatch, lexicon: Lexicon) -> arrow.Batches:
         contexts, owners = arrow.unnest(batch["contexts"])
         for some in arrow.split_by_weight(batch, np.bincount(owners, _text_sizes(contexts), len(batch)), _SLICE_BYTES):
-            yield _add_up_corpora(some, keys, lexicon)
+            yield _add_up_corpora(some, keys, lexicon, word_sums)
 
-    schema = arrow.schema_with(rows, keys, "ngram_len int, ngram string, ngram_freq bigint, ngram_contrib double")
+    columns = "ngram_len int, ngram string, ngram_freq bigint, ngram_contrib double"
+    schema = arrow.schema_with(rows, keys, f"{columns}, log_word_freq double" if word_sums else columns)
     text = F.expr("concat_ws(' ', flatten(array_compact(contexts || segments)))")
     totals = (GuardedModel(model) if report_errors else model).map_batches(rows, text, step, schema)
     # Brackets and quotes depend on the n-gram alone, so they are tested after adding up.
     is_word, wellformed = F.expr("ngram_len = 1"), is_wellformed("ngram")
     totals = totals.where(F.expr("nvl(ngram_len, 1) = 1") | wellformed)
-    totals = totals.withColumn("ngram_contrib", F.when(~is_word | wellformed, F.col("ngram_contrib")))
+    contributes = F.isnotnull("ngram_contrib") & (~is_word | wellformed)
+    totals = totals.withColumn("ngram_contrib", F.when(contributes, F.col("ngram_contrib")))
     if not report_errors:
         return totals
     report = {"ngram_len": ERROR_LENGTH, "ngram": "error", "ngram_freq": "null", "ngram_contrib": 1}
-    return totals.selectExpr(*keys, *(f"if(error IS NULL, {name}, {it}) AS {name}" for name, it in report.items()))
+    reported = {name: F.expr(f"if(error IS NULL, {name}, {it})") for name, it in report.items()}
+    return totals.withColumns(reported).drop("error")
+
+
+def _summed_log_freq(corpora: np.ndarray, phrases: pa.Array, freq: np.ndarray) -> np.ndarray:
+    """``log_word_freq`` for the totals of whole corpora, which list every word of their phrases."""
+    words, sizes = arrow.split_words(phrases)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    in_corpus, _ = arrow.number_pairs(corpora[owners], words.indices.to_numpy())
+    word_freq = np.bincount(in_corpus, np.where(sizes == 1, freq, 0)[owners])
+    return np.bincount(owners, np.log(word_freq)[in_corpus], len(sizes)).astype(float)
 
 
-def _add_up_corpora(corpora: pa.RecordBatch, keys: list[str], lexicon: Lexicon) -> pa.RecordBatch:
+def _add_up_corpora(
+    corpora: pa.RecordBatch, keys: list[str], lexicon: Lexicon, word_sums: bool = False
+) -> pa.RecordBatch:
     """The totals of corpora whose documents are ordered by part and position."""
     parts, corpus_of = arrow.unnest(corpora["parts"])
     part_of, _ = arrow.number_pairs(corpus_of, parts.dictionary_encode("encode").indices.to_numpy())
@@ -163,7 +185,10 @@ def _add_up_corpora(corpora: pa.RecordBatch, keys: list[str], lexicon: Lexicon)
         "ngram_freq": np.bincount(in_corpus, freq).astype(np.int64),
         "ngram_contrib": pa.array(contrib, pa.float64(), mask=contrib == 0),
     }
-    return arrow.batch_with(corpora, keys, corpus_of[documents[shown]], **totals)
+    owners = corpus_of[documents[shown]]
+    if word_sums:
+        totals["log_word_freq"] = _summed_log_freq(owners, totals["ngram"], totals["ngram_freq"])
+    return arrow.batch_with(corpora, keys, owners, **totals)
 
 
 def _compose_from_words(

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from keyloom.functions.common import let, ratio
 from keyloom.functions.text import SPACE
 from keyloom.operators.groups import advance_to_next, join_skewed, rank_within, split_groups
-from keyloom.operators.pairing import pair_up
+from keyloom.operators.pairing import Paired, pair_up
 from keyloom.operators.substrings import find_phrases
 from keyloom.session import ship_package
 from keyloom.workspace import materialize, materialize_as_table
 
 # The most substring searches that one tag may ask of a single task: about a second's worth.
 MAX_SEARCHES = 30_000_000
+TOO_MANY_SEARCHES = f"count(found) * count(gold) > {MAX_SEARCHES}"
 
 _MISSED, _INTACT = -2, -1
 
@@ -71,14 +72,16 @@ def _split_in_row(entries: Column, references: Column) -> Column:
     return F.aggregate(references, entries.cast("array<string>"), cut)
 
 
-def split_entries(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
+def split_entries(
+    keyphrases: DataFrame, references: DataFrame, keys: list[str], paired: Paired | None = None
+) -> DataFrame:
     """Each tag's lower-cased keyphrases after all its references have cut themselves out of them.
 
     Returns rows of ``entry_no`` and ``phrase``. The references follow as rows without ``entry_no``, so
-    that hits can be counted without another join.
+    that hits can be counted without another join. A caller that has ``paired`` the two sides already passes that on.
     """
     ship_package(keyphrases.sparkSession)
-    paired = pair_up(keyphrases, references, keys, f"count(found) * count(gold) > {MAX_SEARCHES}")
+    paired = paired or pair_up(keyphrases, references, keys, TOO_MANY_SEARCHES)
     split = _split_in_row(F.expr("transform(keyphrases, phrase -> lower(phrase))"), F.col("references"))
     rows = paired.lists.select(*keys, split.alias("entries"), "references")
     rows = rows.selectExpr("*", "size(entries) AS entry_count")
@@ -144,15 +147,19 @@ def _replay_visits(entries: DataFrame, visits: DataFrame, entry: list[str]) -> D
     return materialize_as_table(outcomes)
 
 
-def phrase_outcomes(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
+def phrase_outcomes(
+    keyphrases: DataFrame, references: DataFrame, keys: list[str], paired: Paired | None = None
+) -> DataFrame:
     """Per tag and distinct ``phrase``: how often it was ``retrieved`` after splitting, and ``is_gold``."""
-    rows = split_entries(keyphrases, references, keys).groupBy(*keys, "phrase")
+    rows = split_entries(keyphrases, references, keys, paired).groupBy(*keys, "phrase")
     return rows.agg(F.expr("count(entry_no) AS retrieved"), F.expr("bool_or(entry_no IS NULL) AS is_gold"))
 
 
-def hit_counts(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
+def hit_counts(
+    keyphrases: DataFrame, references: DataFrame, keys: list[str], paired: Paired | None = None
+) -> DataFrame:
     """Per tag: distinct gold phrases hit (``tp``), other entries (``fp``) and distinct misses (``fn``)."""
-    counts = phrase_outcomes(keyphrases, references, keys).groupBy(*keys)
+    counts = phrase_outcomes(keyphrases, references, keys, paired).groupBy(*keys)
     counts = counts.agg(
         F.expr("count_if(is_gold AND retrieved > 0) AS tp"),
         F.expr("sum(retrieved) AS entries"),

@@ -9,17 +9,27 @@ from pyspark.sql import DataFrame
 from keyloom.config import Settings
 from keyloom.models import Model, WordListModel
 from keyloom.operators.best_phrases import BestPhrases
-from keyloom.operators.candidates import contributing_lists
-from keyloom.operators.metrics import manifest_totals, reported_errors
-from keyloom.operators.scoring import score_ngrams, score_sql
+from keyloom.operators.candidates import contributing_lists, gathered_totals
+from keyloom.operators.metrics import by_corpus_size, manifest_totals, reported_errors, shuffled_totals
+from keyloom.operators.scoring import score_ngrams, score_sql, score_summed
 from keyloom.workspace import materialize_as_table
 
 
 def corpus_scores(
     manifest: DataFrame, keys: list[str], model: Model, settings: Settings, parts: Sequence[int] | None = None
 ) -> DataFrame:
-    """The scored n-grams of every corpus in a manifest. ``manifest_totals`` explains ``parts``."""
-    return score_ngrams(materialize_as_table(manifest_totals(manifest, keys, model, settings, parts)), keys)
+    """The scored n-grams of every corpus in a manifest. ``manifest_totals`` explains ``parts``.
+
+    A small corpus is scored by the task that adds it up, so its totals are neither stored nor shuffled.
+    """
+
+    def of_any(rows: DataFrame) -> DataFrame:
+        return score_ngrams(materialize_as_table(shuffled_totals(rows, keys, model, settings, parts)), keys)
+
+    def of_small(rows: DataFrame) -> DataFrame:
+        return score_summed(gathered_totals(rows, keys, model, settings, word_sums=True), keys)
+
+    return by_corpus_size(manifest, keys, model, of_small, of_any)
 
 
 def corpus_keyphrases(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +67,32 @@ def _totals_side_by_side(found: DataFrame, keys: list[str], parts: Sequence[int]
     return by_part.selectExpr(*keys, "ngram_len", "ngram", *sums).where("ngram_len = 1 OR ngram_contrib IS NOT NULL")
 
 
+def shuffled_totals(
+    manifest: DataFrame,
+    keys: list[str],
+    model: Model,
+    settings: Settings | None,
+    parts: Sequence[int] | None = None,
+    report_errors: bool = False,
+) -> DataFrame:
+    """``manifest_totals`` for corpora of any size, and with any model."""
+    found = sightings(manifest, keys, model, settings, report_errors)
+    return _totals_side_by_side(found, keys, parts) if parts else add_partials(part_partials(found, keys), keys)
+
+
+def by_corpus_size(
+    manifest: DataFrame,
+    keys: list[str],
+    model: Model,
+    of_small: Callable[[DataFrame], DataFrame],
+    of_any: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Give the corpora that can be added up inside a task to ``of_small``, and the others to ``of_any``."""
+    if not isinstance(model, WordListModel):
+        return of_any(manifest)
+    return by_group_size(manifest, keys, ngrams.TEXT_BYTES, ngrams.MAX_GATHERED_BYTES, of_small, of_any)
+
+
 def manifest_totals(
     manifest: DataFrame,
     keys: list[str],
@@ -82,15 +108,12 @@ def manifest_totals(
     """
 
     def of_any(rows: DataFrame) -> DataFrame:
-        found = sightings(rows, keys, model, settings, report_errors)
-        return _totals_side_by_side(found, keys, parts) if parts else add_partials(part_partials(found, keys), keys)
+        return shuffled_totals(rows, keys, model, settings, parts, report_errors)
 
     def of_small(rows: DataFrame) -> DataFrame:
         return gathered_totals(rows, keys, model, settings, report_errors)
 
-    if not isinstance(model, WordListModel):
-        return of_any(manifest)
-    return by_group_size(manifest, keys, ngrams.TEXT_BYTES, ngrams.MAX_GATHERED_BYTES, of_small, of_any)
+    return by_corpus_size(manifest, keys, model, of_small, of_any)
 
 
 def manifest_partials(manifest: DataFrame, keys: list[str], model: Model, settings: Settings) -> DataFrame:

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.groups import large_groups, rank_within, split_groups
-from keyloom.workspace import materialize
+from keyloom.operators.groups import deal, large_groups, rank_within, split_groups
+from keyloom.workspace import materialize, materialize_as_table
 
 # The most keyphrases and references that are gathered into a single row.
 MAX_PAIRED_ROWS = 50_000
@@ -39,6 +39,19 @@ class Paired:
     lists: DataFrame
     large: tuple[DataFrame, DataFrame] | None
 
+    def stored(self, keys: list[str]) -> Paired:
+        """For use by several measures: the lists are gathered once, and dealt out to each."""
+        return Paired(deal(materialize_as_table(self.lists), keys), self.large)
+
+    def sizes(self, keys: list[str]) -> DataFrame:
+        """Every tag's ``keyphrase_count`` and ``reference_count``."""
+        counts = "bigint(size(keyphrases)) AS keyphrase_count", "bigint(size(`references`)) AS reference_count"
+        sizes = self.lists.selectExpr(*keys, *counts)
+        if self.large is None:
+            return sizes
+        sides = self.large[0].selectExpr(*keys, "false AS is_gold").union(self.large[1].selectExpr(*keys, "true"))
+        return sizes.union(sides.groupBy(*keys).agg(F.expr("count_if(NOT is_gold)"), F.expr("count_if(is_gold)")))
+
 
 def pair_up(keyphrases: DataFrame, references: DataFrame, keys: list[str], is_too_much: str) -> Paired:
     """``is_too_much`` tells from ``count(found)`` and ``count(gold)`` whether a tag would overwork one task."""

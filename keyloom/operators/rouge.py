@@ -13,7 +13,7 @@ from keyloom.functions import arrow
 from keyloom.functions.common import ColumnOrName, ratio
 from keyloom.functions.stemming import stem
 from keyloom.operators.groups import deal, join_skewed
-from keyloom.operators.pairing import pair_up
+from keyloom.operators.pairing import Paired, pair_up
 from keyloom.session import ship_package
 from keyloom.workspace import materialize
 
@@ -22,7 +22,7 @@ MIN_STEMMED_LENGTH = 4
 
 # The most pairs that one tag may ask a single task to score: about a second's worth.
 MAX_PAIRS = 500_000
-_TOO_MANY_PAIRS = f"least(count(found), count(gold)) * count(gold) > {MAX_PAIRS}"
+TOO_MANY_PAIRS = f"least(count(found), count(gold)) * count(gold) > {MAX_PAIRS}"
 
 # In a large tag, phrases meet on the subsequences of up to this many of their tokens, the commonest ones.
 MAX_INDEXED_TOKENS = 10
@@ -78,7 +78,7 @@ def pair_scores(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -
 
     This is the full score matrix, for inspection; ``best_matches`` does without it.
     """
-    paired = pair_up(keyphrases, references, keys, _TOO_MANY_PAIRS)
+    paired = pair_up(keyphrases, references, keys, TOO_MANY_PAIRS)
     tiles = _leading_lists(paired.lists).selectExpr("*", "1 AS first_rank", "1 AS first_reference")
     if paired.large is not None:
         tiles = tiles.unionByName(_tiles(_leading(*paired.large, keys), paired.large[1], keys))
@@ -118,10 +118,15 @@ def _match(gold_size: str, reference_no: str) -> str:
     return f"struct({half_f} AS half_f, -({reference_no}) AS earliness, lcs AS lcs, {gold_size} AS gold_size)"
 
 
-def best_matches(keyphrases: DataFrame, references: DataFrame, keys: list[str]) -> DataFrame:
-    """Every leading keyphrase with its tag's closest reference by stemmed F, the first among equals."""
+def best_matches(
+    keyphrases: DataFrame, references: DataFrame, keys: list[str], paired: Paired | None = None
+) -> DataFrame:
+    """Every leading keyphrase with its tag's closest reference by stemmed F, the first among equals.
+
+    A caller that has ``paired`` the two sides already passes that on.
+    """
     ship_package(keyphrases.sparkSession)
-    paired = pair_up(keyphrases, references, keys, _TOO_MANY_PAIRS)
+    paired = paired or pair_up(keyphrases, references, keys, TOO_MANY_PAIRS)
     lists = _leading_lists(paired.lists).withColumn("gold", _stemmed_tokens(F.col("references")))
     rows = lists.select("*", F.posexplode(_stemmed_tokens(F.col("keyphrases"))).alias("index", "found"))
     shared = f"transform(gold, tokens -> {_common_subsequence('found', 'tokens')})"

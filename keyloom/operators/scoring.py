@@ -114,6 +114,13 @@ def integrity_problems(totals: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def score_summed(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """``score_ngrams`` without any lookup, for sound totals that have their ``log_word_freq`` already."""
+    score = score_sql("ngram_len", "ngram_freq", "ngram_contrib", "if(ngram_len = 1, ln(ngram_freq), log_word_freq)")
+    contributing = totals.where("ngram_contrib IS NOT NULL")
+    return contributing.selectExpr(*keys, "ngram_len", "ngram", "ngram_freq", "ngram_contrib", f"{score} AS score")
+
+
 def score_ngrams(totals: DataFrame, keys: list[str], word_freq: str = "ngram_freq") -> DataFrame:
     """The totals of every contributing n-gram with its ``score``, which is null for a faulty one.
 

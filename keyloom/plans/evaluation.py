@@ -16,7 +16,7 @@ from keyloom.operators import exact_match, lifecycle, metrics, rouge
 from keyloom.operators.candidates import candidates
 from keyloom.operators.groups import join_skewed, top_per_group
 from keyloom.operators.manifests import object_manifest
-from keyloom.operators.pairing import number_references
+from keyloom.operators.pairing import number_references, pair_up
 from keyloom.operators.substrings import find_phrases
 from keyloom.plans.manifests import folder_documents
 from keyloom.plans.registry import read_histories
@@ -74,19 +74,15 @@ def dataset_metrics(corpora: DataFrame, counts: DataFrame, variants: Sequence[st
 
 def tag_metrics(keyphrases: DataFrame, references: DataFrame) -> DataFrame:
     """For every tag on either side: the length of both lists, its exact-match counts and its mean ``rouge_l``."""
-    spark = keyphrases.sparkSession
-    keyphrases, references = in_parallel(spark, lambda: materialize(keyphrases), lambda: materialize(references))
+    paired = pair_up(keyphrases, references, TAG, f"{exact_match.TOO_MANY_SEARCHES} OR {rouge.TOO_MANY_PAIRS}")
+    paired = paired.stored(TAG)
     counts, matches = in_parallel(
-        spark,
-        lambda: exact_match.hit_counts(keyphrases, references, TAG),
-        lambda: rouge.best_matches(keyphrases, references, TAG),
-    )
-    sides = keyphrases.selectExpr("tag", "false AS is_gold").union(references.selectExpr("tag", "true"))
-    sizes = sides.groupBy(*TAG).agg(
-        F.expr("count_if(NOT is_gold) AS keyphrase_count"), F.expr("count_if(is_gold) AS reference_count")
+        keyphrases.sparkSession,
+        lambda: exact_match.hit_counts(keyphrases, references, TAG, paired),
+        lambda: rouge.best_matches(keyphrases, references, TAG, paired),
     )
     means = matches.groupBy(*TAG).agg(F.avg("f_measure").alias("rouge_l"))
-    return sizes.join(counts, TAG).join(means, TAG, "left").fillna(0.0, "rouge_l")
+    return paired.sizes(TAG).join(counts, TAG).join(means, TAG, "left").fillna(0.0, "rouge_l")
 
 
 def publish_metrics(

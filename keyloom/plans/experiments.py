@@ -130,7 +130,7 @@ def _extract_loaded(tables: Output, model: Model, settings: Settings) -> None:
         lambda: corpus_keyphrases(object_manifest(topics, TAG), TAG, model, settings, OBJECT_PARTS),
     )
     rows = selection.keyphrase_rows(alone, TAG).union(together)
-    corpora = singles.union(topics).selectExpr("tag AS corpus_id")
+    corpora = published.document_tags(tables).selectExpr("tag AS corpus_id")
     errors = alone.dropna(subset="error").selectExpr("tag AS corpus_id", "'FAILED' AS state", "error AS reason")
     keyphrases = rows.select("*", F.expr("tag AS corpus_id"), run_epoch())
     tables.publish({layouts.KEYPHRASES: keyphrases, layouts.FAILURES: errors}, replacing=corpora)
@@ -157,7 +157,7 @@ def experiment_from_raw_datasets(
     tables.require(layouts.DOCUMENTS)
     if "extract" in stages:
         _extract_loaded(tables, read_model(spark, data_dir, model), settings)
-    documents = published.single_documents(tables).union(published.topic_documents(tables))
+    documents = published.document_tags(tables)
     corpora, size = documents.groupBy("dataset", *TAG).count(), F.sum("count").alias("documents")
     if "evaluate" not in stages:
         return corpora.groupBy("dataset").agg(F.count("*").alias("corpora"), size)

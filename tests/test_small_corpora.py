@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.cli import jobs
 from keyloom.config import Settings
 from keyloom.models import word_list
-from keyloom.operators import manifests, metrics, ngrams, scoring
+from keyloom.operators import extraction, manifests, metrics, ngrams, scoring
 from keyloom.plans.manifests import folder_documents
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model
@@ -112,3 +112,23 @@ def test_refresh_of_corpora_of_mixed_sizes(spark, odd_data, expected, mixed_size
 
 def test_index_of_corpora_of_mixed_sizes(spark, odd_data, expected, mixed_sizes):
     assert_same_rows(jobs()["index_documents_by_keyphrase"](spark, odd_data), expected("index_documents_by_keyphrase"))
+
+
+def test_small_corpora_are_scored_by_the_task_that_adds_them_up(
+    spark, odd_data, monkeypatch, shuffled_columns, largest_corpus
+):
+    documents = folder_documents(spark, odd_data).select("corpus_id", "object_key", "text")
+    odd = spark.createDataFrame([("no", "a", None), ("blank", "b", " "), ("twice", "c", "mill mill")], documents.schema)
+    manifest = manifests.object_manifest(documents.union(odd), ["corpus_id"])
+    arguments = manifest, ["corpus_id"], read_model(spark, odd_data), Settings()
+    looked_up = rows_of(extraction.corpus_scores(*arguments))
+    monkeypatch.setattr(ngrams, "MAX_GATHERED_BYTES", largest_corpus)
+    scores = extraction.corpus_scores(*arguments)
+    assert not any("ngram#" in columns for columns in shuffled_columns(scores))
+    assert_same_rows(scores, looked_up)
+
+
+def test_loaded_documents_are_counted_without_shuffling_texts(spark, odd_data, expected, shuffled_columns):
+    sizes = jobs()["experiment_from_raw_datasets"](spark, odd_data, stage="ingest")
+    assert not any("text#" in columns for columns in shuffled_columns(sizes))
+    assert_same_rows(sizes, [row[:3] for row in expected("experiment_from_raw_datasets")])

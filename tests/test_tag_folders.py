@@ -80,3 +80,15 @@ def test_experiment_on_many_documents_starts_no_task_for_each(spark, tmp_path, o
         assert_same_rows(result, [("papers", 100, 100, 100, 0, 0, 1.0, 1.0, 1.0, 1.0, 1.0)])
 
     assert most_tasks(spark, experiment) < 50
+
+
+def test_a_large_export_spreads_its_tag_folders_over_many_parents(spark, output):
+    tag, tables = "'tag-' || id % 30", Output(spark, output)
+    columns = f"{tag} corpus_id", f"{tag} tag", "id phrase_rank", "'mill' keyphrase", "id score", "5 run_epoch"
+    built = tables[layouts.KEYPHRASES].write(spark.range(100_020).selectExpr(*columns))
+    published.export_tag_folders(tables)
+    batch = Path(output, "tag_folders/batch=000000001-builds-1")
+    folders = list(batch.rglob("tag=*"))
+    assert len(folders) == 30 and len({folder.parent for folder in folders}) > 20
+    for read in (usable_keyphrases(spark, output), files.read_tag_folders(spark, str(batch))):
+        assert_same_rows(*(rows.groupBy("tag", "keyphrase").sum("score") for rows in (read, built)))
