@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from keyloom.functions import arrow, graphs
 from keyloom.functions.common import DECIMALS
 from keyloom.functions.vectors import distances, single_precision_margin
-from keyloom.operators.groups import deal, join_skewed
+from keyloom.operators.groups import deal, dealt_tasks, join_skewed
 from keyloom.workspace import materialize_as_table
 
 # A point is a vector with the number of members that it stands for. These are the most points that are merged in one
@@ -33,6 +34,10 @@ MAX_LOCAL_POINTS = 4096
 BLOCK_POINTS = 16_384
 SHARD_POINTS = 512
 
+# Every point is copied once per block. So where there are tiles enough for all cores, a block of short vectors may have
+# up to this many times the points, as long as it stays within the bytes of a block with the given dimensions.
+_MAX_BLOCK_GROWTH, _BLOCK_DIMENSIONS = 4, 128
+
 # So few clusters are merged in one task however many points they have: tiles add up the matrix of their means.
 MAX_LAST_CLUSTERS = 1024
 
@@ -44,12 +49,41 @@ _PAIR = "low int, low_size bigint, high int, high_size bigint, mean double"
 _KNOWN = "struct<nearest int, nearest_size bigint, gap double>"
 
 
-def _contenders(values: np.ndarray, bars: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    """Raise each row's bar to within a margin of its highest value, and give the rows and columns that reach it."""
-    np.maximum(bars, (highest := values.max(1)) - margin, out=bars)
-    reaching = np.flatnonzero(highest >= bars)
-    rows, columns = np.divmod(np.flatnonzero(values[reaching] >= bars[reaching, None]), values.shape[1])
-    return reaching[rows], columns
+def _strip_peaks(mine: np.ndarray, theirs: np.ndarray, upper_half: bool) -> tuple[np.ndarray, np.ndarray]:
+    """In single precision, each row's highest cosine in every strip of columns, and the same for each column."""
+    mine, theirs = mine.astype(np.float32), theirs.astype(np.float32)
+    down, across = (range(0, len(side), _SCREEN_SIDE) for side in (mine, theirs))
+    row_peaks = np.full((len(across), len(mine)), -np.inf, np.float32)
+    column_peaks = np.full((len(down), len(theirs)), -np.inf, np.float32)
+    square = np.empty((_SCREEN_SIDE, _SCREEN_SIDE), np.float32)
+    for top, start in product(down, across):
+        if upper_half and start < top:
+            continue
+        own, other = slice(top, top + _SCREEN_SIDE), slice(start, start + _SCREEN_SIDE)
+        rough = np.matmul(mine[own], theirs[other].T, out=square[: len(mine) - top, : len(theirs) - start])
+        if upper_half and start == top:
+            rough[np.tri(len(rough), dtype=bool)] = -np.inf
+        rough.max(1, out=row_peaks[start // _SCREEN_SIDE, own])
+        rough.max(0, out=column_peaks[top // _SCREEN_SIDE, other])
+    return row_peaks, column_peaks
+
+
+def _contenders(
+    mine: np.ndarray, theirs: np.ndarray, peaks: np.ndarray, is_left_out: np.ufunc | None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, columns and distances of the pairs near each row's highest cosine, from the strips where it peaks."""
+    margin = single_precision_margin(mine)
+    bars = np.maximum(peaks.max(0) - margin, -2)
+    for strip, own_peaks in enumerate(peaks):
+        reaching = np.flatnonzero(own_peaks >= bars)
+        other = np.arange(strip * _SCREEN_SIDE, min((strip + 1) * _SCREEN_SIDE, len(theirs)))
+        for first in range(0, len(reaching), _SCREEN_SIDE):
+            own = reaching[first : first + _SCREEN_SIDE]
+            cosines = mine[own] @ theirs[other].T
+            if is_left_out:
+                cosines[is_left_out(own[:, None], other)] = -np.inf
+            rows, columns = np.divmod(np.flatnonzero(cosines >= cosines.max(1, keepdims=True) - margin), len(other))
+            yield own[rows], other[columns], 1 - cosines[rows, columns]
 
 
 class _Clusters:
@@ -70,24 +104,11 @@ class _Clusters:
         Single precision rules out nearly all pairs, with a margin for its errors. The rest are measured in full.
         """
         mine, theirs = np.ascontiguousarray(self._vectors), np.ascontiguousarray(others._vectors)
-        rough_mine, rough_theirs = mine.astype(np.float32), theirs.astype(np.float32)
-        row_bars, column_bars = (np.full(len(side), -2, np.float32) for side in (mine, theirs))
-        margin = single_precision_margin(mine)
-        for top in range(0, len(mine), _SCREEN_SIDE):
-            own, found = slice(top, top + _SCREEN_SIDE), []
-            for start in range(top if self is others else 0, len(theirs), _SCREEN_SIDE):
-                other = slice(start, start + _SCREEN_SIDE)
-                rough = rough_mine[own] @ rough_theirs[other].T
-                if self is others and start == top:
-                    rough[np.tri(len(rough), dtype=bool)] = -np.inf
-                of_rows = _contenders(rough, row_bars[own], margin)
-                rows, columns = np.hstack([of_rows, _contenders(rough.T, column_bars[other], margin)[::-1]])
-                if len(rows) > 4 * _SCREEN_SIDE:
-                    cosines = (mine[own] @ theirs[other].T)[rows, columns]
-                else:
-                    cosines = np.einsum("ij,ij->i", mine[own][rows], theirs[other][columns])
-                found.append((rows + top, columns + start, 1 - cosines))
-            yield tuple(map(np.concatenate, zip(*found)))
+        is_half = self is others
+        row_peaks, column_peaks = _strip_peaks(mine, theirs, is_half)
+        yield from _contenders(mine, theirs, row_peaks, np.greater_equal if is_half else None)
+        for columns, rows, means in _contenders(theirs, mine, column_peaks, np.less_equal if is_half else None):
+            yield rows, columns, means
 
     def means(self, others: _Clusters, metric: str) -> Iterator[tuple[slice, np.ndarray]]:
         """Some of these clusters at a time, and what the points at hand add to their mean distances from ``others``."""
@@ -155,7 +176,10 @@ def _tile_pairs(points: DataFrame, keys: list[str], every_pair: bool = False) ->
     block = f"if({is_open}, pmod({lot}, open_blocks), open_blocks + pmod({lot}, blocks - open_blocks))"
     partners = "sequence(0, if(block < open_blocks, blocks, open_blocks) - 1)"
     copies = points.selectExpr("*", f"{block} AS block").drop("known").selectExpr("*", f"explode({partners}) AS other")
-    tiles = copies.withColumn("tile", F.expr("least(block, other) * blocks + greatest(block, other)"))
+    # Tiles are numbered without gaps and handed out in turn. By their hashes, some tasks would get several times more.
+    low, tasks = "least(block, other)", dealt_tasks(points.sparkSession)
+    tiles = copies.withColumn("tile", F.expr(f"{low} * blocks - {low} * ({low} + 1) div 2 + greatest(block, other)"))
+    tiles = tiles.withColumn("_task", F.pmod(F.col("tile") + F.hash(*keys), F.lit(tasks)).cast("int"))
 
     def search(tile: pa.RecordBatch) -> arrow.Batches:
         blocks = tile["block"].to_numpy()
@@ -170,8 +194,8 @@ def _tile_pairs(points: DataFrame, keys: list[str], every_pair: bool = False) ->
             ends = {"low": ids[0], "low_size": sizes[0], "high": ids[1], "high_size": sizes[1]}
             yield arrow.batch_with(tile, keys, np.zeros_like(rows), **ends, mean=means)
 
-    tile_keys = [*keys, "tile"]
-    parts = arrow.map_groups(deal(tiles, tile_keys), tile_keys, search, arrow.schema_with(points, keys, _PAIR))
+    dealt = tiles.repartitionById(tasks, "_task")
+    parts = arrow.map_groups(dealt, ["tile", *keys, "_task"], search, arrow.schema_with(points, keys, _PAIR))
     return parts.groupBy(*parts.drop("mean").columns).agg(F.sum("mean").alias("mean"))
 
 
@@ -242,8 +266,14 @@ def _merge_few_clusters(points: DataFrame, keys: list[str]) -> DataFrame:
 
 def _merge_points(points: DataFrame, keys: list[str]) -> DataFrame:
     busy_blocks = math.ceil(math.sqrt(2 * points.sparkSession.sparkContext.defaultParallelism))
-    blocks = f"greatest(ceil(points / {BLOCK_POINTS}), least(ceil(4 * points / {MAX_LOCAL_POINTS}), {busy_blocks}))"
+    growth = f"greatest(1, least({_BLOCK_DIMENSIONS} div dimensions, {_MAX_BLOCK_GROWTH}))"
+    blocks = f"""greatest(
+        ceil(points / ({BLOCK_POINTS} * {growth})),
+        least(ceil(points / {BLOCK_POINTS}), {2 * busy_blocks}),
+        least(ceil(4 * points / {MAX_LOCAL_POINTS}), {busy_blocks})
+    )"""
     counts = "count(*) AS points", f"count_if(point = cluster) <= {MAX_LAST_CLUSTERS} AS ends", "count(known) AS known"
+    counts += ("greatest(max(size(vector)), 1) AS dimensions",)
     # The matrix of a group's last clusters needs all their means.
     known_share = "if(ends, 0, known / points)"
     open_blocks = f"ceil({blocks} * (1 - {known_share}))"

@@ -136,6 +136,26 @@ def test_a_round_compares_only_what_the_last_merges_have_changed(spark, monkeypa
     assert len(compared) > 1 and max(compared[1:]) < compared[0] / 20
 
 
+def test_a_list_of_many_blocks_is_copied_few_times_and_dealt_out_evenly(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "MAX_LOCAL_POINTS", 590)
+    monkeypatch.setattr(linkage, "MAX_LAST_CLUSTERS", 2)
+    monkeypatch.setattr(linkage, "BLOCK_POINTS", 25)
+    map_groups, tiles = arrow.map_groups, []
+
+    def watched(rows, keys, *others):
+        if "tile" in keys:
+            tiles.extend(rows_of(rows.withColumn("task", F.spark_partition_id()).groupBy("tile", "task").count()))
+        return map_groups(rows, keys, *others)
+
+    monkeypatch.setattr(arrow, "map_groups", watched)
+    points = unit_rows(np.random.default_rng(7).normal(size=(600, 32)))
+    tree = linkage.merge_tree(members_of(spark, [(points, "cosine", np.inf)]), ["list"])
+    [into], [heights] = graphs.average_linkage(points[None], "cosine", np.array([600]), np.array([np.inf]))
+    assert_same_rows(tree.drop("list", "branch_size"), zip(range(1, 600), into[1:].tolist(), heights[1:].tolist()))
+    _, tasks, copies = zip(*tiles)
+    assert sum(copies) == 6 * len(points) and np.bincount(tasks).tolist() == [7, 7, 7]
+
+
 def nodes_of(spark, groups):
     rows = [
         (key, key, 1000 * key + index, *node)
