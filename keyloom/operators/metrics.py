@@ -90,7 +90,8 @@ def by_corpus_size(
     """Give the corpora that can be added up inside a task to ``of_small``, and the others to ``of_any``."""
     if not isinstance(model, WordListModel):
         return of_any(manifest)
-    return by_group_size(manifest, keys, ngrams.TEXT_BYTES, ngrams.MAX_GATHERED_BYTES, of_small, of_any)
+    limit = ngrams.MAX_GATHERED_BYTES
+    return by_group_size(manifest, keys, ngrams.TEXT_BYTES, limit, of_small, of_any, ngrams.TASK_BYTES)
 
 
 def manifest_totals(

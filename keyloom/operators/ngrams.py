@@ -16,6 +16,10 @@ from keyloom.operators.groups import by_group_size, gather, spread
 MAX_GATHERED_BYTES = 2 << 20
 TEXT_BYTES = "sum(nvl(octet_length(text), 0) + 32)"
 
+# About the most text of such corpora that one task gets. Each is a single row, and Spark hands Python thousands of rows
+# at once, so without this bound a worker's memory would grow with the input.
+TASK_BYTES = 8 << 20
+
 # About the text that is counted at once, and the windows that are spelled out at once.
 _SLICE_BYTES = 512 << 10
 _SPELLED_WINDOWS = 50_000
@@ -65,7 +69,7 @@ def window_counts(documents: DataFrame, keys: list[str], max_length: int) -> Dat
         schema = arrow.schema_with(rows, keys, "ngram_len int, ngram string, freq bigint")
         return arrow.map_batches(texts.select(*keys, contexts), count, schema)
 
-    return by_group_size(documents, keys, TEXT_BYTES, MAX_GATHERED_BYTES, of_small, of_any)
+    return by_group_size(documents, keys, TEXT_BYTES, MAX_GATHERED_BYTES, of_small, of_any, TASK_BYTES)
 
 
 def _count_windows(groups: pa.RecordBatch, keys: list[str], max_length: int) -> arrow.Batches:

@@ -3,8 +3,11 @@
 import numpy as np
 import pyarrow as pa
 
+from keyloom.config import Settings
+from keyloom.functions import arrow
 from keyloom.models.word_list import Lexicon
-from keyloom.operators import candidates
+from keyloom.operators import candidates, metrics
+from keyloom.sources.inputs import read_model
 from tests.support import rows_of
 
 
@@ -23,3 +26,20 @@ def test_adding_up_a_corpus_keeps_only_its_totals():
     corpus = pa.record_batch({"corpus": ["a"], **{name: [[value] * 5000] for name, value in document.items()}})
     totals = candidates._add_up_corpora(corpus, ["corpus"], lexicon)
     assert rows_of(totals) == [("a", 1, "mill", 10_000, 1.0), ("a", 2, "mill mill", 5000, 1.0)]
+
+
+def test_batches_of_small_corpora_do_not_grow_with_the_input(spark, odd_data, monkeypatch):
+    map_batches, largest, model = arrow.map_batches, [], read_model(spark, odd_data)
+
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def watched(rows, *others):
+        largest.append(max(rows_of(rows.mapInArrow(measure, "size bigint")))[0])
+        return map_batches(rows, *others)
+
+    monkeypatch.setattr(arrow, "map_batches", watched)
+    for corpora in (500, 1500):
+        manifest = spark.range(corpora).selectExpr("id", "1 part", "1 position", "repeat('x', 48000) || id AS text")
+        metrics.manifest_totals(manifest, ["id"], model, Settings())
+    assert largest[1] < 1.3 * largest[0]
