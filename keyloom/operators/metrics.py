@@ -101,18 +101,22 @@ def manifest_totals(
     settings: Settings | None,
     parts: Sequence[int] | None = None,
     report_errors: bool = False,
+    word_sums: bool = False,
 ) -> DataFrame:
     """The totals of every corpus in a manifest. With ``report_errors`` they include what ``reported_errors`` reads.
 
     With a word list, small corpora are added up inside tasks. The n-grams of all others are shuffled twice, or once if
     all corpora have the same few ``parts`` and these are named.
+
+    ``word_sums`` adds what scoring would look up: the ``log_word_freq`` of ``gathered_totals``, null in other corpora.
     """
 
     def of_any(rows: DataFrame) -> DataFrame:
-        return shuffled_totals(rows, keys, model, settings, parts, report_errors)
+        totals = shuffled_totals(rows, keys, model, settings, parts, report_errors)
+        return totals.selectExpr("*", "double(null) AS log_word_freq") if word_sums else totals
 
     def of_small(rows: DataFrame) -> DataFrame:
-        return gathered_totals(rows, keys, model, settings, report_errors)
+        return gathered_totals(rows, keys, model, settings, report_errors, word_sums)
 
     return by_corpus_size(manifest, keys, model, of_small, of_any)
 

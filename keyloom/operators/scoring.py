@@ -125,8 +125,11 @@ def score_ngrams(totals: DataFrame, keys: list[str], word_freq: str = "ngram_fre
     """The totals of every contributing n-gram with its ``score``, which is null for a faulty one.
 
     Word frequencies come from the column ``word_freq`` of the one-word rows. ``totals`` is read more than
-    once, so it should be stored.
+    once, so it should be stored. Corpora that come with a ``log_word_freq`` are scored where they are.
     """
+    if "log_word_freq" in totals.columns:
+        summed, others = totals.dropna(subset="log_word_freq"), totals.where("log_word_freq IS NULL")
+        return score_summed(summed, keys).union(score_ngrams(others.drop("log_word_freq"), keys, word_freq))
     columns = [*keys, "ngram_len", "ngram", "ngram_freq", "ngram_contrib"]
     contributing = totals.where("ngram_contrib IS NOT NULL")
     # A single word has its word frequency in its own row, and stays out of both shuffles.

@@ -57,8 +57,10 @@ class Build:
     ) -> DataFrame:
         """Publish the frequency, contribution and score tables of a manifest, and return the scores."""
         totals = self.stage(
-            layouts.FREQUENCIES,
-            lambda: metrics.manifest_totals(manifest, CORPUS, model, settings, parts, report_errors=True),
+            layouts.SUMMED_FREQUENCIES,
+            lambda: metrics.manifest_totals(
+                manifest, CORPUS, model, settings, parts, report_errors=True, word_sums=True
+            ),
         )
         scores, *_ = in_parallel(
             self.tables.spark,

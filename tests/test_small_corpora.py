@@ -132,3 +132,11 @@ def test_loaded_documents_are_counted_without_shuffling_texts(spark, odd_data, e
     sizes = jobs()["experiment_from_raw_datasets"](spark, odd_data, stage="ingest")
     assert not any("text#" in columns for columns in shuffled_columns(sizes))
     assert_same_rows(sizes, [row[:3] for row in expected("experiment_from_raw_datasets")])
+
+
+def test_a_refresh_looks_up_no_words_of_small_corpora(spark, odd_data, expected, monkeypatch, largest_corpus):
+    monkeypatch.setattr(ngrams, "MAX_GATHERED_BYTES", largest_corpus)
+    look_up, looked_up = scoring.by_group_size, []
+    monkeypatch.setattr(scoring, "by_group_size", lambda *given: looked_up.append(given[0].count()) or look_up(*given))
+    assert_same_rows(jobs()["refresh_changed_corpora"](spark, odd_data), expected("refresh_changed_corpora"))
+    assert looked_up == [0]
