@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyloom.functions import arrow
 from keyloom.functions.phrases import without_contained
@@ -24,24 +26,51 @@ MAX_LIST_ROWS = 4_000
 _PIECE_LENGTH = 256
 
 
-def find_phrases(texts: DataFrame, phrases: DataFrame, keys: list[str], text_id: str) -> DataFrame:
+def find_phrases(
+    texts: DataFrame,
+    phrases: DataFrame,
+    keys: list[str],
+    text_id: str,
+    carried: Sequence[str] = (),
+    by_line: bool = False,
+) -> DataFrame:
     """One row for each row of ``texts`` and each distinct ``phrase`` of its group inside its ``text``.
 
     Returns ``keys``, the column ``text_id`` that tells a group's texts apart, ``phrase`` and its
     ``occurrences``, overlapping ones included. Empty phrases are ignored. The work grows with the amount of text
     and of matches, not with texts times phrases.
+
+    Phrases that are distinct already can pass ``carried`` columns on to their matches, which spares joining them back.
+    ``by_line`` searches each line of a text alone, and adds the number of the ``first_line`` with a match, from 1.
     """
-    phrases = materialize(phrases.where("phrase != ''").select(*keys, "phrase").distinct())
+    phrases = phrases.where("phrase != ''").select(*keys, "phrase", *carried)
+    phrases = materialize_as_table(phrases) if carried else materialize(phrases.distinct())
     texts = texts.where("text != ''").select(*keys, text_id, "text")
     large = large_groups(phrases, keys, f"count(*) > {MAX_AUTOMATON_PHRASES}")
     if large is None:
-        return _search_with_automata(texts, phrases, keys, text_id)
-    ordinary, oversized = zip(split_groups(texts, large), split_groups(phrases, large))
-    return _search_with_automata(*ordinary, keys, text_id).unionByName(_join_on_substrings(*oversized, keys, text_id))
-
-
-def _search_with_automata(texts: DataFrame, phrases: DataFrame, keys: list[str], text_id: str) -> DataFrame:
+        found = _search_with_automata(texts, phrases, keys, text_id, by_line)
+    else:
+        ordinary, oversized = zip(split_groups(texts, large), split_groups(phrases, large))
+        found = _search_with_automata(*ordinary, keys, text_id, by_line)
+        found = found.unionByName(_join_on_substrings(*oversized, keys, text_id, by_line))
+    return found if by_line else found.drop("first_line")
+
+
+def _matches(automaton: ahocorasick.Automaton, texts: list[str], by_line: bool) -> Iterator[list[int]]:
+    """For each phrase inside a text: the numbers of the text and of the phrase, its occurrences and its first line."""
+    for row, text in enumerate(texts):
+        inside = {}
+        for line_no, line in enumerate(text.split("\n") if by_line else [text], 1):
+            for _, number in automaton.iter(line):
+                inside.setdefault(number, [row, number, 0, line_no])[2] += 1
+        yield from inside.values()
+
+
+def _search_with_automata(
+    texts: DataFrame, phrases: DataFrame, keys: list[str], text_id: str, by_line: bool
+) -> DataFrame:
     """Cut the groups with much text into shards, and give every shard its group's phrases."""
+    described = phrases.drop(*keys).schema
     sizes = texts.groupBy(*keys).agg(F.expr(f"sum(octet_length(text) + 16) div {SHARD_BYTES} AS _extra_shards"))
     sharded = materialize_as_table(sizes.where("_extra_shards > 0"))
     texts, phrases = (join_skewed(side, sharded, keys, "left").fillna(0, "_extra_shards") for side in (texts, phrases))
@@ -53,16 +82,20 @@ def _search_with_automata(texts: DataFrame, phrases: DataFrame, keys: list[str],
         for number, phrase in enumerate(arrow.to_strings(wanted["phrase"])):
             automaton.add_word(phrase, number)
         automaton.make_automaton()
-        inside = [Counter(number for _, number in automaton.iter(text)) for text in arrow.to_strings(shard["text"])]
-        numbers, rows = arrow.unnest(pa.array(map(list, inside), pa.list_(pa.int32())))
-        counts = pa.array((count for own in inside for count in own.values()), pa.int64())
-        yield arrow.batch_with(shard, [*keys, text_id], rows, phrase=wanted["phrase"].take(numbers), occurrences=counts)
-
-    schema = arrow.schema_with(texts, [*keys, text_id], "phrase string, occurrences bigint")
+        found = np.array(list(_matches(automaton, arrow.to_strings(shard["text"]), by_line)), np.int64)
+        rows, numbers, counts, first_lines = found.reshape(-1, 4).T.copy()
+        columns = {name: wanted[name].take(numbers) for name in described.names}
+        columns.update(occurrences=counts, first_line=first_lines.astype(np.int32))
+        yield arrow.batch_with(shard, [*keys, text_id], rows, **columns)
+
+    counted = StructType.fromDDL("occurrences bigint, first_line int")
+    schema = StructType([*texts.select(*keys, text_id).schema, *described, *counted])
     return arrow.map_cogroups(texts, phrases, [*keys, "_shard"], search, schema)
 
 
-def _join_on_substrings(texts: DataFrame, phrases: DataFrame, keys: list[str], text_id: str) -> DataFrame:
+def _join_on_substrings(
+    texts: DataFrame, phrases: DataFrame, keys: list[str], text_id: str, by_line: bool
+) -> DataFrame:
     """List every substring that is as long as one of the group's phrases, and join on it."""
     lengths = phrases.groupBy(*keys).agg(F.expr("collect_set(length(phrase)) AS lengths"))
     # Taking a substring costs its offset, so long texts are first cut into overlapping pieces.
@@ -70,15 +103,18 @@ def _join_on_substrings(texts: DataFrame, phrases: DataFrame, keys: list[str], t
         f"explode(transform(sequence(1, length(text), {_PIECE_LENGTH}),"
         f" start -> substring(text, start, {_PIECE_LENGTH} + array_max(lengths) - 1))) AS piece"
     )
+    lines = F.posexplode(F.split("text", "\n") if by_line else F.array("text")).alias("_line", "text")
     substrings = (
         join_skewed(texts, lengths, keys)
+        .select(*keys, text_id, "lengths", lines)
+        .where("text != ''")
         .selectExpr("*", pieces)
         .selectExpr("*", "explode(filter(lengths, size -> size <= length(piece))) AS size")
         .selectExpr("*", f"explode(sequence(1, least({_PIECE_LENGTH}, length(piece) - size + 1))) AS start")
-        .select(*keys, text_id, F.expr("substring(piece, start, size) AS phrase"))
+        .select(*keys, text_id, "_line", F.expr("substring(piece, start, size) AS phrase"))
     )
-    found = join_skewed(substrings, phrases, [*keys, "phrase"], "left_semi")
-    return found.groupBy(*keys, text_id, "phrase").agg(F.count("*").alias("occurrences"))
+    found = join_skewed(substrings, phrases, [*keys, "phrase"]).groupBy(*phrases.columns, text_id)
+    return found.agg(F.count("*").alias("occurrences"), F.expr("min(_line) + 1 AS first_line"))
 
 
 def drop_contained(rows: DataFrame, keys: list[str]) -> DataFrame:

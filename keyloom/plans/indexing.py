@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.config import JobConfig
@@ -10,7 +10,6 @@ from keyloom.functions import text
 from keyloom.models import Model
 from keyloom.operators.best_phrases import BestPhrases
 from keyloom.operators.extraction import corpus_scores
-from keyloom.operators.groups import join_skewed, spread
 from keyloom.operators.manifests import OBJECT_PARTS, object_manifest
 from keyloom.operators.substrings import find_phrases
 from keyloom.plans.evaluation import TAG, tagged_documents
@@ -22,6 +21,11 @@ from keyloom.workspace import materialize_as_table
 __all__ = ["index_documents_by_keyphrase"]
 
 
+def _padded(words: Column | str) -> Column:
+    """With one blank around every word, a phrase is found only as whole words."""
+    return F.concat_ws(" ", F.lit(""), words, F.lit(""))
+
+
 def index_documents_by_keyphrase(
     spark: SparkSession, data_dir: str, output: str | None = None, config: str | None = None, model: Model | None = None
 ) -> DataFrame:
@@ -32,18 +36,20 @@ def index_documents_by_keyphrase(
     """
     job, model = JobConfig().updated(config), read_model(spark, data_dir, model)
     documents = tagged_documents(spark, data_dir, job.source_prefix)
-    scores = corpus_scores(object_manifest(documents, TAG), TAG, model, job.settings, OBJECT_PARTS)
+    # Each use of a large manifest that isn't stored would shuffle all texts again.
+    manifest = materialize_as_table(object_manifest(documents, TAG))
+    scores = corpus_scores(manifest, TAG, model, job.settings, OBJECT_PARTS)
     forms = BestPhrases.of(scores, TAG, job.settings.top_k).forms(model, job.settings)
 
-    # With one blank around every word, a phrase is found only as whole words.
-    forms = materialize_as_table(forms.selectExpr("*", "' ' || form || ' ' AS phrase"))
-    contexts = spread(documents).select("*", F.posexplode(text.contexts("text")).alias("index", "context"))
-    padded = F.concat_ws(" ", F.lit(""), text.words(text.without_urls("context")), F.lit("")).alias("text")
-    texts = contexts.select(*TAG, F.struct("object_key", "index").alias("place"), padded)
-    found = join_skewed(find_phrases(texts, forms, TAG, "place"), forms, [*TAG, "phrase"]).select("*", "place.*")
-    entries = found.groupBy(*TAG, "phrase_rank", "keyphrase", "object_key").agg(
-        F.expr("sum(if(form = keyphrase, occurrences, 0)) AS occurrences"),
+    lines = F.transform(text.contexts("text"), lambda context: _padded(text.words(text.without_urls(context))))
+    # As a generator's output the text is built once, however many filters name it.
+    texts = manifest.select(*TAG, "object_key", F.array_join(lines, "\n").alias("lines"))
+    texts = texts.selectExpr(*TAG, "object_key", "explode(array(lines)) AS text")
+    keyphrase = ["phrase_rank", "keyphrase"]
+    found = find_phrases(texts, forms.withColumn("phrase", _padded("form")), TAG, "object_key", keyphrase, by_line=True)
+    entries = found.groupBy(*TAG, *keyphrase, "object_key").agg(
+        F.sum(F.when(F.col("phrase") == _padded("keyphrase"), F.col("occurrences")).otherwise(0)).alias("occurrences"),
         F.expr("sum(occurrences) AS mentions"),
-        F.expr("min(index) + 1 AS first_context_no"),
+        F.expr("min(first_line) AS first_context_no"),
     )
     return Output(spark, output)[layouts.KEYPHRASE_INDEX].write(entries, replacing=documents)

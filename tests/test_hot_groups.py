@@ -179,3 +179,18 @@ def test_request_for_twelve_thousand_phrases_is_served_by_several_tasks(spark, t
     [served] = jobs()["run_corpus_requests"](spark, data).collect()
     assert tasks[0].select(F.spark_partition_id()).distinct().count() > 1
     assert (served.state, served.keyphrases) == ("READY", words[:1] + words[1500:12_000])
+
+
+def test_matches_carry_the_columns_of_their_phrase_and_their_first_line(spark, tiny_limits):
+    texts = [(key, 1, "b\n\naaa\nb aa") for key in ("few", "many")]
+    phrases = [(key, phrase, len(phrase)) for key in ("few", "many") for phrase in ("b", "aa", "ab")]
+    phrases += [("many", f"absent {number}", 0) for number in range(20)]
+    found = substrings.find_phrases(
+        spark.createDataFrame(texts, "key string, number int, text string"),
+        spark.createDataFrame(phrases, "key string, phrase string, letters int"),
+        ["key"],
+        "number",
+        ["letters"],
+        by_line=True,
+    )
+    assert_same_rows(found, [(key, 1, *it) for key in ("few", "many") for it in (("b", 1, 2, 1), ("aa", 2, 3, 3))])

@@ -12,6 +12,7 @@ from keyloom.operators import extraction, manifests, metrics, ngrams, scoring
 from keyloom.plans.manifests import folder_documents
 from keyloom.sources import layouts
 from keyloom.sources.inputs import read_model
+from keyloom.sources.tables import Table
 from tests.support import assert_same_rows, rows_of
 
 
@@ -140,3 +141,10 @@ def test_a_refresh_looks_up_no_words_of_small_corpora(spark, odd_data, expected,
     monkeypatch.setattr(scoring, "by_group_size", lambda *given: looked_up.append(given[0].count()) or look_up(*given))
     assert_same_rows(jobs()["refresh_changed_corpora"](spark, odd_data), expected("refresh_changed_corpora"))
     assert looked_up == [0]
+
+
+def test_the_index_shuffles_its_entries_and_not_every_match(spark, odd_data, expected, monkeypatch, shuffled_columns):
+    monkeypatch.setattr(Table, "write", lambda table, rows, replacing: rows)
+    entries = jobs()["index_documents_by_keyphrase"](spark, odd_data)
+    assert not any("occurrences#" in columns for columns in shuffled_columns(entries))
+    assert_same_rows(entries, expected("index_documents_by_keyphrase"))
